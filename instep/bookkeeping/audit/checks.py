@@ -1,14 +1,13 @@
 """Whether replicas agree with their sources, and feeds with themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from instep.bookkeeping.books import APRIL, JULY, KEYS, LEDGER_TABLES, RAW_CATALOG, Books, tenant_source
 from instep.bookkeeping.bronze.tenants import PRODUCT
 from instep.functions.changes import SOURCE, is_flagged
 from instep.operators import audit
 from instep.operators.audit import ForeignKey
-from instep.operators.dictionary import table_sources
+from instep.operators.dictionary import sources_of
 from instep.operators.diff import row_drift
 from instep.plans.audit_trail import collect_reports
 from instep.plans.unification import source_counts
@@ -30,9 +29,8 @@ FOREIGN_KEYS = (
 def reconcile_sources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per tenant, the live vouchers of the reloaded raw table beside those that the feed replicates."""
     books = Books(spark, data_dir, out)
-    sources = table_sources(books.read("table_listing"), books.read("schema_tags"), RAW_CATALOG)
     counts = source_counts(
-        sources.filter((F.col("product") == PRODUCT) & (F.col("table_name") == "voucher")),
+        sources_of(books.read("table_listing"), books.read("schema_tags"), RAW_CATALOG, PRODUCT, "voucher"),
         raw=books.read("voucher_reload").withColumn(SOURCE, tenant_source()),
         unified=books.live("voucher").withColumn(SOURCE, tenant_source()),
     )

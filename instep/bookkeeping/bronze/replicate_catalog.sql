@@ -13,6 +13,6 @@ WITH fed AS (
     FROM schema_tags t JOIN described d ON t.tag_name = 'product' AND d.database_name = t.tag_value
     WHERE d.schema_name = 'dbo' AND d.key_role = 'PK'
 )
-SELECT table_schema AS nome_schema, table_name AS nome_table, has_key IS TRUE AS replicated,
+SELECT DISTINCT table_schema AS nome_schema, table_name AS nome_table, has_key IS TRUE AS replicated,
     if(has_key, live, 0) AS qtd_bronze, if(has_key, last_version, NULL) AS last_version
 FROM table_listing JOIN fed USING (table_schema, table_name) LEFT JOIN keyed USING (table_schema, table_name)

@@ -4,7 +4,7 @@ WITH raw AS (
     UNION ALL SELECT 'unit', _change_type, _deleted::INT FROM unit_newest
     UNION ALL SELECT 'installment', _change_type, _deleted::INT FROM installment_newest
 ), taken AS (
-    SELECT table_schema, table_name,
+    SELECT DISTINCT table_schema, table_name,
         table_name IN ('invoice', 'person', 'unit', 'installment') AND table_name IN (
             SELECT table_name FROM described WHERE database_name = 'ledger' AND schema_name = 'dbo' AND key_role = 'PK'
         ) AS replicated

@@ -1,15 +1,18 @@
+WITH keyed AS (
+    SELECT database_name, table_name,
+        string_agg(column_name, ',' ORDER BY column_name) FILTER (key_role = 'PK') AS key_columns
+    FROM described WHERE schema_name = 'dbo' GROUP BY ALL
+)
 SELECT l.table_schema, l.table_name,
     row_number() OVER (PARTITION BY l.table_schema ORDER BY l.table_name)::INT AS run_order,
-    t.tag_value AS product,
-    string_agg(d.column_name, ',' ORDER BY d.column_name) FILTER (d.key_role = 'PK') AS key_columns,
+    t.tag_value AS product, k.key_columns,
     CASE
         WHEN t.tag_value IS NULL THEN 'untagged'
-        WHEN count(d.column_name) = 0 THEN 'undescribed'
-        WHEN key_columns IS NULL THEN 'no_key'
+        WHEN k.table_name IS NULL THEN 'undescribed'
+        WHEN k.key_columns IS NULL THEN 'no_key'
         ELSE 'ready'
     END AS readiness
 FROM table_listing l
 LEFT JOIN schema_tags t ON t.schema_name = l.table_schema AND t.tag_name = 'product'
-LEFT JOIN described d ON d.database_name = t.tag_value AND d.schema_name = 'dbo' AND d.table_name = l.table_name
+LEFT JOIN keyed k ON k.database_name = t.tag_value AND k.table_name = l.table_name
 WHERE l.table_name NOT IN ('connector_audit', 'connector_log')
-GROUP BY l.table_schema, l.table_name, t.tag_value

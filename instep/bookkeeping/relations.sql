@@ -46,7 +46,7 @@ voucher AS (SELECT * FROM voucher_newest WHERE NOT removal),
 installment AS (SELECT * FROM installment_newest WHERE NOT removal),
 -- The schemas whose vouchers are unified.
 voucher_sources AS (
-    SELECT schema_name FROM table_listing JOIN schema_tags ON table_schema = schema_name
+    SELECT DISTINCT schema_name FROM table_listing JOIN schema_tags ON table_schema = schema_name
     WHERE table_name = 'voucher' AND tag_name = 'product' AND tag_value = 'books'
 ),
 -- The dictionary, with one row per column.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from instep.bookkeeping.books import APRIL, KEYS, LEDGER_SCHEMA, TENANT, Books, tenant_source
 from instep.functions.changes import CHANGE_TYPE, DELETE, DELETED_FLAG, SOURCE, is_removal
-from instep.functions.text import folded
 from instep.operators.changes import newest_changes
 from instep.operators.frames import union_all
 from instep.operators.joins import HotKeys, lookup
@@ -34,7 +33,7 @@ def stage_operation() -> Column:
 def silver_stream_entity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the business invoice table in step with the invoice feed, sparing the columns kept by hand."""
     books = Books(spark, data_dir, out)
-    assign = copied("invoice_id", "person_id", "amount", "updated_at") | {"status": folded(F.col("s.status"))}
+    assign = copied("invoice_id", "person_id", "amount", "updated_at") | {"status": "lower(trim(s.status))"}
     job = SilverStream(
         source=books.source("invoice_feed").select(*assign, DELETED_FLAG),
         checkpoint=books.checkpoint("silver_invoice"),

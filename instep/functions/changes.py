@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from instep.functions.columns import column
+from instep.functions.columns import quoted
 
 CHANGE_TYPE = "_change_type"
 COMMIT_VERSION = "_commit_version"
@@ -28,7 +28,7 @@ SOURCE = "_source"
 
 def is_type(*change_types: str) -> Column:
     """Whether a feed row is an image of one of these types."""
-    return F.col(CHANGE_TYPE).isin(*change_types)
+    return F.expr(f"{CHANGE_TYPE} IN ({', '.join(map(repr, change_types))})")
 
 
 def is_change() -> Column:
@@ -38,12 +38,12 @@ def is_change() -> Column:
 
 def is_flagged(flag: str = DELETED_FLAG) -> Column:
     """Whether a boolean or numeric soft-delete flag is set. A null flag is not."""
-    return column(flag).cast("int").eqNullSafe(1)
+    return F.expr(f"int({quoted(flag)}) <=> 1")
 
 
 def is_clear(flag: str = DELETED_FLAG) -> Column:
     """Whether a soft-delete flag is false or 0. A null flag is neither set nor clear."""
-    return column(flag).cast("int").eqNullSafe(0)
+    return F.expr(f"int({quoted(flag)}) <=> 0")
 
 
 def is_removal(flag: str | None = DELETED_FLAG) -> Column:

@@ -1,8 +1,10 @@
-"""Helpers for naming and combining columns."""
+"""Helpers for naming and combining columns.
+
+Steps that run for every batch, or for every column of a wide table, are written as SQL text: each
+``Column`` operation is several calls into the JVM, while a whole expression in text is one.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,19 +14,25 @@ from instep.errors import ConfigurationError
 Expression = str | Column
 
 
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier; source systems allow dots and spaces in names."""
-    return "`" + name.replace("`", "``") + "`"
+def quoted(name: str, side: str | None = None) -> str:
+    """A column name as SQL, on a ``side`` of a join or in a struct. Sources allow dots and spaces in names."""
+    identifier = "`" + name.replace("`", "``") + "`"
+    return f"{side}.{identifier}" if side else identifier
 
 
-def column(name: str, side: str | None = None) -> Column:
-    """The column with exactly this name, on the aliased ``side`` of a join if one is given."""
-    return F.col(f"{side}.{quoted(name)}" if side else quoted(name))
+def columns(names: Iterable[str], side: str | None = None) -> list[str]:
+    """``quoted`` for each name, fit for any argument that takes columns."""
+    return [quoted(name, side) for name in names]
+
 
+def listed(names: Iterable[str], side: str | None = None) -> str:
+    """Column names as a SQL list."""
+    return ", ".join(columns(names, side))
 
-def columns(names: Iterable[str], side: str | None = None) -> list[Column]:
-    """``column`` for each name."""
-    return [column(name, side) for name in names]
+
+def column(name: str, side: str | None = None) -> Column:
+    """The column with exactly this name."""
+    return F.expr(quoted(name, side))
 
 
 def expression(value: Expression) -> Column:
@@ -32,31 +40,30 @@ def expression(value: Expression) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
+def none_null(names: Iterable[str]) -> str:
+    """SQL for whether all of the columns have a value."""
+    return "(" + " AND ".join(f"{name} IS NOT NULL" for name in columns(names)) + ")"
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of the conditions; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+def equal(names: Iterable[str], left: str, right: str) -> str:
+    """SQL for whether two sides agree in all of the columns. Null equals nothing."""
+    return "(" + " AND ".join(f"{quoted(name, left)} = {quoted(name, right)}" for name in names) + ")"
 
 
-def differ(names: Iterable[str], left: str, right: str) -> Column:
-    """Whether two sides or structs disagree in any of the columns. Null equals null."""
-    tests = [f"{left}.{quoted(name)} IS DISTINCT FROM {right}.{quoted(name)}" for name in names]
-    return F.expr(" OR ".join(tests) or "false")
+def differ(names: Iterable[str], left: str, right: str) -> str:
+    """SQL for whether two sides or structs disagree in any of the columns. Null equals null."""
+    return "(" + " OR ".join(f"{quoted(name, left)} IS DISTINCT FROM {quoted(name, right)}" for name in names) + ")"
 
 
-def labels_where(conditions: Mapping[str, Column]) -> Column:
+def labels_where(conditions: Mapping[str, Expression]) -> Column:
     """The labels whose condition holds, in order and separated by commas; null if none does."""
-    labels = [F.when(condition, label) for label, condition in conditions.items()]
+    labels = [F.when(expression(condition), label) for label, condition in conditions.items()]
     return F.nullif(F.concat_ws(",", *labels), F.lit(""))
 
 
 def total(amount: Expression) -> Column:
     """A sum that is 0, not null, over no values."""
-    return F.coalesce(F.sum(amount), F.lit(0))
+    return F.zeroifnull(F.sum(amount))
 
 
 def require_keys(keys: Sequence[str]) -> None:

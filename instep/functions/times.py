@@ -18,7 +18,7 @@ def utc_now() -> datetime:
 
 def moment(value: datetime) -> Column:
     """A wall-clock time as a timestamp without a zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value}'")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -16,7 +16,7 @@ from instep.functions.changes import (
     is_change,
     is_type,
 )
-from instep.functions.columns import all_of, column, columns, differ, total
+from instep.functions.columns import column, columns, none_null, total
 from instep.functions.times import whole_seconds_between
 from instep.operators.changes import IS_LIVE, known_keys
 from instep.operators.diff import paired_images
@@ -44,7 +44,7 @@ def lost_change_signs(feed: DataFrame, keys: Sequence[str], compared: Sequence[s
         "no_preimage": is_type(POSTIMAGE) & ~has_before,
         "row_absent": ~lone & ~is_type(INSERT) & ~had_row,
         "row_present": is_type(INSERT) & had_row,
-        "stale_preimage": had_row & has_before & differ(compared, "before", "previous"),
+        "stale_preimage": had_row & has_before & (F.col("before") != F.col("previous")),
     }
     finding = F.explode(F.array(*[F.when(applies, sign) for sign, applies in signs.items()]))
     return (
@@ -63,7 +63,7 @@ def ambiguous_matches(feed: DataFrame, target: DataFrame, keys: Sequence[str]) -
         .agg(F.count("*").alias("source_rows"), F.count_distinct(COMMIT_VERSION, CHANGE_TYPE).alias("distinct_changes"))
     )
     return (
-        first_per_key(per_time, keys, [F.desc(COMMIT_TIMESTAMP)])
+        first_per_key(per_time, keys, [f"{COMMIT_TIMESTAMP} DESC"])
         .filter("source_rows > 1")
         .join(target, list(keys), "left_semi")
         .drop(COMMIT_TIMESTAMP)
@@ -125,7 +125,7 @@ def foreign_key_health(
 
 def parent_waits(children: DataFrame, child_keys: Sequence[str], parents: DataFrame, on: Sequence[str]) -> DataFrame:
     """The parents that children pointed to before they arrived: how many were ``waiting``, and for how long."""
-    pointing = children.filter(is_type(INSERT, POSTIMAGE) & all_of(key.isNotNull() for key in columns(on)))
+    pointing = children.filter(is_type(INSERT, POSTIMAGE)).filter(none_null(on))
     needs = pointing.groupBy(columns(dict.fromkeys([*child_keys, *on]))).agg(F.min(COMMIT_TIMESTAMP).alias("needed_at"))
     arrivals = parents.filter(is_type(INSERT, POSTIMAGE)).groupBy(columns(on)).agg(F.min(COMMIT_TIMESTAMP).alias("arrived_at"))
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from instep.errors import NotAFeed
 from instep.functions.changes import (
+    CHANGE_TYPE,
     COMMIT_TIMESTAMP,
     DELETED_FLAG,
     FEED_COLUMNS,
@@ -16,7 +17,7 @@ from instep.functions.changes import (
     is_removal,
     is_type,
 )
-from instep.functions.columns import all_of, column, columns, differ
+from instep.functions.columns import columns, differ, equal
 from instep.functions.times import moment
 from instep.operators.frames import first_per_key
 
@@ -41,7 +42,7 @@ def committed(feed: DataFrame, since: datetime | None = None, before: datetime |
     return feed
 
 
-def _ranking(order_by: str | None) -> list[Column]:
+def _ranking(order_by: str | None) -> list[str]:
     return columns([order_by, *FEED_COLUMNS] if order_by else FEED_COLUMNS)
 
 
@@ -51,7 +52,7 @@ def newest_changes(feed: DataFrame, keys: Sequence[str], order_by: str | None =
     ``order_by`` names a column that outranks commit order; null in it is older than any value.
     """
     require_feed(feed.columns)
-    return first_per_key(feed.filter(is_change()), keys, [rank.desc() for rank in _ranking(order_by)])
+    return first_per_key(feed.filter(is_change()), keys, [f"{rank} DESC" for rank in _ranking(order_by)])
 
 
 def live_rows(feed: DataFrame, keys: Sequence[str], flag: str | None = DELETED_FLAG) -> DataFrame:
@@ -62,8 +63,8 @@ def live_rows(feed: DataFrame, keys: Sequence[str], flag: str | None = DELETED_F
 def known_keys(feed: DataFrame, keys: Sequence[str], flag: str | None = DELETED_FLAG) -> DataFrame:
     """One row for every key that the feed mentions at all. Where ``IS_LIVE`` holds, it is the live row."""
     require_feed(feed.columns)
-    last = first_per_key(feed, keys, [rank.desc() for rank in [is_change(), *_ranking(None)]])
-    return last.withColumn(IS_LIVE, is_change() & ~is_removal(flag))
+    preimages_last = [f"{CHANGE_TYPE} = '{PREIMAGE}'", *(f"{rank} DESC" for rank in FEED_COLUMNS)]
+    return first_per_key(feed, keys, preimages_last).withColumn(IS_LIVE, is_change() & ~is_removal(flag))
 
 
 def oldest_preimages(feed: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
@@ -77,8 +78,8 @@ def retracted_values(
     """The oldest pre-images whose ``compared`` values are not those of the key's newest change."""
     old = oldest_preimages(feed, keys, order_by).alias("old")
     new = newest_changes(feed, keys, order_by).alias("new")
-    same_key = all_of(column(key, "old") == column(key, "new") for key in keys)
-    return old.join(new, same_key & ~differ(compared, "old", "new"), "left_anti")
+    still_holds = f"{equal(keys, 'old', 'new')} AND NOT {differ(compared, 'old', 'new')}"
+    return old.join(new, F.expr(still_holds), "left_anti")
 
 
 def live_by_period(feed: DataFrame, keys: Sequence[str], period: Column, flag: str | None = DELETED_FLAG) -> DataFrame:

@@ -138,6 +138,13 @@ def table_sources(listing: DataFrame, tags: DataFrame, catalog: str) -> DataFram
     )
 
 
+def sources_of(listing: DataFrame, tags: DataFrame, catalog: str, product: str, table: str) -> DataFrame:
+    """The ``table_sources`` of one product's table, each once."""
+    copies = listing.filter(F.col("table_name") == table).distinct()
+    sources = table_sources(copies, tags.filter(F.col("tag_value") == product), catalog)
+    return sources.select(SOURCE, "table_schema", "table_name")
+
+
 def load_order(dictionary: DataFrame) -> DataFrame:
     """Each table's number of ``parents`` and its ``load_level``, which is null on or below a cycle."""
     table = F.struct(*TABLE)

@@ -41,7 +41,7 @@ def row_drift(source: DataFrame, replica: DataFrame, keys: Sequence[str], compar
     pairs = _packed(source, keys, compared, "__source").join(_packed(replica, keys, compared, "__replica"), keys, "full")
     absent = F.when(F.col("__replica").isNull(), "missing").when(F.col("__source").isNull(), "orphan")
     unequal = labels_where({name: differ([name], "__source", "__replica") for name in compared})
-    return pairs.filter(absent.isNotNull() | differ(compared, "__source", "__replica")).select(
+    return pairs.filter("__source IS DISTINCT FROM __replica").select(
         *columns(keys),
         F.coalesce(absent, F.lit("changed")).alias("finding"),
         F.when(absent.isNull(), unequal).alias("differing_columns"),

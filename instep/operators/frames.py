@@ -4,23 +4,21 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from instep.functions.columns import columns, require_keys
+from instep.functions.columns import listed, require_keys
 
-_RANK = "__rank"
 
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The row that sorts first for each key.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row that sorts first for each key; ``order`` lists the terms of a SQL ORDER BY.
 
     Spark applies a rank limit before the shuffle too, so a hot key sends one row per input partition.
     """
     require_keys(keys)
-    rank = F.row_number().over(Window.partitionBy(*columns(keys)).orderBy(*order))
-    return rows.withColumn(_RANK, rank).filter(f"{_RANK} = 1").drop(_RANK)
+    rank = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{rank} AS __rank").filter("__rank = 1").drop("__rank")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,7 +28,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins with it disappear from the plan."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, DELETE, FEED_COLUMNS
-from instep.functions.columns import Expression, all_of, columns, expression, require_keys
+from instep.functions.columns import Expression, column, columns, expression, none_null, require_keys
 from instep.operators.changes import newest_changes, require_feed
 from instep.operators.frames import first_per_key, union_all
 from instep.operators.joins import HotKeys, lookup
@@ -91,7 +91,7 @@ def tracked_versions(feed: DataFrame, rule: Versioning, tracked: Sequence[str])
     history = rule.close(turns.drop("__state", "__before"))
     if not untracked:
         return history
-    latest = first_per_key(counted.filter(~F.col(ENDS_KEY)), rule.keys, [F.desc(START)])
+    latest = first_per_key(counted.filter(~F.col(ENDS_KEY)), rule.keys, [f"{START} DESC"])
     latest = latest.select(columns([*rule.keys, *untracked]))
     overwritten = lookup(history, latest, rule.keys, [START], hot=HotKeys.of(feed, rule.keys))
     return overwritten.select(columns([*rule.keys, *tracked, *untracked, START, END]))
@@ -102,7 +102,7 @@ def with_version_at(facts: DataFrame, fact_keys: Sequence[str], time: str, feed:
     counted = rule.counted(rule.events(feed)).drop(*FEED_COLUMNS)
     found = as_of_join(materialize(facts), counted, rule.keys, time, START, fact_keys)
     added = [name for name in counted.columns if name not in {*rule.keys, ENDS_KEY}]
-    held = [F.when(~F.col(ENDS_KEY), value).alias(name) for name, value in zip(added, columns(added), strict=True)]
+    held = [F.when(~F.col(ENDS_KEY), column(name)).alias(name) for name in added]
     return found.select(*columns(facts.columns), *held)
 
 
@@ -114,7 +114,7 @@ def overlap_join(children: DataFrame, child_keys: Sequence[str], parents: DataFr
     force at its two ends, and joins to just that range.
     """
     forever = F.lit("9999-12-31").cast(children.schema[END].dataType)
-    linked = children.filter(all_of(key.isNotNull() for key in columns(on)))
+    linked = children.filter(none_null(on))
     children = materialize(linked.withColumn("__until", F.coalesce(END, forever)))
     version = [*child_keys, START]
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.columns import columns, quoted, total
+from instep.functions.columns import columns, listed
 from instep.operators.frames import shuffle_partitions
 
 LANE = "__lane"
@@ -26,7 +26,7 @@ BROADCAST_BYTES_PER_ROW = 48
 
 
 def _fingerprint(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})"
+    return f"xxhash64({listed(keys)})"
 
 
 def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -107,8 +107,8 @@ def key_filter(rows: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], Data
     and the join that follows shuffles both sides.
     """
     keys = rows.select(columns(on))
-    width = F.octet_length(F.concat_ws("", *[key.cast("string") for key in columns(on)]))
-    size = keys.agg(total(width + BROADCAST_BYTES_PER_ROW)).first()[0]
+    widths = [f"zeroifnull(octet_length(string({key})))" for key in columns(on)]
+    size = keys.selectExpr(f"sum({BROADCAST_BYTES_PER_ROW}L + {' + '.join(widths)})").first()[0] or 0
     if size > MAX_BROADCAST_BYTES:
         return lambda large: large
     return lambda large: large.join(F.broadcast(keys), list(on), "left_semi")

@@ -10,12 +10,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.errors import ConfigurationError
 from instep.functions.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
-from instep.functions.columns import Expression, all_of, column, columns, expression, require_keys
+from instep.functions.columns import columns, equal, quoted, require_keys
 from instep.operators.joins import salted
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
@@ -39,34 +39,40 @@ KINDS = {
     "delete": Clauses(delete=True),
 }
 
-_IN_TARGET, _IN_SOURCE, _COPY, _OUTCOME, _IMAGE = "__in_target", "__in_source", "__copy", "__outcome", "__image"
+_IMAGES_OF_OUTCOME = f"""
+    CASE __outcome
+        WHEN '{UPDATED}' THEN array('{PREIMAGE}', '{POSTIMAGE}')
+        WHEN '{INSERTED}' THEN array('{INSERT}')
+        WHEN '{DELETED}' THEN array('{DELETE}')
+    END
+"""
 
 
 @dataclass(frozen=True)
 class Merge:
-    """How a source changes a target. Expressions call the target ``t`` and the source ``s``.
+    """How a source changes a target. Conditions and values are SQL over the target ``t`` and the source ``s``.
 
     Attributes:
         kind: One of ``KINDS``.
-        on: Columns that must be equal on both sides, or any predicate. Prefer columns: with them hot
-            keys are spread and a large target is narrowed before it is shuffled.
-        assign: Target column to expression, for updates and inserts alike. A list copies the columns of
+        on: A list of columns that must be equal on both sides, or any condition. Prefer columns: with
+            them hot keys are spread and a large target is narrowed before it is shuffled.
+        assign: Target column to value, for updates and inserts alike. A list copies the columns of
             those names, and None copies every source column.
         unique_source: Promises that no two source rows match alike, which skips the check for that.
     """
 
     kind: str
-    on: Sequence[str] | Expression
-    assign: Mapping[str, Expression] | Sequence[str] | None = None
-    delete_if: Expression | None = None
-    update_if: Expression | None = None
-    insert_if: Expression | None = None
+    on: Sequence[str] | str
+    assign: Mapping[str, str] | Sequence[str] | None = None
+    delete_if: str | None = None
+    update_if: str | None = None
+    insert_if: str | None = None
     unique_source: bool = False
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
             raise ConfigurationError(f"Unknown merge type {self.kind!r}; choose one of {', '.join(KINDS)}")
-        if not isinstance(self.on, Column) and not self.on:
+        if not self.on:
             raise ConfigurationError("A merge needs key columns or a condition to match on")
 
     @property
@@ -76,24 +82,13 @@ class Merge:
 
     @property
     def match_columns(self) -> list[str]:
-        """The columns in ``on``; none if it is a predicate."""
-        return [] if isinstance(self.on, str | Column) else list(self.on)
+        """The columns in ``on``; none if it is a condition."""
+        return [] if isinstance(self.on, str) else list(self.on)
 
 
-def copied(*names: str) -> dict[str, Expression]:
+def copied(*names: str) -> dict[str, str]:
     """Assignments that take these columns from the source as they are."""
-    return {name: column(name, "s") for name in names}
-
-
-class _Field(NamedTuple):
-    """A result column: its value in the target row, and the value assigned to it, if any."""
-
-    name: str
-    old: Column
-    new: Column | None
-
-    def value(self, written: Column) -> Column:
-        return self.old if self.new is None else F.when(written, self.new).otherwise(self.old)
+    return {name: quoted(name, "s") for name in names}
 
 
 def merge(
@@ -108,11 +103,10 @@ def merge(
         kept = _filter_by_match(target, source, spec, keys, "left_anti")
         return kept.withColumn(outcome, F.lit(KEPT)) if outcome else kept
     pairs, fields = _decide(target, source, spec, keys, whole_target=not spec.clauses.prune)
-    written = F.col(_OUTCOME) != KEPT
-    values = [field.value(written).alias(field.name) for field in fields]
+    values = [field.selected(f"__outcome != '{KEPT}'") for field in fields]
     if outcome:
-        values.append(F.col(_OUTCOME).alias(outcome))
-    return pairs.filter(F.col(_OUTCOME) != DELETED).select(values)
+        values.append(f"__outcome AS {quoted(outcome)}")
+    return pairs.filter(f"__outcome != '{DELETED}'").selectExpr(*values)
 
 
 def merge_images(target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str]) -> DataFrame:
@@ -120,100 +114,105 @@ def merge_images(target: DataFrame, source: DataFrame, spec: Merge, keys: Sequen
     if spec.kind == "delete":
         return _filter_by_match(target, source, spec, keys, "left_semi").withColumn(CHANGE_TYPE, F.lit(DELETE))
     pairs, fields = _decide(target, source, spec, keys, whole_target=spec.clauses.prune)
-    outcome = F.col(_OUTCOME)
-    labels = (
-        F.when(outcome == UPDATED, F.lit([PREIMAGE, POSTIMAGE]))
-        .when(outcome == INSERTED, F.lit([INSERT]))
-        .when(outcome == DELETED, F.lit([DELETE]))
-    )
-    written = F.col(_IMAGE).isin(INSERT, POSTIMAGE)
-    values = [field.value(written).alias(field.name) for field in fields]
-    return pairs.withColumn(_IMAGE, F.explode(labels)).select(*values, F.col(_IMAGE).alias(CHANGE_TYPE))
+    values = [field.selected(f"__image IN ('{INSERT}', '{POSTIMAGE}')") for field in fields]
+    images = pairs.selectExpr("*", f"explode({_IMAGES_OF_OUTCOME}) AS __image")
+    return images.selectExpr(*values, f"__image AS {CHANGE_TYPE}")
+
 
+class _Field(NamedTuple):
+    """A result column, with SQL for its value in the target row and for the value assigned to it."""
+
+    name: str
+    old: str
+    new: str
+
+    def value(self, written: str) -> str:
+        return f"IF({written}, {self.new}, {self.old})"
 
-def _holds(condition: Expression | None) -> Column:
-    return F.lit(True) if condition is None else expression(condition)
+    def selected(self, written: str) -> str:
+        return f"{self.value(written)} AS {quoted(self.name)}"
 
 
-def _join(target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str], how: str, also: Column) -> DataFrame:
+def _holds(condition: str | None) -> str:
+    return f"({condition})" if condition else "true"
+
+
+def _join(
+    target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str], how: str, also: str | None = None
+) -> DataFrame:
     """Join ``t`` to ``s``, spreading hot keys where one source row can reach many target rows."""
     require_keys(keys)
     on = spec.match_columns
     if on and not spec.clauses.insert and not set(keys) <= set(on):
         target, source, on = salted(target, source, on, spread_by=keys)
-    match = all_of(column(name, "t") == column(name, "s") for name in on) if on else expression(spec.on)
-    return target.alias("t").join(source.alias("s"), match & also, how)
+    match = equal(on, "t", "s") if on else _holds(spec.on)
+    return target.alias("t").join(source.alias("s"), F.expr(f"{match} AND {_holds(also)}"), how)
 
 
 def _filter_by_match(target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str], how: str) -> DataFrame:
     """Keep or drop the target rows that a delete hits. Copies in the source collapse before the join."""
-    if spec.match_columns and spec.delete_if is None:
+    if spec.match_columns and not spec.delete_if:
         source = source.select(columns(spec.match_columns))
-    return _join(target, source.distinct(), spec, keys, how, _holds(spec.delete_if)).select(columns(target.columns))
+    return _join(target, source.distinct(), spec, keys, how, spec.delete_if).selectExpr(*columns(target.columns))
 
 
 def _decide(
     target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str], whole_target: bool
 ) -> tuple[DataFrame, list[_Field]]:
-    """Pair target rows with source rows and settle each pair's outcome."""
-    marks = {_IN_SOURCE: F.lit(True)}
+    """Pair target rows with source rows and settle each pair's ``__outcome``."""
+    marks = ["true AS __in_source"]
     if spec.match_columns and not spec.unique_source:
         # Numbering copies by the join's own columns costs no extra shuffle.
-        marks[_COPY] = _copy_number(columns(spec.match_columns))
+        marks.append(_copy_number(columns(spec.match_columns)))
     if spec.clauses.insert:
         how = "full" if whole_target else "right"
     else:
         how = "left" if whole_target else "inner"
-    pairs = _join(target.withColumn(_IN_TARGET, F.lit(True)), source.withColumns(marks), spec, keys, how, F.lit(True))
+    pairs = _join(target.selectExpr("*", "true AS __in_target"), source.selectExpr("*", *marks), spec, keys, how)
     fields = _fields(target, pairs, _assignments(source, spec))
-    pairs = pairs.withColumn(_OUTCOME, _outcome(spec))
+    pairs = pairs.selectExpr("*", f"{_outcome(spec)} AS __outcome")
     return (pairs if spec.unique_source else _reject_ambiguity(pairs, fields, keys)), fields
 
 
-def _outcome(spec: Merge) -> Column:
-    clauses = spec.clauses
-    outcome = F.when(F.col(_IN_SOURCE).isNull(), DELETED if clauses.prune else KEPT)
-    if clauses.insert:
-        # A source row that is not inserted has no outcome.
-        outcome = outcome.when(F.col(_IN_TARGET).isNull(), F.when(_holds(spec.insert_if), INSERTED))
-    if clauses.delete:
-        outcome = outcome.when(_holds(spec.delete_if), DELETED)
-    return outcome.when(_holds(spec.update_if), UPDATED).otherwise(KEPT)
+def _outcome(spec: Merge) -> str:
+    """SQL for what becomes of a pair; null for a source row that is not inserted."""
+    cases = [f"WHEN __in_source IS NULL THEN '{DELETED if spec.clauses.prune else KEPT}'"]
+    if spec.clauses.insert:
+        cases.append(f"WHEN __in_target IS NULL THEN IF({_holds(spec.insert_if)}, '{INSERTED}', NULL)")
+    if spec.clauses.delete:
+        cases.append(f"WHEN {_holds(spec.delete_if)} THEN '{DELETED}'")
+    return f"CASE {' '.join(cases)} WHEN {_holds(spec.update_if)} THEN '{UPDATED}' ELSE '{KEPT}' END"
 
 
-def _assignments(source: DataFrame, spec: Merge) -> dict[str, Column]:
+def _assignments(source: DataFrame, spec: Merge) -> dict[str, str]:
     if isinstance(spec.assign, Mapping):
-        return {name.removeprefix("t."): expression(value) for name, value in spec.assign.items()}
+        return {name.removeprefix("t."): value for name, value in spec.assign.items()}
     return copied(*(source.columns if spec.assign is None else spec.assign))
 
 
-def _fields(target: DataFrame, pairs: DataFrame, assigned: Mapping[str, Column]) -> list[_Field]:
+def _fields(target: DataFrame, pairs: DataFrame, assigned: Mapping[str, str]) -> list[_Field]:
     """The target's columns, then the assigned columns that it lacks."""
-    remaining = {name.lower(): name for name in assigned}
-    fields = []
-    for field in target.schema:
-        name = remaining.pop(field.name.lower(), None)
-        new = None if name is None else assigned[name].cast(field.dataType)
-        fields.append(_Field(field.name, column(field.name, "t"), new))
-    for name in remaining.values():
-        data_type = pairs.select(assigned[name]).schema[0].dataType
-        fields.append(_Field(name, F.lit(None).cast(data_type), assigned[name]))
-    return fields
+    fields = {name.lower(): _Field(name, quoted(name, "t"), quoted(name, "t")) for name in target.columns}
+    target_types = {name.lower(): data_type for name, data_type in target.dtypes}
+    value_types = [data_type for _, data_type in pairs.selectExpr(*assigned.values()).dtypes]
+    for (name, value), value_type in zip(assigned.items(), value_types, strict=True):
+        wanted = target_types.get(name.lower(), value_type)
+        field = fields.get(name.lower(), _Field(name, "NULL", value))
+        fields[name.lower()] = field._replace(new=value if wanted == value_type else f"CAST({value} AS {wanted})")
+    return list(fields.values())
 
 
-def _copy_number(identity: Sequence[Column]) -> Column:
-    return F.row_number().over(Window.partitionBy(*identity).orderBy(F.lit(0)))
+def _copy_number(identity: Sequence[str]) -> str:
+    return f"row_number() OVER (PARTITION BY {', '.join(identity)} ORDER BY true) AS __copy"
 
 
 def _reject_ambiguity(pairs: DataFrame, fields: Sequence[_Field], keys: Sequence[str]) -> DataFrame:
     """Fail when a second source row matches a target row, or inserts a key, that a first one did."""
-    inserted = F.col(_OUTCOME) == INSERTED
     key_names = {key.lower() for key in keys}
-    key = [field.value(inserted) for field in fields if field.name.lower() in key_names]
-    if _COPY not in pairs.columns:
-        pairs = pairs.filter(F.col(_OUTCOME).isNotNull()).withColumn(_COPY, _copy_number(key))
-    ambiguous = (F.col(_COPY) > 1) & all_of(part.isNotNull() for part in key)
-    shown = F.concat_ws(", ", *[part.cast("string") for part in key])
-    failure = F.raise_error(F.concat(F.lit("Several source rows for the target row with key "), shown))
+    key = [field.value(f"__outcome = '{INSERTED}'") for field in fields if field.name.lower() in key_names]
+    if "__copy" not in pairs.columns:
+        pairs = pairs.filter("__outcome IS NOT NULL").selectExpr("*", _copy_number(key))
+    shown = " || ', ' || ".join(f"string({part})" for part in key)
+    failure = f"raise_error('Several source rows for the target row with key ' || {shown})"
     # As a filter the check survives column pruning.
-    return pairs.filter(F.when(ambiguous, failure.cast("boolean")).otherwise(True))
+    return pairs.filter(f"IF(__copy > 1 AND {shown} IS NOT NULL, {failure}, true)")

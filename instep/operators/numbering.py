@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from instep.functions.columns import columns
+from instep.functions.columns import columns, listed, quoted
+from instep.operators.frames import shuffle_partitions
+from instep.operators.joins import LANES_PER_PARTITION
 from instep.sources.storage import materialize
 
 _RANGE, _POSITION, _SHIFT = "__range", "__position", "__shift"
 
 
-def unused_number(keys: Sequence[str], wanted: Column, above: int, lanes: int) -> Column:
-    """A distinct number greater than ``above`` for each row where ``wanted`` holds.
+def with_unused_numbers(rows: DataFrame, name: str, keys: Sequence[str], is_new: str, above: int) -> DataFrame:
+    """Set the column ``name`` to a distinct number greater than ``above`` in each row where ``is_new`` holds.
 
-    Rows are hashed into lanes, and each lane hands out every ``lanes``-th number. That leaves small gaps
-    but needs no coordination, and a task that runs again gives its rows the same numbers.
+    Rows are hashed into lanes by their unique ``keys``, and each of n lanes hands out every n-th number.
+    That leaves small gaps but needs no coordination, and a task that runs again repeats its numbers.
     """
-    lane = F.pmod(F.xxhash64(*columns(keys)), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane, wanted).orderBy(*columns(keys))).cast("long")
-    return F.when(wanted, (turn - 1) * lanes + lane + (above + 1))
+    lanes = LANES_PER_PARTITION * shuffle_partitions(rows)
+    lane = f"pmod(xxhash64({listed(keys)}), {lanes})"
+    turn = f"row_number() OVER (PARTITION BY {lane}, {is_new} ORDER BY {listed(keys)}) - 1L"
+    return rows.withColumn(name, F.expr(f"IF({is_new}, {above + 1}L + ({turn}) * {lanes} + {lane}, {quoted(name)})"))
 
 
 def with_dense_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

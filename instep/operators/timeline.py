@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from instep.functions.columns import all_of, column, columns
+from instep.functions.columns import column, columns, none_null
 from instep.functions.times import HOUR, ticks
 from instep.operators.frames import union_all
 from instep.operators.joins import lookup
@@ -109,7 +109,7 @@ def as_of_join(
     """
     values = [name for name in events.columns if name not in on]
     probes = (
-        rows.filter(all_of(value.isNotNull() for value in columns([*on, row_time])))
+        rows.filter(none_null([*on, row_time]))
         .select(*columns(on), column(row_time).alias(_AT), F.lit(True).alias(_IS_PROBE))
         .distinct()
     )

@@ -85,7 +85,7 @@ class Replication:
 
     def _plan(self, tables: DataFrame) -> list[Row]:
         """The names and keys of the tables to start streams for, all from one query."""
-        keyed = with_keys(tables, self.dictionary, self.dictionary_schema).withColumn("readiness", readiness())
+        keyed = with_keys(tables.distinct(), self.dictionary, self.dictionary_schema).withColumn("readiness", readiness())
         return sorted(keyed.collect(), key=lambda table: (table.table_schema, table.table_name))
 
     def _replicate(self, table: Row) -> _ReportLine:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from instep.errors import ConfigurationError
 from instep.functions.changes import DELETED_FLAG, SOURCE, is_clear
 from instep.operators.changes import newest_changes
-from instep.operators.dictionary import SURROGATE_SUFFIX, table_keys, table_sources
+from instep.operators.dictionary import SURROGATE_SUFFIX, sources_of, table_keys
 from instep.operators.frames import literal_rows, union_all
 from instep.plans.parallel import PARALLEL_JOBS, in_parallel
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
@@ -119,7 +119,7 @@ def tag_source(rows: DataFrame, name: str) -> DataFrame:
 
 
 def source_counts(sources: DataFrame, raw: DataFrame, unified: DataFrame, flag: str = DELETED_FLAG) -> DataFrame:
-    """For each row of ``table_sources``: its raw rows with a clear flag beside its rows in the unified table."""
+    """For each row of ``sources_of``: its raw rows with a clear flag beside its rows in the unified table."""
     live = raw.filter(is_clear(flag)).groupBy(SOURCE).agg(F.count("*").alias("qtd_raw"))
     replicated = unified.groupBy(SOURCE).agg(F.count("*").alias("qtd_bronze"))
     return (
@@ -159,9 +159,7 @@ class Unification:
         checkpoints = "/".join([self.checkpoints, "job-unified", *map(safe_name, (schema, table))])
         unified = UnifiedTable(self._replica(product, table, mode, schema), checkpoints, self.jobs)
 
-        copies = table_sources(self.raw.listing, self.raw.tags, self.raw.name)
-        copies = copies.filter((F.col("product") == product) & (F.col("table_name") == table))
-        tenants = sorted(copies.select(SOURCE, "table_schema", "table_name").collect())
+        tenants = sorted(sources_of(self.raw.listing, self.raw.tags, self.raw.name, product, table).collect())
         sources = {name: raw for name, tenant, _ in tenants if (raw := self.raw.locate(tenant, table))}
         if mode == STAGED:
             unified.merge_staged(sources, self.bronze.stage_folder(schema, table))

@@ -1,22 +1,23 @@
 """The two kinds of written table: plain ones, and keyed ones that take merges and publish a feed."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from instep.errors import ConfigurationError
-from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, POSTIMAGE, is_type
-from instep.functions.columns import any_of, column, columns, require_keys
+from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, POSTIMAGE
+from instep.functions.columns import Expression, columns, none_null, quoted, require_keys
 from instep.functions.times import moment, utc_now
-from instep.operators.frames import first_per_key, shuffle_partitions
+from instep.operators.frames import first_per_key
 from instep.operators.joins import key_filter
 from instep.operators.merge import Merge, merge_images
-from instep.operators.numbering import unused_number
+from instep.operators.numbering import with_unused_numbers
 from instep.sources.feeds import Source
 from instep.sources.storage import cached
 from instep.sources.versions import Batch, Declaration, State, VersionedTable
@@ -32,6 +33,8 @@ MAX_CHANGE_SETS = 256
 # A table may keep its source's commit columns. In its own feed they make way for those of its own commits.
 UPSTREAM_NAMES = {COMMIT_VERSION: "_upstream_version", COMMIT_TIMESTAMP: "_upstream_timestamp"}
 
+_LEAVES_ROW = f"{CHANGE_TYPE} IN ('{INSERT}', '{POSTIMAGE}')"
+
 
 class Table(VersionedTable):
     """A table that is replaced or appended to as a whole, such as a report, a log or a mart."""
@@ -43,19 +46,21 @@ class Table(VersionedTable):
 
     def append(self, rows: DataFrame, *batches: Batch) -> Self:
         """Add rows, and any new columns they have, unless these batches were written before."""
-        if not self.has_written(*batches):
-            self._add(self._state(), rows, batches)
+        state = self._state()
+        if not state.includes(batches):
+            self._add(state, rows, batches)
         return self
 
     def clear(self) -> None:
         """Make the table empty."""
-        if not self.is_blank():
-            self._publish(self._draft(), replace(self._state(), rows={}))
+        state = self._state()
+        if state.rows:
+            self._publish(self._draft(), replace(state, rows={}))
 
     def appended_by(self, batch: Batch) -> DataFrame:
         """The rows that a writer's latest batch added, for the next step of that batch or of its replay."""
         state = self._existing()
-        return self._scan(state.schema, [f"{state.batches[batch.writer]['version']:010}/rows"])
+        return self._scan(state.schema, [f"{state.folder_of(batch)}/rows"])
 
     def as_source(self) -> Source:
         """Everything that is ever appended, as input to a stream."""
@@ -82,42 +87,35 @@ class KeyedTable(VersionedTable):
     def load(self, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Unless the table exists, create it with a copy of these rows as the inserts of version 0."""
         if not self.exists():
-            state = self._first_state(Declaration(rows.schema, keys))
-            self._commit(state, rows.withColumn(CHANGE_TYPE, F.lit(INSERT)))
+            self._commit(self._first_state(Declaration(rows.schema, keys)), rows.withColumn(CHANGE_TYPE, F.lit(INSERT)))
         return self
 
     def merge(
-        self, source: DataFrame, spec: Merge, *batches: Batch, within: Column | None = None, at: datetime | None = None
+        self, source: DataFrame, spec: Merge, *batches: Batch, within: Expression = "true", at: datetime | None = None
     ) -> Self:
         """Merge a source into the table, unless these batches were written before.
 
         Only rows that satisfy ``within`` take part. ``at`` dates the commit instead of the clock.
         """
-        if self.has_written(*batches):
-            return self
-
-        def merge_into(target: DataFrame, rows: DataFrame) -> Self:
-            scope = target if within is None else target.filter(within)
-            return self.commit(merge_images(scope, rows, spec, self.keys), *batches, at=at)
-
-        if self._is_large() and spec.match_columns and not spec.clauses.prune:
-            with cached(source) as rows:
-                return merge_into(self.read_near(rows, spec.match_columns), rows)
-        return merge_into(self.read(), source)
+        state = self._existing()
+        if not state.includes(batches):
+            narrow = state.size > LARGE_TABLE_BYTES and spec.match_columns and not spec.clauses.prune
+            with cached(source) if narrow else nullcontext():
+                target = self._rows(state, key_filter(source, spec.match_columns)) if narrow else self._rows(state)
+                self._commit(state, merge_images(target.filter(within), source, spec, state.keys), batches, at)
+        return self
 
     def commit(self, images: DataFrame, *batches: Batch, at: datetime | None = None) -> Self:
         """Apply and publish ready-made row images, unless these batches were written before."""
-        if not self.has_written(*batches):
-            self._commit(self._existing(), images, batches, at)
-            if self._needs_compaction():
-                self.compact()
+        state = self._existing()
+        if not state.includes(batches):
+            self._commit(state, images, batches, at)
         return self
 
     def read_near(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """At least the table's rows that share ``on`` with ``rows``, as cheap input to a join with them."""
-        if not self._is_large():
-            return self.read()
-        return self._rows(self._existing(), key_filter(rows, on))
+        state = self._existing()
+        return self._rows(state, key_filter(rows, on)) if state.size > LARGE_TABLE_BYTES else self._rows(state)
 
     def feed(self) -> Source:
         """The table's change feed."""
@@ -126,7 +124,7 @@ class KeyedTable(VersionedTable):
     def changes_by(self, batch: Batch) -> DataFrame:
         """The images that a writer's latest batch published, for the next step of that batch or of its replay."""
         state = self._existing()
-        return self._scan(_feed_schema(state), [f"{state.batches[batch.writer]['version']:010}/changes"])
+        return self._scan(_feed_schema(state), [f"{state.folder_of(batch)}/changes"])
 
     def compact(self) -> None:
         """Write out the current rows, so that reads no longer apply the change sets so far."""
@@ -145,39 +143,38 @@ class KeyedTable(VersionedTable):
             raise ConfigurationError(f"{CHANGE_TYPE} is reserved for the feed of {self.path}; rename it")
         return state
 
-    def _is_large(self) -> bool:
-        state = self._existing()
-        return sum((state.rows | state.changes).values()) > LARGE_TABLE_BYTES
-
-    def _needs_compaction(self) -> bool:
-        state = self._existing()
-        heavy = sum(state.changes.values()) > COMPACT_AT_SHARE * sum(state.rows.values())
-        return len(state.changes) >= (MIN_CHANGE_SETS if heavy else MAX_CHANGE_SETS)
-
     def _rows(self, state: State, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         stored = _feed_schema(state)
-        own_names = [column(UPSTREAM_NAMES.get(name, name)).alias(name) for name in state.schema.names]
         rows = narrow(self._scan(stored, state.rows))
         if state.changes:
-            images, present = self._scan(stored, state.changes), is_type(INSERT, POSTIMAGE)
-            last = first_per_key(images, state.keys, [F.desc(COMMIT_VERSION), present.desc()])
+            images = last = self._scan(stored, state.changes)
+            if len(state.changes) > 1:
+                last = first_per_key(images, state.keys, [f"{COMMIT_VERSION} DESC", f"{_LEAVES_ROW} DESC"])
             unchanged = rows.join(images.select(columns(state.keys)), list(state.keys), "left_anti")
-            rows = unchanged.unionByName(narrow(last.filter(present)))
-        return rows.select(own_names)
+            rows = unchanged.unionByName(narrow(last.filter(_LEAVES_ROW)))
+        return rows.selectExpr(*[f"{quoted(UPSTREAM_NAMES.get(own, own))} {quoted(own)}" for own in state.schema.names])
 
-    def _commit(self, state: State, images: DataFrame, batches: Sequence[Batch] = (), at: datetime | None = None) -> None:
+    def _commit(
+        self, state: State, images: DataFrame, batches: Sequence[Batch] = (), at: datetime | None = None
+    ) -> None:
         state, draft = state.widened(images.drop(CHANGE_TYPE).schema), self._draft()
+        images = images.filter(f"IF({none_null(state.keys)}, true, raise_error('A row has null in its key'))")
+        if state.identity:
+            is_new = f"{CHANGE_TYPE} = '{INSERT}'"
+            images = with_unused_numbers(images, state.identity, state.keys, is_new, above=state.last_identity)
         stamps = {COMMIT_VERSION: F.lit(state.version + 1), COMMIT_TIMESTAMP: moment(at or utc_now())}
-        images = _numbered(_with_keys_checked(images, state.keys), state)
         images = images.withColumnsRenamed(UPSTREAM_NAMES).withColumns(stamps).to(_feed_schema(state))
         written = self._write(draft, state, "changes", images)
+
         if state.identity:
             numbered = self.spark.read.schema(images.schema).parquet(f"{draft}/changes")
-            greatest = numbered.agg(F.max(column(state.identity))).first()[0]
+            greatest = numbered.selectExpr(f"max({quoted(state.identity)})").first()[0]
             state = replace(state, last_identity=max(state.last_identity, greatest or 0))
         # The first change set holds only inserts, so it serves as the table's rows as it is.
         state = replace(state, changes=state.changes | written) if state.rows else replace(state, rows=written)
         self._publish(draft, state, batches)
+        if _needs_compaction(state):
+            self.compact()
 
 
 def _feed_schema(state: State) -> StructType:
@@ -185,15 +182,6 @@ def _feed_schema(state: State) -> StructType:
     return own.add(CHANGE_TYPE, "string").add(COMMIT_VERSION, "long").add(COMMIT_TIMESTAMP, "timestamp_ntz")
 
 
-def _with_keys_checked(images: DataFrame, keys: Sequence[str]) -> DataFrame:
-    failure = F.raise_error(F.lit(f"A row has null in its key ({', '.join(keys)})")).cast("boolean")
-    return images.filter(F.when(any_of(key.isNull() for key in columns(keys)), failure).otherwise(True))
-
-
-def _numbered(images: DataFrame, state: State) -> DataFrame:
-    """Give inserted rows identities above all that the table ever used."""
-    if not state.identity:
-        return images
-    lanes = 8 * shuffle_partitions(images)
-    fresh = unused_number(state.keys, is_type(INSERT), state.last_identity, lanes)
-    return images.withColumn(state.identity, F.coalesce(fresh, column(state.identity)))
+def _needs_compaction(state: State) -> bool:
+    heavy = sum(state.changes.values()) > COMPACT_AT_SHARE * sum(state.rows.values())
+    return len(state.changes) >= (MIN_CHANGE_SETS if heavy else MAX_CHANGE_SETS)

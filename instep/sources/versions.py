@@ -24,6 +24,11 @@ from instep.operators.frames import no_rows
 from instep.sources import storage
 
 
+def folder_name(version: int) -> str:
+    """The name of a write's folder. Names sort as their versions do."""
+    return f"{version:010}"
+
+
 class Batch(NamedTuple):
     """A unit of input that must be written once: who numbers such units, and its number."""
 
@@ -58,6 +63,20 @@ class State:
         """The table's columns."""
         return StructType.fromJson({"fields": self.fields})
 
+    @property
+    def size(self) -> int:
+        """The bytes that reading the table touches."""
+        return sum((self.rows | self.changes).values())
+
+    def includes(self, batches: Sequence[Batch]) -> bool:
+        """Whether any batches are named and all of them have been written."""
+        last = {writer: progress["number"] for writer, progress in self.batches.items()}
+        return bool(batches) and all(writer in last and number <= last[writer] for writer, number in batches)
+
+    def folder_of(self, batch: Batch) -> str:
+        """The folder that holds the latest batch of this batch's writer."""
+        return folder_name(self.batches[batch.writer]["version"])
+
     def widened(self, schema: StructType) -> "State":
         """The state with those columns of ``schema`` appended that it lacks."""
         known = {name.lower() for name in self.schema.names}
@@ -99,8 +118,7 @@ class VersionedTable:
 
     def has_written(self, *batches: Batch) -> bool:
         """Whether any batches are named and all of them have been written."""
-        last = self._state().batches if batches else {}
-        return bool(batches) and all(writer in last and number <= last[writer]["number"] for writer, number in batches)
+        return self._state().includes(batches)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current rows do not need: older versions and abandoned drafts.
@@ -108,7 +126,7 @@ class VersionedTable:
         The library never deletes them. A retention job may, once every reader has moved past them.
         """
         state = self._existing()
-        needed = {f"{state.version:010}", *(folder.split("/")[0] for folder in state.rows | state.changes)}
+        needed = {folder_name(state.version), *(folder.split("/")[0] for folder in state.rows | state.changes)}
         names = storage.names_matching(self.spark, f"{self.path}/{{[0-9],draft-}}*")
         return sorted(f"{self.path}/{name}" for name in names if name not in needed)
 
@@ -120,7 +138,7 @@ class VersionedTable:
         version = self.version if version is None else version
         if version < 0:
             return State()
-        return State(**json.loads(storage.read_text(self.spark, f"{self.path}/{version:010}/_state.json")))
+        return State(**json.loads(storage.read_text(self.spark, f"{self.path}/{folder_name(version)}/_state.json")))
 
     def _existing(self, version: int | None = None) -> State:
         state = self._state(version)
@@ -141,12 +159,12 @@ class VersionedTable:
     def _write(self, draft: str, state: State, kind: str, rows: DataFrame) -> dict[str, int]:
         """Write rows into a draft; return the name that their folder will have, and its size."""
         rows.write.parquet(f"{draft}/{kind}")
-        return {f"{state.version + 1:010}/{kind}": storage.size_of(self.spark, f"{draft}/{kind}")}
+        return {f"{folder_name(state.version + 1)}/{kind}": storage.size_of(self.spark, f"{draft}/{kind}")}
 
     def _publish(self, draft: str, state: State, batches: Sequence[Batch] = ()) -> None:
         version = state.version + 1
         progress = {writer: {"number": number, "version": version} for writer, number in batches}
         state = replace(state, version=version, batches=state.batches | progress)
         storage.write_text(self.spark, f"{draft}/_state.json", json.dumps(asdict(state)))
-        if not storage.publish(self.spark, draft, f"{self.path}/{version:010}"):
+        if not storage.publish(self.spark, draft, f"{self.path}/{folder_name(version)}"):
             raise ConcurrentWrite(f"Version {version} of {self.path} was written by someone else")

@@ -17,7 +17,7 @@ from instep.functions.changes import (
     SYNCED_AT,
     operation_code,
 )
-from instep.functions.columns import column, columns, require_keys
+from instep.functions.columns import Expression, columns, require_keys
 from instep.operators.changes import newest_changes
 from instep.operators.merge import Merge
 from instep.sources.catalogs import RawTable
@@ -81,7 +81,7 @@ class Replica:
             rows = rows.select(F.lit(None).cast("long").alias(self.surrogate), "*")
         self.table.ensure(Declaration(rows.schema, [key.lower() for key in self.keys], self.surrogate))
 
-    def apply(self, changes: DataFrame, *batches: Batch, within: Column | None = None) -> KeyedTable:
+    def apply(self, changes: DataFrame, *batches: Batch, within: Expression = "true") -> KeyedTable:
         """Merge a stretch of the feed: each key's newest change deletes, replaces or adds its row.
 
         ``within`` may narrow the table to a part known to hold all of the keys, such as one tenant.
@@ -96,22 +96,19 @@ class Replica:
         rows = self._bronze_columns(newest, operation)
         return self.table.merge(rows, spec, *batches, within=within, at=self.commit_time)
 
-    def purge_orphans(self, raw_rows: DataFrame, within: Column | None = None) -> None:
+    def purge_orphans(self, raw_rows: DataFrame, within: Expression = "true") -> None:
         """Delete the rows, among those that satisfy ``within``, whose key the raw table no longer has."""
-        rows = self.table.read() if within is None else self.table.read().filter(within)
-        orphans = rows.join(raw_rows.select(columns(self.keys)), list(self.keys), "left_anti")
+        orphans = self.table.read().filter(within).join(raw_rows.select(columns(self.keys)), list(self.keys), "left_anti")
         self.table.commit(orphans.withColumn(CHANGE_TYPE, F.lit(DELETE)), at=self.commit_time)
 
     def _bronze_columns(self, rows: DataFrame, operation: Column) -> DataFrame:
         control = {name.lower() for name in (*FEED_COLUMNS, OPERATION, self.connector.deleted, self.connector.synced)}
         payload = [name.lower() for name in rows.columns if name.lower() not in control and name != LOADED_AT]
         leading = [name.lower() for name in (*self.keys, *self.foreign_keys) if name.lower() in payload]
-        return rows.select(
-            *[column(name).alias(name) for name in dict.fromkeys(leading + payload)],
-            operation.alias(OPERATION),
-            F.current_timestamp().alias(LOADED_AT),
-            *[F.lit(value).alias(name) for name, value in self.stamps.items()],
-        )
+        added = {OPERATION: operation, LOADED_AT: F.current_timestamp()}
+        added |= {name: F.lit(value) for name, value in self.stamps.items()}
+        layout = columns(dict.fromkeys([*leading, *payload, *added]))
+        return rows.withColumns(added).selectExpr(*[f"{name} AS {name}" for name in layout])
 
 
 def ingest_appends(source: Source, table: Table, checkpoint: str, origin: str) -> Table:

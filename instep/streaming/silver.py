@@ -57,8 +57,8 @@ class Cascade:
     """Deletes from a pending stage the rows that a batch matches ``on``, or only those where ``delete_if`` holds."""
 
     stage: KeyedTable
-    on: Sequence[str] | Expression
-    delete_if: Expression | None = None
+    on: Sequence[str] | str
+    delete_if: str | None = None
 
 
 @dataclass(frozen=True, kw_only=True)

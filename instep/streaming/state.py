@@ -24,9 +24,9 @@ from instep.functions.changes import (
     is_type,
     operation_code,
 )
-from instep.functions.columns import all_of, column, columns, total
+from instep.functions.columns import column, columns, listed, none_null, quoted, total
 from instep.operators.changes import newest_changes
-from instep.operators.merge import Merge
+from instep.operators.merge import Merge, copied
 from instep.sources.feeds import Source
 from instep.sources.tables import KeyedTable, Table
 from instep.sources.versions import Batch, Declaration
@@ -34,8 +34,8 @@ from instep.streaming.drain import BatchHandler, drain
 
 IS_DELETED = "is_deleted"
 
-_POSITION = "({0}." + COMMIT_TIMESTAMP + ", {0}." + COMMIT_VERSION + ", {0}." + OPERATION + ")"
-_IS_NEWER = f"{_POSITION.format('s')} > {_POSITION.format('t')}"
+_POSITION = (COMMIT_TIMESTAMP, COMMIT_VERSION, OPERATION)
+_IS_NEWER = f"({listed(_POSITION, 's')}) > ({listed(_POSITION, 't')})"
 
 
 def append_unseen(log: Table, rows: DataFrame, identity: Sequence[str], batch: Batch) -> DataFrame:
@@ -50,10 +50,9 @@ def append_unseen(log: Table, rows: DataFrame, identity: Sequence[str], batch: B
     return log.append(unseen, batch).appended_by(batch)
 
 
-def adding(keys: Sequence[str], sums: Sequence[str]) -> dict[str, Column]:
+def adding(keys: Sequence[str], sums: Sequence[str]) -> dict[str, str]:
     """The assignments of a merge that adds the source's ``sums`` to the target's."""
-    added = {name: F.zeroifnull(column(name, "t")) + column(name, "s") for name in sums}
-    return {key: column(key, "s") for key in keys} | added
+    return copied(*keys) | {name: f"zeroifnull({quoted(name, 't')}) + {quoted(name, 's')}" for name in sums}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -110,12 +109,12 @@ def maintain_totals(
         def signed(value: Column) -> Column:
             return total(F.when(is_type(INSERT, POSTIMAGE), value).otherwise(-value))
 
-        counted = images.filter(~F.col(IS_DELETED) & all_of(group.isNotNull() for group in columns(groups)))
+        counted = images.filter(f"NOT {IS_DELETED} AND {none_null(groups)}")
         measures = {count: F.lit(1)} | {name: column(source) for name, source in sums.items()}
         moved = counted.groupBy(columns(groups)).agg(*[signed(value).alias(name) for name, value in measures.items()])
-        return moved.filter(~all_of(value == 0 for value in columns(measures)))
+        return moved.filter(" OR ".join(f"{name} != 0" for name in columns(measures)))
 
-    emptied = column(count, "t") + column(count, "s") == 0
+    emptied = f"{quoted(count, 't')} + {quoted(count, 's')} = 0"
     spec = Merge("delete_update_insert", groups, adding(groups, [count, *sums]), delete_if=emptied, unique_source=True)
     totals.ensure(Declaration(movements(state.source.read().withColumn(IS_DELETED, F.lit(False))).schema, groups))
     state.run(lambda images, batch: totals.merge(movements(images), spec, batch))
