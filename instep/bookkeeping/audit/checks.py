@@ -52,7 +52,8 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places where the invoice feed shows that changes were lost, which call for a reload."""
-    return audit.lost_change_signs(Books(spark, data_dir).read("invoice_feed"), INVOICE, ["status", "amount", "person_id"])
+    feed = Books(spark, data_dir).read("invoice_feed")
+    return audit.lost_change_signs(feed, INVOICE, ["status", "amount", "person_id"])
 
 
 def merge_ambiguity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,11 @@
 """Cheap estimates for planning merges and reloads."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from instep.bookkeeping.books import KEYS, Books
 from instep.functions.changes import DELETED_FLAG, SYNCED_AT
 from instep.operators import profiles
-from instep.operators.frames import union_all
+from instep.operators.frames import union_labelled
 
 LAG_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -16,10 +13,6 @@ LAG_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 HOT_SHARE = 0.002
 
 
-def _per_feed(books: Books, tables: Sequence[str], estimate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return union_all(estimate(books.read(f"{table}_feed")).select(F.lit(table).alias("feed_name"), "*") for table in tables)
-
-
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many invoices a daily and a weekly merge would touch."""
     return profiles.changed_keys_per_day(Books(spark, data_dir).read("invoice_feed"), KEYS["invoice"])
@@ -28,14 +21,21 @@ def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many seconds edits of invoices and of persons took to reach the raw layer."""
     books = Books(spark, data_dir)
-    return _per_feed(books, ["invoice", "person"], lambda feed: profiles.lag_percentiles(feed, "updated_at", LAG_PERCENTILES))
+    lags = {
+        table: profiles.lag_percentiles(books.read(f"{table}_feed"), "updated_at", LAG_PERCENTILES)
+        for table in ("invoice", "person")
+    }
+    return union_labelled("feed_name", lags)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons who dominate the invoice and voucher feeds."""
     books = Books(spark, data_dir)
-    hot = _per_feed(books, ["invoice", "voucher"], lambda feed: profiles.frequent_values(feed, "person_id", HOT_SHARE))
-    return hot.withColumnRenamed("total_rows", "feed_rows")
+    hot = {
+        table: profiles.frequent_values(books.read(f"{table}_feed"), "person_id", HOT_SHARE)
+        for table in ("invoice", "voucher")
+    }
+    return union_labelled("feed_name", hot).withColumnRenamed("total_rows", "feed_rows")
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def stream_change_bursts(spark: SparkSession, data_dir: str, out: str | None = N
     """The runs of two or more changes to one invoice with at most an hour from each to the next."""
     books = Books(spark, data_dir, out)
     checkpoint, bursts = books.checkpoint("invoice_bursts"), books.keyed("audit/invoice_bursts")
-    return monitor_bursts(books.source("invoice_feed"), checkpoint, bursts, KEYS["invoice"]).read().filter("changes > 1")
+    monitor_bursts(books.source("invoice_feed"), checkpoint, bursts, KEYS["invoice"])
+    return bursts.read().filter("changes > 1")
 
 
 def stream_pair_feeds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

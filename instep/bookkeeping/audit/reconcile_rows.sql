@@ -1,6 +1,7 @@
 WITH compared AS (
     SELECT coalesce(r.invoice_id, b.invoice_id) AS invoice_id,
-        CASE WHEN b.invoice_id IS NULL THEN 'missing' WHEN r.invoice_id IS NULL THEN 'orphan' ELSE 'changed' END AS finding,
+        CASE WHEN b.invoice_id IS NULL THEN 'missing' WHEN r.invoice_id IS NULL THEN 'orphan' ELSE 'changed' END
+            AS finding,
         concat_ws(',',
             if(r.status IS DISTINCT FROM b.status, 'status', NULL),
             if(r.amount IS DISTINCT FROM b.amount, 'amount', NULL),

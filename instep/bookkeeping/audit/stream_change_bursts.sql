@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT invoice_id, place, _commit_timestamp,
-        _commit_timestamp > lag(_commit_timestamp) OVER (PARTITION BY invoice_id ORDER BY place) + INTERVAL 1 HOUR AS opens
+        _commit_timestamp > lag(_commit_timestamp) OVER (PARTITION BY invoice_id ORDER BY place) + INTERVAL 1 HOUR
+            AS opens
     FROM invoice_changes
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY invoice_id ORDER BY place) AS burst FROM marked

@@ -4,6 +4,7 @@ WITH counted AS (
     FROM voucher_changes
 )
 SELECT schema_name, window_start, count(*) FILTER (_change_type = 'insert' AND NOT removal) AS inserts,
-    count(*) FILTER (_change_type = 'update_postimage' AND NOT removal) AS updates, count(*) FILTER (removal) AS removals
+    count(*) FILTER (_change_type = 'update_postimage' AND NOT removal) AS updates,
+    count(*) FILTER (removal) AS removals
 FROM counted
 GROUP BY ALL

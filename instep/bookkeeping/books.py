@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.functions.changes import DELETED_FLAG
 from instep.operators.changes import live_rows
 from instep.operators.joins import HotKeys
 from instep.plans.backfill import Period, deliveries
@@ -31,7 +32,17 @@ KEYS = {
     "voucher": [TENANT, "voucher_id"],
 }
 
-INVOICE_COLUMNS = ["invoice_id", "person_id", "unit_guid", "status", "amount", "issued_at", "note", "channel", "updated_at"]
+INVOICE_COLUMNS = [
+    "invoice_id",
+    "person_id",
+    "unit_guid",
+    "status",
+    "amount",
+    "issued_at",
+    "note",
+    "channel",
+    "updated_at",
+]
 VOUCHER_COLUMNS = ["voucher_id", "person_id", "account_code", "amount", "booked_on", "memo"]
 
 # The first days of the months at which backfills and snapshots cut the feeds.
@@ -119,6 +130,7 @@ class Books:
         """The silver invoice table, which starts as a copy of the hand-corrected one."""
         return self.keyed("silver/invoice").load(self.read("invoice_target"), KEYS["invoice"])
 
-    def backfill(self, name: str, schedule: Iterable[Period]) -> Iterator[tuple[Period, Source]]:
-        """Deliver a feed period by period."""
-        return deliveries(self.read(name), schedule, self.table(f"landing/{name}"))
+    def backfill(self, table: str, values: Iterable[str], runs: Iterable[Period]) -> Iterator[tuple[Period, Source]]:
+        """Deliver the keys, flags and these values of a source table's feed, period by period."""
+        feed = self.source(f"{table}_feed").select(*KEYS[table], *values, DELETED_FLAG).read()
+        return deliveries(feed, runs, self.table(f"landing/{table}"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from instep.bookkeeping.books import APRIL, INVOICE_COLUMNS, KEYS, LEDGER_SCHEMA, MARCH, MAY, Books, source_name
 from instep.functions.changes import COMMIT_VERSION, OPERATION
-from instep.operators.frames import union_all
+from instep.operators.frames import union_labelled
 from instep.plans.backfill import periods
 from instep.plans.replication import NO_DATA, Replication
 from instep.sources.catalogs import RawTable
@@ -68,8 +68,8 @@ def surrogate_keys_stable(spark: SparkSession, data_dir: str, out: str | None =
     for run in runs:
         replica.apply(run.of(feed), Batch("run", run.number))
     # Creating the table is version 0 and each run adds one.
-    states = (replica.table.read(run.number).select(F.lit(run.number).alias("run_no"), "*") for run in runs)
-    return union_all(states).drop(OPERATION, LOADED_AT)
+    states = {run.number: replica.table.read(version=run.number) for run in runs}
+    return union_labelled("run_no", states).drop(OPERATION, LOADED_AT)
 
 
 def stream_replicate_unordered(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_replicate_unordered(spark: SparkSession, data_dir: str, out: str | No
     books = Books(spark, data_dir, out)
     table, values = books.bronze().table(LEDGER_SCHEMA, "invoice_state"), ["person_id", "status", "amount"]
     oldest, middle, latest = periods(MARCH, MAY)
-    for _, landed in books.backfill("invoice_feed", [latest, oldest, middle]):
+    for _, landed in books.backfill("invoice", values, [latest, oldest, middle]):
         checkpoint = books.checkpoint("invoice_state")
         LatestState(source=landed, checkpoint=checkpoint, table=table, keys=KEYS["invoice"], values=values).run()
     return table.read().select("invoice_id", IS_DELETED, COMMIT_VERSION, *values)
@@ -87,4 +87,5 @@ def append_stream_ingest(spark: SparkSession, data_dir: str, out: str | None = N
     """Land the append-only application events in bronze, every row once."""
     books = Books(spark, data_dir, out)
     table = books.table("bronze/dbo/events")
-    return ingest_appends(books.source("events"), table, books.checkpoint("events"), source_name("dbo")).read().drop(LOADED_AT)
+    ingest_appends(books.source("events"), table, books.checkpoint("events"), origin=source_name("dbo"))
+    return table.read().drop(LOADED_AT)

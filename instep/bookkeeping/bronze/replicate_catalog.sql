@@ -1,7 +1,8 @@
 WITH fed AS (
     SELECT 'ledger_dbo' AS table_schema, 'invoice' AS table_name, (SELECT count(*) FROM invoice) AS live,
         (SELECT max(_commit_version) FROM invoice_feed) AS last_version
-    UNION ALL SELECT 'ledger_dbo', 'person', (SELECT count(*) FROM person), (SELECT max(_commit_version) FROM person_feed)
+    UNION ALL SELECT 'ledger_dbo', 'person', (SELECT count(*) FROM person),
+        (SELECT max(_commit_version) FROM person_feed)
     UNION ALL SELECT 'ledger_dbo', 'unit', (SELECT count(*) FROM unit), (SELECT max(_commit_version) FROM unit_feed)
     UNION ALL SELECT 'ledger_dbo', 'installment', (SELECT count(*) FROM installment),
         (SELECT max(_commit_version) FROM installment_feed)

@@ -32,7 +32,7 @@ def tenant_feeds(feed: Source, tenants: Iterable[str]) -> dict[str, RawTable]:
 def merge_vouchers(books: Books, sources: dict[str, RawTable], **stamps: object) -> KeyedTable:
     """Bring the unified voucher table up to date with these sources."""
     replica = Replica(books.bronze().table(PRODUCT, "voucher"), UNIFIED_KEYS, ["person_id"], stamps=stamps)
-    replica.create(books.read("voucher_feed").withColumn(SOURCE, tenant_source()).drop(TENANT))
+    replica.create(books.source("voucher_feed").template().withColumn(SOURCE, tenant_source()).drop(TENANT))
     stages = books.bronze().stage_folder(PRODUCT, "voucher")
     return UnifiedTable(replica, books.checkpoint("voucher")).merge_staged(sources, stages)
 
@@ -44,7 +44,7 @@ def _unify(books: Books, mode: str) -> DataFrame:
         return table.read()
     # No schema carries the product tag.
     added = {"voucher_id_cloud": F.lit(None).cast("long"), SOURCE: tenant_source(), OPERATION: F.lit("")}
-    return books.read("voucher_feed").limit(0).withColumns(added)
+    return books.source("voucher_feed").template().withColumns(added)
 
 
 def unify_staged(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def unify_add_source(spark: SparkSession, data_dir: str, out: str | None = None)
     """Unify vouchers across a change of tenants: the newcomer is backfilled, and the leaver's rows are frozen."""
     books = Books(spark, data_dir, out)
     tenants = books.tenants()
-    for run, landed in books.backfill("voucher_feed", periods(APRIL)):
+    for run, landed in books.backfill("voucher", VOUCHER_COLUMNS, periods(APRIL)):
         absent = JOINED_IN_APRIL if run.before == APRIL else LEFT_IN_APRIL
         followed = tenant_feeds(landed, (tenant for tenant in tenants if tenant != absent))
         table = merge_vouchers(books, followed, run_no=run.number)

@@ -31,6 +31,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Publish, as one commit of a feed, the changes from the business invoice table to the reloaded raw one."""
     books = Books(spark, data_dir, out)
     compared = ["invoice_id", "person_id", "status", "amount"]
-    mirror = books.keyed("bronze/invoice_snapshots").load(books.read("invoice_target").select(compared), KEYS["invoice"])
-    feed = track_snapshots(mirror, books.read("invoice_reload").filter(~is_flagged()).select(compared), KEYS["invoice"])
-    return feed.from_version(1).read().select(*compared, CHANGE_TYPE)
+    before = books.read("invoice_target").select(compared)
+    after = books.read("invoice_reload").filter(~is_flagged()).select(compared)
+    mirror = books.keyed("bronze/invoice_snapshots").load(before, KEYS["invoice"])
+    return track_snapshots(mirror, after, KEYS["invoice"]).from_version(1).read().select(*compared, CHANGE_TYPE)

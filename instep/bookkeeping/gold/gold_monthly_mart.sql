@@ -1,6 +1,7 @@
 WITH fact AS (
     SELECT coalesce(strftime(issued_at, '%Y-%m'), 'unknown') AS issued, coalesce(kind, 'unknown') AS kind,
-        coalesce(nullif(lower(trim(status, ' ')), ''), 'unknown') AS code, person_id, amount, unnest([0, 1, 2, 3]) AS grain
+        coalesce(nullif(lower(trim(status, ' ')), ''), 'unknown') AS code, person_id, amount,
+        unnest([0, 1, 2, 3]) AS grain
     FROM invoice LEFT JOIN unit USING (unit_guid)
 )
 SELECT grain, if(grain > 0, issued, 'all') AS issue_month, if(grain > 1, kind, 'all') AS unit_kind,

@@ -67,7 +67,8 @@ def scd2_unified(spark: SparkSession, data_dir: str, out: str | None = None) ->
     books = Books(spark, data_dir, out)
     rule = Versioning([SOURCE, "voucher_id"], ["account_code", "amount"], delete_if=is_removal())
     history = numbered_versions(books.read("voucher_feed").withColumn(SOURCE, tenant_source()), rule)
-    return books.write("gold/voucher_history", history.select(*rule.keys, "version_no", *rule.values, START, END, "is_current"))
+    layout = [*rule.keys, "version_no", *rule.values, START, END, "is_current"]
+    return books.write("gold/voucher_history", history.select(layout))
 
 
 def scd2_temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def raw_to_gold(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """Backfill persons through all layers in three runs; return the history of the active ones, run by run."""
     books = Books(spark, data_dir, out)
     runs, gold = periods(MARCH, MAY), books.keyed("gold/active_person_history")
-    for run, landed in books.backfill("person_feed", runs):
+    for run, landed in books.backfill("person", books.source("person_feed").template().columns, runs):
         Layers(
             raw=RawTable(landed),
             bronze=books.bronze().table(LEDGER_SCHEMA, "person"),

@@ -53,12 +53,20 @@ def gold_person_summary(spark: SparkSession, data_dir: str, out: str | None = No
     invoices = (
         books.live("invoice")
         .groupBy("person_id")
-        .agg(F.count("*").alias("invoices"), F.sum("amount").alias("invoice_total"), F.max("issued_at").alias("last_issued_at"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.sum("amount").alias("invoice_total"),
+            F.max("issued_at").alias("last_issued_at"),
+        )
     )
     vouchers = (
         books.live("voucher")
         .groupBy("person_id")
-        .agg(F.count("*").alias("vouchers"), F.sum("amount").alias("voucher_total"), F.count_distinct(TENANT).alias("tenants"))
+        .agg(
+            F.count("*").alias("vouchers"),
+            F.sum("amount").alias("voucher_total"),
+            F.count_distinct(TENANT).alias("tenants"),
+        )
     )
     persons = books.live("person").select("person_id", "surname")
     summary = persons.join(invoices, "person_id", "left").join(vouchers, "person_id", "left")
@@ -85,7 +93,8 @@ def gold_top_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often invoices move from one status to another, or are deleted, and after how many hours."""
     state = F.when(is_removal(), "deleted").otherwise(code_or_unknown(F.col("status")))
-    return state_moves(Books(spark, data_dir).read("invoice_feed"), INVOICE, state).withColumnRenamed("movers", "invoices")
+    moves = state_moves(Books(spark, data_dir).read("invoice_feed"), INVOICE, state)
+    return moves.withColumnRenamed("movers", "invoices")
 
 
 def stream_incremental_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -98,4 +107,5 @@ def stream_incremental_totals(spark: SparkSession, data_dir: str, out: str | Non
         keys=INVOICE,
         values=["person_id", "amount"],
     )
-    return maintain_totals(invoices, books.keyed("gold/person_totals"), KEYS["person"], "invoices", {"total": "amount"}).read()
+    totals = books.keyed("gold/person_totals")
+    return maintain_totals(invoices, totals, KEYS["person"], count="invoices", sums={"total": "amount"}).read()

@@ -17,9 +17,9 @@ INSTALLMENT = KEYS["installment"]
 # A payment method's late share starts from so many imagined installments with the overall share.
 PRIOR_WEIGHT = 2
 
-# Features are cut off at so many standard deviations, and trained on in so many steps per deviation.
+# Features are cut off at so many standard deviations, and counted for training in cells of this width.
 MAX_DEVIATIONS = 3
-STEPS_PER_DEVIATION = 4
+CELL_WIDTH = 0.25
 
 # A slight ridge penalty keeps the fit solvable when features coincide or separate the outcomes.
 RIDGE = 1e-4
@@ -45,7 +45,7 @@ def _slopes(paid: DataFrame, methods: DataFrame, features: Mapping[str, Column],
     The fit runs on counts per cell of coarsened features, so its iterations do not reread the history.
     The slopes are kept if they lower the deviance by more than the Bayesian information criterion asks.
     """
-    steps = [(F.rint(value * STEPS_PER_DEVIATION) / STEPS_PER_DEVIATION).alias(name) for name, value in features.items()]
+    steps = [(F.rint(value / CELL_WIDTH) * CELL_WIDTH).alias(name) for name, value in features.items()]
     counts = paid.groupBy("method", *steps).agg(F.count("*").alias("weight"), F.avg("late").alias("label"))
     learner = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", offsetCol="base", fitIntercept=False, regParam=RIDGE, tol=1e-3
@@ -83,7 +83,8 @@ def score_lateness(history: DataFrame, upcoming: DataFrame) -> DataFrame:
         if deviation
     }
     slopes = _slopes(paid, methods, features, size) if features else {}
-    log_odds = F.coalesce("base", _log_odds(F.lit(overall))) + sum(features[name] * slope for name, slope in slopes.items())
+    base = F.coalesce("base", _log_odds(F.lit(overall)))
+    log_odds = base + sum(features[name] * slope for name, slope in slopes.items())
     scored = lookup(upcoming.withColumns(method), methods, ["method"], INSTALLMENT)
     return scored.select(*upcoming.columns, _chance(log_odds).alias("risk"))
 

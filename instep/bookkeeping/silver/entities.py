@@ -95,7 +95,8 @@ def surrogate_fk_resolution(spark: SparkSession, data_dir: str, out: str | None
     arrivals = books.read("unit_feed").groupBy("unit_guid").agg(F.min(COMMIT_TIMESTAMP).alias("arrived_at"))
     numbered = with_dense_number(arrivals, "unit_key", ["arrived_at", "unit_guid"])
     unit_keys = books.write("silver/unit_keys", numbered.select("unit_guid", "unit_key"))
-    invoices = lookup(books.live("invoice"), unit_keys, KEYS["unit"], KEYS["invoice"], hot=books.hot("invoice", "unit_guid"))
+    hot_units = books.hot("invoice", "unit_guid")
+    invoices = lookup(books.live("invoice"), unit_keys, KEYS["unit"], KEYS["invoice"], hot=hot_units)
     return invoices.select("invoice_id", "unit_key", "amount")
 
 
@@ -110,6 +111,6 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     holdings = persons.select(F.col("person_id").alias("node"), F.explode(tokens).alias("token"))
     followers = connected_groups(holdings).toDF("person_id", "master_id")
     sizes = followers.groupBy("master_id").agg((F.count("*") + 1).alias("members"))
-    masters = persons.join(followers, "person_id", "left_anti").select("person_id", F.col("person_id").alias("master_id"))
+    masters = persons.join(followers, "person_id", "left_anti").selectExpr("person_id", "person_id AS master_id")
     identities = [masters.join(sizes, "master_id", "left"), lookup(followers, sizes, ["master_id"], ["person_id"])]
     return union_all(identities).select("person_id", "master_id", F.coalesce("members", F.lit(1)).alias("members"))

@@ -8,6 +8,7 @@ from instep.functions.changes import is_removal
 from instep.operators.changes import newest_changes
 from instep.operators.graphs import subtree_sums, trace_ancestry
 from instep.operators.joins import lookup
+from instep.sources.storage import materialize
 
 _AS_TREE = {"unit_guid": "node", "parent_guid": "parent"}
 
@@ -16,13 +17,15 @@ def unit_hierarchy_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's top ancestor, depth and path, and whether its chain ends at a root, an orphan or never."""
     walks = trace_ancestry(Books(spark, data_dir).live("unit").withColumnsRenamed(_AS_TREE), separator="/")
     chain_end = F.when(F.col("top").isNull(), "loop").when(F.col("missing_parent").isNull(), "root").otherwise("orphan")
-    return walks.select("node", chain_end, "top", "depth", "path").toDF("unit_guid", "chain_end", "top_guid", "depth", "guid_path")
+    flattened = walks.select("node", chain_end, "top", "depth", "path")
+    return flattened.toDF("unit_guid", "chain_end", "top_guid", "depth", "guid_path")
 
 
 def unit_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unit, the number of units, the number of invoices and their amount in and below it."""
     books = Books(spark, data_dir)
-    billed = books.live("invoice").groupBy("unit_guid").agg(F.count("*").alias("invoices"), F.sum("amount").alias("total"))
+    figures = [F.count("*").alias("invoices"), F.sum("amount").alias("total")]
+    billed = books.live("invoice").groupBy("unit_guid").agg(*figures)
     own = {"units": F.lit(1).cast("long"), "invoices": F.zeroifnull("invoices"), "total": F.zeroifnull("total")}
     units = books.live("unit").join(billed, "unit_guid", "left").withColumns(own)
     return subtree_sums(units.withColumnsRenamed(_AS_TREE), list(own)).withColumnRenamed("node", "unit_guid")
@@ -31,7 +34,7 @@ def unit_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cascade_delete_descendants(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Find the live units that hang below a removed one, and write the table of units without them."""
     books = Books(spark, data_dir, out)
-    newest = newest_changes(books.read("unit_feed"), KEYS["unit"])
+    newest = materialize(newest_changes(books.read("unit_feed"), KEYS["unit"]))
     live = newest.filter(~is_removal()).select("unit_guid", "parent_guid", "title", "kind")
     removed = newest.filter(is_removal()).selectExpr("unit_guid AS missing_parent", "unit_guid AS removed_ancestor")
     cascaded = F.col("removed_ancestor").isNotNull()

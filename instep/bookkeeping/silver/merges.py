@@ -60,7 +60,7 @@ def change_feed_emit(spark: SparkSession, data_dir: str, out: str | None = None)
     """Merge the newest invoice changes into the table and return the commit that this publishes on its feed."""
     books = Books(spark, data_dir, out)
     copied, once = ["invoice_id", "person_id", "status", "amount"], Batch("catch_up", 1)
-    spec = Merge("delete_update_insert", INVOICE, copied, delete_if="s.gone", insert_if="NOT s.gone")
+    spec = Merge.of_changes(INVOICE, "s.gone", assign=copied)
     changes = newest_changes(books.read("invoice_feed"), INVOICE).withColumn("gone", is_removal())
     table = books.business_invoices().merge(changes, spec, once)
     return table.changes_by(once).select(*copied, "review_mark", CHANGE_TYPE, COMMIT_VERSION)

@@ -11,14 +11,14 @@ from instep.functions.changes import COMMIT_TIMESTAMP, OPERATION, SOURCE
 from instep.functions.columns import labels_where
 from instep.functions.text import folded
 from instep.operators.changes import IS_LIVE, committed, known_keys, live_rows, newest_changes
-from instep.operators.frames import union_all
+from instep.operators.frames import union_labelled
 from instep.operators.joins import lookup
 from instep.operators.merge import Merge
 from instep.plans.backfill import Period, periods
 from instep.plans.staging import StagedJoin, route
 from instep.sources.storage import cached
 from instep.sources.versions import Declaration
-from instep.streaming.silver import Transform
+from instep.streaming.enrichment import Transform
 
 INVOICE, PERSON, INSTALLMENT = KEYS["invoice"], KEYS["person"], KEYS["installment"]
 
@@ -50,7 +50,8 @@ def _resolve_in_runs(books: Books, name: str, feed: DataFrame, keys: dict[str, s
 
     def resolve(run: Period) -> None:
         this_run = F.lit(run.number).alias("run_no")
-        newest = newest_changes(run.of(feed), key).select(*key, "person_id", "amount", this_run, stage_operation().alias(OPERATION))
+        staged_columns = [*key, "person_id", "amount", this_run, stage_operation().alias(OPERATION)]
+        newest = newest_changes(run.of(feed), key).select(staged_columns)
         stage.merge(newest, Merge("update_insert", key, unique_source=True))
         to_persons = _person_join(books, run, key, "inner" if deletes_wait else "left")
         StagedJoin(
@@ -64,21 +65,22 @@ def _resolve_in_runs(books: Books, name: str, feed: DataFrame, keys: dict[str, s
 
     for run in periods(APRIL):
         resolve(run)
-    places = {"target": target.read(), "stage": stage.read().drop(OPERATION)}
-    return union_all(rows.select(F.lit(place).alias("place"), "*") for place, rows in places.items())
+    return union_labelled("place", {"target": target.read(), "stage": stage.read().drop(OPERATION)})
 
 
 def enrich_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move staged invoices into silver once their person exists; deletes need no person. Returns both tables."""
     books = Books(spark, data_dir)
-    return _resolve_in_runs(books, "billed_invoice", books.read("invoice_feed"), {"invoice_id": "bigint"}, deletes_wait=False)
+    feed, keys = books.read("invoice_feed"), {"invoice_id": "bigint"}
+    return _resolve_in_runs(books, "billed_invoice", feed, keys, deletes_wait=False)
 
 
 def enrich_from_stage_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for all tenants' vouchers, where even a delete waits until its person exists."""
     books = Books(spark, data_dir)
     feed = books.read("voucher_feed").withColumn(SOURCE, tenant_source())
-    return _resolve_in_runs(books, "booked_voucher", feed, {SOURCE: "string", "voucher_id": "bigint"}, deletes_wait=True)
+    keys = {SOURCE: "string", "voucher_id": "bigint"}
+    return _resolve_in_runs(books, "booked_voucher", feed, keys, deletes_wait=True)
 
 
 def enrich_parent_chain(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -98,7 +100,8 @@ def enrich_parent_chain(spark: SparkSession, data_dir: str, out: str | None = No
         .otherwise("resolved")
     )
     installments = books.live("installment").select(*INSTALLMENT, "amount")
-    billed = lookup(installments, parents("invoice", "person_id"), INVOICE, INSTALLMENT, hot=books.hot("installment", "invoice_id"))
+    hot_invoices = books.hot("installment", "invoice_id")
+    billed = lookup(installments, parents("invoice", "person_id"), INVOICE, INSTALLMENT, hot=hot_invoices)
     silver, pending = books.table("silver/installment"), books.table("silver/installment_pending")
     with cached(billed):
         chained = lookup(billed, parents("person", "surname"), PERSON, INSTALLMENT)
@@ -121,4 +124,5 @@ def silver_quality_quarantine(spark: SparkSession, data_dir: str, out: str | Non
     invoices = lookup(books.live("invoice"), persons, PERSON, INVOICE, hot=books.hot("invoice", "person_id"))
     places = {"silver": books.table("silver/checked_invoice"), "quarantine": books.table("silver/invoice_quarantine")}
     route(invoices.withColumn("reasons", reasons).drop("person_exists"), F.col("reasons").isNull(), *places.values())
-    return union_all(table.read().select("invoice_id", F.lit(place).alias("place"), "reasons") for place, table in places.items())
+    routed = union_labelled("place", {place: table.read() for place, table in places.items()})
+    return routed.select("invoice_id", "place", "reasons")

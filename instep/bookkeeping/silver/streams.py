@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from instep.bookkeeping.books import APRIL, KEYS, LEDGER_SCHEMA, TENANT, Books, tenant_source
 from instep.functions.changes import CHANGE_TYPE, DELETE, DELETED_FLAG, SOURCE, is_removal
 from instep.operators.changes import newest_changes
-from instep.operators.frames import union_all
+from instep.operators.frames import union_labelled
 from instep.operators.joins import HotKeys, lookup
 from instep.operators.merge import Merge, copied
 from instep.plans.backfill import periods
-from instep.plans.configuration import read_settings, silver_stream
+from instep.plans.configuration import configured_job
 from instep.sources.catalogs import RawTable
 from instep.sources.versions import Declaration
 from instep.streaming.entities import JoinedEntity
@@ -40,7 +40,7 @@ def silver_stream_entity(spark: SparkSession, data_dir: str, out: str | None = N
         keys=INVOICE,
         derive={"gone": is_removal()},
         target=books.business_invoices(),
-        merge=Merge("delete_update_insert", INVOICE, assign, delete_if="s.gone", insert_if="NOT s.gone"),
+        merge=Merge.of_changes(INVOICE, "s.gone", assign=assign),
     )
     return job.run().read()
 
@@ -74,8 +74,8 @@ def silver_stream_dependent(spark: SparkSession, data_dir: str, out: str | None
         merge=Merge("delete_update", PERSON, ["surname"], delete_if="s.dropped"),
         cascade=Cascade(stage, PERSON, delete_if="s.dropped"),
     )
-    merged = job.run().read().select(F.lit("target").alias("place"), *shared, "surname")
-    return union_all([merged, stage.read().select(F.lit("stage").alias("place"), *shared)])
+    merged = job.run().read().select(*shared, "surname")
+    return union_labelled("place", {"target": merged, "stage": stage.read().select(shared)})
 
 
 def silver_stream_stage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -86,6 +86,7 @@ def silver_stream_stage(spark: SparkSession, data_dir: str, out: str | None = No
         "_source string, voucher_id bigint, person_id bigint, account string, amount decimal(20,4), "
         "booked_at timestamp_ntz, _commit_version bigint, _operation string, _silverUpdateDate timestamp"
     )
+    unchanged = copied(*keys, "person_id", "amount", "_commit_version", LOADED_AT)
     renamed = {"account": "s.account_code", "booked_at": "s.booked_on", "_operation": "s.label"}
     read = [TENANT, "voucher_id", "person_id", "account_code", "amount", "booked_on", DELETED_FLAG]
     job = SilverStream(
@@ -95,7 +96,7 @@ def silver_stream_stage(spark: SparkSession, data_dir: str, out: str | None = No
         derive={SOURCE: tenant_source(), "label": stage_operation()},
         target=books.keyed("silver/voucher_stage"),
         declared=Declaration(columns, keys),
-        merge=Merge("update_insert", keys, copied(*keys, "person_id", "amount", "_commit_version", LOADED_AT) | renamed),
+        merge=Merge("update_insert", keys, unchanged | renamed),
     )
     return job.run().read().drop(LOADED_AT)
 
@@ -124,7 +125,7 @@ def silver_stream_joined(spark: SparkSession, data_dir: str, out: str | None = N
         enrich=with_parents,
         target=books.keyed("silver/named_invoice"),
         declared=Declaration(columns, INVOICE),
-        merge=Merge("delete_update_insert", INVOICE, assign, delete_if="s.gone", insert_if="NOT s.gone"),
+        merge=Merge.of_changes(INVOICE, "s.gone", assign=assign),
     )
     return job.run().read()
 
@@ -139,8 +140,7 @@ def silver_configured_job(spark: SparkSession, data_dir: str, out: str | None =
         "invoices": books.business_invoices().path,
         "checkpoint": books.checkpoint("edited_invoices"),
     }
-    settings = read_settings(Path(__file__).with_name("edited_invoices.toml"), places)
-    return silver_stream(spark, settings).run().read()
+    return configured_job(spark, Path(__file__).with_name("edited_invoices.toml"), places).run().read()
 
 
 def _invoice_images(books: Books, name: str, **stages: ImageStage) -> ImageStream:
@@ -148,7 +148,7 @@ def _invoice_images(books: Books, name: str, **stages: ImageStage) -> ImageStrea
         source=books.source("invoice_feed").select("invoice_id", *JOIN_KEYS),
         checkpoint=books.checkpoint(name),
         keys=INVOICE,
-        target=books.keyed("silver/invoice").path,
+        target=books.keyed("silver/invoice"),
         compared=JOIN_KEYS,
         **stages,
     ).run()
@@ -172,8 +172,10 @@ def stream_preimage_stage(spark: SparkSession, data_dir: str, out: str | None =
 def silver_entity_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill persons with their unit's title and kind from both feeds; return the entity after each of two runs."""
     books = Books(spark, data_dir)
-    runs, states = periods(APRIL), []
-    for (run, persons), (_, units) in zip(books.backfill("person_feed", runs), books.backfill("unit_feed", runs), strict=True):
+    runs, states = periods(APRIL), {}
+    person_runs = books.backfill("person", ["surname", "unit_guid"], runs)
+    unit_runs = books.backfill("unit", ["title", "kind"], runs)
+    for (run, persons), (_, units) in zip(person_runs, unit_runs, strict=True):
         entity = JoinedEntity(
             table=books.keyed("silver/person_with_unit"),
             checkpoints=books.checkpoint("person_with_unit"),
@@ -184,5 +186,5 @@ def silver_entity_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
             on=UNIT,
             parent_values={"unit_title": "title", "unit_kind": "kind"},
         )
-        states.append(entity.run().read().select(F.lit(run.number).alias("run_no"), "*"))
-    return union_all(states)
+        states[run.number] = entity.run().read()
+    return union_labelled("run_no", states)

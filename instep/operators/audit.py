@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from instep.functions.changes import (
@@ -84,6 +84,15 @@ class ForeignKey(NamedTuple):
         return f"{self.child}.{self.column}"
 
 
+def _mention(parent: str, key_column: str, relation: str | None) -> Column:
+    """A key of a parent table, as a foreign key points to it or, without a relation, as the parent has it."""
+    return F.struct(
+        F.lit(parent).alias("parent"),
+        column(key_column).cast("string").alias("key"),
+        F.lit(relation).cast("string").alias("relation"),
+    )
+
+
 def foreign_key_health(
     feeds: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], foreign_keys: Sequence[ForeignKey]
 ) -> DataFrame:
@@ -94,14 +103,10 @@ def foreign_key_health(
     """
 
     def mentions(table: str) -> DataFrame:
-        def mention(parent: str, name: str, relation: str | None):
-            parts = [F.lit(parent), column(name).cast("string"), F.lit(relation).cast("string")]
-            return F.struct(*[part.alias(label) for part, label in zip(parts, ("parent", "key", "relation"), strict=True)])
-
-        made = [mention(link.parent, link.column, link.name) for link in foreign_keys if link.child == table]
+        made = [_mention(link.parent, link.column, link.name) for link in foreign_keys if link.child == table]
         if any(link.parent == table for link in foreign_keys):
             (own_key,) = keys[table]
-            made.append(mention(table, own_key, None))
+            made.append(_mention(table, own_key, None))
         rows = known_keys(feeds[table], keys[table]).select(F.inline(F.array(*made)), IS_LIVE)
         return rows.filter(f"{IS_LIVE} OR relation IS NULL")
 
@@ -125,14 +130,19 @@ def foreign_key_health(
 
 def parent_waits(children: DataFrame, child_keys: Sequence[str], parents: DataFrame, on: Sequence[str]) -> DataFrame:
     """The parents that children pointed to before they arrived: how many were ``waiting``, and for how long."""
-    pointing = children.filter(is_type(INSERT, POSTIMAGE)).filter(none_null(on))
-    needs = pointing.groupBy(columns(dict.fromkeys([*child_keys, *on]))).agg(F.min(COMMIT_TIMESTAMP).alias("needed_at"))
-    arrivals = parents.filter(is_type(INSERT, POSTIMAGE)).groupBy(columns(on)).agg(F.min(COMMIT_TIMESTAMP).alias("arrived_at"))
+    has_row, first_commit = is_type(INSERT, POSTIMAGE), F.min(COMMIT_TIMESTAMP)
+    pointing = children.filter(has_row).filter(none_null(on))
+    needs = pointing.groupBy(columns(dict.fromkeys([*child_keys, *on]))).agg(first_commit.alias("needed_at"))
+    arrivals = parents.filter(has_row).groupBy(columns(on)).agg(first_commit.alias("arrived_at"))
     return (
         lookup(needs, arrivals, on, child_keys, hot=HotKeys.of(pointing, on))
         .filter("arrived_at IS NULL OR arrived_at > needed_at")
         .groupBy(columns(on))
-        .agg(F.count("*").alias("waiting"), F.min("needed_at").alias("first_needed"), F.min("arrived_at").alias("arrived_at"))
+        .agg(
+            F.count("*").alias("waiting"),
+            F.min("needed_at").alias("first_needed"),
+            F.min("arrived_at").alias("arrived_at"),
+        )
         .withColumn("wait_seconds", whole_seconds_between(F.col("first_needed"), F.col("arrived_at")))
     )
 

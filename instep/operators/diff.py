@@ -38,7 +38,8 @@ def row_drift(source: DataFrame, replica: DataFrame, keys: Sequence[str], compar
 
     ``finding`` is missing, orphan or changed, and ``differing_columns`` lists what changed.
     """
-    pairs = _packed(source, keys, compared, "__source").join(_packed(replica, keys, compared, "__replica"), keys, "full")
+    source, replica = _packed(source, keys, compared, "__source"), _packed(replica, keys, compared, "__replica")
+    pairs = source.join(replica, list(keys), "full")
     absent = F.when(F.col("__replica").isNull(), "missing").when(F.col("__source").isNull(), "orphan")
     unequal = labels_where({name: differ([name], "__source", "__replica") for name in compared})
     return pairs.filter("__source IS DISTINCT FROM __replica").select(
@@ -64,7 +65,7 @@ def net_changes(
     kind = F.when(F.col("__old").isNull(), "insert").when(F.col("__new").isNull(), "delete").otherwise("update")
     values = [column(name, f"__{side}").alias(f"{side}_{name}") for side in ("old", "new") for name in compared]
     return (
-        new.join(old, keys, "left")
+        new.join(old, list(keys), "left")
         .filter("__old IS DISTINCT FROM __new")
         .select(*columns(keys), kind.alias("net_change"), *values)
     )

@@ -1,6 +1,6 @@
 """General steps that several operators are built from."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -26,6 +26,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def union_labelled(name: str, frames: Mapping[object, DataFrame]) -> DataFrame:
+    """``union_all`` with a first column that holds the key of the frame each row comes from."""
+    return union_all(rows.select(F.lit(label).alias(name), "*") for label, rows in frames.items())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins with it disappear from the plan."""
     return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)

@@ -26,6 +26,7 @@ def trace_ancestry(nodes: DataFrame, separator: str | None = None) -> DataFrame:
     passes = Passes()
     start = {"top": F.col("node"), "depth": F.lit(0), "missing_parent": F.when(F.lit(False), F.col("parent"))}
     joined = {
+        "parent": F.col("above.parent"),
         "top": F.coalesce("above.top", "top"),
         "depth": F.col("depth") + F.coalesce(F.col("above.depth") + 1, F.lit(0)),
         "missing_parent": F.when(F.col("above").isNull(), F.col("parent")).otherwise(F.col("above.missing_parent")),
@@ -43,7 +44,7 @@ def trace_ancestry(nodes: DataFrame, separator: str | None = None) -> DataFrame:
         if hot.rows in (0, walking_before):
             break
         above = walks.select(F.col("node").alias("parent"), F.struct("parent", *start).alias("above"))
-        longer = lookup(walking, above, ["parent"], ["node"], hot=hot).withColumns(joined | {"parent": F.col("above.parent")})
+        longer = lookup(walking, above, ["parent"], ["node"], hot=hot).withColumns(joined)
         walks = passes.save(walks.filter("parent IS NULL").unionByName(longer.drop("above")))
         walking_before = hot.rows
     return walks.select("node", *[F.when(F.col("parent").isNull(), F.col(name)).alias(name) for name in start])
@@ -57,10 +58,11 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     passes = Passes()
     own = materialize(nodes.select("node", "parent", *measures))
+    types = dict(own.dtypes)
     # ``least`` is the least node on a walk so far. Once walks have circled their loops it names the loop.
     state = own.withColumn("least", F.col("node"))
-    sums = [F.sum(name).cast(own.schema[name].dataType).alias(name) for name in measures]
-    added = {name: (F.col(name) + F.zeroifnull(F.col(f"below.{name}"))).cast(own.schema[name].dataType) for name in measures}
+    sums = [F.sum(name).cast(types[name]).alias(name) for name in measures]
+    added = {name: (F.col(name) + F.zeroifnull(f"below.{name}")).cast(types[name]) for name in measures}
     reached_before = None
     while True:
         walking = state.filter("parent IS NOT NULL")
@@ -130,7 +132,8 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
     """
     passes = Passes()
     holdings = passes.save(holdings.select("node", "token").dropna())
-    shared = holdings.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last")
+    holders = holdings.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    shared = holders.filter("leader < last")
     links = lookup(holdings, shared, ["token"], ["node"], "inner").filter("node > leader")
     links = passes.save(links.select("node", "leader").distinct())
     while not _are_stars(links):

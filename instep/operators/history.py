@@ -18,8 +18,8 @@ START = "__START_AT"
 END = "__END_AT"
 ENDS_KEY = "__ends_key"
 
-# An overlap join hands out the versions that one row spans in blocks of this many.
-SPAN_BLOCK = 4_096
+# In an overlap join, a version is compared in vain with at most two blocks of its parent's versions.
+VERSIONS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -87,8 +87,8 @@ def tracked_versions(feed: DataFrame, rule: Versioning, tracked: Sequence[str])
     counted = rule.counted(rule.events(feed)).drop(*FEED_COLUMNS)
     untracked = [name for name in counted.columns if name not in {*rule.keys, *tracked, START, ENDS_KEY}]
     states = counted.drop(*untracked).withColumn("__state", F.when(~F.col(ENDS_KEY), F.struct(columns(tracked))))
-    turns = rule.timeline.with_previous(states, {"__before": F.col("__state")}).filter("__state IS DISTINCT FROM __before")
-    history = rule.close(turns.drop("__state", "__before"))
+    compared = rule.timeline.with_previous(states, {"__before": F.col("__state")})
+    history = rule.close(compared.filter("__state IS DISTINCT FROM __before").drop("__state", "__before"))
     if not untracked:
         return history
     latest = first_per_key(counted.filter(~F.col(ENDS_KEY)), rule.keys, [f"{START} DESC"])
@@ -97,7 +97,9 @@ def tracked_versions(feed: DataFrame, rule: Versioning, tracked: Sequence[str])
     return overwritten.select(columns([*rule.keys, *tracked, *untracked, START, END]))
 
 
-def with_version_at(facts: DataFrame, fact_keys: Sequence[str], time: str, feed: DataFrame, rule: Versioning) -> DataFrame:
+def with_version_at(
+    facts: DataFrame, fact_keys: Sequence[str], time: str, feed: DataFrame, rule: Versioning
+) -> DataFrame:
     """Give each fact the start and the values of the version that held at its ``time``; nulls if none did."""
     counted = rule.counted(rule.events(feed)).drop(*FEED_COLUMNS)
     found = as_of_join(materialize(facts), counted, rule.keys, time, START, fact_keys)
@@ -110,36 +112,36 @@ def overlap_join(children: DataFrame, child_keys: Sequence[str], parents: DataFr
     """Join two histories over timestamps: one row per overlap of a child version with a version of its parent.
 
     The bounds of a result row are those of the overlap. Testing every pair of a busy parent would be
-    quadratic. Instead the parent's versions are numbered, each child version looks up the numbers in
-    force at its two ends, and joins to just that range.
+    quadratic. Instead a parent's versions are grouped into consecutive blocks, and a child version joins
+    only the blocks from the one in force at its start to the one in force at its end.
     """
-    forever = F.lit("9999-12-31").cast(children.schema[END].dataType)
-    linked = children.filter(none_null(on))
-    children = materialize(linked.withColumn("__until", F.coalesce(END, forever)))
     version = [*child_keys, START]
-
-    values = [name for name in parents.columns if name not in {*on, START, END}]
-    parents = parents.select(*columns(on), START, F.struct(columns([*values, START, END])).alias("__parent"))
-    ends = children.select(*columns(on), F.explode(F.array(START, "__until")).alias(START)).distinct()
-    line = union_all([parents, ends]).withColumn("__is_end", F.col("__parent").isNull())
-    line = materialize(Timeline(on, START, ["__is_end"]).with_running_sum(line, "__no", (~F.col("__is_end")).cast("int")))
-
-    numbers = line.filter("__is_end").select(*columns(on), START, "__no")
-    spans = lookup(children, numbers.toDF(*on, START, "__first"), [*on, START], version)
-    hot_ends = HotKeys.of(children, [*on, "__until"])
-    spans = lookup(spans, numbers.toDF(*on, "__until", "__last"), [*on, "__until"], version, hot=hot_ends)
-    candidates = materialize(
-        spans.filter("__last > 0")
-        .withColumn("__block", F.expr(f"explode(sequence(greatest(__first, 1), __last, {SPAN_BLOCK}))"))
-        .repartition(*columns(version), "__block")
-        .withColumn("__no", F.expr(f"explode(sequence(__block, least(__last, __block + {SPAN_BLOCK - 1})))"))
-    )
-
-    numbered = line.filter("NOT __is_end").select(*columns(on), "__no", "__parent")
-    overlaps = lookup(candidates, numbered, [*on, "__no"], version, "inner").select(
-        *columns(name for name in linked.columns if name not in (START, END)),
-        *columns(values, "__parent"),
+    forever = F.lit("9999-12-31").cast(children.schema[END].dataType)
+    linked = materialize(children.filter(none_null(on)).withColumn("__until", F.coalesce(END, forever)))
+    moments = linked.select(*columns(on), F.explode(F.array(START, "__until")).alias(START)).distinct()
+    parent_blocks, block_at = _blocks(parents, moments, on)
+
+    spans = lookup(linked, block_at.toDF(*on, START, "__first"), [*on, START], version)
+    hot_ends = HotKeys.of(linked, [*on, "__until"])
+    spans = lookup(spans, block_at.toDF(*on, "__until", "__last"), [*on, "__until"], version, hot=hot_ends)
+    candidates = materialize(spans).selectExpr("*", "explode(sequence(__first, __last)) AS __block")
+
+    overlaps = lookup(candidates, parent_blocks, [*on, "__block"], version, "inner").select(
+        *columns(name for name in children.columns if name not in (START, END)),
+        *columns((name for name in parents.columns if name not in (*on, START, END)), "__parent"),
         F.greatest(START, f"__parent.{START}").alias(START),
         F.least(END, f"__parent.{END}").alias(END),
     )
     return overlaps.filter(f"{END} IS NULL OR {START} < {END}")
+
+
+def _blocks(history: DataFrame, moments: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each version of a history with the number of its block, and each moment with the block then in force."""
+    packed = history.select(*columns(keys), START, F.struct(columns(history.drop(*keys).columns)).alias("__parent"))
+    line = union_all([packed, moments]).withColumn("__is_moment", F.col("__parent").isNull())
+    counted = Timeline(keys, START, ["__is_moment"]).with_running_sum(line, "__begun", F.expr("int(NOT __is_moment)"))
+    line = materialize(counted.withColumn("__block", F.expr(f"__begun DIV {VERSIONS_PER_BLOCK}")))
+    return (
+        line.filter("NOT __is_moment").select(*columns(keys), "__block", "__parent"),
+        line.filter("__is_moment").select(*columns(keys), START, "__block"),
+    )

@@ -75,6 +75,11 @@ class Merge:
         if not self.on:
             raise ConfigurationError("A merge needs key columns or a condition to match on")
 
+    @classmethod
+    def of_changes(cls, on: Sequence[str] | str, removal: str, **settings) -> "Merge":
+        """The merge that applies changes: one for which ``removal`` holds deletes its row, and others upsert."""
+        return cls("delete_update_insert", on, delete_if=removal, insert_if=f"({removal}) IS NOT TRUE", **settings)
+
     @property
     def clauses(self) -> Clauses:
         """What this kind of merge may do."""
@@ -85,6 +90,17 @@ class Merge:
         """The columns in ``on``; none if it is a condition."""
         return [] if isinstance(self.on, str) else list(self.on)
 
+    @property
+    def match_condition(self) -> str:
+        """``on`` as a condition."""
+        return f"({self.on})" if isinstance(self.on, str) else equal(self.on, "t", "s")
+
+    def assignments(self, source_columns: Sequence[str]) -> dict[str, str]:
+        """``assign`` spelled out for a source with these columns."""
+        if isinstance(self.assign, Mapping):
+            return {name.removeprefix("t."): value for name, value in self.assign.items()}
+        return copied(*(source_columns if self.assign is None else self.assign))
+
 
 def copied(*names: str) -> dict[str, str]:
     """Assignments that take these columns from the source as they are."""
@@ -145,7 +161,7 @@ def _join(
     on = spec.match_columns
     if on and not spec.clauses.insert and not set(keys) <= set(on):
         target, source, on = salted(target, source, on, spread_by=keys)
-    match = equal(on, "t", "s") if on else _holds(spec.on)
+    match = equal(on, "t", "s") if on else spec.match_condition
     return target.alias("t").join(source.alias("s"), F.expr(f"{match} AND {_holds(also)}"), how)
 
 
@@ -169,7 +185,7 @@ def _decide(
     else:
         how = "left" if whole_target else "inner"
     pairs = _join(target.selectExpr("*", "true AS __in_target"), source.selectExpr("*", *marks), spec, keys, how)
-    fields = _fields(target, pairs, _assignments(source, spec))
+    fields = _fields(target, pairs, spec.assignments(source.columns))
     pairs = pairs.selectExpr("*", f"{_outcome(spec)} AS __outcome")
     return (pairs if spec.unique_source else _reject_ambiguity(pairs, fields, keys)), fields
 
@@ -184,12 +200,6 @@ def _outcome(spec: Merge) -> str:
     return f"CASE {' '.join(cases)} WHEN {_holds(spec.update_if)} THEN '{UPDATED}' ELSE '{KEPT}' END"
 
 
-def _assignments(source: DataFrame, spec: Merge) -> dict[str, str]:
-    if isinstance(spec.assign, Mapping):
-        return {name.removeprefix("t."): value for name, value in spec.assign.items()}
-    return copied(*(source.columns if spec.assign is None else spec.assign))
-
-
 def _fields(target: DataFrame, pairs: DataFrame, assigned: Mapping[str, str]) -> list[_Field]:
     """The target's columns, then the assigned columns that it lacks."""
     fields = {name.lower(): _Field(name, quoted(name, "t"), quoted(name, "t")) for name in target.columns}

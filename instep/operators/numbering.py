@@ -32,7 +32,8 @@ def with_dense_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataF
     partition, meet in a single task.
     """
     ranged = rows.repartitionByRange(*columns(order)).sortWithinPartitions(*columns(order))
-    stored = materialize(ranged.withColumns({_RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
+    places = {_RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    stored = materialize(ranged.withColumns(places))
     sizes = stored.groupBy(_RANGE).agg(F.count("*").alias("size"), F.max(_POSITION).alias("last"))
     shifts = sizes.select(_RANGE, (F.sum("size").over(Window.orderBy(_RANGE)) - F.col("last")).alias(_SHIFT))
     numbered = stored.join(F.broadcast(shifts), _RANGE)

@@ -48,9 +48,10 @@ def lag_percentiles(feed: DataFrame, edited_at: str, shares: Mapping[str, float]
     """
     edits = feed.filter(is_type(INSERT, POSTIMAGE) & (F.col(COMMIT_VERSION) >= 1) & column(edited_at).isNotNull())
     lag = whole_seconds_between(column(edited_at), F.col(COMMIT_TIMESTAMP))
+    percentiles = F.percentile_approx(lag, list(shares.values()), PERCENTILE_ACCURACY)
     return (
         edits.groupBy(month_of(F.col(COMMIT_TIMESTAMP)).alias("commit_month"))
-        .agg(F.count("*").alias("change_rows"), F.percentile_approx(lag, list(shares.values()), PERCENTILE_ACCURACY).alias("lags"))
+        .agg(F.count("*").alias("change_rows"), percentiles.alias("lags"))
         .withColumns({name: F.col("lags")[index] for index, name in enumerate(shares)})
         .drop("lags")
     )

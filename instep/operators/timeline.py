@@ -114,7 +114,10 @@ def as_of_join(
         .distinct()
     )
     marks = events.select(
-        *columns(on), column(event_time).alias(_AT), F.lit(False).alias(_IS_PROBE), F.struct(columns(values)).alias(_EVENT)
+        *columns(on),
+        column(event_time).alias(_AT),
+        F.lit(False).alias(_IS_PROBE),
+        F.struct(columns(values)).alias(_EVENT),
     )
     found = (
         Timeline(on, _AT, [_IS_PROBE], backward=forward)

@@ -55,7 +55,8 @@ def state_moves(feed: DataFrame, keys: Sequence[str], state: Column) -> DataFram
     """For each pair of states: the ``moves`` between them, the distinct ``movers``, and the mean stay before."""
     timeline = Timeline(keys, COMMIT_TIMESTAMP, [COMMIT_VERSION, CHANGE_TYPE])
     changes = feed.filter(is_change()).select(*columns(keys), *FEED_COLUMNS, state.alias("from_state")).distinct()
-    stays = timeline.with_previous(changes, {"before": F.col("from_state")}).filter("before IS DISTINCT FROM from_state")
+    compared = timeline.with_previous(changes, {"before": F.col("from_state")})
+    stays = compared.filter("before IS DISTINCT FROM from_state")
     stayed = seconds_between(F.col(COMMIT_TIMESTAMP), F.col("left_at"))
     return (
         timeline.with_next(stays, {"to_state": F.col("from_state"), "left_at": F.col(COMMIT_TIMESTAMP)})
@@ -72,7 +73,8 @@ def state_moves(feed: DataFrame, keys: Sequence[str], state: Column) -> DataFram
 def daily_changes(feed: DataFrame, keys: Sequence[str], tenant: str) -> DataFrame:
     """Each tenant's distinct ``changes`` per ``commit_date``, with zeros for the quiet days in between."""
     identity = columns(dict.fromkeys([tenant, *keys, COMMIT_VERSION, CHANGE_TYPE]))
-    counts = feed.filter(is_change()).select(*identity, commit_day().alias("day")).distinct().groupBy(tenant, "day").count()
+    changes = feed.filter(is_change()).select(*identity, commit_day().alias("day")).distinct()
+    counts = changes.groupBy(tenant, "day").count()
     until = F.date_sub(F.lead("day").over(Window.partitionBy(tenant).orderBy("day")), 1)
     return (
         counts.withColumn("until", F.coalesce(until, "day"))

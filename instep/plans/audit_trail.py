@@ -16,14 +16,17 @@ from instep.sources.versions import Declaration
 
 # The history's columns, under the names that existing reports and their readers use.
 HISTORY_COLUMNS = (
-    "nome_schema string, nome_table string, qtd_raw {count}, qtd_bronze {count}, nome_catalog string, data timestamp_ntz"
+    "nome_schema string, nome_table string, qtd_raw {count}, qtd_bronze {count}, "
+    "nome_catalog string, data timestamp_ntz"
 )
 
 
 def catalog_reports(catalogs: Mapping[str, Catalog]) -> DataFrame:
     """The rows of all reports of the named catalogs, as ``collect_reports`` takes them."""
     reports = [
-        report.withColumn("catalog_name", F.lit(name)) for name, catalog in catalogs.items() for report in catalog.reports()
+        report.withColumn("catalog_name", F.lit(name))
+        for name, catalog in catalogs.items()
+        for report in catalog.reports()
     ]
     if not reports:
         raise MissingTable(f"There is no report in {', '.join(catalogs)}")
@@ -43,5 +46,5 @@ def collect_reports(reports: DataFrame, catalogs: Sequence[str], at: datetime, h
     written = reports.filter(F.col("catalog_name").isin(*catalogs) & (F.col("written_at") < moment(at)))
     last_writes = written.groupBy("catalog_name", "report_name").agg(F.max("written_at").alias("written_at"))
     current = lookup(written, last_writes, last_writes.columns, ["nome_schema", "nome_table"], "left_semi")
-    counts = current.select("nome_schema", "nome_table", "qtd_raw", "qtd_bronze", F.col("catalog_name").alias("nome_catalog"))
+    counts = current.selectExpr("nome_schema", "nome_table", "qtd_raw", "qtd_bronze", "catalog_name AS nome_catalog")
     return history.append(counts.withColumn("data", moment(at)))

@@ -1,13 +1,12 @@
 """Silver and gold jobs described in TOML files instead of Python.
 
-A file's settings are the attributes of ``SilverStream`` or ``DimensionStream``, with paths in place of
-tables and SQL text in place of columns. ``${name}`` in any text is filled in from the caller's variables.
+``job`` names one of ``JOBS``. The other settings are that job's attributes, with paths in place of tables
+and SQL text in place of columns. ``${name}`` in any text is filled in from the caller's variables.
 """
 
 import re
 import tomllib
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -16,69 +15,88 @@ from pyspark.sql import SparkSession
 from instep.errors import ConfigurationError
 from instep.operators.history import Versioning
 from instep.operators.merge import Merge
+from instep.plans.staging import StagedJoin
 from instep.sources.feeds import Source
 from instep.sources.tables import KeyedTable
 from instep.sources.versions import Declaration
 from instep.streaming.dimensions import DimensionStream
-from instep.streaming.silver import Cascade, SilverStream, SqlStep
+from instep.streaming.enrichment import LookupStep, SqlStep, Transform, in_sequence
+from instep.streaming.silver import Cascade, ImageStage, ImageStream, SilverStream
 
+JOBS = {
+    "silver_stream": SilverStream,
+    "image_stream": ImageStream,
+    "staged_join": StagedJoin,
+    "dimension": DimensionStream,
+}
+
+Job = SilverStream | ImageStream | StagedJoin | DimensionStream
 Settings = Mapping[str, Any]
 
 
-def read_settings(path: str | Path, variables: Mapping[str, str]) -> Settings:
-    """The settings in a file, with its variables filled in."""
+def configured_job(spark: SparkSession, path: str | Path, variables: Mapping[str, str]) -> Job:
+    """The job that a file describes. Anything missing or unknown in it is reported before the job runs."""
+    settings = _filled(tomllib.loads(Path(path).read_text()), variables)
+    if settings.get("job") not in JOBS:
+        raise ConfigurationError(f"{path} must set job to one of {', '.join(JOBS)}")
+    job = JOBS[settings.pop("job")]
+    try:
+        if "source" in settings:
+            settings["source"] = _source(spark, settings)
+        return job(**{name: _attribute(spark, name, value) for name, value in settings.items()})
+    except (KeyError, TypeError) as problem:
+        raise ConfigurationError(f"{path} lacks a setting or has an unknown one: {problem}") from problem
+
 
+def _filled(setting: Any, variables: Mapping[str, str]) -> Any:
     def value_of(found: re.Match) -> str:
         if found[1] not in variables:
-            raise ConfigurationError(f"{path} uses the variable {found[1]}, which is not set")
+            raise ConfigurationError(f"The variable {found[1]} is used but not set")
         return variables[found[1]]
 
-    def filled(setting: Any) -> Any:
-        if isinstance(setting, dict):
-            return {name: filled(inner) for name, inner in setting.items()}
-        return re.sub(r"\$\{(\w+)}", value_of, setting) if isinstance(setting, str) else setting
+    match setting:
+        case dict():
+            return {name: _filled(inner, variables) for name, inner in setting.items()}
+        case list():
+            return [_filled(inner, variables) for inner in setting]
+        case str():
+            return re.sub(r"\$\{(\w+)}", value_of, setting)
+    return setting
 
-    return filled(tomllib.loads(Path(path).read_text()))
 
-
-@contextmanager
-def _checked(settings: Settings) -> Iterator[dict[str, Any]]:
-    """Hand out a copy of the settings, and report missing and unknown ones as what they are."""
-    try:
-        yield dict(settings)
-    except (KeyError, TypeError) as problem:
-        raise ConfigurationError(f"A setting is missing or unknown: {problem}") from problem
-
-
-def _take_source(spark: SparkSession, settings: dict[str, Any]) -> Source:
-    """The feed that ``source`` names: that of a keyed table, or plain Parquet."""
-    table = KeyedTable(spark, settings.pop("source"))
+def _source(spark: SparkSession, settings: dict[str, Any]) -> Source:
+    """The feed of the keyed table or the Parquet input in ``source``; takes out the settings that narrow it."""
+    table = KeyedTable(spark, settings["source"])
     source = table.feed() if table.exists() else Source(spark, table.path)
     if "first_version" in settings:
         source = source.from_version(settings.pop("first_version"))
     return source.select(*settings.pop("select")) if "select" in settings else source
 
 
-def _sql_step(spark: SparkSession, query: str = "", view: str = "", tables: Settings | None = None) -> SqlStep:
-    return SqlStep(query, view, {name: KeyedTable(spark, path) for name, path in (tables or {}).items()})
-
-
-def silver_stream(spark: SparkSession, settings: Settings) -> SilverStream:
-    """The silver stream that the settings describe."""
-    parts = {
-        "target": lambda path: KeyedTable(spark, path),
-        "declared": lambda given: Declaration(**given),
-        "merge": lambda given: Merge(**given),
-        "enrich": lambda given: _sql_step(spark, **given),
-        "cascade": lambda given: Cascade(**{**given, "stage": KeyedTable(spark, given["stage"])}),
-    }
-    with _checked(settings) as given:
-        source = _take_source(spark, given)
-        return SilverStream(source=source, **{name: parts[name](value) if name in parts else value for name, value in given.items()})
-
-
-def dimension_stream(spark: SparkSession, settings: Settings) -> DimensionStream:
-    """The type-2 dimension that the settings describe."""
-    with _checked(settings) as given:
-        source, dimension = _take_source(spark, given), KeyedTable(spark, given.pop("dimension"))
-        return DimensionStream(source=source, dimension=dimension, rule=Versioning(**given.pop("rule")), **given)
+def _attribute(spark: SparkSession, name: str, value: Any) -> Any:
+    match name:
+        case "target" | "stage" | "dimension":
+            return KeyedTable(spark, value)
+        case "declared":
+            return Declaration(**value)
+        case "merge":
+            return Merge(**value)
+        case "rule":
+            return Versioning(**value)
+        case "cascade":
+            return Cascade(**value | {"stage": KeyedTable(spark, value["stage"])})
+        case "postimage" | "preimage":
+            return ImageStage(Declaration(**value["declared"]), Merge(**value["merge"]))
+        case "enrich" | "join":
+            return _steps(spark, value if isinstance(value, list) else [value])
+    return value
+
+
+def _steps(spark: SparkSession, steps: Sequence[Settings]) -> Transform:
+    def step(given: Settings) -> Transform:
+        if "table" in given:
+            return LookupStep(**{**given, "table": KeyedTable(spark, given["table"])})
+        tables = {name: KeyedTable(spark, path) for name, path in given.get("tables", {}).items()}
+        return SqlStep(**{**given, "tables": tables})
+
+    return in_sequence(*map(step, steps))

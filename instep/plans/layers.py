@@ -4,8 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from instep.functions.changes import DELETE, OPERATION
 from instep.functions.columns import Expression, columns, differ, expression
 from instep.operators.history import Versioning
@@ -47,26 +45,27 @@ class Layers:
         replica = Replica(self.bronze, self.keys, connector=self.connector, commit_time=at)
         replica.follow(self.raw, f"{self.checkpoints}/bronze")
         self._silver_stream(at).run()
-        rule = Versioning(self.keys, list(self.entity))
-        return DimensionStream(source=self.silver.feed(), checkpoint=f"{self.checkpoints}/gold", dimension=self.gold, rule=rule).run()
+        return DimensionStream(
+            source=self.silver.feed(),
+            checkpoint=f"{self.checkpoints}/gold",
+            dimension=self.gold,
+            rule=Versioning(self.keys, list(self.entity)),
+        ).run()
 
     def _silver_stream(self, at: datetime | None) -> SilverStream:
         values = [expression(value).alias(name) for name, value in self.entity.items()]
-        stays = f"(s.{OPERATION} != '{DELETE}' AND s.{_WANTED})"
         return SilverStream(
             source=self.bronze.feed(),
             checkpoint=f"{self.checkpoints}/silver",
             keys=self.keys,
-            derive={**self.entity, _WANTED: F.coalesce(expression(self.where), F.lit(False))},
+            derive={**self.entity, _WANTED: self.where},
             target=self.silver,
             declared=Declaration(self.bronze.read().select(*columns(self.keys), *values).schema, self.keys),
-            merge=Merge(
-                "delete_update_insert",
-                on=self.keys,
+            merge=Merge.of_changes(
+                self.keys,
+                removal=f"s.{OPERATION} = '{DELETE}' OR s.{_WANTED} IS NOT TRUE",
                 assign=[*self.keys, *self.entity],
-                delete_if=f"NOT {stays}",
                 update_if=differ(self.entity, "t", "s"),
-                insert_if=stays,
                 unique_source=True,
             ),
             commit_time=at,

@@ -19,6 +19,7 @@ from instep.streaming.replica import Connector, Replica
 logger = logging.getLogger(__name__)
 
 NO_DATA = "no_data"
+FAILED = "failed"
 
 
 class _ReportLine(NamedTuple):
@@ -78,15 +79,16 @@ class Replication:
                 return self._replicate(table)
             except Exception as failure:
                 logger.exception("Replicating %s.%s failed", table.table_schema, table.table_name)
-                return _ReportLine(table.table_schema, table.table_name, problem=f"failed: {type(failure).__name__}")
+                return _ReportLine(table.table_schema, table.table_name, problem=f"{FAILED}: {type(failure).__name__}")
 
         tables = self._plan(listed_tables(self.raw.listing, self.raw.tags, self.ignore))
         return self._report(f"catalog_{self.raw.name}", in_parallel(self.bronze.spark, attempt, tables, self.jobs))
 
     def _plan(self, tables: DataFrame) -> list[Row]:
         """The names and keys of the tables to start streams for, all from one query."""
-        keyed = with_keys(tables.distinct(), self.dictionary, self.dictionary_schema).withColumn("readiness", readiness())
-        return sorted(keyed.collect(), key=lambda table: (table.table_schema, table.table_name))
+        keyed = with_keys(tables.distinct(), self.dictionary, self.dictionary_schema)
+        planned = keyed.withColumn("readiness", readiness()).collect()
+        return sorted(planned, key=lambda table: (table.table_schema, table.table_name))
 
     def _replicate(self, table: Row) -> _ReportLine:
         schema, name = table.table_schema, table.table_name
@@ -96,13 +98,14 @@ class Replication:
 
         needs_surrogate = len(table.primary) == 1 and not table.key_is_integer
         surrogate = table.primary[0] + SURROGATE_SUFFIX if needs_surrogate else None
-        replica = Replica(self.bronze.table(schema, name), table.primary, table.foreign, surrogate, connector=self.connector)
-        written = replica.follow(raw, "/".join([self.checkpoints, *map(safe_name, (self.raw.name, schema, name))]))
+        target = self.bronze.table(schema, name)
+        replica = Replica(target, table.primary, table.foreign, surrogate, connector=self.connector)
+        replica.follow(raw, "/".join([self.checkpoints, *map(safe_name, (self.raw.name, schema, name))]))
         return _ReportLine(
             schema,
             name,
             qtd_raw=raw.rows(table.primary).filter(is_clear(self.connector.deleted)).count(),
-            qtd_bronze=written.read().count(),
+            qtd_bronze=target.read().count(),
             replicated=True,
             last_version=raw.source.read().agg(F.max(COMMIT_VERSION)).first()[0] if raw.source.is_feed else None,
         )
@@ -116,6 +119,6 @@ def _problem(table: Row, raw: RawTable | None) -> str | None:
         return NO_DATA
     if table.readiness != "ready":
         return table.readiness
-    if not set(table.primary) <= {name.lower() for name in raw.source.read().columns}:
+    if not set(table.primary) <= {name.lower() for name in raw.source.template().columns}:
         return "key_not_in_source"
     return None

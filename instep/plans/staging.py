@@ -11,7 +11,7 @@ from instep.operators.merge import Merge
 from instep.sources.storage import cached
 from instep.sources.tables import KeyedTable, Table
 from instep.sources.versions import Declaration
-from instep.streaming.silver import Transform
+from instep.streaming.enrichment import Transform
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -41,9 +41,8 @@ class StagedJoin:
         """Resolve whatever can be resolved now and return the target."""
         self.target.ensure(self.declared)
         with cached(self.join(self.stage.read())) as joined:
-            resolved = joined.filter(self._is_resolved())
             self.target.merge(joined, self.merge)
-            self.stage.merge(resolved, Merge("delete", self.stage.keys))
+            self.stage.discard(joined.filter(self._is_resolved()))
         return self.target
 
     def _is_resolved(self) -> Column:

@@ -4,14 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from instep.errors import ConfigurationError
 from instep.functions.changes import DELETED_FLAG, SOURCE, is_clear
 from instep.operators.changes import newest_changes
 from instep.operators.dictionary import SURROGATE_SUFFIX, sources_of, table_keys
-from instep.operators.frames import literal_rows, union_all
+from instep.operators.frames import literal_rows, union_all, union_labelled
 from instep.plans.parallel import PARALLEL_JOBS, in_parallel
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
 from instep.sources.storage import safe_name
@@ -109,7 +109,7 @@ class UnifiedTable:
 
         for name, raw in sources.items():
             if not self.replica.table.exists():
-                self.replica.create(tag_source(raw.source.read(), name))
+                self.replica.create(tag_source(raw.source.template(), name))
         in_parallel(self.replica.table.spark, follow_source, sources, self.jobs)
 
 
@@ -184,10 +184,8 @@ class Unification:
             return F.col("destination_schema") == SHARED_DESTINATION
         return (F.col("database_name") == product) & (F.col("schema_name") == self.dictionary_schema)
 
-    def _counts(self, unified: UnifiedTable, tenants: Sequence[Sequence[str]], sources: Mapping[str, RawTable]) -> DataFrame:
+    def _counts(self, unified: UnifiedTable, tenants: Sequence[Row], sources: Mapping[str, RawTable]) -> DataFrame:
         flag = self.connector.deleted
         listed = literal_rows(self.bronze.spark, tenants, f"{SOURCE} string, table_schema string, table_name string")
-        flags = (
-            tag_source(raw.rows(unified.source_keys).select(F.col(flag).cast("int")), name) for name, raw in sources.items()
-        )
-        return source_counts(listed, union_all(flags), unified.replica.table.read(), flag)
+        flags = {name: raw.rows(unified.source_keys).select(F.col(flag).cast("int")) for name, raw in sources.items()}
+        return source_counts(listed, union_labelled(SOURCE, flags), unified.replica.table.read(), flag)

@@ -20,7 +20,8 @@ def load_hub(hub: KeyedTable, sightings: DataFrame, keys: Sequence[str]) -> Keye
     per_source = [*keys, "record_source"]
     firsts = sightings.dropna(subset=list(keys)).groupBy(columns(per_source)).agg(F.min("seen_at").alias("first_seen"))
     sources = KeyedTable(hub.spark, f"{hub.path}_sources").ensure(Declaration(firsts.schema, per_source))
-    sources.merge(firsts, Merge("update_insert", per_source, update_if="s.first_seen < t.first_seen", unique_source=True))
+    earlier_wins = Merge("update_insert", per_source, update_if="s.first_seen < t.first_seen", unique_source=True)
+    sources.merge(firsts, earlier_wins)
 
     entries = (
         sources.read()

@@ -96,5 +96,6 @@ class Catalog:
     def reports(self) -> list[DataFrame]:
         """Every report as it stands, with its name in ``report_name``."""
         folder = f"{self.root}/job-reports"
-        tables = {name: Table(self.spark, f"{folder}/{name}") for name in storage.names_matching(self.spark, f"{folder}/*")}
+        names = storage.names_matching(self.spark, f"{folder}/*")
+        tables = {name: Table(self.spark, f"{folder}/{name}") for name in names}
         return [table.read().withColumn("report_name", F.lit(name)) for name, table in tables.items() if table.exists()]

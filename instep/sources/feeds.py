@@ -1,8 +1,9 @@
-"""Parquet input that can be read as a batch or as a stream."""
+"""Input that can be read as a batch or as a stream."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,12 @@ from pyspark.sql.types import StructType
 from instep.functions.changes import COMMIT_VERSION, FEED_COLUMNS
 from instep.functions.columns import column, columns
 from instep.operators.changes import require_feed
+from instep.operators.frames import no_rows
 from instep.sources import storage
 
+# By default a stream skips files that are a week older than the newest, such as late copies of old ones.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -20,65 +25,75 @@ class Source:
 
     Attributes:
         known_schema: Its columns. If None they are gathered from all files, so new columns are noticed.
+        options: Spark reader options. ``maxFilesPerTrigger`` splits a backlog into batches, but takes files
+            by age, so use it only where they land in commit order or the job does not depend on order.
         tenant: A column and a value that pick one tenant's rows from input that several share. The
             column is dropped. Partition such input by it, and each tenant reads only its own files.
-        first_version: The first commit to read.
-        max_files: Splits a backlog into batches of so many files. Files are taken by age, not by commit,
-            so use it only where they land in commit order or the job does not depend on order.
     """
 
     spark: SparkSession
     path: str
     known_schema: StructType | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
     tenant: tuple[str, str] | None = None
     first_version: int | None = None
-    max_files: int | None = None
     selected: Sequence[str] | None = None
 
-    @cached_property
-    def _file_schema(self) -> StructType:
-        return self.known_schema or self.spark.read.option("mergeSchema", True).parquet(self.path).schema
-
     @property
     def is_feed(self) -> bool:
         """Whether the input has the columns of a change feed."""
-        return set(FEED_COLUMNS) <= set(self._file_schema.names)
+        return set(FEED_COLUMNS) <= set(self._schema.names)
 
-    def select(self, *names: str) -> "Source":
-        """The same feed with only these payload columns. A batch callback cannot prune them afterwards."""
-        require_feed(self._file_schema.names, self.path)
-        return replace(self, known_schema=self._file_schema, selected=list(dict.fromkeys([*names, *FEED_COLUMNS])))
+    def select(self, *names: str) -> Self:
+        """The same feed with only these payload columns. A batch handler can no longer prune the scan."""
+        require_feed(self._schema.names, self.path)
+        return replace(self, known_schema=self._schema, selected=list(dict.fromkeys([*names, *FEED_COLUMNS])))
 
-    def for_tenant(self, name: str, value: str) -> "Source":
+    def for_tenant(self, name: str, value: str) -> Self:
         """The rows whose column ``name`` holds ``value``."""
-        return replace(self, known_schema=self._file_schema, tenant=(name, value))
+        return replace(self, known_schema=self._schema, tenant=(name, value))
 
-    def from_version(self, version: int) -> "Source":
+    def from_version(self, version: int) -> Self:
         """The commits from ``version`` on, inclusive."""
         return replace(self, first_version=version)
 
     def read(self) -> DataFrame:
         """All rows there are now."""
-        return self._restrict(self.spark.read.schema(self._file_schema).parquet(self.path))
+        return self._restrict(self._batch())
+
+    def template(self) -> DataFrame:
+        """The columns that reading gives, without any rows or any listing of files."""
+        return self._restrict(no_rows(self.spark, self._schema))
 
     def stream(self) -> DataFrame:
-        """The rows of the files that a checkpoint has not seen."""
-        reader = self.spark.readStream.schema(self._file_schema)
-        # By default Spark skips files that are a week older than the newest, such as late copies.
-        reader = reader.option("maxFileAge", "36500d")
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
+        """The rows that a checkpoint has not seen."""
+        return self._restrict(self._stream())
+
+    def change_stream(self) -> DataFrame:
+        """``stream``, after checking that the input is a change feed."""
+        require_feed(self._schema.names, self.path)
+        return self.stream()
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.known_schema or self._discover_schema()
+
+    def _discover_schema(self) -> StructType:
+        return self.spark.read.option("mergeSchema", True).options(**self.options).parquet(self.path).schema
+
+    def _batch(self) -> DataFrame:
+        if not any(storage.names_matching(self.spark, self.path)):
+            return no_rows(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).options(**self.options).parquet(self.path)
+
+    def _stream(self) -> DataFrame:
         path = self.path
         if storage.is_file(self.spark, path):
             # A stream takes a folder or a glob, so a single file is named by a glob that matches only it.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return self._restrict(reader.parquet(path))
-
-    def change_stream(self) -> DataFrame:
-        """``stream``, after checking that the input is a change feed."""
-        require_feed(self._file_schema.names, self.path)
-        return self.stream()
+        reader = self.spark.readStream.schema(self._schema).option("maxFileAge", ANY_FILE_AGE)
+        return reader.options(**self.options).parquet(path)
 
     def _restrict(self, rows: DataFrame) -> DataFrame:
         if self.first_version is not None:
@@ -86,4 +101,20 @@ class Source:
         if self.tenant:
             name, value = self.tenant
             rows = rows.filter(column(name) == value).drop(name)
-        return rows.select(columns(self.selected)) if self.selected else rows
+        return rows.selectExpr(*columns(self.selected)) if self.selected else rows
+
+
+class NamedSource(Source):
+    """A table of one of Spark's catalogs, whose ``path`` is its qualified name.
+
+    Table formats that record their own changes deliver them as a feed when ``options`` ask for it.
+    """
+
+    def _discover_schema(self) -> StructType:
+        return self._stream().schema
+
+    def _batch(self) -> DataFrame:
+        return self.spark.read.options(**self.options).table(self.path)
+
+    def _stream(self) -> DataFrame:
+        return self.spark.readStream.options(**self.options).table(self.path)

@@ -1,0 +1,36 @@
+"""Merging into tables whose format has a MERGE of its own, which plain Parquet does not."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from instep.functions.columns import listed, quoted
+from instep.operators.merge import Merge
+
+
+def merge_clauses(spec: Merge, source_columns: Sequence[str]) -> str:
+    """A merge as the ON and WHEN clauses of a standard MERGE statement."""
+    assigned = spec.assignments(source_columns)
+
+    def clause(case: str, condition: str | None, action: str) -> str:
+        return f"WHEN {case} AND ({condition}) THEN {action}" if condition else f"WHEN {case} THEN {action}"
+
+    lines = [f"ON {spec.match_condition}"]
+    if spec.clauses.delete:
+        # Only the last of the clauses for matched rows may go without a condition.
+        lines.append(clause("MATCHED", spec.delete_if or ("true" if spec.clauses.update else None), "DELETE"))
+    if spec.clauses.update:
+        updates = ", ".join(f"{quoted(name)} = {value}" for name, value in assigned.items())
+        lines.append(clause("MATCHED", spec.update_if, f"UPDATE SET {updates}"))
+    if spec.clauses.insert:
+        values = ", ".join(assigned.values())
+        lines.append(clause("NOT MATCHED", spec.insert_if, f"INSERT ({listed(assigned)}) VALUES ({values})"))
+    if spec.clauses.prune:
+        lines.append(clause("NOT MATCHED BY SOURCE", None, "DELETE"))
+    return "\n".join(lines)
+
+
+def merge_into(table: str, source: DataFrame, spec: Merge) -> None:
+    """Run a merge on the catalog table of this qualified name."""
+    clauses = merge_clauses(spec, source.columns).replace("{", "{{").replace("}", "}}")
+    source.sparkSession.sql(f"MERGE INTO {table} t USING {{source}} s {clauses}", source=source)

@@ -20,7 +20,7 @@ from instep.operators.merge import Merge, merge_images
 from instep.operators.numbering import with_unused_numbers
 from instep.sources.feeds import Source
 from instep.sources.storage import cached
-from instep.sources.versions import Batch, Declaration, State, VersionedTable
+from instep.sources.versions import ANY_VERSION, Batch, Declaration, State, VersionedTable
 
 # Below this size, shuffling a table costs less than finding out how to avoid it.
 LARGE_TABLE_BYTES = 64 << 20
@@ -64,7 +64,7 @@ class Table(VersionedTable):
 
     def as_source(self) -> Source:
         """Everything that is ever appended, as input to a stream."""
-        return Source(self.spark, f"{self.path}/[0-9]*/rows", known_schema=self._existing().schema)
+        return Source(self.spark, f"{self.path}/{ANY_VERSION}/rows", known_schema=self._existing().schema)
 
     def _add(self, state: State, rows: DataFrame, batches: Sequence[Batch] = ()) -> None:
         state, draft = state.widened(rows.schema), self._draft()
@@ -119,7 +119,7 @@ class KeyedTable(VersionedTable):
 
     def feed(self) -> Source:
         """The table's change feed."""
-        return Source(self.spark, f"{self.path}/[0-9]*/changes", known_schema=_feed_schema(self._existing()))
+        return Source(self.spark, f"{self.path}/{ANY_VERSION}/changes", known_schema=_feed_schema(self._existing()))
 
     def changes_by(self, batch: Batch) -> DataFrame:
         """The images that a writer's latest batch published, for the next step of that batch or of its replay."""
@@ -128,8 +128,20 @@ class KeyedTable(VersionedTable):
 
     def compact(self) -> None:
         """Write out the current rows, so that reads no longer apply the change sets so far."""
-        state, draft = self._existing(), self._draft()
-        written = self._write(draft, state, "rows", self._rows(state).withColumnsRenamed(UPSTREAM_NAMES))
+        state = self._existing()
+        self._rewrite(state, self._rows(state))
+
+    def discard(self, done: DataFrame) -> None:
+        """Drop the rows with the keys of ``done`` by writing out the rest, and tell the feed nothing.
+
+        This is for stages, where most rows leave soon after they come and nobody follows the feed.
+        """
+        state = self._existing()
+        self._rewrite(state, self._rows(state).join(done.select(columns(state.keys)), list(state.keys), "left_anti"))
+
+    def _rewrite(self, state: State, rows: DataFrame) -> None:
+        draft = self._draft()
+        written = self._write(draft, state, "rows", rows.withColumnsRenamed(UPSTREAM_NAMES))
         self._publish(draft, replace(state, rows=written, changes={}))
 
     def _first_state(self, declared: Declaration) -> State:

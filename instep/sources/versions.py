@@ -23,6 +23,8 @@ from instep.errors import ConcurrentWrite, MissingTable
 from instep.operators.frames import no_rows
 from instep.sources import storage
 
+ANY_VERSION = "[0-9]" * 10
+
 
 def folder_name(version: int) -> str:
     """The name of a write's folder. Names sort as their versions do."""
@@ -94,7 +96,7 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The number of the last write, counted from 0; -1 if the table does not exist."""
-        return int(next(storage.names_matching(self.spark, f"{self.path}/[0-9]*"), -1))
+        return int(next(storage.names_matching(self.spark, f"{self.path}/{ANY_VERSION}"), -1))
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -127,7 +129,7 @@ class VersionedTable:
         """
         state = self._existing()
         needed = {folder_name(state.version), *(folder.split("/")[0] for folder in state.rows | state.changes)}
-        names = storage.names_matching(self.spark, f"{self.path}/{{[0-9],draft-}}*")
+        names = storage.names_matching(self.spark, f"{self.path}/{{{ANY_VERSION},draft-*}}")
         return sorted(f"{self.path}/{name}" for name in names if name not in needed)
 
     def _first_state(self, declared: Declaration) -> State:

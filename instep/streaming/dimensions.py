@@ -56,7 +56,8 @@ class DimensionStream:
         if self.columns:
             return Declaration(self.columns, keys, self.surrogate)
         number = [F.lit(None).cast("long").alias(self.surrogate)] if self.surrogate else []
-        return Declaration(versions(self.source.read(), self.rule).select(*number, "*").schema, keys, self.surrogate)
+        derived = versions(self.source.template(), self.rule).select(*number, "*")
+        return Declaration(derived.schema, keys, self.surrogate)
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
         arrived = self._log.append(self.rule.counted(events), batch).appended_by(batch)

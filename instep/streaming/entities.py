@@ -69,8 +69,8 @@ class JoinedEntity:
         if self.table.exists():
             return
         shown = [column(source).alias(name) for name, source in self.parent_values.items()]
-        parents = self.parents.read().select(*columns(self.on), *shown)
-        entity = self.children.read().select(columns([*self.keys, *self.values])).join(parents, list(self.on))
+        parents = self.parents.template().select(*columns(self.on), *shown)
+        entity = self.children.template().select(columns([*self.keys, *self.values])).join(parents, list(self.on))
         self._live_parents.ensure(Declaration(parents.schema, self.on))
         self.table.ensure(Declaration(entity.select(*self.keys, *self.values, *self.parent_values).schema, self.keys))
 
@@ -90,5 +90,4 @@ class JoinedEntity:
 
 
 def _mirror(keys: Sequence[str], values: Sequence[str]) -> Merge:
-    gone = f"s.{_GONE}"
-    return Merge("delete_update_insert", keys, [*keys, *values], delete_if=gone, insert_if=f"NOT {gone}", unique_source=True)
+    return Merge.of_changes(keys, f"s.{_GONE}", assign=[*keys, *values], unique_source=True)

@@ -98,7 +98,7 @@ def monitor_freshness(source: Source, checkpoint: str, status: Table, tenant: st
 
     stream = source.change_stream().select(tenant, COMMIT_VERSION, COMMIT_TIMESTAMP)
     if not status.exists():
-        status.ensure(Declaration(freshness(source.read(), tenant).schema))
+        status.ensure(Declaration(freshness(source.template(), tenant).schema))
     drain(stream, checkpoint, apply)
     return status
 
@@ -125,12 +125,18 @@ def _fuse(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
         spans.withColumn("opens", opens)
         .withColumn("burst", F.count_if("opens").over(in_order))
         .groupBy(*columns(keys), "burst")
-        .agg(*map(F.expr, ["min(first_commit) first_commit", "max(last_commit) last_commit", "sum(changes) changes"]))
+        .agg(
+            F.min("first_commit").alias("first_commit"),
+            F.max("last_commit").alias("last_commit"),
+            F.sum("changes").alias("changes"),
+        )
         .drop("burst")
     )
 
 
-def monitor_bursts(source: Source, checkpoint: str, bursts: KeyedTable, keys: Sequence[str], gap: int = HOUR) -> KeyedTable:
+def monitor_bursts(
+    source: Source, checkpoint: str, bursts: KeyedTable, keys: Sequence[str], gap: int = HOUR
+) -> KeyedTable:
     """Keep each key's runs of changes at most ``gap`` seconds apart, down to runs of a single change.
 
     New changes are fused with the key's earlier runs, so a late one can join two of them.
@@ -167,7 +173,8 @@ def monitor_parent_pairing(
     child = list(dict.fromkeys([*on, *child_keys, COMMIT_VERSION]))
 
     def inserts(source: Source, names: Sequence[str], is_child: bool) -> DataFrame:
-        return source.change_stream().filter(is_type(INSERT)).select(*columns(names), time, F.lit(is_child).alias("is_child"))
+        inserted = source.change_stream().filter(is_type(INSERT))
+        return inserted.select(*columns(names), time, F.lit(is_child).alias("is_child"))
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         arrived = log.append(rows.distinct(), batch).appended_by(batch)
@@ -180,7 +187,7 @@ def monitor_parent_pairing(
             offered = near.filter("NOT is_child").select(*columns(on), time.alias("parent_commit"))
             found = as_of_join(asking, offered, on, "from", "parent_commit", child, forward=True)
             in_time = F.when(F.col("parent_commit") <= F.col("child_commit") + reach, F.col("parent_commit"))
-            spec = Merge("update_insert", child, update_if="NOT t.parent_commit <=> s.parent_commit", unique_source=True)
+            spec = Merge("update_insert", child, update_if=differ(["parent_commit"], "t", "s"), unique_source=True)
             pairs.merge(found.withColumn("parent_commit", in_time).drop("from"), spec, batch)
 
     stream = union_all([inserts(children, child, True), inserts(parents, on, False)])

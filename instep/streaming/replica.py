@@ -68,7 +68,7 @@ class Replica:
 
     def follow(self, raw: RawTable, checkpoints: str) -> KeyedTable:
         """Apply the source's unread changes, recovering from a reload or a missing feed."""
-        self.create(raw.source.read())
+        self.create(raw.source.template())
         follow(raw, self.keys, checkpoints, self.apply, self.purge_orphans)
         return self.table
 
@@ -92,13 +92,14 @@ class Replica:
             operation, removal = operation_code(self.connector.deleted), f"s.{OPERATION} = 'D'"
         else:
             operation, removal = F.col(CHANGE_TYPE), f"s.{OPERATION} = '{DELETE}'"
-        spec = Merge("delete_update_insert", self.keys, delete_if=removal, insert_if=f"NOT {removal}", unique_source=True)
+        spec = Merge.of_changes(self.keys, removal, unique_source=True)
         rows = self._bronze_columns(newest, operation)
         return self.table.merge(rows, spec, *batches, within=within, at=self.commit_time)
 
     def purge_orphans(self, raw_rows: DataFrame, within: Expression = "true") -> None:
         """Delete the rows, among those that satisfy ``within``, whose key the raw table no longer has."""
-        orphans = self.table.read().filter(within).join(raw_rows.select(columns(self.keys)), list(self.keys), "left_anti")
+        raw_keys = raw_rows.select(columns(self.keys))
+        orphans = self.table.read().filter(within).join(raw_keys, list(self.keys), "left_anti")
         self.table.commit(orphans.withColumn(CHANGE_TYPE, F.lit(DELETE)), at=self.commit_time)
 
     def _bronze_columns(self, rows: DataFrame, operation: Column) -> DataFrame:
@@ -117,6 +118,6 @@ def ingest_appends(source: Source, table: Table, checkpoint: str, origin: str) -
     def tagged(rows: DataFrame) -> DataFrame:
         return rows.withColumns({SOURCE: F.lit(origin), LOADED_AT: F.current_timestamp()})
 
-    table.ensure(Declaration(tagged(source.read()).schema))
+    table.ensure(Declaration(tagged(source.template()).schema))
     drain(source.stream(), checkpoint, lambda rows, batch: table.append(tagged(rows), batch))
     return table

@@ -1,56 +1,31 @@
 """Silver: business tables that one or more feeds keep current through configurable merges."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.errors import ConfigurationError
 from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, OPERATION, is_change
-from instep.functions.columns import Expression, expression, quoted, require_keys
+from instep.functions.columns import Expression, expression, require_keys
 from instep.operators.changes import newest_changes, retracted_values
 from instep.operators.merge import Merge
 from instep.sources.feeds import Source
 from instep.sources.storage import cached
 from instep.sources.tables import KeyedTable
-from instep.sources.versions import Batch, Declaration, VersionedTable
+from instep.sources.versions import Batch, Declaration
 from instep.streaming.drain import drain
+from instep.streaming.enrichment import Transform
 
 LOADED_AT = "_silverUpdateDate"
 
 # A batch is only a part of its source, so a stream cannot run a merge that needs the whole of it.
 STREAM_MERGES = ("update", "delete_update", "update_insert", "delete_update_insert")
 
-Transform = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class SqlStep:
-    """A transformation written in SQL, which sees its input as ``view`` and ``tables`` under their names.
-
-    The names exist only inside the query, so jobs that run side by side can use the same ones.
-    """
-
-    query: str
-    view: str
-    tables: Mapping[str, VersionedTable] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        if not (self.query and self.view):
-            raise ConfigurationError("A SQL step needs both a query and the view name that the query reads")
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        # A batch belongs to its stream's own session, and all inputs of a query must share one.
-        session = rows.sparkSession
-        inputs = {self.view: rows} | {name: type(table)(session, table.path).read() for name, table in self.tables.items()}
-        names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{input{index}}})" for index, name in enumerate(inputs))
-        query = self.query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        frames = {f"input{index}": frame for index, frame in enumerate(inputs.values())}
-        return session.sql(f"WITH {names} SELECT * FROM (\n{query}\n)", **frames)
-
 
 @dataclass(frozen=True)
 class Cascade:
@@ -120,7 +95,7 @@ class SilverStream(FeedJob):
         if self.merge.kind not in STREAM_MERGES:
             raise ConfigurationError(f"A stream's merge type must be one of {', '.join(STREAM_MERGES)}")
         if self.enrich is not None and not callable(self.enrich):
-            raise ConfigurationError("An enrichment must be a function of the batch, or a SqlStep")
+            raise ConfigurationError("An enrichment must be a function of the batch, such as a LookupStep or a SqlStep")
 
     def run(self) -> KeyedTable:
         """Apply all unread changes and return the target."""
@@ -135,7 +110,8 @@ class SilverStream(FeedJob):
             rows = self.enrich(newest) if self.enrich else newest
             self.target.merge(rows, self.merge, batch, at=self.commit_time)
             if self.cascade and self.cascade.stage.exists():
-                self.cascade.stage.merge(rows, Merge("delete", self.cascade.on, delete_if=self.cascade.delete_if), batch)
+                purge = Merge("delete", self.cascade.on, delete_if=self.cascade.delete_if)
+                self.cascade.stage.merge(rows, purge, batch)
 
 
 @dataclass(frozen=True)
@@ -155,12 +131,12 @@ class ImageStream(FeedJob):
     """Stages both ends of a feed's changes for jobs that must follow a change of join key.
 
     Attributes:
-        target: The path of the table that the stages serve. They are named after it.
+        target: The table that the stages serve. They are named after it; it is not written.
         postimage: Receives each key's newest change, deletes included.
         preimage: Receives a key's row from before the batch if its ``compared`` values no longer hold.
     """
 
-    target: str
+    target: KeyedTable
     postimage: ImageStage | None = None
     preimage: ImageStage | None = None
     compared: Sequence[str] = ()
@@ -175,14 +151,14 @@ class ImageStream(FeedJob):
     @property
     def postimages(self) -> KeyedTable:
         """The stage of newest changes."""
-        return KeyedTable(self.source.spark, f"{self.target}_postimage")
+        return KeyedTable(self.source.spark, f"{self.target.path}_postimage")
 
     @property
     def preimages(self) -> KeyedTable:
         """The stage of values that no longer hold."""
-        return KeyedTable(self.source.spark, f"{self.target}_preimage")
+        return KeyedTable(self.source.spark, f"{self.target.path}_preimage")
 
-    def run(self) -> "ImageStream":
+    def run(self) -> Self:
         """Stage all unread changes."""
         images = self._stream()
         if self.postimage:

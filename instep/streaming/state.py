@@ -116,7 +116,7 @@ def maintain_totals(
 
     emptied = f"{quoted(count, 't')} + {quoted(count, 's')} = 0"
     spec = Merge("delete_update_insert", groups, adding(groups, [count, *sums]), delete_if=emptied, unique_source=True)
-    totals.ensure(Declaration(movements(state.source.read().withColumn(IS_DELETED, F.lit(False))).schema, groups))
+    totals.ensure(Declaration(movements(state.source.template().withColumn(IS_DELETED, F.lit(False))).schema, groups))
     state.run(lambda images, batch: totals.merge(movements(images), spec, batch))
     return totals
 
@@ -138,7 +138,12 @@ def count_changes(source: Source, checkpoint: str, counters: KeyedTable, keys: S
 
 
 def archive_changes(
-    feed: DataFrame, checkpoint: str, archive: Table, keys: Sequence[str], values: Sequence[str], flag: str = DELETED_FLAG
+    feed: DataFrame,
+    checkpoint: str,
+    archive: Table,
+    keys: Sequence[str],
+    values: Sequence[str],
+    flag: str = DELETED_FLAG,
 ) -> Table:
     """Append every distinct change of a streaming feed to an archive, labelled as bronze labels it."""
     changes = feed.filter(is_change()).select(
