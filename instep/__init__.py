@@ -1 +1,54 @@
-"""Change-data-capture on plain Spark and Parquet: replicas, merges, histories and audits."""
+"""Change-data-capture on plain Spark and Parquet: replicas, merges, histories and audits.
+
+This module gathers what a job is put together from. The plain DataFrame transformations are in
+``instep.operators``.
+"""
+
+from instep.errors import ConcurrentWrite, ConfigurationError, MissingTable, NotAFeed
+from instep.operators.history import Versioning
+from instep.operators.merge import Merge
+from instep.plans.layers import Layers
+from instep.plans.replication import Replication
+from instep.plans.staging import StagedJoin
+from instep.plans.unification import Unification
+from instep.session import build_session
+from instep.sources.catalogs import Catalog, RawCatalog, RawTable
+from instep.sources.feeds import NamedSource, Source
+from instep.sources.tables import KeyedTable, Table
+from instep.sources.versions import Batch, Declaration
+from instep.streaming.dimensions import DimensionStream
+from instep.streaming.enrichment import LookupStep, SqlStep
+from instep.streaming.replica import Connector, Replica
+from instep.streaming.silver import Cascade, ImageStage, ImageStream, SilverStream
+
+__all__ = [
+    "Batch",
+    "Cascade",
+    "Catalog",
+    "ConcurrentWrite",
+    "ConfigurationError",
+    "Connector",
+    "Declaration",
+    "DimensionStream",
+    "ImageStage",
+    "ImageStream",
+    "KeyedTable",
+    "Layers",
+    "LookupStep",
+    "Merge",
+    "MissingTable",
+    "NamedSource",
+    "NotAFeed",
+    "RawCatalog",
+    "RawTable",
+    "Replica",
+    "Replication",
+    "SilverStream",
+    "Source",
+    "SqlStep",
+    "StagedJoin",
+    "Table",
+    "Unification",
+    "Versioning",
+    "build_session",
+]

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from instep.bookkeeping.books import APRIL, JULY, KEYS, LEDGER_TABLES, RAW_CATALOG, Books, tenant_source
+from instep.bookkeeping.books import APRIL, JULY, KEYS, LEDGER_TABLES, RAW_CATALOG, TENANT, Books, tenant_source
 from instep.bookkeeping.bronze.tenants import PRODUCT
 from instep.functions.changes import SOURCE, is_flagged
 from instep.operators import audit
 from instep.operators.audit import ForeignKey
 from instep.operators.dictionary import sources_of
-from instep.operators.diff import row_drift
+from instep.operators.diff import column_churn, range_checksums, row_drift
 from instep.plans.audit_trail import collect_reports
 from instep.plans.unification import source_counts
 
 INVOICE = KEYS["invoice"]
 
+# The columns in which a replicated invoice must equal the raw one, most telling first.
+RECONCILED = ("status", "amount", "person_id", "unit_guid", "issued_at", "note", "channel", "updated_at")
+IDS_PER_CHECKSUM = 16
+
 # The catalogs whose reports go into the audit history.
 AUDITED_CATALOGS = ("area_1", "area_2", "area_3")
 
@@ -40,32 +44,49 @@ def reconcile_sources(spark: SparkSession, data_dir: str, out: str | None = None
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices on which the replica and the reloaded raw table disagree, and in which columns."""
     books = Books(spark, data_dir)
-    compared = ["status", "amount", "person_id", "unit_guid", "issued_at", "note", "channel", "updated_at"]
-    return row_drift(books.read("invoice_reload").filter(~is_flagged()), books.live("invoice"), INVOICE, compared)
+    return row_drift(books.read("invoice_reload").filter(~is_flagged()), books.live("invoice"), INVOICE, RECONCILED)
+
+
+def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheap form of ``reconcile_rows``: for each range of invoice ids, whether replica and raw table agree."""
+    books = Books(spark, data_dir)
+    raw = books.read("invoice_reload").filter(~is_flagged())
+    return range_checksums(raw, books.live("invoice"), "invoice_id", RECONCILED, IDS_PER_CHECKSUM)
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the ledger's foreign keys, how many rows find their parent, and why the others do not."""
     books = Books(spark, data_dir)
-    return audit.foreign_key_health({table: books.read(f"{table}_feed") for table in LEDGER_TABLES}, KEYS, FOREIGN_KEYS)
+    return audit.foreign_key_health({table: books.feed(table) for table in LEDGER_TABLES}, KEYS, FOREIGN_KEYS)
 
 
 def feed_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places where the invoice feed shows that changes were lost, which call for a reload."""
-    feed = Books(spark, data_dir).read("invoice_feed")
+    feed = Books(spark, data_dir).feed("invoice")
     return audit.lost_change_signs(feed, INVOICE, ["status", "amount", "person_id"])
 
 
+def feed_version_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits of each tenant that left no row in the voucher feed, for the connector to send again."""
+    return audit.version_gaps(Books(spark, data_dir).feed("voucher"), TENANT)
+
+
+def column_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often updates change each column of a person, which is what tracking it would cost a dimension."""
+    described = ["surname", "given_name", "unit_guid", "email", "card_no", "birth_text", "is_active"]
+    return column_churn(Books(spark, data_dir).feed("person"), KEYS["person"], described)
+
+
 def merge_ambiguity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business invoices that a merge would hit more than once if it ranked changes by commit time alone."""
     books = Books(spark, data_dir)
-    return audit.ambiguous_matches(books.read("invoice_feed"), books.read("invoice_target"), INVOICE)
+    return audit.ambiguous_matches(books.feed("invoice"), books.read("invoice_target"), INVOICE)
 
 
 def late_parent_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons whom invoices named before they were replicated, and how long those invoices waited."""
     books = Books(spark, data_dir)
-    waits = audit.parent_waits(books.read("invoice_feed"), INVOICE, books.read("person_feed"), KEYS["person"])
+    waits = audit.parent_waits(books.feed("invoice"), INVOICE, books.feed("person"), KEYS["person"])
     return waits.withColumnRenamed("waiting", "waiting_invoices")
 
 

@@ -15,14 +15,14 @@ HOT_SHARE = 0.002
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many invoices a daily and a weekly merge would touch."""
-    return profiles.changed_keys_per_day(Books(spark, data_dir).read("invoice_feed"), KEYS["invoice"])
+    return profiles.changed_keys_per_day(Books(spark, data_dir).feed("invoice"), KEYS["invoice"])
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many seconds edits of invoices and of persons took to reach the raw layer."""
     books = Books(spark, data_dir)
     lags = {
-        table: profiles.lag_percentiles(books.read(f"{table}_feed"), "updated_at", LAG_PERCENTILES)
+        table: profiles.lag_percentiles(books.feed(table), "updated_at", LAG_PERCENTILES)
         for table in ("invoice", "person")
     }
     return union_labelled("feed_name", lags)
@@ -32,7 +32,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons who dominate the invoice and voucher feeds."""
     books = Books(spark, data_dir)
     hot = {
-        table: profiles.frequent_values(books.read(f"{table}_feed"), "person_id", HOT_SHARE)
+        table: profiles.frequent_values(books.feed(table), "person_id", HOT_SHARE)
         for table in ("invoice", "voucher")
     }
     return union_labelled("feed_name", hot).withColumnRenamed("total_rows", "feed_rows")

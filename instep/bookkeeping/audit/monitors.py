@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from instep.bookkeeping.books import KEYS, TENANT, Books
 from instep.operators.trends import daily_changes, with_expected_volume
+from instep.streaming.aggregates import count_changes
 from instep.streaming.monitors import monitor_bursts, monitor_change_rates, monitor_freshness, monitor_parent_pairing
-from instep.streaming.state import count_changes
 
 
 def stream_merge_counters(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

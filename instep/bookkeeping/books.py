@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from instep.functions.changes import DELETED_FLAG
 from instep.operators.changes import live_rows
-from instep.operators.joins import HotKeys
 from instep.plans.backfill import Period, deliveries
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
 from instep.sources.feeds import Source
@@ -46,7 +45,10 @@ INVOICE_COLUMNS = [
 VOUCHER_COLUMNS = ["voucher_id", "person_id", "account_code", "amount", "booked_on", "memo"]
 
 # The first days of the months at which backfills and snapshots cut the feeds.
-FEBRUARY, MARCH, APRIL, MAY, JUNE, JULY = (datetime(2024, month, 1) for month in range(2, 8))
+JANUARY, FEBRUARY, MARCH, APRIL, MAY, JUNE, JULY = (datetime(2024, month, 1) for month in range(1, 8))
+
+# When the connector loaded the raw invoices and vouchers afresh.
+RELOADED_AT = datetime(2024, 7, 2)
 
 
 def source_name(schema: str) -> str:
@@ -81,17 +83,17 @@ class Books:
         """All rows of a landed table or feed."""
         return self.source(name).read()
 
+    def feed(self, table: str) -> DataFrame:
+        """All rows of a source table's feed."""
+        return self.read(f"{table}_feed")
+
     def live(self, table: str) -> DataFrame:
         """The live rows of a source table, from its feed."""
-        return live_rows(self.read(f"{table}_feed"), KEYS[table])
-
-    def hot(self, table: str, column: str) -> HotKeys:
-        """The hot values of a source table's column, measured on its feed, which needs no shuffle."""
-        return HotKeys.of(self.read(f"{table}_feed"), [column])
+        return live_rows(self.feed(table), KEYS[table])
 
     def tenants(self) -> list[str]:
         """The schemas that have vouchers."""
-        return sorted(tenant for (tenant,) in self.read("voucher_feed").select(TENANT).distinct().collect())
+        return sorted(tenant for (tenant,) in self.feed("voucher").select(TENANT).distinct().collect())
 
     def raw_catalog(self, voucher_snapshot: str | None = None) -> RawCatalog:
         """The raw catalog. Audits count vouchers in the landed table ``voucher_snapshot``, if one is named."""

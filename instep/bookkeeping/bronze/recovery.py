@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.bookkeeping.books import INVOICE_COLUMNS, TENANT, Books, source_name
+from instep.bookkeeping.books import INVOICE_COLUMNS, RELOADED_AT, TENANT, Books, source_name
 from instep.bookkeeping.bronze.replicas import invoice_replica
 from instep.bookkeeping.bronze.tenants import UNIFIED_COLUMNS, merge_vouchers, tenant_feeds
 from instep.functions.changes import COMMIT_VERSION, DELETE, INSERT, OPERATION, is_change, is_type
 from instep.sources.catalogs import RawTable
 
 # The connector's second full load, and the one tenant whose vouchers it replaced.
-RELOAD = "2024_07_02"
+RELOAD = f"{RELOADED_AT:%Y_%m_%d}"
 RELOADED_TENANT = "alder_dbo"
 
 

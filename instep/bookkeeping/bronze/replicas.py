@@ -8,8 +8,6 @@ from instep.functions.changes import COMMIT_VERSION, OPERATION
 from instep.operators.frames import union_labelled
 from instep.plans.backfill import periods
 from instep.plans.replication import NO_DATA, Replication
-from instep.sources.catalogs import RawTable
-from instep.sources.versions import Batch
 from instep.streaming.replica import LOADED_AT, Replica, ingest_appends
 from instep.streaming.state import IS_DELETED, LatestState
 
@@ -22,7 +20,7 @@ def invoice_replica(books: Books) -> Replica:
 def replicate_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Drain the invoice feed into a replica of the live invoices."""
     books = Books(spark, data_dir, out)
-    table = invoice_replica(books).follow(RawTable(books.source("invoice_feed")), books.checkpoint("invoice"))
+    table = invoice_replica(books).run(books.source("invoice_feed"), books.checkpoint("invoice"))
     return table.read().select(*INVOICE_COLUMNS, OPERATION)
 
 
@@ -30,7 +28,7 @@ def replicate_hard_deletes(spark: SparkSession, data_dir: str, out: str | None =
     """Replicate persons so that only a real delete removes one; soft-deleted persons stay."""
     books = Books(spark, data_dir, out)
     replica = Replica(books.bronze().table(LEDGER_SCHEMA, "person_with_flagged"), KEYS["person"], soft_deletes=False)
-    table = replica.follow(RawTable(books.source("person_feed")), books.checkpoint("person_with_flagged"))
+    table = replica.run(books.source("person_feed"), books.checkpoint("person_with_flagged"))
     return table.read().drop(LOADED_AT)
 
 
@@ -54,19 +52,19 @@ def replicate_catalog(spark: SparkSession, data_dir: str, out: str | None = None
 def replicate_composite_key(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Backfill the installments, keyed by invoice and number, in two runs; ``run_no`` says which wrote a row."""
     books = Books(spark, data_dir, out)
-    feed, table = books.read("installment_feed"), books.bronze().table(LEDGER_SCHEMA, "installment")
+    feed, table = books.feed("installment"), books.bronze().table(LEDGER_SCHEMA, "installment")
     for run in periods(APRIL):
-        Replica(table, KEYS["installment"], stamps={"run_no": run.number}).apply(run.of(feed), Batch("run", run.number))
+        Replica(table, KEYS["installment"], stamps={"run_no": run.number}).apply(run.of(feed), run.batch)
     return table.read().drop(LOADED_AT)
 
 
 def surrogate_keys_stable(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Backfill the GUID-keyed units in three runs, numbering new ones; return the table after each run."""
     books = Books(spark, data_dir, out)
-    feed, runs = books.read("unit_feed"), periods(MARCH, MAY)
+    feed, runs = books.feed("unit"), periods(MARCH, MAY)
     replica = Replica(books.bronze().table(LEDGER_SCHEMA, "unit"), KEYS["unit"], ["parent_guid"], "unit_guid_cloud")
     for run in runs:
-        replica.apply(run.of(feed), Batch("run", run.number))
+        replica.apply(run.of(feed), run.batch)
     # Creating the table is version 0 and each run adds one.
     states = {run.number: replica.table.read(version=run.number) for run in runs}
     return union_labelled("run_no", states).drop(OPERATION, LOADED_AT)

@@ -11,6 +11,7 @@ from instep.plans.backfill import periods
 from instep.plans.unification import DIRECT, STAGED, Unification, UnifiedTable
 from instep.sources.catalogs import RawTable
 from instep.sources.feeds import Source
+from instep.sources.logs import EventLog
 from instep.sources.tables import KeyedTable
 from instep.streaming.replica import Replica
 from instep.streaming.state import archive_changes
@@ -72,5 +73,5 @@ def stream_change_archive(spark: SparkSession, data_dir: str, out: str | None =
     """Archive every distinct voucher change of every tenant, for audits and reprocessing."""
     books = Books(spark, data_dir, out)
     feed = books.source("voucher_feed").change_stream().withColumn(SOURCE, tenant_source())
-    archive, values = books.table("bronze/voucher_archive"), ["person_id", "account_code", "amount"]
+    archive, values = EventLog(books.table("bronze/voucher_archive")), ["person_id", "account_code", "amount"]
     return archive_changes(feed, books.checkpoint("voucher_archive"), archive, UNIFIED_KEYS, values).read()

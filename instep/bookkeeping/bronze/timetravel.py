@@ -2,36 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from instep.bookkeeping.books import APRIL, FEBRUARY, JUNE, KEYS, MARCH, Books
+from instep.bookkeeping.books import APRIL, FEBRUARY, JANUARY, JUNE, KEYS, MARCH, MAY, RELOADED_AT, Books
 from instep.functions.changes import CHANGE_TYPE, COMMIT_VERSION, is_flagged
 from instep.operators import diff
-from instep.operators.changes import live_rows_at
+from instep.operators.changes import compacted, live_rows_at
+from instep.sources.feeds import Source
 from instep.streaming.recovery import track_snapshots
 
+# What is followed from one snapshot of the invoices to the next.
+SNAPSHOT_COLUMNS = ["invoice_id", "person_id", "status", "amount"]
+
 
 def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices as they stood at the start of February, April and June."""
-    states = live_rows_at(Books(spark, data_dir).read("invoice_feed"), KEYS["invoice"], [FEBRUARY, APRIL, JUNE])
+    states = live_rows_at(Books(spark, data_dir).feed("invoice"), KEYS["invoice"], [FEBRUARY, APRIL, JUNE])
     return states.select("as_of", "invoice_id", "person_id", "status", "amount", COMMIT_VERSION)
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What March to May did to each invoice's status and amount, as one change that can be applied or undone."""
-    feed = Books(spark, data_dir).read("invoice_feed")
+    feed = Books(spark, data_dir).feed("invoice")
     return diff.net_changes(feed, KEYS["invoice"], ["status", "amount"], since=MARCH, before=JUNE)
 
 
+def feed_compaction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write an invoice feed with one change per key before May, so that new replicas have less to replay."""
+    books = Books(spark, data_dir, out)
+    return books.write("bronze/invoice_feed_compacted", compacted(books.feed("invoice"), KEYS["invoice"], before=MAY))
+
+
 def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of the persons' names, unit and e-mail address: one row per update and changed column."""
-    feed = Books(spark, data_dir).read("person_feed")
+    feed = Books(spark, data_dir).feed("person")
     return diff.column_changes(feed, KEYS["person"], ["surname", "given_name", "unit_guid", "email"])
 
 
+def invoice_snapshot_feed(books: Books) -> Source:
+    """A feed with two commits: the business invoice table at the start of the year, and the way to the reload."""
+    opening = books.read("invoice_target").select(SNAPSHOT_COLUMNS)
+    reloaded = books.read("invoice_reload").filter(~is_flagged()).select(SNAPSHOT_COLUMNS)
+    mirror = books.keyed("bronze/invoice_snapshots").load(opening, KEYS["invoice"], at=JANUARY)
+    return track_snapshots(mirror, reloaded, KEYS["invoice"], at=RELOADED_AT)
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish, as one commit of a feed, the changes from the business invoice table to the reloaded raw one."""
-    books = Books(spark, data_dir, out)
-    compared = ["invoice_id", "person_id", "status", "amount"]
-    before = books.read("invoice_target").select(compared)
-    after = books.read("invoice_reload").filter(~is_flagged()).select(compared)
-    mirror = books.keyed("bronze/invoice_snapshots").load(before, KEYS["invoice"])
-    return track_snapshots(mirror, after, KEYS["invoice"]).from_version(1).read().select(*compared, CHANGE_TYPE)
+    feed = invoice_snapshot_feed(Books(spark, data_dir, out))
+    return feed.from_version(1).read().select(*SNAPSHOT_COLUMNS, CHANGE_TYPE)

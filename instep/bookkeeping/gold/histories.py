@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.bookkeeping.books import KEYS, LEDGER_SCHEMA, MARCH, MAY, Books, tenant_source
+from instep.bookkeeping.books import APRIL, KEYS, LEDGER_SCHEMA, MARCH, MAY, Books, tenant_source
+from instep.bookkeeping.bronze.timetravel import invoice_snapshot_feed
 from instep.functions.changes import COMMIT_TIMESTAMP, SOURCE, is_removal
 from instep.functions.times import moment
+from instep.operators.changes import newest_changes
 from instep.operators.history import (
     END,
     START,
@@ -18,6 +20,7 @@ from instep.operators.history import (
 )
 from instep.plans.backfill import periods
 from instep.plans.layers import Layers
+from instep.plans.members import MemberDimension
 from instep.sources.catalogs import RawTable
 from instep.streaming.dimensions import DimensionStream
 
@@ -55,18 +58,30 @@ def scd2_late_changes(spark: SparkSession, data_dir: str, out: str | None = None
     return job.run().read()
 
 
+def scd2_from_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Maintain invoice history from full snapshots, for a source that offers no change feed."""
+    books = Books(spark, data_dir, out)
+    job = DimensionStream(
+        source=invoice_snapshot_feed(books),
+        checkpoint=books.checkpoint("invoice_snapshot_history"),
+        dimension=books.keyed("gold/invoice_snapshot_history"),
+        rule=Versioning(INVOICE),
+    )
+    return job.run().read()
+
+
 def scd2_tracked_columns(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """A person dimension that keeps the history of surname and unit, and only the latest e-mail address."""
     books = Books(spark, data_dir, out)
     rule = Versioning(PERSON, ["surname", "unit_guid", "email"], delete_if=is_removal())
-    return books.write("gold/person_moves", tracked_versions(books.read("person_feed"), rule, ["surname", "unit_guid"]))
+    return books.write("gold/person_moves", tracked_versions(books.feed("person"), rule, ["surname", "unit_guid"]))
 
 
 def scd2_unified(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The numbered versions of all tenants' vouchers, built in one batch."""
     books = Books(spark, data_dir, out)
     rule = Versioning([SOURCE, "voucher_id"], ["account_code", "amount"], delete_if=is_removal())
-    history = numbered_versions(books.read("voucher_feed").withColumn(SOURCE, tenant_source()), rule)
+    history = numbered_versions(books.feed("voucher").withColumn(SOURCE, tenant_source()), rule)
     layout = [*rule.keys, "version_no", *rule.values, START, END, "is_current"]
     return books.write("gold/voucher_history", history.select(layout))
 
@@ -74,8 +89,8 @@ def scd2_unified(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def scd2_temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stretch of time, a person's surname and the title that their unit had then."""
     books = Books(spark, data_dir)
-    persons = versions(books.read("person_feed"), Versioning(PERSON, ["surname", "unit_guid"], delete_if=is_removal()))
-    units = versions(books.read("unit_feed"), Versioning(UNIT, ["title"], delete_if=is_removal()))
+    persons = versions(books.feed("person"), Versioning(PERSON, ["surname", "unit_guid"], delete_if=is_removal()))
+    units = versions(books.feed("unit"), Versioning(UNIT, ["title"], delete_if=is_removal()))
     joined = overlap_join(persons, PERSON, units, UNIT)
     return joined.withColumnsRenamed({"title": "unit_title", START: "valid_from", END: "valid_to"})
 
@@ -85,11 +100,24 @@ def fact_point_in_time(spark: SparkSession, data_dir: str, out: str | None = Non
     books = Books(spark, data_dir, out)
     invoices = books.live("invoice").select("invoice_id", "person_id", "issued_at", "amount")
     rule = Versioning(PERSON, ["surname", "unit_guid"], delete_if=is_removal())
-    facts = with_version_at(invoices, INVOICE, "issued_at", books.read("person_feed"), rule)
+    facts = with_version_at(invoices, INVOICE, "issued_at", books.feed("person"), rule, like=books.feed("invoice"))
     person = [F.col(START).alias("version_start"), "surname", F.col("unit_guid").alias("person_unit_guid")]
     return books.write("gold/invoice_fact", facts.select(*invoices.columns, *person))
 
 
+def gold_inferred_members(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Backfill, in two runs, a person dimension that has a number for everyone whom an invoice names.
+
+    Persons are never removed from it, since facts go on pointing to them.
+    """
+    books = Books(spark, data_dir, out)
+    dimension = MemberDimension(books.keyed("gold/person_members"), PERSON, surrogate="person_key")
+    for run in periods(APRIL):
+        persons = newest_changes(run.of(books.feed("person")).filter(~is_removal()), PERSON)
+        dimension.load(persons.select("person_id", "surname"), run.of(books.feed("invoice")), run.batch)
+    return dimension.table.read()
+
+
 def raw_to_gold(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Backfill persons through all layers in three runs; return the history of the active ones, run by run."""
     books = Books(spark, data_dir, out)

@@ -3,24 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from instep.bookkeeping.books import KEYS, TENANT, Books
+from instep.bookkeeping.books import APRIL, KEYS, TENANT, Books
+from instep.bookkeeping.bronze.replicas import invoice_replica
 from instep.functions.changes import is_removal
 from instep.functions.columns import total
-from instep.functions.text import UNKNOWN, code_or_unknown
-from instep.functions.times import month_of
+from instep.functions.text import UNKNOWN, code_or_unknown, folded
+from instep.functions.times import month_of, whole_seconds_between
 from instep.operators.joins import lookup
-from instep.operators.trends import daily_balances, state_moves
-from instep.streaming.state import LatestState, maintain_totals
+from instep.operators.trends import daily_balances, milestones, state_moves
+from instep.plans.backfill import periods
+from instep.streaming.aggregates import maintain_totals, refresh_groups
+from instep.streaming.state import LatestState
 
 INVOICE = KEYS["invoice"]
 TOP_PERSONS = 10
 
+# The statuses that mark a stage in an invoice's life, by the column that dates it.
+MILESTONES = {"opened_at": "open", "disputed_at": "disputed", "paid_at": "paid", "voided_at": "void"}
+
 
 def gold_monthly_mart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Invoices, billed persons and amounts by month, kind of unit and status, with all subtotals."""
     books = Books(spark, data_dir, out)
     units = books.live("unit").select("unit_guid", "kind")
-    invoices = lookup(books.live("invoice"), units, KEYS["unit"], INVOICE, hot=books.hot("invoice", "unit_guid"))
+    invoices = lookup(books.live("invoice"), units, KEYS["unit"], INVOICE, like=books.feed("invoice"))
     axes = {
         "issue_month": F.coalesce(month_of(F.col("issued_at")), F.lit(UNKNOWN)),
         "unit_kind": F.coalesce("kind", F.lit(UNKNOWN)),
@@ -42,7 +48,7 @@ def gold_monthly_mart(spark: SparkSession, data_dir: str, out: str | None = None
 def gold_daily_balance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """How many invoices, worth how much, stood in each status at the end of every day."""
     books = Books(spark, data_dir, out)
-    feed = books.read("invoice_feed").withColumn("status", code_or_unknown(F.col("status")))
+    feed = books.feed("invoice").withColumn("status", code_or_unknown(F.col("status")))
     balances = daily_balances(feed, INVOICE, "status", "amount")
     return books.write("gold/daily_balance", balances.withColumnRenamed("rows", "invoices"))
 
@@ -93,10 +99,21 @@ def gold_top_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often invoices move from one status to another, or are deleted, and after how many hours."""
     state = F.when(is_removal(), "deleted").otherwise(code_or_unknown(F.col("status")))
-    moves = state_moves(Books(spark, data_dir).read("invoice_feed"), INVOICE, state)
+    moves = state_moves(Books(spark, data_dir).feed("invoice"), INVOICE, state)
     return moves.withColumnRenamed("movers", "invoices")
 
 
+def gold_invoice_lifecycle(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """An accumulating fact table: when each invoice first reached each stage, and how long payment took."""
+    books = Books(spark, data_dir, out)
+    status = F.when(~is_removal(), folded(F.col("status")))
+    stages = {name: status == code for name, code in MILESTONES.items()}
+    reached = milestones(books.feed("invoice"), INVOICE, {"first_seen": "true", **stages, "removed_at": is_removal()})
+    opened, paid = F.col("opened_at"), F.col("paid_at")
+    to_pay = F.when(paid >= opened, whole_seconds_between(opened, paid))
+    return books.write("gold/invoice_lifecycle", reached.withColumn("seconds_to_pay", to_pay))
+
+
 def stream_incremental_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each person's number and total of live invoices current from the feed, without recomputing them."""
     books = Books(spark, data_dir, out)
@@ -109,3 +126,14 @@ def stream_incremental_totals(spark: SparkSession, data_dir: str, out: str | Non
     )
     totals = books.keyed("gold/person_totals")
     return maintain_totals(invoices, totals, KEYS["person"], count="invoices", sums={"total": "amount"}).read()
+
+
+def stream_refresh_mart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Backfill the invoice replica in two runs, each time recomputing the figures of the units it touched."""
+    books = Books(spark, data_dir, out)
+    replica, mart = invoice_replica(books), books.keyed("gold/unit_billing")
+    figures = {"invoices": "count(*)", "persons": "count(DISTINCT person_id)", "largest_amount": "max(amount)"}
+    for run in periods(APRIL):
+        invoices = replica.apply(run.of(books.feed("invoice")), run.batch)
+        refresh_groups(invoices, books.checkpoint("unit_billing"), mart, KEYS["unit"], figures)
+    return mart.read()

@@ -92,11 +92,10 @@ def silver_vault_hub(spark: SparkSession, data_dir: str, out: str | None = None)
 def surrogate_fk_resolution(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Invoices with their unit's GUID replaced by its number in order of arrival, the same in every rebuild."""
     books = Books(spark, data_dir, out)
-    arrivals = books.read("unit_feed").groupBy("unit_guid").agg(F.min(COMMIT_TIMESTAMP).alias("arrived_at"))
+    arrivals = books.feed("unit").groupBy("unit_guid").agg(F.min(COMMIT_TIMESTAMP).alias("arrived_at"))
     numbered = with_dense_number(arrivals, "unit_key", ["arrived_at", "unit_guid"])
     unit_keys = books.write("silver/unit_keys", numbered.select("unit_guid", "unit_key"))
-    hot_units = books.hot("invoice", "unit_guid")
-    invoices = lookup(books.live("invoice"), unit_keys, KEYS["unit"], KEYS["invoice"], hot=hot_units)
+    invoices = lookup(books.live("invoice"), unit_keys, KEYS["unit"], KEYS["invoice"], like=books.feed("invoice"))
     return invoices.select("invoice_id", "unit_key", "amount")
 
 

@@ -34,7 +34,7 @@ def unit_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cascade_delete_descendants(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Find the live units that hang below a removed one, and write the table of units without them."""
     books = Books(spark, data_dir, out)
-    newest = materialize(newest_changes(books.read("unit_feed"), KEYS["unit"]))
+    newest = materialize(newest_changes(books.feed("unit"), KEYS["unit"]))
     live = newest.filter(~is_removal()).select("unit_guid", "parent_guid", "title", "kind")
     removed = newest.filter(is_removal()).selectExpr("unit_guid AS missing_parent", "unit_guid AS removed_ancestor")
     cascaded = F.col("removed_ancestor").isNotNull()

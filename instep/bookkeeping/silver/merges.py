@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from instep.bookkeeping.books import KEYS, Books
 from instep.functions.changes import (
     CHANGE_TYPE,
+    COMMIT_TIMESTAMP,
     COMMIT_VERSION,
     DELETED_FLAG,
     OPERATION,
@@ -53,7 +54,7 @@ def merge_delete(spark: SparkSession, data_dir: str, out: str | None = None) ->
     books = Books(spark, data_dir, out)
     ever_deleted = "s._change_type = 'delete' OR (s._change_type = 'update_postimage' AND s._deleted = 1)"
     spec = Merge("delete", KEYS["person"], delete_if=f"t.status = 'draft' AND ({ever_deleted})")
-    return _merged(books, books.read("person_feed").select("person_id", CHANGE_TYPE, DELETED_FLAG), spec)
+    return _merged(books, books.feed("person").select("person_id", CHANGE_TYPE, DELETED_FLAG), spec)
 
 
 def change_feed_emit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -61,12 +62,21 @@ def change_feed_emit(spark: SparkSession, data_dir: str, out: str | None = None)
     books = Books(spark, data_dir, out)
     copied, once = ["invoice_id", "person_id", "status", "amount"], Batch("catch_up", 1)
     spec = Merge.of_changes(INVOICE, "s.gone", assign=copied)
-    changes = newest_changes(books.read("invoice_feed"), INVOICE).withColumn("gone", is_removal())
+    changes = newest_changes(books.feed("invoice"), INVOICE).withColumn("gone", is_removal())
     table = books.business_invoices().merge(changes, spec, once)
     return table.changes_by(once).select(*copied, "review_mark", CHANGE_TYPE, COMMIT_VERSION)
 
 
+def restore_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Sync the table to the reload, then take that back; return the commit that tells its readers how."""
+    books = Books(spark, data_dir, out)
+    table, sync, undo = books.business_invoices(), Batch("sync_to_reload", 1), Batch("undo_sync", 1)
+    table.merge(books.read("invoice_reload").filter(is_clear()), Merge("full_sync", INVOICE, SOURCED), sync)
+    table.restore(table.version_of(sync) - 1, undo)
+    return table.changes_by(undo).drop(COMMIT_VERSION, COMMIT_TIMESTAMP)
+
+
 def latest_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """A merge source with each invoice's last change by the application's edit time, not by commit time."""
-    newest = newest_changes(Books(spark, data_dir).read("invoice_feed"), INVOICE, order_by="updated_at")
+    newest = newest_changes(Books(spark, data_dir).feed("invoice"), INVOICE, order_by="updated_at")
     return newest.withColumnRenamed(CHANGE_TYPE, OPERATION).select(*SOURCED, COMMIT_VERSION, OPERATION)

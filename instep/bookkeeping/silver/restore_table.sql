@@ -1,0 +1,11 @@
+WITH merged AS (
+    SELECT invoice_id, s.person_id, t.surname, s.status, s.amount, s.updated_at, t.review_mark
+    FROM invoice_reload s LEFT JOIN invoice_target t USING (invoice_id) WHERE s._deleted IS FALSE
+), original AS (
+    SELECT invoice_id, person_id, surname, status, amount, updated_at, review_mark FROM invoice_target
+)
+SELECT *, if(invoice_id IN (SELECT invoice_id FROM original), 'update_preimage', 'delete') AS _change_type
+FROM (FROM merged EXCEPT FROM original)
+UNION ALL
+SELECT *, if(invoice_id IN (SELECT invoice_id FROM merged), 'update_postimage', 'insert')
+FROM (FROM original EXCEPT FROM merged)

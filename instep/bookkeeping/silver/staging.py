@@ -11,14 +11,13 @@ from instep.functions.changes import COMMIT_TIMESTAMP, OPERATION, SOURCE
 from instep.functions.columns import labels_where
 from instep.functions.text import folded
 from instep.operators.changes import IS_LIVE, committed, known_keys, live_rows, newest_changes
-from instep.operators.frames import union_labelled
+from instep.operators.frames import Transform, union_labelled
 from instep.operators.joins import lookup
 from instep.operators.merge import Merge
 from instep.plans.backfill import Period, periods
 from instep.plans.staging import StagedJoin, route
 from instep.sources.storage import cached
 from instep.sources.versions import Declaration
-from instep.streaming.enrichment import Transform
 
 INVOICE, PERSON, INSTALLMENT = KEYS["invoice"], KEYS["person"], KEYS["installment"]
 
@@ -29,7 +28,7 @@ EARLIEST_ISSUE = "2000-01-01"
 
 def _person_join(books: Books, run: Period, keys: Sequence[str], how: str) -> Transform:
     """The join of a stage to the persons who exist at the end of a run; ``flag`` says whether it found one."""
-    persons = live_rows(committed(books.read("person_feed"), before=run.before), PERSON)
+    persons = live_rows(committed(books.feed("person"), before=run.before), PERSON)
     found = persons.select("person_id", "surname", F.lit(True).alias("flag"))
     return lambda stage: lookup(stage, found, PERSON, keys, how).fillna({"flag": False})
 
@@ -52,7 +51,7 @@ def _resolve_in_runs(books: Books, name: str, feed: DataFrame, keys: dict[str, s
         this_run = F.lit(run.number).alias("run_no")
         staged_columns = [*key, "person_id", "amount", this_run, stage_operation().alias(OPERATION)]
         newest = newest_changes(run.of(feed), key).select(staged_columns)
-        stage.merge(newest, Merge("update_insert", key, unique_source=True))
+        stage.merge(newest, Merge("update_insert", key, unique_source=True), run.batch)
         to_persons = _person_join(books, run, key, "inner" if deletes_wait else "left")
         StagedJoin(
             stage=stage,
@@ -63,22 +62,24 @@ def _resolve_in_runs(books: Books, name: str, feed: DataFrame, keys: dict[str, s
             flag=None if deletes_wait else "flag",
         ).run()
 
-    for run in periods(APRIL):
-        resolve(run)
+    first, second = periods(APRIL)
+    if not stage.has_written(second.batch):
+        resolve(first)
+    resolve(second)
     return union_labelled("place", {"target": target.read(), "stage": stage.read().drop(OPERATION)})
 
 
-def enrich_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_from_stage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Move staged invoices into silver once their person exists; deletes need no person. Returns both tables."""
-    books = Books(spark, data_dir)
-    feed, keys = books.read("invoice_feed"), {"invoice_id": "bigint"}
+    books = Books(spark, data_dir, out)
+    feed, keys = books.feed("invoice"), {"invoice_id": "bigint"}
     return _resolve_in_runs(books, "billed_invoice", feed, keys, deletes_wait=False)
 
 
-def enrich_from_stage_unified(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_from_stage_unified(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The same for all tenants' vouchers, where even a delete waits until its person exists."""
-    books = Books(spark, data_dir)
-    feed = books.read("voucher_feed").withColumn(SOURCE, tenant_source())
+    books = Books(spark, data_dir, out)
+    feed = books.feed("voucher").withColumn(SOURCE, tenant_source())
     keys = {SOURCE: "string", "voucher_id": "bigint"}
     return _resolve_in_runs(books, "booked_voucher", feed, keys, deletes_wait=True)
 
@@ -88,7 +89,7 @@ def enrich_parent_chain(spark: SparkSession, data_dir: str, out: str | None = No
     books = Books(spark, data_dir, out)
 
     def parents(table: str, value: str) -> DataFrame:
-        known, live = known_keys(books.read(f"{table}_feed"), KEYS[table]), F.col(IS_LIVE)
+        known, live = known_keys(books.feed(table), KEYS[table]), F.col(IS_LIVE)
         return known.select(*KEYS[table], F.when(live, F.col(value)).alias(value), live.alias(f"{table}_live"))
 
     outcome = (
@@ -100,8 +101,7 @@ def enrich_parent_chain(spark: SparkSession, data_dir: str, out: str | None = No
         .otherwise("resolved")
     )
     installments = books.live("installment").select(*INSTALLMENT, "amount")
-    hot_invoices = books.hot("installment", "invoice_id")
-    billed = lookup(installments, parents("invoice", "person_id"), INVOICE, INSTALLMENT, hot=hot_invoices)
+    billed = lookup(installments, parents("invoice", "person_id"), INVOICE, INSTALLMENT, like=books.feed("installment"))
     silver, pending = books.table("silver/installment"), books.table("silver/installment_pending")
     with cached(billed):
         chained = lookup(billed, parents("person", "surname"), PERSON, INSTALLMENT)
@@ -121,7 +121,7 @@ def silver_quality_quarantine(spark: SparkSession, data_dir: str, out: str | Non
         "status": folded(F.col("status")).isin(*STATUSES),
     }
     reasons = labels_where({name: ~holds.eqNullSafe(True) for name, holds in rules.items()})
-    invoices = lookup(books.live("invoice"), persons, PERSON, INVOICE, hot=books.hot("invoice", "person_id"))
+    invoices = lookup(books.live("invoice"), persons, PERSON, INVOICE, like=books.feed("invoice"))
     places = {"silver": books.table("silver/checked_invoice"), "quarantine": books.table("silver/invoice_quarantine")}
     route(invoices.withColumn("reasons", reasons).drop("person_exists"), F.col("reasons").isNull(), *places.values())
     routed = union_labelled("place", {place: table.read() for place, table in places.items()})

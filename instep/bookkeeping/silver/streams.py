@@ -9,11 +9,10 @@ from instep.bookkeeping.books import APRIL, KEYS, LEDGER_SCHEMA, TENANT, Books,
 from instep.functions.changes import CHANGE_TYPE, DELETE, DELETED_FLAG, SOURCE, is_removal
 from instep.operators.changes import newest_changes
 from instep.operators.frames import union_labelled
-from instep.operators.joins import HotKeys, lookup
+from instep.operators.joins import lookup
 from instep.operators.merge import Merge, copied
 from instep.plans.backfill import periods
 from instep.plans.configuration import configured_job
-from instep.sources.catalogs import RawTable
 from instep.sources.versions import Declaration
 from instep.streaming.entities import JoinedEntity
 from instep.streaming.replica import Replica
@@ -63,7 +62,7 @@ def silver_stream_dependent(spark: SparkSession, data_dir: str, out: str | None
     """Drop the invoices of deleted and inactive persons, merged or still staged; refresh the others' surnames."""
     books = Books(spark, data_dir, out)
     shared = ["invoice_id", "person_id", "amount"]
-    pending = newest_changes(books.read("invoice_feed"), INVOICE).select(*shared, stage_operation().alias("_operation"))
+    pending = newest_changes(books.feed("invoice"), INVOICE).select(*shared, stage_operation().alias("_operation"))
     stage = books.keyed("silver/invoice_pending").load(pending, INVOICE)
     job = SilverStream(
         source=books.source("person_feed").select("person_id", "surname", "is_active", DELETED_FLAG),
@@ -110,7 +109,7 @@ def silver_stream_joined(spark: SparkSession, data_dir: str, out: str | None = N
 
     def with_parents(invoices: DataFrame) -> DataFrame:
         named = lookup(invoices, persons, PERSON, INVOICE)
-        return lookup(named, units, UNIT, INVOICE, hot=HotKeys.of(invoices, UNIT))
+        return lookup(named, units, UNIT, INVOICE, like=invoices)
 
     columns = (
         "invoice_id bigint, person_id bigint, unit_guid string, status string, amount decimal(18,2), "
@@ -136,7 +135,7 @@ def silver_configured_job(spark: SparkSession, data_dir: str, out: str | None =
     persons = Replica(books.bronze().table(LEDGER_SCHEMA, "person"), PERSON)
     places = {
         "invoice_feed": books.source("invoice_feed").path,
-        "persons": persons.follow(RawTable(books.source("person_feed")), books.checkpoint("person")).path,
+        "persons": persons.run(books.source("person_feed"), books.checkpoint("person")).path,
         "invoices": books.business_invoices().path,
         "checkpoint": books.checkpoint("edited_invoices"),
     }

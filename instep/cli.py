@@ -1,7 +1,6 @@
 """The command line: one subcommand per kind of job."""
 
 import argparse
-import importlib
 import logging
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from instep.bookkeeping.jobs import all_jobs, keeps_tables
 from instep.functions.times import utc_now
 from instep.operators.dictionary import CONNECTOR_TABLES
 from instep.plans.audit_trail import catalog_reports, collect_reports
@@ -18,7 +18,7 @@ from instep.plans.replication import FAILED, Replication
 from instep.plans.unification import MODES, STAGED, Unification
 from instep.session import build_session
 from instep.sources.catalogs import Catalog, RawCatalog
-from instep.sources.tables import Table
+from instep.sources.tables import KeyedTable, Table
 from instep.streaming.replica import Connector
 
 
@@ -68,11 +68,26 @@ def _collect(spark: SparkSession, given: argparse.Namespace) -> None:
     collect_reports(catalog_reports(catalogs), list(catalogs), given.at or utc_now(), Table(spark, given.history))
 
 
+def _restore(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Take back the changes made to a keyed table after one of its versions."""
+    KeyedTable(spark, given.table).restore(given.version)
+
+
+def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Fold a keyed table's changes into its rows, and print the folders that the table then no longer needs."""
+    table = KeyedTable(spark, given.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _bookkeeping(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Run one of the bookkeeping jobs and show the start of its result."""
-    module, _, name = given.job.rpartition(".")
-    job = getattr(importlib.import_module(f"instep.bookkeeping.{module}"), name)
-    (job(spark, given.data, given.out) if given.out else job(spark, given.data)).show()
+    """Run one of the bookkeeping jobs and show the start of its result, or save all of it."""
+    job = all_jobs()[given.job]
+    result = job(spark, given.data, given.out) if keeps_tables(job) else job(spark, given.data)
+    if given.save:
+        result.write.parquet(given.save)
+    else:
+        result.show()
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -126,8 +141,15 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--history", required=True, help="folder of the history table")
     collect.add_argument("--at", type=datetime.fromisoformat, help="collection time in UTC (default: now)")
 
+    restore = add("restore", _restore)
+    restore.add_argument("table", help="folder of the table")
+    restore.add_argument("version", type=int, help="the last version to keep")
+
+    add("compact", _compact).add_argument("table", help="folder of the table")
+
     bookkeeping = add("bookkeeping", _bookkeeping)
-    bookkeeping.add_argument("job", help="its module and name, such as bronze.replicas.replicate_table")
+    bookkeeping.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="one of %(choices)s")
     bookkeeping.add_argument("--data", required=True, help="folder of the landed tables")
     bookkeeping.add_argument("--out", help="folder for the tables and checkpoints of a job that keeps any")
+    bookkeeping.add_argument("--save", help="new folder to write the result to, as Parquet")
     return parser

@@ -2,9 +2,11 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, TimestampNTZType
+from pyspark.sql.types import DateType, TimestampNTZType
+
+from instep.functions.columns import column
 
 EPOCH = datetime(1970, 1, 1)
 HOUR = 3_600
@@ -36,8 +38,9 @@ def month_of(time: Column) -> Column:
     return F.date_format(time.cast("date"), "yyyy-MM")
 
 
-def ticks(time: Column, data_type: DataType) -> Column:
-    """A whole number that never falls as ``time`` grows: epoch seconds, or a sequence number itself."""
-    if isinstance(data_type, TimestampNTZType | DateType):
+def ticks(rows: DataFrame, name: str) -> Column:
+    """A whole number that never falls as a column grows: epoch seconds of a time, or a sequence number itself."""
+    time = column(name)
+    if isinstance(rows.select(time).schema[0].dataType, TimestampNTZType | DateType):
         time = time.cast("timestamp_ntz") - moment(EPOCH)
     return time.cast("long")

@@ -1,6 +1,7 @@
 """Checks on feeds, replicas and the reports about them."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,8 @@ from instep.functions.times import whole_seconds_between
 from instep.operators.changes import IS_LIVE, known_keys
 from instep.operators.diff import paired_images
 from instep.operators.frames import first_per_key, literal_rows, union_all
-from instep.operators.joins import HotKeys, lookup
+from instep.operators.joins import lookup
+from instep.operators.skew import per_key
 from instep.operators.timeline import Timeline
 
 REPORT_SERIES = ("catalog_name", "report_name", "nome_schema", "nome_table")
@@ -34,10 +36,6 @@ def lost_change_signs(feed: DataFrame, keys: Sequence[str], compared: Sequence[s
     * row_absent, row_present: a change that needs the row finds none, or an insert finds one.
     * stale_preimage: an update starts from other ``compared`` values than the last change left.
     """
-    # Lone pre-images are no changes, so they get a timeline apart from the others.
-    images = paired_images(feed, keys, compared).withColumn("lone", F.col("after").isNull())
-    left_behind = F.when(~is_type(DELETE), F.col("after"))
-    timeline = Timeline([*keys, "lone"], COMMIT_TIMESTAMP, [COMMIT_VERSION, CHANGE_TYPE])
     lone, had_row, has_before = F.col("lone"), F.col("previous").isNotNull(), F.col("before").isNotNull()
     signs = {
         "no_postimage": lone,
@@ -47,26 +45,47 @@ def lost_change_signs(feed: DataFrame, keys: Sequence[str], compared: Sequence[s
         "stale_preimage": had_row & has_before & (F.col("before") != F.col("previous")),
     }
     finding = F.explode(F.array(*[F.when(applies, sign) for sign, applies in signs.items()]))
+
+    def findings(images: DataFrame, timeline: Timeline) -> DataFrame:
+        changes = paired_images(images, keys, compared).withColumn("lone", F.col("after").isNull())
+        # Lone pre-images are no changes, so they get a timeline apart from the others.
+        return (
+            replace(timeline, keys=[*keys, "lone"])
+            .with_previous(changes, {"previous": F.when(~is_type(DELETE), F.col("after"))})
+            .select(*columns(keys), COMMIT_VERSION, finding.alias("finding"))
+            .filter("finding IS NOT NULL")
+            .distinct()
+        )
+
+    return Timeline(keys, COMMIT_TIMESTAMP, [COMMIT_VERSION, CHANGE_TYPE]).apply(feed, findings)
+
+
+def version_gaps(feed: DataFrame, tenant: str) -> DataFrame:
+    """The runs of commit versions of which a tenant's feed has no row, with the times of the commits around them."""
+    commits = feed.groupBy(tenant, COMMIT_VERSION).agg(F.min(COMMIT_TIMESTAMP).alias("missing_after"))
+    following = {"last_missing": F.col(COMMIT_VERSION) - 1, "missing_before": F.col("missing_after")}
     return (
-        timeline.with_previous(images, {"previous": left_behind})
-        .select(*columns(keys), COMMIT_VERSION, finding.alias("finding"))
-        .filter("finding IS NOT NULL")
-        .distinct()
+        Timeline([tenant], COMMIT_VERSION)
+        .with_next(commits, following)
+        .withColumn("first_missing", F.col(COMMIT_VERSION) + 1)
+        .filter("first_missing <= last_missing")
+        .select(tenant, "first_missing", "last_missing", "missing_after", "missing_before")
     )
 
 
 def ambiguous_matches(feed: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target keys with several changes at their last commit time, which time alone cannot rank."""
-    per_time = (
-        feed.filter(is_change())
-        .groupBy(*columns(keys), COMMIT_TIMESTAMP)
-        .agg(F.count("*").alias("source_rows"), F.count_distinct(COMMIT_VERSION, CHANGE_TYPE).alias("distinct_changes"))
-    )
+
+    def at_last_time(changes: DataFrame) -> DataFrame:
+        per_time = changes.groupBy(*columns(keys), COMMIT_TIMESTAMP).agg(
+            F.count("*").alias("source_rows"), F.count_distinct(COMMIT_VERSION, CHANGE_TYPE).alias("distinct_changes")
+        )
+        return first_per_key(per_time, keys, [f"{COMMIT_TIMESTAMP} DESC"]).drop(COMMIT_TIMESTAMP)
+
     return (
-        first_per_key(per_time, keys, [f"{COMMIT_TIMESTAMP} DESC"])
+        per_key(feed.filter(is_change()), keys, at_last_time)
         .filter("source_rows > 1")
         .join(target, list(keys), "left_semi")
-        .drop(COMMIT_TIMESTAMP)
         .withColumn("conflicting", F.col("distinct_changes") > 1)
     )
 
@@ -135,7 +154,7 @@ def parent_waits(children: DataFrame, child_keys: Sequence[str], parents: DataFr
     needs = pointing.groupBy(columns(dict.fromkeys([*child_keys, *on]))).agg(first_commit.alias("needed_at"))
     arrivals = parents.filter(has_row).groupBy(columns(on)).agg(first_commit.alias("arrived_at"))
     return (
-        lookup(needs, arrivals, on, child_keys, hot=HotKeys.of(pointing, on))
+        lookup(needs, arrivals, on, child_keys, like=pointing)
         .filter("arrived_at IS NULL OR arrived_at > needed_at")
         .groupBy(columns(on))
         .agg(
@@ -156,7 +175,7 @@ def drift_streaks(reports: DataFrame) -> DataFrame:
     agreed_at = F.when(F.col("gap") == 0, F.col("written_at"))
     return (
         Timeline(REPORT_SERIES, "written_at", backward=True)
-        .with_last_known(audits, "healed_at", agreed_at)
+        .apply(audits, lambda series, timeline: timeline.with_last_known(series, "healed_at", agreed_at))
         .filter("gap > 0")
         .groupBy(*REPORT_SERIES, "healed_at")
         .agg(

@@ -20,6 +20,7 @@ from instep.functions.changes import (
 from instep.functions.columns import columns, differ, equal
 from instep.functions.times import moment
 from instep.operators.frames import first_per_key
+from instep.operators.skew import per_key
 
 IS_LIVE = "__is_live"
 PERIOD = "__period"
@@ -60,6 +61,14 @@ def live_rows(feed: DataFrame, keys: Sequence[str], flag: str | None = DELETED_F
     return newest_changes(feed, keys).filter(~is_removal(flag))
 
 
+def compacted(feed: DataFrame, keys: Sequence[str], before: datetime) -> DataFrame:
+    """A shorter feed that describes the same table at every moment from ``before`` on.
+
+    Of the older rows only each key's newest change is left. Deletes stay, for readers that still have the key.
+    """
+    return newest_changes(committed(feed, before=before), keys).unionByName(committed(feed, since=before))
+
+
 def known_keys(feed: DataFrame, keys: Sequence[str], flag: str | None = DELETED_FLAG) -> DataFrame:
     """One row for every key that the feed mentions at all. Where ``IS_LIVE`` holds, it is the live row."""
     require_feed(feed.columns)
@@ -88,9 +97,12 @@ def live_by_period(feed: DataFrame, keys: Sequence[str], period: Column, flag: s
     The row holds from ``PERIOD`` until ``NEXT_PERIOD``, exclusive, or for ever if that is null. Changes
     are reduced to one per period first, so even a hot key's window is no longer than the calendar.
     """
-    closing = newest_changes(feed.withColumn(PERIOD, period), [*keys, PERIOD])
     following = F.lead(PERIOD).over(Window.partitionBy(*columns(keys)).orderBy(PERIOD))
-    return closing.withColumn(NEXT_PERIOD, following).filter(~is_removal(flag))
+
+    def closing_states(changes: DataFrame) -> DataFrame:
+        return newest_changes(changes.withColumn(PERIOD, period), [*keys, PERIOD]).withColumn(NEXT_PERIOD, following)
+
+    return per_key(feed, keys, closing_states).filter(~is_removal(flag))
 
 
 def live_rows_at(

@@ -16,8 +16,9 @@ from instep.functions.changes import (
     is_removal,
     is_type,
 )
-from instep.functions.columns import column, columns, differ, labels_where
+from instep.functions.columns import column, columns, differ, labels_where, quoted
 from instep.operators.changes import committed, live_rows, newest_changes
+from instep.operators.frames import union_labelled
 from instep.operators.merge import Merge, merge_images
 
 
@@ -49,6 +50,28 @@ def row_drift(source: DataFrame, replica: DataFrame, keys: Sequence[str], compar
     )
 
 
+def range_checksums(source: DataFrame, replica: DataFrame, key: str, compared: Sequence[str], width: int) -> DataFrame:
+    """Whether a replica is ``in_step`` with its source in each range of ``width`` values of an integer key.
+
+    ``row_drift`` shuffles both tables whole. This shuffles one checksum per range and input partition, and
+    tells in which ranges a closer look is worth it.
+    """
+    # The hash passes over nulls, so it is told where they are.
+    row_hash = "xxhash64(" + ", ".join(f"{name} IS NULL, {name}" for name in columns([key, *compared])) + ")"
+    range_start = f"{quoted(key)} - pmod({quoted(key)}, {width}) AS range_start"
+    sides = {True: source, False: replica}
+    hashed = {is_source: rows.selectExpr(range_start, f"{row_hash} AS hash") for is_source, rows in sides.items()}
+    return (
+        union_labelled("is_source", hashed)
+        .groupBy("range_start")
+        .agg(
+            F.count_if("is_source").alias("source_rows"),
+            F.count_if(~F.col("is_source")).alias("replica_rows"),
+            (F.bit_xor("hash") == 0).alias("in_step"),
+        )
+    )
+
+
 def net_changes(
     feed: DataFrame,
     keys: Sequence[str],
@@ -87,9 +110,13 @@ def paired_images(feed: DataFrame, keys: Sequence[str], compared: Sequence[str])
     )
 
 
+def _updates(feed: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The ``paired_images`` of the updates that have both of theirs."""
+    return paired_images(feed.filter(is_type(PREIMAGE, POSTIMAGE)), keys, compared).dropna(subset=["before", "after"])
+
+
 def column_changes(feed: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """One row per update and changed column, with the old and the new value as text."""
-    updates = paired_images(feed.filter(is_type(PREIMAGE, POSTIMAGE)), keys, compared)
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -99,7 +126,19 @@ def column_changes(feed: DataFrame, keys: Sequence[str], compared: Sequence[str]
         for name in compared
     ]
     return (
-        updates.dropna(subset=["before", "after"])
+        _updates(feed, keys, compared)
         .select(*columns(keys), COMMIT_VERSION, F.inline(F.array(*cells)), F.col(COMMIT_TIMESTAMP).alias("changed_at"))
         .filter("old_value IS DISTINCT FROM new_value")
     )
+
+
+def column_churn(feed: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """For each column, in how many of the ``updates`` it ``changed``, and in how many it was the only one."""
+    flags = F.array(*[F.expr(differ([name], "before", "after")) for name in compared])
+    updates = _updates(feed, keys, compared).select(flags.alias("flags"))
+    cells = updates.selectExpr("size(array_remove(flags, false)) AS width", "posexplode(flags) AS (place, changed)")
+    return cells.groupBy(F.lit(list(compared))[F.col("place")].alias("column_name")).agg(
+        F.count("*").alias("updates"),
+        F.count_if("changed").alias("changed"),
+        F.count_if(F.expr("changed AND width = 1")).alias("changed_alone"),
+    )

@@ -1,7 +1,6 @@
 """General steps that several operators are built from."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from instep.functions.columns import listed, require_keys
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that sorts first for each key; ``order`` lists the terms of a SQL ORDER BY.
@@ -22,8 +23,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that some lack is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    """Stack one or more frames by column name; a column that some lack is null there."""
+    frames = list(frames)
+    # Spark analyses every union anew, so stacking hundreds of frames one by one would take quadratic time.
+    if half := len(frames) // 2:
+        return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
+    return frames[0]
 
 
 def union_labelled(name: str, frames: Mapping[object, DataFrame]) -> DataFrame:
@@ -43,6 +48,12 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records), schema) if records else no_rows(spark, schema)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of these rows starts out with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def has_rows(rows: DataFrame) -> bool:
+    """Whether a frame has any row. It stops at the first partition with one, where ``isEmpty`` opens them all."""
+    return bool(rows.select().take(1))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of a frame's size is within the session's limit for broadcasting it."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

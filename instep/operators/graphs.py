@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.operators.joins import HotKeys, lookup
+from instep.operators.frames import has_rows
+from instep.operators.joins import lookup
 from instep.sources.storage import Passes, materialize
 
 _STEPS_PER_PASS = 4
@@ -39,14 +40,14 @@ def trace_ancestry(nodes: DataFrame, separator: str | None = None) -> DataFrame:
     walking_before = None
     while True:
         walking = walks.filter("parent IS NOT NULL")
-        hot = HotKeys.of(walking, ["parent"])
+        still_walking = walking.count()
         # Of the walks that can end, at least one does in every pass.
-        if hot.rows in (0, walking_before):
+        if still_walking in (0, walking_before):
             break
         above = walks.select(F.col("node").alias("parent"), F.struct("parent", *start).alias("above"))
-        longer = lookup(walking, above, ["parent"], ["node"], hot=hot).withColumns(joined)
+        longer = lookup(walking, above, ["parent"], ["node"]).withColumns(joined)
         walks = passes.save(walks.filter("parent IS NULL").unionByName(longer.drop("above")))
-        walking_before = hot.rows
+        walking_before = still_walking
     return walks.select("node", *[F.when(F.col("parent").isNull(), F.col(name)).alias(name) for name in start])
 
 
@@ -106,14 +107,14 @@ def dependency_levels(links: DataFrame) -> DataFrame:
     edges = lookup(declared, nodes.toDF("parent"), ["parent"], ["node"], "left_semi").withColumn("rise", F.lit(1))
     # A link of each node to itself carries its level from one step to the next.
     edges = materialize(edges.unionByName(nodes.withColumns({"parent": F.col("node"), "rise": F.lit(0)})))
-    hot, passes = HotKeys.of(edges, ["parent"]), Passes()
+    passes = Passes()
 
     levels, steps = edges.groupBy("node").agg(F.max("rise").alias("level")), 1
     while True:
         for _ in range(_STEPS_PER_PASS):
             known = levels.select(F.col("node").alias("parent"), "level")
             levels = (
-                lookup(edges, known, ["parent"], ["node"], "inner", hot)
+                lookup(edges, known, ["parent"], ["node"], "inner")
                 .groupBy("node")
                 .agg(F.max(F.col("level") + F.col("rise")).alias("level"), F.sum("rise").cast("int").alias("parents"))
             )
@@ -162,4 +163,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that follows a leader takes part in no other link."""
     ends = links.selectExpr("stack(2, node, true, leader, false) AS (node, follows)")
-    return ends.groupBy("node").agg(F.expr("bool_or(follows) AND count(*) > 1 AS tangled")).filter("tangled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(follows) AND count(*) > 1 AS tangled"))
+    return not has_rows(nodes.filter("tangled"))

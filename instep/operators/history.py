@@ -1,16 +1,16 @@
 """Type-2 history: one row per version of a key, valid from ``__START_AT`` up to but excluding ``__END_AT``."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, DELETE, FEED_COLUMNS
+from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, DELETE, FEED_COLUMNS, is_change
 from instep.functions.columns import Expression, column, columns, expression, none_null, require_keys
-from instep.operators.changes import newest_changes, require_feed
-from instep.operators.frames import first_per_key, union_all
-from instep.operators.joins import HotKeys, lookup
+from instep.operators.changes import require_feed
+from instep.operators.frames import first_per_key, has_rows
+from instep.operators.joins import lookup
 from instep.operators.timeline import Timeline, as_of_join
 from instep.sources.storage import materialize
 
@@ -43,40 +43,48 @@ class Versioning:
 
     @property
     def timeline(self) -> Timeline:
-        """The order of each key's events and versions."""
+        """The order of each key's versions."""
         return Timeline(self.keys, START)
 
     def events(self, feed: DataFrame) -> DataFrame:
-        """A feed's rows with only what versions are made from. Works on streams too."""
+        """A feed's changes with only what versions are made from. Works on streams too."""
         require_feed(feed.columns)
-        left_out = {*self.keys, *self.excluded, *FEED_COLUMNS}
-        values = [name for name in feed.columns if name not in left_out] if self.values is None else self.values
-        return feed.select(
+        values = feed.drop(*self.keys, *self.excluded, *FEED_COLUMNS).columns if self.values is None else self.values
+        return feed.filter(is_change()).select(
             *columns([*self.keys, *values]),
             expression(self.sequence_by).alias(START),
             F.coalesce(expression(self.delete_if), F.lit(False)).alias(ENDS_KEY),
             *FEED_COLUMNS,
         )
 
-    def counted(self, events: DataFrame) -> DataFrame:
-        """The one event that counts for each key and effective time."""
-        return newest_changes(events, [*self.keys, START])
+    def versions_of(self, events: DataFrame) -> DataFrame:
+        """The versions that ``events`` make."""
+        return self.timeline.apply(events, lambda part, timeline: _closed(_counted(part, self.keys), timeline))
 
-    def close(self, counted: DataFrame) -> DataFrame:
-        """Turn counted events into versions, each ending at its key's next event."""
-        bounded = self.timeline.with_next(counted.drop(*FEED_COLUMNS), {END: F.col(START)})
-        return bounded.filter(~F.col(ENDS_KEY)).drop(ENDS_KEY)
+
+def _counted(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The one event that counts for each key and effective time."""
+    return first_per_key(events, [*keys, START], [f"{rank} DESC" for rank in FEED_COLUMNS]).drop(*FEED_COLUMNS)
+
+
+def _closed(counted: DataFrame, timeline: Timeline) -> DataFrame:
+    """Counted events as versions, each ending at its key's next event."""
+    return timeline.with_next(counted, {END: F.col(START)}).filter(f"NOT {ENDS_KEY}").drop(ENDS_KEY)
 
 
 def versions(feed: DataFrame, rule: Versioning) -> DataFrame:
     """The whole history of a feed. Every change starts a version, even if it alters no value."""
-    return rule.close(rule.counted(rule.events(feed)))
+    return rule.versions_of(rule.events(feed))
 
 
 def numbered_versions(feed: DataFrame, rule: Versioning) -> DataFrame:
     """``versions`` with ``version_no``, from 1 for each key, and ``is_current``."""
-    numbered = rule.timeline.with_running_sum(versions(feed, rule), "version_no", F.lit(1))
-    return numbered.withColumns({"version_no": F.col("version_no").cast("int"), "is_current": F.col(END).isNull()})
+
+    def numbered(events: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_position(_closed(_counted(events, rule.keys), timeline), "version_no")
+
+    history = rule.timeline.apply(rule.events(feed), numbered)
+    return history.withColumns({"version_no": F.col("version_no").cast("int"), "is_current": F.col(END).isNull()})
 
 
 def tracked_versions(feed: DataFrame, rule: Versioning, tracked: Sequence[str]) -> DataFrame:
@@ -84,27 +92,34 @@ def tracked_versions(feed: DataFrame, rule: Versioning, tracked: Sequence[str])
 
     The rule's other values keep no history: all versions of a key show the latest ones.
     """
-    counted = rule.counted(rule.events(feed)).drop(*FEED_COLUMNS)
-    untracked = [name for name in counted.columns if name not in {*rule.keys, *tracked, START, ENDS_KEY}]
-    states = counted.drop(*untracked).withColumn("__state", F.when(~F.col(ENDS_KEY), F.struct(columns(tracked))))
-    compared = rule.timeline.with_previous(states, {"__before": F.col("__state")})
-    history = rule.close(compared.filter("__state IS DISTINCT FROM __before").drop("__state", "__before"))
-    if not untracked:
-        return history
-    latest = first_per_key(counted.filter(~F.col(ENDS_KEY)), rule.keys, [f"{START} DESC"])
-    latest = latest.select(columns([*rule.keys, *untracked]))
-    overwritten = lookup(history, latest, rule.keys, [START], hot=HotKeys.of(feed, rule.keys))
-    return overwritten.select(columns([*rule.keys, *tracked, *untracked, START, END]))
+    events = rule.events(feed)
+    untracked = events.drop(*rule.keys, *tracked, START, ENDS_KEY, *FEED_COLUMNS).columns
+    state, others = (F.when(~F.col(ENDS_KEY), F.struct(columns(names))) for names in (tracked, untracked))
+
+    def collapsed(part: DataFrame, timeline: Timeline) -> DataFrame:
+        counted = _counted(part, rule.keys).withColumn("__state", state)
+        counted = replace(timeline, backward=True).with_first_known(counted, "__latest", others)
+        compared = timeline.with_previous(counted, {"__before": F.col("__state")})
+        return _closed(compared.filter("__state IS DISTINCT FROM __before"), timeline)
+
+    history = rule.timeline.apply(events, collapsed)
+    return history.select(*columns([*rule.keys, *tracked]), *columns(untracked, "__latest"), START, END)
 
 
 def with_version_at(
-    facts: DataFrame, fact_keys: Sequence[str], time: str, feed: DataFrame, rule: Versioning
+    facts: DataFrame,
+    fact_keys: Sequence[str],
+    time: str,
+    feed: DataFrame,
+    rule: Versioning,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each fact the start and the values of the version that held at its ``time``; nulls if none did."""
-    counted = rule.counted(rule.events(feed)).drop(*FEED_COLUMNS)
-    found = as_of_join(materialize(facts), counted, rule.keys, time, START, fact_keys)
-    added = [name for name in counted.columns if name not in {*rule.keys, ENDS_KEY}]
-    held = [F.when(~F.col(ENDS_KEY), column(name)).alias(name) for name in added]
+    """Give each fact the start and the values of the version that held at its ``time``; nulls if none did.
+
+    ``like`` is as for ``lookup``.
+    """
+    found = as_of_join(facts, time, rule.events(feed), Timeline(rule.keys, START, FEED_COLUMNS), fact_keys, like)
+    held = [F.when(~F.col(ENDS_KEY), column(name)).alias(name) for name in found.drop(*facts.columns, ENDS_KEY).columns]
     return found.select(*columns(facts.columns), *held)
 
 
@@ -116,32 +131,29 @@ def overlap_join(children: DataFrame, child_keys: Sequence[str], parents: DataFr
     only the blocks from the one in force at its start to the one in force at its end.
     """
     version = [*child_keys, START]
-    forever = F.lit("9999-12-31").cast(children.schema[END].dataType)
-    linked = materialize(children.filter(none_null(on)).withColumn("__until", F.coalesce(END, forever)))
-    moments = linked.select(*columns(on), F.explode(F.array(START, "__until")).alias(START)).distinct()
-    parent_blocks, block_at = _blocks(parents, moments, on)
-
-    spans = lookup(linked, block_at.toDF(*on, START, "__first"), [*on, START], version)
-    hot_ends = HotKeys.of(linked, [*on, "__until"])
-    spans = lookup(spans, block_at.toDF(*on, "__until", "__last"), [*on, "__until"], version, hot=hot_ends)
-    candidates = materialize(spans).selectExpr("*", "explode(sequence(__first, __last)) AS __block")
-
-    overlaps = lookup(candidates, parent_blocks, [*on, "__block"], version, "inner").select(
-        *columns(name for name in children.columns if name not in (START, END)),
-        *columns((name for name in parents.columns if name not in (*on, START, END)), "__parent"),
+    numbered = Timeline(on, START).apply(parents, lambda part, timeline: timeline.with_position(part, "__no"))
+    blocks = materialize(numbered.withColumn("__block", F.expr(f"__no DIV {VERSIONS_PER_BLOCK}")))
+    openings = blocks.filter(f"__no = __block * {VERSIONS_PER_BLOCK}").select(*columns(on), START, "__block")
+    candidates = _once_per_block(children.filter(none_null(on)), version, openings, on)
+
+    values = parents.drop(*on, START, END).columns
+    packed = blocks.select(*columns(on), "__block", F.struct(*columns(values), START, END).alias("__parent"))
+    overlaps = lookup(candidates, packed, [*on, "__block"], version, "inner").select(
+        *columns(children.drop(START, END).columns),
+        *columns(values, "__parent"),
         F.greatest(START, f"__parent.{START}").alias(START),
         F.least(END, f"__parent.{END}").alias(END),
     )
     return overlaps.filter(f"{END} IS NULL OR {START} < {END}")
 
 
-def _blocks(history: DataFrame, moments: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Each version of a history with the number of its block, and each moment with the block then in force."""
-    packed = history.select(*columns(keys), START, F.struct(columns(history.drop(*keys).columns)).alias("__parent"))
-    line = union_all([packed, moments]).withColumn("__is_moment", F.col("__parent").isNull())
-    counted = Timeline(keys, START, ["__is_moment"]).with_running_sum(line, "__begun", F.expr("int(NOT __is_moment)"))
-    line = materialize(counted.withColumn("__block", F.expr(f"__begun DIV {VERSIONS_PER_BLOCK}")))
-    return (
-        line.filter("NOT __is_moment").select(*columns(keys), "__block", "__parent"),
-        line.filter("__is_moment").select(*columns(keys), START, "__block"),
-    )
+def _once_per_block(children: DataFrame, version: Sequence[str], openings: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Repeat child versions for each ``__block`` they reach. ``openings`` says when blocks after block 0 start."""
+    if not has_rows(openings):
+        return children.withColumn("__block", F.lit(0).cast("long"))
+    forever = F.lit("9999-12-31").cast(children.schema[END].dataType)
+    spans = materialize(children.withColumn("__until", F.coalesce(END, forever)))
+    for time, block in ((START, "__from_block"), ("__until", "__to_block")):
+        found = as_of_join(spans, time, openings.toDF(*on, "__opened", block), Timeline(on, "__opened"), version)
+        spans = materialize(found.drop("__opened").fillna({block: 0}))
+    return spans.selectExpr("*", "explode(sequence(__from_block, __to_block)) AS __block")

@@ -4,81 +4,44 @@ Adaptive execution only splits a skewed partition when both sides of the join co
 shuffle. A parent side that was just reduced to one row per key does not, so hot keys are salted here.
 """
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.columns import columns, listed
-from instep.operators.frames import shuffle_partitions
+from instep.functions.columns import columns, quoted
+from instep.operators.frames import Transform, is_small
+from instep.operators.skew import HotKeys, fingerprint
 
 LANE = "__lane"
 
-# A key with fewer rows cannot hold up a task, whatever its share.
-MIN_HOT_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
-LANES_PER_PARTITION = 8
-
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_BYTES = 128 << 20
 BROADCAST_BYTES_PER_ROW = 48
 
 
-def _fingerprint(keys: Sequence[str]) -> str:
-    return f"xxhash64({listed(keys)})"
-
-
-def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+def _types(rows: DataFrame, keys: Sequence[str]) -> list[str | None]:
     types = {name.lower(): data_type for name, data_type in rows.dtypes}
     return [types.get(key.lower()) for key in keys]
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys that hold too many rows for one task, and over how many lanes to spread each.
-
-    It only steers where rows go. A join gives the same rows whichever keys are listed.
-    """
-
-    lanes: Mapping[int, int]
-    rows: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Measure them with a fixed-size sketch, in one pass over the key columns."""
-        sketch = f"approx_top_k({_fingerprint(keys)}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"
-        frequent, count = rows.selectExpr(sketch, "count(*)").first()
-        all_lanes = LANES_PER_PARTITION * shuffle_partitions(rows)
-        shares = {key: math.ceil(all_lanes * seen / count) for key, seen in frequent if seen >= MIN_HOT_ROWS}
-        return cls({key: lanes for key, lanes in shares.items() if lanes > 1}, count)
-
-    def lane_count(self, keys: Sequence[str]) -> Column:
-        """The number of lanes of a row's key: 1 unless it is hot."""
-        key = _fingerprint(keys)
-        listed = ", ".join(f"{hot}L" for hot in self.lanes)
-        widths = ", ".join(f"{hot}L, {lanes}" for hot, lanes in self.lanes.items())
-        return F.expr(f"IF({key} IN ({listed}), map({widths})[{key}], 1)")
-
-
 def salted(
-    rows: DataFrame, parents: DataFrame, on: Sequence[str], spread_by: Sequence[str], hot: HotKeys | None = None
+    rows: DataFrame, parents: DataFrame, on: Sequence[str], spread_by: Sequence[str], like: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of a many-to-one join and the columns to join them on.
+    """Both sides of a many-to-one join and the columns to join them on; see ``lookup``.
 
     Rows of a hot key are dealt into lanes by a hash of ``spread_by``, which a retried task repeats
     exactly, and only that key's parent is copied to each lane.
     """
-    # Keys of different types hash differently, so the two sides would disagree on what is hot.
-    if _types(rows, on) != _types(parents, on):
+    # Spark broadcasts small parents, so nothing is shuffled. Keys of different types hash differently,
+    # so the two sides would disagree on what is hot.
+    if is_small(parents) or _types(rows, on) != _types(parents, on):
         return rows, parents, list(on)
-    hot = hot or HotKeys.of(rows, on)
-    if not hot.lanes:
+    hot = HotKeys.of(rows if like is None else like, on)
+    if not hot:
         return rows, parents, list(on)
-    lanes = hot.lane_count(on)
     return (
-        rows.withColumn(LANE, F.pmod(F.xxhash64(*columns(spread_by)), lanes).cast("int")),
-        parents.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1))),
+        rows.withColumn(LANE, F.pmod(F.expr(fingerprint(spread_by)), hot.lanes).cast("int")),
+        parents.withColumn(LANE, F.explode(F.sequence(F.lit(0), hot.lanes - 1))),
         [*on, LANE],
     )
 
@@ -89,26 +52,36 @@ def lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    hot: HotKeys | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to parents that have one row, or a few, per key. ``how`` is left, inner, semi or anti.
+    """Join rows to parents that have one row, or a few, per key.
 
-    ``spread_by`` names columns that tell the rows of one key apart. Hot keys are measured on ``rows``
-    unless ``hot`` brings them from something cheaper to read, such as the feed the rows come from.
+    Args:
+        spread_by: Columns that tell the rows of one key apart, such as their own key.
+        how: left, inner, left_semi or left_anti.
+        like: A frame with the same hot keys that is cheaper to read, such as the feed the rows come from.
     """
-    rows, parents, on = salted(rows, parents, on, spread_by, hot)
+    rows, parents, on = salted(rows, parents, on, spread_by, like)
     return rows.join(parents, on, how).drop(LANE)
 
 
-def key_filter(rows: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def key_filter(rows: DataFrame, on: Sequence[str]) -> Transform:
     """A step that drops, without a shuffle, what cannot join to ``rows`` from a much larger frame.
 
-    The keys of ``rows`` are measured first. If they are too many to broadcast the step drops nothing,
-    and the join that follows shuffles both sides.
+    The range of each integer key goes to the Parquet scan, which skips what lies outside it. The keys
+    themselves are broadcast if their measured size allows; otherwise the join that follows sorts them out.
     """
     keys = rows.select(columns(on))
-    widths = [f"zeroifnull(octet_length(string({key})))" for key in columns(on)]
-    size = keys.selectExpr(f"sum({BROADCAST_BYTES_PER_ROW}L + {' + '.join(widths)})").first()[0] or 0
-    if size > MAX_BROADCAST_BYTES:
-        return lambda large: large
-    return lambda large: large.join(F.broadcast(keys), list(on), "left_semi")
+    integers = [quoted(key) for key, kind in zip(on, _types(rows, on), strict=True) if kind in ("int", "bigint")]
+    widths = " + ".join(f"zeroifnull(octet_length(string({key})))" for key in columns(on))
+    size, *ranges = keys.selectExpr(
+        f"zeroifnull(sum({BROADCAST_BYTES_PER_ROW}L + {widths}))",
+        *[f"array(zeroifnull(min({key})), zeroifnull(max({key})))" for key in integers],
+    ).first()
+
+    def narrow(large: DataFrame) -> DataFrame:
+        for key, (least, greatest) in zip(integers, ranges, strict=True):
+            large = large.filter(f"{key} BETWEEN {least} AND {greatest}")
+        return large.join(F.broadcast(keys), list(on), "left_semi") if size <= MAX_BROADCAST_BYTES else large
+
+    return narrow

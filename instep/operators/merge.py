@@ -7,7 +7,7 @@ values are cast to the target's types, and assigned columns that the target lack
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -95,6 +95,10 @@ class Merge:
         """``on`` as a condition."""
         return f"({self.on})" if isinstance(self.on, str) else equal(self.on, "t", "s")
 
+    def for_source_keyed_by(self, keys: Sequence[str]) -> "Merge":
+        """This merge for a source with one row per ``keys``, with ``unique_source`` set if that follows."""
+        return replace(self, unique_source=True) if set(keys) <= set(self.match_columns) else self
+
     def assignments(self, source_columns: Sequence[str]) -> dict[str, str]:
         """``assign`` spelled out for a source with these columns."""
         if isinstance(self.assign, Mapping):
@@ -107,6 +111,11 @@ def copied(*names: str) -> dict[str, str]:
     return {name: quoted(name, "s") for name in names}
 
 
+def added(*names: str) -> dict[str, str]:
+    """Assignments that add the source's values of these columns to the target's."""
+    return {name: f"zeroifnull({quoted(name, 't')}) + {quoted(name, 's')}" for name in names}
+
+
 def merge(
     target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str], outcome: str | None = None
 ) -> DataFrame:
@@ -177,8 +186,9 @@ def _decide(
 ) -> tuple[DataFrame, list[_Field]]:
     """Pair target rows with source rows and settle each pair's ``__outcome``."""
     marks = ["true AS __in_source"]
-    if spec.match_columns and not spec.unique_source:
-        # Numbering copies by the join's own columns costs no extra shuffle.
+    # Numbering copies by the join's own columns costs no extra shuffle, but inserts are copies only by their key.
+    copies_match_alike = set(spec.match_columns) == set(keys) if spec.clauses.insert else spec.match_columns
+    if copies_match_alike and not spec.unique_source:
         marks.append(_copy_number(columns(spec.match_columns)))
     if spec.clauses.insert:
         how = "full" if whole_target else "right"

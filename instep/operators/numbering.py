@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from instep.functions.columns import columns, listed, quoted
-from instep.operators.frames import shuffle_partitions
-from instep.operators.joins import LANES_PER_PARTITION
+from instep.operators.skew import fingerprint, lanes_available
 from instep.sources.storage import materialize
 
 _RANGE, _POSITION, _SHIFT = "__range", "__position", "__shift"
 
 
-def with_unused_numbers(rows: DataFrame, name: str, keys: Sequence[str], is_new: str, above: int) -> DataFrame:
-    """Set the column ``name`` to a distinct number greater than ``above`` in each row where ``is_new`` holds.
+def with_unused_numbers(rows: DataFrame, name: str, keys: Sequence[str], above: int) -> DataFrame:
+    """Fill every null in the column ``name`` with a distinct number greater than ``above``.
 
     Rows are hashed into lanes by their unique ``keys``, and each of n lanes hands out every n-th number.
     That leaves small gaps but needs no coordination, and a task that runs again repeats its numbers.
     """
-    lanes = LANES_PER_PARTITION * shuffle_partitions(rows)
-    lane = f"pmod(xxhash64({listed(keys)}), {lanes})"
-    turn = f"row_number() OVER (PARTITION BY {lane}, {is_new} ORDER BY {listed(keys)}) - 1L"
-    return rows.withColumn(name, F.expr(f"IF({is_new}, {above + 1}L + ({turn}) * {lanes} + {lane}, {quoted(name)})"))
+    lanes, number = lanes_available(rows), quoted(name)
+    lane = f"pmod({fingerprint(keys)}, {lanes})"
+    turn = f"row_number() OVER (PARTITION BY {lane}, {number} IS NULL ORDER BY {listed(keys)}) - 1L"
+    return rows.withColumn(name, F.expr(f"coalesce({number}, {above + 1}L + ({turn}) * {lanes} + {lane})"))
 
 
 def with_dense_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Ordered calculations over a key's history that never put the whole history in one task.
+"""Ordered calculations over a key's history that never put a long history in one task.
 
-A plain window sorts all rows of a key together, which stalls on a key that changes all the time. Here a
-history is cut into slices of time. Each slice is handled alone, and only the rows at its edges meet the
-key's other slices. No window is larger than one slice of one key, or two rows per slice.
+A plain window sorts all rows of a key together, which stalls on a key that changes all the time. Here
+such a history is cut into slices of time. Each slice is handled alone, and only the rows at its edges
+meet the key's other slices. No window is larger than one slice of one key, or two rows per slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,9 +15,10 @@ from instep.functions.columns import column, columns, none_null
 from instep.functions.times import HOUR, ticks
 from instep.operators.frames import union_all
 from instep.operators.joins import lookup
+from instep.operators.skew import HotKeys, per_key
 
 _SLICE, _FIRST, _LAST, _EARLIER = "__slice", "__first", "__last", "__earlier"
-_AT, _IS_PROBE, _EVENT = "__at", "__is_probe", "__event"
+_AT, _IS_PROBE, _TIE, _EVENT = "__at", "__is_probe", "__tie", "__event"
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class Timeline:
     """The order of each key's rows: by ``time``, then by ``ties``, which together must be unique.
 
     ``time`` is a timestamp, a date or a sequence number, and ``slice_width`` is in seconds or in that
-    number's units. With ``backward`` time runs from late to early.
+    number's units. With ``backward`` time runs from late to early. A null time comes first either way.
     """
 
     keys: Sequence[str]
@@ -34,6 +35,18 @@ class Timeline:
     backward: bool = False
     slice_width: int = HOUR
 
+    def apply(self, rows: DataFrame, work: Callable[[DataFrame, "Timeline"], DataFrame]) -> DataFrame:
+        """Run ``work``, which treats each key on its own, with a timeline that slices only the hot keys.
+
+        All other keys then take a single shuffle, however many steps the work has.
+        """
+        return per_key(rows, self.keys, lambda hot: work(hot, self), lambda rest: work(rest, self.unsliced))
+
+    @property
+    def unsliced(self) -> "Timeline":
+        """The same order by plain windows, for keys that are known to be short."""
+        return _Unsliced(self.keys, self.time, self.ties, self.backward)
+
     def with_previous(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add the named values of the key's previous row; null on its first."""
         return self._with_neighbour(rows, values, F.lag, _FIRST)
@@ -42,9 +55,13 @@ class Timeline:
         """Add the named values of the key's next row; null on its last."""
         return self._with_neighbour(rows, values, F.lead, _LAST)
 
-    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of a non-null value over the key's rows up to and including this one."""
-        return self._accumulate(rows, name, value, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own)
+    def with_position(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's number among the rows of its key, from 1."""
+        return self._accumulate(rows, name, F.lit(1), F.sum, lambda earlier, own: F.zeroifnull(earlier) + own)
+
+    def with_first_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the first non-null value among the key's rows up to and including this one."""
+        return self._accumulate(rows, name, value, lambda known: F.first(known, True), F.coalesce)
 
     def with_last_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null value among the key's rows up to and including this one."""
@@ -52,15 +69,13 @@ class Timeline:
             rows, name, value, lambda known: F.last(known, True), lambda earlier, own: F.coalesce(own, earlier)
         )
 
-    def _window(self, part: Column) -> WindowSpec:
+    def _window(self, *parts: Column) -> WindowSpec:
         time = column(self.time)
-        order = [time.desc() if self.backward else time, *columns(self.ties)]
-        return Window.partitionBy(*columns(self.keys), part).orderBy(*order)
+        order = [time.desc_nulls_first() if self.backward else time, *columns(self.ties)]
+        return Window.partitionBy(*columns(self.keys), *parts).orderBy(*order)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        time = column(self.time)
-        time_type = rows.select(time).schema[0].dataType
-        return rows.withColumn(_SLICE, F.floor(ticks(time, time_type) / self.slice_width))
+        return rows.withColumn(_SLICE, F.floor(ticks(rows, self.time) / self.slice_width))
 
     def _with_neighbour(self, rows: DataFrame, values: Mapping[str, Column], shift: Callable, edge: str) -> DataFrame:
         in_slice = self._window(F.col(_SLICE))
@@ -92,37 +107,49 @@ class Timeline:
         )
 
 
+class _Unsliced(Timeline):
+    def _with_neighbour(self, rows: DataFrame, values: Mapping[str, Column], shift: Callable, edge: str) -> DataFrame:
+        in_order = self._window()
+        return rows.withColumns({name: shift(value).over(in_order) for name, value in values.items()})
+
+    def _accumulate(self, rows: DataFrame, name: str, value: Column, fold: Callable, combine: Callable) -> DataFrame:
+        return rows.withColumn(name, fold(value).over(self._window().rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def as_of_join(
     rows: DataFrame,
-    events: DataFrame,
-    on: Sequence[str],
     row_time: str,
-    event_time: str,
+    events: DataFrame,
+    order: Timeline,
     spread_by: Sequence[str],
-    forward: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each row the columns of its key's last event at or before its time; nulls if there is none.
+    """Give each row the time and values of its key's last event at or before ``row_time``; nulls if there is none.
 
-    With ``forward`` it is the first event at or after that time. Events must be unique per key and time.
-    The distinct times asked for are sorted in among the events, so the work is the sum of the two sides
-    and never their product. ``rows`` is read more than once and should be cheap to read.
+    ``order`` is that of the events, and its keys are the columns to join on. If it runs backward, a row gets
+    the first event at or after its time. Rows are sorted in among the events, so the work is the sum of the
+    two sides and never their product. ``spread_by`` and ``like`` are as for ``lookup``.
     """
-    values = [name for name in events.columns if name not in on]
-    probes = (
-        rows.filter(none_null([*on, row_time]))
-        .select(*columns(on), column(row_time).alias(_AT), F.lit(True).alias(_IS_PROBE))
-        .distinct()
-    )
-    marks = events.select(
+    on = order.keys
+    mixed = Timeline(on, _AT, [_IS_PROBE, _TIE], order.backward, order.slice_width)
+    marks = events.filter(none_null([*on, order.time])).select(
         *columns(on),
-        column(event_time).alias(_AT),
+        column(order.time).alias(_AT),
         F.lit(False).alias(_IS_PROBE),
-        F.struct(columns(values)).alias(_EVENT),
-    )
-    found = (
-        Timeline(on, _AT, [_IS_PROBE], backward=forward)
-        .with_last_known(union_all([marks, probes]), _EVENT, F.col(_EVENT))
-        .filter(F.col(_IS_PROBE) & F.col(_EVENT).isNotNull())
-        .select(*columns(on), F.col(_AT).alias(row_time), f"{_EVENT}.*")
+        F.struct(columns(order.ties)).alias(_TIE),
+        F.struct(columns(events.drop(*on, *order.ties).columns)).alias(_EVENT),
     )
-    return lookup(rows, found, [*on, row_time], spread_by)
+
+    def answered(asking: DataFrame, known: DataFrame, timeline: Timeline) -> DataFrame:
+        probes = asking.withColumns({_AT: column(row_time), _IS_PROBE: F.lit(True)})
+        line = timeline.with_last_known(union_all([probes, known]), _EVENT, F.col(_EVENT))
+        return line.filter(_IS_PROBE).select(*columns(asking.columns), f"{_EVENT}.*")
+
+    hot = HotKeys.of(union_all(side.select(columns(on)) for side in (rows if like is None else like, events)), on)
+    if not hot:
+        return answered(rows, marks, mixed.unsliced)
+    (rows, hot_rows), (marks, hot_marks) = hot.split(rows), hot.split(marks)
+    # Rows that share a time would share a slice too, so a hot key asks once for each distinct time.
+    moments = hot_rows.select(columns([*on, row_time])).distinct()
+    found = answered(moments, hot_marks.dropDuplicates([*on, _AT, _TIE]), mixed)
+    return answered(rows, marks, mixed.unsliced).unionByName(lookup(hot_rows, found, [*on, row_time], spread_by))

@@ -1,6 +1,6 @@
 """What a feed says about a table over time: daily stocks, moves between states and normal volumes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from instep.functions.changes import (
     commit_day,
     is_change,
 )
-from instep.functions.columns import column, columns, total
+from instep.functions.columns import Expression, column, columns, expression, total
 from instep.functions.times import HOUR, seconds_between
 from instep.operators.changes import NEXT_PERIOD, PERIOD, live_by_period
 from instep.operators.timeline import Timeline
@@ -53,13 +53,17 @@ def daily_balances(
 
 def state_moves(feed: DataFrame, keys: Sequence[str], state: Column) -> DataFrame:
     """For each pair of states: the ``moves`` between them, the distinct ``movers``, and the mean stay before."""
-    timeline = Timeline(keys, COMMIT_TIMESTAMP, [COMMIT_VERSION, CHANGE_TYPE])
-    changes = feed.filter(is_change()).select(*columns(keys), *FEED_COLUMNS, state.alias("from_state")).distinct()
-    compared = timeline.with_previous(changes, {"before": F.col("from_state")})
-    stays = compared.filter("before IS DISTINCT FROM from_state")
+
+    def stays(changes: DataFrame, timeline: Timeline) -> DataFrame:
+        compared = timeline.with_previous(changes.distinct(), {"before": F.col("from_state")})
+        entered = compared.filter("before IS DISTINCT FROM from_state")
+        return timeline.with_next(entered, {"to_state": F.col("from_state"), "left_at": F.col(COMMIT_TIMESTAMP)})
+
+    states = feed.filter(is_change()).select(*columns(keys), *FEED_COLUMNS, state.alias("from_state"))
     stayed = seconds_between(F.col(COMMIT_TIMESTAMP), F.col("left_at"))
     return (
-        timeline.with_next(stays, {"to_state": F.col("from_state"), "left_at": F.col(COMMIT_TIMESTAMP)})
+        Timeline(keys, COMMIT_TIMESTAMP, [COMMIT_VERSION, CHANGE_TYPE])
+        .apply(states, stays)
         .filter("left_at IS NOT NULL")
         .groupBy("from_state", "to_state")
         .agg(
@@ -70,6 +74,12 @@ def state_moves(feed: DataFrame, keys: Sequence[str], state: Column) -> DataFram
     )
 
 
+def milestones(feed: DataFrame, keys: Sequence[str], reached: Mapping[str, Expression]) -> DataFrame:
+    """One row per key with, for each named condition, the commit time of the first change that met it."""
+    firsts = [F.min(F.when(expression(test), F.col(COMMIT_TIMESTAMP))).alias(name) for name, test in reached.items()]
+    return feed.filter(is_change()).groupBy(columns(keys)).agg(*firsts)
+
+
 def daily_changes(feed: DataFrame, keys: Sequence[str], tenant: str) -> DataFrame:
     """Each tenant's distinct ``changes`` per ``commit_date``, with zeros for the quiet days in between."""
     identity = columns(dict.fromkeys([tenant, *keys, COMMIT_VERSION, CHANGE_TYPE]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from instep.errors import MissingTable
 from instep.functions.times import moment
-from instep.operators.frames import union_all
+from instep.operators.frames import has_rows, union_all
 from instep.operators.joins import lookup
 from instep.sources.catalogs import Catalog
 from instep.sources.tables import Table
@@ -40,7 +40,7 @@ def collect_reports(reports: DataFrame, catalogs: Sequence[str], at: datetime, h
     already in the history is not appended again.
     """
     history.ensure(Declaration(HISTORY_COLUMNS.format(count=reports.schema["qtd_raw"].dataType.simpleString())))
-    if not history.read().filter(F.col("data") == moment(at)).isEmpty():
+    if has_rows(history.read().filter(F.col("data") == moment(at))):
         return history
 
     written = reports.filter(F.col("catalog_name").isin(*catalogs) & (F.col("written_at") < moment(at)))

@@ -20,6 +20,11 @@ class Period(NamedTuple):
     since: datetime | None
     before: datetime | None
 
+    @property
+    def batch(self) -> Batch:
+        """Marks a write of the period, so that a backfill that is run again skips it."""
+        return Batch("period", self.number)
+
     def of(self, feed: DataFrame) -> DataFrame:
         """The rows of a feed that fall in the period."""
         return committed(feed, self.since, self.before)

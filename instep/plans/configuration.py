@@ -2,6 +2,7 @@
 
 ``job`` names one of ``JOBS``. The other settings are that job's attributes, with paths in place of tables
 and SQL text in place of columns. ``${name}`` in any text is filled in from the caller's variables.
+``source`` is the path of a keyed table or of Parquet input, or a catalog's ``table`` with reader ``options``.
 """
 
 import re
@@ -13,14 +14,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from instep.errors import ConfigurationError
+from instep.operators.frames import Transform
 from instep.operators.history import Versioning
 from instep.operators.merge import Merge
 from instep.plans.staging import StagedJoin
-from instep.sources.feeds import Source
+from instep.sources.feeds import NamedSource, Source
 from instep.sources.tables import KeyedTable
 from instep.sources.versions import Declaration
 from instep.streaming.dimensions import DimensionStream
-from instep.streaming.enrichment import LookupStep, SqlStep, Transform, in_sequence
+from instep.streaming.enrichment import LookupStep, SqlStep, in_sequence
 from instep.streaming.silver import Cascade, ImageStage, ImageStream, SilverStream
 
 JOBS = {
@@ -65,9 +67,14 @@ def _filled(setting: Any, variables: Mapping[str, str]) -> Any:
 
 
 def _source(spark: SparkSession, settings: dict[str, Any]) -> Source:
-    """The feed of the keyed table or the Parquet input in ``source``; takes out the settings that narrow it."""
-    table = KeyedTable(spark, settings["source"])
-    source = table.feed() if table.exists() else Source(spark, table.path)
+    """The input that ``source`` describes; takes out the settings that narrow it."""
+    given = settings["source"]
+    if isinstance(given, Mapping):
+        source = NamedSource(spark, given["table"], options=given.get("options", {}))
+    elif (table := KeyedTable(spark, given)).exists():
+        source = table.feed()
+    else:
+        source = Source(spark, given)
     if "first_version" in settings:
         source = source.from_version(settings.pop("first_version"))
     return source.select(*settings.pop("select")) if "select" in settings else source

@@ -18,6 +18,8 @@ def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], jobs: int = PARALLEL_JOBS
 ) -> list[Result]:
     """Apply ``work`` to every item. If some fail, the others still finish before the first error is raised."""
-    with ThreadPoolExecutor(jobs) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    # Each thread takes its own copy of the caller's job group, tags and scheduler pool.
+    inherit = [inheritable_thread_target(spark)(lambda: None) for _ in range(jobs)]
+    with ThreadPoolExecutor(jobs, initializer=lambda: inherit.pop()()) as pool:
+        futures = [pool.submit(work, item) for item in items]
     return [future.result() for future in futures]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from instep.functions.changes import COMMIT_VERSION, is_clear
 from instep.operators.dictionary import CONNECTOR_TABLES, SURROGATE_SUFFIX, listed_tables, readiness, with_keys
-from instep.operators.frames import literal_rows
+from instep.operators.frames import literal_rows, union_all
 from instep.plans.parallel import PARALLEL_JOBS, in_parallel
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
 from instep.sources.storage import safe_name
+from instep.sources.tables import KeyedTable
 from instep.streaming.replica import Connector, Replica
 
 logger = logging.getLogger(__name__)
@@ -101,14 +102,18 @@ class Replication:
         target = self.bronze.table(schema, name)
         replica = Replica(target, table.primary, table.foreign, surrogate, connector=self.connector)
         replica.follow(raw, "/".join([self.checkpoints, *map(safe_name, (self.raw.name, schema, name))]))
-        return _ReportLine(
-            schema,
-            name,
-            qtd_raw=raw.rows(table.primary).filter(is_clear(self.connector.deleted)).count(),
-            qtd_bronze=target.read().count(),
-            replicated=True,
-            last_version=raw.source.read().agg(F.max(COMMIT_VERSION)).first()[0] if raw.source.is_feed else None,
-        )
+        return _ReportLine(schema, name, replicated=True, **self._counts(raw, target, table.primary).asDict())
+
+    def _counts(self, raw: RawTable, target: KeyedTable, keys: Sequence[str]) -> Row:
+        """A table's figures for the report, from one query so that its scans run side by side."""
+        version = COMMIT_VERSION if raw.source.is_feed else "bigint(NULL)"
+        parts = [
+            raw.rows(keys).filter(is_clear(self.connector.deleted)).selectExpr("true AS in_raw"),
+            target.read().selectExpr("true AS in_bronze"),
+            raw.source.read().selectExpr(f"{version} AS version"),
+        ]
+        figures = "count(in_raw) AS qtd_raw", "count(in_bronze) AS qtd_bronze", "max(version) AS last_version"
+        return union_all(parts).selectExpr(*figures).first()
 
     def _report(self, name: str, lines: Sequence[_ReportLine]) -> DataFrame:
         return self.bronze.write_report(name, literal_rows(self.bronze.spark, lines, _REPORT_COLUMNS))

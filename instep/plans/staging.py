@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from instep.functions.changes import DELETE, OPERATION
 from instep.functions.columns import column
+from instep.operators.frames import Transform
 from instep.operators.merge import Merge
 from instep.sources.storage import cached
 from instep.sources.tables import KeyedTable, Table
 from instep.sources.versions import Declaration
-from instep.streaming.enrichment import Transform
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from instep.errors import ConfigurationError
 from instep.functions.changes import DELETED_FLAG, SOURCE, is_clear
-from instep.operators.changes import newest_changes
 from instep.operators.dictionary import SURROGATE_SUFFIX, sources_of, table_keys
 from instep.operators.frames import literal_rows, union_all, union_labelled
 from instep.plans.parallel import PARALLEL_JOBS, in_parallel
@@ -77,7 +76,7 @@ class UnifiedTable:
                     stage.clear()
 
         def stage_changes(name: str, changes: DataFrame, batch: Batch) -> None:
-            stages[name].append(newest_changes(changes, self.source_keys), batch)
+            stages[name].append(changes, batch)
 
         def purge(name: str, rows: DataFrame) -> None:
             stages[name].clear()

@@ -1,4 +1,4 @@
-"""A Spark session for running the jobs on their own."""
+"""A Spark session for running the jobs on their own. They give the same results in any other session."""
 
 from pyspark.sql import SparkSession
 
@@ -7,8 +7,22 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2,000 partitions Spark averages block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Otherwise a small cached batch keeps every shuffle partition and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The streams of a catalog repeat a few hundred generated classes, and the default keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the planning of wide merges.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs drain their backlog and exit, so the event log serves better than a live web page.
+    "spark.ui.enabled": "false",
+}
+
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # On a local disk the default manager starts several shell commands for every checkpoint file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -16,12 +30,6 @@ def build_session(name: str = "instep", cores: int | None = None, memory: str =
     """Return a session on the cluster that launched the process, or a local one with ``cores`` threads."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if cores:
-        builder = builder.master(f"local[{cores}]").config(
-            map={
-                "spark.driver.memory": memory,
-                "spark.sql.shuffle.partitions": cores,
-                "spark.ui.enabled": False,
-                "spark.ui.showConsoleProgress": False,
-            }
-        )
+        sized = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": cores}
+        builder = builder.master(f"local[{cores}]").config(map=LOCAL_SETTINGS | sized)
     return builder.getOrCreate()

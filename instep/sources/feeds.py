@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from instep.functions.changes import COMMIT_VERSION, FEED_COLUMNS
+from instep.functions.changes import CHANGE_TYPE, COMMIT_VERSION, FEED_COLUMNS
 from instep.functions.columns import column, columns
 from instep.operators.changes import require_feed
 from instep.operators.frames import no_rows
@@ -41,8 +41,8 @@ class Source:
 
     @property
     def is_feed(self) -> bool:
-        """Whether the input has the columns of a change feed."""
-        return set(FEED_COLUMNS) <= set(self._schema.names)
+        """Whether the input holds row images. Reading them as a feed checks that no feed column is missing."""
+        return CHANGE_TYPE in self._schema.names
 
     def select(self, *names: str) -> Self:
         """The same feed with only these payload columns. A batch handler can no longer prune the scan."""

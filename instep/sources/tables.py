@@ -1,6 +1,6 @@
 """The two kinds of written table: plain ones, and keyed ones that take merges and publish a feed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
@@ -14,13 +14,14 @@ from instep.errors import ConfigurationError
 from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, POSTIMAGE
 from instep.functions.columns import Expression, columns, none_null, quoted, require_keys
 from instep.functions.times import moment, utc_now
-from instep.operators.frames import first_per_key
+from instep.operators.diff import snapshot_diff
+from instep.operators.frames import Transform, first_per_key
 from instep.operators.joins import key_filter
 from instep.operators.merge import Merge, merge_images
 from instep.operators.numbering import with_unused_numbers
 from instep.sources.feeds import Source
 from instep.sources.storage import cached
-from instep.sources.versions import ANY_VERSION, Batch, Declaration, State, VersionedTable
+from instep.sources.versions import ANY_VERSION, Batch, Declaration, State, VersionedTable, folder_name
 
 # Below this size, shuffling a table costs less than finding out how to avoid it.
 LARGE_TABLE_BYTES = 64 << 20
@@ -59,8 +60,7 @@ class Table(VersionedTable):
 
     def appended_by(self, batch: Batch) -> DataFrame:
         """The rows that a writer's latest batch added, for the next step of that batch or of its replay."""
-        state = self._existing()
-        return self._scan(state.schema, [f"{state.folder_of(batch)}/rows"])
+        return self._scan(self._existing().schema, [f"{folder_name(self.version_of(batch))}/rows"])
 
     def as_source(self) -> Source:
         """Everything that is ever appended, as input to a stream."""
@@ -84,10 +84,11 @@ class KeyedTable(VersionedTable):
         """The columns that identify a row. They are never null."""
         return list(self._existing().keys)
 
-    def load(self, rows: DataFrame, keys: Sequence[str]) -> Self:
+    def load(self, rows: DataFrame, keys: Sequence[str], at: datetime | None = None) -> Self:
         """Unless the table exists, create it with a copy of these rows as the inserts of version 0."""
         if not self.exists():
-            self._commit(self._first_state(Declaration(rows.schema, keys)), rows.withColumn(CHANGE_TYPE, F.lit(INSERT)))
+            inserts = rows.withColumn(CHANGE_TYPE, F.lit(INSERT))
+            self._commit(self._first_state(Declaration(rows.schema, keys)), inserts, at=at)
         return self
 
     def merge(
@@ -98,6 +99,8 @@ class KeyedTable(VersionedTable):
         Only rows that satisfy ``within`` take part. ``at`` dates the commit instead of the clock.
         """
         state = self._existing()
+        if state.identity in spec.assignments(source.columns) and spec.kind != "delete":
+            raise ConfigurationError(f"{self.path} numbers its own rows, so {state.identity} cannot be assigned")
         if not state.includes(batches):
             narrow = state.size > LARGE_TABLE_BYTES and spec.match_columns and not spec.clauses.prune
             with cached(source) if narrow else nullcontext():
@@ -123,8 +126,18 @@ class KeyedTable(VersionedTable):
 
     def changes_by(self, batch: Batch) -> DataFrame:
         """The images that a writer's latest batch published, for the next step of that batch or of its replay."""
+        return self._scan(_feed_schema(self._existing()), [f"{folder_name(self.version_of(batch))}/changes"])
+
+    def restore(self, version: int, *batches: Batch) -> Self:
+        """Undo the changes published after a version with one new commit, which readers of the feed follow."""
         state = self._existing()
-        return self._scan(_feed_schema(state), [f"{state.folder_of(batch)}/changes"])
+        touched = self.feed().from_version(version + 1).read().select(columns(state.keys)).distinct()
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, list(state.keys), "left_semi")
+
+        earlier = self._rows(self._existing(version), narrow).to(state.schema)
+        return self.commit(snapshot_diff(self._rows(state, narrow), earlier, state.keys), *batches)
 
     def compact(self) -> None:
         """Write out the current rows, so that reads no longer apply the change sets so far."""
@@ -141,7 +154,9 @@ class KeyedTable(VersionedTable):
 
     def _rewrite(self, state: State, rows: DataFrame) -> None:
         draft = self._draft()
-        written = self._write(draft, state, "rows", rows.withColumnsRenamed(UPSTREAM_NAMES))
+        # Sorted files let the key range of a later merge skip most of their pages.
+        in_order = rows.sortWithinPartitions(*columns(state.keys)).withColumnsRenamed(UPSTREAM_NAMES)
+        written = self._write(draft, state, "rows", in_order)
         self._publish(draft, replace(state, rows=written, changes={}))
 
     def _first_state(self, declared: Declaration) -> State:
@@ -155,7 +170,7 @@ class KeyedTable(VersionedTable):
             raise ConfigurationError(f"{CHANGE_TYPE} is reserved for the feed of {self.path}; rename it")
         return state
 
-    def _rows(self, state: State, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def _rows(self, state: State, narrow: Transform = lambda rows: rows) -> DataFrame:
         stored = _feed_schema(state)
         rows = narrow(self._scan(stored, state.rows))
         if state.changes:
@@ -172,8 +187,7 @@ class KeyedTable(VersionedTable):
         state, draft = state.widened(images.drop(CHANGE_TYPE).schema), self._draft()
         images = images.filter(f"IF({none_null(state.keys)}, true, raise_error('A row has null in its key'))")
         if state.identity:
-            is_new = f"{CHANGE_TYPE} = '{INSERT}'"
-            images = with_unused_numbers(images, state.identity, state.keys, is_new, above=state.last_identity)
+            images = with_unused_numbers(images, state.identity, state.keys, above=state.last_identity)
         stamps = {COMMIT_VERSION: F.lit(state.version + 1), COMMIT_TIMESTAMP: moment(at or utc_now())}
         images = images.withColumnsRenamed(UPSTREAM_NAMES).withColumns(stamps).to(_feed_schema(state))
         written = self._write(draft, state, "changes", images)

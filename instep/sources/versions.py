@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from instep.errors import ConcurrentWrite, MissingTable
 from instep.operators.frames import no_rows
@@ -46,6 +46,12 @@ class Declaration:
     keys: Sequence[str] = ()
     identity: str | None = None
 
+    @classmethod
+    def numbered(cls, schema: StructType, keys: Sequence[str], identity: str | None) -> Self:
+        """A table of these columns, after an ``identity`` column if one is named."""
+        number = [StructField(identity, LongType())] if identity else []
+        return cls(StructType([*number, *schema]), keys, identity)
+
 
 @dataclass(frozen=True)
 class State:
@@ -75,10 +81,6 @@ class State:
         last = {writer: progress["number"] for writer, progress in self.batches.items()}
         return bool(batches) and all(writer in last and number <= last[writer] for writer, number in batches)
 
-    def folder_of(self, batch: Batch) -> str:
-        """The folder that holds the latest batch of this batch's writer."""
-        return folder_name(self.batches[batch.writer]["version"])
-
     def widened(self, schema: StructType) -> "State":
         """The state with those columns of ``schema`` appended that it lacks."""
         known = {name.lower() for name in self.schema.names}
@@ -122,6 +124,10 @@ class VersionedTable:
         """Whether any batches are named and all of them have been written."""
         return self._state().includes(batches)
 
+    def version_of(self, batch: Batch) -> int:
+        """The version in which the latest batch of this batch's writer was written."""
+        return self._existing().batches[batch.writer]["version"]
+
     def unused_folders(self) -> list[str]:
         """Folders that the current rows do not need: older versions and abandoned drafts.
 

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.changes import is_change
-from instep.functions.columns import columns, differ
+from instep.functions.columns import columns
+from instep.operators.diff import snapshot_diff
 from instep.operators.history import END, START, Versioning, versions
 from instep.operators.joins import lookup
-from instep.operators.merge import Merge, merge_images
 from instep.sources.feeds import Source
+from instep.sources.logs import EventLog
 from instep.sources.storage import cached
-from instep.sources.tables import KeyedTable, Table
+from instep.sources.tables import KeyedTable
 from instep.sources.versions import Batch, Declaration
 from instep.streaming.drain import drain
 
@@ -41,44 +41,38 @@ class DimensionStream:
 
     def run(self) -> KeyedTable:
         """Apply all unread changes and return the dimension."""
-        events = self.rule.events(self.source.change_stream().filter(is_change()))
+        events = self.rule.events(self.source.change_stream())
         if not self.dimension.exists():
             self.dimension.ensure(self._declaration())
         drain(events, self.checkpoint, self._apply)
         return self.dimension
 
     @property
-    def _log(self) -> Table:
-        return Table(self.dimension.spark, f"{self.dimension.path}_events")
+    def _log(self) -> EventLog:
+        return EventLog.beside(self.dimension, START)
 
     def _declaration(self) -> Declaration:
         keys = [*self.rule.keys, START]
         if self.columns:
             return Declaration(self.columns, keys, self.surrogate)
-        number = [F.lit(None).cast("long").alias(self.surrogate)] if self.surrogate else []
-        derived = versions(self.source.template(), self.rule).select(*number, "*")
-        return Declaration(derived.schema, keys, self.surrogate)
+        return Declaration.numbered(versions(self.source.template(), self.rule).schema, keys, self.surrogate)
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
-        arrived = self._log.append(self.rule.counted(events), batch).appended_by(batch)
+        arrived = self._log.append(events, batch)
         if self.dimension.is_blank():
-            self._replace(self.dimension.read(), self.rule.close(arrived), batch)
+            self._replace(self.dimension.read(), self.rule.versions_of(arrived), batch)
         elif not self.dimension.has_written(batch):
             self._revise(arrived, batch)
 
     def _revise(self, arrived: DataFrame, batch: Batch) -> None:
         keys = self.rule.keys
         since = arrived.groupBy(columns(keys)).agg(F.min(START).alias(_SINCE))
-        # Changes that come in order skip the older files of the log on their Parquet statistics.
-        recent = self._log.read().filter(F.col(START) >= arrived.agg(F.min(START)).scalar())
-        tail = lookup(recent, since, keys, [START], "inner").filter(f"{START} >= {_SINCE}").drop(_SINCE)
+        tail = lookup(self._log.read_since(arrived), since, keys, [START], "inner").filter(f"{START} >= {_SINCE}")
         touched = lookup(self.dimension.read_near(since, keys), since, keys, [START], "inner")
-        with cached(touched.filter(f"{END} IS NULL OR {END} > {_SINCE}")) as outdated:
-            rebuilt = self.rule.close(self.rule.counted(tail))
+        with cached(tail), cached(touched.filter(f"{END} IS NULL OR {END} > {_SINCE}")) as outdated:
+            rebuilt = self.rule.versions_of(tail.drop(_SINCE))
             cut_short = outdated.filter(f"{START} < {_SINCE}").withColumn(END, F.col(_SINCE))
             self._replace(outdated.drop(_SINCE), rebuilt.unionByName(cut_short.select(columns(rebuilt.columns))), batch)
 
     def _replace(self, outdated: DataFrame, current: DataFrame, batch: Batch) -> None:
-        keys = self.dimension.keys
-        sync = Merge("full_sync", keys, update_if=differ(current.columns, "t", "s"), unique_source=True)
-        self.dimension.commit(merge_images(outdated, current, sync, keys), batch)
+        self.dimension.commit(snapshot_diff(outdated, current, self.dimension.keys), batch)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from instep.operators.frames import has_rows
 from instep.sources import storage
 from instep.sources.versions import Batch
 
@@ -25,7 +26,7 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, name: str |
 
     def on_batch(rows: DataFrame, number: int) -> None:
         try:
-            if not rows.isEmpty():
+            if has_rows(rows):
                 logger.info("Applying batch %d of %s", number, checkpoint)
                 handle(rows, Batch(_stream_id(rows, checkpoint), number))
         except Exception as failure:

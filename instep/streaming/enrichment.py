@@ -1,6 +1,6 @@
 """Steps that add to changes what other tables know, before they are merged."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 
 from instep.errors import ConfigurationError
 from instep.functions.columns import quoted, require_keys
+from instep.operators.frames import Transform
 from instep.operators.joins import lookup
 from instep.sources.versions import VersionedTable
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class LookupStep:

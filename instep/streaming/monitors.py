@@ -25,18 +25,14 @@ from instep.functions.times import DAY, HOUR, whole_seconds_between
 from instep.operators.diff import snapshot_diff
 from instep.operators.frames import union_all
 from instep.operators.joins import lookup
-from instep.operators.merge import Merge
+from instep.operators.merge import Merge, added, copied
 from instep.operators.timeline import Timeline, as_of_join
 from instep.sources.feeds import Source
+from instep.sources.logs import EventLog
 from instep.sources.storage import cached
 from instep.sources.tables import KeyedTable, Table
-from instep.sources.versions import Batch, Declaration, VersionedTable
+from instep.sources.versions import Batch, Declaration
 from instep.streaming.drain import drain
-from instep.streaming.state import adding, append_unseen
-
-
-def _seen_log(result: VersionedTable) -> Table:
-    return Table(result.spark, f"{result.path}_seen")
 
 
 def monitor_change_rates(
@@ -52,7 +48,8 @@ def monitor_change_rates(
     """Keep each tenant's inserts, updates and removals per sliding window of commit time."""
     gone = is_removal(flag)
     kinds = {"inserts": is_type(INSERT) & ~gone, "updates": is_type(POSTIMAGE) & ~gone, "removals": gone}
-    cell = [tenant, "window_start"]
+    cell, identity = [tenant, "window_start"], list(dict.fromkeys([tenant, *keys, COMMIT_VERSION, CHANGE_TYPE]))
+    add_counts = Merge("update_insert", cell, copied(*cell) | added(*kinds), unique_source=True)
 
     def tally(changes: DataFrame) -> DataFrame:
         windows = changes.groupBy(tenant, F.window(COMMIT_TIMESTAMP, window, slide))
@@ -60,8 +57,7 @@ def monitor_change_rates(
         return counts.select(tenant, F.col("window.start").alias("window_start"), *kinds)
 
     def apply(changes: DataFrame, batch: Batch) -> None:
-        fresh = append_unseen(_seen_log(rates), changes, [*keys, COMMIT_VERSION, CHANGE_TYPE], batch)
-        rates.merge(tally(fresh), Merge("update_insert", cell, adding(cell, list(kinds)), unique_source=True), batch)
+        rates.merge(tally(EventLog.beside(rates).append_unseen(changes, identity, batch)), add_counts, batch)
 
     stream = source.select(tenant, *keys, flag).change_stream().filter(is_change())
     rates.ensure(Declaration(tally(stream).schema, cell))
@@ -71,29 +67,27 @@ def monitor_change_rates(
 
 def freshness(commits: DataFrame, tenant: str, stale_after: int = DAY) -> DataFrame:
     """Each tenant's progress, longest pause, and lag in seconds behind the tenant that is furthest on."""
-    time = F.col(COMMIT_TIMESTAMP)
-    progress = commits.groupBy(tenant).agg(
+    time, previous = F.col(COMMIT_TIMESTAMP), F.col("previous")
+    in_order = Timeline([tenant], COMMIT_TIMESTAMP, [COMMIT_VERSION]).apply(
+        commits.select(tenant, COMMIT_VERSION, time),
+        lambda part, timeline: timeline.with_previous(part.distinct(), {"previous": time}),
+    )
+    status = in_order.groupBy(tenant).agg(
         F.count_distinct(COMMIT_VERSION).alias("commits"),
         F.max(COMMIT_VERSION).alias("last_version"),
         F.max(time).alias("last_commit"),
-    )
-    pauses = (
-        Timeline([tenant], COMMIT_TIMESTAMP)
-        .with_previous(commits.select(tenant, time).distinct(), {"previous": time})
-        .groupBy(tenant)
-        .agg(F.max(whole_seconds_between(F.col("previous"), time)).alias("longest_gap_seconds"))
+        F.max(F.when(previous < time, whole_seconds_between(previous, time))).alias("longest_gap_seconds"),
     )
     behind = whole_seconds_between(F.col("last_commit"), commits.agg(F.max(time)).scalar())
-    status = progress.join(pauses, tenant).withColumn("behind_seconds", behind)
-    return status.withColumn("stale", F.col("behind_seconds") > stale_after)
+    return status.withColumn("behind_seconds", behind).withColumn("stale", F.col("behind_seconds") > stale_after)
 
 
 def monitor_freshness(source: Source, checkpoint: str, status: Table, tenant: str, stale_after: int = DAY) -> Table:
     """Keep ``freshness`` current. It is recomputed from a log with one row per commit, not per change."""
-    log = _seen_log(status)
+    log = EventLog.beside(status)
 
     def apply(commits: DataFrame, batch: Batch) -> None:
-        append_unseen(log, commits, commits.columns, batch)
+        log.append_unseen(commits, commits.columns, batch)
         status.overwrite(freshness(log.read(), tenant, stale_after))
 
     stream = source.change_stream().select(tenant, COMMIT_VERSION, COMMIT_TIMESTAMP)
@@ -143,7 +137,7 @@ def monitor_bursts(
     """
 
     def apply(changes: DataFrame, batch: Batch) -> None:
-        fresh = append_unseen(_seen_log(bursts), changes, [*keys, COMMIT_VERSION, CHANGE_TYPE], batch)
+        fresh = EventLog.beside(bursts).append_unseen(changes, [*keys, COMMIT_VERSION, CHANGE_TYPE], batch)
         touched = fresh.select(columns(keys)).distinct()
         earlier = bursts.read_near(touched, keys).join(touched, list(keys), "left_semi")
         current = _fuse(earlier.unionByName(_spans(fresh, keys, gap)), keys, gap)
@@ -169,7 +163,7 @@ def monitor_parent_pairing(
     ``parent_commit`` is null until such an insert arrives. A batch pairs again only the children that
     share a parent key with it and were committed within reach of it.
     """
-    log, time, reach = _seen_log(pairs), F.col(COMMIT_TIMESTAMP), F.make_dt_interval(secs=F.lit(tolerance))
+    log, time, reach = EventLog.beside(pairs), F.col(COMMIT_TIMESTAMP), F.make_dt_interval(secs=F.lit(tolerance))
     child = list(dict.fromkeys([*on, *child_keys, COMMIT_VERSION]))
 
     def inserts(source: Source, names: Sequence[str], is_child: bool) -> DataFrame:
@@ -177,15 +171,16 @@ def monitor_parent_pairing(
         return inserted.select(*columns(names), time, F.lit(is_child).alias("is_child"))
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        arrived = log.append(rows.distinct(), batch).appended_by(batch)
-        first, last = arrived.agg(F.min(time)).scalar(), arrived.agg(F.max(time)).scalar()
-        near = log.read().filter(time.between(first - 2 * reach, last + 2 * reach))
+        arrived = log.append(rows.distinct(), batch)
+        # Children within reach of the batch are paired again, and their parents may be as far again.
+        near = log.read_around(arrived, margin=2 * tolerance)
         near = lookup(near, arrived.select(columns(on)).distinct(), on, [*child, COMMIT_TIMESTAMP], "left_semi")
-        with cached(near.distinct()) as near:
-            asking = near.filter(F.col("is_child") & time.between(first - reach, last + reach))
-            asking = asking.select(*columns(child), time.alias("child_commit"), (time - reach).alias("from"))
+        span = arrived.agg(F.array(F.min(time) - reach, F.max(time) + reach)).scalar()
+        with cached(near):
+            asking = near.filter(F.col("is_child") & time.between(span[0], span[1]))
+            asking = asking.select(*columns(child), time.alias("child_commit"), (time - reach).alias("from")).distinct()
             offered = near.filter("NOT is_child").select(*columns(on), time.alias("parent_commit"))
-            found = as_of_join(asking, offered, on, "from", "parent_commit", child, forward=True)
+            found = as_of_join(asking, "from", offered, Timeline(on, "parent_commit", backward=True), child, like=near)
             in_time = F.when(F.col("parent_commit") <= F.col("child_commit") + reach, F.col("parent_commit"))
             spec = Merge("update_insert", child, update_if=differ(["parent_commit"], "t", "s"), unique_source=True)
             pairs.merge(found.withColumn("parent_commit", in_time).drop("from"), spec, batch)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +17,15 @@ from instep.streaming.drain import BatchHandler, drain
 logger = logging.getLogger(__name__)
 
 
-def track_snapshots(mirror: KeyedTable, rows: DataFrame, keys: Sequence[str]) -> Source:
+def track_snapshots(mirror: KeyedTable, rows: DataFrame, keys: Sequence[str], at: datetime | None = None) -> Source:
     """Give a feed to a table that has none.
 
     The feed opens with the first snapshot as inserts. Each later snapshot adds one commit with its
-    differences from the one before.
+    differences from the one before. ``at`` says when the snapshot was taken, by default now.
     """
     if mirror.exists():
-        mirror.commit(snapshot_diff(mirror.read(), rows, keys))
-    return mirror.load(rows, keys).feed()
+        mirror.commit(snapshot_diff(mirror.read(), rows, keys), at=at)
+    return mirror.load(rows, keys, at).feed()
 
 
 def follow(

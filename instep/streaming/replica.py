@@ -15,6 +15,7 @@ from instep.functions.changes import (
     OPERATION,
     SOURCE,
     SYNCED_AT,
+    is_change,
     operation_code,
 )
 from instep.functions.columns import Expression, columns, require_keys
@@ -66,8 +67,15 @@ class Replica:
     def __post_init__(self) -> None:
         require_keys(self.keys)
 
+    def run(self, feed: Source, checkpoint: str) -> KeyedTable:
+        """Apply a feed's unread changes. Input that is not a change feed is rejected."""
+        changes = feed.change_stream().filter(is_change())
+        self.create(changes)
+        drain(changes, checkpoint, self.apply)
+        return self.table
+
     def follow(self, raw: RawTable, checkpoints: str) -> KeyedTable:
-        """Apply the source's unread changes, recovering from a reload or a missing feed."""
+        """Like ``run``, but recover if the raw table was reloaded or has no feed."""
         self.create(raw.source.template())
         follow(raw, self.keys, checkpoints, self.apply, self.purge_orphans)
         return self.table
@@ -76,10 +84,8 @@ class Replica:
         """Create the table from the columns of a raw table or feed, unless it exists."""
         if self.table.exists():
             return
-        rows = self._bronze_columns(like, F.lit(""))
-        if self.surrogate:
-            rows = rows.select(F.lit(None).cast("long").alias(self.surrogate), "*")
-        self.table.ensure(Declaration(rows.schema, [key.lower() for key in self.keys], self.surrogate))
+        schema = self._bronze_columns(like, F.lit("")).schema
+        self.table.ensure(Declaration.numbered(schema, [key.lower() for key in self.keys], self.surrogate))
 
     def apply(self, changes: DataFrame, *batches: Batch, within: Expression = "true") -> KeyedTable:
         """Merge a stretch of the feed: each key's newest change deletes, replaces or adds its row.

@@ -13,13 +13,13 @@ from instep.errors import ConfigurationError
 from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, OPERATION, is_change
 from instep.functions.columns import Expression, expression, require_keys
 from instep.operators.changes import newest_changes, retracted_values
+from instep.operators.frames import Transform, has_rows
 from instep.operators.merge import Merge
 from instep.sources.feeds import Source
 from instep.sources.storage import cached
 from instep.sources.tables import KeyedTable
 from instep.sources.versions import Batch, Declaration
 from instep.streaming.drain import drain
-from instep.streaming.enrichment import Transform
 
 LOADED_AT = "_silverUpdateDate"
 
@@ -108,7 +108,8 @@ class SilverStream(FeedJob):
         newest = as_merge_source(newest_changes(changes, self.keys, self.order_by))
         with cached(newest) if self.enrich or self.cascade else nullcontext():
             rows = self.enrich(newest) if self.enrich else newest
-            self.target.merge(rows, self.merge, batch, at=self.commit_time)
+            spec = self.merge if self.enrich else self.merge.for_source_keyed_by(self.keys)
+            self.target.merge(rows, spec, batch, at=self.commit_time)
             if self.cascade and self.cascade.stage.exists():
                 purge = Merge("delete", self.cascade.on, delete_if=self.cascade.delete_if)
                 self.cascade.stage.merge(rows, purge, batch)
@@ -169,14 +170,10 @@ class ImageStream(FeedJob):
         return self
 
     def _apply(self, images: DataFrame, batch: Batch) -> None:
-        if self.postimage:
-            _upsert(self.postimages, newest_changes(images, self.keys, self.order_by), self.postimage.merge, batch)
+        if self.postimage and has_rows(images.filter(is_change())):
+            newest = as_merge_source(newest_changes(images, self.keys, self.order_by))
+            self.postimages.merge(newest, self.postimage.merge.for_source_keyed_by(self.keys), batch)
         if self.preimage:
-            retracted = retracted_values(images, self.keys, self.compared, self.order_by)
-            _upsert(self.preimages, retracted, self.preimage.merge, batch)
-
-
-def _upsert(stage: KeyedTable, images: DataFrame, spec: Merge, batch: Batch) -> None:
-    with cached(as_merge_source(images)) as rows:
-        if rows.count():
-            stage.merge(rows, spec, batch)
+            with cached(as_merge_source(retracted_values(images, self.keys, self.compared, self.order_by))) as old:
+                if has_rows(old):
+                    self.preimages.merge(old, self.preimage.merge.for_source_keyed_by(self.keys), batch)

@@ -1,34 +1,31 @@
-"""Running state that is right whatever the order, the batching and the repetition of changes.
+"""Bronze tables that are right whatever the order, the batching and the repetition of changes.
 
-The state lives in tables rather than in Spark's state store. No watermark is needed to bound it, so no
+Their state lives in tables rather than in Spark's state store. No watermark is needed to bound it, so no
 change is ever too late, and other jobs can read it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.changes import (
     CHANGE_TYPE,
     COMMIT_TIMESTAMP,
     COMMIT_VERSION,
-    DELETE,
     DELETED_FLAG,
-    INSERT,
     OPERATION,
-    POSTIMAGE,
     is_change,
     is_removal,
-    is_type,
     operation_code,
 )
-from instep.functions.columns import column, columns, listed, none_null, quoted, total
+from instep.functions.columns import column, columns, listed
 from instep.operators.changes import newest_changes
-from instep.operators.merge import Merge, copied
+from instep.operators.merge import Merge
 from instep.sources.feeds import Source
-from instep.sources.tables import KeyedTable, Table
+from instep.sources.logs import EventLog
+from instep.sources.tables import KeyedTable
 from instep.sources.versions import Batch, Declaration
 from instep.streaming.drain import BatchHandler, drain
 
@@ -38,23 +35,6 @@ _POSITION = (COMMIT_TIMESTAMP, COMMIT_VERSION, OPERATION)
 _IS_NEWER = f"({listed(_POSITION, 's')}) > ({listed(_POSITION, 't')})"
 
 
-def append_unseen(log: Table, rows: DataFrame, identity: Sequence[str], batch: Batch) -> DataFrame:
-    """Append the rows whose ``identity`` is not in the log yet, once each, and return them.
-
-    Copies share their commit version, so only the part of the log in the batch's range is searched.
-    """
-    unseen = rows.dropDuplicates(list(identity))
-    if not log.is_blank():
-        first, last = rows.agg(F.min(COMMIT_VERSION), F.max(COMMIT_VERSION)).first()
-        unseen = unseen.join(log.read().filter(F.col(COMMIT_VERSION).between(first, last)), list(identity), "left_anti")
-    return log.append(unseen, batch).appended_by(batch)
-
-
-def adding(keys: Sequence[str], sums: Sequence[str]) -> dict[str, str]:
-    """The assignments of a merge that adds the source's ``sums`` to the target's."""
-    return copied(*keys) | {name: f"zeroifnull({quoted(name, 't')}) + {quoted(name, 's')}" for name in sums}
-
-
 @dataclass(frozen=True, kw_only=True)
 class LatestState:
     """A replica for a feed whose files may arrive out of commit order.
@@ -96,55 +76,14 @@ class LatestState:
         )
 
 
-def maintain_totals(
-    state: LatestState, totals: KeyedTable, groups: Sequence[str], count: str, sums: Mapping[str, str]
-) -> KeyedTable:
-    """Keep the number of live rows and their ``sums`` (total to column) for each non-null group.
-
-    What a change retracts is taken from ``state``, not from the feed's pre-images, so lost and repeated
-    images do no harm. A batch touches only the groups whose figures move, and an emptied group goes.
-    """
-
-    def movements(images: DataFrame) -> DataFrame:
-        def signed(value: Column) -> Column:
-            return total(F.when(is_type(INSERT, POSTIMAGE), value).otherwise(-value))
-
-        counted = images.filter(f"NOT {IS_DELETED} AND {none_null(groups)}")
-        measures = {count: F.lit(1)} | {name: column(source) for name, source in sums.items()}
-        moved = counted.groupBy(columns(groups)).agg(*[signed(value).alias(name) for name, value in measures.items()])
-        return moved.filter(" OR ".join(f"{name} != 0" for name in columns(measures)))
-
-    emptied = f"{quoted(count, 't')} + {quoted(count, 's')} = 0"
-    spec = Merge("delete_update_insert", groups, adding(groups, [count, *sums]), delete_if=emptied, unique_source=True)
-    totals.ensure(Declaration(movements(state.source.template().withColumn(IS_DELETED, F.lit(False))).schema, groups))
-    state.run(lambda images, batch: totals.merge(movements(images), spec, batch))
-    return totals
-
-
-def count_changes(source: Source, checkpoint: str, counters: KeyedTable, keys: Sequence[str]) -> KeyedTable:
-    """Keep, for each key, how many inserts, updates and deletes were delivered and when the last was committed."""
-    kinds = {"inserts": INSERT, "updates": POSTIMAGE, "deletes": DELETE}
-
-    def tally(changes: DataFrame) -> DataFrame:
-        counts = [F.count_if(is_type(kind)).alias(name) for name, kind in kinds.items()]
-        return changes.groupBy(columns(keys)).agg(*counts, F.max(COMMIT_TIMESTAMP).alias("last_commit"))
-
-    assign = adding(keys, list(kinds)) | {"last_commit": "greatest(t.last_commit, s.last_commit)"}
-    spec = Merge("update_insert", keys, assign, unique_source=True)
-    changes = source.select(*keys).change_stream().filter(is_change())
-    counters.ensure(Declaration(tally(changes).schema, keys))
-    drain(changes, checkpoint, lambda rows, batch: counters.merge(tally(rows), spec, batch))
-    return counters
-
-
 def archive_changes(
     feed: DataFrame,
     checkpoint: str,
-    archive: Table,
+    archive: EventLog,
     keys: Sequence[str],
     values: Sequence[str],
     flag: str = DELETED_FLAG,
-) -> Table:
+) -> EventLog:
     """Append every distinct change of a streaming feed to an archive, labelled as bronze labels it."""
     changes = feed.filter(is_change()).select(
         *columns(keys),
@@ -155,6 +94,6 @@ def archive_changes(
         *columns(values),
     )
     identity = [*keys, COMMIT_VERSION, "change_type"]
-    archive.ensure(Declaration(changes.schema))
-    drain(changes, checkpoint, lambda rows, batch: append_unseen(archive, rows, identity, batch))
+    archive.create(changes)
+    drain(changes, checkpoint, lambda rows, batch: archive.append_unseen(rows, identity, batch))
     return archive
