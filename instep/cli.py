@@ -58,8 +58,11 @@ def _unify(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run the silver and gold jobs that TOML files describe, in order. All are checked before the first starts."""
-    for job in [configured_job(spark, path, dict(given.set)) for path in given.files]:
-        job.run()
+    for path in given.files:
+        configured_job(spark, path, dict(given.set))
+    # A job's source may be a table that an earlier one creates or widens, so each is set up again in its turn.
+    for path in given.files:
+        configured_job(spark, path, dict(given.set)).run()
 
 
 def _collect(spark: SparkSession, given: argparse.Namespace) -> None:

@@ -67,7 +67,7 @@ def range_checksums(source: DataFrame, replica: DataFrame, key: str, compared: S
         .agg(
             F.count_if("is_source").alias("source_rows"),
             F.count_if(~F.col("is_source")).alias("replica_rows"),
-            (F.bit_xor("hash") == 0).alias("in_step"),
+            F.expr("sum(CAST(hash AS decimal(20)) * IF(is_source, 1, -1)) = 0 AS in_step"),
         )
     )
 

@@ -45,9 +45,8 @@ class Source:
         return CHANGE_TYPE in self._schema.names
 
     def select(self, *names: str) -> Self:
-        """The same feed with only these payload columns. A batch handler can no longer prune the scan."""
-        require_feed(self._schema.names, self.path)
-        return replace(self, known_schema=self._schema, selected=list(dict.fromkeys([*names, *FEED_COLUMNS])))
+        """The same feed with only these payload columns, since a batch handler cannot prune the scan itself."""
+        return replace(self, selected=list(dict.fromkeys([*names, *FEED_COLUMNS])))
 
     def for_tenant(self, name: str, value: str) -> Self:
         """The rows whose column ``name`` holds ``value``."""

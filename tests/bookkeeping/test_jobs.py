@@ -1,30 +1,28 @@
-"""Every bookkeeping job against independent SQL, on the landed tables, on awkward ones and on empty ones."""
+"""Every bookkeeping job against independent SQL, on three sets of tables.
+
+* landed: the sample data. A job that keeps tables runs twice in one folder and must not change its result.
+* odd: awkward rows, without broadcasts and with the busier keys treated as hot.
+* empty: no rows at all.
+"""
 
-import importlib
-import inspect
 import os
-import pkgutil
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from instep import bookkeeping
 from instep.bookkeeping.audit import estimates, monitors
 from instep.bookkeeping.bronze import replicas, tenants
 from instep.bookkeeping.gold import histories, risk
+from instep.bookkeeping.jobs import all_jobs, keeps_tables
 from instep.bookkeeping.statements import stated_result
+from instep.operators import skew
 from tests.bookkeeping.compare import bag, stated_rows
 from tests.bookkeeping.odd_books import write_odd_books
-
-JOBS = [
-    job
-    for module in pkgutil.walk_packages(bookkeeping.__path__, f"{bookkeeping.__name__}.")
-    for _, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-    if job.__module__ == module.name and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-]
+from tests.support import NO_BROADCASTS
 
 pytestmark = pytest.mark.parametrize("data", ["landed", "odd", "empty"])
 
@@ -43,16 +41,24 @@ def data_dirs(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def running(request, spark, data_dirs):
+def running(request, spark, data_dirs, tmp_path_factory):
     """The selected tests' jobs, started ahead and side by side, since each is too small to fill the machine."""
+    out, shuffling = tmp_path_factory.mktemp("out"), spark.newSession()
+    for name, value in (NO_BROADCASTS | {"spark.sql.shuffle.partitions": 3}).items():
+        shuffling.conf.set(name, value)
 
     def run(job, data):
-        return job(spark, data_dirs[data]).toArrow().to_pylist()
+        if data == "landed" and keeps_tables(job):
+            folder = f"{out}/{job.__name__}"
+            first, again = (job(spark, data_dirs[data], folder).toArrow().to_pylist() for _ in range(2))
+            assert bag(again) == bag(first)
+            return first
+        return job(shuffling if data == "odd" else spark, data_dirs[data]).toArrow().to_pylist()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with patch.object(skew, "HOT_ROWS", 12), ThreadPoolExecutor(6) as pool:
+        yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
@@ -75,7 +81,7 @@ def about(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
-@of_jobs(*filter(stated_result, JOBS))
+@of_jobs(*filter(stated_result, all_jobs().values()))
 def test_job_returns_what_its_statement_says(result, stated):
     assert bag(result) == bag(stated())
 
@@ -92,6 +98,12 @@ def test_person_dimension_numbers_every_version(result, stated):
     assert all(number >= 1 for (number,) in by_key(result, "sk"))
 
 
+@of_jobs(histories.gold_inferred_members)
+def test_member_dimension_numbers_every_person_who_arrived_or_was_named(result, stated):
+    assert bag(result, without="person_key") == bag(stated("person_members"))
+    assert all(number >= 1 for (number,) in by_key(result, "person_key"))
+
+
 @of_jobs(replicas.surrogate_keys_stable)
 def test_units_keep_their_number_and_no_number_returns(result, stated):
     assert bag(result, without="unit_guid_cloud") == bag(stated("units_after_each_run"))

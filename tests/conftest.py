@@ -1,10 +1,10 @@
 import pytest
 from hypothesis import HealthCheck, settings
 
-from instep.operators import joins
+from instep.operators import skew
 from instep.session import build_session
 from instep.sources import tables
-from tests.support import Workspace
+from tests.support import NO_BROADCASTS, Workspace, configured
 
 # Every example runs Spark jobs, so there are few of them and they are the same in every run.
 settings.register_profile(
@@ -27,7 +27,16 @@ def space(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
-    """Makes a few rows take the paths meant for large data: salted joins and narrowed merges."""
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+def as_if_large(spark, monkeypatch):
+    """Makes a few rows take the paths meant for large data: salted joins, sliced keys and narrowed merges."""
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    with configured(spark, NO_BROADCASTS):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request):
+    """Runs a test both as it is and ``as_if_large``."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -3,8 +3,9 @@
 import random
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from typing import NamedTuple
 from unittest.mock import patch
 
@@ -21,6 +22,15 @@ FEED = (
     "_commit_timestamp timestamp_ntz, _deleted boolean"
 )
 
+DICTIONARY = (
+    "database_name string, schema_name string, table_name string, column_name string, column_no int, "
+    "column_type string, is_pk string, fk_ref string, destination_schema string"
+)
+LISTING = "table_schema string, table_name string"
+TAGS = "schema_name string, tag_name string, tag_value string"
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 class Change(NamedTuple):
     id: int
@@ -63,6 +73,16 @@ def random_feed(seed: int, keys: int = 6, size: int = 120) -> list[Change]:
     return changes
 
 
+def in_parts(changes: Sequence[Change], parts: int = 3) -> list[Sequence[Change]]:
+    """Deliveries in no order of commits at all."""
+    return [changes[start::parts] for start in range(parts)]
+
+
+def in_commit_order(changes: Sequence[Change]) -> list[list[Change]]:
+    """Three deliveries of a ``random_feed``, each with later commits than the one before."""
+    return [[row for row in changes if hour(start) <= row.time < hour(start + 5)] for start in (0, 5, 10)]
+
+
 def newest(changes: Iterable[Change]) -> dict[int, Change]:
     return {row.id: row for row in sorted(changes, key=lambda row: row.place) if row.kind != PREIMAGE}
 
@@ -71,6 +91,22 @@ def live(changes: Iterable[Change]) -> list[tuple]:
     return sorted((row.id, row.name) for row in newest(changes).values() if not row.removes)
 
 
+def history(changes: Iterable[Change]) -> list[tuple]:
+    """The id, name, start and end of every version, where soft deletes count as deletes."""
+    counted = {(row.id, row.time): row for row in sorted(changes, key=lambda row: row.place) if row.kind != PREIMAGE}
+    return in_order(
+        (key, row.name, start, min((time for other, time in counted if other == key and time > start), default=None))
+        for (key, start), row in counted.items()
+        if not row.removes
+    )
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
     """A frame's rows, or the named columns of them, in order with nulls first."""
     return in_order((frame.select(*names) if names else frame).collect())
@@ -89,8 +125,8 @@ class Workspace:
     def frame(self, columns: str, *rows: Sequence) -> DataFrame:
         return literal_rows(self.spark, rows, columns)
 
-    def land(self, *rows: Sequence, folder: str = "feed", columns: str = FEED) -> Source:
-        self.frame(columns, *rows).coalesce(1).write.mode("append").parquet(f"{self.root}/{folder}")
+    def land(self, *rows: Sequence, folder: str = "feed", columns: str = FEED, mode: str = "append") -> Source:
+        self.frame(columns, *rows).coalesce(1).write.mode(mode).parquet(f"{self.root}/{folder}")
         return Source(self.spark, f"{self.root}/{folder}")
 
     def keyed(self, name: str = "target") -> KeyedTable:
@@ -104,7 +140,7 @@ class Crash(Exception):
     pass
 
 
-def despite_crashes(job: Callable[[], object]) -> int:
+def despite_crashes(job: Callable, *arguments: object) -> int:
     """Run a job that dies right after each of its first two writes to any table, restarting it until it ends."""
     publish, crashes = storage.publish, Counter()
 
@@ -118,7 +154,7 @@ def despite_crashes(job: Callable[[], object]) -> int:
     with patch.object(storage, "publish", publish_and_die):
         while True:
             try:
-                job()
+                job(*arguments)
             except Crash:
                 continue
             return crashes.total()
