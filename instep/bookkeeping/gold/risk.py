@@ -33,6 +33,13 @@ def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def _deviance(chance: Column) -> Column:
+    """How badly a chance explains the cells' outcomes."""
+    share, least = F.col("label"), F.lit(1e-300)
+    likelihood = share * F.log(F.greatest(chance, least)) + (1 - share) * F.log(F.greatest(1 - chance, least))
+    return -2 * F.sum(F.col("weight") * likelihood)
+
+
 def _standardized(value: Column, mean: float, deviation: float) -> Column:
     """A feature in standard deviations from its mean. A missing value is average."""
     score = F.zeroifnull((value - mean) / deviation)
@@ -51,15 +58,18 @@ def _slopes(paid: DataFrame, methods: DataFrame, features: Mapping[str, Column],
         family="binomial", weightCol="weight", offsetCol="base", fitIntercept=False, regParam=RIDGE, tol=1e-3
     )
     with cached(counts.join(methods, "method")) as cells:
-        model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(cells))
-        slopes = dict(zip(features, map(float, model.coefficients), strict=True))
 
-        def deviance(log_odds: Column) -> Column:
-            return 2 * F.sum(F.col("weight") * (F.log1p(F.exp(log_odds)) - F.col("label") * log_odds))
+        def pays(chance: Column) -> bool:
+            gain = cells.agg(_deviance(_chance(F.col("base"))) - _deviance(chance)).first()[0]
+            return gain > len(features) * math.log(size)
 
+        # No fit beats the cells' own shares, and where those add nothing there may be nothing to solve for.
+        if not pays(F.col("label")):
+            return {}
+        model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(cells))
+        slopes = dict(zip(features, map(float, model.coefficients), strict=True))
         fitted = F.col("base") + sum(F.col(name) * slope for name, slope in slopes.items())
-        gain = cells.agg(deviance(F.col("base")) - deviance(fitted)).first()[0]
-    return slopes if gain > len(slopes) * math.log(size) else {}
+        return slopes if pays(_chance(fitted)) else {}
 
 
 def score_lateness(history: DataFrame, upcoming: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ from instep.operators.skew import HotKeys, fingerprint
 
 LANE = "__lane"
 
-MAX_BROADCAST_BYTES = 128 << 20
-BROADCAST_BYTES_PER_ROW = 48
+# A sieve is at most this many rows of two numbers, under 100 MB as a broadcast, however many keys it holds.
+# With ten million keys about 1% of all other keys slip through, and with fifty million about 40%.
+SIEVE_WORDS = 1 << 21
+BITS_PER_KEY = 4
 
 
 def _types(rows: DataFrame, keys: Sequence[str]) -> list[str | None]:
@@ -24,6 +26,12 @@ def _types(rows: DataFrame, keys: Sequence[str]) -> list[str | None]:
     return [types.get(key.lower()) for key in keys]
 
 
+def _hash_alike(left: DataFrame, right: DataFrame, on: Sequence[str]) -> bool:
+    """Whether keys that join are sure to have one hash, which other types and text collations rule out."""
+    types = _types(left, on)
+    return types == _types(right, on) and not any(kind is None or "collate" in kind for kind in types)
+
+
 def salted(
     rows: DataFrame, parents: DataFrame, on: Sequence[str], spread_by: Sequence[str], like: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -32,9 +40,8 @@ def salted(
     Rows of a hot key are dealt into lanes by a hash of ``spread_by``, which a retried task repeats
     exactly, and only that key's parent is copied to each lane.
     """
-    # Spark broadcasts small parents, so nothing is shuffled. Keys of different types hash differently,
-    # so the two sides would disagree on what is hot.
-    if is_small(parents) or _types(rows, on) != _types(parents, on):
+    # Spark broadcasts small parents, so nothing is shuffled.
+    if is_small(parents) or not _hash_alike(rows, parents, on):
         return rows, parents, list(on)
     hot = HotKeys.of(rows if like is None else like, on)
     if not hot:
@@ -66,22 +73,26 @@ def lookup(
 
 
 def key_filter(rows: DataFrame, on: Sequence[str]) -> Transform:
-    """A step that drops, without a shuffle, what cannot join to ``rows`` from a much larger frame.
+    """A step that drops, without shuffling it, most of a large frame that cannot join to ``rows``.
 
-    The range of each integer key goes to the Parquet scan, which skips what lies outside it. The keys
-    themselves are broadcast if their measured size allows; otherwise the join that follows sorts them out.
+    The range of each integer key goes to the Parquet scan, which skips what lies outside it. The rest is
+    tested against a sieve: a Bloom filter kept as a table, in which each key sets a few bits of one word.
+    The join that follows sorts out what slips through. A frame that lacks the keys passes as it is.
     """
-    keys = rows.select(columns(on))
     integers = [quoted(key) for key, kind in zip(on, _types(rows, on), strict=True) if kind in ("int", "bigint")]
-    widths = " + ".join(f"zeroifnull(octet_length(string({key})))" for key in columns(on))
-    size, *ranges = keys.selectExpr(
-        f"zeroifnull(sum({BROADCAST_BYTES_PER_ROW}L + {widths}))",
-        *[f"array(zeroifnull(min({key})), zeroifnull(max({key})))" for key in integers],
-    ).first()
+    bounds = [f"array(zeroifnull(min({key})), zeroifnull(max({key})))" for key in integers]
+    ranges = rows.selectExpr(*bounds).first() if bounds else []
+
+    word = f"pmod({fingerprint(on)}, {SIEVE_WORDS})"
+    # A shift counts only the lowest six bits of its distance, so each takes other high bits of the hash.
+    bits = " | ".join(f"shiftleft(1L, int({fingerprint(on)} >> {58 - 6 * turn}))" for turn in range(BITS_PER_KEY))
+    sieve = rows.groupBy(F.expr(f"{word} AS __word")).agg(F.expr(f"bit_or({bits}) AS __bits"))
 
     def narrow(large: DataFrame) -> DataFrame:
+        if not _hash_alike(rows, large, on):
+            return large
         for key, (least, greatest) in zip(integers, ranges, strict=True):
             large = large.filter(f"{key} BETWEEN {least} AND {greatest}")
-        return large.join(F.broadcast(keys), list(on), "left_semi") if size <= MAX_BROADCAST_BYTES else large
+        return large.join(F.broadcast(sieve), F.expr(f"__word = {word} AND (({bits}) & ~__bits) = 0"), "left_semi")
 
     return narrow

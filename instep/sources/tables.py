@@ -131,7 +131,8 @@ class KeyedTable(VersionedTable):
     def restore(self, version: int, *batches: Batch) -> Self:
         """Undo the changes published after a version with one new commit, which readers of the feed follow."""
         state = self._existing()
-        touched = self.feed().from_version(version + 1).read().select(columns(state.keys)).distinct()
+        later = self.feed().from_version(version + 1).read()
+        touched = later.select(columns(map(_stored_name, state.keys))).toDF(*state.keys).distinct()
 
         def narrow(rows: DataFrame) -> DataFrame:
             return rows.join(touched, list(state.keys), "left_semi")
@@ -171,15 +172,20 @@ class KeyedTable(VersionedTable):
         return state
 
     def _rows(self, state: State, narrow: Transform = lambda rows: rows) -> DataFrame:
-        stored = _feed_schema(state)
-        rows = narrow(self._scan(stored, state.rows))
-        if state.changes:
-            images = last = self._scan(stored, state.changes)
-            if len(state.changes) > 1:
-                last = first_per_key(images, state.keys, [f"{COMMIT_VERSION} DESC", f"{_LEAVES_ROW} DESC"])
-            unchanged = rows.join(images.select(columns(state.keys)), list(state.keys), "left_anti")
-            rows = unchanged.unionByName(narrow(last.filter(_LEAVES_ROW)))
-        return rows.selectExpr(*[f"{quoted(UPSTREAM_NAMES.get(own, own))} {quoted(own)}" for own in state.schema.names])
+        stored, names, keys = _feed_schema(state), state.schema.names, list(state.keys)
+
+        def take(images: DataFrame, wanted: Sequence[str]) -> DataFrame:
+            return narrow(images.selectExpr(*[f"{quoted(_stored_name(name))} AS {quoted(name)}" for name in wanted]))
+
+        rows = take(self._scan(stored, state.rows), names)
+        if not state.changes:
+            return rows
+        images = last = self._scan(stored, state.changes)
+        if len(state.changes) > 1:
+            newest_first = [f"{COMMIT_VERSION} DESC", f"{_LEAVES_ROW} DESC"]
+            last = first_per_key(images, [_stored_name(key) for key in keys], newest_first)
+        unchanged = rows.join(take(images, keys), keys, "left_anti")
+        return take(last.filter(_LEAVES_ROW), names).unionByName(unchanged)
 
     def _commit(
         self, state: State, images: DataFrame, batches: Sequence[Batch] = (), at: datetime | None = None
@@ -203,8 +209,12 @@ class KeyedTable(VersionedTable):
             self.compact()
 
 
+def _stored_name(name: str) -> str:
+    return UPSTREAM_NAMES.get(name, name)
+
+
 def _feed_schema(state: State) -> StructType:
-    own = StructType([StructField(UPSTREAM_NAMES.get(own.name, own.name), own.dataType) for own in state.schema])
+    own = StructType([StructField(_stored_name(own.name), own.dataType) for own in state.schema])
     return own.add(CHANGE_TYPE, "string").add(COMMIT_VERSION, "long").add(COMMIT_TIMESTAMP, "timestamp_ntz")
 
 

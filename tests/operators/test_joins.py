@@ -52,10 +52,30 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(sizes) < 2 * sum(sizes) / 16
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "too_many"])
-def test_key_filter_keeps_every_match_and_pushes_its_range_to_the_scan(space, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_keys_that_match_in_any_case_are_neither_salted_nor_sieved(space, as_if_large):
+    any_case = {"name": F.collate("name", "UTF8_LCASE")}
+    rows = space.frame("id int, name string", *[(key, "a") for key in range(9)]).withColumns(any_case)
+    parents = space.frame("name string", ("A",)).withColumns(any_case)
+    assert lookup(rows, parents, ["name"], ["id"], "inner").count() == key_filter(parents, ["name"])(rows).count() == 9
+
+
+def test_key_filter_keeps_every_match_and_pushes_its_range_to_the_scan(space):
     large = space.land(*[(key,) for key in range(10)], columns="id bigint").read()
     narrowed = key_filter(space.frame("id bigint", (3,), (5,), (None,)), ["id"])(large)
     assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,5)" in plan_of(narrowed)
-    assert rows_of(narrowed) == ([(3,), (5,)] if broadcast_bytes else [(3,), (4,), (5,)])
+    assert rows_of(narrowed) == [(3,), (5,)]
+
+
+@pytest.mark.parametrize(("words", "most_strangers"), [(1, 0.9), (2048, 0.02)], ids=["overfull", "five_keys_per_word"])
+def test_a_sieve_of_any_size_loses_no_match(spark, monkeypatch, words, most_strangers):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    large = spark.range(100_000).selectExpr("concat('key ', id) AS name", "id % 10 = 0 AS wanted")
+    narrowed = key_filter(large.filter("wanted"), ["name"])(large)
+    wanted, strangers = narrowed.selectExpr("count_if(wanted)", "count_if(NOT wanted)").first()
+    assert wanted == 10_000
+    assert strangers <= most_strangers * 100_000
+
+
+def test_key_filter_leaves_alone_a_frame_whose_keys_have_another_type(space):
+    large = space.frame("id string", ("03",), ("4",))
+    assert key_filter(space.frame("id bigint", (3,)), ["id"])(large) is large

@@ -95,6 +95,15 @@ def test_a_table_may_keep_the_commit_version_of_its_source(space):
     assert rows_of(table.feed().read(), "_upstream_version", "_commit_version") == [(77, 0)]
 
 
+def test_the_commit_version_of_a_source_may_be_part_of_the_key(space, at_any_size):
+    keys, columns = ["id", "_commit_version"], "id int, _commit_version bigint, v string"
+    table = space.keyed().load(space.frame(columns, (1, 7, "a"), (1, 8, "b")), keys)
+    for changes in ([(1, 7, "A"), (1, 9, "c")], [(1, 8, None), (1, 10, "d")]):
+        table.merge(space.frame(columns, *changes), Merge.of_changes(keys, "s.v IS NULL"))
+    assert rows_of(table.read()) == [(1, 7, "A"), (1, 9, "c"), (1, 10, "d")]
+    assert rows_of(table.restore(0).read()) == [(1, 7, "a"), (1, 8, "b")]
+
+
 def test_a_null_key_fails_the_merge(space, table):
     with pytest.raises(SparkRuntimeException, match="null in its key"):
         table.merge(space.frame(ROWS, (None, "x")), APPLY)
