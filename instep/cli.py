@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("instep").setLevel(logging.INFO)
+    if arguments.command is _list_jobs:
+        return _list_jobs()
     return arguments.command(build_session(cores=arguments.local), arguments) or 0
 
 
@@ -93,6 +96,15 @@ def _bookkeeping(spark: SparkSession, given: argparse.Namespace) -> None:
         result.show()
 
 
+def _list_jobs() -> int:
+    """List the bookkeeping jobs and what each is for."""
+    for module, jobs in groupby(all_jobs().values(), lambda job: job.__module__):
+        print(module)
+        for job in jobs:
+            print(f"  {job.__name__:<30}{job.__doc__.splitlines()[0]}")
+    return 0
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -150,8 +162,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("compact", _compact).add_argument("table", help="folder of the table")
 
+    add("jobs", _list_jobs)
     bookkeeping = add("bookkeeping", _bookkeeping)
-    bookkeeping.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="one of %(choices)s")
+    bookkeeping.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="a name that the jobs command lists")
     bookkeeping.add_argument("--data", required=True, help="folder of the landed tables")
     bookkeeping.add_argument("--out", help="folder for the tables and checkpoints of a job that keeps any")
     bookkeeping.add_argument("--save", help="new folder to write the result to, as Parquet")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from instep.functions.columns import columns, listed
 from instep.operators.frames import Transform, is_small
 
-# A key is hot from about this many rows, which show in the estimate as HOT_SIGHTINGS sampled rows.
+# No key is hot below about this many rows, which show in the estimate as HOT_SIGHTINGS sampled rows.
 HOT_ROWS = 25_000
 HOT_SIGHTINGS = 25
 
@@ -44,15 +44,22 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate them in one pass over the key columns. Input that fits in a task has none."""
+        """Estimate them in one pass over the key columns. Input that fits in a task has none.
+
+        A key is hot if it has more than a lane's even share of the rows, so the bar rises with the input.
+        """
         if is_small(rows):
             return cls(keys, {})
         share = min(1.0, HOT_SIGHTINGS / HOT_ROWS)
-        sightings = rows.selectExpr(f"{fingerprint(keys)} AS key").sample(share, seed=0).groupBy("key").count()
-        hottest = sightings.filter(f"count > {share * HOT_ROWS}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        by_lanes, most = defaultdict(list), lanes_available(rows)
-        for key, seen in hottest:
-            by_lanes[min(most, 2 ** math.ceil(math.log2(seen / share / HOT_ROWS)))].append(key)
+        sightings = rows.selectExpr(f"{fingerprint(keys)} AS key").sample(share, seed=0).rollup("key").count()
+        # The rollup's total, under a null key, comes first.
+        busy = sightings.filter(f"count > {share * HOT_ROWS}").orderBy(F.desc("count"), "key")
+        hottest = dict(busy.take(MAX_HOT_KEYS + 1))
+        per_lane = max(share * HOT_ROWS, hottest.pop(None, 0) / lanes_available(rows))
+        by_lanes = defaultdict(list)
+        for key, seen in hottest.items():
+            if seen > per_lane:
+                by_lanes[2 ** math.ceil(math.log2(seen / per_lane))].append(key)
         return cls(keys, dict(by_lanes))
 
     def __bool__(self) -> bool:

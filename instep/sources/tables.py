@@ -192,6 +192,8 @@ class KeyedTable(VersionedTable):
     ) -> None:
         state, draft = state.widened(images.drop(CHANGE_TYPE).schema), self._draft()
         images = images.filter(f"IF({none_null(state.keys)}, true, raise_error('A row has null in its key'))")
+        if not state.rows:
+            images = images.filter(_LEAVES_ROW)
         if state.identity:
             images = with_unused_numbers(images, state.identity, state.keys, above=state.last_identity)
         stamps = {COMMIT_VERSION: F.lit(state.version + 1), COMMIT_TIMESTAMP: moment(at or utc_now())}
@@ -202,7 +204,7 @@ class KeyedTable(VersionedTable):
             numbered = self.spark.read.schema(images.schema).parquet(f"{draft}/changes")
             greatest = numbered.selectExpr(f"max({quoted(state.identity)})").first()[0]
             state = replace(state, last_identity=max(state.last_identity, greatest or 0))
-        # The first change set holds only inserts, so it serves as the table's rows as it is.
+        # The first change set takes nothing away, so it serves as the table's rows as it is.
         state = replace(state, changes=state.changes | written) if state.rows else replace(state, rows=written)
         self._publish(draft, state, batches)
         if _needs_compaction(state):

@@ -56,7 +56,7 @@ def running(request, spark, data_dirs, tmp_path_factory):
         return job(shuffling if data == "odd" else spark, data_dirs[data]).toArrow().to_pylist()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with patch.object(skew, "HOT_ROWS", 12), ThreadPoolExecutor(6) as pool:
+    with patch.multiple(skew, HOT_ROWS=12, LANES_PER_PARTITION=100), ThreadPoolExecutor(6) as pool:
         yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

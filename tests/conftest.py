@@ -30,6 +30,7 @@ def space(spark, tmp_path):
 def as_if_large(spark, monkeypatch):
     """Makes a few rows take the paths meant for large data: salted joins, sliced keys and narrowed merges."""
     monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    monkeypatch.setattr(skew, "LANES_PER_PARTITION", 100)
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     with configured(spark, NO_BROADCASTS):
         yield

@@ -52,6 +52,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(sizes) < 2 * sum(sizes) / 16
 
 
+def test_a_busy_key_is_not_hot_among_enough_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    with configured(spark, NO_BROADCASTS):
+        few, many = (spark.range(size).selectExpr("IF(id < 50, 0, id) AS parent") for size in (100, 10_000))
+        assert HotKeys.of(few, ["parent"])
+        assert not HotKeys.of(many, ["parent"])
+
+
 def test_keys_that_match_in_any_case_are_neither_salted_nor_sieved(space, as_if_large):
     any_case = {"name": F.collate("name", "UTF8_LCASE")}
     rows = space.frame("id int, name string", *[(key, "a") for key in range(9)]).withColumns(any_case)

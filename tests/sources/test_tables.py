@@ -104,6 +104,11 @@ def test_the_commit_version_of_a_source_may_be_part_of_the_key(space, at_any_siz
     assert rows_of(table.restore(0).read()) == [(1, 7, "a"), (1, 8, "b")]
 
 
+def test_deletes_committed_to_an_empty_table_leave_no_row(space):
+    images = space.frame(f"{ROWS}, _change_type string", (1, "a", "delete"), (2, "b", "insert"))
+    assert rows_of(space.keyed().ensure(Declaration(ROWS, ID)).commit(images).read()) == [(2, "b")]
+
+
 def test_a_null_key_fails_the_merge(space, table):
     with pytest.raises(SparkRuntimeException, match="null in its key"):
         table.merge(space.frame(ROWS, (None, "x")), APPLY)

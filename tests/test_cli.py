@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from instep import ConfigurationError
+from instep.bookkeeping.jobs import all_jobs
 from instep.cli import main
 from instep.functions.changes import DELETE, INSERT, POSTIMAGE
 from tests.bookkeeping.odd_books import write_odd_books
@@ -25,7 +26,8 @@ def bronze_options(space):
     space.land(change(7, "Ash", INSERT, 0), folder="raw/ledger_dbo/person", columns=PERSONS)
     invoices = change(1, 7, INSERT, 0), change(2, 8, INSERT, 0), change(3, 7, INSERT, 0)
     space.land(*invoices, folder="raw/ledger_dbo/invoice", columns=INVOICES)
-    return [f"--{name}={space.root}/{name}" for name in ("raw", "bronze", "checkpoints", "listing", "tags", "dictionary")]
+    places = ("raw", "bronze", "checkpoints", "listing", "tags", "dictionary")
+    return [f"--{name}={space.root}/{name}" for name in places]
 
 
 def test_example_jobs_carry_changes_from_raw_to_gold(space, bronze_options):
@@ -62,6 +64,12 @@ def test_a_table_is_restored_and_compacted(space, capsys):
     assert [int(Path(folder).name) for folder in capsys.readouterr().out.split()] == [0, 1, 2]
 
 
+def test_every_bookkeeping_job_is_listed_with_its_purpose(capsys):
+    assert main(["jobs"]) == 0
+    listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
+    assert dict(listed).keys() == all_jobs().keys()
+
+
 def test_a_bookkeeping_job_is_run_by_name(space, tmp_path):
     main(["bookkeeping", "dictionary_keys", f"--data={write_odd_books(tmp_path, seed=1)}", f"--save={space.root}/keys"])
     assert space.spark.read.parquet(f"{space.root}/keys").filter("table_name = 'installment'").count() == 2
