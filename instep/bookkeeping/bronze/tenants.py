@@ -33,7 +33,7 @@ def tenant_feeds(feed: Source, tenants: Iterable[str]) -> dict[str, RawTable]:
 def merge_vouchers(books: Books, sources: dict[str, RawTable], **stamps: object) -> KeyedTable:
     """Bring the unified voucher table up to date with these sources."""
     replica = Replica(books.bronze().table(PRODUCT, "voucher"), UNIFIED_KEYS, ["person_id"], stamps=stamps)
-    replica.create(books.source("voucher_feed").template().withColumn(SOURCE, tenant_source()).drop(TENANT))
+    replica.prepare(books.source("voucher_feed").template().withColumn(SOURCE, tenant_source()).drop(TENANT))
     stages = books.bronze().stage_folder(PRODUCT, "voucher")
     return UnifiedTable(replica, books.checkpoint("voucher")).merge_staged(sources, stages)
 

@@ -108,7 +108,7 @@ class UnifiedTable:
 
         for name, raw in sources.items():
             if not self.replica.table.exists():
-                self.replica.create(tag_source(raw.source.template(), name))
+                self.replica.prepare(tag_source(raw.source.template(), name))
         in_parallel(self.replica.table.spark, follow_source, sources, self.jobs)
 
 

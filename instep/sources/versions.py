@@ -116,6 +116,13 @@ class VersionedTable:
             self._publish(self._draft(), self._first_state(declared))
         return self
 
+    def widen(self, schema: StructType) -> Self:
+        """Add the columns of ``schema`` that the table lacks. They are null in the rows so far."""
+        state = self._existing()
+        if len((wider := state.widened(schema)).fields) > len(state.fields):
+            self._publish(self._draft(), wider)
+        return self
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows after the last write, or after an earlier one. Later writes do not affect the frame."""
         return self._rows(self._existing(version))

@@ -70,22 +70,23 @@ class Replica:
     def run(self, feed: Source, checkpoint: str) -> KeyedTable:
         """Apply a feed's unread changes. Input that is not a change feed is rejected."""
         changes = feed.change_stream().filter(is_change())
-        self.create(changes)
+        self.prepare(changes)
         drain(changes, checkpoint, self.apply)
         return self.table
 
     def follow(self, raw: RawTable, checkpoints: str) -> KeyedTable:
         """Like ``run``, but recover if the raw table was reloaded or has no feed."""
-        self.create(raw.source.template())
+        self.prepare(raw.source.template())
         follow(raw, self.keys, checkpoints, self.apply, self.purge_orphans)
         return self.table
 
-    def create(self, like: DataFrame) -> None:
-        """Create the table from the columns of a raw table or feed, unless it exists."""
-        if self.table.exists():
-            return
+    def prepare(self, like: DataFrame) -> None:
+        """Give the table the columns of a raw table or feed, by creating it or by adding those it lacks."""
         schema = self._bronze_columns(like, F.lit("")).schema
-        self.table.ensure(Declaration.numbered(schema, [key.lower() for key in self.keys], self.surrogate))
+        if self.table.exists():
+            self.table.widen(schema)
+        else:
+            self.table.ensure(Declaration.numbered(schema, [key.lower() for key in self.keys], self.surrogate))
 
     def apply(self, changes: DataFrame, *batches: Batch, within: Expression = "true") -> KeyedTable:
         """Merge a stretch of the feed: each key's newest change deletes, replaces or adds its row.
@@ -93,7 +94,8 @@ class Replica:
         ``within`` may narrow the table to a part known to hold all of the keys, such as one tenant.
         """
         newest = newest_changes(changes, self.keys)
-        self.create(newest)
+        if not self.table.exists():
+            self.prepare(newest)
         if self.soft_deletes:
             operation, removal = operation_code(self.connector.deleted), f"s.{OPERATION} = 'D'"
         else:
