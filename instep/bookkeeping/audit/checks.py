@@ -77,6 +77,11 @@ def column_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_churn(Books(spark, data_dir).feed("person"), KEYS["person"], described)
 
 
+def column_fill_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each invoice column arrives, week by week, to notice one that the source added or stopped sending."""
+    return audit.fill_shifts(Books(spark, data_dir).feed("invoice"), RECONCILED)
+
+
 def merge_ambiguity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business invoices that a merge would hit more than once if it ranked changes by commit time alone."""
     books = Books(spark, data_dir)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from instep.bookkeeping.books import INVOICE_COLUMNS, RELOADED_AT, TENANT, Books, source_name
 from instep.bookkeeping.bronze.replicas import invoice_replica
 from instep.bookkeeping.bronze.tenants import UNIFIED_COLUMNS, merge_vouchers, tenant_feeds
-from instep.functions.changes import COMMIT_VERSION, DELETE, INSERT, OPERATION, is_change, is_type
+from instep.functions.changes import CHANGE_TYPE, COMMIT_VERSION, DELETE, INSERT, OPERATION, is_change, is_type
 from instep.sources.catalogs import RawTable
+from instep.sources.versions import Batch
 
 # The connector's second full load, and the one tenant whose vouchers it replaced.
 RELOAD = f"{RELOADED_AT:%Y_%m_%d}"
@@ -40,6 +41,15 @@ def recover_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.filter(is_change()).select(*INVOICE_COLUMNS, outcome.alias("outcome"))
 
 
+def repair_drifted_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Replicate invoices, then correct only those that differ from the reload; return the changes that took."""
+    books = Books(spark, data_dir, out)
+    replica, once = invoice_replica(books), Batch("repair", 1)
+    replica.run(books.source("invoice_feed"), books.checkpoint("invoice"))
+    corrections = replica.repair(books.read("invoice_reload"), once).changes_by(once)
+    return corrections.filter(is_change()).select(*INVOICE_COLUMNS, CHANGE_TYPE)
+
+
 def recover_resync_one_source(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Unify all vouchers, then repair the rows of the one reloaded tenant and leave the others alone."""
     books = Books(spark, data_dir, out)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from instep.bookkeeping.books import APRIL, KEYS, TENANT, Books
 from instep.bookkeeping.bronze.replicas import invoice_replica
-from instep.functions.changes import is_removal
+from instep.functions.changes import COMMIT_TIMESTAMP, is_removal
 from instep.functions.columns import total
 from instep.functions.text import UNKNOWN, code_or_unknown, folded
 from instep.functions.times import month_of, whole_seconds_between
 from instep.operators.joins import lookup
-from instep.operators.trends import daily_balances, milestones, state_moves
+from instep.operators.trends import daily_balances, milestones, net_moves, state_moves
 from instep.plans.backfill import periods
 from instep.streaming.aggregates import maintain_totals, refresh_groups
 from instep.streaming.state import LatestState
@@ -53,6 +53,20 @@ def gold_daily_balance(spark: SparkSession, data_dir: str, out: str | None = Non
     return books.write("gold/daily_balance", balances.withColumnRenamed("rows", "invoices"))
 
 
+def gold_restatements(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How each later month changed the number and amount of the invoices of a month that had already closed.
+
+    The feed's first month is left out: it brings the first load, and nothing had been reported before it.
+    """
+    books = Books(spark, data_dir, out)
+    feed, commit_month = books.feed("invoice"), month_of(F.col(COMMIT_TIMESTAMP))
+    issued = feed.withColumn("issue_month", month_of(F.col("issued_at")))
+    moves = net_moves(issued, INVOICE, commit_month, "issue_month", "amount")
+    first_month = feed.agg(month_of(F.min(COMMIT_TIMESTAMP))).scalar()
+    restated = moves.filter("period > issue_month AND (rows != 0 OR total != 0)").filter(F.col("period") > first_month)
+    return books.write("gold/restatements", restated.toDF("issue_month", "restated_in", "invoices", "total"))
+
+
 def gold_person_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One row per person with the counts and totals of their invoices and of their vouchers at all tenants."""
     books = Books(spark, data_dir, out)

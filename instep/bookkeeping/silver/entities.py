@@ -10,7 +10,7 @@ from instep.operators.frames import union_all
 from instep.operators.graphs import connected_groups
 from instep.operators.joins import lookup
 from instep.operators.numbering import with_dense_number
-from instep.plans.vault import load_hub
+from instep.plans.vault import load_hub, load_link
 
 # What clerks type when a person has no e-mail address.
 PLACEHOLDER_EMAIL = "none@mail.invalid"
@@ -89,6 +89,13 @@ def silver_vault_hub(spark: SparkSession, data_dir: str, out: str | None = None)
     return load_hub(books.keyed("silver/person_hub"), sightings, KEYS["person"]).read()
 
 
+def silver_vault_link(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """A data-vault link of every person that an invoice was ever billed to, with when the feed said so."""
+    books = Books(spark, data_dir, out)
+    link = books.keyed("silver/invoice_person_link")
+    return load_link(link, books.feed("invoice"), [*KEYS["invoice"], *KEYS["person"]]).read()
+
+
 def surrogate_fk_resolution(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Invoices with their unit's GUID replaced by its number in order of arrival, the same in every rebuild."""
     books = Books(spark, data_dir, out)

@@ -20,7 +20,7 @@ from instep.plans.unification import MODES, STAGED, Unification
 from instep.session import build_session
 from instep.sources.catalogs import Catalog, RawCatalog
 from instep.sources.tables import KeyedTable, Table
-from instep.streaming.replica import Connector
+from instep.streaming.replica import Connector, Replica
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -33,6 +33,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return arguments.command(build_session(cores=arguments.local), arguments) or 0
 
 
+def _connector(given: argparse.Namespace) -> Connector:
+    return Connector(given.deleted_column, given.synced_column)
+
+
 def _bronze_settings(spark: SparkSession, given: argparse.Namespace) -> dict:
     listing, tags = spark.read.parquet(given.listing), spark.read.parquet(given.tags)
     return {
@@ -41,14 +45,14 @@ def _bronze_settings(spark: SparkSession, given: argparse.Namespace) -> dict:
         "dictionary": spark.read.parquet(given.dictionary),
         "checkpoints": given.checkpoints,
         "dictionary_schema": given.dictionary_schema,
-        "connector": Connector(given.deleted_column, given.synced_column),
+        "connector": _connector(given),
         "jobs": given.jobs,
     }
 
 
 def _replicate(spark: SparkSession, given: argparse.Namespace) -> int:
     """Replicate the tables of one schema, or of all. Exits with 1 if any table failed."""
-    job = Replication(**_bronze_settings(spark, given), ignore=given.ignore)
+    job = Replication(**_bronze_settings(spark, given), ignore=given.ignore, count_rows=not given.no_counts)
     report = job.replicate_schema(given.schema, given.database) if given.schema else job.replicate_catalog()
     report.groupBy("replicated", "problem").count().show(truncate=False)
     return 0 if report.filter(F.col("problem").startswith(FAILED)).isEmpty() else 1
@@ -74,6 +78,12 @@ def _collect(spark: SparkSession, given: argparse.Namespace) -> None:
     collect_reports(catalog_reports(catalogs), list(catalogs), given.at or utc_now(), Table(spark, given.history))
 
 
+def _repair(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Correct the rows in which a replica differs from a snapshot of its raw table."""
+    table = KeyedTable(spark, given.table)
+    Replica(table, table.keys, connector=_connector(given)).repair(spark.read.parquet(given.snapshot))
+
+
 def _restore(spark: SparkSession, given: argparse.Namespace) -> None:
     """Take back the changes made to a keyed table after one of its versions."""
     KeyedTable(spark, given.table).restore(given.version)
@@ -110,6 +120,11 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_connector_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--deleted-column", default=Connector.deleted, help="the connector's soft-delete flag")
+    command.add_argument("--synced-column", default=Connector.synced, help="the connector's write time")
+
+
 def _add_bronze_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--raw", required=True, help="folder of the raw catalog, laid out as SCHEMA/TABLE")
     command.add_argument("--raw-name", default="raw", help="name of the raw catalog in _source")
@@ -119,9 +134,8 @@ def _add_bronze_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--tags", required=True, help="Parquet table of schema tags")
     command.add_argument("--dictionary", required=True, help="Parquet data dictionary")
     command.add_argument("--dictionary-schema", default="dbo", help="schema under which it describes the tables")
-    command.add_argument("--deleted-column", default=Connector.deleted, help="the connector's soft-delete flag")
-    command.add_argument("--synced-column", default=Connector.synced, help="the connector's write time")
     command.add_argument("--jobs", type=int, default=PARALLEL_JOBS, help="streams to run at once")
+    _add_connector_options(command)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     replicate.add_argument("--schema", help="replicate only this schema")
     replicate.add_argument("--database", help="its database in the dictionary (default: its product tag)")
     replicate.add_argument("--ignore", nargs="*", default=CONNECTOR_TABLES, help="tables to leave out")
+    replicate.add_argument("--no-counts", action="store_true", help="do not count rows, which reads whole tables")
 
     unify = add("unify", _unify)
     _add_bronze_options(unify)
@@ -156,6 +171,11 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--history", required=True, help="folder of the history table")
     collect.add_argument("--at", type=datetime.fromisoformat, help="collection time in UTC (default: now)")
 
+    repair = add("repair", _repair)
+    repair.add_argument("table", help="folder of the replica")
+    repair.add_argument("snapshot", help="Parquet snapshot of the raw table")
+    _add_connector_options(repair)
+
     restore = add("restore", _restore)
     restore.add_argument("table", help="folder of the table")
     restore.add_argument("version", type=int, help="the last version to keep")

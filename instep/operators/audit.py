@@ -14,6 +14,7 @@ from instep.functions.changes import (
     DELETE,
     INSERT,
     POSTIMAGE,
+    commit_day,
     is_change,
     is_type,
 )
@@ -73,6 +74,25 @@ def version_gaps(feed: DataFrame, tenant: str) -> DataFrame:
     )
 
 
+def fill_shifts(feed: DataFrame, watched: Sequence[str], jump: float = 0.5) -> DataFrame:
+    """For each column and week of commits, in how many of the ``written`` rows it was ``filled``.
+
+    It has ``shifted`` if that share differs by more than ``jump`` from the last week that had rows. That is
+    how it shows when a source adds, renames or stops sending a column, which a merge takes without complaint.
+    """
+    counts = [F.struct(F.lit(name).alias("column_name"), F.count(column(name)).alias("filled")) for name in watched]
+    weeks = (
+        feed.filter(is_type(INSERT, POSTIMAGE))
+        .groupBy(F.trunc(commit_day(), "week").alias("week_start"))
+        .agg(F.count("*").alias("written"), F.array(*counts).alias("counts"))
+        .select("week_start", "written", F.inline("counts"))
+    )
+    share = F.col("filled") / F.col("written")
+    share_before = F.lag(share).over(Window.partitionBy("column_name").orderBy("week_start"))
+    shifted = (F.abs(share - share_before) > jump).eqNullSafe(True)
+    return weeks.select("column_name", "week_start", "written", "filled", shifted.alias("shifted"))
+
+
 def ambiguous_matches(feed: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target keys with several changes at their last commit time, which time alone cannot rank."""
 

@@ -18,7 +18,7 @@ from instep.functions.changes import (
 )
 from instep.functions.columns import column, columns, differ, labels_where, quoted
 from instep.operators.changes import committed, live_rows, newest_changes
-from instep.operators.frames import union_labelled
+from instep.operators.frames import union_all, union_labelled
 from instep.operators.merge import Merge, merge_images
 
 
@@ -50,14 +50,25 @@ def row_drift(source: DataFrame, replica: DataFrame, keys: Sequence[str], compar
     )
 
 
+def _row_hash(names: Sequence[str]) -> str:
+    """SQL for a hash of these columns. Spark's passes over nulls, so it is told where they are."""
+    return "xxhash64(" + ", ".join(f"{name} IS NULL, {name}" for name in columns(names)) + ")"
+
+
+def drifted_keys(source: DataFrame, replica: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """Just the keys of ``row_drift``, found by shuffling one hash for each row instead of the row."""
+    hashed = [rows.selectExpr(*columns(keys), f"{_row_hash(compared)} AS __hash") for rows in (source, replica)]
+    agreement = F.expr("count(*) = 2 AND min(__hash) = max(__hash) AS __in_step")
+    return union_all(hashed).groupBy(columns(keys)).agg(agreement).filter("NOT __in_step").drop("__in_step")
+
+
 def range_checksums(source: DataFrame, replica: DataFrame, key: str, compared: Sequence[str], width: int) -> DataFrame:
     """Whether a replica is ``in_step`` with its source in each range of ``width`` values of an integer key.
 
     ``row_drift`` shuffles both tables whole. This shuffles one checksum per range and input partition, and
     tells in which ranges a closer look is worth it.
     """
-    # The hash passes over nulls, so it is told where they are.
-    row_hash = "xxhash64(" + ", ".join(f"{name} IS NULL, {name}" for name in columns([key, *compared])) + ")"
+    row_hash = _row_hash([key, *compared])
     range_start = f"{quoted(key)} - pmod({quoted(key)}, {width}) AS range_start"
     sides = {True: source, False: replica}
     hashed = {is_source: rows.selectExpr(range_start, f"{row_hash} AS hash") for is_source, rows in sides.items()}

@@ -20,6 +20,21 @@ from instep.operators.changes import NEXT_PERIOD, PERIOD, live_by_period
 from instep.operators.timeline import Timeline
 
 
+def net_moves(
+    feed: DataFrame, keys: Sequence[str], period: Column, group: str, amount: str, flag: str | None = DELETED_FLAG
+) -> DataFrame:
+    """By how many ``rows``, and by what ``total`` amount, each group grew or shrank in each ``period`` of commits."""
+    steps = F.expr(f"stack(2, {PERIOD}, 1, {NEXT_PERIOD}, -1) AS (period, step)")
+    signed = F.when(F.col("step") > 0, column(amount)).otherwise(-column(amount))
+    return (
+        live_by_period(feed, keys, period, flag)
+        .select(column(group), column(amount), steps)
+        .filter("period IS NOT NULL")
+        .groupBy(column(group), "period")
+        .agg(F.sum("step").alias("rows"), total(signed).alias("total"))
+    )
+
+
 def daily_balances(
     feed: DataFrame, keys: Sequence[str], group: str, amount: str, flag: str | None = DELETED_FLAG
 ) -> DataFrame:
@@ -28,16 +43,7 @@ def daily_balances(
     A row is not repeated for each day that it lives. It is counted in on one day and out on another, and
     only the sums of these moves, one per group and day, are carried forward.
     """
-    states = live_by_period(feed, keys, commit_day(), flag)
-    moves = (
-        states.select(column(group), column(amount), F.expr(f"stack(2, {PERIOD}, 1, {NEXT_PERIOD}, -1) AS (day, step)"))
-        .filter("day IS NOT NULL")
-        .groupBy(column(group), "day")
-        .agg(
-            F.sum("step").alias("rows"),
-            total(F.when(F.col("step") > 0, column(amount)).otherwise(-column(amount))).alias("total"),
-        )
-    )
+    moves = net_moves(feed, keys, commit_day(), group, amount, flag).withColumnRenamed("period", "day")
     so_far = Window.partitionBy(column(group)).orderBy("day")
     last_day = feed.agg(F.max(commit_day())).scalar()
     balances = moves.withColumns(

@@ -26,8 +26,8 @@ FAILED = "failed"
 class _ReportLine(NamedTuple):
     nome_schema: str
     nome_table: str
-    qtd_raw: int = 0
-    qtd_bronze: int = 0
+    qtd_raw: int | None = 0
+    qtd_bronze: int | None = 0
     replicated: bool = False
     last_version: int | None = None
     problem: str | None = None
@@ -51,6 +51,7 @@ class Replication:
         dictionary_schema: The schema under which the dictionary describes the tables.
         ignore: Tables that are never replicated.
         jobs: How many tables are loaded at once.
+        count_rows: Counting reads each table whole, so frequent runs may leave it out. Counts are then null.
     """
 
     raw: RawCatalog
@@ -61,6 +62,7 @@ class Replication:
     ignore: Sequence[str] = CONNECTOR_TABLES
     connector: Connector = Connector()
     jobs: int = PARALLEL_JOBS
+    count_rows: bool = True
 
     def replicate_schema(self, schema: str, database: str | None = None) -> DataFrame:
         """Replicate a schema's tables and overwrite its report. An error in any table is raised.
@@ -102,6 +104,8 @@ class Replication:
         target = self.bronze.table(schema, name)
         replica = Replica(target, table.primary, table.foreign, surrogate, connector=self.connector)
         replica.follow(raw, "/".join([self.checkpoints, *map(safe_name, (self.raw.name, schema, name))]))
+        if not self.count_rows:
+            return _ReportLine(schema, name, qtd_raw=None, qtd_bronze=None, replicated=True)
         return _ReportLine(schema, name, replicated=True, **self._counts(raw, target, table.primary).asDict())
 
     def _counts(self, raw: RawTable, target: KeyedTable, keys: Sequence[str]) -> Row:

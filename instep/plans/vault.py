@@ -1,33 +1,58 @@
-"""Data-vault hubs: the business keys that any source has ever mentioned."""
+"""Data-vault tables: the business keys, and the pairings of keys, that any source has ever mentioned.
+
+Nothing is ever removed from them, and loads may overlap and come in any order.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.columns import columns, differ
-from instep.operators.merge import Merge
+from instep.functions.changes import COMMIT_TIMESTAMP
+from instep.functions.columns import columns, differ, listed, none_null
+from instep.operators.merge import Merge, copied
+from instep.sources.storage import cached
 from instep.sources.tables import KeyedTable
 from instep.sources.versions import Declaration
 
 
 def load_hub(hub: KeyedTable, sightings: DataFrame, keys: Sequence[str]) -> KeyedTable:
-    """Add sightings (the keys, ``record_source``, ``seen_at``) to a hub. Loads may overlap and come in any order.
+    """Add sightings (the keys, ``record_source``, ``seen_at``) to a hub.
 
     The hub has each key's ``first_seen``, the ``record_source`` that saw it then, and its ``source_count``.
     It is derived from a table beside it, which has the first sighting by each source.
     """
     per_source = [*keys, "record_source"]
-    firsts = sightings.dropna(subset=list(keys)).groupBy(columns(per_source)).agg(F.min("seen_at").alias("first_seen"))
+    firsts = sightings.filter(none_null(keys)).groupBy(columns(per_source)).agg(F.min("seen_at").alias("first_seen"))
     sources = KeyedTable(hub.spark, f"{hub.path}_sources").ensure(Declaration(firsts.schema, per_source))
     earlier_wins = Merge("update_insert", per_source, update_if="s.first_seen < t.first_seen", unique_source=True)
-    sources.merge(firsts, earlier_wins)
+    with cached(firsts):
+        entries = (
+            sources.merge(firsts, earlier_wins)
+            .read_near(firsts, keys)
+            .groupBy(columns(keys))
+            .agg(F.min(F.struct("first_seen", "record_source")).alias("first"), F.count("*").alias("source_count"))
+            .select(*columns(keys), "first.*", "source_count")
+        )
+        refresh = Merge("update_insert", keys, update_if=differ(entries.columns, "t", "s"), unique_source=True)
+        return hub.ensure(Declaration(entries.schema, keys)).merge(entries, refresh)
+
 
-    entries = (
-        sources.read()
-        .groupBy(columns(keys))
-        .agg(F.min(F.struct("first_seen", "record_source")).alias("first"), F.count("*").alias("source_count"))
-        .select(*columns(keys), "first.*", "source_count")
+def load_link(link: KeyedTable, feed: DataFrame, ends: Sequence[str]) -> KeyedTable:
+    """Add to a link each combination of the keys ``ends`` that some row image of a feed holds in full.
+
+    A combination has its ``first_seen`` and ``last_seen``, and a ``link_key`` hashed from its keys alone, so
+    that other loads can work it out without looking it up.
+    """
+    seen = F.min(COMMIT_TIMESTAMP).alias("first_seen"), F.max(COMMIT_TIMESTAMP).alias("last_seen")
+    pairings = feed.filter(none_null(ends)).groupBy(columns(ends)).agg(*seen)
+    pairings = pairings.selectExpr(f"md5(to_json(struct({listed(ends)}))) AS link_key", "*")
+    widest = {"first_seen": "least(t.first_seen, s.first_seen)", "last_seen": "greatest(t.last_seen, s.last_seen)"}
+    spec = Merge(
+        "update_insert",
+        ends,
+        copied("link_key", *ends) | widest,
+        update_if="s.first_seen < t.first_seen OR s.last_seen > t.last_seen",
+        unique_source=True,
     )
-    refresh = Merge("update_insert", keys, update_if=differ(entries.columns, "t", "s"), unique_source=True)
-    return hub.ensure(Declaration(entries.schema, keys)).merge(entries, refresh)
+    return link.ensure(Declaration(pairings.schema, ends)).merge(pairings, spec)

@@ -17,7 +17,7 @@ _TICK = "__tick"
 
 @dataclass(frozen=True)
 class EventLog:
-    """Rows with a ``time``, of which a batch reads back only the stretch that concerns it.
+    """Rows with a ``time``, of which a batch reads back only the keys and the stretch that concern it.
 
     Parquet scans skip data by numbers but not by timestamps without a zone, so each row is stored with
     its time as a number too.
@@ -39,15 +39,16 @@ class EventLog:
         """All logged rows."""
         return self.table.read().drop(_TICK)
 
-    def read_since(self, rows: DataFrame) -> DataFrame:
-        """At least the logged rows that are not earlier than all of ``rows``."""
+    def read_since(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """At least the logged rows that share ``on`` with one of ``rows`` and are not earlier than all of them."""
         first, _ = self._span(rows)
-        return self.table.read().filter(F.col(_TICK) >= first).drop(_TICK)
+        return self.table.read_near(rows, on).filter(F.col(_TICK) >= first).drop(_TICK)
 
-    def read_around(self, rows: DataFrame, margin: int = 0) -> DataFrame:
-        """At least the logged rows in the span of time that ``rows`` cover, widened by ``margin`` seconds."""
+    def read_around(self, rows: DataFrame, on: Sequence[str], margin: int = 0) -> DataFrame:
+        """The same for the span of time that ``rows`` cover, widened by ``margin`` seconds."""
         first, last = self._span(rows)
-        return self.table.read().filter(F.col(_TICK).between(first - margin - 1, last + margin + 1)).drop(_TICK)
+        in_span = F.col(_TICK).between(first - margin - 1, last + margin + 1)
+        return self.table.read_near(rows, on).filter(in_span).drop(_TICK)
 
     def append(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Log a batch, once however often it is replayed, and return its rows as logged."""
@@ -57,7 +58,7 @@ class EventLog:
         """``append`` for one copy of each row that is not logged yet. Copies agree in ``identity`` and time."""
         unseen = rows.dropDuplicates(list(identity))
         if not self.table.is_blank():
-            unseen = unseen.join(self.read_around(rows), list(identity), "left_anti")
+            unseen = unseen.join(self.read_around(rows, identity), list(identity), "left_anti")
         return self.append(unseen, batch)
 
     def _stored(self, rows: DataFrame) -> DataFrame:

@@ -23,9 +23,6 @@ from instep.sources.feeds import Source
 from instep.sources.storage import cached
 from instep.sources.versions import ANY_VERSION, Batch, Declaration, State, VersionedTable, folder_name
 
-# Below this size, shuffling a table costs less than finding out how to avoid it.
-LARGE_TABLE_BYTES = 64 << 20
-
 # Change sets are folded into the rows once several outweigh this share of them, or there are too many.
 COMPACT_AT_SHARE = 0.25
 MIN_CHANGE_SETS = 8
@@ -96,13 +93,14 @@ class KeyedTable(VersionedTable):
     ) -> Self:
         """Merge a source into the table, unless these batches were written before.
 
-        Only rows that satisfy ``within`` take part. ``at`` dates the commit instead of the clock.
+        Only rows that satisfy ``within`` take part. ``at`` dates the commit instead of the clock, but never
+        before the commit that it follows.
         """
         state = self._existing()
         if state.identity in spec.assignments(source.columns) and spec.kind != "delete":
             raise ConfigurationError(f"{self.path} numbers its own rows, so {state.identity} cannot be assigned")
         if not state.includes(batches):
-            narrow = state.size > LARGE_TABLE_BYTES and spec.match_columns and not spec.clauses.prune
+            narrow = state.is_large and spec.match_columns and not spec.clauses.prune
             with cached(source) if narrow else nullcontext():
                 target = self._rows(state, key_filter(source, spec.match_columns)) if narrow else self._rows(state)
                 self._commit(state, merge_images(target.filter(within), source, spec, state.keys), batches, at)
@@ -115,11 +113,6 @@ class KeyedTable(VersionedTable):
             self._commit(state, images, batches, at)
         return self
 
-    def read_near(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """At least the table's rows that share ``on`` with ``rows``, as cheap input to a join with them."""
-        state = self._existing()
-        return self._rows(state, key_filter(rows, on)) if state.size > LARGE_TABLE_BYTES else self._rows(state)
-
     def feed(self) -> Source:
         """The table's change feed."""
         return Source(self.spark, f"{self.path}/{ANY_VERSION}/changes", known_schema=_feed_schema(self._existing()))
@@ -196,7 +189,10 @@ class KeyedTable(VersionedTable):
             images = images.filter(_LEAVES_ROW)
         if state.identity:
             images = with_unused_numbers(images, state.identity, state.keys, above=state.last_identity)
-        stamps = {COMMIT_VERSION: F.lit(state.version + 1), COMMIT_TIMESTAMP: moment(at or utc_now())}
+        # Readers of the feed order changes by their time first.
+        at = max(at or utc_now(), datetime.fromisoformat(state.last_commit_time))
+        state = replace(state, last_commit_time=str(at))
+        stamps = {COMMIT_VERSION: F.lit(state.version + 1), COMMIT_TIMESTAMP: moment(at)}
         images = images.withColumnsRenamed(UPSTREAM_NAMES).withColumns(stamps).to(_feed_schema(state))
         written = self._write(draft, state, "changes", images)
 

@@ -14,17 +14,22 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from instep.errors import ConcurrentWrite, MissingTable
-from instep.operators.frames import no_rows
+from instep.operators.frames import Transform, no_rows
+from instep.operators.joins import key_filter
 from instep.sources import storage
 
 ANY_VERSION = "[0-9]" * 10
 
+# Below this size, shuffling a table costs less than finding out how to avoid it.
+LARGE_TABLE_BYTES = 64 << 20
+
 
 def folder_name(version: int) -> str:
     """The name of a write's folder. Names sort as their versions do."""
@@ -62,6 +67,7 @@ class State:
     keys: Sequence[str] = ()
     identity: str | None = None
     last_identity: int = 0
+    last_commit_time: str = str(datetime.min)
     rows: dict[str, int] = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)
     batches: dict[str, dict[str, int]] = field(default_factory=dict)
@@ -72,9 +78,9 @@ class State:
         return StructType.fromJson({"fields": self.fields})
 
     @property
-    def size(self) -> int:
-        """The bytes that reading the table touches."""
-        return sum((self.rows | self.changes).values())
+    def is_large(self) -> bool:
+        """Whether reading the table touches so many bytes that it pays to narrow it before a join."""
+        return sum((self.rows | self.changes).values()) > LARGE_TABLE_BYTES
 
     def includes(self, batches: Sequence[Batch]) -> bool:
         """Whether any batches are named and all of them have been written."""
@@ -127,6 +133,14 @@ class VersionedTable:
         """The rows after the last write, or after an earlier one. Later writes do not affect the frame."""
         return self._rows(self._existing(version))
 
+    def read_near(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """At least the table's rows that share ``on`` with ``rows``, as cheap input to a join with them.
+
+        The rows with one value of ``on`` are returned together or not at all.
+        """
+        state = self._existing()
+        return self._rows(state, key_filter(rows, on)) if state.is_large else self._rows(state)
+
     def has_written(self, *batches: Batch) -> bool:
         """Whether any batches are named and all of them have been written."""
         return self._state().includes(batches)
@@ -161,8 +175,8 @@ class VersionedTable:
             raise MissingTable(f"{self.path} does not exist")
         return state
 
-    def _rows(self, state: State) -> DataFrame:
-        return self._scan(state.schema, state.rows)
+    def _rows(self, state: State, narrow: Transform = lambda rows: rows) -> DataFrame:
+        return narrow(self._scan(state.schema, state.rows))
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]

@@ -67,8 +67,9 @@ class DimensionStream:
     def _revise(self, arrived: DataFrame, batch: Batch) -> None:
         keys = self.rule.keys
         since = arrived.groupBy(columns(keys)).agg(F.min(START).alias(_SINCE))
-        tail = lookup(self._log.read_since(arrived), since, keys, [START], "inner").filter(f"{START} >= {_SINCE}")
-        touched = lookup(self.dimension.read_near(since, keys), since, keys, [START], "inner")
+        logged, written = self._log.read_since(arrived, keys), self.dimension.read_near(arrived, keys)
+        tail = lookup(logged, since, keys, [START], "inner").filter(f"{START} >= {_SINCE}")
+        touched = lookup(written, since, keys, [START], "inner")
         with cached(tail), cached(touched.filter(f"{END} IS NULL OR {END} > {_SINCE}")) as outdated:
             rebuilt = self.rule.versions_of(tail.drop(_SINCE))
             cut_short = outdated.filter(f"{START} < {_SINCE}").withColumn(END, F.col(_SINCE))

@@ -33,7 +33,9 @@ class LookupStep:
         require_keys(self.spread_by)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.table.read().selectExpr(*self.select), self.on, self.spread_by, self.how)
+        # The table can be narrowed only by columns that it has under the names in ``on``.
+        parents = self.table.read_near(rows, self.on) if set(self.on) <= set(self.select) else self.table.read()
+        return lookup(rows, parents.selectExpr(*self.select), self.on, self.spread_by, self.how)
 
 
 @dataclass(frozen=True)

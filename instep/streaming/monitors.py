@@ -173,7 +173,7 @@ def monitor_parent_pairing(
     def apply(rows: DataFrame, batch: Batch) -> None:
         arrived = log.append(rows.distinct(), batch)
         # Children within reach of the batch are paired again, and their parents may be as far again.
-        near = log.read_around(arrived, margin=2 * tolerance)
+        near = log.read_around(arrived, on, margin=2 * tolerance)
         near = lookup(near, arrived.select(columns(on)).distinct(), on, [*child, COMMIT_TIMESTAMP], "left_semi")
         span = arrived.agg(F.array(F.min(time) - reach, F.max(time) + reach)).scalar()
         with cached(near):

@@ -12,17 +12,22 @@ from instep.functions.changes import (
     DELETE,
     DELETED_FLAG,
     FEED_COLUMNS,
+    INSERT,
     OPERATION,
     SOURCE,
     SYNCED_AT,
     is_change,
+    is_flagged,
     operation_code,
 )
 from instep.functions.columns import Expression, columns, require_keys
 from instep.operators.changes import newest_changes
+from instep.operators.diff import drifted_keys
+from instep.operators.joins import key_filter
 from instep.operators.merge import Merge
 from instep.sources.catalogs import RawTable
 from instep.sources.feeds import Source
+from instep.sources.storage import cached
 from instep.sources.tables import KeyedTable, Table
 from instep.sources.versions import Batch, Declaration
 from instep.streaming.drain import drain
@@ -106,13 +111,32 @@ class Replica:
 
     def purge_orphans(self, raw_rows: DataFrame, within: Expression = "true") -> None:
         """Delete the rows, among those that satisfy ``within``, whose key the raw table no longer has."""
-        raw_keys = raw_rows.select(columns(self.keys))
-        orphans = self.table.read().filter(within).join(raw_keys, list(self.keys), "left_anti")
-        self.table.commit(orphans.withColumn(CHANGE_TYPE, F.lit(DELETE)), at=self.commit_time)
+        own_keys, raw_keys = (rows.select(columns(self.keys)) for rows in (self.table.read().filter(within), raw_rows))
+        orphans = own_keys.join(raw_keys, list(self.keys), "left_anti")
+        self.table.merge(orphans, Merge("delete", self.keys), within=within, at=self.commit_time)
+
+    def repair(self, raw_rows: DataFrame, *batches: Batch) -> KeyedTable:
+        """Make the table equal to the raw table's current rows by writing only those that differ.
+
+        A replay publishes every row again, and all later layers then merge them. This spares them that.
+        """
+        self.prepare(raw_rows)
+        if self.soft_deletes:
+            wanted = self._bronze_columns(raw_rows.filter(~is_flagged(self.connector.deleted)), F.lit("I"))
+        else:
+            wanted = self._bronze_columns(raw_rows, F.lit(INSERT))
+        with cached(drifted_keys(wanted, self.table.read(), self.keys, self._payload(raw_rows))) as drifted:
+            corrections = drifted.join(key_filter(drifted, self.keys)(wanted), list(self.keys), "left")
+            spec = Merge.of_changes(self.keys, f"s.{OPERATION} IS NULL", unique_source=True)
+            return self.table.merge(corrections, spec, *batches, at=self.commit_time)
+
+    def _payload(self, rows: DataFrame) -> list[str]:
+        """The source's own columns, in lower case."""
+        control = (*FEED_COLUMNS, OPERATION, LOADED_AT, self.connector.deleted, self.connector.synced)
+        return [name.lower() for name in rows.columns if name.lower() not in map(str.lower, control)]
 
     def _bronze_columns(self, rows: DataFrame, operation: Column) -> DataFrame:
-        control = {name.lower() for name in (*FEED_COLUMNS, OPERATION, self.connector.deleted, self.connector.synced)}
-        payload = [name.lower() for name in rows.columns if name.lower() not in control and name != LOADED_AT]
+        payload = self._payload(rows)
         leading = [name.lower() for name in (*self.keys, *self.foreign_keys) if name.lower() in payload]
         added = {OPERATION: operation, LOADED_AT: F.current_timestamp()}
         added |= {name: F.lit(value) for name, value in self.stamps.items()}

@@ -41,6 +41,7 @@ SPLITS = {
     streams.silver_stream_stage: in_commit_order,
     streams.stream_postimage_stage: in_commit_order,
     entities.silver_vault_hub: in_any_order,
+    entities.silver_vault_link: in_any_order,
     histories.gold_scd2_stream: in_any_order,
     histories.scd2_late_changes: in_any_order,
     marts.stream_incremental_totals: in_any_order,

@@ -3,7 +3,7 @@ from hypothesis import HealthCheck, settings
 
 from instep.operators import skew
 from instep.session import build_session
-from instep.sources import tables
+from instep.sources import versions
 from tests.support import NO_BROADCASTS, Workspace, configured
 
 # Every example runs Spark jobs, so there are few of them and they are the same in every run.
@@ -31,7 +31,7 @@ def as_if_large(spark, monkeypatch):
     """Makes a few rows take the paths meant for large data: salted joins, sliced keys and narrowed merges."""
     monkeypatch.setattr(skew, "HOT_ROWS", 3)
     monkeypatch.setattr(skew, "LANES_PER_PARTITION", 100)
-    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(versions, "LARGE_TABLE_BYTES", 0)
     with configured(spark, NO_BROADCASTS):
         yield
 

@@ -1,6 +1,6 @@
 import pytest
 
-from instep.operators.diff import net_changes, range_checksums, row_drift, snapshot_diff
+from instep.operators.diff import drifted_keys, net_changes, range_checksums, row_drift, snapshot_diff
 from tests.support import FEED, hour, live, random_feed, rows_of
 
 ID, COLUMNS = ["id"], "id int, a string, b string"
@@ -36,6 +36,10 @@ def test_row_drift_names_the_columns_that_differ(old, new):
     assert rows_of(row_drift(new, old, ID, ["b", "a"])) == expected
 
 
+def test_hashes_find_the_same_keys(old, new):
+    assert rows_of(drifted_keys(new, old, ID, ["a", "b"])) == rows_of(row_drift(new, old, ID, ["a", "b"]), "id")
+
+
 def test_checksums_notice_a_value_that_moved_to_another_column(old, new):
     expected = [(-10, 1, 1, True), (10, 1, 1, False), (20, 0, 1, False), (30, 1, 0, False), (40, 1, 1, False)]
     assert rows_of(range_checksums(new, old, "id", ["a", "b"], width=10)) == expected

@@ -40,3 +40,10 @@ def test_one_broken_table_is_raised_for_a_schema_but_only_reported_for_a_catalog
     assert rows_of(report, "nome_schema", "qtd_bronze", "problem") == expected
     with pytest.raises(SparkRuntimeException, match="null in its key"):
         Replication(**shop).replicate_schema("north")
+
+
+def test_a_run_without_counts_still_replicates(space, shop):
+    space.land(change(1, "a", INSERT, 0), folder="raw/south/item")
+    report = Replication(**shop, count_rows=False).replicate_schema("south")
+    assert rows_of(report, "qtd_raw", "qtd_bronze", "replicated") == [(None, None, True)]
+    assert shop["bronze"].table("south", "item").read().count() == 1

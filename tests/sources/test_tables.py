@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from instep import Batch, ConcurrentWrite, ConfigurationError, Declaration, Merge, MissingTable
 from instep.operators.changes import live_rows
 from instep.sources import storage, tables
-from tests.support import Crash, rows_of
+from tests.support import Crash, hour, rows_of
 
 ID, ROWS = ["id"], "id int, v string"
 APPLY = Merge.of_changes(ID, "s.v IS NULL")
@@ -109,6 +109,11 @@ def test_deletes_committed_to_an_empty_table_leave_no_row(space):
     assert rows_of(space.keyed().ensure(Declaration(ROWS, ID)).commit(images).read()) == [(2, "b")]
 
 
+def test_a_commit_is_never_dated_before_the_one_it_follows(space, table):
+    table.merge(space.frame(ROWS, (1, "later")), APPLY, at=hour(0))
+    assert rows_of(live_rows(table.feed().read(), ID, flag=None), "id", "v") == [(1, "later"), (2, "b")]
+
+
 def test_a_null_key_fails_the_merge(space, table):
     with pytest.raises(SparkRuntimeException, match="null in its key"):
         table.merge(space.frame(ROWS, (None, "x")), APPLY)

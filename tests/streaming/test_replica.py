@@ -78,3 +78,13 @@ def test_a_reload_purges_the_keys_that_vanished_and_is_replayed_once(space, repl
     assert rows_of(replica.table.read(), "id", "name") == [(1, "new"), (4, "new")]
     repaired = replica.table.version
     assert replica.follow(reloaded, space.checkpoint).version == repaired
+
+
+def test_a_repair_publishes_only_the_rows_that_differ(space, replica, at_any_size):
+    replica.run(space.land(*[change(key, "old", INSERT, 0) for key in (1, 2, 3, 4)]), space.checkpoint)
+    raw_rows = space.frame(SNAPSHOT, (1, "old", None), (2, None, False), (3, "old", True), (5, "new", False))
+    for _ in range(2):
+        replica.repair(raw_rows)
+    assert rows_of(replica.table.read(), "id", "name") == [(1, "old"), (2, None), (5, "new")]
+    published = replica.table.feed().from_version(2).read().filter("_change_type != 'update_preimage'")
+    assert rows_of(published, "id", "_change_type") == [(2, POSTIMAGE), (3, DELETE), (4, DELETE), (5, INSERT)]

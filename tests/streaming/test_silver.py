@@ -15,7 +15,7 @@ from instep import (
 )
 from instep.functions.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE
 from instep.streaming.entities import JoinedEntity
-from tests.support import FEED, change, despite_crashes, in_commit_order, live, random_feed, rows_of
+from tests.support import FEED, change, despite_crashes, in_commit_order, live, plan_of, random_feed, rows_of
 
 ID = ["id"]
 NAMES = Declaration("id bigint, name string", ID)
@@ -61,6 +61,13 @@ def test_changes_are_enriched_before_the_merge(space, kind):
     assert rows_of(job.run().read()) == [(1, "{Apple}"), (2, None)]
 
 
+def test_a_large_parent_table_is_narrowed_to_the_batch_before_it_is_shuffled(space, as_if_large):
+    labels = space.keyed("labels").load(space.frame("id bigint, label string", (1, "a"), (5, "b"), (9, "c")), ID)
+    labelled = LookupStep(labels, ["id", "label"], on=ID, spread_by=ID)(space.frame("id bigint", (4,), (5,)))
+    assert "GreaterThanOrEqual(id,4), LessThanOrEqual(id,5)" in plan_of(labelled)
+    assert rows_of(labelled) == [(4, None), (5, "b")]
+
+
 def test_an_enrichment_that_doubles_a_row_fails_and_writes_nothing(space):
     with pytest.raises(SparkRuntimeException, match="Several source rows"):
         stream(space, change(1, "a", INSERT, 1), enrich=lambda rows: rows.union(rows)).run()

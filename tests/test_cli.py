@@ -55,6 +55,14 @@ def test_reports_are_collected_once_for_each_time(space, bronze_options):
     assert rows_of(space.table().read(), "nome_catalog", "nome_table", "qtd_bronze") == [("area", "invoice", 3)] * 2
 
 
+def test_a_replica_is_repaired_from_a_snapshot(space, bronze_options):
+    main(["replicate", *bronze_options, "--schema=ledger_dbo"])
+    persons = space.keyed("bronze/ledger_dbo/person")
+    snapshot = space.land((7, "Ash", 1), (8, "Oak", 0), columns="person_id bigint, surname string, gone tinyint")
+    main(["repair", persons.path, snapshot.path, "--deleted-column=gone"])
+    assert rows_of(persons.read(), "person_id", "surname") == [(8, "Oak")]
+
+
 def test_a_table_is_restored_and_compacted(space, capsys):
     table = space.keyed().load(space.frame("id int", (1,)), ["id"])
     table.commit(space.frame("id int, _change_type string", (1, DELETE)))
