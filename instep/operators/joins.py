@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows, and cheap when few rows match.
 
 Adaptive execution only splits a skewed partition when both sides of the join come straight from a
 shuffle. A parent side that was just reduced to one row per key does not, so hot keys are salted here.
@@ -72,27 +72,43 @@ def lookup(
     return rows.join(parents, on, how).drop(LANE)
 
 
+def _sift(large: DataFrame, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """The part of a large frame that may join to ``rows`` (left_semi), or the part that surely does not (left_anti).
+
+    It is tested, without a shuffle, against a sieve: a Bloom filter kept as a table, in which each key sets a
+    few bits of one word.
+    """
+    word = f"pmod({fingerprint(on)}, {SIEVE_WORDS})"
+    # A shift counts only the lowest six bits of its distance, so each takes other high bits of the hash.
+    bits = " | ".join(f"shiftleft(1L, int({fingerprint(on)} >> {58 - 6 * turn}))" for turn in range(BITS_PER_KEY))
+    sieve = rows.groupBy(F.expr(f"{word} AS __word")).agg(F.expr(f"bit_or({bits}) AS __bits"))
+    return large.join(F.broadcast(sieve), F.expr(f"__word = {word} AND (({bits}) & ~__bits) = 0"), how)
+
+
 def key_filter(rows: DataFrame, on: Sequence[str]) -> Transform:
     """A step that drops, without shuffling it, most of a large frame that cannot join to ``rows``.
 
-    The range of each integer key goes to the Parquet scan, which skips what lies outside it. The rest is
-    tested against a sieve: a Bloom filter kept as a table, in which each key sets a few bits of one word.
-    The join that follows sorts out what slips through. A frame that lacks the keys passes as it is.
+    The range of each integer key goes to the Parquet scan, which skips what lies outside it, and the rest is
+    sifted. The join that follows sorts out what slips through. A frame that lacks the keys passes as it is.
     """
     integers = [quoted(key) for key, kind in zip(on, _types(rows, on), strict=True) if kind in ("int", "bigint")]
     bounds = [f"array(zeroifnull(min({key})), zeroifnull(max({key})))" for key in integers]
     ranges = rows.selectExpr(*bounds).first() if bounds else []
 
-    word = f"pmod({fingerprint(on)}, {SIEVE_WORDS})"
-    # A shift counts only the lowest six bits of its distance, so each takes other high bits of the hash.
-    bits = " | ".join(f"shiftleft(1L, int({fingerprint(on)} >> {58 - 6 * turn}))" for turn in range(BITS_PER_KEY))
-    sieve = rows.groupBy(F.expr(f"{word} AS __word")).agg(F.expr(f"bit_or({bits}) AS __bits"))
-
     def narrow(large: DataFrame) -> DataFrame:
         if not _hash_alike(rows, large, on):
             return large
         for key, (least, greatest) in zip(integers, ranges, strict=True):
             large = large.filter(f"{key} BETWEEN {least} AND {greatest}")
-        return large.join(F.broadcast(sieve), F.expr(f"__word = {word} AND (({bits}) & ~__bits) = 0"), "left_semi")
+        return _sift(large, rows, on, "left_semi")
 
     return narrow
+
+
+def without_keys(large: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join that reads the large side twice rather than shuffle more of it than may match."""
+    on = keys.columns
+    if is_small(keys) or not _hash_alike(large, keys, on):
+        return large.join(keys, on, "left_anti")
+    strangers, candidates = (_sift(large, keys, on, how) for how in ("left_anti", "left_semi"))
+    return strangers.unionByName(candidates.join(keys, on, "left_anti"))

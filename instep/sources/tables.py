@@ -16,7 +16,7 @@ from instep.functions.columns import Expression, columns, none_null, quoted, req
 from instep.functions.times import moment, utc_now
 from instep.operators.diff import snapshot_diff
 from instep.operators.frames import Transform, first_per_key
-from instep.operators.joins import key_filter
+from instep.operators.joins import key_filter, without_keys
 from instep.operators.merge import Merge, merge_images
 from instep.operators.numbering import with_unused_numbers
 from instep.sources.feeds import Source
@@ -102,7 +102,7 @@ class KeyedTable(VersionedTable):
         if not state.includes(batches):
             narrow = state.is_large and spec.match_columns and not spec.clauses.prune
             with cached(source) if narrow else nullcontext():
-                target = self._rows(state, key_filter(source, spec.match_columns)) if narrow else self._rows(state)
+                target = self._rows(state, key_filter(source, spec.match_columns) if narrow else None)
                 self._commit(state, merge_images(target.filter(within), source, spec, state.keys), batches, at)
         return self
 
@@ -164,11 +164,12 @@ class KeyedTable(VersionedTable):
             raise ConfigurationError(f"{CHANGE_TYPE} is reserved for the feed of {self.path}; rename it")
         return state
 
-    def _rows(self, state: State, narrow: Transform = lambda rows: rows) -> DataFrame:
+    def _rows(self, state: State, narrow: Transform | None = None) -> DataFrame:
         stored, names, keys = _feed_schema(state), state.schema.names, list(state.keys)
 
         def take(images: DataFrame, wanted: Sequence[str]) -> DataFrame:
-            return narrow(images.selectExpr(*[f"{quoted(_stored_name(name))} AS {quoted(name)}" for name in wanted]))
+            own = images.selectExpr(*[f"{quoted(_stored_name(name))} AS {quoted(name)}" for name in wanted])
+            return narrow(own) if narrow else own
 
         rows = take(self._scan(stored, state.rows), names)
         if not state.changes:
@@ -177,7 +178,11 @@ class KeyedTable(VersionedTable):
         if len(state.changes) > 1:
             newest_first = [f"{COMMIT_VERSION} DESC", f"{_LEAVES_ROW} DESC"]
             last = first_per_key(images, [_stored_name(key) for key in keys], newest_first)
-        unchanged = rows.join(take(images, keys), keys, "left_anti")
+        changed = take(images, keys)
+        if state.is_large and not narrow:
+            unchanged = without_keys(rows, changed)
+        else:
+            unchanged = rows.join(changed, keys, "left_anti")
         return take(last.filter(_LEAVES_ROW), names).unionByName(unchanged)
 
     def _commit(

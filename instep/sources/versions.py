@@ -139,7 +139,7 @@ class VersionedTable:
         The rows with one value of ``on`` are returned together or not at all.
         """
         state = self._existing()
-        return self._rows(state, key_filter(rows, on)) if state.is_large else self._rows(state)
+        return self._rows(state, key_filter(rows, on) if state.is_large else None)
 
     def has_written(self, *batches: Batch) -> bool:
         """Whether any batches are named and all of them have been written."""
@@ -175,8 +175,9 @@ class VersionedTable:
             raise MissingTable(f"{self.path} does not exist")
         return state
 
-    def _rows(self, state: State, narrow: Transform = lambda rows: rows) -> DataFrame:
-        return narrow(self._scan(state.schema, state.rows))
+    def _rows(self, state: State, narrow: Transform | None = None) -> DataFrame:
+        rows = self._scan(state.schema, state.rows)
+        return narrow(rows) if narrow else rows
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]

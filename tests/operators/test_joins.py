@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from instep.operators import joins, skew
-from instep.operators.joins import key_filter, lookup
+from instep.operators.joins import key_filter, lookup, without_keys
 from instep.operators.skew import HotKeys
 from tests.support import NO_BROADCASTS, configured, plan_of, rows_of
 
@@ -87,3 +87,11 @@ def test_a_sieve_of_any_size_loses_no_match(spark, monkeypatch, words, most_stra
 def test_key_filter_leaves_alone_a_frame_whose_keys_have_another_type(space):
     large = space.frame("id string", ("03",), ("4",))
     assert key_filter(space.frame("id bigint", (3,)), ["id"])(large) is large
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_without_keys_gives_the_rows_of_an_anti_join(children, parents, monkeypatch, as_if_large, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    kept = without_keys(children, parents.select("parent"))
+    assert "__word" in plan_of(kept)
+    assert rows_of(kept, "id") == rows_of(children.join(parents, "parent", "left_anti"), "id")
