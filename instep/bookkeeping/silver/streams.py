@@ -39,7 +39,7 @@ def silver_stream_entity(spark: SparkSession, data_dir: str, out: str | None = N
         keys=INVOICE,
         derive={"gone": is_removal()},
         target=books.business_invoices(),
-        merge=Merge.of_changes(INVOICE, "s.gone", assign=assign),
+        merge=Merge.of_changes(INVOICE, "s.gone", assign=assign, skip_unchanged=True),
     )
     return job.run().read()
 
@@ -53,7 +53,7 @@ def silver_stream_satellite(spark: SparkSession, data_dir: str, out: str | None
         keys=PERSON,
         where=~is_removal(),
         target=books.business_invoices(),
-        merge=Merge("update", PERSON, ["surname"]),
+        merge=Merge("update", PERSON, ["surname"], skip_unchanged=True),
     )
     return job.run().read()
 
@@ -70,7 +70,7 @@ def silver_stream_dependent(spark: SparkSession, data_dir: str, out: str | None
         keys=PERSON,
         derive={"dropped": is_removal() | ~F.col("is_active")},
         target=books.business_invoices(),
-        merge=Merge("delete_update", PERSON, ["surname"], delete_if="s.dropped"),
+        merge=Merge("delete_update", PERSON, ["surname"], delete_if="s.dropped", skip_unchanged=True),
         cascade=Cascade(stage, PERSON, delete_if="s.dropped"),
     )
     merged = job.run().read().select(*shared, "surname")
@@ -124,7 +124,7 @@ def silver_stream_joined(spark: SparkSession, data_dir: str, out: str | None = N
         enrich=with_parents,
         target=books.keyed("silver/named_invoice"),
         declared=Declaration(columns, INVOICE),
-        merge=Merge.of_changes(INVOICE, "s.gone", assign=assign),
+        merge=Merge.of_changes(INVOICE, "s.gone", assign=assign, skip_unchanged=True),
     )
     return job.run().read()
 

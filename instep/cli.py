@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from instep.bookkeeping.jobs import all_jobs, keeps_tables
+from instep.functions.changes import COMMIT_VERSION
 from instep.functions.times import utc_now
 from instep.operators.dictionary import CONNECTOR_TABLES
+from instep.operators.trends import commit_log
 from instep.plans.audit_trail import catalog_reports, collect_reports
 from instep.plans.configuration import configured_job
 from instep.plans.parallel import PARALLEL_JOBS
@@ -22,6 +24,8 @@ from instep.sources.catalogs import Catalog, RawCatalog
 from instep.sources.tables import KeyedTable, Table
 from instep.streaming.replica import Connector, Replica
 
+logger = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
@@ -84,6 +88,12 @@ def _repair(spark: SparkSession, given: argparse.Namespace) -> None:
     Replica(table, table.keys, connector=_connector(given)).repair(spark.read.parquet(given.snapshot))
 
 
+def _history(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Show a keyed table's latest commits and how many rows each changed."""
+    commits = commit_log(KeyedTable(spark, given.table).feed().read())
+    commits.orderBy(F.desc(COMMIT_VERSION)).show(given.last, truncate=False)
+
+
 def _restore(spark: SparkSession, given: argparse.Namespace) -> None:
     """Take back the changes made to a keyed table after one of its versions."""
     KeyedTable(spark, given.table).restore(given.version)
@@ -92,7 +102,7 @@ def _restore(spark: SparkSession, given: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
     """Fold a keyed table's changes into its rows, and print the folders that the table then no longer needs."""
     table = KeyedTable(spark, given.table)
-    table.compact()
+    logger.info("Wrote version %d, which new readers of the feed can take as their snapshot", table.compact())
     print(*table.unused_folders(), sep="\n")
 
 
@@ -176,6 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("snapshot", help="Parquet snapshot of the raw table")
     _add_connector_options(repair)
 
+    history = add("history", _history)
+    history.add_argument("table", help="folder of the table")
+    history.add_argument("--last", type=int, default=20, help="how many commits to show")
+
     restore = add("restore", _restore)
     restore.add_argument("table", help="folder of the table")
     restore.add_argument("version", type=int, help="the last version to keep")

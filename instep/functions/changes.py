@@ -18,6 +18,8 @@ PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 DELETE = "delete"
 
+COUNTED_TYPES = {"inserts": INSERT, "updates": POSTIMAGE, "deletes": DELETE}
+
 # Default names of the two columns that an ingestion connector adds to every raw table.
 DELETED_FLAG = "_deleted"
 SYNCED_AT = "_synced"
@@ -61,6 +63,11 @@ def operation_code(flag: str = DELETED_FLAG) -> Column:
     )
 
 
+def type_counts() -> list[Column]:
+    """Aggregates that count feed rows by type, named as in ``COUNTED_TYPES``."""
+    return [F.count_if(is_type(kind)).alias(name) for name, kind in COUNTED_TYPES.items()]
+
+
 def commit_day() -> Column:
     """The calendar day of a feed row's commit."""
     return F.col(COMMIT_TIMESTAMP).cast("date")

@@ -24,10 +24,7 @@ from instep.operators.merge import Merge, merge_images
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row images that turn ``old`` into ``new``. A column that only ``new`` has was null before."""
-    known = {name.lower() for name in old.columns}
-    added = {field.name: F.lit(None).cast(field.dataType) for field in new.schema if field.name.lower() not in known}
-    follow = Merge("full_sync", on=keys, update_if=differ(new.columns, "t", "s"), unique_source=True)
-    return merge_images(old.withColumns(added), new, follow, keys)
+    return merge_images(old, new, Merge("full_sync", keys, skip_unchanged=True, unique_source=True), keys)
 
 
 def _packed(rows: DataFrame, keys: Sequence[str], compared: Sequence[str], name: str) -> DataFrame:
@@ -50,14 +47,18 @@ def row_drift(source: DataFrame, replica: DataFrame, keys: Sequence[str], compar
     )
 
 
-def _row_hash(names: Sequence[str]) -> str:
-    """SQL for a hash of these columns. Spark's passes over nulls, so it is told where they are."""
-    return "xxhash64(" + ", ".join(f"{name} IS NULL, {name}" for name in columns(names)) + ")"
+def _row_hash(rows: DataFrame, names: Sequence[str]) -> str:
+    """SQL for a hash of these columns. Spark's passes over nulls, also nested ones, so it is told where they are."""
+    parts = [
+        f"{quoted(name)} IS NULL, " + (f"to_json({quoted(name)})" if "<" in data_type else quoted(name))
+        for name, data_type in rows.select(columns(names)).dtypes
+    ]
+    return f"xxhash64({', '.join(parts)})"
 
 
 def drifted_keys(source: DataFrame, replica: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Just the keys of ``row_drift``, found by shuffling one hash for each row instead of the row."""
-    hashed = [rows.selectExpr(*columns(keys), f"{_row_hash(compared)} AS __hash") for rows in (source, replica)]
+    hashed = [rows.selectExpr(*columns(keys), f"{_row_hash(rows, compared)} __hash") for rows in (source, replica)]
     agreement = F.expr("count(*) = 2 AND min(__hash) = max(__hash) AS __in_step")
     return union_all(hashed).groupBy(columns(keys)).agg(agreement).filter("NOT __in_step").drop("__in_step")
 
@@ -68,7 +69,7 @@ def range_checksums(source: DataFrame, replica: DataFrame, key: str, compared: S
     ``row_drift`` shuffles both tables whole. This shuffles one checksum per range and input partition, and
     tells in which ranges a closer look is worth it.
     """
-    row_hash = _row_hash([key, *compared])
+    row_hash = _row_hash(source, [key, *compared])
     range_start = f"{quoted(key)} - pmod({quoted(key)}, {width}) AS range_start"
     sides = {True: source, False: replica}
     hashed = {is_source: rows.selectExpr(range_start, f"{row_hash} AS hash") for is_source, rows in sides.items()}

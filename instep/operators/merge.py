@@ -58,6 +58,7 @@ class Merge:
             them hot keys are spread and a large target is narrowed before it is shuffled.
         assign: Target column to value, for updates and inserts alike. A list copies the columns of
             those names, and None copies every source column.
+        skip_unchanged: Keeps a matched row, instead of writing it again, if no assignment would alter it.
         unique_source: Promises that no two source rows match alike, which skips the check for that.
     """
 
@@ -67,6 +68,7 @@ class Merge:
     delete_if: str | None = None
     update_if: str | None = None
     insert_if: str | None = None
+    skip_unchanged: bool = False
     unique_source: bool = False
 
     def __post_init__(self) -> None:
@@ -148,9 +150,16 @@ class _Field(NamedTuple):
     """A result column, with SQL for its value in the target row and for the value assigned to it."""
 
     name: str
+    data_type: str
     old: str
     new: str
 
+    @property
+    def altered(self) -> str:
+        # Spark cannot compare maps, but it can compare their text.
+        old, new = (f"to_json(array({side}))" if "map<" in self.data_type else side for side in (self.old, self.new))
+        return f"({new}) IS DISTINCT FROM {old}"
+
     def value(self, written: str) -> str:
         return f"IF({written}, {self.new}, {self.old})"
 
@@ -175,10 +184,15 @@ def _join(
 
 
 def _filter_by_match(target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str], how: str) -> DataFrame:
-    """Keep or drop the target rows that a delete hits. Copies in the source collapse before the join."""
-    if spec.match_columns and not spec.delete_if:
-        source = source.select(columns(spec.match_columns))
-    return _join(target, source.distinct(), spec, keys, how, spec.delete_if).selectExpr(*columns(target.columns))
+    """Keep or drop the target rows that a delete hits.
+
+    Source rows that agree in every column the conditions name collapse first, so a key with many rows on both
+    sides does not pair them all.
+    """
+    conditions = f"{spec.match_condition} {spec.delete_if or ''}".lower()
+    named = [name for name in columns(source.columns) if name[1:-1].lower() in conditions or ".*" in conditions]
+    cases = source.selectExpr(*named).distinct()
+    return _join(target, cases, spec, keys, how, spec.delete_if).selectExpr(*columns(target.columns))
 
 
 def _decide(
@@ -196,29 +210,32 @@ def _decide(
         how = "left" if whole_target else "inner"
     pairs = _join(target.selectExpr("*", "true AS __in_target"), source.selectExpr("*", *marks), spec, keys, how)
     fields = _fields(target, pairs, spec.assignments(source.columns))
-    pairs = pairs.selectExpr("*", f"{_outcome(spec)} AS __outcome")
+    pairs = pairs.selectExpr("*", f"{_outcome(spec, fields)} AS __outcome")
     return (pairs if spec.unique_source else _reject_ambiguity(pairs, fields, keys)), fields
 
 
-def _outcome(spec: Merge) -> str:
+def _outcome(spec: Merge, fields: Sequence[_Field]) -> str:
     """SQL for what becomes of a pair; null for a source row that is not inserted."""
     cases = [f"WHEN __in_source IS NULL THEN '{DELETED if spec.clauses.prune else KEPT}'"]
     if spec.clauses.insert:
         cases.append(f"WHEN __in_target IS NULL THEN IF({_holds(spec.insert_if)}, '{INSERTED}', NULL)")
     if spec.clauses.delete:
         cases.append(f"WHEN {_holds(spec.delete_if)} THEN '{DELETED}'")
-    return f"CASE {' '.join(cases)} WHEN {_holds(spec.update_if)} THEN '{UPDATED}' ELSE '{KEPT}' END"
+    updates = _holds(spec.update_if)
+    if spec.skip_unchanged:
+        altered = [field.altered for field in fields if field.new != field.old]
+        updates += f" AND ({' OR '.join(altered) or 'false'})"
+    return f"CASE {' '.join(cases)} WHEN {updates} THEN '{UPDATED}' ELSE '{KEPT}' END"
 
 
 def _fields(target: DataFrame, pairs: DataFrame, assigned: Mapping[str, str]) -> list[_Field]:
     """The target's columns, then the assigned columns that it lacks."""
-    fields = {name.lower(): _Field(name, quoted(name, "t"), quoted(name, "t")) for name in target.columns}
-    target_types = {name.lower(): data_type for name, data_type in target.dtypes}
+    fields = {name.lower(): _Field(name, kind, quoted(name, "t"), quoted(name, "t")) for name, kind in target.dtypes}
     value_types = [data_type for _, data_type in pairs.selectExpr(*assigned.values()).dtypes]
     for (name, value), value_type in zip(assigned.items(), value_types, strict=True):
-        wanted = target_types.get(name.lower(), value_type)
-        field = fields.get(name.lower(), _Field(name, "NULL", value))
-        fields[name.lower()] = field._replace(new=value if wanted == value_type else f"CAST({value} AS {wanted})")
+        field = fields.get(name.lower(), _Field(name, value_type, "NULL", value))
+        converted = value if field.data_type == value_type else f"CAST({value} AS {field.data_type})"
+        fields[name.lower()] = field._replace(new=converted)
     return list(fields.values())
 
 

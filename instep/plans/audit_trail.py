@@ -40,7 +40,7 @@ def collect_reports(reports: DataFrame, catalogs: Sequence[str], at: datetime, h
     already in the history is not appended again.
     """
     history.ensure(Declaration(HISTORY_COLUMNS.format(count=reports.schema["qtd_raw"].dataType.simpleString())))
-    if has_rows(history.read().filter(F.col("data") == moment(at))):
+    if has_rows(history.read().filter((F.col("data") == moment(at)) & F.col("nome_catalog").isin(*catalogs))):
         return history
 
     written = reports.filter(F.col("catalog_name").isin(*catalogs) & (F.col("written_at") < moment(at)))

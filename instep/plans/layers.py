@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from instep.functions.changes import DELETE, OPERATION
-from instep.functions.columns import Expression, columns, differ, expression
+from instep.functions.columns import Expression, columns, expression
 from instep.operators.history import Versioning
 from instep.operators.merge import Merge
 from instep.sources.catalogs import RawTable
@@ -65,7 +65,7 @@ class Layers:
                 self.keys,
                 removal=f"s.{OPERATION} = '{DELETE}' OR s.{_WANTED} IS NOT TRUE",
                 assign=[*self.keys, *self.entity],
-                update_if=differ(self.entity, "t", "s"),
+                skip_unchanged=True,
                 unique_source=True,
             ),
             commit_time=at,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.columns import columns, differ, none_null
+from instep.functions.columns import columns, none_null
 from instep.operators.frames import union_all
 from instep.operators.merge import Merge, copied
 from instep.sources.tables import KeyedTable
@@ -40,7 +40,8 @@ class MemberDimension:
             "update_insert",
             self.keys,
             copied(*rows.columns) | {WAS_INFERRED: f"coalesce(t.{WAS_INFERRED}, s.{WAS_INFERRED})"},
-            update_if=f"NOT s.{IS_INFERRED} AND {differ([*members.columns, IS_INFERRED], 't', 's')}",
+            update_if=f"NOT s.{IS_INFERRED}",
+            skip_unchanged=True,
             unique_source=True,
         )
         return self.table.merge(rows, spec, *batches)

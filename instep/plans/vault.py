@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.changes import COMMIT_TIMESTAMP
-from instep.functions.columns import columns, differ, listed, none_null
+from instep.functions.columns import columns, listed, none_null
 from instep.operators.merge import Merge, copied
 from instep.sources.storage import cached
 from instep.sources.tables import KeyedTable
@@ -34,7 +34,7 @@ def load_hub(hub: KeyedTable, sightings: DataFrame, keys: Sequence[str]) -> Keye
             .agg(F.min(F.struct("first_seen", "record_source")).alias("first"), F.count("*").alias("source_count"))
             .select(*columns(keys), "first.*", "source_count")
         )
-        refresh = Merge("update_insert", keys, update_if=differ(entries.columns, "t", "s"), unique_source=True)
+        refresh = Merge("update_insert", keys, skip_unchanged=True, unique_source=True)
         return hub.ensure(Declaration(entries.schema, keys)).merge(entries, refresh)
 
 
@@ -48,11 +48,5 @@ def load_link(link: KeyedTable, feed: DataFrame, ends: Sequence[str]) -> KeyedTa
     pairings = feed.filter(none_null(ends)).groupBy(columns(ends)).agg(*seen)
     pairings = pairings.selectExpr(f"md5(to_json(struct({listed(ends)}))) AS link_key", "*")
     widest = {"first_seen": "least(t.first_seen, s.first_seen)", "last_seen": "greatest(t.last_seen, s.last_seen)"}
-    spec = Merge(
-        "update_insert",
-        ends,
-        copied("link_key", *ends) | widest,
-        update_if="s.first_seen < t.first_seen OR s.last_seen > t.last_seen",
-        unique_source=True,
-    )
+    spec = Merge("update_insert", ends, copied("link_key", *ends) | widest, skip_unchanged=True, unique_source=True)
     return link.ensure(Declaration(pairings.schema, ends)).merge(pairings, spec)

@@ -19,8 +19,8 @@ from instep.operators.frames import Transform, first_per_key
 from instep.operators.joins import key_filter, without_keys
 from instep.operators.merge import Merge, merge_images
 from instep.operators.numbering import with_unused_numbers
+from instep.sources import storage
 from instep.sources.feeds import Source
-from instep.sources.storage import cached
 from instep.sources.versions import ANY_VERSION, Batch, Declaration, State, VersionedTable, folder_name
 
 # Change sets are folded into the rows once several outweigh this share of them, or there are too many.
@@ -101,7 +101,7 @@ class KeyedTable(VersionedTable):
             raise ConfigurationError(f"{self.path} numbers its own rows, so {state.identity} cannot be assigned")
         if not state.includes(batches):
             narrow = state.is_large and spec.match_columns and not spec.clauses.prune
-            with cached(source) if narrow else nullcontext():
+            with storage.cached(source) if narrow else nullcontext():
                 target = self._rows(state, key_filter(source, spec.match_columns) if narrow else None)
                 self._commit(state, merge_images(target.filter(within), source, spec, state.keys), batches, at)
         return self
@@ -113,9 +113,19 @@ class KeyedTable(VersionedTable):
             self._commit(state, images, batches, at)
         return self
 
-    def feed(self) -> Source:
-        """The table's change feed."""
-        return Source(self.spark, f"{self.path}/{ANY_VERSION}/changes", known_schema=_feed_schema(self._existing()))
+    def feed(self, snapshot: int | None = None) -> Source:
+        """The table's change feed.
+
+        With ``snapshot``, a version that ``compact`` returned, the feed opens with that version's rows as
+        inserts. A new reader then does not need the changes before it, which may be many or gone.
+        """
+        changes, schema = f"{ANY_VERSION}/changes", _feed_schema(self._existing())
+        if snapshot is None:
+            return Source(self.spark, f"{self.path}/{changes}", schema)
+        rows = f"{folder_name(snapshot)}/rows"
+        if snapshot > self.version or storage.exists(self.spark, f"{self.path}/{folder_name(snapshot)}/changes"):
+            raise ConfigurationError(f"Version {snapshot} of {self.path} is not one that compact returned")
+        return Source(self.spark, f"{self.path}/{{{rows},{changes}}}", schema, first_version=snapshot)
 
     def changes_by(self, batch: Batch) -> DataFrame:
         """The images that a writer's latest batch published, for the next step of that batch or of its replay."""
@@ -133,10 +143,11 @@ class KeyedTable(VersionedTable):
         earlier = self._rows(self._existing(version), narrow).to(state.schema)
         return self.commit(snapshot_diff(self._rows(state, narrow), earlier, state.keys), *batches)
 
-    def compact(self) -> None:
-        """Write out the current rows, so that reads no longer apply the change sets so far."""
+    def compact(self) -> int:
+        """Write out the current rows, so that reads no longer apply the change sets so far; return that version."""
         state = self._existing()
         self._rewrite(state, self._rows(state))
+        return state.version + 1
 
     def discard(self, done: DataFrame) -> None:
         """Drop the rows with the keys of ``done`` by writing out the rest, and tell the feed nothing.
@@ -149,8 +160,8 @@ class KeyedTable(VersionedTable):
     def _rewrite(self, state: State, rows: DataFrame) -> None:
         draft = self._draft()
         # Sorted files let the key range of a later merge skip most of their pages.
-        in_order = rows.sortWithinPartitions(*columns(state.keys)).withColumnsRenamed(UPSTREAM_NAMES)
-        written = self._write(draft, state, "rows", in_order)
+        inserts = rows.sortWithinPartitions(*columns(state.keys)).withColumn(CHANGE_TYPE, F.lit(INSERT))
+        written = self._write(draft, state, "rows", _as_stored(inserts, state))
         self._publish(draft, replace(state, rows=written, changes={}))
 
     def _first_state(self, declared: Declaration) -> State:
@@ -197,12 +208,10 @@ class KeyedTable(VersionedTable):
         # Readers of the feed order changes by their time first.
         at = max(at or utc_now(), datetime.fromisoformat(state.last_commit_time))
         state = replace(state, last_commit_time=str(at))
-        stamps = {COMMIT_VERSION: F.lit(state.version + 1), COMMIT_TIMESTAMP: moment(at)}
-        images = images.withColumnsRenamed(UPSTREAM_NAMES).withColumns(stamps).to(_feed_schema(state))
-        written = self._write(draft, state, "changes", images)
+        written = self._write(draft, state, "changes", _as_stored(images, state))
 
         if state.identity:
-            numbered = self.spark.read.schema(images.schema).parquet(f"{draft}/changes")
+            numbered = self.spark.read.schema(_feed_schema(state)).parquet(f"{draft}/changes")
             greatest = numbered.selectExpr(f"max({quoted(state.identity)})").first()[0]
             state = replace(state, last_identity=max(state.last_identity, greatest or 0))
         # The first change set takes nothing away, so it serves as the table's rows as it is.
@@ -221,6 +230,13 @@ def _feed_schema(state: State) -> StructType:
     return own.add(CHANGE_TYPE, "string").add(COMMIT_VERSION, "long").add(COMMIT_TIMESTAMP, "timestamp_ntz")
 
 
+def _as_stored(images: DataFrame, state: State) -> DataFrame:
+    """Row images as part of the feed, in the version that follows ``state``."""
+    time = moment(datetime.fromisoformat(state.last_commit_time))
+    stamps = {COMMIT_VERSION: F.lit(state.version + 1), COMMIT_TIMESTAMP: time}
+    return images.withColumnsRenamed(UPSTREAM_NAMES).withColumns(stamps).to(_feed_schema(state))
+
+
 def _needs_compaction(state: State) -> bool:
     heavy = sum(state.changes.values()) > COMPACT_AT_SHARE * sum(state.rows.values())
     return len(state.changes) >= (MIN_CHANGE_SETS if heavy else MAX_CHANGE_SETS)

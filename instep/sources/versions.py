@@ -14,13 +14,13 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from instep.errors import ConcurrentWrite, MissingTable
+from instep.functions.times import EPOCH
 from instep.operators.frames import Transform, no_rows
 from instep.operators.joins import key_filter
 from instep.sources import storage
@@ -67,7 +67,7 @@ class State:
     keys: Sequence[str] = ()
     identity: str | None = None
     last_identity: int = 0
-    last_commit_time: str = str(datetime.min)
+    last_commit_time: str = str(EPOCH)
     rows: dict[str, int] = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)
     batches: dict[str, dict[str, int]] = field(default_factory=dict)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.changes import COMMIT_TIMESTAMP, DELETE, INSERT, POSTIMAGE, is_change, is_type
+from instep.functions.changes import COMMIT_TIMESTAMP, COUNTED_TYPES, INSERT, POSTIMAGE, is_change, is_type, type_counts
 from instep.functions.columns import Expression, column, columns, expression, none_null, quoted, total
 from instep.operators.diff import snapshot_diff
 from instep.operators.joins import lookup
@@ -68,13 +68,11 @@ def refresh_groups(
 
 def count_changes(source: Source, checkpoint: str, counters: KeyedTable, keys: Sequence[str]) -> KeyedTable:
     """Keep, for each key, how many inserts, updates and deletes were delivered and when the last was committed."""
-    kinds = {"inserts": INSERT, "updates": POSTIMAGE, "deletes": DELETE}
 
     def tally(changes: DataFrame) -> DataFrame:
-        counts = [F.count_if(is_type(kind)).alias(name) for name, kind in kinds.items()]
-        return changes.groupBy(columns(keys)).agg(*counts, F.max(COMMIT_TIMESTAMP).alias("last_commit"))
+        return changes.groupBy(columns(keys)).agg(*type_counts(), F.max(COMMIT_TIMESTAMP).alias("last_commit"))
 
-    assign = copied(*keys) | added(*kinds) | {"last_commit": "greatest(t.last_commit, s.last_commit)"}
+    assign = copied(*keys) | added(*COUNTED_TYPES) | {"last_commit": "greatest(t.last_commit, s.last_commit)"}
     spec = Merge("update_insert", keys, assign, unique_source=True)
     changes = source.select(*keys).change_stream().filter(is_change())
     counters.ensure(Declaration(tally(changes).schema, keys))

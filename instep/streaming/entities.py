@@ -80,7 +80,8 @@ class JoinedEntity:
         with cached(newest_changes(changes, self.on).select(*columns(self.on), *shown, gone.alias(_GONE))) as newest:
             self._live_parents.merge(newest, _mirror(self.on, list(self.parent_values)), batch)
             if not self.table.is_blank():
-                self.table.merge(newest, Merge("update", self.on, list(self.parent_values), unique_source=True), batch)
+                refresh = Merge("update", self.on, list(self.parent_values), skip_unchanged=True, unique_source=True)
+                self.table.merge(newest, refresh, batch)
 
     def _apply_children(self, changes: DataFrame, batch: Batch) -> None:
         own = [*columns([*self.keys, *self.values]), is_removal(self.flag).alias(_GONE)]
@@ -90,4 +91,4 @@ class JoinedEntity:
 
 
 def _mirror(keys: Sequence[str], values: Sequence[str]) -> Merge:
-    return Merge.of_changes(keys, f"s.{_GONE}", assign=[*keys, *values], unique_source=True)
+    return Merge.of_changes(keys, f"s.{_GONE}", assign=[*keys, *values], skip_unchanged=True, unique_source=True)

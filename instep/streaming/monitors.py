@@ -20,7 +20,7 @@ from instep.functions.changes import (
     is_removal,
     is_type,
 )
-from instep.functions.columns import columns, differ
+from instep.functions.columns import columns
 from instep.functions.times import DAY, HOUR, whole_seconds_between
 from instep.operators.diff import snapshot_diff
 from instep.operators.frames import union_all
@@ -182,7 +182,7 @@ def monitor_parent_pairing(
             offered = near.filter("NOT is_child").select(*columns(on), time.alias("parent_commit"))
             found = as_of_join(asking, "from", offered, Timeline(on, "parent_commit", backward=True), child, like=near)
             in_time = F.when(F.col("parent_commit") <= F.col("child_commit") + reach, F.col("parent_commit"))
-            spec = Merge("update_insert", child, update_if=differ(["parent_commit"], "t", "s"), unique_source=True)
+            spec = Merge("update_insert", child, skip_unchanged=True, unique_source=True)
             pairs.merge(found.withColumn("parent_commit", in_time).drop("from"), spec, batch)
 
     stream = union_all([inserts(children, child, True), inserts(parents, on, False)])

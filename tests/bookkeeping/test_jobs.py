@@ -1,7 +1,7 @@
 """Every bookkeeping job against independent SQL, on three sets of tables.
 
 * landed: the sample data. A job that keeps tables runs twice in one folder and must not change its result.
-* odd: awkward rows, without broadcasts and with the busier keys treated as hot.
+* odd: awkward rows, without broadcasts or cross joins, and with the busier keys treated as hot.
 * empty: no rows at all.
 """
 
@@ -44,7 +44,8 @@ def data_dirs(tmp_path_factory):
 def running(request, spark, data_dirs, tmp_path_factory):
     """The selected tests' jobs, started ahead and side by side, since each is too small to fill the machine."""
     out, shuffling = tmp_path_factory.mktemp("out"), spark.newSession()
-    for name, value in (NO_BROADCASTS | {"spark.sql.shuffle.partitions": 3}).items():
+    settings = NO_BROADCASTS | {"spark.sql.shuffle.partitions": 3, "spark.sql.crossJoin.enabled": False}
+    for name, value in settings.items():
         shuffling.conf.set(name, value)
 
     def run(job, data):

@@ -40,6 +40,14 @@ def test_hashes_find_the_same_keys(old, new):
     assert rows_of(drifted_keys(new, old, ID, ["a", "b"])) == rows_of(row_drift(new, old, ID, ["a", "b"]), "id")
 
 
+def test_nested_values_are_compared_too(old, new):
+    nested = {"pair": "array(a, b)", "named": "map('a', a, 'b', b)"}
+    for name, value in nested.items():
+        before, after = (rows.selectExpr("id", f"{value} AS {name}") for rows in (old, new))
+        assert rows_of(drifted_keys(after, before, ID, [name])) == [(10,), (20,), (30,), (40,)]
+        assert rows_of(snapshot_diff(before, after, ID).select("id").distinct()) == [(10,), (20,), (30,), (40,)]
+
+
 def test_checksums_notice_a_value_that_moved_to_another_column(old, new):
     expected = [(-10, 1, 1, True), (10, 1, 1, False), (20, 0, 1, False), (30, 1, 0, False), (40, 1, 1, False)]
     assert rows_of(range_checksums(new, old, "id", ["a", "b"], width=10)) == expected

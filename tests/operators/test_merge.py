@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from instep.errors import ConfigurationError
 from instep.operators.merge import KINDS, Merge, merge, merge_images
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 ID = ["id"]
 IS_DELETE, NO_DELETE = "s.op = 'delete'", "s.op != 'delete'"
@@ -117,6 +117,21 @@ def test_values_take_the_target_types_and_new_columns_are_appended(space):
     ]
 
 
+def test_rows_that_an_update_would_not_alter_can_be_skipped(space):
+    old = space.frame("id int, v string", (1, "a"), (2, None), (3, None), (4, "d"))
+    new = space.frame("id int, v string, extra int", (1, "A", None), (2, None, None), (3, "c", None), (4, "D", 0))
+    spec = Merge("update", ID, {"v": "lower(s.v)", "extra": "s.extra"}, skip_unchanged=True)
+    outcomes = rows_of(merge(old, new, spec, ID, outcome="outcome"), "id", "outcome")
+    assert outcomes == [(1, "kept"), (2, "kept"), (3, "updated"), (4, "updated")]
+
+
+def test_a_delete_groups_its_source_by_only_the_columns_it_names(space, target):
+    source = space.frame("id int, op string, payload string", (1, "delete", "x"), (2, "update", "y"))
+    kept = merge(target, source, Merge("delete", ID, delete_if="s.OP = 'delete'"), ID)
+    assert "payload" not in plan_of(kept)
+    assert rows_of(kept, "id") == [(2,), (3,)]
+
+
 def test_assignments_read_both_sides(target, source):
     spec = Merge("update", ID, {"t.v": "t.v || s.v"})
     assert rows_of(merge(target, source, spec, ID)) == [(1, "aA"), (2, "bB"), (3, "c")]

@@ -40,7 +40,7 @@ def test_a_catalog_table_is_read_and_streamed_by_its_name(space):
 def test_a_log_hands_the_wanted_span_of_time_to_the_scan(space):
     log = EventLog(space.table())
     logged = log.append(space.frame(FEED, *[change(key, "a", INSERT, key) for key in range(9)]), Batch("job", 0))
-    near = log.read_around(logged.filter("id = 4"), margin=3600)
+    near = log.read_around(logged.filter("id = 4"), ["name"], margin=3600)
     assert "GreaterThanOrEqual(__tick" in plan_of(near)
     assert rows_of(near, "id") == [(3,), (4,), (5,)]
-    assert rows_of(log.read_since(logged.filter("id = 7")), "id") == [(7,), (8,)]
+    assert rows_of(log.read_since(logged.filter("id = 7"), ["name"]), "id") == [(7,), (8,)]

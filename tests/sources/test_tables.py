@@ -1,11 +1,12 @@
 import random
+import shutil
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from instep import Batch, ConcurrentWrite, ConfigurationError, Declaration, Merge, MissingTable
+from instep import Batch, ConcurrentWrite, ConfigurationError, Declaration, Merge, MissingTable, Replica
 from instep.operators.changes import live_rows
 from instep.sources import storage, tables
 from tests.support import Crash, hour, rows_of
@@ -114,6 +115,20 @@ def test_a_commit_is_never_dated_before_the_one_it_follows(space, table):
     assert rows_of(live_rows(table.feed().read(), ID, flag=None), "id", "v") == [(1, "later"), (2, "b")]
 
 
+def test_a_new_reader_starts_from_a_snapshot_after_older_folders_are_gone(space, table):
+    snapshot = table.merge(space.frame(ROWS, (1, None), (3, "c")), APPLY).compact()
+    for wrong in (snapshot - 1, snapshot + 1):
+        with pytest.raises(ConfigurationError):
+            table.feed(wrong)
+    copy = Replica(space.keyed("copy"), ID, soft_deletes=False)
+    for changes in ([(2, "B")], [(3, None), (4, "d")]):
+        for folder in table.unused_folders():
+            shutil.rmtree(folder)
+        table.merge(space.frame(ROWS, *changes), APPLY)
+        assert rows_of(copy.run(table.feed(snapshot), space.checkpoint).read(), "id", "v") == rows_of(table.read())
+        table.compact()
+
+
 def test_a_null_key_fails_the_merge(space, table):
     with pytest.raises(SparkRuntimeException, match="null in its key"):
         table.merge(space.frame(ROWS, (None, "x")), APPLY)

@@ -63,6 +63,14 @@ def test_a_replica_is_repaired_from_a_snapshot(space, bronze_options):
     assert rows_of(persons.read(), "person_id", "surname") == [(8, "Oak")]
 
 
+def test_history_shows_what_the_latest_commits_changed(space, capsys):
+    table = space.keyed().load(space.frame("id int", (1,), (2,)), ["id"])
+    table.commit(space.frame("id int, _change_type string", (1, DELETE)))
+    main(["history", table.path])
+    lines = [line.replace(" ", "").split("|") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert [(line[1], *line[3:6]) for line in lines[1:]] == [("1", "0", "0", "1"), ("0", "2", "0", "0")]
+
+
 def test_a_table_is_restored_and_compacted(space, capsys):
     table = space.keyed().load(space.frame("id int", (1,)), ["id"])
     table.commit(space.frame("id int, _change_type string", (1, DELETE)))
