@@ -198,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("jobs", _list_jobs)
     bookkeeping = add("bookkeeping", _bookkeeping)
-    bookkeeping.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="a name that the jobs command lists")
+    bookkeeping.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="as the jobs command lists it")
     bookkeeping.add_argument("--data", required=True, help="folder of the landed tables")
     bookkeeping.add_argument("--out", help="folder for the tables and checkpoints of a job that keeps any")
     bookkeeping.add_argument("--save", help="new folder to write the result to, as Parquet")

@@ -10,7 +10,8 @@ from tests.support import change, rows_of
 
 def test_a_schema_is_replicated_by_dictionary_keys_and_every_table_is_reported(space, shop):
     space.land(change(1, "a", INSERT, 0), change(2, "b", POSTIMAGE, 4, flag=None), folder="raw/north/item")
-    space.land((1, "a", False), (2, "b", True), folder="raw/north/code", columns="id int, name string, _deleted boolean")
+    snapshot = "id int, name string, _deleted boolean"
+    space.land((1, "a", False), (2, "b", True), folder="raw/north/code", columns=snapshot)
     space.land(change(1, "a", INSERT, 0), folder="raw/north/loose")
     for _ in range(2):
         report = Replication(**shop).replicate_schema("north")

@@ -10,7 +10,8 @@ ID = ["id"]
 
 def staged_join(space, stage, join, **settings):
     gone = "s._operation = 'delete'"
-    merge = Merge("delete_update_insert", ID, ID, delete_if=gone, update_if="s.flag", insert_if=f"s.flag AND NOT {gone}")
+    conditions = {"delete_if": gone, "update_if": "s.flag", "insert_if": f"s.flag AND NOT {gone}"}
+    merge = Merge("delete_update_insert", ID, ID, **conditions)
     declared = Declaration("id int", ID)
     return StagedJoin(stage=stage, target=space.keyed(), declared=declared, join=join, merge=merge, **settings)
 
