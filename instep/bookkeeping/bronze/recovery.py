@@ -9,6 +9,7 @@ from instep.bookkeeping.bronze.tenants import UNIFIED_COLUMNS, merge_vouchers, t
 from instep.functions.changes import CHANGE_TYPE, COMMIT_VERSION, DELETE, INSERT, OPERATION, is_change, is_type
 from instep.sources.catalogs import RawTable
 from instep.sources.versions import Batch
+from instep.streaming.replica import purge_for
 
 # The connector's second full load, and the one tenant whose vouchers it replaced.
 RELOAD = f"{RELOADED_AT:%Y_%m_%d}"
@@ -24,12 +25,13 @@ def recover_missing_feed(spark: SparkSession, data_dir: str, out: str | None = N
     return replica.table.read().select(*INVOICE_COLUMNS, OPERATION)
 
 
-def recover_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_resync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replicate invoices, repair the replica after the reload, and say what the repair did to every key."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, out)
     replica, checkpoints = invoice_replica(books), books.checkpoint("invoice")
-    purge_version = replica.follow(RawTable(books.source("invoice_feed")), checkpoints).version + 1
-    replica.follow(RawTable(books.source("invoice_reload"), load=RELOAD), checkpoints)
+    replica.follow(RawTable(books.source("invoice_feed")), checkpoints)
+    reloaded = RawTable(books.source("invoice_reload"), load=RELOAD)
+    purge_version = replica.follow(reloaded, checkpoints).version_of(purge_for(reloaded))
 
     outcome = (
         F.when(F.col(COMMIT_VERSION) == purge_version, "purged")

@@ -6,6 +6,7 @@ assigned keep their value on update and are null on insert, while an assigned nu
 values are cast to the target's types, and assigned columns that the target lacks are added to it.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -39,6 +40,8 @@ KINDS = {
     "delete": Clauses(delete=True),
 }
 
+_SAME_COLUMN = re.compile(r"\s*(?:t\.(\w+)\s*=\s*s\.\1|s\.(\w+)\s*=\s*t\.\2)\s*", re.IGNORECASE)
+
 _IMAGES_OF_OUTCOME = f"""
     CASE __outcome
         WHEN '{UPDATED}' THEN array('{PREIMAGE}', '{POSTIMAGE}')
@@ -54,8 +57,8 @@ class Merge:
 
     Attributes:
         kind: One of ``KINDS``.
-        on: A list of columns that must be equal on both sides, or any condition. Prefer columns: with
-            them hot keys are spread and a large target is narrowed before it is shuffled.
+        on: A list of columns that must be equal on both sides, or any condition. Prefer columns, or a
+            condition that says just that: then hot keys are spread and a large target is narrowed.
         assign: Target column to value, for updates and inserts alike. A list copies the columns of
             those names, and None copies every source column.
         skip_unchanged: Keeps a matched row, instead of writing it again, if no assignment would alter it.
@@ -89,8 +92,11 @@ class Merge:
 
     @property
     def match_columns(self) -> list[str]:
-        """The columns in ``on``; none if it is a condition."""
-        return [] if isinstance(self.on, str) else list(self.on)
+        """The columns in ``on``; none if it is any other condition than ``t.a = s.a AND t.b = s.b``."""
+        if not isinstance(self.on, str):
+            return list(self.on)
+        terms = [_SAME_COLUMN.fullmatch(term) for term in re.split(r"(?i)\bAND\b", self.on)]
+        return list(dict.fromkeys(term[1] or term[2] for term in terms)) if all(terms) else []
 
     @property
     def match_condition(self) -> str:

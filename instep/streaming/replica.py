@@ -82,7 +82,7 @@ class Replica:
     def follow(self, raw: RawTable, checkpoints: str) -> KeyedTable:
         """Like ``run``, but recover if the raw table was reloaded or has no feed."""
         self.prepare(raw.source.template())
-        follow(raw, self.keys, checkpoints, self.apply, self.purge_orphans)
+        follow(raw, self.keys, checkpoints, self.apply, lambda rows: self.purge_orphans(rows, purge_for(raw)))
         return self.table
 
     def prepare(self, like: DataFrame) -> None:
@@ -109,11 +109,11 @@ class Replica:
         rows = self._bronze_columns(newest, operation)
         return self.table.merge(rows, spec, *batches, within=within, at=self.commit_time)
 
-    def purge_orphans(self, raw_rows: DataFrame, within: Expression = "true") -> None:
+    def purge_orphans(self, raw_rows: DataFrame, *batches: Batch, within: Expression = "true") -> None:
         """Delete the rows, among those that satisfy ``within``, whose key the raw table no longer has."""
         own_keys, raw_keys = (rows.select(columns(self.keys)) for rows in (self.table.read().filter(within), raw_rows))
         orphans = own_keys.join(raw_keys, list(self.keys), "left_anti")
-        self.table.merge(orphans, Merge("delete", self.keys), within=within, at=self.commit_time)
+        self.table.merge(orphans, Merge("delete", self.keys), *batches, within=within, at=self.commit_time)
 
     def repair(self, raw_rows: DataFrame, *batches: Batch) -> KeyedTable:
         """Make the table equal to the raw table's current rows by writing only those that differ.
@@ -144,6 +144,11 @@ class Replica:
         return rows.withColumns(added).selectExpr(*[f"{name} AS {name}" for name in layout])
 
 
+def purge_for(raw: RawTable) -> Batch:
+    """Marks the commit in which a replica dropped the keys that vanished with this load of its source."""
+    return Batch(f"purge for load {raw.load}", 0)
+
+
 def ingest_appends(source: Source, table: Table, checkpoint: str, origin: str) -> Table:
     """Copy an append-only source's unread rows exactly once, tagged with their origin and load time."""
 

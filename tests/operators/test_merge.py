@@ -12,6 +12,10 @@ from tests.support import in_order, plan_of, rows_of
 ID = ["id"]
 IS_DELETE, NO_DELETE = "s.op = 'delete'", "s.op != 'delete'"
 
+each_way_to_match = pytest.mark.parametrize(
+    "on", [ID, "t.id = s.id", "t.id = abs(s.id)"], ids=["columns", "equality", "condition"]
+)
+
 
 @pytest.fixture
 def target(space):
@@ -24,7 +28,7 @@ def source(space):
     return space.frame("id int, v string, op string", *changes)
 
 
-@pytest.mark.parametrize("on", [ID, "t.id = s.id"], ids=["columns", "condition"])
+@each_way_to_match
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [
@@ -74,6 +78,22 @@ def test_result_and_images_agree_with_sql_on_rows_full_of_nulls(space, kind):
     assert in_order(set(old) - taken | given) == expected
 
 
+@pytest.mark.parametrize(
+    ("on", "expected"),
+    [
+        ("t.id = s.id", ["id"]),
+        (" S.brand=T.brand\n and t._source = s._source", ["brand", "_source"]),
+        ("t.id = s.id2", []),
+        ("t.id = t.id", []),
+        ("t.id = s.id OR t.v = s.v", []),
+        ("t.id = s.id AND t.v > s.v", []),
+        ("t.n BETWEEN 1 AND t.id = s.id", []),
+    ],
+)
+def test_only_a_condition_of_plain_equalities_counts_as_columns(on, expected):
+    assert Merge("update", on).match_columns == expected
+
+
 def test_omitted_delete_condition_deletes_every_match(target, source):
     for kind in ("delete", "delete_update"):
         assert rows_of(merge(target, source, Merge(kind, ID, ["v"]), ID)) == [(3, "c")]
@@ -91,7 +111,7 @@ def test_one_source_row_updates_many_and_null_keys_match_nothing(space, at_any_s
     assert rows_of(merged) == [*[(key, 7, "new") for key in range(9)], (9, None, "old")]
 
 
-@pytest.mark.parametrize("on", [ID, "t.id = s.id"], ids=["columns", "condition"])
+@each_way_to_match
 @pytest.mark.parametrize("key", [1, 9], ids=["update", "insert"])
 def test_two_source_rows_for_one_key_fail_even_if_no_column_is_read(space, target, on, key):
     twice = space.frame("id int, v string", (key, "x"), (key, "y"))
