@@ -18,8 +18,10 @@ from instep.sources.tables import KeyedTable, Table
 from instep.sources.versions import Batch, Declaration
 from instep.streaming.dimensions import DimensionStream
 from instep.streaming.enrichment import LookupStep, SqlStep
+from instep.streaming.entities import JoinedEntity
 from instep.streaming.replica import Connector, Replica
 from instep.streaming.silver import Cascade, ImageStage, ImageStream, SilverStream
+from instep.streaming.state import LatestState
 
 __all__ = [
     "Batch",
@@ -32,7 +34,9 @@ __all__ = [
     "DimensionStream",
     "ImageStage",
     "ImageStream",
+    "JoinedEntity",
     "KeyedTable",
+    "LatestState",
     "Layers",
     "LookupStep",
     "Merge",

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from instep.bookkeeping.books import KEYS, Books
 from instep.functions.changes import (
     CHANGE_TYPE,
-    COMMIT_TIMESTAMP,
     COMMIT_VERSION,
     DELETED_FLAG,
     OPERATION,
@@ -67,15 +66,6 @@ def change_feed_emit(spark: SparkSession, data_dir: str, out: str | None = None)
     return table.changes_by(once).select(*copied, "review_mark", CHANGE_TYPE, COMMIT_VERSION)
 
 
-def restore_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Sync the table to the reload, then take that back; return the commit that tells its readers how."""
-    books = Books(spark, data_dir, out)
-    table, sync, undo = books.business_invoices(), Batch("sync_to_reload", 1), Batch("undo_sync", 1)
-    table.merge(books.read("invoice_reload").filter(is_clear()), Merge("full_sync", INVOICE, SOURCED), sync)
-    table.restore(table.version_of(sync) - 1, undo)
-    return table.changes_by(undo).drop(COMMIT_VERSION, COMMIT_TIMESTAMP)
-
-
 def latest_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """A merge source with each invoice's last change by the application's edit time, not by commit time."""
     newest = newest_changes(Books(spark, data_dir).feed("invoice"), INVOICE, order_by="updated_at")
