@@ -42,14 +42,6 @@ KINDS = {
 
 _SAME_COLUMN = re.compile(r"\s*(?:t\.(\w+)\s*=\s*s\.\1|s\.(\w+)\s*=\s*t\.\2)\s*", re.IGNORECASE)
 
-_IMAGES_OF_OUTCOME = f"""
-    CASE __outcome
-        WHEN '{UPDATED}' THEN array('{PREIMAGE}', '{POSTIMAGE}')
-        WHEN '{INSERTED}' THEN array('{INSERT}')
-        WHEN '{DELETED}' THEN array('{DELETE}')
-    END
-"""
-
 
 @dataclass(frozen=True)
 class Merge:
@@ -143,12 +135,15 @@ def merge(
 
 
 def merge_images(target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str]) -> DataFrame:
-    """The changes that ``merge`` would make, as row images labelled with their ``_change_type``."""
+    """The changes that ``merge`` would make, as row images labelled with their ``_change_type``.
+
+    An update of a row's key becomes a delete and an insert, since most readers of a feed skip pre-images.
+    """
     if spec.kind == "delete":
         return _filter_by_match(target, source, spec, keys, "left_semi").withColumn(CHANGE_TYPE, F.lit(DELETE))
     pairs, fields = _decide(target, source, spec, keys, whole_target=spec.clauses.prune)
     values = [field.selected(f"__image IN ('{INSERT}', '{POSTIMAGE}')") for field in fields]
-    images = pairs.selectExpr("*", f"explode({_IMAGES_OF_OUTCOME}) AS __image")
+    images = pairs.selectExpr("*", f"explode({_image_types(_key_fields(fields, keys))}) AS __image")
     return images.selectExpr(*values, f"__image AS {CHANGE_TYPE}")
 
 
@@ -227,13 +222,32 @@ def _outcome(spec: Merge, fields: Sequence[_Field]) -> str:
         cases.append(f"WHEN __in_target IS NULL THEN IF({_holds(spec.insert_if)}, '{INSERTED}', NULL)")
     if spec.clauses.delete:
         cases.append(f"WHEN {_holds(spec.delete_if)} THEN '{DELETED}'")
-    updates = _holds(spec.update_if)
-    if spec.skip_unchanged:
-        altered = [field.altered for field in fields if field.new != field.old]
-        updates += f" AND ({' OR '.join(altered) or 'false'})"
+    updates = f"{_holds(spec.update_if)} AND {_any_altered(fields) if spec.skip_unchanged else 'true'}"
     return f"CASE {' '.join(cases)} WHEN {updates} THEN '{UPDATED}' ELSE '{KEPT}' END"
 
 
+def _image_types(key: Sequence[_Field]) -> str:
+    """SQL for the types of the images that a pair's outcome publishes."""
+    return f"""
+        CASE __outcome
+            WHEN '{UPDATED}' THEN IF(
+                {_any_altered(key)}, array('{DELETE}', '{INSERT}'), array('{PREIMAGE}', '{POSTIMAGE}')
+            )
+            WHEN '{INSERTED}' THEN array('{INSERT}')
+            WHEN '{DELETED}' THEN array('{DELETE}')
+        END
+    """
+
+
+def _any_altered(fields: Sequence[_Field]) -> str:
+    return "(" + (" OR ".join(field.altered for field in fields if field.new != field.old) or "false") + ")"
+
+
+def _key_fields(fields: Sequence[_Field], keys: Sequence[str]) -> list[_Field]:
+    key_names = {key.lower() for key in keys}
+    return [field for field in fields if field.name.lower() in key_names]
+
+
 def _fields(target: DataFrame, pairs: DataFrame, assigned: Mapping[str, str]) -> list[_Field]:
     """The target's columns, then the assigned columns that it lacks."""
     fields = {name.lower(): _Field(name, kind, quoted(name, "t"), quoted(name, "t")) for name, kind in target.dtypes}
@@ -251,8 +265,7 @@ def _copy_number(identity: Sequence[str]) -> str:
 
 def _reject_ambiguity(pairs: DataFrame, fields: Sequence[_Field], keys: Sequence[str]) -> DataFrame:
     """Fail when a second source row matches a target row, or inserts a key, that a first one did."""
-    key_names = {key.lower() for key in keys}
-    key = [field.value(f"__outcome = '{INSERTED}'") for field in fields if field.name.lower() in key_names]
+    key = [field.value(f"__outcome = '{INSERTED}'") for field in _key_fields(fields, keys)]
     if "__copy" not in pairs.columns:
         pairs = pairs.filter("__outcome IS NOT NULL").selectExpr("*", _copy_number(key))
     shown = " || ', ' || ".join(f"string({part})" for part in key)

@@ -123,7 +123,9 @@ class KeyedTable(VersionedTable):
         if snapshot is None:
             return Source(self.spark, f"{self.path}/{changes}", schema)
         rows = f"{folder_name(snapshot)}/rows"
-        if snapshot > self.version or storage.exists(self.spark, f"{self.path}/{folder_name(snapshot)}/changes"):
+        # A reader goes on naming its snapshot after that folder has been removed.
+        removed = snapshot < self.version and not storage.exists(self.spark, f"{self.path}/{folder_name(snapshot)}")
+        if not (removed or storage.exists(self.spark, f"{self.path}/{rows}")):
             raise ConfigurationError(f"Version {snapshot} of {self.path} is not one that compact returned")
         return Source(self.spark, f"{self.path}/{{{rows},{changes}}}", schema, first_version=snapshot)
 

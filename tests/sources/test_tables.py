@@ -129,6 +129,18 @@ def test_a_new_reader_starts_from_a_snapshot_after_older_folders_are_gone(space,
         table.compact()
 
 
+def test_a_version_that_only_added_a_column_is_no_snapshot(space, table):
+    table.widen(space.frame("extra int").schema)
+    with pytest.raises(ConfigurationError):
+        table.feed(snapshot=table.version)
+
+
+def test_readers_of_the_feed_drop_the_key_that_a_row_gave_up(space, table):
+    table.merge(space.frame(ROWS, (2, "a"), (3, "b")), Merge("update", ["v"]))
+    assert rows_of(table.read()) == [(2, "a"), (3, "b")]
+    assert rows_of(live_rows(table.feed().read(), ID, flag=None), "id", "v") == [(2, "a"), (3, "b")]
+
+
 def test_a_null_key_fails_the_merge(space, table):
     with pytest.raises(SparkRuntimeException, match="null in its key"):
         table.merge(space.frame(ROWS, (None, "x")), APPLY)
