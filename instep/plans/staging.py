@@ -20,7 +20,8 @@ class StagedJoin:
 
     The join is evaluated once, against fixed versions of its tables, and serves both the merge and the
     purge, so no row leaves the stage unmerged. The target is written first. If the job stops in between,
-    the rows are still staged and the next run merges them again, with the same result.
+    the rows are still staged and the next run merges them again. That gives the same result unless the
+    merge adds to the target's own values, which it therefore must not do.
 
     Attributes:
         join: Joins the stage's rows to their parents. It must keep the stage's key.
