@@ -58,6 +58,44 @@ def silver_stream_satellite(spark: SparkSession, data_dir: str, out: str | None
     return job.run().read()
 
 
+def silver_renamed_entity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep bills under the business's own column names: invoices make the rows, and persons then name them.
+
+    A person's change names the bills that they have at that time, except for void ones, which are left as they are.
+    """
+    books = Books(spark, data_dir, out)
+    bills = books.keyed("silver/bill")
+    renamed = {"bill_no": "s.invoice_id", "payer_no": "s.person_id", "state": "lower(trim(s.status))"}
+    SilverStream(
+        source=books.source("invoice_feed").select("invoice_id", "person_id", "status", DELETED_FLAG),
+        checkpoint=books.checkpoint("silver_bill"),
+        keys=INVOICE,
+        derive={"gone": is_removal()},
+        target=bills,
+        declared=Declaration("bill_no bigint, payer_no bigint, state string, payer_name string", ["bill_no"]),
+        merge=Merge.of_changes(
+            {"bill_no": "invoice_id"},
+            "s.gone",
+            assign=renamed | {"payer_name": "IF(t.payer_no = s.person_id, t.payer_name, NULL)"},
+            skip_unchanged=True,
+        ),
+    ).run()
+    names = SilverStream(
+        source=books.source("person_feed").select("person_id", "surname", DELETED_FLAG),
+        checkpoint=books.checkpoint("silver_bill_payers"),
+        keys=PERSON,
+        where=~is_removal(),
+        target=bills,
+        merge=Merge(
+            "update",
+            "t.payer_no = s.person_id AND t.state IS DISTINCT FROM 'void'",
+            {"payer_name": "s.surname"},
+            skip_unchanged=True,
+        ),
+    )
+    return names.run().read()
+
+
 def silver_stream_dependent(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Drop the invoices of deleted and inactive persons, merged or still staged; refresh the others' surnames."""
     books = Books(spark, data_dir, out)

@@ -4,12 +4,12 @@ Adaptive execution only splits a skewed partition when both sides of the join co
 shuffle. A parent side that was just reduced to one row per key does not, so hot keys are salted here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.columns import quoted
+from instep.functions.columns import column, quoted
 from instep.operators.frames import Transform, is_small
 from instep.operators.skew import HotKeys, fingerprint
 
@@ -20,6 +20,8 @@ LANE = "__lane"
 SIEVE_WORDS = 1 << 21
 BITS_PER_KEY = 4
 
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+
 
 def _types(rows: DataFrame, keys: Sequence[str]) -> list[str | None]:
     types = {name.lower(): data_type for name, data_type in rows.dtypes}
@@ -32,6 +34,18 @@ def _hash_alike(left: DataFrame, right: DataFrame, on: Sequence[str]) -> bool:
     return types == _types(right, on) and not any(kind is None or "collate" in kind for kind in types)
 
 
+def as_keys_of(target: DataFrame, source: DataFrame, equated: Mapping[str, str]) -> dict[str, Column]:
+    """For each target column in ``equated``, the source column that a join equates it with.
+
+    Integers take the target's width, so that equal ones hash alike. One that does not fit matches nothing anyway.
+    """
+    types = zip(_types(target, list(equated)), _types(source, list(equated.values())), strict=True)
+    return {
+        name: column(origin).try_cast(wanted) if wanted in _INTEGERS and given in _INTEGERS else column(origin)
+        for (name, origin), (wanted, given) in zip(equated.items(), types, strict=True)
+    }
+
+
 def salted(
     rows: DataFrame, parents: DataFrame, on: Sequence[str], spread_by: Sequence[str], like: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -91,7 +105,7 @@ def key_filter(rows: DataFrame, on: Sequence[str]) -> Transform:
     The range of each integer key goes to the Parquet scan, which skips what lies outside it, and the rest is
     sifted. The join that follows sorts out what slips through. A frame that lacks the keys passes as it is.
     """
-    integers = [quoted(key) for key, kind in zip(on, _types(rows, on), strict=True) if kind in ("int", "bigint")]
+    integers = [quoted(key) for key, kind in zip(on, _types(rows, on), strict=True) if kind in _INTEGERS]
     bounds = [f"array(zeroifnull(min({key})), zeroifnull(max({key})))" for key in integers]
     ranges = rows.selectExpr(*bounds).first() if bounds else []
 

@@ -9,6 +9,7 @@ values are cast to the target's types, and assigned columns that the target lack
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 
 from instep.errors import ConfigurationError
 from instep.functions.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
-from instep.functions.columns import columns, equal, quoted, require_keys
-from instep.operators.joins import salted
+from instep.functions.columns import column, columns, equal, quoted, require_keys
+from instep.operators.joins import LANE, as_keys_of, salted
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
+Match = Sequence[str] | Mapping[str, str] | str
+
 
 class Clauses(NamedTuple):
     """What a kind of merge may do. ``prune`` deletes the target rows that the source lacks."""
@@ -40,7 +43,8 @@ KINDS = {
     "delete": Clauses(delete=True),
 }
 
-_SAME_COLUMN = re.compile(r"\s*(?:t\.(\w+)\s*=\s*s\.\1|s\.(\w+)\s*=\s*t\.\2)\s*", re.IGNORECASE)
+_AND, _OR = (re.compile(rf"\b{word}\b", re.IGNORECASE) for word in ("AND", "OR"))
+_EQUALITY = re.compile(r"\s*(?:t\.(\w+)\s*=\s*s\.(\w+)|s\.(\w+)\s*=\s*t\.(\w+))\s*", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -49,8 +53,8 @@ class Merge:
 
     Attributes:
         kind: One of ``KINDS``.
-        on: A list of columns that must be equal on both sides, or any condition. Prefer columns, or a
-            condition that says just that: then hot keys are spread and a large target is narrowed.
+        on: The columns that must be equal, as a list or as target column to source column, or any condition.
+            Open a condition with its equalities: then hot keys are spread and a large target is narrowed.
         assign: Target column to value, for updates and inserts alike. A list copies the columns of
             those names, and None copies every source column.
         skip_unchanged: Keeps a matched row, instead of writing it again, if no assignment would alter it.
@@ -58,7 +62,7 @@ class Merge:
     """
 
     kind: str
-    on: Sequence[str] | str
+    on: Match
     assign: Mapping[str, str] | Sequence[str] | None = None
     delete_if: str | None = None
     update_if: str | None = None
@@ -73,7 +77,7 @@ class Merge:
             raise ConfigurationError("A merge needs key columns or a condition to match on")
 
     @classmethod
-    def of_changes(cls, on: Sequence[str] | str, removal: str, **settings) -> "Merge":
+    def of_changes(cls, on: Match, removal: str, **settings) -> "Merge":
         """The merge that applies changes: one for which ``removal`` holds deletes its row, and others upsert."""
         return cls("delete_update_insert", on, delete_if=removal, insert_if=f"({removal}) IS NOT TRUE", **settings)
 
@@ -83,21 +87,38 @@ class Merge:
         return KINDS[self.kind]
 
     @property
-    def match_columns(self) -> list[str]:
-        """The columns in ``on``; none if it is any other condition than ``t.a = s.a AND t.b = s.b``."""
+    def equated(self) -> dict[str, str]:
+        """Target column to the source column that equals it in every match.
+
+        A condition gives the terms like ``t.a = s.b`` that it opens with, unless there is an OR anywhere in it.
+        """
         if not isinstance(self.on, str):
-            return list(self.on)
-        terms = [_SAME_COLUMN.fullmatch(term) for term in re.split(r"(?i)\bAND\b", self.on)]
-        return list(dict.fromkeys(term[1] or term[2] for term in terms)) if all(terms) else []
+            return dict(self.on) if isinstance(self.on, Mapping) else {name: name for name in self.on}
+        terms = [] if _OR.search(self.on) else takewhile(bool, map(_EQUALITY.fullmatch, _AND.split(self.on)))
+        return {term[1] or term[4]: term[2] or term[3] for term in terms}
+
+    @property
+    def only_equates(self) -> bool:
+        """Whether ``equated`` is all that a match takes."""
+        return not isinstance(self.on, str) or len(self.equated) == len(_AND.split(self.on))
+
+    @property
+    def carried(self) -> dict[str, str]:
+        """``equated`` without the columns that an insert fills with anything else."""
+        if not self.clauses.insert:
+            return self.equated
+        assigned = {(name.lower(), _bare(value)) for name, value in self.assignments(list(self.equated)).items()}
+        return {name: own for name, own in self.equated.items() if (name.lower(), _bare(f"s.{own}")) in assigned}
 
     @property
     def match_condition(self) -> str:
         """``on`` as a condition."""
-        return f"({self.on})" if isinstance(self.on, str) else equal(self.on, "t", "s")
+        terms = (f"{quoted(name, 't')} = {quoted(own, 's')}" for name, own in self.equated.items())
+        return f"({self.on if isinstance(self.on, str) else ' AND '.join(terms)})"
 
     def for_source_keyed_by(self, keys: Sequence[str]) -> "Merge":
         """This merge for a source with one row per ``keys``, with ``unique_source`` set if that follows."""
-        return replace(self, unique_source=True) if set(keys) <= set(self.match_columns) else self
+        return replace(self, unique_source=True) if set(keys) <= set(self.carried.values()) else self
 
     def assignments(self, source_columns: Sequence[str]) -> dict[str, str]:
         """``assign`` spelled out for a source with these columns."""
@@ -168,6 +189,10 @@ class _Field(NamedTuple):
         return f"{self.value(written)} AS {quoted(self.name)}"
 
 
+def _bare(sql: str) -> str:
+    return sql.replace("`", "").strip().lower()
+
+
 def _holds(condition: str | None) -> str:
     return f"({condition})" if condition else "true"
 
@@ -177,11 +202,23 @@ def _join(
 ) -> DataFrame:
     """Join ``t`` to ``s``, spreading hot keys where one source row can reach many target rows."""
     require_keys(keys)
-    on = spec.match_columns
-    if on and not spec.clauses.insert and not set(keys) <= set(on):
-        target, source, on = salted(target, source, on, spread_by=keys)
-    match = equal(on, "t", "s") if on else spec.match_condition
-    return target.alias("t").join(source.alias("s"), F.expr(f"{match} AND {_holds(also)}"), how)
+    if spec.equated and not spec.clauses.insert and not set(keys) <= set(spec.equated):
+        target, source = _in_lanes(target, source, spec.equated, keys)
+    same_lane = equal([LANE], "t", "s") if LANE in target.columns else "true"
+    match = f"{spec.match_condition} AND {same_lane} AND {_holds(also)}"
+    return target.alias("t").join(source.alias("s"), F.expr(match), how)
+
+
+def _in_lanes(
+    target: DataFrame, source: DataFrame, equated: Mapping[str, str], keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides ``salted``, whatever each of them calls the columns that they match on."""
+    shared = {f"__match_{place}": name for place, name in enumerate(equated)}
+    offered = as_keys_of(target, source, equated)
+    target = target.withColumns({alias: column(name) for alias, name in shared.items()})
+    source = source.withColumns({alias: offered[name] for alias, name in shared.items()})
+    target, source, _ = salted(target, source, list(shared), spread_by=keys)
+    return target.drop(*shared), source.drop(*shared)
 
 
 def _filter_by_match(target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str], how: str) -> DataFrame:
@@ -202,9 +239,9 @@ def _decide(
     """Pair target rows with source rows and settle each pair's ``__outcome``."""
     marks = ["true AS __in_source"]
     # Numbering copies by the join's own columns costs no extra shuffle, but inserts are copies only by their key.
-    copies_match_alike = set(spec.match_columns) == set(keys) if spec.clauses.insert else spec.match_columns
+    copies_match_alike = spec.only_equates and (not spec.clauses.insert or set(spec.carried) == set(keys))
     if copies_match_alike and not spec.unique_source:
-        marks.append(_copy_number(columns(spec.match_columns)))
+        marks.append(_copy_number(columns(spec.equated.values())))
     if spec.clauses.insert:
         how = "full" if whole_target else "right"
     else:

@@ -15,8 +15,8 @@ from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSI
 from instep.functions.columns import Expression, columns, none_null, quoted, require_keys
 from instep.functions.times import moment, utc_now
 from instep.operators.diff import snapshot_diff
-from instep.operators.frames import Transform, first_per_key
-from instep.operators.joins import key_filter, without_keys
+from instep.operators.frames import Transform, first_per_key, no_rows
+from instep.operators.joins import as_keys_of, key_filter, without_keys
 from instep.operators.merge import Merge, merge_images
 from instep.operators.numbering import with_unused_numbers
 from instep.sources import storage
@@ -100,9 +100,9 @@ class KeyedTable(VersionedTable):
         if state.identity in spec.assignments(source.columns) and spec.kind != "delete":
             raise ConfigurationError(f"{self.path} numbers its own rows, so {state.identity} cannot be assigned")
         if not state.includes(batches):
-            narrow = state.is_large and spec.match_columns and not spec.clauses.prune
+            narrow = state.is_large and spec.equated and not spec.clauses.prune
             with storage.cached(source) if narrow else nullcontext():
-                target = self._rows(state, key_filter(source, spec.match_columns) if narrow else None)
+                target = self._rows(state, _match_filter(state, source, spec) if narrow else None)
                 self._commit(state, merge_images(target.filter(within), source, spec, state.keys), batches, at)
         return self
 
@@ -223,6 +223,12 @@ class KeyedTable(VersionedTable):
             self.compact()
 
 
+def _match_filter(state: State, source: DataFrame, spec: Merge) -> Transform:
+    """A step that drops most of the table's rows that no source row matches."""
+    offered = as_keys_of(no_rows(source.sparkSession, state.schema), source, spec.equated)
+    return key_filter(source.select([key.alias(name) for name, key in offered.items()]), list(offered))
+
+
 def _stored_name(name: str) -> str:
     return UPSTREAM_NAMES.get(name, name)
 

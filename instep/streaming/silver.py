@@ -14,7 +14,7 @@ from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, OPERATION, i
 from instep.functions.columns import Expression, expression, require_keys
 from instep.operators.changes import newest_changes, retracted_values
 from instep.operators.frames import Transform, has_rows
-from instep.operators.merge import Merge
+from instep.operators.merge import Match, Merge
 from instep.sources.feeds import Source
 from instep.sources.storage import cached
 from instep.sources.tables import KeyedTable
@@ -32,7 +32,7 @@ class Cascade:
     """Deletes from a pending stage the rows that a batch matches ``on``, or only those where ``delete_if`` holds."""
 
     stage: KeyedTable
-    on: Sequence[str] | str
+    on: Match
     delete_if: str | None = None
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from instep.errors import ConfigurationError
+from instep.operators.joins import LANE
 from instep.operators.merge import KINDS, Merge, merge, merge_images
 from tests.support import in_order, plan_of, rows_of
 
@@ -79,19 +80,49 @@ def test_result_and_images_agree_with_sql_on_rows_full_of_nulls(space, kind):
 
 
 @pytest.mark.parametrize(
-    ("on", "expected"),
+    ("on", "equated", "nothing_else"),
     [
-        ("t.id = s.id", ["id"]),
-        (" S.brand=T.brand\n and t._source = s._source", ["brand", "_source"]),
-        ("t.id = s.id2", []),
-        ("t.id = t.id", []),
-        ("t.id = s.id OR t.v = s.v", []),
-        ("t.id = s.id AND t.v > s.v", []),
-        ("t.n BETWEEN 1 AND t.id = s.id", []),
+        ("t.id = s.id", {"id": "id"}, True),
+        (" S.brand=T.brand\n and t._source = s._source", {"brand": "brand", "_source": "_source"}, True),
+        ("t.id = s.id2", {"id": "id2"}, True),
+        ("s.id2 = t.id", {"id": "id2"}, True),
+        ({"id": "id2"}, {"id": "id2"}, True),
+        ("t.id = t.id", {}, False),
+        ("t.id = s.id OR t.v = s.v", {}, False),
+        ("t.id = s.id AND t.v > s.v OR t.n = 1", {}, False),
+        ("t.id = s.id AND t.v > s.v", {"id": "id"}, False),
+        ("t.id = s.id AND t.id = s.id2", {"id": "id2"}, False),
+        ("t.n BETWEEN 1 AND t.id = s.id", {}, False),
     ],
 )
-def test_only_a_condition_of_plain_equalities_counts_as_columns(on, expected):
-    assert Merge("update", on).match_columns == expected
+def test_only_equalities_that_every_match_needs_count_as_equated(on, equated, nothing_else):
+    spec = Merge("update", on)
+    assert (spec.equated, spec.only_equates) == (equated, nothing_else)
+
+
+@pytest.mark.parametrize("on", [{"parent": "id"}, "t.parent = s.id AND t.id < 99"], ids=["columns", "condition"])
+def test_a_hot_parent_is_spread_although_the_source_names_and_types_it_otherwise(space, as_if_large, on):
+    children = space.frame("id int, parent int, v string", *[(key, 7, "old") for key in range(20)], (20, None, "old"))
+    parents = space.frame("id bigint, v string", (7, "new"), (7 + 2**32, "never"), (None, "never"))
+    merged = merge(children, parents, Merge("update", on, ["v"]), ID)
+    assert LANE in plan_of(merged)
+    assert rows_of(merged) == [*[(key, 7, "new") for key in range(20)], (20, None, "old")]
+    assert rows_of(merge(children, parents, Merge("delete", on), ID)) == [(20, None, "old")]
+
+
+def test_source_rows_with_one_key_may_match_different_rows_by_a_further_condition(space, at_any_size):
+    children = space.frame("id int, parent int, v string", *[(key, 7, None) for key in range(8)])
+    parents = space.frame("parent int, half int, v string", (7, 0, "even"), (7, 1, "odd"))
+    merged = merge(children, parents, Merge("update", "t.parent = s.parent AND t.id % 2 = s.half", ["v"]), ID)
+    assert rows_of(merged, "id", "v") == [(key, "odd" if key % 2 else "even") for key in range(8)]
+
+
+def test_inserts_are_told_apart_by_the_key_they_get_not_by_the_one_they_match_on(space, target):
+    spec = Merge("update_insert", ID, {"id": "s.new_id"})
+    columns = "id int, new_id int"
+    assert merge(target, space.frame(columns, (None, 8), (None, 9)), spec, ID).count() == 5
+    with pytest.raises(SparkRuntimeException, match="Several source rows .* key 9"):
+        merge(target, space.frame(columns, (6, 9), (7, 9)), spec.for_source_keyed_by(ID), ID).count()
 
 
 def test_omitted_delete_condition_deletes_every_match(target, source):

@@ -51,6 +51,14 @@ def test_a_merge_writes_only_what_it_changes_and_a_replay_nothing(space, table):
     assert published == [(1, "b", "update_preimage"), (1, "b!", "update_postimage")]
 
 
+def test_a_large_table_is_narrowed_by_a_key_that_the_source_names_and_types_otherwise(space, as_if_large):
+    table = space.keyed().load(space.frame(ROWS, *[(key, "old") for key in range(50)]), ID)
+    source = space.frame("number bigint, v string", (3, "new"), (40, "new"), (2**40, "never"))
+    with patch.object(tables, "merge_images", wraps=tables.merge_images) as merging:
+        table.merge(source, Merge("update", {"id": "number"}, ["v"]))
+    assert rows_of(merging.call_args.args[0], "id") == rows_of(table.read().filter("v = 'new'"), "id") == [(3,), (40,)]
+
+
 def test_a_write_that_dies_before_its_commit_is_seen_by_nobody(space, table):
     with patch.object(storage, "publish", side_effect=Crash), pytest.raises(Crash):
         table.merge(space.frame(ROWS, (3, "c")), APPLY)
