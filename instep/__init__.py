@@ -12,8 +12,9 @@ from instep.plans.replication import Replication
 from instep.plans.staging import StagedJoin
 from instep.plans.unification import Unification
 from instep.session import build_session
-from instep.sources.catalogs import Catalog, RawCatalog, RawTable
+from instep.sources.catalogs import Catalog, NamedCatalog, RawCatalog, RawTable
 from instep.sources.feeds import NamedSource, Source
+from instep.sources.named import NamedTable
 from instep.sources.tables import KeyedTable, Table
 from instep.sources.versions import Batch, Declaration
 from instep.streaming.dimensions import DimensionStream
@@ -41,7 +42,9 @@ __all__ = [
     "LookupStep",
     "Merge",
     "MissingTable",
+    "NamedCatalog",
     "NamedSource",
+    "NamedTable",
     "NotAFeed",
     "RawCatalog",
     "RawTable",

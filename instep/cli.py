@@ -20,7 +20,7 @@ from instep.plans.parallel import PARALLEL_JOBS
 from instep.plans.replication import FAILED, Replication
 from instep.plans.unification import MODES, STAGED, Unification
 from instep.session import build_session
-from instep.sources.catalogs import Catalog, RawCatalog
+from instep.sources.catalogs import Catalog, NamedCatalog, RawCatalog
 from instep.sources.tables import KeyedTable, Table
 from instep.streaming.replica import Connector, Replica
 
@@ -41,11 +41,17 @@ def _connector(given: argparse.Namespace) -> Connector:
     return Connector(given.deleted_column, given.synced_column)
 
 
+def _bronze(spark: SparkSession, given: argparse.Namespace) -> Catalog:
+    if given.bronze_catalog:
+        return NamedCatalog(spark, given.bronze, given.bronze_catalog, given.table_format, dict(given.table_property))
+    return Catalog(spark, given.bronze)
+
+
 def _bronze_settings(spark: SparkSession, given: argparse.Namespace) -> dict:
     listing, tags = spark.read.parquet(given.listing), spark.read.parquet(given.tags)
     return {
         "raw": RawCatalog.in_folder(given.raw_name, given.raw, listing, tags),
-        "bronze": Catalog(spark, given.bronze),
+        "bronze": _bronze(spark, given),
         "dictionary": spark.read.parquet(given.dictionary),
         "checkpoints": given.checkpoints,
         "dictionary_schema": given.dictionary_schema,
@@ -139,6 +145,11 @@ def _add_bronze_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--raw", required=True, help="folder of the raw catalog, laid out as SCHEMA/TABLE")
     command.add_argument("--raw-name", default="raw", help="name of the raw catalog in _source")
     command.add_argument("--bronze", required=True, help="folder of the bronze catalog")
+    command.add_argument("--bronze-catalog", help="Spark catalog to keep the replicas in, instead of that folder")
+    command.add_argument("--table-format", help="format of new tables there (default: the catalog's own)")
+    command.add_argument(
+        "--table-property", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="set on those tables"
+    )
     command.add_argument("--checkpoints", required=True, help="folder for the streams' checkpoints")
     command.add_argument("--listing", required=True, help="Parquet listing of the raw tables")
     command.add_argument("--tags", required=True, help="Parquet table of schema tags")

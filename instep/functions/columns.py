@@ -20,6 +20,16 @@ def quoted(name: str, side: str | None = None) -> str:
     return f"{side}.{identifier}" if side else identifier
 
 
+def literal(text: str) -> str:
+    """Text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def unformatted(sql: str) -> str:
+    """SQL in which ``SparkSession.sql`` takes no braces for placeholders."""
+    return sql.replace("{", "{{").replace("}", "}}")
+
+
 def columns(names: Iterable[str], side: str | None = None) -> list[str]:
     """``quoted`` for each name, fit for any argument that takes columns."""
     return [quoted(name, side) for name in names]

@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from instep.errors import ConfigurationError
 from instep.functions.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
-from instep.functions.columns import column, columns, equal, quoted, require_keys
+from instep.functions.columns import column, columns, equal, listed, quoted, require_keys
 from instep.operators.joins import LANE, as_keys_of, salted
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
@@ -168,6 +169,34 @@ def merge_images(target: DataFrame, source: DataFrame, spec: Merge, keys: Sequen
     return images.selectExpr(*values, f"__image AS {CHANGE_TYPE}")
 
 
+def merged_schema(target: DataFrame, source: DataFrame, spec: Merge) -> StructType:
+    """The target's columns, then those that the merge adds."""
+    if spec.kind == "delete":
+        return target.schema
+    pairs = _matches(target, source, spec)
+    fields = _fields(target, pairs, spec.assignments(source.columns))
+    return pairs.selectExpr(*[f"{field.new} AS {quoted(field.name)}" for field in fields]).schema
+
+
+def merge_clauses(target: DataFrame, source: DataFrame, spec: Merge, within: str = "true") -> str:
+    """The merge as what follows ``MERGE INTO t USING s`` in SQL, for the target rows that satisfy ``within``."""
+    match = f"ON {spec.match_condition} AND ({within})"
+    if spec.kind == "delete":
+        # SQL lets several source rows hit one target row only if the delete has no condition of its own.
+        return f"{match} AND {_holds(spec.delete_if)} WHEN MATCHED THEN DELETE"
+    fields = _fields(target, _matches(target, source, spec), spec.assignments(source.columns))
+    values = {field.name: field.new for field in fields if field.new != field.old}
+    updates = ", ".join(f"{quoted(name)} = {value}" for name, value in values.items())
+    inserts = f"({listed(values)}) VALUES ({', '.join(values.values())})"
+    clauses = {
+        "delete": f"WHEN MATCHED AND {_holds(spec.delete_if)} THEN DELETE",
+        "update": f"WHEN MATCHED AND {_updates(spec, fields)} THEN UPDATE SET {updates}",
+        "insert": f"WHEN NOT MATCHED AND {_holds(spec.insert_if)} THEN INSERT {inserts}",
+        "prune": f"WHEN NOT MATCHED BY SOURCE AND ({within}) THEN DELETE",
+    }
+    return " ".join([match, *(text for name, text in clauses.items() if getattr(spec.clauses, name))])
+
+
 class _Field(NamedTuple):
     """A result column, with SQL for its value in the target row and for the value assigned to it."""
 
@@ -197,6 +226,15 @@ def _holds(condition: str | None) -> str:
     return f"({condition})" if condition else "true"
 
 
+def _updates(spec: Merge, fields: Sequence[_Field]) -> str:
+    """SQL for whether a matched row that is not deleted is updated."""
+    return f"{_holds(spec.update_if)} AND {_any_altered(fields) if spec.skip_unchanged else 'true'}"
+
+
+def _matches(target: DataFrame, source: DataFrame, spec: Merge) -> DataFrame:
+    return target.alias("t").join(source.alias("s"), F.expr(spec.match_condition))
+
+
 def _join(
     target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str], how: str, also: str | None = None
 ) -> DataFrame:
@@ -259,8 +297,7 @@ def _outcome(spec: Merge, fields: Sequence[_Field]) -> str:
         cases.append(f"WHEN __in_target IS NULL THEN IF({_holds(spec.insert_if)}, '{INSERTED}', NULL)")
     if spec.clauses.delete:
         cases.append(f"WHEN {_holds(spec.delete_if)} THEN '{DELETED}'")
-    updates = f"{_holds(spec.update_if)} AND {_any_altered(fields) if spec.skip_unchanged else 'true'}"
-    return f"CASE {' '.join(cases)} WHEN {updates} THEN '{UPDATED}' ELSE '{KEPT}' END"
+    return f"CASE {' '.join(cases)} WHEN {_updates(spec, fields)} THEN '{UPDATED}' ELSE '{KEPT}' END"
 
 
 def _image_types(key: Sequence[_Field]) -> str:

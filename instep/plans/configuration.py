@@ -4,7 +4,8 @@
 and SQL text in place of columns. ``${name}`` in any text is filled in from the caller's variables.
 ``source`` is the path of a keyed table or of Parquet input, or a catalog's ``table`` with reader ``options``.
 ``select`` prunes its columns, ``first_version`` skips its earlier commits, and ``snapshot`` opens a keyed
-table's feed with the rows of a compaction.
+table's feed with the rows of a compaction. Any other table but a dimension may be a catalog's ``table`` too, with
+the attributes of a ``NamedTable``.
 """
 
 import re
@@ -21,6 +22,7 @@ from instep.operators.history import Versioning
 from instep.operators.merge import Merge
 from instep.plans.staging import StagedJoin
 from instep.sources.feeds import NamedSource, Source
+from instep.sources.named import MergeTarget, NamedTable
 from instep.sources.tables import KeyedTable
 from instep.sources.versions import Declaration
 from instep.streaming.dimensions import DimensionStream
@@ -82,9 +84,17 @@ def _source(spark: SparkSession, settings: dict[str, Any]) -> Source:
     return source.select(*settings.pop("select")) if "select" in settings else source
 
 
+def _table(spark: SparkSession, given: str | Settings) -> MergeTarget:
+    if isinstance(given, str):
+        return KeyedTable(spark, given)
+    return NamedTable(spark, given["table"], **{name: value for name, value in given.items() if name != "table"})
+
+
 def _attribute(spark: SparkSession, name: str, value: Any) -> Any:
     match name:
-        case "target" | "stage" | "dimension":
+        case "target" | "stage":
+            return _table(spark, value)
+        case "dimension":
             return KeyedTable(spark, value)
         case "declared":
             return Declaration(**value)
@@ -93,7 +103,7 @@ def _attribute(spark: SparkSession, name: str, value: Any) -> Any:
         case "rule":
             return Versioning(**value)
         case "cascade":
-            return Cascade(**value | {"stage": KeyedTable(spark, value["stage"])})
+            return Cascade(**value | {"stage": _table(spark, value["stage"])})
         case "postimage" | "preimage":
             return ImageStage(Declaration(**value["declared"]), Merge(**value["merge"]))
         case "enrich" | "join":
@@ -104,8 +114,8 @@ def _attribute(spark: SparkSession, name: str, value: Any) -> Any:
 def _steps(spark: SparkSession, steps: Sequence[Settings]) -> Transform:
     def step(given: Settings) -> Transform:
         if "table" in given:
-            return LookupStep(**{**given, "table": KeyedTable(spark, given["table"])})
-        tables = {name: KeyedTable(spark, path) for name, path in given.get("tables", {}).items()}
+            return LookupStep(**{**given, "table": _table(spark, given["table"])})
+        tables = {name: _table(spark, table) for name, table in given.get("tables", {}).items()}
         return SqlStep(**{**given, "tables": tables})
 
     return in_sequence(*map(step, steps))

@@ -13,8 +13,8 @@ from instep.operators.dictionary import CONNECTOR_TABLES, SURROGATE_SUFFIX, list
 from instep.operators.frames import literal_rows, union_all
 from instep.plans.parallel import PARALLEL_JOBS, in_parallel
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
+from instep.sources.named import MergeTarget
 from instep.sources.storage import safe_name
-from instep.sources.tables import KeyedTable
 from instep.streaming.replica import Connector, Replica
 
 logger = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ class Replication:
             return _ReportLine(schema, name, qtd_raw=None, qtd_bronze=None, replicated=True)
         return _ReportLine(schema, name, replicated=True, **self._counts(raw, target, table.primary).asDict())
 
-    def _counts(self, raw: RawTable, target: KeyedTable, keys: Sequence[str]) -> Row:
+    def _counts(self, raw: RawTable, target: MergeTarget, keys: Sequence[str]) -> Row:
         """A table's figures for the report, from one query so that its scans run side by side."""
         version = COMMIT_VERSION if raw.source.is_feed else "bigint(NULL)"
         parts = [

@@ -9,8 +9,9 @@ from instep.functions.changes import DELETE, OPERATION
 from instep.functions.columns import column
 from instep.operators.frames import Transform
 from instep.operators.merge import Merge
-from instep.sources.storage import cached
-from instep.sources.tables import KeyedTable, Table
+from instep.sources.named import MergeTarget
+from instep.sources.storage import cached, materialize
+from instep.sources.tables import Table
 from instep.sources.versions import Declaration
 
 
@@ -18,10 +19,11 @@ from instep.sources.versions import Declaration
 class StagedJoin:
     """Moves changes from a pending stage into a target once a join finds their parents.
 
-    The join is evaluated once, against fixed versions of its tables, and serves both the merge and the
-    purge, so no row leaves the stage unmerged. The target is written first. If the job stops in between,
-    the rows are still staged and the next run merges them again. That gives the same result unless the
-    merge adds to the target's own values, which it therefore must not do.
+    The join's result is written out once and serves both the merge and the purge, so no row leaves the stage
+    unmerged. A cached result would not do: computed again after an executor is lost, it could find a parent
+    that has arrived since. The target is written first. If the job stops in between, the rows are still staged
+    and the next run merges them again. That gives the same result unless the merge adds to the target's own
+    values, which it therefore must not do.
 
     Attributes:
         join: Joins the stage's rows to their parents. It must keep the stage's key.
@@ -31,19 +33,19 @@ class StagedJoin:
             that the join returns leaves the stage.
     """
 
-    stage: KeyedTable
-    target: KeyedTable
+    stage: MergeTarget
+    target: MergeTarget
     join: Transform
     merge: Merge
     declared: Declaration | None = None
     flag: str | None = "flag"
 
-    def run(self) -> KeyedTable:
+    def run(self) -> MergeTarget:
         """Resolve whatever can be resolved now and return the target."""
         self.target.ensure(self.declared)
-        with cached(self.join(self.stage.read())) as joined:
-            self.target.merge(joined, self.merge)
-            self.stage.discard(joined.filter(self._is_resolved()))
+        joined = materialize(self.join(self.stage.read()))
+        self.target.merge(joined, self.merge)
+        self.stage.discard(joined.filter(self._is_resolved()))
         return self.target
 
     def _is_resolved(self) -> Column:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from instep.errors import ConfigurationError
 from instep.functions.changes import DELETED_FLAG, SOURCE, is_clear
+from instep.functions.columns import literal
 from instep.operators.dictionary import SURROGATE_SUFFIX, sources_of, table_keys
 from instep.operators.frames import literal_rows, union_all, union_labelled
 from instep.plans.parallel import PARALLEL_JOBS, in_parallel
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
+from instep.sources.named import MergeTarget
 from instep.sources.storage import safe_name
-from instep.sources.tables import KeyedTable, Table
+from instep.sources.tables import Table
 from instep.sources.versions import Batch
 from instep.streaming.recovery import follow
 from instep.streaming.replica import Connector, Replica
@@ -46,49 +48,48 @@ class UnifiedTable:
         """The key within one source."""
         return [key for key in self.replica.keys if key != SOURCE]
 
-    def merge_directly(self, sources: Mapping[str, RawTable]) -> KeyedTable:
+    def merge_directly(self, sources: Mapping[str, RawTable]) -> MergeTarget:
         """Merge each source's unread changes on their own: one merge per source."""
         writing = Lock()
 
         def merge(name: str, changes: DataFrame, batch: Batch) -> None:
             with writing:
-                self.replica.apply(changes, batch, within=F.col(SOURCE) == name)
+                self.replica.apply(changes, batch, within=_from_source(name))
 
         def purge(name: str, rows: DataFrame) -> None:
             with writing:
-                self.replica.purge_orphans(rows, within=F.col(SOURCE) == name)
+                self.replica.purge_orphans(rows, within=_from_source(name))
 
         self._follow(sources, merge, purge)
         return self.replica.table
 
-    def merge_staged(self, sources: Mapping[str, RawTable], stage_folder: str) -> KeyedTable:
+    def merge_staged(self, sources: Mapping[str, RawTable], stage_folder: str) -> MergeTarget:
         """Stage all sources' unread changes, merge them at once, and then empty the stages.
 
         The merge records which state of each stage it took. If the job stops before the stages are
-        emptied, the next run empties those first and so does not merge them twice.
+        emptied, the next run empties those first and so does not merge them twice. A ``NamedTable`` keeps no
+        such record and takes them again, where they lose to any newer change.
         """
         table, writing = self.replica.table, Lock()
         stages = {name: Table(table.spark, f"{stage_folder}/{safe_name(name)}") for name in sources}
 
-        def empty_merged_stages() -> None:
-            for stage in stages.values():
-                if table.has_written(Batch(stage.path, stage.version)):
-                    stage.clear()
-
         def stage_changes(name: str, changes: DataFrame, batch: Batch) -> None:
             stages[name].append(changes, batch)
 
         def purge(name: str, rows: DataFrame) -> None:
             stages[name].clear()
             with writing:
-                self.replica.purge_orphans(rows, within=F.col(SOURCE) == name)
+                self.replica.purge_orphans(rows, within=_from_source(name))
 
-        empty_merged_stages()
+        for stage in stages.values():
+            if table.has_written(Batch(stage.path, stage.version)):
+                stage.clear()
         self._follow(sources, stage_changes, purge)
         if filled := [stage for stage in stages.values() if not stage.is_blank()]:
             staged = union_all(stage.read() for stage in filled)
             self.replica.apply(staged, *[Batch(stage.path, stage.version) for stage in filled])
-            empty_merged_stages()
+            for stage in filled:
+                stage.clear()
         return table
 
     def _follow(
@@ -112,6 +113,10 @@ class UnifiedTable:
         in_parallel(self.replica.table.spark, follow_source, sources, self.jobs)
 
 
+def _from_source(name: str) -> str:
+    return f"t.{SOURCE} = {literal(name)}"
+
+
 def tag_source(rows: DataFrame, name: str) -> DataFrame:
     """Say in ``_source`` where rows come from."""
     return rows.withColumn(SOURCE, F.lit(name))
@@ -142,7 +147,7 @@ class Unification:
     connector: Connector = Connector()
     jobs: int = PARALLEL_JOBS
 
-    def unify(self, product: str, table: str, mode: str = STAGED, schema: str | None = None) -> KeyedTable:
+    def unify(self, product: str, table: str, mode: str = STAGED, schema: str | None = None) -> MergeTarget:
         """Bring the unified table up to date in ``schema``, by default named as the product.
 
         * staged: one merge for all sources. The key is described in the product's database, and a

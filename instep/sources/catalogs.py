@@ -1,16 +1,19 @@
 """Catalogs: the raw one that a connector fills, and the ones that the jobs write."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.functions.changes import SOURCE
+from instep.functions.columns import quoted
 from instep.functions.times import moment, utc_now
 from instep.operators.changes import live_rows
 from instep.sources import storage
 from instep.sources.feeds import Source
+from instep.sources.named import MergeTarget, NamedTable
 from instep.sources.storage import safe_name
 from instep.sources.tables import KeyedTable, Table
 
@@ -77,7 +80,7 @@ class Catalog:
     spark: SparkSession
     root: str
 
-    def table(self, schema: str, name: str) -> KeyedTable:
+    def table(self, schema: str, name: str) -> MergeTarget:
         """A schema's table."""
         return KeyedTable(self.spark, f"{self.root}/{safe_name(schema)}/{safe_name(name)}")
 
@@ -99,3 +102,22 @@ class Catalog:
         names = storage.names_matching(self.spark, f"{folder}/*")
         tables = {name: Table(self.spark, f"{folder}/{name}") for name in names}
         return [table.read().withColumn("report_name", F.lit(name)) for name, table in tables.items() if table.exists()]
+
+
+@dataclass(frozen=True)
+class NamedCatalog(Catalog):
+    """A ``Catalog`` whose tables are those of the Spark catalog ``name``. Stages and reports stay under ``root``.
+
+    ``provider`` and ``properties`` are as for ``NamedTable``. Unified tables are partitioned by their source.
+    """
+
+    name: str
+    provider: str | None = None
+    properties: Mapping[str, str] = field(default_factory=dict)
+
+    def table(self, schema: str, name: str) -> NamedTable:
+        """A schema's table. The schema is created if it is missing."""
+        namespace = quoted(schema, quoted(self.name))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+        path = quoted(name, namespace)
+        return NamedTable(self.spark, path, provider=self.provider, properties=self.properties, partition_by=[SOURCE])

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from instep.errors import ConfigurationError
 from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, POSTIMAGE
-from instep.functions.columns import Expression, columns, none_null, quoted, require_keys
+from instep.functions.columns import columns, none_null, quoted, require_keys
 from instep.functions.times import moment, utc_now
 from instep.operators.diff import snapshot_diff
 from instep.operators.frames import Transform, first_per_key, no_rows
@@ -89,12 +89,12 @@ class KeyedTable(VersionedTable):
         return self
 
     def merge(
-        self, source: DataFrame, spec: Merge, *batches: Batch, within: Expression = "true", at: datetime | None = None
+        self, source: DataFrame, spec: Merge, *batches: Batch, within: str = "true", at: datetime | None = None
     ) -> Self:
         """Merge a source into the table, unless these batches were written before.
 
-        Only rows that satisfy ``within`` take part. ``at`` dates the commit instead of the clock, but never
-        before the commit that it follows.
+        Only rows ``t`` that satisfy ``within`` take part. ``at`` dates the commit instead of the clock, but
+        never before the commit that it follows.
         """
         state = self._existing()
         if state.identity in spec.assignments(source.columns) and spec.kind != "delete":
@@ -103,7 +103,8 @@ class KeyedTable(VersionedTable):
             narrow = state.is_large and spec.equated and not spec.clauses.prune
             with storage.cached(source) if narrow else nullcontext():
                 target = self._rows(state, _match_filter(state, source, spec) if narrow else None)
-                self._commit(state, merge_images(target.filter(within), source, spec, state.keys), batches, at)
+                images = merge_images(target.alias("t").filter(within), source, spec, state.keys)
+                self._commit(state, images, batches, at)
         return self
 
     def commit(self, images: DataFrame, *batches: Batch, at: datetime | None = None) -> Self:

@@ -57,6 +57,11 @@ class Declaration:
         number = [StructField(identity, LongType())] if identity else []
         return cls(StructType([*number, *schema]), keys, identity)
 
+    @property
+    def schema(self) -> StructType:
+        """The declared columns."""
+        return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
+
 
 @dataclass(frozen=True)
 class State:
@@ -129,6 +134,10 @@ class VersionedTable:
             self._publish(self._draft(), wider)
         return self
 
+    def beside(self, suffix: str) -> Self:
+        """The table of the same kind whose path is this one's with a suffix."""
+        return type(self)(self.spark, self.path + suffix)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows after the last write, or after an earlier one. Later writes do not affect the frame."""
         return self._rows(self._existing(version))
@@ -160,8 +169,7 @@ class VersionedTable:
         return sorted(f"{self.path}/{name}" for name in names if name not in needed)
 
     def _first_state(self, declared: Declaration) -> State:
-        schema = StructType.fromDDL(declared.columns) if isinstance(declared.columns, str) else declared.columns
-        return State(keys=declared.keys, identity=declared.identity).widened(schema)
+        return State(keys=declared.keys, identity=declared.identity).widened(declared.schema)
 
     def _state(self, version: int | None = None) -> State:
         version = self.version if version is None else version

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from instep.errors import ConfigurationError
-from instep.functions.columns import quoted, require_keys
+from instep.functions.columns import quoted, require_keys, unformatted
 from instep.operators.frames import Transform
 from instep.operators.joins import lookup
+from instep.sources.named import NamedTable
 from instep.sources.versions import VersionedTable
 
 
@@ -22,7 +23,7 @@ class LookupStep:
         spread_by: The key of the rows.
     """
 
-    table: VersionedTable
+    table: VersionedTable | NamedTable
     select: Sequence[str]
     on: Sequence[str]
     spread_by: Sequence[str]
@@ -47,7 +48,7 @@ class SqlStep:
 
     query: str
     view: str
-    tables: Mapping[str, VersionedTable] = field(default_factory=dict)
+    tables: Mapping[str, VersionedTable | NamedTable] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not (self.query and self.view):
@@ -59,7 +60,7 @@ class SqlStep:
         inputs = {name: type(table)(session, table.path).read() for name, table in self.tables.items()}
         inputs[self.view] = rows
         names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{input{index}}})" for index, name in enumerate(inputs))
-        query = self.query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        query = unformatted(self.query.strip().rstrip(";"))
         frames = {f"input{index}": frame for index, frame in enumerate(inputs.values())}
         return session.sql(f"WITH {names} SELECT * FROM (\n{query}\n)", **frames)
 

@@ -20,15 +20,16 @@ from instep.functions.changes import (
     is_flagged,
     operation_code,
 )
-from instep.functions.columns import Expression, columns, require_keys
+from instep.functions.columns import columns, require_keys
 from instep.operators.changes import newest_changes
 from instep.operators.diff import drifted_keys
 from instep.operators.joins import key_filter
 from instep.operators.merge import Merge
 from instep.sources.catalogs import RawTable
 from instep.sources.feeds import Source
+from instep.sources.named import MergeTarget
 from instep.sources.storage import cached
-from instep.sources.tables import KeyedTable, Table
+from instep.sources.tables import Table
 from instep.sources.versions import Batch, Declaration
 from instep.streaming.drain import drain
 from instep.streaming.recovery import follow
@@ -60,7 +61,7 @@ class Replica:
         commit_time: Dates the commits of the table's own feed instead of the clock, for backfills.
     """
 
-    table: KeyedTable
+    table: MergeTarget
     keys: Sequence[str]
     foreign_keys: Sequence[str] = ()
     surrogate: str | None = None
@@ -72,14 +73,14 @@ class Replica:
     def __post_init__(self) -> None:
         require_keys(self.keys)
 
-    def run(self, feed: Source, checkpoint: str) -> KeyedTable:
+    def run(self, feed: Source, checkpoint: str) -> MergeTarget:
         """Apply a feed's unread changes. Input that is not a change feed is rejected."""
         changes = feed.change_stream().filter(is_change())
         self.prepare(changes)
         drain(changes, checkpoint, self.apply)
         return self.table
 
-    def follow(self, raw: RawTable, checkpoints: str) -> KeyedTable:
+    def follow(self, raw: RawTable, checkpoints: str) -> MergeTarget:
         """Like ``run``, but recover if the raw table was reloaded or has no feed."""
         self.prepare(raw.source.template())
         follow(raw, self.keys, checkpoints, self.apply, lambda rows: self.purge_orphans(rows, purge_for(raw)))
@@ -93,10 +94,10 @@ class Replica:
         else:
             self.table.ensure(Declaration.numbered(schema, [key.lower() for key in self.keys], self.surrogate))
 
-    def apply(self, changes: DataFrame, *batches: Batch, within: Expression = "true") -> KeyedTable:
+    def apply(self, changes: DataFrame, *batches: Batch, within: str = "true") -> MergeTarget:
         """Merge a stretch of the feed: each key's newest change deletes, replaces or adds its row.
 
-        ``within`` may narrow the table to a part known to hold all of the keys, such as one tenant.
+        ``within`` may narrow the table ``t`` to a part known to hold all of the keys, such as one tenant.
         """
         newest = newest_changes(changes, self.keys)
         if not self.table.exists():
@@ -109,13 +110,14 @@ class Replica:
         rows = self._bronze_columns(newest, operation)
         return self.table.merge(rows, spec, *batches, within=within, at=self.commit_time)
 
-    def purge_orphans(self, raw_rows: DataFrame, *batches: Batch, within: Expression = "true") -> None:
-        """Delete the rows, among those that satisfy ``within``, whose key the raw table no longer has."""
-        own_keys, raw_keys = (rows.select(columns(self.keys)) for rows in (self.table.read().filter(within), raw_rows))
+    def purge_orphans(self, raw_rows: DataFrame, *batches: Batch, within: str = "true") -> None:
+        """Delete the rows ``t``, among those that satisfy ``within``, whose key the raw table no longer has."""
+        own_rows = self.table.read().alias("t").filter(within)
+        own_keys, raw_keys = (rows.select(columns(self.keys)) for rows in (own_rows, raw_rows))
         orphans = own_keys.join(raw_keys, list(self.keys), "left_anti")
         self.table.merge(orphans, Merge("delete", self.keys), *batches, within=within, at=self.commit_time)
 
-    def repair(self, raw_rows: DataFrame, *batches: Batch) -> KeyedTable:
+    def repair(self, raw_rows: DataFrame, *batches: Batch) -> MergeTarget:
         """Make the table equal to the raw table's current rows by writing only those that differ.
 
         A replay publishes every row again, and all later layers then merge them. This spares them that.

@@ -16,8 +16,8 @@ from instep.operators.changes import newest_changes, retracted_values
 from instep.operators.frames import Transform, has_rows
 from instep.operators.merge import Match, Merge
 from instep.sources.feeds import Source
+from instep.sources.named import MergeTarget
 from instep.sources.storage import cached
-from instep.sources.tables import KeyedTable
 from instep.sources.versions import Batch, Declaration
 from instep.streaming.drain import drain
 
@@ -31,7 +31,7 @@ STREAM_MERGES = ("update", "delete_update", "update_insert", "delete_update_inse
 class Cascade:
     """Deletes from a pending stage the rows that a batch matches ``on``, or only those where ``delete_if`` holds."""
 
-    stage: KeyedTable
+    stage: MergeTarget
     on: Match
     delete_if: str | None = None
 
@@ -83,7 +83,7 @@ class SilverStream(FeedJob):
         commit_time: Dates the commits of the target's own feed instead of the clock, for backfills.
     """
 
-    target: KeyedTable
+    target: MergeTarget
     merge: Merge
     declared: Declaration | None = None
     enrich: Transform | None = None
@@ -97,7 +97,7 @@ class SilverStream(FeedJob):
         if self.enrich is not None and not callable(self.enrich):
             raise ConfigurationError("An enrichment must be a function of the batch, such as a LookupStep or a SqlStep")
 
-    def run(self) -> KeyedTable:
+    def run(self) -> MergeTarget:
         """Apply all unread changes and return the target."""
         changes = self._stream().filter(is_change())
         self.target.ensure(self.declared)
@@ -137,7 +137,7 @@ class ImageStream(FeedJob):
         preimage: Receives a key's row from before the batch if its ``compared`` values no longer hold.
     """
 
-    target: KeyedTable
+    target: MergeTarget
     postimage: ImageStage | None = None
     preimage: ImageStage | None = None
     compared: Sequence[str] = ()
@@ -150,14 +150,14 @@ class ImageStream(FeedJob):
             raise ConfigurationError("A pre-image stage needs the columns to compare")
 
     @property
-    def postimages(self) -> KeyedTable:
+    def postimages(self) -> MergeTarget:
         """The stage of newest changes."""
-        return KeyedTable(self.source.spark, f"{self.target.path}_postimage")
+        return self.target.beside("_postimage")
 
     @property
-    def preimages(self) -> KeyedTable:
+    def preimages(self) -> MergeTarget:
         """The stage of values that no longer hold."""
-        return KeyedTable(self.source.spark, f"{self.target.path}_preimage")
+        return self.target.beside("_preimage")
 
     def run(self) -> Self:
         """Stage all unread changes."""

@@ -1,10 +1,13 @@
+import os
+from unittest.mock import patch
+
 import pytest
 from hypothesis import HealthCheck, settings
 
 from instep.operators import skew
 from instep.session import build_session
 from instep.sources import versions
-from tests.support import NO_BROADCASTS, Workspace, configured
+from tests.support import NO_BROADCASTS, Workspace, class_folder, configured
 
 # Every example runs Spark jobs, so there are few of them and they are the same in every run.
 settings.register_profile(
@@ -14,8 +17,10 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("instep-tests", cores=8)
+def spark(tmp_path_factory):
+    class_path = filter(None, [os.environ.get("SPARK_DIST_CLASSPATH"), str(class_folder(tmp_path_factory))])
+    with patch.dict(os.environ, SPARK_DIST_CLASSPATH=os.pathsep.join(class_path)):
+        session = build_session("instep-tests", cores=8)
     session.conf.set("spark.sql.shuffle.partitions", 3)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
+from pathlib import Path
 from typing import NamedTuple
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from instep.functions.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE
@@ -101,6 +103,13 @@ def history(changes: Iterable[Change]) -> list[tuple]:
     )
 
 
+def class_folder(folders: pytest.TempPathFactory) -> Path:
+    """The folder on Spark's class path that tests compile their stand-ins into."""
+    folder = folders.getbasetemp() / "classes"
+    folder.mkdir(exist_ok=True)
+    return folder
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain()
