@@ -38,9 +38,9 @@ def month_of(time: Column) -> Column:
     return F.date_format(time.cast("date"), "yyyy-MM")
 
 
-def ticks(rows: DataFrame, name: str) -> Column:
-    """A whole number that never falls as a column grows: epoch seconds of a time, or a sequence number itself."""
+def ticks(rows: DataFrame, name: str, number_type: str = "bigint") -> Column:
+    """A number that never falls as a column grows: epoch seconds of a time, or a sequence number itself."""
     time = column(name)
     if isinstance(rows.select(time).schema[0].dataType, TimestampNTZType | DateType):
         time = time.cast("timestamp_ntz") - moment(EPOCH)
-    return time.cast("long")
+    return time.cast(number_type)

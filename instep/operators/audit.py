@@ -26,6 +26,7 @@ from instep.operators.frames import first_per_key, literal_rows, union_all
 from instep.operators.joins import lookup
 from instep.operators.skew import per_key
 from instep.operators.timeline import Timeline
+from instep.sources.storage import materialize
 
 REPORT_SERIES = ("catalog_name", "report_name", "nome_schema", "nome_table")
 
@@ -63,11 +64,11 @@ def lost_change_signs(feed: DataFrame, keys: Sequence[str], compared: Sequence[s
 
 def version_gaps(feed: DataFrame, tenant: str) -> DataFrame:
     """The runs of commit versions of which a tenant's feed has no row, with the times of the commits around them."""
-    commits = feed.groupBy(tenant, COMMIT_VERSION).agg(F.min(COMMIT_TIMESTAMP).alias("missing_after"))
+    commits = materialize(feed.groupBy(tenant, COMMIT_VERSION).agg(F.min(COMMIT_TIMESTAMP).alias("missing_after")))
     following = {"last_missing": F.col(COMMIT_VERSION) - 1, "missing_before": F.col("missing_after")}
     return (
         Timeline([tenant], COMMIT_VERSION)
-        .with_next(commits, following)
+        .apply(commits, lambda part, timeline: timeline.with_next(part, following))
         .withColumn("first_missing", F.col(COMMIT_VERSION) + 1)
         .filter("first_missing <= last_missing")
         .select(tenant, "first_missing", "last_missing", "missing_after", "missing_before")

@@ -2,31 +2,40 @@
 
 A plain window sorts all rows of a key together, which stalls on a key that changes all the time. Here
 such a history is cut into slices of time. Each slice is handled alone, and only the rows at its edges
-meet the key's other slices. No window is larger than one slice of one key, or two rows per slice.
+meet the key's other slices. No window is larger than one slice of one key, or two rows per slice. Slices
+are narrow where the rows crowd and wide where they are sparse, so neither a burst nor a long tail fills a task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from instep.functions.columns import column, columns, none_null
 from instep.functions.times import HOUR, ticks
-from instep.operators.frames import union_all
+from instep.operators.frames import first_per_key, union_all
 from instep.operators.joins import lookup
-from instep.operators.skew import HotKeys, per_key
+from instep.operators.skew import HotKeys, lanes_available, per_key
 
-_SLICE, _FIRST, _LAST, _EARLIER = "__slice", "__first", "__last", "__earlier"
+_INSTANT, _SLICE, _FIRST, _LAST, _EARLIER = "__instant", "__slice", "__first", "__last", "__earlier"
 _AT, _IS_PROBE, _TIE, _EVENT = "__at", "__is_probe", "__tie", "__event"
 
+# A fitted timeline has this many stretches of about equally many rows, each cut evenly into slices.
+STRETCHES = 64
+
+# Null times need a slice with a number too, since null marks the window in which the edges of all slices meet.
+_TIMELESS = -(2**63)
+
 
 @dataclass(frozen=True)
 class Timeline:
     """The order of each key's rows: by ``time``, then by ``ties``, which together must be unique.
 
-    ``time`` is a timestamp, a date or a sequence number, and ``slice_width`` is in seconds or in that
-    number's units. With ``backward`` time runs from late to early. A null time comes first either way.
+    ``time`` is a timestamp, a date or a sequence number. With ``backward`` it runs from late to early, and a
+    null time comes first either way. Until the timeline is ``fitted``, its slices are ``slice_width`` wide, in
+    seconds or in that number's units.
     """
 
     keys: Sequence[str]
@@ -34,13 +43,20 @@ class Timeline:
     ties: Sequence[str] = ()
     backward: bool = False
     slice_width: int = HOUR
+    quantiles: Sequence[float] = ()
 
     def apply(self, rows: DataFrame, work: Callable[[DataFrame, "Timeline"], DataFrame]) -> DataFrame:
         """Run ``work``, which treats each key on its own, with a timeline that slices only the hot keys.
 
         All other keys then take a single shuffle, however many steps the work has.
         """
-        return per_key(rows, self.keys, lambda hot: work(hot, self), lambda rest: work(rest, self.unsliced))
+        return per_key(rows, self.keys, lambda hot: work(hot, self.fitted(hot)), lambda rest: work(rest, self.unsliced))
+
+    def fitted(self, rows: DataFrame) -> "Timeline":
+        """The same order with slices that hold about equally many of these rows, from one pass over their times."""
+        shares = [step / STRETCHES for step in range(STRETCHES + 1)]
+        quantiles = rows.select(F.percentile_approx(self._instant(rows), shares)).first()[0]
+        return replace(self, quantiles=sorted(set(quantiles or ())))
 
     @property
     def unsliced(self) -> "Timeline":
@@ -74,8 +90,23 @@ class Timeline:
         order = [time.desc_nulls_first() if self.backward else time, *columns(self.ties)]
         return Window.partitionBy(*columns(self.keys), *parts).orderBy(*order)
 
+    def _instant(self, rows: DataFrame) -> Column:
+        return ticks(rows, self.time, "decimal(38,6)").cast("double")
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, F.floor(ticks(rows, self.time) / self.slice_width))
+        number = F.coalesce(self._slice_number(lanes_available(rows) // STRETCHES + 1), F.lit(_TIMELESS))
+        return rows.withColumn(_INSTANT, self._instant(rows)).withColumn(_SLICE, number).drop(_INSTANT)
+
+    def _slice_number(self, cuts: int) -> Column:
+        if len(self.quantiles) < 2:
+            return F.floor(F.col(_INSTANT) / self.slice_width)
+        # A stretch also numbers what lies before its start and what lies after its end.
+        slices = {
+            end: f"{place * (cuts + 2)} + width_bucket({_INSTANT}, {start!r}D, {end!r}D, {cuts})"
+            for place, (start, end) in enumerate(pairwise(self.quantiles))
+        }
+        cases = " ".join(f"WHEN {_INSTANT} < {end!r}D THEN {number}" for end, number in slices.items())
+        return F.expr(f"CASE {cases} ELSE {slices[self.quantiles[-1]]} END")
 
     def _with_neighbour(self, rows: DataFrame, values: Mapping[str, Column], shift: Callable, edge: str) -> DataFrame:
         in_slice = self._window(F.col(_SLICE))
@@ -151,5 +182,8 @@ def as_of_join(
     (rows, hot_rows), (marks, hot_marks) = hot.split(rows), hot.split(marks)
     # Rows that share a time would share a slice too, so a hot key asks once for each distinct time.
     moments = hot_rows.select(columns([*on, row_time])).distinct()
-    found = answered(moments, hot_marks.dropDuplicates([*on, _AT, _TIE]), mixed)
+    # For the same reason only the last of its events at one time takes part.
+    hot_marks = first_per_key(hot_marks, [*on, _AT], [f"{_TIE} DESC"])
+    times = moments.select(column(row_time).alias(_AT)).union(hot_marks.select(_AT))
+    found = answered(moments, hot_marks, mixed.fitted(times))
     return answered(rows, marks, mixed.unsliced).unionByName(lookup(hot_rows, found, [*on, row_time], spread_by))
