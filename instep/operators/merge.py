@@ -240,22 +240,29 @@ def _join(
 ) -> DataFrame:
     """Join ``t`` to ``s``, spreading hot keys where one source row can reach many target rows."""
     require_keys(keys)
-    if spec.equated and not spec.clauses.insert and not set(keys) <= set(spec.equated):
-        target, source = _in_lanes(target, source, spec.equated, keys)
+    if spec.equated and not set(keys) <= set(spec.equated) and (spec.only_equates or not spec.clauses.insert):
+        target, source = _in_lanes(target, source, spec, keys)
     same_lane = equal([LANE], "t", "s") if LANE in target.columns else "true"
     match = f"{spec.match_condition} AND {same_lane} AND {_holds(also)}"
-    return target.alias("t").join(source.alias("s"), F.expr(match), how)
+    pairs = target.alias("t").join(source.alias("s"), F.expr(match), how)
+    return pairs.filter("__in_target OR __is_new") if "__is_new" in source.columns else pairs
 
 
-def _in_lanes(
-    target: DataFrame, source: DataFrame, equated: Mapping[str, str], keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides ``salted``, whatever each of them calls the columns that they match on."""
-    shared = {f"__match_{place}": name for place, name in enumerate(equated)}
-    offered = as_keys_of(target, source, equated)
+def _in_lanes(target: DataFrame, source: DataFrame, spec: Merge, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides ``salted``, whatever each of them calls the columns that they match on.
+
+    A source row's copy can find its lane empty although the row has matches. So for a merge that inserts,
+    ``__is_new`` marks one copy of each row that has none.
+    """
+    shared = {f"__match_{place}": name for place, name in enumerate(spec.equated)}
+    offered = as_keys_of(target, source, spec.equated)
     target = target.withColumns({alias: column(name) for alias, name in shared.items()})
     source = source.withColumns({alias: offered[name] for alias, name in shared.items()})
     target, source, _ = salted(target, source, list(shared), spread_by=keys)
+    if spec.clauses.insert and LANE in source.columns:
+        known = target.select(*shared).distinct().selectExpr("*", "true AS __is_known")
+        is_new = F.expr(f"__is_known IS NULL AND {LANE} = 0")
+        source = source.join(known, list(shared), "left").withColumn("__is_new", is_new).drop("__is_known")
     return target.drop(*shared), source.drop(*shared)
 
 

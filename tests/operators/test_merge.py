@@ -110,6 +110,21 @@ def test_a_hot_parent_is_spread_although_the_source_names_and_types_it_otherwise
     assert rows_of(merge(children, parents, Merge("delete", on), ID)) == [(20, None, "old")]
 
 
+@pytest.mark.parametrize("kind", ["update_insert", "full_sync"])
+@pytest.mark.parametrize("apply", [merge, merge_images])
+def test_spreading_hot_keys_inserts_no_row_twice_and_none_that_has_a_match(space, request, apply, kind):
+    columns = "id int, parent int, v string"
+    children = space.frame(columns, *[(key, [7, None, 8][key % 3], "old") for key in range(30)])
+    parents = space.frame(columns, (100, 7, "matched"), (101, None, "no parent"), (102, 9, "new parent"))
+    spec = Merge(kind, ["parent"], {"id": "coalesce(t.id, s.id)", "parent": "s.parent", "v": "s.v"})
+    plain = rows_of(apply(children, parents, spec, ID))
+    assert [row[0] for row in plain if row[0] >= 100] == [101, 102]
+    request.getfixturevalue("as_if_large")
+    spread = apply(children, parents, spec, ID)
+    assert LANE in plan_of(spread)
+    assert rows_of(spread) == plain
+
+
 def test_source_rows_with_one_key_may_match_different_rows_by_a_further_condition(space, at_any_size):
     children = space.frame("id int, parent int, v string", *[(key, 7, None) for key in range(8)])
     parents = space.frame("parent int, half int, v string", (7, 0, "even"), (7, 1, "odd"))
