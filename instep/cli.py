@@ -41,6 +41,13 @@ def _connector(given: argparse.Namespace) -> Connector:
     return Connector(given.deleted_column, given.synced_column)
 
 
+def _raw(spark: SparkSession, given: argparse.Namespace) -> RawCatalog:
+    listing, tags = spark.read.parquet(given.listing), spark.read.parquet(given.tags)
+    if given.raw_catalog:
+        return RawCatalog.in_catalog(given.raw_catalog, listing, tags, dict(given.feed_option))
+    return RawCatalog.in_folder(given.raw_name, given.raw, listing, tags)
+
+
 def _bronze(spark: SparkSession, given: argparse.Namespace) -> Catalog:
     if given.bronze_catalog:
         return NamedCatalog(spark, given.bronze, given.bronze_catalog, given.table_format, dict(given.table_property))
@@ -48,9 +55,8 @@ def _bronze(spark: SparkSession, given: argparse.Namespace) -> Catalog:
 
 
 def _bronze_settings(spark: SparkSession, given: argparse.Namespace) -> dict:
-    listing, tags = spark.read.parquet(given.listing), spark.read.parquet(given.tags)
     return {
-        "raw": RawCatalog.in_folder(given.raw_name, given.raw, listing, tags),
+        "raw": _raw(spark, given),
         "bronze": _bronze(spark, given),
         "dictionary": spark.read.parquet(given.dictionary),
         "checkpoints": given.checkpoints,
@@ -136,20 +142,25 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_pairs(command: argparse.ArgumentParser, option: str, purpose: str) -> None:
+    command.add_argument(option, type=_pair, action="append", default=[], metavar="NAME=VALUE", help=purpose)
+
+
 def _add_connector_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--deleted-column", default=Connector.deleted, help="the connector's soft-delete flag")
     command.add_argument("--synced-column", default=Connector.synced, help="the connector's write time")
 
 
 def _add_bronze_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--raw", required=True, help="folder of the raw catalog, laid out as SCHEMA/TABLE")
-    command.add_argument("--raw-name", default="raw", help="name of the raw catalog in _source")
+    raw = command.add_mutually_exclusive_group(required=True)
+    raw.add_argument("--raw", help="folder of the raw catalog, laid out as SCHEMA/TABLE")
+    raw.add_argument("--raw-catalog", help="Spark catalog that holds the raw tables")
+    command.add_argument("--raw-name", default="raw", help="name of a raw folder in _source")
+    _add_pairs(command, "--feed-option", "reader option that makes a catalog's table deliver its changes")
     command.add_argument("--bronze", required=True, help="folder of the bronze catalog")
     command.add_argument("--bronze-catalog", help="Spark catalog to keep the replicas in, instead of that folder")
     command.add_argument("--table-format", help="format of new tables there (default: the catalog's own)")
-    command.add_argument(
-        "--table-property", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="set on those tables"
-    )
+    _add_pairs(command, "--table-property", "property of new tables there")
     command.add_argument("--checkpoints", required=True, help="folder for the streams' checkpoints")
     command.add_argument("--listing", required=True, help="Parquet listing of the raw tables")
     command.add_argument("--tags", required=True, help="Parquet table of schema tags")
@@ -185,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run)
     run.add_argument("files", nargs="+", metavar="FILE")
-    run.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="set a variable")
+    _add_pairs(run, "--set", "set a variable")
 
     collect = add("collect-reports", _collect)
     collect.add_argument("catalogs", nargs="+", type=_pair, metavar="NAME=FOLDER")

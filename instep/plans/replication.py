@@ -44,8 +44,9 @@ class Replication:
     """Keeps one bronze table per raw table, each under its own checkpoint, and reports their row counts.
 
     A report has one row per table: ``qtd_raw`` counts raw rows whose flag is clear, ``qtd_bronze`` the
-    replica's rows, ``last_version`` is the feed's last commit, and ``problem`` says why a table is not
-    ``replicated``. Each table is counted right after it is loaded, before its source has moved on much.
+    replica's rows, ``last_version`` is the last commit if the raw rows were counted from the feed, and
+    ``problem`` says why a table is not ``replicated``. Each table is counted right after it is loaded, before
+    its source has moved on much.
 
     Attributes:
         dictionary_schema: The schema under which the dictionary describes the tables.
@@ -110,12 +111,13 @@ class Replication:
 
     def _counts(self, raw: RawTable, target: MergeTarget, keys: Sequence[str]) -> Row:
         """A table's figures for the report, from one query so that its scans run side by side."""
-        version = COMMIT_VERSION if raw.source.is_feed else "bigint(NULL)"
         parts = [
             raw.rows(keys).filter(is_clear(self.connector.deleted)).selectExpr("true AS in_raw"),
-            target.read().selectExpr("true AS in_bronze"),
-            raw.source.read().selectExpr(f"{version} AS version"),
+            target.read().selectExpr("true AS in_bronze", "bigint(NULL) AS version"),
         ]
+        # Where the raw rows are at hand, the feed's whole history is not read just for its last version.
+        if raw.source.is_feed and not raw.snapshot:
+            parts.append(raw.source.read().selectExpr(f"{COMMIT_VERSION} AS version"))
         figures = "count(in_raw) AS qtd_raw", "count(in_bronze) AS qtd_bronze", "max(version) AS last_version"
         return union_all(parts).selectExpr(*figures).first()
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.functions.changes import SOURCE
-from instep.functions.columns import quoted
+from instep.functions.columns import columns, quoted
 from instep.functions.times import moment, utc_now
 from instep.operators.changes import live_rows
 from instep.sources import storage
-from instep.sources.feeds import Source
+from instep.sources.feeds import NamedSource, Source
 from instep.sources.named import MergeTarget, NamedTable
 from instep.sources.storage import safe_name
 from instep.sources.tables import KeyedTable, Table
@@ -72,6 +72,26 @@ class RawCatalog:
 
         return cls(name, listing, tags, locate)
 
+    @classmethod
+    def in_catalog(
+        cls, name: str, listing: DataFrame, tags: DataFrame, feed_options: Mapping[str, str]
+    ) -> "RawCatalog":
+        """One of Spark's catalogs, where a table's property ``load`` may name the load.
+
+        ``feed_options`` make a table deliver its changes. Without any, it is taken as it reads.
+        """
+        spark = listing.sparkSession
+
+        def locate(schema: str, table: str) -> RawTable | None:
+            path = ".".join(columns([name, schema, table]))
+            if not spark.catalog.tableExists(path):
+                return None
+            load = dict(spark.sql(f"SHOW TBLPROPERTIES {path}").collect()).get("load", FIRST_LOAD)
+            snapshot = NamedSource(spark, path) if feed_options else None
+            return RawTable(NamedSource(spark, path, options=feed_options), load, snapshot)
+
+        return cls(name, listing, tags, locate)
+
 
 @dataclass(frozen=True)
 class Catalog:

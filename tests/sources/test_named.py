@@ -11,6 +11,7 @@ import pyspark
 import pytest
 
 from instep import (
+    Catalog,
     Declaration,
     ImageStage,
     ImageStream,
@@ -18,8 +19,10 @@ from instep import (
     Merge,
     MissingTable,
     NamedTable,
+    RawCatalog,
     RawTable,
     Replica,
+    Replication,
     StagedJoin,
 )
 from instep.cli import main
@@ -116,6 +119,22 @@ def test_tenants_are_unified_into_a_partitioned_table_of_a_new_schema(space, cat
     assert properties == {"feed": "on", "partition": "_source", "identity": "id_cloud"}
 
 
+def test_raw_tables_of_a_catalog_are_replicated_and_a_property_announces_a_reload(space):
+    spark, name = space.spark, f"s{uuid.uuid4().hex}"
+    spark.sql(f"CREATE SCHEMA {name} LOCATION '{space.root}/raw'")
+    listing, tags = space.frame(LISTING, (name, "item"), (name, "absent")), space.frame(TAGS, (name, "product", "shop"))
+    dictionary = space.frame(DICTIONARY, ("shop", "dbo", "item", "id", 1, "int", "PK", None, None))
+    bronze = Catalog(spark, f"{space.root}/bronze")
+    job = Replication(RawCatalog.in_catalog("spark_catalog", listing, tags, {}), bronze, dictionary, space.checkpoint)
+    for load, keys in {"first": [1, 2], "second": [2, 3]}.items():
+        rows = space.frame(FEED, *[change(key, load, INSERT, 0) for key in keys])
+        rows.write.saveAsTable(f"{name}.item", mode="overwrite")
+        spark.sql(f"ALTER TABLE {name}.item SET TBLPROPERTIES (load = '{load}')")
+        report = job.replicate_schema(name)
+        assert rows_of(report, "nome_table", "qtd_raw", "problem") == [("absent", 0, "no_data"), ("item", 2, None)]
+        assert rows_of(bronze.table(name, "item").read(), "id", "name") == [(key, load) for key in keys]
+
+
 def test_a_job_file_names_its_target_and_the_tables_it_joins(space, schema, tmp_path):
     space.land(change(1, "a", INSERT, 0))
     loaded(f"{schema}.labels", space.frame("id bigint, label string", (1, "Apple")))
