@@ -4,8 +4,8 @@
 and SQL text in place of columns. ``${name}`` in any text is filled in from the caller's variables.
 ``source`` is the path of a keyed table or of Parquet input, or a catalog's ``table`` with reader ``options``.
 ``select`` prunes its columns, ``first_version`` skips its earlier commits, and ``snapshot`` opens a keyed
-table's feed with the rows of a compaction. Any other table but a dimension may be a catalog's ``table`` too, with
-the attributes of a ``NamedTable``.
+table's feed with the rows of a compaction. Any other table may be a catalog's ``table`` too, with the attributes
+of a ``NamedTable``.
 """
 
 import re
@@ -92,10 +92,8 @@ def _table(spark: SparkSession, given: str | Settings) -> MergeTarget:
 
 def _attribute(spark: SparkSession, name: str, value: Any) -> Any:
     match name:
-        case "target" | "stage":
+        case "target" | "stage" | "dimension":
             return _table(spark, value)
-        case "dimension":
-            return KeyedTable(spark, value)
         case "declared":
             return Declaration(**value)
         case "merge":

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from instep.errors import ConfigurationError, MissingTable
 from instep.functions.columns import columns, literal, quoted, unformatted
-from instep.operators.frames import is_small
+from instep.operators.frames import has_rows, is_small
 from instep.operators.joins import key_filter
 from instep.operators.merge import Merge, merge_clauses, merged_schema
 from instep.sources.feeds import NamedSource
@@ -20,7 +20,7 @@ from instep.sources.versions import Batch, Declaration
 
 @dataclass(frozen=True)
 class NamedTable:
-    """A catalog's table, whose ``path`` is its qualified name, in the place of a ``KeyedTable`` in bronze or silver.
+    """A catalog's table, whose ``path`` is its qualified name, as a job's target instead of a ``KeyedTable``.
 
     Its format does the merging and publishes the feed. It keeps no record of batches, so the last one is merged
     again after a crash. That gives the same rows unless the merge adds to the target's own values, which it
@@ -47,6 +47,10 @@ class NamedTable:
         """Whether the table has been created."""
         return self.spark.catalog.tableExists(self.path)
 
+    def is_blank(self) -> bool:
+        """Whether the table has no row."""
+        return not has_rows(self.read())
+
     def ensure(self, declared: Declaration | None) -> Self:
         """Create the table if it is missing, which fails if no columns are declared."""
         if not self.exists():

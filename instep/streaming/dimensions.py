@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from instep.functions.changes import CHANGE_TYPE, DELETE, is_change
 from instep.functions.columns import columns
 from instep.operators.diff import snapshot_diff
 from instep.operators.history import END, START, Versioning, versions
 from instep.operators.joins import lookup
+from instep.operators.merge import Merge
 from instep.sources.feeds import Source
 from instep.sources.logs import EventLog
+from instep.sources.named import MergeTarget, NamedTable
 from instep.sources.storage import cached
-from instep.sources.tables import KeyedTable
+from instep.sources.tables import Table
 from instep.sources.versions import Batch, Declaration
 from instep.streaming.drain import drain
 
@@ -24,8 +27,9 @@ class DimensionStream:
     """Maintains a dimension, keyed by the rule's keys and ``__START_AT``.
 
     A delete leaves no version of its own, so the dimension alone could not place a late change. The
-    events behind it are therefore logged in a table beside it. A batch rebuilds each key it touches from
-    that key's earliest new event onward, and writes only the versions that come out differently.
+    events behind it are therefore logged in a table beside it, or beside the checkpoint if the dimension is in
+    a catalog. A batch rebuilds each key it touches from that key's earliest new event onward, and writes only
+    the versions that come out differently.
 
     Attributes:
         columns: The dimension's columns as DDL. If None they follow from the rule and the feed.
@@ -34,12 +38,12 @@ class DimensionStream:
 
     source: Source
     checkpoint: str
-    dimension: KeyedTable
+    dimension: MergeTarget
     rule: Versioning
     columns: str | None = None
     surrogate: str | None = None
 
-    def run(self) -> KeyedTable:
+    def run(self) -> MergeTarget:
         """Apply all unread changes and return the dimension."""
         events = self.rule.events(self.source.change_stream())
         if not self.dimension.exists():
@@ -47,15 +51,21 @@ class DimensionStream:
         drain(events, self.checkpoint, self._apply)
         return self.dimension
 
+    @property
+    def _version_key(self) -> list[str]:
+        return [*self.rule.keys, START]
+
     @property
     def _log(self) -> EventLog:
+        if isinstance(self.dimension, NamedTable):
+            return EventLog(Table(self.source.spark, f"{self.checkpoint.rstrip('/')}_events"), START)
         return EventLog.beside(self.dimension, START)
 
     def _declaration(self) -> Declaration:
-        keys = [*self.rule.keys, START]
         if self.columns:
-            return Declaration(self.columns, keys, self.surrogate)
-        return Declaration.numbered(versions(self.source.template(), self.rule).schema, keys, self.surrogate)
+            return Declaration(self.columns, self._version_key, self.surrogate)
+        derived = versions(self.source.template(), self.rule).schema
+        return Declaration.numbered(derived, self._version_key, self.surrogate)
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
         arrived = self._log.append(events, batch)
@@ -76,4 +86,9 @@ class DimensionStream:
             self._replace(outdated.drop(_SINCE), rebuilt.unionByName(cut_short.select(columns(rebuilt.columns))), batch)
 
     def _replace(self, outdated: DataFrame, current: DataFrame, batch: Batch) -> None:
-        self.dimension.commit(snapshot_diff(outdated, current, self.dimension.keys), batch)
+        images = snapshot_diff(outdated, current, self._version_key)
+        if isinstance(self.dimension, NamedTable):
+            spec = Merge.of_changes(self._version_key, f"s.{CHANGE_TYPE} = '{DELETE}'", assign=current.columns)
+            self.dimension.merge(images.filter(is_change()), spec)
+        else:
+            self.dimension.commit(images, batch)

@@ -5,6 +5,7 @@ import random
 import shutil
 import subprocess
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pyspark
@@ -13,6 +14,7 @@ import pytest
 from instep import (
     Catalog,
     Declaration,
+    DimensionStream,
     ImageStage,
     ImageStream,
     LookupStep,
@@ -24,13 +26,26 @@ from instep import (
     Replica,
     Replication,
     StagedJoin,
+    Versioning,
 )
 from instep.cli import main
-from instep.functions.changes import DELETE, INSERT, POSTIMAGE
+from instep.functions.changes import DELETE, INSERT, POSTIMAGE, is_removal
 from instep.operators.merge import KINDS, merge
 from instep.plans.configuration import configured_job
 from instep.plans.unification import MODES
-from tests.support import DICTIONARY, FEED, LISTING, TAGS, change, class_folder, rows_of
+from tests.support import (
+    DICTIONARY,
+    FEED,
+    LISTING,
+    TAGS,
+    Crash,
+    change,
+    class_folder,
+    history,
+    in_parts,
+    random_feed,
+    rows_of,
+)
 
 pytestmark = pytest.mark.skipif(not shutil.which("javac"), reason="the stand-in catalog needs a Java compiler")
 
@@ -155,6 +170,21 @@ def test_a_job_file_names_its_target_and_the_tables_it_joins(space, schema, tmp_
     assert rows_of(target.read()) == [(1, "Apple")]
 
 
+def test_a_dimension_takes_changes_in_any_order_and_every_batch_twice(space, schema):
+    class Crashing(NamedTable):
+        def merge(self, source, spec):
+            super().merge(source, spec)
+            raise Crash
+
+    changes, rule = random_feed(3), Versioning(ID, ["name"], delete_if=is_removal())
+    for part in in_parts(changes):
+        job = partial(DimensionStream, source=space.land(*part), checkpoint=space.checkpoint, rule=rule, surrogate="sk")
+        with pytest.raises(Crash):
+            job(dimension=Crashing(space.spark, f"{schema}.t")).run()
+        dimension = job(dimension=NamedTable(space.spark, f"{schema}.t")).run()
+    assert rows_of(dimension.read().drop("sk")) == history(changes)
+
+
 def test_image_stages_are_named_after_their_target(space, schema):
     ImageStream(
         source=space.land(change(1, "a", DELETE, 1)),
