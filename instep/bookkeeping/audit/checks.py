@@ -1,15 +1,19 @@
 """Whether replicas agree with their sources, and feeds with themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from instep.bookkeeping.books import APRIL, JULY, KEYS, LEDGER_TABLES, RAW_CATALOG, TENANT, Books, tenant_source
-from instep.bookkeeping.bronze.tenants import PRODUCT
+from instep.bookkeeping.bronze.replicas import replicate_schema
+from instep.bookkeeping.bronze.tenants import PRODUCT, unify_staged
 from instep.functions.changes import SOURCE, is_flagged
+from instep.functions.times import moment, utc_now
 from instep.operators import audit
 from instep.operators.audit import ForeignKey
 from instep.operators.dictionary import sources_of
 from instep.operators.diff import column_churn, range_checksums, row_drift
-from instep.plans.audit_trail import collect_reports
+from instep.plans.audit_trail import catalog_reports, collect_reports
+from instep.plans.parallel import in_parallel
 from instep.plans.unification import source_counts
 
 INVOICE = KEYS["invoice"]
@@ -104,6 +108,17 @@ def audit_history(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return history.read()
 
 
+def audit_all_catalogs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the ledger's catalog and the tenants', add both reports to one history, and return what was added."""
+    books = Books(spark, data_dir, out)
+    loads = {"ledger": replicate_schema, PRODUCT: unify_staged}
+    folders = {name: f"{books.out}/{name}" for name in loads}
+    in_parallel(spark, lambda name: loads[name](spark, data_dir, folders[name]), loads)
+    catalogs, now = {name: Books(spark, data_dir, folder).bronze() for name, folder in folders.items()}, utc_now()
+    history = collect_reports(catalog_reports(catalogs), list(catalogs), now, books.table("audit/catalog_history"))
+    return history.read().filter(F.col("data") == moment(now)).drop("data")
+
+
 def audit_drift_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, for how long and by how much each table's replica was out of step, according to the reports."""
     return audit.drift_streaks(Books(spark, data_dir).read("audit_reports"))
