@@ -53,7 +53,11 @@ def has_rows(rows: DataFrame) -> bool:
     return bool(rows.select().take(1))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a frame's size. It is sound for scans, but far too high after a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of a frame's size is within the session's limit for broadcasting it."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -20,6 +20,11 @@ LANE = "__lane"
 SIEVE_WORDS = 1 << 21
 BITS_PER_KEY = 4
 
+# Where the keys are counted, fewer get a smaller sieve, and more than the largest can tell apart get none.
+KEYS_PER_WORD = 4
+SPARE_WORDS = 1 << 12
+MAX_SIEVED_KEYS = 50_000_000
+
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
@@ -86,13 +91,13 @@ def lookup(
     return rows.join(parents, on, how).drop(LANE)
 
 
-def _sift(large: DataFrame, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _sift(large: DataFrame, rows: DataFrame, on: Sequence[str], how: str, words: int) -> DataFrame:
     """The part of a large frame that may join to ``rows`` (left_semi), or the part that surely does not (left_anti).
 
     It is tested, without a shuffle, against a sieve: a Bloom filter kept as a table, in which each key sets a
     few bits of one word.
     """
-    word = f"pmod({fingerprint(on)}, {SIEVE_WORDS})"
+    word = f"pmod({fingerprint(on)}, {words})"
     # A shift counts only the lowest six bits of its distance, so each takes other high bits of the hash.
     bits = " | ".join(f"shiftleft(1L, int({fingerprint(on)} >> {58 - 6 * turn}))" for turn in range(BITS_PER_KEY))
     sieve = rows.groupBy(F.expr(f"{word} AS __word")).agg(F.expr(f"bit_or({bits}) AS __bits"))
@@ -107,14 +112,15 @@ def key_filter(rows: DataFrame, on: Sequence[str]) -> Transform:
     """
     integers = [quoted(key) for key, kind in zip(on, _types(rows, on), strict=True) if kind in _INTEGERS]
     bounds = [f"array(zeroifnull(min({key})), zeroifnull(max({key})))" for key in integers]
-    ranges = rows.selectExpr(*bounds).first() if bounds else []
+    count, *ranges = rows.selectExpr("count(*)", *bounds).first()
+    words = min(SIEVE_WORDS, SPARE_WORDS + count // KEYS_PER_WORD)
 
     def narrow(large: DataFrame) -> DataFrame:
         if not _hash_alike(rows, large, on):
             return large
         for key, (least, greatest) in zip(integers, ranges, strict=True):
             large = large.filter(f"{key} BETWEEN {least} AND {greatest}")
-        return _sift(large, rows, on, "left_semi")
+        return _sift(large, rows, on, "left_semi", words) if count <= MAX_SIEVED_KEYS else large
 
     return narrow
 
@@ -124,5 +130,5 @@ def without_keys(large: DataFrame, keys: DataFrame) -> DataFrame:
     on = keys.columns
     if is_small(keys) or not _hash_alike(large, keys, on):
         return large.join(keys, on, "left_anti")
-    strangers, candidates = (_sift(large, keys, on, how) for how in ("left_anti", "left_semi"))
+    strangers, candidates = (_sift(large, keys, on, how, SIEVE_WORDS) for how in ("left_anti", "left_semi"))
     return strangers.unionByName(candidates.join(keys, on, "left_anti"))

@@ -44,7 +44,7 @@ class StagedJoin:
         """Resolve whatever can be resolved now and return the target."""
         self.target.ensure(self.declared)
         joined = materialize(self.join(self.stage.read()))
-        self.target.merge(joined, self.merge)
+        self.target.merge(joined, self.merge, like=joined)
         self.stage.discard(joined.filter(self._is_resolved()))
         return self.target
 

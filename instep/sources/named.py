@@ -89,9 +89,18 @@ class NamedTable:
         return False
 
     def merge(
-        self, source: DataFrame, spec: Merge, *batches: Batch, within: str = "true", at: datetime | None = None
+        self,
+        source: DataFrame,
+        spec: Merge,
+        *batches: Batch,
+        within: str = "true",
+        at: datetime | None = None,
+        like: DataFrame | None = None,
     ) -> Self:
-        """Merge a source into the rows ``t`` that satisfy ``within``, after adding any new columns."""
+        """Merge a source into the rows ``t`` that satisfy ``within``, after adding any new columns.
+
+        The arguments are those of ``KeyedTable.merge``, but a table format has no use for ``batches`` and ``like``.
+        """
         if at is not None:
             raise ConfigurationError(f"{self.path} dates its own commits")
         # A batch belongs to its stream's own session, and both sides of a merge must share one.

@@ -15,7 +15,7 @@ from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSI
 from instep.functions.columns import columns, none_null, quoted, require_keys
 from instep.functions.times import moment, utc_now
 from instep.operators.diff import snapshot_diff
-from instep.operators.frames import Transform, first_per_key, no_rows
+from instep.operators.frames import Transform, estimated_bytes, first_per_key, no_rows
 from instep.operators.joins import as_keys_of, key_filter, without_keys
 from instep.operators.merge import Merge, merge_images
 from instep.operators.numbering import with_unused_numbers
@@ -28,6 +28,9 @@ COMPACT_AT_SHARE = 0.25
 MIN_CHANGE_SETS = 8
 MAX_CHANGE_SETS = 256
 
+# Spark puts input of unknown size at exabytes. An estimate beyond this says nothing about a batch.
+UNKNOWN_BYTES = 1 << 53
+
 # A table may keep its source's commit columns. In its own feed they make way for those of its own commits.
 UPSTREAM_NAMES = {COMMIT_VERSION: "_upstream_version", COMMIT_TIMESTAMP: "_upstream_timestamp"}
 
@@ -89,18 +92,25 @@ class KeyedTable(VersionedTable):
         return self
 
     def merge(
-        self, source: DataFrame, spec: Merge, *batches: Batch, within: str = "true", at: datetime | None = None
+        self,
+        source: DataFrame,
+        spec: Merge,
+        *batches: Batch,
+        within: str = "true",
+        at: datetime | None = None,
+        like: DataFrame | None = None,
     ) -> Self:
         """Merge a source into the table, unless these batches were written before.
 
         Only rows ``t`` that satisfy ``within`` take part. ``at`` dates the commit instead of the clock, but
-        never before the commit that it follows.
+        never before the commit that it follows. ``like`` is the input that the source was made from. If that
+        rivals the table in size, the source is not cached, nor the table narrowed to it.
         """
         state = self._existing()
         if state.identity in spec.assignments(source.columns) and spec.kind != "delete":
             raise ConfigurationError(f"{self.path} numbers its own rows, so {state.identity} cannot be assigned")
         if not state.includes(batches):
-            narrow = state.is_large and spec.equated and not spec.clauses.prune
+            narrow = _worth_narrowing(state, spec, like)
             with storage.cached(source) if narrow else nullcontext():
                 target = self._rows(state, _match_filter(state, source, spec) if narrow else None)
                 images = merge_images(target.alias("t").filter(within), source, spec, state.keys)
@@ -193,7 +203,7 @@ class KeyedTable(VersionedTable):
             newest_first = [f"{COMMIT_VERSION} DESC", f"{_LEAVES_ROW} DESC"]
             last = first_per_key(images, [_stored_name(key) for key in keys], newest_first)
         changed = take(images, keys)
-        if state.is_large and not narrow:
+        if state.dwarfs(sum(state.changes.values())) and not narrow:
             unchanged = without_keys(rows, changed)
         else:
             unchanged = rows.join(changed, keys, "left_anti")
@@ -224,6 +234,13 @@ class KeyedTable(VersionedTable):
             self.compact()
 
 
+def _worth_narrowing(state: State, spec: Merge, like: DataFrame | None) -> bool:
+    if not (state.is_large and spec.equated) or spec.clauses.prune:
+        return False
+    size = UNKNOWN_BYTES if like is None else estimated_bytes(like)
+    return size >= UNKNOWN_BYTES or state.dwarfs(size)
+
+
 def _match_filter(state: State, source: DataFrame, spec: Merge) -> Transform:
     """A step that drops most of the table's rows that no source row matches."""
     offered = as_keys_of(no_rows(source.sparkSession, state.schema), source, spec.equated)

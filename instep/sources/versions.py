@@ -30,6 +30,9 @@ ANY_VERSION = "[0-9]" * 10
 # Below this size, shuffling a table costs less than finding out how to avoid it.
 LARGE_TABLE_BYTES = 64 << 20
 
+# Changes that weigh more than this share of a table, such as a replay, touch too much of it to be worth avoiding.
+MINOR_SHARE = 0.25
+
 
 def folder_name(version: int) -> str:
     """The name of a write's folder. Names sort as their versions do."""
@@ -87,6 +90,10 @@ class State:
         """Whether reading the table touches so many bytes that it pays to narrow it before a join."""
         return sum((self.rows | self.changes).values()) > LARGE_TABLE_BYTES
 
+    def dwarfs(self, size: int) -> bool:
+        """Whether the table is large and so many bytes of changes are only a minor part of it."""
+        return self.is_large and size <= MINOR_SHARE * sum((self.rows | self.changes).values())
+
     def includes(self, batches: Sequence[Batch]) -> bool:
         """Whether any batches are named and all of them have been written."""
         last = {writer: progress["number"] for writer, progress in self.batches.items()}

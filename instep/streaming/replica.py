@@ -108,7 +108,7 @@ class Replica:
             operation, removal = F.col(CHANGE_TYPE), f"s.{OPERATION} = '{DELETE}'"
         spec = Merge.of_changes(self.keys, removal, unique_source=True)
         rows = self._bronze_columns(newest, operation)
-        return self.table.merge(rows, spec, *batches, within=within, at=self.commit_time)
+        return self.table.merge(rows, spec, *batches, within=within, at=self.commit_time, like=changes)
 
     def purge_orphans(self, raw_rows: DataFrame, *batches: Batch, within: str = "true") -> None:
         """Delete the rows ``t``, among those that satisfy ``within``, whose key the raw table no longer has."""

@@ -109,7 +109,7 @@ class SilverStream(FeedJob):
         with cached(newest) if self.enrich or self.cascade else nullcontext():
             rows = self.enrich(newest) if self.enrich else newest
             spec = self.merge if self.enrich else self.merge.for_source_keyed_by(self.keys)
-            self.target.merge(rows, spec, batch, at=self.commit_time)
+            self.target.merge(rows, spec, batch, at=self.commit_time, like=changes)
             if self.cascade and self.cascade.stage.exists():
                 purge = Merge("delete", self.cascade.on, delete_if=self.cascade.delete_if)
                 self.cascade.stage.merge(rows, purge, batch)

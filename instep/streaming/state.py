@@ -55,7 +55,7 @@ class LatestState:
 
         def apply(changes: DataFrame, batch: Batch) -> None:
             newer_wins = Merge("update_insert", self.keys, update_if=_IS_NEWER, unique_source=True)
-            self.table.merge(self._rows(newest_changes(changes, self.keys)), newer_wins, batch)
+            self.table.merge(self._rows(newest_changes(changes, self.keys)), newer_wins, batch, like=changes)
             if then:
                 then(self.table.changes_by(batch), batch)
 

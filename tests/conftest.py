@@ -1,3 +1,4 @@
+import math
 import os
 from unittest.mock import patch
 
@@ -37,6 +38,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 3)
     monkeypatch.setattr(skew, "LANES_PER_PARTITION", 100)
     monkeypatch.setattr(versions, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(versions, "MINOR_SHARE", math.inf)
     with configured(spark, NO_BROADCASTS):
         yield
 

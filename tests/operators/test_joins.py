@@ -84,6 +84,13 @@ def test_a_sieve_of_any_size_loses_no_match(spark, monkeypatch, words, most_stra
     assert strangers <= most_strangers * 100_000
 
 
+def test_too_many_keys_for_a_sieve_narrow_by_their_range_alone(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SIEVED_KEYS", 2)
+    narrowed = key_filter(spark.range(2, 7, 2), ["id"])(spark.range(9))
+    assert "Broadcast" not in plan_of(narrowed)
+    assert rows_of(narrowed) == rows_of(spark.range(2, 7))
+
+
 def test_key_filter_leaves_alone_a_frame_whose_keys_have_another_type(space):
     large = space.frame("id string", ("03",), ("4",))
     assert key_filter(space.frame("id bigint", (3,)), ["id"])(large) is large

@@ -201,8 +201,8 @@ def test_a_parent_that_arrives_during_a_staged_join_costs_no_row(space, schema):
     parents = loaded(f"{schema}.parents", space.frame(ROWS, (7, "early")))
 
     class Interrupted(NamedTable):
-        def merge(self, source, spec):
-            super().merge(source, spec)
+        def merge(self, source, spec, **options):
+            super().merge(source, spec, **options)
             parents.merge(space.frame(ROWS, (8, "late")), Merge("update_insert", ID))
 
     job = StagedJoin(

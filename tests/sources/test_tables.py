@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from instep import Batch, ConcurrentWrite, ConfigurationError, Declaration, Merge, MissingTable, Replica
+from instep.functions.changes import INSERT
 from instep.operators.changes import live_rows
-from instep.sources import storage, tables
-from tests.support import Crash, hour, rows_of
+from instep.sources import storage, tables, versions
+from tests.support import Crash, change, hour, rows_of
 
 ID, ROWS = ["id"], "id int, v string"
 APPLY = Merge.of_changes(ID, "s.v IS NULL")
@@ -59,6 +60,19 @@ def test_a_large_table_is_narrowed_by_a_key_that_the_source_names_and_types_othe
     assert rows_of(merging.call_args.args[0], "id") == rows_of(table.read().filter("v = 'new'"), "id") == [(3,), (40,)]
 
 
+def test_a_large_table_is_narrowed_for_a_small_batch_but_not_for_a_replay(space, monkeypatch):
+    monkeypatch.setattr(versions, "LARGE_TABLE_BYTES", 0)
+    replica = Replica(space.keyed(), ID)
+
+    def narrowed_for(keys, version):
+        feed = space.land(*[change(key, f"{key} in {version}", INSERT, version) for key in range(keys)])
+        with patch.object(tables, "key_filter", wraps=tables.key_filter) as narrowing:
+            assert replica.run(feed, space.checkpoint).read().filter(f"name LIKE '% in {version}'").count() == keys
+        return narrowing.called
+
+    assert [narrowed_for(keys, version) for version, keys in enumerate([20_000, 3, 20_000])] == [False, True, False]
+
+
 def test_a_write_that_dies_before_its_commit_is_seen_by_nobody(space, table):
     with patch.object(storage, "publish", side_effect=Crash), pytest.raises(Crash):
         table.merge(space.frame(ROWS, (3, "c")), APPLY)
