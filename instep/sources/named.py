@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from instep.errors import ConfigurationError, MissingTable
-from instep.functions.columns import columns, literal, quoted, unformatted
+from instep.functions.columns import columns, literal, unformatted
 from instep.operators.frames import has_rows, is_small
 from instep.operators.joins import key_filter
 from instep.operators.merge import Merge, merge_clauses, merged_schema
