@@ -209,7 +209,7 @@ def test_a_parent_that_arrives_during_a_staged_join_costs_no_row(space, schema):
         stage=stage,
         target=Interrupted(space.spark, f"{schema}.t"),
         declared=Declaration(ROWS),
-        join=LookupStep(parents, ["id AS parent", "name"], ["parent"], ID, "inner"),
+        join=LookupStep(parents, ["id AS parent", "name", "NULL AS untyped"], ["parent"], ID, "inner"),
         merge=Merge("update_insert", ID, ["id", "name"]),
         flag=None,
     )
