@@ -128,15 +128,23 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
     """Cluster the nodes of a table with the columns ``node`` and ``token``, linked by shared tokens.
 
     Returns ``node`` and its ``leader``, the least node of its cluster, for every node but the leaders.
-    The holders of a token are linked to its least holder rather than to each other, and the links are
-    then bent into stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    The holders of a token are linked to its least holder rather than to each other.
     """
     passes = Passes()
     holdings = passes.save(holdings.select("node", "token").dropna())
     holders = holdings.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     shared = holders.filter("leader < last")
-    links = lookup(holdings, shared, ["token"], ["node"], "inner").filter("node > leader")
-    links = passes.save(links.select("node", "leader").distinct())
+    return connected_pairs(lookup(holdings, shared, ["token"], ["node"], "inner").select("node", "leader"), passes)
+
+
+def connected_pairs(pairs: DataFrame, passes: Passes | None = None) -> DataFrame:
+    """``connected_groups`` for a table whose two columns are the ends of links.
+
+    The links are bent into stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    """
+    passes = passes or Passes()
+    ends = pairs.toDF("a", "b").filter("a != b")
+    links = passes.save(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS leader").distinct())
     while not _are_stars(links):
         links = passes.save(_large_star(links))
         links = passes.save(_small_star(links))

@@ -57,16 +57,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that must not exist yet."""
     files, location = _locate(spark, path)
     stream = files.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """``write_bytes`` for text."""
+    write_bytes(spark, path, text.encode())
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> bool:
     """Rename a finished folder to its final name. False if that name is taken."""
     files, source = _locate(spark, draft)
