@@ -2,13 +2,18 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.errors import ConfigurationError
 from instep.llm.bpe import ID_BYTES, BytePairCodec, encode_and_decode
+from instep.llm.fingerprints import edit_components
+from instep.llm.jaccard import JaccardJoin, Similarity
 from instep.llm.language import identify_languages, train_language_model
+from instep.llm.licenses import scan_licenses
+from instep.llm.neighbours import PermutationIndex
 from instep.llm.packing import DocumentCutter, cut_documents, pack
+from instep.llm.pii import find_personal_data
 from instep.llm.quality import score_quality, train_quality_model
 from instep.llm.token_counts import UnigramCounter, count_tokens
 
@@ -65,3 +70,49 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).withColumn("held_out", F.expr("crc32(CAST(doc_id AS string)) % 4 <=> 2"))
     model = train_language_model(docs.filter("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the 20 largest inner products with every twentieth of them."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return PermutationIndex.build(vectors).search(vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the documents that are linked by sharing 85% of their four-word shingles."""
+    return JaccardJoin(documents(spark, data_dir), Similarity(width=4, percent=85)).components()
+
+
+def edit_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the documents whose fingerprints share a band and whose texts differ by at most 5% of edits."""
+    return edit_components(documents(spark, data_dir))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's licence notices, and say whether one of them restricts its use."""
+    return scan_licenses(documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "size(licenses) AS n_notices",
+        "array_join(array_sort(array_distinct(licenses.license)), ',') AS license_ids",
+        "array_max(licenses.coverage) AS best_coverage",
+        "array_contains(licenses.terms, 'restricted') AS is_restricted",
+        "array_join(transform(licenses, one -> concat_ws(':', one.license, one.start, one.end)), ',') AS spans",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data. Counts and a digest cover the four kinds that have a fixed form."""
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda one: one.kind.isin(*kinds))
+
+    fixed = ("email", "ip", "card", "phone")
+    return find_personal_data(documents(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in fixed],
+        F.sha2(joined(of_kinds(*fixed)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )

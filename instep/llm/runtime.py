@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.columns import column
 from instep.operators.frames import estimated_bytes
-from instep.sources.storage import scratch_folder, write_bytes
+from instep.sources.storage import materialize, scratch_folder, write_bytes
 
 # Working arrays are some twenty times the text they come from, so a task takes this much text at a time.
 PORTION_BYTES = 2 << 20
@@ -26,6 +26,7 @@ LARGE_PORTION_BYTES = 8 << 20
 # The largest stored table of keys that is sent to every executor to spare the texts a shuffle.
 BROADCAST_BYTES = 8 << 20
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied = WeakSet()
 
 
@@ -93,6 +94,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """``materialize`` rows, and have Spark release at once the shuffles that led to them."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are within ``BROADCAST_BYTES``; a larger one is shuffled."""
     return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_BYTES else stored
