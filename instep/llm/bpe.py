@@ -29,12 +29,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_TYPE, ID_BYTES = "<u4", 4
 
+_ENDS_IN_SPACE, _ASCII_SPACE_FOLLOWS, _LETTER_THEN_MARK, _LINE_OPENS = 1, 2, 4, 8
+
 
 def packed_ids(ids: Sequence[int]) -> bytes:
     """Ids in their stored form."""
     return np.array(ids, ID_TYPE).tobytes()
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Read a rank file, each line of which has a token in base 64 and its rank."""
+    lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 def between_matches(data: np.ndarray) -> np.ndarray:
     """Places in UTF-8 where ``SPLIT_PATTERN`` finds the same matches in the two sides as in the whole.
 
@@ -48,9 +56,6 @@ def between_matches(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-_ENDS_IN_SPACE, _ASCII_SPACE_FOLLOWS, _LETTER_THEN_MARK, _LINE_OPENS = 1, 2, 4, 8
-
-
 @cache
 def _pair_traits() -> np.ndarray:
     """What ``between_matches`` needs to know about any two bytes, as bits."""
@@ -76,9 +81,8 @@ class BytePairCodec:
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
-        """Read a rank file, each line of which has a token in base 64 and its rank."""
-        lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        """The codec of a rank file."""
+        return cls(read_ranks(path), pattern)
 
     def __reduce__(self):
         return type(self), (self._ranks, self._pattern.pattern)

@@ -27,6 +27,10 @@ MAX_LABELLERS = 12
 
 FEATURE_BITS = 12
 _SIGNAL_STEPS = 12
+
+# Shares of fewer words than this say little, so their features count for less and the score stays near the prior.
+_ENOUGH_WORDS = 16
+
 _ROUNDS_OF_EM, _IMAGINED_DOCUMENTS, _LEAST_OBJECTION = 200, 5, 0.1
 _ROUNDS_OF_DESCENT, _MOMENTUM, _WEIGHT_DECAY = 80, 0.9, 1e-5
 
@@ -107,7 +111,8 @@ class _Profile:
         kinds = (self.words.hashes(), scramble(shapes), scramble(~(signal * _SIGNAL_STEPS + step)))
         word, shape, level = ((hashes >> 64 - FEATURE_BITS).astype(np.int16) for hashes in kinds)
         buckets = np.concatenate([word[self.vocabulary.values], shape[self.vocabulary.values], level])
-        return np.concatenate([owners, owners, text]), buckets, np.concatenate([shares, shares, np.ones(len(text))])
+        owners, evidence = np.concatenate([owners, owners, text]), np.minimum(1, self.n_words / _ENOUGH_WORDS)
+        return owners, buckets, np.concatenate([shares, shares, np.ones(len(text))]) * evidence[owners]
 
     def ballots(self, labellers: Sequence[Labeller]) -> np.ndarray:
         """All votes on each text as the digits of one number in base three."""
@@ -204,20 +209,19 @@ def _examples(labellers: Sequence[Labeller], texts: pa.Array) -> pa.Array:
 
 
 def _descend(labels: LabelModel, examples: pa.Table) -> QualityModel:
-    """Logistic regression on soft labels, by gradient descent with momentum."""
+    """Logistic regression on soft labels, by gradient descent with momentum. The bias is the prior's log-odds."""
     weights, bias = np.zeros(1 << FEATURE_BITS), np.log(labels.shares[0] / labels.shares[1:].sum())
     if not len(examples):
         return QualityModel(labels, weights, bias)
     targets = labels.posterior(examples["ballot"].to_numpy())
     rows = Ragged.of_bytes(examples["buckets"].combine_chunks(), "<i2")
     values = Ragged.of_bytes(examples["values"].combine_chunks(), "<f4").values
-    buckets, velocity, bias_velocity = rows.values.astype(np.intp), 0.0, 0.0
+    buckets, velocity = rows.values.astype(np.intp), 0.0
     for _ in range(_ROUNDS_OF_DESCENT):
         errors = (_logistic(bias + rows.sum(weights[buckets] * values)) - targets) / len(targets)
         gradient = np.bincount(buckets, np.repeat(errors, rows.lengths) * values, len(weights))
         velocity = _MOMENTUM * velocity - gradient - _WEIGHT_DECAY * weights
-        bias_velocity = _MOMENTUM * bias_velocity - errors.sum()
-        weights, bias = weights + velocity, bias + bias_velocity
+        weights = weights + velocity
     return QualityModel(labels, weights, bias)
 
 
