@@ -4,17 +4,20 @@ This module gathers what a job is put together from. The plain DataFrame transfo
 ``instep.operators``.
 """
 
-from instep.errors import ConcurrentWrite, ConfigurationError, MissingTable, NotAFeed
+from instep.errors import ConfigurationError, MissingTable, NotAFeed
 from instep.operators.history import Versioning
 from instep.operators.merge import Merge
+from instep.plans.cycle import EntityCycle
 from instep.plans.layers import Layers
 from instep.plans.replication import Replication
+from instep.plans.reprocessing import RuledMart
 from instep.plans.staging import StagedJoin
 from instep.plans.unification import Unification
 from instep.session import build_session
 from instep.sources.catalogs import Catalog, NamedCatalog, RawCatalog, RawTable
 from instep.sources.feeds import NamedSource, Source
 from instep.sources.named import NamedTable
+from instep.sources.plain import PlainTable
 from instep.sources.tables import KeyedTable, Table
 from instep.sources.versions import Batch, Declaration
 from instep.streaming.dimensions import DimensionStream
@@ -28,11 +31,11 @@ __all__ = [
     "Batch",
     "Cascade",
     "Catalog",
-    "ConcurrentWrite",
     "ConfigurationError",
     "Connector",
     "Declaration",
     "DimensionStream",
+    "EntityCycle",
     "ImageStage",
     "ImageStream",
     "JoinedEntity",
@@ -46,10 +49,12 @@ __all__ = [
     "NamedSource",
     "NamedTable",
     "NotAFeed",
+    "PlainTable",
     "RawCatalog",
     "RawTable",
     "Replica",
     "Replication",
+    "RuledMart",
     "SilverStream",
     "Source",
     "SqlStep",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.bookkeeping.books import APRIL, JULY, KEYS, LEDGER_TABLES, RAW_CATALOG, TENANT, Books, tenant_source
-from instep.bookkeeping.bronze.replicas import replicate_schema
+from instep.bookkeeping.bronze.replicas import invoice_replica, replicate_schema
 from instep.bookkeeping.bronze.tenants import PRODUCT, unify_staged
 from instep.functions.changes import SOURCE, is_flagged
 from instep.functions.times import moment, utc_now
@@ -20,7 +20,7 @@ INVOICE = KEYS["invoice"]
 
 # The columns in which a replicated invoice must equal the raw one, most telling first.
 RECONCILED = ("status", "amount", "person_id", "unit_guid", "issued_at", "note", "channel", "updated_at")
-IDS_PER_CHECKSUM = 16
+CHECKSUM_RANGES = 1024
 
 # The catalogs whose reports go into the audit history.
 AUDITED_CATALOGS = ("area_1", "area_2", "area_3")
@@ -51,11 +51,14 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_drift(books.read("invoice_reload").filter(~is_flagged()), books.live("invoice"), INVOICE, RECONCILED)
 
 
-def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheap form of ``reconcile_rows``: for each range of invoice ids, whether replica and raw table agree."""
-    books = Books(spark, data_dir)
+def reconcile_checksums(
+    spark: SparkSession, data_dir: str, out: str | None = None, ranges: int = CHECKSUM_RANGES
+) -> DataFrame:
+    """The cheap form of ``reconcile_rows``: in which ranges of ids the written replica and the raw table agree."""
+    books = Books(spark, data_dir, out)
+    replica = invoice_replica(books).run(books.source("invoice_feed"), books.checkpoint("invoice"))
     raw = books.read("invoice_reload").filter(~is_flagged())
-    return range_checksums(raw, books.live("invoice"), "invoice_id", RECONCILED, IDS_PER_CHECKSUM)
+    return range_checksums(raw, replica.read(), "invoice_id", RECONCILED, ranges)
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +105,7 @@ def late_parent_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Collect the audited catalogs' row-count reports into one history, at the end of each quarter."""
     books = Books(spark, data_dir, out)
-    history = books.table("audit/history")
+    history = books.plain("audit/history")
     for quarter_end in (APRIL, JULY):
         collect_reports(books.read("audit_reports"), AUDITED_CATALOGS, quarter_end, history)
     return history.read()
@@ -115,7 +118,7 @@ def audit_all_catalogs(spark: SparkSession, data_dir: str, out: str | None = Non
     folders = {name: f"{books.out}/{name}" for name in loads}
     in_parallel(spark, lambda name: loads[name](spark, data_dir, folders[name]), loads)
     catalogs, now = {name: Books(spark, data_dir, folder).bronze() for name, folder in folders.items()}, utc_now()
-    history = collect_reports(catalog_reports(catalogs), list(catalogs), now, books.table("audit/catalog_history"))
+    history = collect_reports(catalog_reports(catalogs), list(catalogs), now, books.plain("audit/catalog_history"))
     return history.read().filter(F.col("data") == moment(now)).drop("data")
 
 

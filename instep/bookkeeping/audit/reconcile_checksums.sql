@@ -1,5 +1,7 @@
 WITH compared AS (
-    SELECT floor(invoice_id / 16)::BIGINT * 16 AS range_start, raw.invoice_id AS raw_id, bronze.invoice_id AS bronze_id,
+    SELECT min(invoice_id) OVER () AS least_id, (max(invoice_id) OVER () - least_id) // 1024 + 1 AS width,
+        invoice_id - (invoice_id - least_id) % width AS range_start,
+        raw.invoice_id AS raw_id, bronze.invoice_id AS bronze_id,
         (raw.invoice_id, raw.person_id, raw.unit_guid, raw.status, raw.amount, raw.issued_at, raw.note,
             raw.channel, raw.updated_at)
         IS NOT DISTINCT FROM

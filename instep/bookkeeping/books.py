@@ -1,6 +1,5 @@
 """The raw tables of the bookkeeping system, and the place where a job keeps its own."""
 
-from collections.abc import Iterable, Iterator
 from datetime import datetime
 from functools import cached_property
 
@@ -9,11 +8,13 @@ from pyspark.sql import functions as F
 
 from instep.functions.changes import DELETED_FLAG
 from instep.operators.changes import live_rows
-from instep.plans.backfill import Period, deliveries
+from instep.plans.backfill import Period
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
 from instep.sources.feeds import Source
+from instep.sources.plain import PlainTable
 from instep.sources.storage import scratch_folder
 from instep.sources.tables import KeyedTable, Table
+from instep.streaming.replica import Replica
 
 RAW_CATALOG = "raw"
 LEDGER_SCHEMA = "ledger_dbo"
@@ -106,7 +107,7 @@ class Books:
                 return RawTable(self.source(f"{table}_feed"))
             return None
 
-        return RawCatalog(RAW_CATALOG, self.read("table_listing"), self.read("schema_tags"), locate)
+        return RawCatalog(RAW_CATALOG, lambda _: self.read("table_listing"), self.read("schema_tags"), locate)
 
     def bronze(self) -> Catalog:
         """The catalog of replicas."""
@@ -120,6 +121,10 @@ class Books:
         """A table of the job that is overwritten or appended to."""
         return Table(self.spark, f"{self.out}/{name}")
 
+    def plain(self, name: str) -> PlainTable:
+        """A table of the job that is meant for readers without this library."""
+        return PlainTable(self.spark, f"{self.out}/{name}")
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table of the job and read it back."""
         return self.table(name).overwrite(rows).read()
@@ -132,7 +137,11 @@ class Books:
         """The silver invoice table, which starts as a copy of the hand-corrected one."""
         return self.keyed("silver/invoice").load(self.read("invoice_target"), KEYS["invoice"])
 
-    def backfill(self, table: str, values: Iterable[str], runs: Iterable[Period]) -> Iterator[tuple[Period, Source]]:
-        """Deliver the keys, flags and these values of a source table's feed, period by period."""
-        feed = self.source(f"{table}_feed").select(*KEYS[table], *values, DELETED_FLAG).read()
-        return deliveries(feed, runs, self.table(f"landing/{table}"))
+    def changes(self, table: str, *values: str) -> Source:
+        """The keys, flags and these values of a source table's feed."""
+        return self.source(f"{table}_feed").select(*KEYS[table], *values, DELETED_FLAG)
+
+    def parents(self, job: str, table: str, *values: str, run: Period = Period(1, None, None)) -> KeyedTable:
+        """Bring a job's narrow replica of a parent table up to the end of a run."""
+        replica = Replica(self.keyed(f"silver/{job}_{table}s"), KEYS[table])
+        return replica.run(run.of(self.changes(table, *values)), self.checkpoint(f"{job}_{table}s"))

@@ -9,10 +9,9 @@ from instep.bookkeeping.bronze.tenants import UNIFIED_COLUMNS, merge_vouchers, t
 from instep.functions.changes import CHANGE_TYPE, COMMIT_VERSION, DELETE, INSERT, OPERATION, is_change, is_type
 from instep.sources.catalogs import RawTable
 from instep.sources.versions import Batch
-from instep.streaming.replica import purge_for
+from instep.streaming.replica import PURGE
 
-# The connector's second full load, and the one tenant whose vouchers it replaced.
-RELOAD = f"{RELOADED_AT:%Y_%m_%d}"
+# The one tenant whose vouchers the connector's second full load replaced.
 RELOADED_TENANT = "alder_dbo"
 
 
@@ -30,8 +29,8 @@ def recover_resync(spark: SparkSession, data_dir: str, out: str | None = None) -
     books = Books(spark, data_dir, out)
     replica, checkpoints = invoice_replica(books), books.checkpoint("invoice")
     replica.follow(RawTable(books.source("invoice_feed")), checkpoints)
-    reloaded = RawTable(books.source("invoice_reload"), load=RELOAD)
-    purge_version = replica.follow(reloaded, checkpoints).version_of(purge_for(reloaded))
+    reloaded = RawTable(books.source("invoice_reload").as_inserts(RELOADED_AT))
+    purge_version = replica.follow(reloaded, checkpoints).version_of(PURGE)
 
     outcome = (
         F.when(F.col(COMMIT_VERSION) == purge_version, "purged")
@@ -46,9 +45,11 @@ def recover_resync(spark: SparkSession, data_dir: str, out: str | None = None) -
 def repair_drifted_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replicate invoices, then correct only those that differ from the reload; return the changes that took."""
     books = Books(spark, data_dir, out)
-    replica, once = invoice_replica(books), Batch("repair", 1)
-    replica.run(books.source("invoice_feed"), books.checkpoint("invoice"))
-    corrections = replica.repair(books.read("invoice_reload"), once).changes_by(once)
+    replica, feed, reload = invoice_replica(books), books.source("invoice_feed"), books.source("invoice_reload")
+    replica.run(feed, books.checkpoint("invoice"))
+    # Every new delivery, and every new reload, is repaired once.
+    repair = Batch(f"repair of {feed.digest_of_files()} by {reload.digest_of_files()}", 0)
+    corrections = replica.repair(reload.read(), repair).changes_by(repair)
     return corrections.filter(is_change()).select(*INVOICE_COLUMNS, CHANGE_TYPE)
 
 
@@ -57,5 +58,5 @@ def recover_resync_one_source(spark: SparkSession, data_dir: str, out: str | Non
     books = Books(spark, data_dir, out)
     sources = tenant_feeds(books.source("voucher_feed"), books.tenants())
     merge_vouchers(books, sources)
-    reloaded = RawTable(books.source("voucher_reload").for_tenant(TENANT, RELOADED_TENANT), load=RELOAD)
+    reloaded = RawTable(books.source("voucher_reload").for_tenant(TENANT, RELOADED_TENANT).as_inserts(RELOADED_AT))
     return merge_vouchers(books, sources | {source_name(RELOADED_TENANT): reloaded}).read().select(UNIFIED_COLUMNS)

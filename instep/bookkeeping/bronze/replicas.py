@@ -1,12 +1,13 @@
 """Replicas of single tables, of the ledger's schema and of the whole catalog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.bookkeeping.books import APRIL, INVOICE_COLUMNS, KEYS, LEDGER_SCHEMA, MARCH, MAY, Books, source_name
 from instep.functions.changes import COMMIT_VERSION, OPERATION
-from instep.operators.frames import union_labelled
-from instep.plans.backfill import periods
+from instep.plans.backfill import after_each_run, periods
 from instep.plans.replication import NO_DATA, Replication
 from instep.streaming.replica import LOADED_AT, Replica, ingest_appends
 from instep.streaming.state import IS_DELETED, LatestState
@@ -52,22 +53,20 @@ def replicate_catalog(spark: SparkSession, data_dir: str, out: str | None = None
 def replicate_composite_key(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Backfill the installments, keyed by invoice and number, in two runs; ``run_no`` says which wrote a row."""
     books = Books(spark, data_dir, out)
-    feed, table = books.feed("installment"), books.bronze().table(LEDGER_SCHEMA, "installment")
+    feed, table = books.source("installment_feed"), books.bronze().table(LEDGER_SCHEMA, "installment")
     for run in periods(APRIL):
-        Replica(table, KEYS["installment"], stamps={"run_no": run.number}).apply(run.of(feed), run.batch)
+        replica = Replica(table, KEYS["installment"], stamps={"run_no": run.number})
+        replica.run(run.of(feed), books.checkpoint("installment"))
     return table.read().drop(LOADED_AT)
 
 
 def surrogate_keys_stable(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Backfill the GUID-keyed units in three runs, numbering new ones; return the table after each run."""
     books = Books(spark, data_dir, out)
-    feed, runs = books.feed("unit"), periods(MARCH, MAY)
+    feed, checkpoint = books.source("unit_feed"), books.checkpoint("unit")
     replica = Replica(books.bronze().table(LEDGER_SCHEMA, "unit"), KEYS["unit"], ["parent_guid"], "unit_guid_cloud")
-    for run in runs:
-        replica.apply(run.of(feed), run.batch)
-    # Creating the table is version 0 and each run adds one.
-    states = {run.number: replica.table.read(version=run.number) for run in runs}
-    return union_labelled("run_no", states).drop(OPERATION, LOADED_AT)
+    runs = {run.number: partial(replica.run, run.of(feed), checkpoint) for run in periods(MARCH, MAY)}
+    return after_each_run(replica.table, runs).drop(OPERATION, LOADED_AT)
 
 
 def stream_replicate_unordered(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -75,9 +74,9 @@ def stream_replicate_unordered(spark: SparkSession, data_dir: str, out: str | No
     books = Books(spark, data_dir, out)
     table, values = books.bronze().table(LEDGER_SCHEMA, "invoice_state"), ["person_id", "status", "amount"]
     oldest, middle, latest = periods(MARCH, MAY)
-    for _, landed in books.backfill("invoice", values, [latest, oldest, middle]):
-        checkpoint = books.checkpoint("invoice_state")
-        LatestState(source=landed, checkpoint=checkpoint, table=table, keys=KEYS["invoice"], values=values).run()
+    for run in (latest, oldest, middle):
+        feed, checkpoint = run.of(books.source("invoice_feed")), books.checkpoint("invoice_state")
+        LatestState(source=feed, checkpoint=checkpoint, table=table, keys=KEYS["invoice"], values=values).run()
     return table.read().select("invoice_id", IS_DELETED, COMMIT_VERSION, *values)
 
 

@@ -12,7 +12,7 @@ SELECT l.table_schema, l.table_name,
         WHEN k.key_columns IS NULL THEN 'no_key'
         ELSE 'ready'
     END AS readiness
-FROM table_listing l
-LEFT JOIN schema_tags t ON t.schema_name = l.table_schema AND t.tag_name = 'product'
+FROM (SELECT DISTINCT * FROM table_listing) l
+LEFT JOIN (SELECT DISTINCT * FROM schema_tags) t ON t.schema_name = l.table_schema AND t.tag_name = 'product'
 LEFT JOIN keyed k ON k.database_name = t.tag_value AND k.table_name = l.table_name
 WHERE l.table_name NOT IN ('connector_audit', 'connector_log')

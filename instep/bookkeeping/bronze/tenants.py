@@ -61,11 +61,10 @@ def unify_direct(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def unify_add_source(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Unify vouchers across a change of tenants: the newcomer is backfilled, and the leaver's rows are frozen."""
     books = Books(spark, data_dir, out)
-    tenants = books.tenants()
-    for run, landed in books.backfill("voucher", VOUCHER_COLUMNS, periods(APRIL)):
-        absent = JOINED_IN_APRIL if run.before == APRIL else LEFT_IN_APRIL
-        followed = tenant_feeds(landed, (tenant for tenant in tenants if tenant != absent))
-        table = merge_vouchers(books, followed, run_no=run.number)
+    feed, tenants, (until_april, from_april) = books.source("voucher_feed"), set(books.tenants()), periods(APRIL)
+    merge_vouchers(books, tenant_feeds(until_april.of(feed), tenants - {JOINED_IN_APRIL}), run_no=1)
+    staying = tenant_feeds(from_april.of(feed), tenants - {JOINED_IN_APRIL, LEFT_IN_APRIL})
+    table = merge_vouchers(books, staying | tenant_feeds(feed, tenants & {JOINED_IN_APRIL}), run_no=2)
     return table.read().select(*UNIFIED_KEYS, "person_id", "amount", "run_no")
 
 

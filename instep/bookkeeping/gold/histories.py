@@ -7,7 +7,6 @@ from instep.bookkeeping.books import APRIL, KEYS, LEDGER_SCHEMA, MARCH, MAY, Boo
 from instep.bookkeeping.bronze.timetravel import invoice_snapshot_feed
 from instep.functions.changes import COMMIT_TIMESTAMP, SOURCE, is_removal
 from instep.functions.times import moment
-from instep.operators.changes import newest_changes
 from instep.operators.history import (
     END,
     START,
@@ -113,8 +112,8 @@ def gold_inferred_members(spark: SparkSession, data_dir: str, out: str | None =
     books = Books(spark, data_dir, out)
     dimension = MemberDimension(books.keyed("gold/person_members"), PERSON, surrogate="person_key")
     for run in periods(APRIL):
-        persons = newest_changes(run.of(books.feed("person")).filter(~is_removal()), PERSON)
-        dimension.load(persons.select("person_id", "surname"), run.of(books.feed("invoice")), run.batch)
+        persons, invoices = run.of(books.changes("person", "surname")), run.of(books.changes("invoice", *PERSON))
+        dimension.follow(persons, ["surname"], invoices, books.checkpoint("person_members"))
     return dimension.table.read()
 
 
@@ -122,9 +121,9 @@ def raw_to_gold(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """Backfill persons through all layers in three runs; return the history of the active ones, run by run."""
     books = Books(spark, data_dir, out)
     runs, gold = periods(MARCH, MAY), books.keyed("gold/active_person_history")
-    for run, landed in books.backfill("person", books.source("person_feed").template().columns, runs):
+    for run in runs:
         Layers(
-            raw=RawTable(landed),
+            raw=RawTable(run.of(books.source("person_feed"))),
             bronze=books.bronze().table(LEDGER_SCHEMA, "person"),
             silver=books.keyed("silver/active_person"),
             gold=gold,
@@ -138,4 +137,6 @@ def raw_to_gold(spark: SparkSession, data_dir: str, out: str | None = None) -> D
         """Each run dates its commits with the end of its period, and the last with the present."""
         return sum((F.col(time) > moment(run.since)).cast("int") for run in runs[1:]) + 1
 
-    return gold.read().withColumns({"start_run": run_at(START), "end_run": run_at(END)}).drop(START, END)
+    by_run = gold.read().withColumns({"start_run": run_at(START), "end_run": run_at(END)}).drop(START, END)
+    # The last run goes on for as long as the job is scheduled, and may close versions that it opened itself.
+    return by_run.filter("start_run IS DISTINCT FROM end_run")

@@ -1,17 +1,20 @@
 """Aggregates for reporting."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from instep.bookkeeping.books import APRIL, KEYS, TENANT, Books
+from instep.bookkeeping.books import APRIL, KEYS, MAY, TENANT, Books
 from instep.bookkeeping.bronze.replicas import invoice_replica
-from instep.functions.changes import COMMIT_TIMESTAMP, is_removal
+from instep.functions.changes import COMMIT_TIMESTAMP, COMMIT_VERSION, is_removal
 from instep.functions.columns import total
 from instep.functions.text import UNKNOWN, code_or_unknown, folded
 from instep.functions.times import month_of, whole_seconds_between
 from instep.operators.joins import lookup
 from instep.operators.trends import daily_balances, milestones, net_moves, state_moves
-from instep.plans.backfill import periods
+from instep.plans.backfill import Period, after_each_run, periods
+from instep.plans.reprocessing import RuledMart
 from instep.streaming.aggregates import maintain_totals, refresh_groups
 from instep.streaming.state import LatestState
 
@@ -21,6 +24,10 @@ TOP_PERSONS = 10
 # The statuses that mark a stage in an invoice's life, by the column that dates it.
 MILESTONES = {"opened_at": "open", "disputed_at": "disputed", "paid_at": "paid", "voided_at": "void"}
 
+# What counted as an open invoice at first, and the correction that was made at the start of May.
+FIRST_OPEN_RULE = "status = 'open'"
+OPEN_RULE = "lower(trim(status)) = 'open' AND amount > 0"
+
 
 def gold_monthly_mart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Invoices, billed persons and amounts by month, kind of unit and status, with all subtotals."""
@@ -56,14 +63,14 @@ def gold_daily_balance(spark: SparkSession, data_dir: str, out: str | None = Non
 def gold_restatements(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """How each later month changed the number and amount of the invoices of a month that had already closed.
 
-    The feed's first month is left out: it brings the first load, and nothing had been reported before it.
+    The first load is what had been reported before the feed began, so it restates nothing.
     """
     books = Books(spark, data_dir, out)
-    feed, commit_month = books.feed("invoice"), month_of(F.col(COMMIT_TIMESTAMP))
-    issued = feed.withColumn("issue_month", month_of(F.col("issued_at")))
-    moves = net_moves(issued, INVOICE, commit_month, "issue_month", "amount")
-    first_month = feed.agg(month_of(F.min(COMMIT_TIMESTAMP))).scalar()
-    restated = moves.filter("period > issue_month AND (rows != 0 OR total != 0)").filter(F.col("period") > first_month)
+    # As a period, empty text comes before every month.
+    period = F.when(F.col(COMMIT_VERSION) == 0, "").otherwise(month_of(F.col(COMMIT_TIMESTAMP)))
+    issued = books.feed("invoice").withColumn("issue_month", month_of(F.col("issued_at")))
+    moves = net_moves(issued, INVOICE, period, "issue_month", "amount")
+    restated = moves.filter("period > issue_month AND (rows != 0 OR total != 0)")
     return books.write("gold/restatements", restated.toDF("issue_month", "restated_in", "invoices", "total"))
 
 
@@ -148,6 +155,32 @@ def stream_refresh_mart(spark: SparkSession, data_dir: str, out: str | None = No
     replica, mart = invoice_replica(books), books.keyed("gold/unit_billing")
     figures = {"invoices": "count(*)", "persons": "count(DISTINCT person_id)", "largest_amount": "max(amount)"}
     for run in periods(APRIL):
-        invoices = replica.apply(run.of(books.feed("invoice")), run.batch)
+        invoices = replica.run(run.of(books.source("invoice_feed")), books.checkpoint("invoice"))
         refresh_groups(invoices, books.checkpoint("unit_billing"), mart, KEYS["unit"], figures)
     return mart.read()
+
+
+def rebuild_from_bronze(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Total each unit's open invoices, rebuild that from bronze under a corrected rule, and go on loading.
+
+    Returns the totals after each of those three runs.
+    """
+    books = Books(spark, data_dir, out)
+    replica, (until_may, from_may) = invoice_replica(books), periods(MAY)
+    mart = RuledMart(
+        bronze=replica.table,
+        silver=books.keyed("silver/open_invoice"),
+        gold=books.keyed("gold/open_by_unit"),
+        checkpoints=books.checkpoint("open_by_unit"),
+        entity={"unit_guid": f"coalesce(unit_guid, '{UNKNOWN}')", "amount": "amount"},
+        groups=KEYS["unit"],
+        figures={"invoices": "count(*)", "total": "zeroifnull(sum(amount))"},
+    )
+
+    def load(run: Period, rule: str) -> None:
+        replica.run(run.of(books.source("invoice_feed")), books.checkpoint("invoice"))
+        mart.run(rule)
+
+    # A job that is run again keeps the corrected rule.
+    first = partial(load, until_may, mart.rule or FIRST_OPEN_RULE)
+    return after_each_run(mart.gold, {1: first, 2: partial(mart.run, OPEN_RULE), 3: partial(load, from_may, OPEN_RULE)})

@@ -56,10 +56,14 @@ def merge_delete(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return _merged(books, books.feed("person").select("person_id", CHANGE_TYPE, DELETED_FLAG), spec)
 
 
-def change_feed_emit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the newest invoice changes into the table and return the commit that this publishes on its feed."""
+def change_feed_emit(spark: SparkSession, data_dir: str, out: str | None = None, name: str | None = None) -> DataFrame:
+    """Merge the newest invoice changes into the table and return the commit that this publishes on its feed.
+
+    A merge of one ``name`` happens once. By default it is named after the files of the feed.
+    """
     books = Books(spark, data_dir, out)
-    copied, once = ["invoice_id", "person_id", "status", "amount"], Batch("catch_up", 1)
+    copied = ["invoice_id", "person_id", "status", "amount"]
+    once = Batch(name or f"merge of {books.source('invoice_feed').digest_of_files()}", 0)
     spec = Merge.of_changes(INVOICE, "s.gone", assign=copied)
     changes = newest_changes(books.feed("invoice"), INVOICE).withColumn("gone", is_removal())
     table = books.business_invoices().merge(changes, spec, once)

@@ -1,87 +1,148 @@
 """Rows that wait outside silver for a late parent, or are kept out for their quality."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.bookkeeping.books import APRIL, KEYS, Books, tenant_source
 from instep.bookkeeping.silver.streams import stage_operation
-from instep.functions.changes import COMMIT_TIMESTAMP, OPERATION, SOURCE
+from instep.functions.changes import COMMIT_TIMESTAMP, OPERATION, SOURCE, is_removal
 from instep.functions.columns import labels_where
 from instep.functions.text import folded
-from instep.operators.changes import IS_LIVE, committed, known_keys, live_rows, newest_changes
-from instep.operators.frames import Transform, union_labelled
+from instep.operators.changes import IS_LIVE, known_keys
+from instep.operators.frames import union_labelled
 from instep.operators.joins import lookup
-from instep.operators.merge import Merge
+from instep.operators.merge import Merge, copied
 from instep.plans.backfill import Period, periods
+from instep.plans.cycle import EntityCycle
+from instep.plans.parallel import side_by_side
 from instep.plans.staging import StagedJoin, route
 from instep.sources.storage import cached
+from instep.sources.tables import KeyedTable
 from instep.sources.versions import Declaration
+from instep.streaming.enrichment import LookupStep, in_sequence
+from instep.streaming.silver import Cascade, SilverStream
 
-INVOICE, PERSON, INSTALLMENT = KEYS["invoice"], KEYS["person"], KEYS["installment"]
+INVOICE, PERSON, UNIT, INSTALLMENT = KEYS["invoice"], KEYS["person"], KEYS["unit"], KEYS["installment"]
 
 # The states an invoice can be in.
 STATUSES = ("draft", "open", "paid", "void", "disputed")
 EARLIEST_ISSUE = "2000-01-01"
 
 
-def _person_join(books: Books, run: Period, keys: Sequence[str], how: str) -> Transform:
-    """The join of a stage to the persons who exist at the end of a run; ``flag`` says whether it found one."""
-    persons = live_rows(committed(books.feed("person"), before=run.before), PERSON)
-    found = persons.select("person_id", "surname", F.lit(True).alias("flag"))
-    return lambda stage: lookup(stage, found, PERSON, keys, how).fillna({"flag": False})
+def _person_lookup(persons: KeyedTable, keys: list[str], how: str = "left") -> LookupStep:
+    return LookupStep(persons, [*PERSON, "surname", "true AS flag"], PERSON, keys, how)
 
 
-def _resolve_in_runs(books: Books, name: str, feed: DataFrame, keys: dict[str, str], deletes_wait: bool) -> DataFrame:
-    """Stage a feed and resolve it against persons, in two runs. ``keys`` maps key columns to their types."""
-    stage, target, key = books.keyed(f"silver/{name}_pending"), books.keyed(f"silver/{name}"), list(keys)
-    shared = ", ".join(f"{column} {kind}" for column, kind in keys.items()) + ", person_id bigint, amount decimal(18,2)"
-    stage.ensure(Declaration(f"{shared}, run_no int, _operation string", key))
-    into_target = Merge(
-        "delete_update_insert",
-        on=key,
-        assign=[*key, "person_id", "amount", "surname", "run_no"],
-        delete_if="s._operation = 'delete'",
-        update_if="s.flag",
-        insert_if="s.flag AND s._operation != 'delete'",
-    )
+def _flagged(joined: DataFrame) -> DataFrame:
+    return joined.fillna({"flag": False})
+
+
+def _into_target(keys: list[str], assign: Mapping[str, str]) -> Merge:
+    """Deletes need no parent, and all other staged changes do."""
+    gone = f"s.{OPERATION} = 'delete'"
+    conditions = {"delete_if": gone, "update_if": "s.flag", "insert_if": f"s.flag AND NOT {gone}"}
+    return Merge("delete_update_insert", keys, assign, unique_source=True, **conditions)
+
 
-    def resolve(run: Period) -> None:
-        this_run = F.lit(run.number).alias("run_no")
-        staged_columns = [*key, "person_id", "amount", this_run, stage_operation().alias(OPERATION)]
-        newest = newest_changes(run.of(feed), key).select(staged_columns)
-        stage.merge(newest, Merge("update_insert", key, unique_source=True), run.batch)
-        to_persons = _person_join(books, run, key, "inner" if deletes_wait else "left")
-        StagedJoin(
+def _both_places(job: StagedJoin) -> DataFrame:
+    return union_labelled("place", {"target": job.target.read(), "stage": job.stage.read().drop(OPERATION)})
+
+
+def _resolve_in_runs(
+    books: Books, name: str, table: str, keys: dict[str, str], derive: Mapping[str, Column], deletes_wait: bool
+) -> DataFrame:
+    """Stage a table's feed and resolve it against persons, in two runs. ``keys`` maps key columns to their types."""
+    key, own = list(keys), copied(*keys, "person_id", "amount")
+    shared = ", ".join(f"{column} {kind}" for column, kind in keys.items()) + ", person_id bigint, amount decimal(18,2)"
+    for run in periods(APRIL):
+        this_run = {"run_no": str(run.number)}
+        staging = SilverStream(
+            source=run.of(books.changes(table, "person_id", "amount")),
+            checkpoint=books.checkpoint(f"{name}_pending"),
+            keys=key,
+            derive={**derive, "label": stage_operation()},
+            target=books.keyed(f"silver/{name}_pending"),
+            declared=Declaration(f"{shared}, run_no int, _operation string", key),
+            merge=Merge("update_insert", key, own | this_run | {OPERATION: "s.label"}),
+        )
+        replicate_persons = partial(books.parents, name, "person", "surname", run=run)
+        stage, persons = side_by_side(books.spark, staging.run, replicate_persons)
+        job = StagedJoin(
             stage=stage,
-            target=target,
+            target=books.keyed(f"silver/{name}"),
             declared=Declaration(f"{shared}, surname string, run_no int", key),
-            join=lambda staged: to_persons(staged).withColumn("run_no", this_run),
-            merge=into_target,
+            join=in_sequence(_person_lookup(persons, key, "inner" if deletes_wait else "left"), _flagged),
+            merge=_into_target(key, own | copied("surname") | this_run),
             flag=None if deletes_wait else "flag",
-        ).run()
-
-    first, second = periods(APRIL)
-    if not stage.has_written(second.batch):
-        resolve(first)
-    resolve(second)
-    return union_labelled("place", {"target": target.read(), "stage": stage.read().drop(OPERATION)})
+        )
+        job.run()
+    return _both_places(job)
 
 
 def enrich_from_stage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Move staged invoices into silver once their person exists; deletes need no person. Returns both tables."""
     books = Books(spark, data_dir, out)
-    feed, keys = books.feed("invoice"), {"invoice_id": "bigint"}
-    return _resolve_in_runs(books, "billed_invoice", feed, keys, deletes_wait=False)
+    return _resolve_in_runs(books, "billed_invoice", "invoice", {"invoice_id": "bigint"}, {}, deletes_wait=False)
 
 
 def enrich_from_stage_unified(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The same for all tenants' vouchers, where even a delete waits until its person exists."""
+    books, keys = Books(spark, data_dir, out), {SOURCE: "string", "voucher_id": "bigint"}
+    return _resolve_in_runs(books, "booked_voucher", "voucher", keys, {SOURCE: tenant_source()}, deletes_wait=True)
+
+
+def _invoice_cycle(books: Books, run: Period) -> EntityCycle:
+    """The load of invoices that depend on their person and are described by their unit, with those parents current."""
+    name, own = "cycled_invoice", copied("invoice_id", "person_id", "unit_guid", "amount")
+    shared = "invoice_id bigint, person_id bigint, unit_guid string, amount decimal(18,2)"
+    stage, target = books.keyed(f"silver/{name}_pending"), books.keyed(f"silver/{name}")
+    persons, units = side_by_side(
+        books.spark,
+        partial(books.parents, name, "person", "surname", run=run),
+        partial(books.parents, name, "unit", "title", run=run),
+    )
+
+    def stream(table: str, *values: str, **settings) -> SilverStream:
+        return SilverStream(
+            source=run.of(books.changes(table, *values)),
+            checkpoint=books.checkpoint(f"{name}_from_{table}"),
+            keys=KEYS[table],
+            derive={"gone": is_removal(), "label": stage_operation()},
+            **settings,
+        )
+
+    staged = Merge("update_insert", INVOICE, own | {OPERATION: "s.label"})
+    pending = Declaration(f"{shared}, _operation string", INVOICE)
+    named = Merge("delete_update", PERSON, ["surname"], delete_if="s.gone", skip_unchanged=True)
+    titled = Merge("update", UNIT, {"unit_title": "s.title"}, update_if="NOT s.gone", skip_unchanged=True)
+    return EntityCycle(
+        staging=stream("invoice", *own, target=stage, declared=pending, merge=staged),
+        dependent=[stream("person", "surname", target=target, merge=named, cascade=Cascade(stage, PERSON, "s.gone"))],
+        descriptive=[stream("unit", "title", target=target, merge=titled)],
+        resolving=StagedJoin(
+            stage=stage,
+            target=target,
+            declared=Declaration(f"{shared}, surname string, unit_title string", INVOICE),
+            join=in_sequence(
+                _person_lookup(persons, INVOICE),
+                LookupStep(units, [*UNIT, "title AS unit_title"], UNIT, INVOICE),
+                _flagged,
+            ),
+            merge=_into_target(INVOICE, own | copied("surname", "unit_title")),
+        ),
+    )
+
+
+def silver_entity_cycle(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stage invoices, apply what became of their persons and units, and resolve the stage. Returns both tables."""
     books = Books(spark, data_dir, out)
-    feed = books.feed("voucher").withColumn(SOURCE, tenant_source())
-    keys = {SOURCE: "string", "voucher_id": "bigint"}
-    return _resolve_in_runs(books, "booked_voucher", feed, keys, deletes_wait=True)
+    for run in periods(APRIL):
+        cycle = _invoice_cycle(books, run)
+        cycle.run()
+    return _both_places(cycle.resolving)
 
 
 def enrich_parent_chain(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

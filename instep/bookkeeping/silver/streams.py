@@ -1,5 +1,6 @@
 """Silver tables and stages that streams keep current."""
 
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,12 @@ from instep.bookkeeping.books import APRIL, KEYS, LEDGER_SCHEMA, TENANT, Books,
 from instep.functions.changes import CHANGE_TYPE, DELETE, DELETED_FLAG, SOURCE, is_removal
 from instep.operators.changes import newest_changes
 from instep.operators.frames import union_labelled
-from instep.operators.joins import lookup
 from instep.operators.merge import Merge, copied
-from instep.plans.backfill import periods
+from instep.plans.backfill import Period, after_each_run, periods
 from instep.plans.configuration import configured_job
+from instep.plans.parallel import side_by_side
 from instep.sources.versions import Declaration
+from instep.streaming.enrichment import LookupStep, in_sequence
 from instep.streaming.entities import JoinedEntity
 from instep.streaming.replica import Replica
 from instep.streaming.silver import LOADED_AT, Cascade, ImageStage, ImageStream, SilverStream
@@ -59,37 +61,46 @@ def silver_stream_satellite(spark: SparkSession, data_dir: str, out: str | None
 
 
 def silver_renamed_entity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep bills under the business's own column names: invoices make the rows, and persons then name them.
+    """Keep bills under the business's own column names, each with its payer's last known name unless it is void.
 
-    A person's change names the bills that they have at that time, except for void ones, which are left as they are.
+    A bill that arrives or changes looks the name up, and a change of name reaches the bills that are already there.
     """
     books = Books(spark, data_dir, out)
-    bills = books.keyed("silver/bill")
-    renamed = {"bill_no": "s.invoice_id", "payer_no": "s.person_id", "state": "lower(trim(s.status))"}
-    SilverStream(
-        source=books.source("invoice_feed").select("invoice_id", "person_id", "status", DELETED_FLAG),
+    payers = SilverStream(
+        source=books.changes("person", "surname"),
+        checkpoint=books.checkpoint("silver_payer"),
+        keys=PERSON,
+        where=~is_removal(),
+        target=books.keyed("silver/payer"),
+        declared=Declaration("person_id bigint, surname string", PERSON),
+        merge=Merge("update_insert", PERSON, ["person_id", "surname"], skip_unchanged=True),
+    ).run()
+    renamed = {"bill_no": "s.invoice_id", "payer_no": "s.person_id", "state": "s.state"}
+    bills = SilverStream(
+        source=books.changes("invoice", "person_id", "status"),
         checkpoint=books.checkpoint("silver_bill"),
         keys=INVOICE,
-        derive={"gone": is_removal()},
-        target=bills,
+        derive={"gone": is_removal(), "state": "lower(trim(status))"},
+        enrich=LookupStep(payers, ["person_id", "surname"], PERSON, INVOICE),
+        target=books.keyed("silver/bill"),
         declared=Declaration("bill_no bigint, payer_no bigint, state string, payer_name string", ["bill_no"]),
         merge=Merge.of_changes(
             {"bill_no": "invoice_id"},
             "s.gone",
-            assign=renamed | {"payer_name": "IF(t.payer_no = s.person_id, t.payer_name, NULL)"},
+            assign=renamed | {"payer_name": "IF(s.state = 'void', NULL, s.surname)"},
             skip_unchanged=True,
         ),
     ).run()
     names = SilverStream(
-        source=books.source("person_feed").select("person_id", "surname", DELETED_FLAG),
+        source=payers.feed(),
         checkpoint=books.checkpoint("silver_bill_payers"),
         keys=PERSON,
-        where=~is_removal(),
         target=bills,
         merge=Merge(
             "update",
-            "t.payer_no = s.person_id AND t.state IS DISTINCT FROM 'void'",
+            {"payer_no": "person_id"},
             {"payer_name": "s.surname"},
+            where="t.state IS DISTINCT FROM 'void'",
             skip_unchanged=True,
         ),
     )
@@ -142,13 +153,15 @@ def silver_stream_joined(spark: SparkSession, data_dir: str, out: str | None = N
     """Keep a table of live invoices that carry their person's name and their unit's title."""
     books = Books(spark, data_dir, out)
     own = ["invoice_id", *JOIN_KEYS, "status", "amount"]
-    persons = books.live("person").select("person_id", "surname", "given_name")
-    units = books.live("unit").select("unit_guid", F.col("title").alias("unit_title"))
-
-    def with_parents(invoices: DataFrame) -> DataFrame:
-        named = lookup(invoices, persons, PERSON, INVOICE)
-        return lookup(named, units, UNIT, INVOICE, like=invoices)
-
+    persons, units = side_by_side(
+        spark,
+        partial(books.parents, "named_invoice", "person", "surname", "given_name"),
+        partial(books.parents, "named_invoice", "unit", "title"),
+    )
+    with_parents = in_sequence(
+        LookupStep(persons, [*PERSON, "surname", "given_name"], PERSON, INVOICE),
+        LookupStep(units, [*UNIT, "title AS unit_title"], UNIT, INVOICE),
+    )
     columns = (
         "invoice_id bigint, person_id bigint, unit_guid string, status string, amount decimal(18,2), "
         "surname string, given_name string, unit_title string"
@@ -206,22 +219,21 @@ def stream_preimage_stage(spark: SparkSession, data_dir: str, out: str | None =
     return _invoice_images(Books(spark, data_dir, out), "invoice_preimages", preimage=stage).preimages.read()
 
 
-def silver_entity_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_entity_multi_source(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Backfill persons with their unit's title and kind from both feeds; return the entity after each of two runs."""
-    books = Books(spark, data_dir)
-    runs, states = periods(APRIL), {}
-    person_runs = books.backfill("person", ["surname", "unit_guid"], runs)
-    unit_runs = books.backfill("unit", ["title", "kind"], runs)
-    for (run, persons), (_, units) in zip(person_runs, unit_runs, strict=True):
-        entity = JoinedEntity(
-            table=books.keyed("silver/person_with_unit"),
+    books = Books(spark, data_dir, out)
+    table = books.keyed("silver/person_with_unit")
+
+    def entity(run: Period) -> JoinedEntity:
+        return JoinedEntity(
+            table=table,
             checkpoints=books.checkpoint("person_with_unit"),
-            children=persons,
+            children=run.of(books.source("person_feed")),
             keys=PERSON,
             values=["surname", "unit_guid"],
-            parents=units,
+            parents=run.of(books.source("unit_feed")),
             on=UNIT,
             parent_values={"unit_title": "title", "unit_kind": "kind"},
         )
-        states[run.number] = entity.run().read()
-    return union_labelled("run_no", states)
+
+    return after_each_run(table, {run.number: entity(run).run for run in periods(APRIL)})

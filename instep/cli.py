@@ -10,10 +10,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from instep.bookkeeping.jobs import all_jobs, keeps_tables
-from instep.functions.changes import COMMIT_VERSION
 from instep.functions.times import utc_now
 from instep.operators.dictionary import CONNECTOR_TABLES
-from instep.operators.trends import commit_log
 from instep.plans.audit_trail import catalog_reports, collect_reports
 from instep.plans.configuration import configured_job
 from instep.plans.parallel import PARALLEL_JOBS
@@ -21,11 +19,10 @@ from instep.plans.replication import FAILED, Replication
 from instep.plans.unification import MODES, STAGED, Unification
 from instep.session import build_session
 from instep.sources.catalogs import Catalog, NamedCatalog, RawCatalog
-from instep.sources.tables import KeyedTable, Table
+from instep.sources.plain import PlainTable
+from instep.sources.tables import KeyedTable
 from instep.streaming.replica import Connector, Replica
 
-logger = logging.getLogger(__name__)
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
@@ -42,7 +39,7 @@ def _connector(given: argparse.Namespace) -> Connector:
 
 
 def _raw(spark: SparkSession, given: argparse.Namespace) -> RawCatalog:
-    listing, tags = spark.read.parquet(given.listing), spark.read.parquet(given.tags)
+    listing, tags = (spark.read.parquet(path) if path else None for path in (given.listing, given.tags))
     if given.raw_catalog:
         return RawCatalog.in_catalog(given.raw_catalog, listing, tags, dict(given.feed_option))
     return RawCatalog.in_folder(given.raw_name, given.raw, listing, tags)
@@ -50,8 +47,9 @@ def _raw(spark: SparkSession, given: argparse.Namespace) -> RawCatalog:
 
 def _bronze(spark: SparkSession, given: argparse.Namespace) -> Catalog:
     if given.bronze_catalog:
-        return NamedCatalog(spark, given.bronze, given.bronze_catalog, given.table_format, dict(given.table_property))
-    return Catalog(spark, given.bronze)
+        named = given.bronze_catalog, given.table_format, dict(given.table_property)
+        return NamedCatalog(spark, given.bronze, *named, report_schema=given.report_schema)
+    return Catalog(spark, given.bronze, report_schema=given.report_schema)
 
 
 def _bronze_settings(spark: SparkSession, given: argparse.Namespace) -> dict:
@@ -66,9 +64,14 @@ def _bronze_settings(spark: SparkSession, given: argparse.Namespace) -> dict:
     }
 
 
+def _history(spark: SparkSession, given: argparse.Namespace) -> PlainTable | None:
+    return given.history and PlainTable(spark, given.history, given.history_table)
+
+
 def _replicate(spark: SparkSession, given: argparse.Namespace) -> int:
     """Replicate the tables of one schema, or of all. Exits with 1 if any table failed."""
-    job = Replication(**_bronze_settings(spark, given), ignore=given.ignore, count_rows=not given.no_counts)
+    settings = {"ignore": given.ignore, "count_rows": not given.no_counts, "history": _history(spark, given)}
+    job = Replication(**_bronze_settings(spark, given), **settings)
     report = job.replicate_schema(given.schema, given.database) if given.schema else job.replicate_catalog()
     report.groupBy("replicated", "problem").count().show(truncate=False)
     return 0 if report.filter(F.col("problem").startswith(FAILED)).isEmpty() else 1
@@ -91,7 +94,7 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> None:
 def _collect(spark: SparkSession, given: argparse.Namespace) -> None:
     """Append the current row-count reports of some catalogs to their history."""
     catalogs = {name: Catalog(spark, root) for name, root in given.catalogs}
-    collect_reports(catalog_reports(catalogs), list(catalogs), given.at or utc_now(), Table(spark, given.history))
+    collect_reports(catalog_reports(catalogs), list(catalogs), given.at or utc_now(), _history(spark, given))
 
 
 def _repair(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -100,24 +103,6 @@ def _repair(spark: SparkSession, given: argparse.Namespace) -> None:
     Replica(table, table.keys, connector=_connector(given)).repair(spark.read.parquet(given.snapshot))
 
 
-def _history(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Show a keyed table's latest commits and how many rows each changed."""
-    commits = commit_log(KeyedTable(spark, given.table).feed().read())
-    commits.orderBy(F.desc(COMMIT_VERSION)).show(given.last, truncate=False)
-
-
-def _restore(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Take back the changes made to a keyed table after one of its versions."""
-    KeyedTable(spark, given.table).restore(given.version)
-
-
-def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Fold a keyed table's changes into its rows, and print the folders that the table then no longer needs."""
-    table = KeyedTable(spark, given.table)
-    logger.info("Wrote version %d, which new readers of the feed can take as their snapshot", table.compact())
-    print(*table.unused_folders(), sep="\n")
-
-
 def _bookkeeping(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run one of the bookkeeping jobs and show the start of its result, or save all of it."""
     job = all_jobs()[given.job]
@@ -151,6 +136,11 @@ def _add_connector_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--synced-column", default=Connector.synced, help="the connector's write time")
 
 
+def _add_history_options(command: argparse.ArgumentParser, required: bool) -> None:
+    command.add_argument("--history", required=required, help="folder of the table that reports are appended to")
+    command.add_argument("--history-table", help="qualified name to register that table under")
+
+
 def _add_bronze_options(command: argparse.ArgumentParser) -> None:
     raw = command.add_mutually_exclusive_group(required=True)
     raw.add_argument("--raw", help="folder of the raw catalog, laid out as SCHEMA/TABLE")
@@ -162,8 +152,9 @@ def _add_bronze_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--table-format", help="format of new tables there (default: the catalog's own)")
     _add_pairs(command, "--table-property", "property of new tables there")
     command.add_argument("--checkpoints", required=True, help="folder for the streams' checkpoints")
-    command.add_argument("--listing", required=True, help="Parquet listing of the raw tables")
-    command.add_argument("--tags", required=True, help="Parquet table of schema tags")
+    command.add_argument("--listing", help="Parquet listing of the raw tables (default: those that are there)")
+    command.add_argument("--tags", help="Parquet table of schema tags")
+    command.add_argument("--report-schema", help="schema of Spark's catalog to register the reports in")
     command.add_argument("--dictionary", required=True, help="Parquet data dictionary")
     command.add_argument("--dictionary-schema", default="dbo", help="schema under which it describes the tables")
     command.add_argument("--jobs", type=int, default=PARALLEL_JOBS, help="streams to run at once")
@@ -185,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     replicate.add_argument("--schema", help="replicate only this schema")
     replicate.add_argument("--database", help="its database in the dictionary (default: its product tag)")
     replicate.add_argument("--ignore", nargs="*", default=CONNECTOR_TABLES, help="tables to leave out")
-    replicate.add_argument("--no-counts", action="store_true", help="do not count rows, which reads whole tables")
+    replicate.add_argument("--no-counts", action="store_true", help="leave the row counts out of the report")
+    _add_history_options(replicate, required=False)
 
     unify = add("unify", _unify)
     _add_bronze_options(unify)
@@ -200,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
 
     collect = add("collect-reports", _collect)
     collect.add_argument("catalogs", nargs="+", type=_pair, metavar="NAME=FOLDER")
-    collect.add_argument("--history", required=True, help="folder of the history table")
+    _add_history_options(collect, required=True)
     collect.add_argument("--at", type=datetime.fromisoformat, help="collection time in UTC (default: now)")
 
     repair = add("repair", _repair)
@@ -208,16 +200,6 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("snapshot", help="Parquet snapshot of the raw table")
     _add_connector_options(repair)
 
-    history = add("history", _history)
-    history.add_argument("table", help="folder of the table")
-    history.add_argument("--last", type=int, default=20, help="how many commits to show")
-
-    restore = add("restore", _restore)
-    restore.add_argument("table", help="folder of the table")
-    restore.add_argument("version", type=int, help="the last version to keep")
-
-    add("compact", _compact).add_argument("table", help="folder of the table")
-
     add("jobs", _list_jobs)
     bookkeeping = add("bookkeeping", _bookkeeping)
     bookkeeping.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="as the jobs command lists it")

@@ -11,7 +11,3 @@ class NotAFeed(ValueError):
 
 class MissingTable(LookupError):
     """A table does not exist and nothing says how to create it."""
-
-
-class ConcurrentWrite(RuntimeError):
-    """Another writer committed to a table while this one was writing."""

@@ -93,7 +93,7 @@ def _products(tags: DataFrame) -> DataFrame:
 
 def listed_tables(listing: DataFrame, tags: DataFrame, ignore: Sequence[str] = CONNECTOR_TABLES) -> DataFrame:
     """The tables worth replicating, each with its schema's ``product``; null for an untagged schema."""
-    return listing.filter(~F.col("table_name").isin(*ignore)).join(_products(tags), "table_schema", "left")
+    return listing.filter(~F.col("table_name").isin(*ignore)).join(_products(tags), "table_schema", "left").distinct()
 
 
 def with_keys(tables: DataFrame, dictionary: DataFrame, dictionary_schema: str) -> DataFrame:
@@ -128,7 +128,8 @@ def run_plan(keyed_tables: DataFrame) -> DataFrame:
 def table_sources(listing: DataFrame, tags: DataFrame, catalog: str) -> DataFrame:
     """For each product and table, the tenant schemas that have a copy of it, numbered by name."""
     copies = Window.partitionBy("product", "table_name")
-    return listing.join(_products(tags), "table_schema").select(
+    tagged = listing.join(_products(tags), "table_schema").distinct()
+    return tagged.select(
         "product",
         "table_name",
         "table_schema",
@@ -140,7 +141,7 @@ def table_sources(listing: DataFrame, tags: DataFrame, catalog: str) -> DataFram
 
 def sources_of(listing: DataFrame, tags: DataFrame, catalog: str, product: str, table: str) -> DataFrame:
     """The ``table_sources`` of one product's table, each once."""
-    copies = listing.filter(F.col("table_name") == table).distinct()
+    copies = listing.filter(F.col("table_name") == table)
     sources = table_sources(copies, tags.filter(F.col("tag_value") == product), catalog)
     return sources.select(SOURCE, "table_schema", "table_name")
 

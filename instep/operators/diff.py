@@ -63,14 +63,16 @@ def drifted_keys(source: DataFrame, replica: DataFrame, keys: Sequence[str], com
     return union_all(hashed).groupBy(columns(keys)).agg(agreement).filter("NOT __in_step").drop("__in_step")
 
 
-def range_checksums(source: DataFrame, replica: DataFrame, key: str, compared: Sequence[str], width: int) -> DataFrame:
-    """Whether a replica is ``in_step`` with its source in each range of ``width`` values of an integer key.
+def range_checksums(source: DataFrame, replica: DataFrame, key: str, compared: Sequence[str], ranges: int) -> DataFrame:
+    """Whether a replica is ``in_step`` with its source in each of at most so many equal ``ranges`` of an integer key.
 
     ``row_drift`` shuffles both tables whole. This shuffles one checksum per range and input partition, and
     tells in which ranges a closer look is worth it.
     """
     row_hash = _row_hash(source, [key, *compared])
-    range_start = f"{quoted(key)} - pmod({quoted(key)}, {width}) AS range_start"
+    keys = source.select(quoted(key)).union(replica.select(quoted(key))).toDF("key")
+    least, greatest = keys.selectExpr("zeroifnull(min(key))", "zeroifnull(max(key))").first()
+    range_start = f"{quoted(key)} - ({quoted(key)} - {least}L) % {(greatest - least) // ranges + 1}L AS range_start"
     sides = {True: source, False: replica}
     hashed = {is_source: rows.selectExpr(range_start, f"{row_hash} AS hash") for is_source, rows in sides.items()}
     return (

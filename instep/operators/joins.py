@@ -9,21 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.columns import column, quoted
+from instep.functions.columns import column, columns, quoted
 from instep.operators.frames import Transform, is_small
 from instep.operators.skew import HotKeys, fingerprint
 
 LANE = "__lane"
 
-# A sieve is at most this many rows of two numbers, under 100 MB as a broadcast, however many keys it holds.
-# With ten million keys about 1% of all other keys slip through, and with fifty million about 40%.
-SIEVE_WORDS = 1 << 21
-BITS_PER_KEY = 4
-
-# Where the keys are counted, fewer get a smaller sieve, and more than the largest can tell apart get none.
-KEYS_PER_WORD = 4
-SPARE_WORDS = 1 << 12
-MAX_SIEVED_KEYS = 50_000_000
+# Up to this many keys, and this many bytes of them, are broadcast to narrow a large table before it is shuffled.
+MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
@@ -60,7 +54,10 @@ def salted(
     exactly, and only that key's parent is copied to each lane.
     """
     # Spark broadcasts small parents, so nothing is shuffled.
-    if is_small(parents) or not _hash_alike(rows, parents, on):
+    if is_small(parents):
+        return rows, parents, list(on)
+    parents = parents.withColumns(as_keys_of(rows, parents, {key: key for key in on}))
+    if not _hash_alike(rows, parents, on):
         return rows, parents, list(on)
     hot = HotKeys.of(rows if like is None else like, on)
     if not hot:
@@ -91,44 +88,23 @@ def lookup(
     return rows.join(parents, on, how).drop(LANE)
 
 
-def _sift(large: DataFrame, rows: DataFrame, on: Sequence[str], how: str, words: int) -> DataFrame:
-    """The part of a large frame that may join to ``rows`` (left_semi), or the part that surely does not (left_anti).
-
-    It is tested, without a shuffle, against a sieve: a Bloom filter kept as a table, in which each key sets a
-    few bits of one word.
-    """
-    word = f"pmod({fingerprint(on)}, {words})"
-    # A shift counts only the lowest six bits of its distance, so each takes other high bits of the hash.
-    bits = " | ".join(f"shiftleft(1L, int({fingerprint(on)} >> {58 - 6 * turn}))" for turn in range(BITS_PER_KEY))
-    sieve = rows.groupBy(F.expr(f"{word} AS __word")).agg(F.expr(f"bit_or({bits}) AS __bits"))
-    return large.join(F.broadcast(sieve), F.expr(f"__word = {word} AND (({bits}) & ~__bits) = 0"), how)
-
-
 def key_filter(rows: DataFrame, on: Sequence[str]) -> Transform:
     """A step that drops, without shuffling it, most of a large frame that cannot join to ``rows``.
 
-    The range of each integer key goes to the Parquet scan, which skips what lies outside it, and the rest is
-    sifted. The join that follows sorts out what slips through. A frame that lacks the keys passes as it is.
+    The range of each integer key goes to the Parquet scan, which skips what lies outside it. If the keys are few
+    enough to broadcast, a semi join drops the other strangers. A frame that lacks the keys passes as it is.
     """
+    keys = rows.select(columns(on)).distinct()
     integers = [quoted(key) for key, kind in zip(on, _types(rows, on), strict=True) if kind in _INTEGERS]
     bounds = [f"array(zeroifnull(min({key})), zeroifnull(max({key})))" for key in integers]
-    count, *ranges = rows.selectExpr("count(*)", *bounds).first()
-    words = min(SIEVE_WORDS, SPARE_WORDS + count // KEYS_PER_WORD)
+    count, size, *ranges = keys.selectExpr("count(*)", "zeroifnull(sum(len(string(struct(*)))))", *bounds).first()
+    are_few = count <= MAX_BROADCAST_KEYS and size <= MAX_BROADCAST_BYTES
 
     def narrow(large: DataFrame) -> DataFrame:
         if not _hash_alike(rows, large, on):
             return large
         for key, (least, greatest) in zip(integers, ranges, strict=True):
             large = large.filter(f"{key} BETWEEN {least} AND {greatest}")
-        return _sift(large, rows, on, "left_semi", words) if count <= MAX_SIEVED_KEYS else large
+        return large.join(F.broadcast(keys), list(on), "left_semi").select(columns(large.columns)) if are_few else large
 
     return narrow
-
-
-def without_keys(large: DataFrame, keys: DataFrame) -> DataFrame:
-    """An anti join that reads the large side twice rather than shuffle more of it than may match."""
-    on = keys.columns
-    if is_small(keys) or not _hash_alike(large, keys, on):
-        return large.join(keys, on, "left_anti")
-    strangers, candidates = (_sift(large, keys, on, how, SIEVE_WORDS) for how in ("left_anti", "left_semi"))
-    return strangers.unionByName(candidates.join(keys, on, "left_anti"))

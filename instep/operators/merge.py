@@ -6,24 +6,26 @@ assigned keep their value on update and are null on insert, while an assigned nu
 values are cast to the target's types, and assigned columns that the target lacks are added to it.
 """
 
-import re
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from instep.errors import ConfigurationError
 from instep.functions.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
-from instep.functions.columns import column, columns, equal, listed, quoted, require_keys
+from instep.functions.columns import Expression, column, columns, equal, listed, quoted, require_keys
+from instep.functions.conditions import as_sql, equalities
 from instep.operators.joins import LANE, as_keys_of, salted
 
+logger = logging.getLogger(__name__)
+
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
-Match = Sequence[str] | Mapping[str, str] | str
+Match = Sequence[str] | Mapping[str, str] | Expression
 
 
 class Clauses(NamedTuple):
@@ -44,18 +46,16 @@ KINDS = {
     "delete": Clauses(delete=True),
 }
 
-_AND, _OR = (re.compile(rf"\b{word}\b", re.IGNORECASE) for word in ("AND", "OR"))
-_EQUALITY = re.compile(r"\s*(?:t\.(\w+)\s*=\s*s\.(\w+)|s\.(\w+)\s*=\s*t\.(\w+))\s*", re.IGNORECASE)
-
 
 @dataclass(frozen=True)
 class Merge:
-    """How a source changes a target. Conditions and values are SQL over the target ``t`` and the source ``s``.
+    """How a source ``s`` changes a target ``t``. Conditions and values are SQL text or Columns over the two.
 
     Attributes:
         kind: One of ``KINDS``.
-        on: The columns that must be equal, as a list or as target column to source column, or any condition.
-            Open a condition with its equalities: then hot keys are spread and a large target is narrowed.
+        on: The columns that must be equal, as a list or as target column to source column, or any condition. Hot keys
+            are spread, and a large target is narrowed, by the equalities of columns that every match needs.
+        where: A further condition that a match must satisfy.
         assign: Target column to value, for updates and inserts alike. A list copies the columns of
             those names, and None copies every source column.
         skip_unchanged: Keeps a matched row, instead of writing it again, if no assignment would alter it.
@@ -64,22 +64,32 @@ class Merge:
 
     kind: str
     on: Match
-    assign: Mapping[str, str] | Sequence[str] | None = None
-    delete_if: str | None = None
-    update_if: str | None = None
-    insert_if: str | None = None
+    assign: Mapping[str, Expression] | Sequence[str] | None = None
+    delete_if: Expression | None = None
+    update_if: Expression | None = None
+    insert_if: Expression | None = None
     skip_unchanged: bool = False
     unique_source: bool = False
+    where: Expression | None = None
 
     def __post_init__(self) -> None:
+        # Everything is kept as text, from which both joins and MERGE statements are built.
+        for name, value in vars(self).items():
+            if isinstance(value, Column):
+                object.__setattr__(self, name, as_sql(value))
+        if isinstance(self.assign, Mapping):
+            object.__setattr__(self, "assign", {name: as_sql(value) for name, value in self.assign.items()})
         if self.kind not in KINDS:
             raise ConfigurationError(f"Unknown merge type {self.kind!r}; choose one of {', '.join(KINDS)}")
         if not self.on:
             raise ConfigurationError("A merge needs key columns or a condition to match on")
+        if not self.equated:
+            logger.warning("%s equates no columns: hot keys stay whole, and all pairs may be compared", self.on)
 
     @classmethod
-    def of_changes(cls, on: Match, removal: str, **settings) -> "Merge":
+    def of_changes(cls, on: Match, removal: Expression, **settings) -> "Merge":
         """The merge that applies changes: one for which ``removal`` holds deletes its row, and others upsert."""
+        removal = as_sql(removal)
         return cls("delete_update_insert", on, delete_if=removal, insert_if=f"({removal}) IS NOT TRUE", **settings)
 
     @property
@@ -89,19 +99,16 @@ class Merge:
 
     @property
     def equated(self) -> dict[str, str]:
-        """Target column to the source column that equals it in every match.
-
-        A condition gives the terms like ``t.a = s.b`` that it opens with, unless there is an OR anywhere in it.
-        """
-        if not isinstance(self.on, str):
-            return dict(self.on) if isinstance(self.on, Mapping) else {name: name for name in self.on}
-        terms = [] if _OR.search(self.on) else takewhile(bool, map(_EQUALITY.fullmatch, _AND.split(self.on)))
-        return {term[1] or term[4]: term[2] or term[3] for term in terms}
+        """Target column to the source column that equals it in every match."""
+        if isinstance(self.on, str):
+            return dict(filter(None, equalities(self.on, "t", "s")))
+        return dict(self.on) if isinstance(self.on, Mapping) else {name: name for name in self.on}
 
     @property
     def only_equates(self) -> bool:
         """Whether ``equated`` is all that a match takes."""
-        return not isinstance(self.on, str) or len(self.equated) == len(_AND.split(self.on))
+        terms = equalities(self.on, "t", "s") if isinstance(self.on, str) else self.equated
+        return not self.where and len(terms) == len(self.equated)
 
     @property
     def carried(self) -> dict[str, str]:
@@ -113,9 +120,9 @@ class Merge:
 
     @property
     def match_condition(self) -> str:
-        """``on`` as a condition."""
+        """``on`` and ``where`` as one condition."""
         terms = (f"{quoted(name, 't')} = {quoted(own, 's')}" for name, own in self.equated.items())
-        return f"({self.on if isinstance(self.on, str) else ' AND '.join(terms)})"
+        return f"({self.on if isinstance(self.on, str) else ' AND '.join(terms)}) AND {_holds(self.where)}"
 
     def for_source_keyed_by(self, keys: Sequence[str]) -> "Merge":
         """This merge for a source with one row per ``keys``, with ``unique_source`` set if that follows."""

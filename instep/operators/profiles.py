@@ -3,11 +3,11 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from instep.functions.changes import COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, POSTIMAGE, commit_day, is_change, is_type
-from instep.functions.columns import column, columns, quoted
+from instep.functions.columns import column, columns, quoted, total
 from instep.functions.times import month_of, whole_seconds_between
 
 # 2^14 buckets give a distinct count a standard error of 0.8%.
@@ -16,6 +16,13 @@ SKETCH_BITS = 14
 # A percentile is off by at most one rank in this many.
 PERCENTILE_ACCURACY = 10_000
 
+# The sketches of all input partitions are merged in this many tasks first, and only their results in one.
+MERGE_LANES = 64
+
+
+def _in_lanes(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("__lane", F.spark_partition_id() % MERGE_LANES).groupBy("__lane")
+
 
 def _distinct_sketch(fingerprint: Column) -> Column:
     return F.hll_sketch_agg(fingerprint, SKETCH_BITS)
@@ -64,8 +71,10 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
     """
     # The sketch's error is at most 3.5 rows in as many as it tracks.
     tracked, most = math.ceil(16 / share), math.ceil(2 / share)
-    summary = rows.filter(column(name).isNotNull()).selectExpr(
-        "count(*) AS total_rows", f"approx_top_k({quoted(name)}, {most}, {tracked}) AS top"
+    sketch = F.expr(f"approx_top_k_accumulate({quoted(name)}, {tracked}) AS sketch")
+    lanes = _in_lanes(rows.filter(column(name).isNotNull())).agg(F.count("*").alias("rows"), sketch)
+    summary = lanes.selectExpr(
+        "sum(rows) AS total_rows", f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS top"
     )
     return (
         summary.select("total_rows", F.inline("top"))
@@ -77,15 +86,20 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column: the table's rows, its null rows, and about how many distinct values it has."""
 
-    def profile(name: str) -> Column:
-        value = column(name)
+    def summary(place: int, value: Column) -> Column:
         # Hashing first covers every type, and empty text, which the sketch would skip.
-        distinct = F.hll_sketch_estimate(_distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value))))
+        sketch = _distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value)))
+        return F.struct(F.count_if(value.isNull()).alias("nulls"), sketch.alias("sketch")).alias(f"column_{place}")
+
+    def profile(place: int, name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("table_rows"),
-            F.count_if(value.isNull()).alias("null_rows"),
-            distinct.alias("distinct_estimate"),
+            total("rows").alias("table_rows"),
+            total(f"column_{place}.nulls").alias("null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"column_{place}.sketch", True)).alias("distinct_estimate"),
         )
 
-    return rows.agg(F.array(*map(profile, rows.columns)).alias("profiles")).select(F.inline("profiles"))
+    summaries = [summary(place, column(name)) for place, name in enumerate(rows.columns)]
+    lanes = _in_lanes(rows).agg(F.count("*").alias("rows"), *summaries)
+    profiles = [profile(place, name) for place, name in enumerate(rows.columns)]
+    return lanes.agg(F.array(profiles).alias("profiles")).select(F.inline("profiles"))

@@ -13,7 +13,6 @@ from instep.functions.changes import (
     FEED_COLUMNS,
     commit_day,
     is_change,
-    type_counts,
 )
 from instep.functions.columns import Expression, column, columns, expression, total
 from instep.functions.times import HOUR, seconds_between
@@ -87,11 +86,6 @@ def milestones(feed: DataFrame, keys: Sequence[str], reached: Mapping[str, Expre
     return feed.filter(is_change()).groupBy(columns(keys)).agg(*firsts)
 
 
-def commit_log(feed: DataFrame) -> DataFrame:
-    """One row for each commit of a feed, with the number of its ``inserts``, ``updates`` and ``deletes``."""
-    return feed.groupBy(COMMIT_VERSION, COMMIT_TIMESTAMP).agg(*type_counts())
-
-
 def daily_changes(feed: DataFrame, keys: Sequence[str], tenant: str) -> DataFrame:
     """Each tenant's distinct ``changes`` per ``commit_date``, with zeros for the quiet days in between."""
     identity = columns(dict.fromkeys([tenant, *keys, COMMIT_VERSION, CHANGE_TYPE]))

@@ -5,14 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from instep.errors import MissingTable
 from instep.functions.times import moment
-from instep.operators.frames import has_rows, union_all
+from instep.operators.frames import union_all
 from instep.operators.joins import lookup
 from instep.sources.catalogs import Catalog
-from instep.sources.tables import Table
-from instep.sources.versions import Declaration
+from instep.sources.plain import PlainTable
 
 # The history's columns, under the names that existing reports and their readers use.
 HISTORY_COLUMNS = (
@@ -33,18 +33,18 @@ def catalog_reports(catalogs: Mapping[str, Catalog]) -> DataFrame:
     return union_all(reports)
 
 
-def collect_reports(reports: DataFrame, catalogs: Sequence[str], at: datetime, history: Table) -> Table:
+def collect_reports(reports: DataFrame, catalogs: Sequence[str], at: datetime, history: PlainTable) -> PlainTable:
     """Append to the history what each report of these catalogs said just before ``at``.
 
-    ``reports`` may hold many writes of a report, told apart by ``written_at``. A collection that is
-    already in the history is not appended again.
+    ``reports`` may hold many writes of a report, told apart by ``written_at``. A catalog that was already collected
+    at that time is not appended again.
     """
-    history.ensure(Declaration(HISTORY_COLUMNS.format(count=reports.schema["qtd_raw"].dataType.simpleString())))
-    if has_rows(history.read().filter((F.col("data") == moment(at)) & F.col("nome_catalog").isin(*catalogs))):
-        return history
-
     written = reports.filter(F.col("catalog_name").isin(*catalogs) & (F.col("written_at") < moment(at)))
+    if history.exists():
+        collected = history.read().filter(F.col("data") == moment(at)).select("nome_catalog").distinct().collect()
+        written = written.filter(~F.col("catalog_name").isin([name for (name,) in collected]))
     last_writes = written.groupBy("catalog_name", "report_name").agg(F.max("written_at").alias("written_at"))
     current = lookup(written, last_writes, last_writes.columns, ["nome_schema", "nome_table"], "left_semi")
     counts = current.selectExpr("nome_schema", "nome_table", "qtd_raw", "qtd_bronze", "catalog_name AS nome_catalog")
-    return history.append(counts.withColumn("data", moment(at)))
+    declared = StructType.fromDDL(HISTORY_COLUMNS.format(count=reports.schema["qtd_raw"].dataType.simpleString()))
+    return history.append(counts.withColumn("data", moment(at)).to(declared))

@@ -1,16 +1,19 @@
-"""Working through a long feed period by period instead of in one huge batch."""
+"""Working through a long feed period by period instead of in one huge batch.
 
-from collections.abc import Iterable, Iterator
+Every period streams the real feed under a checkpoint of its own, and none is ever marked as finished. A job that is
+run again therefore applies whatever has landed since, in whichever period it falls.
+"""
+
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from instep.operators.changes import committed
+from instep.operators.frames import union_labelled
 from instep.sources.feeds import Source
-from instep.sources.tables import Table
-from instep.sources.versions import Batch
+from instep.sources.tables import KeyedTable, Table
 
 
 class Period(NamedTuple):
@@ -20,14 +23,9 @@ class Period(NamedTuple):
     since: datetime | None
     before: datetime | None
 
-    @property
-    def batch(self) -> Batch:
-        """Marks a write of the period, so that a backfill that is run again skips it."""
-        return Batch("period", self.number)
-
-    def of(self, feed: DataFrame) -> DataFrame:
-        """The rows of a feed that fall in the period."""
-        return committed(feed, self.since, self.before)
+    def of(self, feed: Source) -> Source:
+        """The part of a feed that falls in the period."""
+        return feed.committed(self.since, self.before)
 
 
 def periods(*cuts: datetime) -> list[Period]:
@@ -35,11 +33,16 @@ def periods(*cuts: datetime) -> list[Period]:
     return [Period(number, *ends) for number, ends in enumerate(pairwise([None, *sorted(cuts), None]), 1)]
 
 
-def deliveries(feed: DataFrame, schedule: Iterable[Period], landing: Table) -> Iterator[tuple[Period, Source]]:
-    """Land one period of a feed after another, yielding the landed feed for a stream to drain each time.
+def after_each_run(table: KeyedTable, runs: Mapping[int, Callable[[], object]]) -> DataFrame:
+    """Do numbered runs in order, and return the table as it stood after each of them, told apart by ``run_no``.
 
-    Every period is landed once, so after a stop the loop takes up again at the last one that was landed.
+    All states but the last are copied beside the table. A copy is kept until a run up to its own has new input.
     """
-    for position, period in enumerate(schedule):
-        if not landing.has_written(Batch("backfill", position + 1)):
-            yield period, landing.append(period.of(feed), Batch("backfill", position)).as_source()
+    states, untouched = {}, table.version
+    for number, run in runs.items():
+        run()
+        copy = table if number == max(runs) else Table(table.spark, f"{table.path}_after_run_{number}")
+        if copy is not table and (table.version != untouched or not copy.exists()):
+            copy.overwrite(table.read())
+        states[number] = copy.read()
+    return union_labelled("run_no", states)

@@ -6,11 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from instep.functions.changes import is_removal
 from instep.functions.columns import columns, none_null
+from instep.operators.changes import newest_changes
 from instep.operators.frames import union_all
 from instep.operators.merge import Merge, copied
+from instep.sources.feeds import Source
 from instep.sources.tables import KeyedTable
 from instep.sources.versions import Batch, Declaration
+from instep.streaming.drain import drain
 
 IS_INFERRED = "is_inferred"
 WAS_INFERRED = "was_inferred"
@@ -28,6 +32,24 @@ class MemberDimension:
     keys: Sequence[str]
     surrogate: str
 
+    def follow(self, members: Source, values: Sequence[str], facts: Source, checkpoints: str) -> KeyedTable:
+        """``load`` the unread changes of the members' feed, except removals, and then the unread facts."""
+
+        def described(changes: DataFrame) -> DataFrame:
+            return newest_changes(changes.filter(~is_removal()), self.keys).select(columns([*self.keys, *values]))
+
+        def take_members(changes: DataFrame, batch: Batch) -> None:
+            self.load(described(changes), facts.template(), batch)
+
+        def take_facts(rows: DataFrame, *batches: Batch) -> None:
+            self.load(described(members.template()), rows, *batches)
+
+        drain(members.change_stream(), members.checkpoint_in(f"{checkpoints}/members"), take_members)
+        drain(facts.stream().select(columns(self.keys)), facts.checkpoint_in(f"{checkpoints}/facts"), take_facts)
+        if not self.table.exists():
+            take_facts(facts.template())
+        return self.table
+
     def load(self, members: DataFrame, facts: DataFrame, *batches: Batch) -> KeyedTable:
         """Upsert members, which must be unique, and add a row for every other key that facts mention."""
         mentioned = facts.select(columns(self.keys)).filter(none_null(self.keys)).distinct()

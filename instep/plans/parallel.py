@@ -23,3 +23,8 @@ def in_parallel(
     with ThreadPoolExecutor(jobs, initializer=lambda: inherit.pop()()) as pool:
         futures = [pool.submit(work, item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few independent steps at once."""
+    return in_parallel(spark, lambda step: step(), steps, len(steps))

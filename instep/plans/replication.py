@@ -3,19 +3,22 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from instep.functions.changes import COMMIT_VERSION, is_clear
 from instep.operators.dictionary import CONNECTOR_TABLES, SURROGATE_SUFFIX, listed_tables, readiness, with_keys
-from instep.operators.frames import literal_rows, union_all
-from instep.plans.parallel import PARALLEL_JOBS, in_parallel
+from instep.operators.frames import literal_rows
+from instep.plans.parallel import PARALLEL_JOBS, in_parallel, side_by_side
+from instep.plans.tally import Tally
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
-from instep.sources.named import MergeTarget
+from instep.sources.plain import PlainTable
 from instep.sources.storage import safe_name
+from instep.sources.versions import Batch
 from instep.streaming.replica import Connector, Replica
+from instep.streaming.tenants import TenantSplitter
 
 logger = logging.getLogger(__name__)
 
@@ -31,11 +34,13 @@ class _ReportLine(NamedTuple):
     replicated: bool = False
     last_version: int | None = None
     problem: str | None = None
+    changed_keys: int | None = 0
+    recovery: str | None = None
 
 
 _REPORT_COLUMNS = (
     "nome_schema string, nome_table string, qtd_raw bigint, qtd_bronze bigint, "
-    "replicated boolean, last_version bigint, problem string"
+    "replicated boolean, last_version bigint, problem string, changed_keys bigint, recovery string"
 )
 
 
@@ -44,15 +49,16 @@ class Replication:
     """Keeps one bronze table per raw table, each under its own checkpoint, and reports their row counts.
 
     A report has one row per table: ``qtd_raw`` counts raw rows whose flag is clear, ``qtd_bronze`` the
-    replica's rows, ``last_version`` is the last commit if the raw rows were counted from the feed, and
-    ``problem`` says why a table is not ``replicated``. Each table is counted right after it is loaded, before
-    its source has moved on much.
+    replica's rows and ``changed_keys`` the keys with changes since the last report. ``last_version`` is the last
+    commit if the raw rows were counted from the feed. ``recovery`` says what the run had to mend, and ``problem``
+    why a table is not ``replicated``. Each table is counted right after it is loaded, unless it had no new batch.
 
     Attributes:
         dictionary_schema: The schema under which the dictionary describes the tables.
         ignore: Tables that are never replicated.
         jobs: How many tables are loaded at once.
-        count_rows: Counting reads each table whole, so frequent runs may leave it out. Counts are then null.
+        count_rows: Frequent runs may leave the counting out. Counts are then null.
+        history: Gets every report appended, numbered in ``run_no``.
     """
 
     raw: RawCatalog
@@ -64,37 +70,44 @@ class Replication:
     connector: Connector = Connector()
     jobs: int = PARALLEL_JOBS
     count_rows: bool = True
+    history: PlainTable | None = None
 
     def replicate_schema(self, schema: str, database: str | None = None) -> DataFrame:
         """Replicate a schema's tables and overwrite its report. An error in any table is raised.
 
         ``database`` is the schema's name in the dictionary; by default its product tag says so.
         """
-        tables = listed_tables(self.raw.listing, self.raw.tags, self.ignore).filter(F.col("table_schema") == schema)
+        listing = self.raw.listing(schema).filter(F.col("table_schema") == schema)
+        tables = listed_tables(listing, self.raw.tags, self.ignore)
         if database is not None:
             tables = tables.withColumn("product", F.lit(database))
-        return self._report(schema, in_parallel(self.bronze.spark, self._replicate, self._plan(tables), self.jobs))
+        replicate = partial(self._replicate, self._splitter())
+        return self._report(schema, in_parallel(self.bronze.spark, replicate, self._plan(tables), self.jobs))
 
     def replicate_catalog(self) -> DataFrame:
         """Replicate the tables of all schemas and overwrite the catalog's report, which lists any failures."""
+        splitter = self._splitter()
 
         def attempt(table: Row) -> _ReportLine:
             try:
-                return self._replicate(table)
+                return self._replicate(splitter, table)
             except Exception as failure:
                 logger.exception("Replicating %s.%s failed", table.table_schema, table.table_name)
                 return _ReportLine(table.table_schema, table.table_name, problem=f"{FAILED}: {type(failure).__name__}")
 
-        tables = self._plan(listed_tables(self.raw.listing, self.raw.tags, self.ignore))
+        tables = self._plan(listed_tables(self.raw.listing(None), self.raw.tags, self.ignore))
         return self._report(f"catalog_{self.raw.name}", in_parallel(self.bronze.spark, attempt, tables, self.jobs))
 
     def _plan(self, tables: DataFrame) -> list[Row]:
         """The names and keys of the tables to start streams for, all from one query."""
-        keyed = with_keys(tables.distinct(), self.dictionary, self.dictionary_schema)
+        keyed = with_keys(tables, self.dictionary, self.dictionary_schema)
         planned = keyed.withColumn("readiness", readiness()).collect()
         return sorted(planned, key=lambda table: (table.table_schema, table.table_name))
 
-    def _replicate(self, table: Row) -> _ReportLine:
+    def _splitter(self) -> TenantSplitter:
+        return TenantSplitter(f"{self.checkpoints}/job-shared")
+
+    def _replicate(self, splitter: TenantSplitter, table: Row) -> _ReportLine:
         schema, name = table.table_schema, table.table_name
         raw = self.raw.locate(schema, name)
         if problem := _problem(table, raw):
@@ -104,25 +117,23 @@ class Replication:
         surrogate = table.primary[0] + SURROGATE_SUFFIX if needs_surrogate else None
         target = self.bronze.table(schema, name)
         replica = Replica(target, table.primary, table.foreign, surrogate, connector=self.connector)
-        replica.follow(raw, "/".join([self.checkpoints, *map(safe_name, (self.raw.name, schema, name))]))
-        if not self.count_rows:
-            return _ReportLine(schema, name, qtd_raw=None, qtd_bronze=None, replicated=True)
-        return _ReportLine(schema, name, replicated=True, **self._counts(raw, target, table.primary).asDict())
-
-    def _counts(self, raw: RawTable, target: MergeTarget, keys: Sequence[str]) -> Row:
-        """A table's figures for the report, from one query so that its scans run side by side."""
-        parts = [
-            raw.rows(keys).filter(is_clear(self.connector.deleted)).selectExpr("true AS in_raw"),
-            target.read().selectExpr("true AS in_bronze", "bigint(NULL) AS version"),
-        ]
-        # Where the raw rows are at hand, the feed's whole history is not read just for its last version.
-        if raw.source.is_feed and not raw.snapshot:
-            parts.append(raw.source.read().selectExpr(f"{COMMIT_VERSION} AS version"))
-        figures = "count(in_raw) AS qtd_raw", "count(in_bronze) AS qtd_bronze", "max(version) AS last_version"
-        return union_all(parts).selectExpr(*figures).first()
+        checkpoints = "/".join([self.checkpoints, *map(safe_name, (self.raw.name, schema, name))])
+        tally = Tally(self.bronze.spark, f"{checkpoints}/tally", table.primary, self.connector.deleted)
+
+        def handle(images: DataFrame, batch: Batch) -> None:
+            side_by_side(images.sparkSession, partial(replica.apply, images, batch), partial(tally.note, images, batch))
+
+        resumed = replica.catch_up(splitter.own_files(raw), checkpoints, handle)
+        uncounted = dict.fromkeys(["qtd_raw", "qtd_bronze", "changed_keys"])
+        figures = tally.figures(raw, resumed.checkpoint, target) if self.count_rows else uncounted
+        return _ReportLine(schema, name, replicated=True, recovery=resumed.recovery, **figures)
 
     def _report(self, name: str, lines: Sequence[_ReportLine]) -> DataFrame:
-        return self.bronze.write_report(name, literal_rows(self.bronze.spark, lines, _REPORT_COLUMNS))
+        report = self.bronze.write_report(name, literal_rows(self.bronze.spark, lines, _REPORT_COLUMNS).coalesce(1))
+        if self.history:
+            earlier = self.history.read().agg(F.max("run_no")).first()[0] if self.history.exists() else None
+            self.history.append(report.select(F.lit((earlier or 0) + 1).alias("run_no"), "*"))
+        return report
 
 
 def _problem(table: Row, raw: RawTable | None) -> str | None:

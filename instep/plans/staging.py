@@ -1,5 +1,6 @@
 """Holding rows back from silver until they are ready for it."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from instep.functions.columns import column
 from instep.operators.frames import Transform
 from instep.operators.merge import Merge
 from instep.sources.named import MergeTarget
-from instep.sources.storage import cached, materialize
+from instep.sources.storage import Passes, cached
 from instep.sources.tables import Table
 from instep.sources.versions import Declaration
 
@@ -43,9 +44,11 @@ class StagedJoin:
     def run(self) -> MergeTarget:
         """Resolve whatever can be resolved now and return the target."""
         self.target.ensure(self.declared)
-        joined = materialize(self.join(self.stage.read()))
-        self.target.merge(joined, self.merge, like=joined)
-        self.stage.discard(joined.filter(self._is_resolved()))
+        if not self.stage.ensure(None).is_blank():
+            with closing(Passes()) as scratch:
+                joined = scratch.save(self.join(self.stage.read()))
+                self.target.merge(joined, self.merge, like=joined)
+                self.stage.discard(joined.filter(self._is_resolved()))
         return self.target
 
     def _is_resolved(self) -> Column:

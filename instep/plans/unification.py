@@ -1,6 +1,7 @@
 """One bronze table for the same-named tables of many tenant schemas."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -8,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from instep.errors import ConfigurationError
-from instep.functions.changes import DELETED_FLAG, SOURCE, is_clear
-from instep.functions.columns import literal
+from instep.functions.changes import DELETED_FLAG, SOURCE, is_change, is_clear
+from instep.functions.columns import column, literal
 from instep.operators.dictionary import SURROGATE_SUFFIX, sources_of, table_keys
-from instep.operators.frames import literal_rows, union_all, union_labelled
+from instep.operators.frames import literal_rows, union_all
 from instep.plans.parallel import PARALLEL_JOBS, in_parallel
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
 from instep.sources.named import MergeTarget
@@ -20,6 +21,7 @@ from instep.sources.tables import Table
 from instep.sources.versions import Batch
 from instep.streaming.recovery import follow
 from instep.streaming.replica import Connector, Replica
+from instep.streaming.tenants import TenantSplitter
 
 MODES = STAGED, DIRECT = "staged", "direct"
 
@@ -32,7 +34,8 @@ class UnifiedTable:
     """A replica whose key includes ``_source``, so that equal ids of different tenants coexist.
 
     Sources are given by their ``_source`` value. Each has its own checkpoint, so one can be added,
-    dropped or reloaded without disturbing the others.
+    dropped or reloaded without disturbing the others. Each also has its own partition, which is all that its
+    merges and purges read.
     """
 
     replica: Replica
@@ -74,7 +77,7 @@ class UnifiedTable:
         stages = {name: Table(table.spark, f"{stage_folder}/{safe_name(name)}") for name in sources}
 
         def stage_changes(name: str, changes: DataFrame, batch: Batch) -> None:
-            stages[name].append(changes, batch)
+            stages[name].append(changes.filter(is_change()), batch)
 
         def purge(name: str, rows: DataFrame) -> None:
             stages[name].clear()
@@ -98,18 +101,20 @@ class UnifiedTable:
         handle: Callable[[str, DataFrame, Batch], None],
         purge: Callable[[str, DataFrame], None],
     ) -> None:
+        splitter = TenantSplitter(f"{self.checkpoints}/job-shared")
+
         def follow_source(name: str) -> None:
             follow(
-                sources[name],
+                splitter.own_files(sources[name]),
                 self.source_keys,
                 f"{self.checkpoints}/{safe_name(name)}",
                 lambda changes, batch: handle(name, tag_source(changes, name), batch),
                 lambda rows: purge(name, tag_source(rows, name)),
             )
 
-        for name, raw in sources.items():
-            if not self.replica.table.exists():
-                self.replica.prepare(tag_source(raw.source.template(), name))
+        templates = [raw.source.template() for raw in sources.values()]
+        for template in {template.schema.json(): template for template in templates}.values():
+            self.replica.prepare(tag_source(template, ""))
         in_parallel(self.replica.table.spark, follow_source, sources, self.jobs)
 
 
@@ -163,7 +168,7 @@ class Unification:
         checkpoints = "/".join([self.checkpoints, "job-unified", *map(safe_name, (schema, table))])
         unified = UnifiedTable(self._replica(product, table, mode, schema), checkpoints, self.jobs)
 
-        tenants = sorted(sources_of(self.raw.listing, self.raw.tags, self.raw.name, product, table).collect())
+        tenants = sorted(sources_of(self.raw.listing(None), self.raw.tags, self.raw.name, product, table).collect())
         sources = {name: raw for name, tenant, _ in tenants if (raw := self.raw.locate(tenant, table))}
         if mode == STAGED:
             unified.merge_staged(sources, self.bronze.stage_folder(schema, table))
@@ -191,5 +196,18 @@ class Unification:
     def _counts(self, unified: UnifiedTable, tenants: Sequence[Row], sources: Mapping[str, RawTable]) -> DataFrame:
         flag = self.connector.deleted
         listed = literal_rows(self.bronze.spark, tenants, f"{SOURCE} string, table_schema string, table_name string")
-        flags = {name: raw.rows(unified.source_keys).select(F.col(flag).cast("int")) for name, raw in sources.items()}
-        return source_counts(listed, union_labelled(SOURCE, flags), unified.replica.table.read(), flag)
+        flags = [rows.select(SOURCE, F.col(flag).cast("int")) for rows in _raw_rows(sources, unified.source_keys)]
+        return source_counts(listed, union_all(flags), unified.replica.table.read(), flag)
+
+
+def _raw_rows(sources: Mapping[str, RawTable], keys: Sequence[str]) -> Iterator[DataFrame]:
+    """The sources' current rows, tagged. A snapshot that several share is read once for all of them."""
+    sharing = defaultdict(dict)
+    for name, raw in sources.items():
+        if raw.snapshot and raw.snapshot.tenant:
+            sharing[raw.snapshot.path, raw.snapshot.tenant[0]][name] = raw.snapshot
+        else:
+            yield tag_source(raw.rows(keys), name)
+    for (_, tenant), snapshots in sharing.items():
+        names = F.map_from_arrays(F.lit([snapshot.tenant[1] for snapshot in snapshots.values()]), F.lit([*snapshots]))
+        yield next(iter(snapshots.values())).unrestricted().read().withColumn(SOURCE, names[column(tenant)])

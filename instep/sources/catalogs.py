@@ -1,9 +1,11 @@
 """Catalogs: the raw one that a connector fills, and the ones that the jobs write."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark.errors import AnalysisException, IllegalArgumentException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,18 @@ from instep.functions.changes import SOURCE
 from instep.functions.columns import columns, quoted
 from instep.functions.times import moment, utc_now
 from instep.operators.changes import live_rows
+from instep.operators.frames import literal_rows
 from instep.sources import storage
 from instep.sources.feeds import NamedSource, Source
 from instep.sources.named import MergeTarget, NamedTable
+from instep.sources.plain import PlainTable
 from instep.sources.storage import safe_name
-from instep.sources.tables import KeyedTable, Table
+from instep.sources.tables import KeyedTable
+
+logger = logging.getLogger(__name__)
+
+_LISTING = "table_schema string, table_name string"
+_TAGS = "schema_name string, tag_name string, tag_value string"
 
 FIRST_LOAD = "first"
 
@@ -26,8 +35,8 @@ class RawTable:
 
     Attributes:
         source: Its change feed or, where it has none, its current rows.
-        load: Names the connector's last full load. A new name tells the jobs that the table was
-            replaced and that their checkpoints no longer describe it.
+        load: Names the connector's last full load. Jobs notice a replaced feed by themselves; a new name makes them
+            treat the table as replaced in any case.
         snapshot: Its current rows, where they are landed beside the feed. Audits then count these.
     """
 
@@ -47,20 +56,29 @@ class RawCatalog:
     """The connector's catalog.
 
     Attributes:
-        listing: One row per table: table_schema, table_name.
+        listing: Gives the tables there are now, as table_schema and table_name: at least those of one schema, or
+            of all for None.
         tags: One row per schema and tag: schema_name, tag_name, tag_value.
         locate: Finds the data of a schema's table; None if nothing was landed for it.
     """
 
     name: str
-    listing: DataFrame
+    listing: Callable[[str | None], DataFrame]
     tags: DataFrame
     locate: Callable[[str, str], RawTable | None]
 
     @classmethod
-    def in_folder(cls, name: str, root: str, listing: DataFrame, tags: DataFrame) -> "RawCatalog":
-        """A catalog laid out as ``<root>/<schema>/<table>``, where a ``_load`` file may name the load."""
-        spark = listing.sparkSession
+    def in_folder(
+        cls, name: str, root: str, listing: DataFrame | None = None, tags: DataFrame | None = None
+    ) -> "RawCatalog":
+        """A catalog laid out as ``<root>/<schema>/<table>``, where a ``_load`` file may name the load.
+
+        Without a ``listing``, every run takes the tables that it finds.
+        """
+        spark = SparkSession.active()
+
+        def find(schema: str | None) -> list[Sequence[str]]:
+            return [path.split("/")[-2:] for path in storage.folders_matching(spark, f"{root}/{schema or '*'}/[!_.]*")]
 
         def locate(schema: str, table: str) -> RawTable | None:
             path = f"{root}/{schema}/{table}"
@@ -70,35 +88,66 @@ class RawCatalog:
             load = storage.read_text(spark, marker).strip() if storage.exists(spark, marker) else FIRST_LOAD
             return RawTable(Source(spark, path), load)
 
-        return cls(name, listing, tags, locate)
+        return cls._of(spark, name, listing, tags, find, locate)
 
     @classmethod
     def in_catalog(
-        cls, name: str, listing: DataFrame, tags: DataFrame, feed_options: Mapping[str, str]
+        cls,
+        name: str,
+        listing: DataFrame | None = None,
+        tags: DataFrame | None = None,
+        feed_options: Mapping[str, str] | None = None,
+        spark: SparkSession | None = None,
     ) -> "RawCatalog":
         """One of Spark's catalogs, where a table's property ``load`` may name the load.
 
-        ``feed_options`` make a table deliver its changes. Without any, it is taken as it reads.
+        Without a ``listing``, every run takes the tables that it finds. ``feed_options`` make a table deliver its
+        changes. Without any, or if it refuses them, it is taken as it reads.
         """
-        spark = listing.sparkSession
+        spark = spark or SparkSession.active()
+
+        def find(schema: str | None) -> list[Sequence[str]]:
+            schemas = [schema] if schema else [row[0] for row in spark.sql(f"SHOW SCHEMAS IN {quoted(name)}").collect()]
+            shown = {each: spark.sql(f"SHOW TABLES IN {quoted(each.strip('`'), quoted(name))}") for each in schemas}
+            return [(each, row.tableName) for each in shown for row in shown[each].collect() if not row.isTemporary]
 
         def locate(schema: str, table: str) -> RawTable | None:
             path = ".".join(columns([name, schema, table]))
             if not spark.catalog.tableExists(path):
                 return None
+            spark.catalog.refreshTable(path)
             load = dict(spark.sql(f"SHOW TBLPROPERTIES {path}").collect()).get("load", FIRST_LOAD)
-            snapshot = NamedSource(spark, path) if feed_options else None
-            return RawTable(NamedSource(spark, path, options=feed_options), load, snapshot)
+            rows, feed = NamedSource(spark, path), NamedSource(spark, path, options=feed_options or {})
+            return RawTable(feed, load, rows) if feed_options and _delivers_feed(feed) else RawTable(rows, load)
 
-        return cls(name, listing, tags, locate)
+        return cls._of(spark, name, listing, tags, find, locate)
+
+    @classmethod
+    def _of(cls, spark: SparkSession, name: str, listing, tags, find: Callable, locate: Callable) -> "RawCatalog":
+        def listed(schema: str | None) -> DataFrame:
+            return literal_rows(spark, find(schema), _LISTING) if listing is None else listing
+
+        return cls(name, listed, literal_rows(spark, [], _TAGS) if tags is None else tags, locate)
+
+
+def _delivers_feed(source: NamedSource) -> bool:
+    try:
+        return source.is_feed
+    except (AnalysisException, IllegalArgumentException, UnsupportedOperationException) as refusal:
+        logger.warning("%s refuses to deliver its changes: %s", source.path, refusal)
+        return False
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """A folder of written tables, ``<root>/<schema>/<table>``, with their stages and row-count reports."""
+    """A folder of written tables, ``<root>/<schema>/<table>``, with their stages and row-count reports.
+
+    Reports are plain Parquet. With a ``report_schema`` they are also tables of that schema of Spark's catalog.
+    """
 
     spark: SparkSession
     root: str
+    report_schema: str | None = field(default=None, kw_only=True)
 
     def table(self, schema: str, name: str) -> MergeTarget:
         """A schema's table."""
@@ -108,9 +157,10 @@ class Catalog:
         """Where changes wait before they are merged into a table."""
         return f"{self.root}/job-stages/{safe_name(schema)}/{safe_name(name)}"
 
-    def report(self, name: str) -> Table:
+    def report(self, name: str) -> PlainTable:
         """A row-count report."""
-        return Table(self.spark, f"{self.root}/job-reports/{safe_name(name)}")
+        qualified = self.report_schema and quoted(safe_name(name).replace("-", "_"), self.report_schema)
+        return PlainTable(self.spark, f"{self.root}/job-reports/{safe_name(name)}", qualified)
 
     def write_report(self, name: str, counts: DataFrame, at: datetime | None = None) -> DataFrame:
         """Overwrite a report, dated in ``written_at``, and return it."""
@@ -120,7 +170,7 @@ class Catalog:
         """Every report as it stands, with its name in ``report_name``."""
         folder = f"{self.root}/job-reports"
         names = storage.names_matching(self.spark, f"{folder}/*")
-        tables = {name: Table(self.spark, f"{folder}/{name}") for name in names}
+        tables = {name: PlainTable(self.spark, f"{folder}/{name}") for name in names}
         return [table.read().withColumn("report_name", F.lit(name)) for name, table in tables.items() if table.exists()]
 
 

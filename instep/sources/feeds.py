@@ -2,16 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import cached_property
-from typing import Self
+from hashlib import sha256
+from typing import ClassVar, Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from instep.functions.changes import CHANGE_TYPE, COMMIT_VERSION, FEED_COLUMNS
+from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, FEED_COLUMNS, INSERT
 from instep.functions.columns import column, columns
-from instep.operators.changes import require_feed
+from instep.functions.times import moment
+from instep.operators.changes import committed, require_feed
 from instep.operators.frames import no_rows
 from instep.sources import storage
 
@@ -28,7 +32,7 @@ class Source:
         options: Spark reader options. ``maxFilesPerTrigger`` splits a backlog into batches, but takes files
             by age, so use it only where they land in commit order or the job does not depend on order.
         tenant: A column and a value that pick one tenant's rows from input that several share. The
-            column is dropped. Partition such input by it, and each tenant reads only its own files.
+            column is dropped.
     """
 
     spark: SparkSession
@@ -38,11 +42,16 @@ class Source:
     tenant: tuple[str, str] | None = None
     first_version: int | None = None
     selected: Sequence[str] | None = None
+    since: datetime | None = None
+    before: datetime | None = None
+    inserted_at: datetime | None = None
+
+    RESTRICTIONS: ClassVar = ("tenant", "first_version", "selected", "since", "before")
 
     @property
     def is_feed(self) -> bool:
         """Whether the input holds row images. Reading them as a feed checks that no feed column is missing."""
-        return CHANGE_TYPE in self._schema.names
+        return self.inserted_at is not None or CHANGE_TYPE in self._schema.names
 
     def select(self, *names: str) -> Self:
         """The same feed with only these payload columns, since a batch handler cannot prune the scan itself."""
@@ -56,6 +65,37 @@ class Source:
         """The commits from ``version`` on, inclusive."""
         return replace(self, first_version=version)
 
+    def committed(self, since: datetime | None = None, before: datetime | None = None) -> Self:
+        """The commits from ``since``, inclusive, to ``before``, exclusive."""
+        return replace(self, known_schema=self._schema, since=since, before=before)
+
+    def as_inserts(self, at: datetime) -> Self:
+        """A plain table as a feed of one load, read straight from the table's own files."""
+        return replace(self, inserted_at=at)
+
+    def unrestricted(self) -> Self:
+        """All rows and columns of the input."""
+        return replace(self, **dict.fromkeys(self.RESTRICTIONS))
+
+    def checkpoint_in(self, folder: str) -> str:
+        """Where a stream of this input keeps its progress. Each stretch of commits must see every file for itself."""
+        ends = [f"{end:%Y%m%dT%H%M%S%f}" if end else "open" for end in (self.since, self.before)]
+        return "-".join([folder, *ends]) if self.since or self.before else folder
+
+    def opens_with_load(self) -> bool:
+        """Whether the feed tells the whole table: it still has its version 0, or nothing at all."""
+        whole = replace(self, first_version=None, since=None, before=None)
+        return not whole.read().agg(F.min(COMMIT_VERSION)).first()[0]
+
+    def first_file(self) -> str | None:
+        """The path of the input's first file by name, if it has files."""
+        return min(self._files(), default=None)
+
+    def digest_of_files(self) -> str:
+        """Text that changes whenever the input's files do; empty if Spark cannot name any."""
+        files = sorted(self._files())
+        return sha256(repr([storage.stamp_of(self.spark, files[0]), files]).encode()).hexdigest() if files else ""
+
     def read(self) -> DataFrame:
         """All rows there are now."""
         return self._restrict(self._batch())
@@ -70,7 +110,8 @@ class Source:
 
     def change_stream(self) -> DataFrame:
         """``stream``, after checking that the input is a change feed."""
-        require_feed(self._schema.names, self.path)
+        if self.inserted_at is None:
+            require_feed(self._schema.names, self.path)
         return self.stream()
 
     @cached_property
@@ -80,6 +121,9 @@ class Source:
     def _discover_schema(self) -> StructType:
         return self.spark.read.option("mergeSchema", True).options(**self.options).parquet(self.path).schema
 
+    def _files(self) -> list[str]:
+        return list(map(unquote, self._batch().inputFiles()))
+
     def _batch(self) -> DataFrame:
         if not any(storage.names_matching(self.spark, self.path)):
             return no_rows(self.spark, self._schema)
@@ -95,6 +139,10 @@ class Source:
         return reader.options(**self.options).parquet(path)
 
     def _restrict(self, rows: DataFrame) -> DataFrame:
+        if self.inserted_at:
+            load = {CHANGE_TYPE: F.lit(INSERT), COMMIT_VERSION: F.lit(0).cast("long")}
+            rows = rows.withColumns(load | {COMMIT_TIMESTAMP: moment(self.inserted_at)})
+        rows = committed(rows, self.since, self.before)
         if self.first_version is not None:
             rows = rows.filter(F.col(COMMIT_VERSION) >= self.first_version)
         if self.tenant:
@@ -110,7 +158,11 @@ class NamedSource(Source):
     """
 
     def _discover_schema(self) -> StructType:
-        return self._stream().schema
+        return (self._stream() if self.options else self._batch()).schema
+
+    def _files(self) -> list[str]:
+        # A format that keeps its own feed also keeps its own files, and reports by itself that it was replaced.
+        return [] if self.options else super()._files()
 
     def _batch(self) -> DataFrame:
         return self.spark.read.options(**self.options).table(self.path)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from instep.errors import ConfigurationError, MissingTable
-from instep.functions.columns import columns, literal, unformatted
+from instep.functions.columns import columns, literal, quoted, unformatted
+from instep.functions.types import widened_schema
 from instep.operators.frames import has_rows, is_small
 from instep.operators.joins import key_filter
 from instep.operators.merge import Merge, merge_clauses, merged_schema
@@ -60,10 +61,15 @@ class NamedTable:
         return self
 
     def widen(self, schema: StructType) -> Self:
-        """Add the columns of ``schema`` that the table lacks. They are null in the rows so far."""
-        known = {name.lower() for name in self.read().columns}
-        if added := [new for new in schema.toNullable() if new.name.lower() not in known]:
-            self.spark.sql(f"ALTER TABLE {self.path} ADD COLUMNS ({StructType(added).toDDL()})")
+        """Add the columns of ``schema`` that the table lacks, and ask the format to widen types that are too narrow."""
+        own = self.read().schema.toNullable()
+        wider = widened_schema(own, schema)
+        for old, new in zip(own, wider, strict=False):
+            if old.dataType != new.dataType:
+                kind = new.dataType.simpleString()
+                self.spark.sql(f"ALTER TABLE {self.path} ALTER COLUMN {quoted(old.name)} TYPE {kind}")
+        if added := wider[len(own) :]:
+            self.spark.sql(f"ALTER TABLE {self.path} ADD COLUMNS ({added.toDDL()})")
         return self
 
     def beside(self, suffix: str) -> Self:

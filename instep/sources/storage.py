@@ -1,10 +1,13 @@
 """Folders on the cluster's shared file system, and ways to hold intermediate results."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +44,17 @@ def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes stored under a folder."""
+def folders_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the folders that match a glob."""
+    files, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location) or [] if status.isDirectory()]
+
+
+def stamp_of(spark: SparkSession, path: str) -> str | None:
+    """A file's size and time, which change if it is written anew; None if it is gone."""
     files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
+    status = files.getFileStatus(location) if files.exists(location) else None
+    return status and f"{status.getLen()} bytes at {status.getModificationTime()}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -72,12 +82,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def publish(spark: SparkSession, draft: str, path: str) -> bool:
-    """Rename a finished folder to its final name. False if that name is taken."""
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename a finished file or folder to its final name, which must be free."""
     files, source = _locate(spark, draft)
     _, target = _locate(spark, path)
     # Hadoop moves a folder *into* a target that appeared since the check, so look for it there too.
-    return not files.exists(target) and files.rename(source, target) and not exists(spark, f"{path}/{source.getName()}")
+    if files.exists(target) or not files.rename(source, target) or exists(spark, f"{path}/{source.getName()}"):
+        raise FileExistsError(f"{path} was written by someone else")
+
+
+@cache
+def _local_scratch() -> str:
+    """A temporary folder that goes when this process ends."""
+    folder = tempfile.mkdtemp(prefix="instep-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -87,8 +106,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="instep-"))
-        root = context.getCheckpointDir()
+        root = _local_scratch()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
@@ -106,18 +124,23 @@ class Passes:
     """Materializes the successive states of an iteration, keeping only the newest on storage."""
 
     def __init__(self) -> None:
-        self._newest: str | None = None
+        self._newest: tuple[SparkSession, str] | None = None
 
     def save(self, state: DataFrame) -> DataFrame:
         """Write the next state. The one saved before it can no longer be read."""
-        spark = state.sparkSession
-        superseded, self._newest = self._newest, scratch_folder(spark, "pass")
-        saved = _write_and_read(state, self._newest)
-        if superseded:
-            files, location = _locate(spark, superseded)
-            files.delete(location, True)
+        folder = scratch_folder(state.sparkSession, "pass")
+        saved = _write_and_read(state, folder)
+        self.close()
+        self._newest = state.sparkSession, folder
         return saved
 
+    def close(self) -> None:
+        """Remove the newest state too."""
+        if self._newest:
+            files, location = _locate(*self._newest)
+            files.delete(location, True)
+            self._newest = None
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -1,32 +1,35 @@
-"""The two kinds of written table: plain ones, and keyed ones that take merges and publish a feed."""
+"""The two kinds of table that streams write: appended ones, and keyed ones that take merges and publish a feed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from instep.errors import ConfigurationError
-from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, POSTIMAGE
+from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, POSTIMAGE, SOURCE
 from instep.functions.columns import columns, none_null, quoted, require_keys
 from instep.functions.times import moment, utc_now
-from instep.operators.diff import snapshot_diff
-from instep.operators.frames import Transform, estimated_bytes, first_per_key, no_rows
-from instep.operators.joins import as_keys_of, key_filter, without_keys
+from instep.operators.frames import estimated_bytes
+from instep.operators.joins import as_keys_of, key_filter
 from instep.operators.merge import Merge, merge_images
 from instep.operators.numbering import with_unused_numbers
 from instep.sources import storage
 from instep.sources.feeds import Source
-from instep.sources.versions import ANY_VERSION, Batch, Declaration, State, VersionedTable, folder_name
+from instep.sources.versions import ANY_VERSION, Batch, Declaration, State, VersionedTable, folder_name, is_large
 
-# Change sets are folded into the rows once several outweigh this share of them, or there are too many.
-COMPACT_AT_SHARE = 0.25
-MIN_CHANGE_SETS = 8
-MAX_CHANGE_SETS = 256
+PARTITION = "_partition"
+
+# Stretches of this many integer keys take turns among this many partitions, which bounds them for sparse keys too.
+KEYS_PER_STRETCH = 1 << 22
+MAX_KEY_PARTITIONS = 512
+
+# Changes that weigh more than this share of a table, such as a replay, touch too much of it to be worth avoiding.
+MINOR_SHARE = 0.25
 
 # Spark puts input of unknown size at exabytes. An estimate beyond this says nothing about a batch.
 UNKNOWN_BYTES = 1 << 53
@@ -38,7 +41,7 @@ _LEAVES_ROW = f"{CHANGE_TYPE} IN ('{INSERT}', '{POSTIMAGE}')"
 
 
 class Table(VersionedTable):
-    """A table that is replaced or appended to as a whole, such as a report, a log or a mart."""
+    """A table that is replaced or appended to as a whole, such as a stage, a log or a mart."""
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace the table's rows and columns. ``rows`` may read the table."""
@@ -47,9 +50,8 @@ class Table(VersionedTable):
 
     def append(self, rows: DataFrame, *batches: Batch) -> Self:
         """Add rows, and any new columns they have, unless these batches were written before."""
-        state = self._state()
-        if not state.includes(batches):
-            self._add(state, rows, batches)
+        if not self.has_written(*batches):
+            self._add(self.widen(rows.schema)._state() if self.exists() else State(), rows, batches)
         return self
 
     def clear(self) -> None:
@@ -60,23 +62,21 @@ class Table(VersionedTable):
 
     def appended_by(self, batch: Batch) -> DataFrame:
         """The rows that a writer's latest batch added, for the next step of that batch or of its replay."""
-        return self._scan(self._existing().schema, [f"{folder_name(self.version_of(batch))}/rows"])
-
-    def as_source(self) -> Source:
-        """Everything that is ever appended, as input to a stream."""
-        return Source(self.spark, f"{self.path}/{ANY_VERSION}/rows", known_schema=self._existing().schema)
+        return self._scan(self._existing().schema, [f"{folder_name(self.version_of(batch.writer))}/rows-*"])
 
     def _add(self, state: State, rows: DataFrame, batches: Sequence[Batch] = ()) -> None:
-        state, draft = state.widened(rows.schema), self._draft()
-        written = self._write(draft, state, "rows", rows.to(state.schema))
-        self._publish(draft, replace(state, rows=state.rows | written), batches)
+        state, draft = state.extended(rows.schema), self._draft()
+        # All appends since the table was last emptied use one name, so one glob finds them however many they are.
+        name = next(iter(state.rows), f"rows-{state.version + 1}")
+        rows.to(state.schema).write.parquet(f"{draft}/{name}")
+        self._publish(draft, replace(state, rows={name: f"{ANY_VERSION}/{name}"}), batches)
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key, changed by merges.
+    """A partitioned table with one row per key. A merge appends to its feed and rewrites the partitions it changed.
 
-    A merge writes only the images of the rows it changes. Those change sets are at once the table's
-    change feed and its storage: reading applies them to the rows of the last compaction.
+    Unless declared otherwise, the partitions are those of ``_source`` if that is in the key, or else stretches of a
+    leading integer key, so that changes to recent rows leave the older ones alone. Any other table has one partition.
     """
 
     @property
@@ -84,11 +84,27 @@ class KeyedTable(VersionedTable):
         """The columns that identify a row. They are never null."""
         return list(self._existing().keys)
 
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the frame."""
+        state = self._existing()
+        return _own_columns(self._partitions(state, state.rows), state)
+
+    def read_near(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """At least the rows that share ``on`` with ``rows``, from only their partitions if ``on`` has the key."""
+        state = self._existing()
+        stored = self._partitions(state, state.rows)
+        if not is_large(stored):
+            return _own_columns(stored, state)
+        if len(state.rows) > 1 and set(state.keys) <= set(on):
+            wanted = [name for (name,) in rows.select(_partition(state)).distinct().dropna().collect()]
+            stored = stored.filter(F.coalesce(PARTITION, F.lit("")).isin(wanted))
+        return key_filter(rows, on)(_own_columns(stored, state))
+
     def load(self, rows: DataFrame, keys: Sequence[str], at: datetime | None = None) -> Self:
         """Unless the table exists, create it with a copy of these rows as the inserts of version 0."""
         if not self.exists():
             inserts = rows.withColumn(CHANGE_TYPE, F.lit(INSERT))
-            self._commit(self._first_state(Declaration(rows.schema, keys)), inserts, at=at)
+            self._commit(self._first_state(Declaration(rows.schema, keys)), inserts, at=at, like=rows)
         return self
 
     def merge(
@@ -110,11 +126,14 @@ class KeyedTable(VersionedTable):
         if state.identity in spec.assignments(source.columns) and spec.kind != "delete":
             raise ConfigurationError(f"{self.path} numbers its own rows, so {state.identity} cannot be assigned")
         if not state.includes(batches):
-            narrow = _worth_narrowing(state, spec, like)
+            target = self.read()
+            narrow = _worth_narrowing(target, spec, like)
             with storage.cached(source) if narrow else nullcontext():
-                target = self._rows(state, _match_filter(state, source, spec) if narrow else None)
+                if narrow:
+                    offered = as_keys_of(target, source, spec.equated)
+                    target = self.read_near(source.select(*offered.values()).toDF(*offered), list(offered))
                 images = merge_images(target.alias("t").filter(within), source, spec, state.keys)
-                self._commit(state, images, batches, at)
+                self._commit(state, images, batches, at, like)
         return self
 
     def commit(self, images: DataFrame, *batches: Batch, at: datetime | None = None) -> Self:
@@ -124,127 +143,95 @@ class KeyedTable(VersionedTable):
             self._commit(state, images, batches, at)
         return self
 
-    def feed(self, snapshot: int | None = None) -> Source:
-        """The table's change feed.
-
-        With ``snapshot``, a version that ``compact`` returned, the feed opens with that version's rows as
-        inserts. A new reader then does not need the changes before it, which may be many or gone.
-        """
-        changes, schema = f"{ANY_VERSION}/changes", _feed_schema(self._existing())
-        if snapshot is None:
-            return Source(self.spark, f"{self.path}/{changes}", schema)
-        rows = f"{folder_name(snapshot)}/rows"
-        # A reader goes on naming its snapshot after that folder has been removed.
-        removed = snapshot < self.version and not storage.exists(self.spark, f"{self.path}/{folder_name(snapshot)}")
-        if not (removed or storage.exists(self.spark, f"{self.path}/{rows}")):
-            raise ConfigurationError(f"Version {snapshot} of {self.path} is not one that compact returned")
-        return Source(self.spark, f"{self.path}/{{{rows},{changes}}}", schema, first_version=snapshot)
+    def feed(self) -> Source:
+        """The table's change feed."""
+        return Source(self.spark, f"{self.path}/{ANY_VERSION}/changes/{PARTITION}=*", _feed_schema(self._existing()))
 
     def changes_by(self, batch: Batch) -> DataFrame:
         """The images that a writer's latest batch published, for the next step of that batch or of its replay."""
-        return self._scan(_feed_schema(self._existing()), [f"{folder_name(self.version_of(batch))}/changes"])
-
-    def restore(self, version: int, *batches: Batch) -> Self:
-        """Undo the changes published after a version with one new commit, which readers of the feed follow."""
-        state = self._existing()
-        later = self.feed().from_version(version + 1).read()
-        touched = later.select(columns(map(_stored_name, state.keys))).toDF(*state.keys).distinct()
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, list(state.keys), "left_semi")
-
-        earlier = self._rows(self._existing(version), narrow).to(state.schema)
-        return self.commit(snapshot_diff(self._rows(state, narrow), earlier, state.keys), *batches)
-
-    def compact(self) -> int:
-        """Write out the current rows, so that reads no longer apply the change sets so far; return that version."""
-        state = self._existing()
-        self._rewrite(state, self._rows(state))
-        return state.version + 1
+        folder = f"{self.path}/{folder_name(self.version_of(batch.writer))}/changes"
+        return self.spark.read.schema(_stored_schema(self._existing())).parquet(folder).drop(PARTITION)
 
     def discard(self, done: DataFrame) -> None:
         """Drop the rows with the keys of ``done`` by writing out the rest, and tell the feed nothing.
 
         This is for stages, where most rows leave soon after they come and nobody follows the feed.
         """
-        state = self._existing()
-        self._rewrite(state, self._rows(state).join(done.select(columns(state.keys)), list(state.keys), "left_anti"))
-
-    def _rewrite(self, state: State, rows: DataFrame) -> None:
-        draft = self._draft()
-        # Sorted files let the key range of a later merge skip most of their pages.
-        inserts = rows.sortWithinPartitions(*columns(state.keys)).withColumn(CHANGE_TYPE, F.lit(INSERT))
-        written = self._write(draft, state, "rows", _as_stored(inserts, state))
-        self._publish(draft, replace(state, rows=written, changes={}))
+        state, draft = self._existing(), self._draft()
+        gone = done.select(columns(state.keys)).withColumnsRenamed(UPSTREAM_NAMES)
+        rest = self._partitions(state, state.rows).join(gone, gone.columns, "left_anti")
+        self._publish(draft, replace(state, rows=self._write(rest, state, draft, "rows")))
 
     def _first_state(self, declared: Declaration) -> State:
         require_keys(declared.keys)
         state = super()._first_state(declared)
-        names = {name.lower() for name in state.schema.names}
-        missing = [name for name in [*declared.keys, declared.identity] if name and name.lower() not in names]
+        types = {own.name.lower(): own.dataType for own in state.schema}
+        missing = [name for name in [*declared.keys, declared.identity] if name and name.lower() not in types]
         if missing:
             raise ConfigurationError(f"The columns of {self.path} do not include {', '.join(missing)}")
-        if CHANGE_TYPE in names:
-            raise ConfigurationError(f"{CHANGE_TYPE} is reserved for the feed of {self.path}; rename it")
-        return state
-
-    def _rows(self, state: State, narrow: Transform | None = None) -> DataFrame:
-        stored, names, keys = _feed_schema(state), state.schema.names, list(state.keys)
-
-        def take(images: DataFrame, wanted: Sequence[str]) -> DataFrame:
-            own = images.selectExpr(*[f"{quoted(_stored_name(name))} AS {quoted(name)}" for name in wanted])
-            return narrow(own) if narrow else own
-
-        rows = take(self._scan(stored, state.rows), names)
-        if not state.changes:
-            return rows
-        images = last = self._scan(stored, state.changes)
-        if len(state.changes) > 1:
-            newest_first = [f"{COMMIT_VERSION} DESC", f"{_LEAVES_ROW} DESC"]
-            last = first_per_key(images, [_stored_name(key) for key in keys], newest_first)
-        changed = take(images, keys)
-        if state.dwarfs(sum(state.changes.values())) and not narrow:
-            unchanged = without_keys(rows, changed)
+        if reserved := {CHANGE_TYPE, PARTITION} & types.keys():
+            raise ConfigurationError(f"{min(reserved)} is reserved in {self.path}; rename it")
+        if SOURCE in declared.keys:
+            usual = SOURCE
+        elif isinstance(types[declared.keys[0].lower()], IntegralType):
+            usual = f"pmod({quoted(declared.keys[0])} DIV {KEYS_PER_STRETCH}, {MAX_KEY_PARTITIONS})"
         else:
-            unchanged = rows.join(changed, keys, "left_anti")
-        return take(last.filter(_LEAVES_ROW), names).unionByName(unchanged)
+            usual = "0"
+        return replace(state, partition_by=declared.partition_by or usual)
+
+    def _partitions(self, state: State, names: Iterable[str]) -> DataFrame:
+        folders = [state.rows[name] for name in names]
+        return self._scan(_stored_schema(state), folders, basePath=self.path, ignoreInvalidPartitionPaths=True)
+
+    def _write(self, rows: DataFrame, state: State, draft: str, kind: str) -> dict[str, str]:
+        """Write rows into a draft; return their partitions and the folders that those will have."""
+        rows.write.partitionBy(PARTITION).parquet(f"{draft}/{kind}")
+        names = storage.names_matching(self.spark, f"{draft}/{kind}/{PARTITION}=*")
+        return {name: f"{folder_name(state.version + 1)}/{kind}/{name}" for name in names}
 
     def _commit(
-        self, state: State, images: DataFrame, batches: Sequence[Batch] = (), at: datetime | None = None
+        self,
+        state: State,
+        images: DataFrame,
+        batches: Sequence[Batch] = (),
+        at: datetime | None = None,
+        like: DataFrame | None = None,
     ) -> None:
-        state, draft = state.widened(images.drop(CHANGE_TYPE).schema), self._draft()
+        state, draft = state.extended(images.drop(CHANGE_TYPE).schema), self._draft()
         images = images.filter(f"IF({none_null(state.keys)}, true, raise_error('A row has null in its key'))")
-        if not state.rows:
-            images = images.filter(_LEAVES_ROW)
         if state.identity:
             images = with_unused_numbers(images, state.identity, state.keys, above=state.last_identity)
         # Readers of the feed order changes by their time first.
         at = max(at or utc_now(), datetime.fromisoformat(state.last_commit_time))
         state = replace(state, last_commit_time=str(at))
-        written = self._write(draft, state, "changes", _as_stored(images, state))
+        stored = _as_stored(images if state.rows else images.filter(_LEAVES_ROW), state)
+        # Otherwise each task of a large load would leave a file in every partition.
+        gathered = stored.hint("rebalance", PARTITION) if like is not None and is_large(like) else stored
+        touched = written = self._write(gathered, state, draft, "changes")
 
+        if state.identity or state.rows:
+            changes = self.spark.read.schema(_stored_schema(state)).parquet(f"{draft}/changes")
         if state.identity:
-            numbered = self.spark.read.schema(_feed_schema(state)).parquet(f"{draft}/changes")
-            greatest = numbered.selectExpr(f"max({quoted(state.identity)})").first()[0]
+            greatest = changes.selectExpr(f"max({quoted(state.identity)})").first()[0]
             state = replace(state, last_identity=max(state.last_identity, greatest or 0))
-        # The first change set takes nothing away, so it serves as the table's rows as it is.
-        state = replace(state, changes=state.changes | written) if state.rows else replace(state, rows=written)
-        self._publish(draft, state, batches)
-        if _needs_compaction(state):
-            self.compact()
+        # The first images take nothing away, so they serve as the table's rows as they are.
+        if state.rows and touched:
+            keys = list(map(_stored_name, state.keys))
+            unchanged = self._partitions(state, touched.keys() & state.rows).join(changes, keys, "left_anti")
+            written = self._write(changes.filter(_LEAVES_ROW).unionByName(unchanged), state, draft, "rows")
+        untouched = {name: folder for name, folder in state.rows.items() if name not in touched}
+        self._publish(draft, replace(state, rows=untouched | written), batches)
 
 
-def _worth_narrowing(state: State, spec: Merge, like: DataFrame | None) -> bool:
-    if not (state.is_large and spec.equated) or spec.clauses.prune:
+def _worth_narrowing(target: DataFrame, spec: Merge, like: DataFrame | None) -> bool:
+    if not spec.equated or spec.clauses.prune or not is_large(target):
         return False
     size = UNKNOWN_BYTES if like is None else estimated_bytes(like)
-    return size >= UNKNOWN_BYTES or state.dwarfs(size)
+    return size >= UNKNOWN_BYTES or size <= MINOR_SHARE * estimated_bytes(target)
 
 
-def _match_filter(state: State, source: DataFrame, spec: Merge) -> Transform:
-    """A step that drops most of the table's rows that no source row matches."""
-    offered = as_keys_of(no_rows(source.sparkSession, state.schema), source, spec.equated)
-    return key_filter(source.select([key.alias(name) for name, key in offered.items()]), list(offered))
+def _partition(state: State) -> Column:
+    return F.expr(f"string({state.partition_by})")
 
 
 def _stored_name(name: str) -> str:
@@ -256,13 +243,23 @@ def _feed_schema(state: State) -> StructType:
     return own.add(CHANGE_TYPE, "string").add(COMMIT_VERSION, "long").add(COMMIT_TIMESTAMP, "timestamp_ntz")
 
 
+def _stored_schema(state: State) -> StructType:
+    return _feed_schema(state).add(PARTITION, "string")
+
+
 def _as_stored(images: DataFrame, state: State) -> DataFrame:
     """Row images as part of the feed, in the version that follows ``state``."""
     time = moment(datetime.fromisoformat(state.last_commit_time))
     stamps = {COMMIT_VERSION: F.lit(state.version + 1), COMMIT_TIMESTAMP: time}
-    return images.withColumnsRenamed(UPSTREAM_NAMES).withColumns(stamps).to(_feed_schema(state))
+    placed = images.withColumn(PARTITION, _partition(state))
+    return placed.withColumnsRenamed(UPSTREAM_NAMES).withColumns(stamps).to(_stored_schema(state))
+
+
+def _own_columns(stored: DataFrame, state: State) -> DataFrame:
+    """The table's columns. One that names the partitions is read from them, so that a filter on it skips folders."""
 
+    def value(own: StructField) -> str:
+        names_partitions = own.name == state.partition_by and own.dataType == StringType()
+        return f"coalesce({PARTITION}, '')" if names_partitions else quoted(_stored_name(own.name))
 
-def _needs_compaction(state: State) -> bool:
-    heavy = sum(state.changes.values()) > COMPACT_AT_SHARE * sum(state.rows.values())
-    return len(state.changes) >= (MIN_CHANGE_SETS if heavy else MAX_CHANGE_SETS)
+    return stored.selectExpr(*[f"{value(own)} AS {quoted(own.name)}" for own in state.schema])

@@ -1,16 +1,17 @@
-"""Parquet folders that a job can rewrite while it reads them, and write again after a crash.
+"""The sink of the streaming jobs: Parquet folders that a job can rewrite while it reads them, and after a crash.
 
 Spark cannot overwrite a Parquet folder from a plan that reads it. So every write goes to a new numbered
-folder, which one rename makes visible together with a note of the folders that now make up the table::
+folder, which one rename makes visible together with a note of where the current rows lie::
 
-    <table>/0000000007/rows/         plain rows, or
-    <table>/0000000007/changes/      the row images of a merge
+    <table>/0000000007/rows/         the rows, or those of the partitions that were written anew
+    <table>/0000000007/changes/      the row images of a merge, for the next layer
     <table>/0000000007/_state.json
 
 Nothing is changed or deleted afterwards. A table has one writer at a time.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -19,9 +20,10 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from instep.errors import ConcurrentWrite, MissingTable
+from instep.errors import MissingTable
 from instep.functions.times import EPOCH
-from instep.operators.frames import Transform, no_rows
+from instep.functions.types import widened_schema
+from instep.operators.frames import estimated_bytes, no_rows
 from instep.operators.joins import key_filter
 from instep.sources import storage
 
@@ -30,35 +32,48 @@ ANY_VERSION = "[0-9]" * 10
 # Below this size, shuffling a table costs less than finding out how to avoid it.
 LARGE_TABLE_BYTES = 64 << 20
 
-# Changes that weigh more than this share of a table, such as a replay, touch too much of it to be worth avoiding.
-MINOR_SHARE = 0.25
-
 
 def folder_name(version: int) -> str:
     """The name of a write's folder. Names sort as their versions do."""
     return f"{version:010}"
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether a scan reads so many bytes that it pays to narrow it before a join."""
+    return estimated_bytes(rows) > LARGE_TABLE_BYTES
+
+
 class Batch(NamedTuple):
     """A unit of input that must be written once: who numbers such units, and its number."""
 
     writer: str
     number: int
 
+    @classmethod
+    def now(cls, writer: str) -> Self:
+        """A batch that is later than all before it, for a write that may safely be repeated."""
+        return cls(writer, time.time_ns())
+
 
 @dataclass(frozen=True)
 class Declaration:
-    """What a missing table is created with. ``identity`` names a bigint column that numbers new rows."""
+    """What a missing table is created with.
+
+    Attributes:
+        identity: Names a bigint column that numbers new rows.
+        partition_by: SQL over the key that gives each row's partition; see ``KeyedTable``.
+    """
 
     columns: str | StructType
     keys: Sequence[str] = ()
     identity: str | None = None
+    partition_by: str | None = None
 
     @classmethod
-    def numbered(cls, schema: StructType, keys: Sequence[str], identity: str | None) -> Self:
+    def numbered(cls, schema: StructType, keys: Sequence[str], identity: str | None, **settings) -> Self:
         """A table of these columns, after an ``identity`` column if one is named."""
         number = [StructField(identity, LongType())] if identity else []
-        return cls(StructType([*number, *schema]), keys, identity)
+        return cls(StructType([*number, *schema]), keys, identity, **settings)
 
     @property
     def schema(self) -> StructType:
@@ -68,16 +83,16 @@ class Declaration:
 
 @dataclass(frozen=True)
 class State:
-    """A table after one write. ``rows`` and ``changes`` map its folders to their size in bytes."""
+    """A table after its last write. ``rows`` maps each of its partitions to the folder that holds it."""
 
     version: int = -1
     fields: Sequence[dict] = ()
     keys: Sequence[str] = ()
+    partition_by: str | None = None
     identity: str | None = None
     last_identity: int = 0
     last_commit_time: str = str(EPOCH)
-    rows: dict[str, int] = field(default_factory=dict)
-    changes: dict[str, int] = field(default_factory=dict)
+    rows: dict[str, str] = field(default_factory=dict)
     batches: dict[str, dict[str, int]] = field(default_factory=dict)
 
     @property
@@ -85,21 +100,12 @@ class State:
         """The table's columns."""
         return StructType.fromJson({"fields": self.fields})
 
-    @property
-    def is_large(self) -> bool:
-        """Whether reading the table touches so many bytes that it pays to narrow it before a join."""
-        return sum((self.rows | self.changes).values()) > LARGE_TABLE_BYTES
-
-    def dwarfs(self, size: int) -> bool:
-        """Whether the table is large and so many bytes of changes are only a minor part of it."""
-        return self.is_large and size <= MINOR_SHARE * sum((self.rows | self.changes).values())
-
     def includes(self, batches: Sequence[Batch]) -> bool:
         """Whether any batches are named and all of them have been written."""
         last = {writer: progress["number"] for writer, progress in self.batches.items()}
         return bool(batches) and all(writer in last and number <= last[writer] for writer, number in batches)
 
-    def widened(self, schema: StructType) -> "State":
+    def extended(self, schema: StructType) -> "State":
         """The state with those columns of ``schema`` appended that it lacks."""
         known = {name.lower() for name in self.schema.names}
         added = [new.jsonValue() for new in schema.toNullable() if new.name.lower() not in known]
@@ -123,7 +129,7 @@ class VersionedTable:
         return self.version >= 0
 
     def is_blank(self) -> bool:
-        """Whether nothing has been written since the table was created or cleared."""
+        """Whether no folder holds rows of the table."""
         return not self._state().rows
 
     def ensure(self, declared: Declaration | None) -> Self:
@@ -135,81 +141,64 @@ class VersionedTable:
         return self
 
     def widen(self, schema: StructType) -> Self:
-        """Add the columns of ``schema`` that the table lacks. They are null in the rows so far."""
+        """Add the columns of ``schema`` that the table lacks, and widen types that could not hold its values."""
         state = self._existing()
-        if len((wider := state.widened(schema)).fields) > len(state.fields):
-            self._publish(self._draft(), wider)
+        if (wider := widened_schema(state.schema, schema)).simpleString() != state.schema.simpleString():
+            self._publish(self._draft(), replace(state, fields=wider.jsonValue()["fields"]))
         return self
 
     def beside(self, suffix: str) -> Self:
         """The table of the same kind whose path is this one's with a suffix."""
         return type(self)(self.spark, self.path + suffix)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows after the last write, or after an earlier one. Later writes do not affect the frame."""
-        return self._rows(self._existing(version))
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the frame."""
+        state = self._existing()
+        return self._scan(state.schema, state.rows.values())
 
     def read_near(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """At least the table's rows that share ``on`` with ``rows``, as cheap input to a join with them.
 
         The rows with one value of ``on`` are returned together or not at all.
         """
-        state = self._existing()
-        return self._rows(state, key_filter(rows, on) if state.is_large else None)
+        own = self.read()
+        return key_filter(rows, on)(own) if is_large(own) else own
 
     def has_written(self, *batches: Batch) -> bool:
         """Whether any batches are named and all of them have been written."""
         return self._state().includes(batches)
 
-    def version_of(self, batch: Batch) -> int:
-        """The version in which the latest batch of this batch's writer was written."""
-        return self._existing().batches[batch.writer]["version"]
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the current rows do not need: older versions and abandoned drafts.
-
-        The library never deletes them. A retention job may, once every reader has moved past them.
-        """
-        state = self._existing()
-        needed = {folder_name(state.version), *(folder.split("/")[0] for folder in state.rows | state.changes)}
-        names = storage.names_matching(self.spark, f"{self.path}/{{{ANY_VERSION},draft-*}}")
-        return sorted(f"{self.path}/{name}" for name in names if name not in needed)
+    def version_of(self, writer: str) -> int:
+        """The version in which a writer's latest batch was written."""
+        return self._existing().batches[writer]["version"]
 
     def _first_state(self, declared: Declaration) -> State:
-        return State(keys=declared.keys, identity=declared.identity).widened(declared.schema)
+        return State(keys=declared.keys, identity=declared.identity).extended(declared.schema)
 
-    def _state(self, version: int | None = None) -> State:
-        version = self.version if version is None else version
-        if version < 0:
+    def _state(self) -> State:
+        if (version := self.version) < 0:
             return State()
         return State(**json.loads(storage.read_text(self.spark, f"{self.path}/{folder_name(version)}/_state.json")))
 
-    def _existing(self, version: int | None = None) -> State:
-        state = self._state(version)
+    def _existing(self) -> State:
+        state = self._state()
         if state.version < 0:
             raise MissingTable(f"{self.path} does not exist")
         return state
 
-    def _rows(self, state: State, narrow: Transform | None = None) -> DataFrame:
-        rows = self._scan(state.schema, state.rows)
-        return narrow(rows) if narrow else rows
-
-    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+    def _scan(self, schema: StructType, folders: Iterable[str], **options: object) -> DataFrame:
+        # A closing brace is the one glob character that Spark leaves as it is in the name of a partition.
+        paths = [f"{self.path}/" + folder.replace("}", r"\}") for folder in folders]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
     def _draft(self) -> str:
         return f"{self.path}/draft-{uuid.uuid4().hex}"
 
-    def _write(self, draft: str, state: State, kind: str, rows: DataFrame) -> dict[str, int]:
-        """Write rows into a draft; return the name that their folder will have, and its size."""
-        rows.write.parquet(f"{draft}/{kind}")
-        return {f"{folder_name(state.version + 1)}/{kind}": storage.size_of(self.spark, f"{draft}/{kind}")}
-
     def _publish(self, draft: str, state: State, batches: Sequence[Batch] = ()) -> None:
         version = state.version + 1
         progress = {writer: {"number": number, "version": version} for writer, number in batches}
         state = replace(state, version=version, batches=state.batches | progress)
         storage.write_text(self.spark, f"{draft}/_state.json", json.dumps(asdict(state)))
-        if not storage.publish(self.spark, draft, f"{self.path}/{folder_name(version)}"):
-            raise ConcurrentWrite(f"Version {version} of {self.path} was written by someone else")
+        storage.publish(self.spark, draft, f"{self.path}/{folder_name(version)}")

@@ -43,26 +43,35 @@ def maintain_totals(
     return totals
 
 
+def group_figures(rows: DataFrame, groups: Sequence[str], figures: Mapping[str, Expression]) -> DataFrame:
+    """The aggregate ``figures`` of each non-null group."""
+    grouped = rows.filter(none_null(groups)).groupBy(columns(groups))
+    return grouped.agg(*[expression(figure).alias(name) for name, figure in figures.items()])
+
+
 def refresh_groups(
-    table: KeyedTable, checkpoint: str, mart: KeyedTable, groups: Sequence[str], figures: Mapping[str, Expression]
+    table: KeyedTable,
+    checkpoint: str,
+    mart: KeyedTable,
+    groups: Sequence[str],
+    figures: Mapping[str, Expression],
+    first_version: int = 0,
 ) -> KeyedTable:
-    """Keep any aggregate ``figures`` of a table for each non-null group, also those that cannot be retracted.
+    """Keep the ``group_figures`` of a table current, also those that cannot be retracted.
 
-    The table's feed tells which groups rows have entered or left, and only those are computed again.
+    The table's feed, from ``first_version`` on, tells which groups rows have entered or left, and only those are
+    computed again.
     """
 
-    def aggregated(rows: DataFrame) -> DataFrame:
-        grouped = rows.filter(none_null(groups)).groupBy(columns(groups))
-        return grouped.agg(*[expression(figure).alias(name) for name, figure in figures.items()])
-
     def apply(images: DataFrame, batch: Batch) -> None:
         with cached(images.distinct()) as touched:
-            current = aggregated(lookup(table.read_near(touched, groups), touched, groups, table.keys, "left_semi"))
+            members = lookup(table.read_near(touched, groups), touched, groups, table.keys, "left_semi")
+            current = group_figures(members, groups, figures)
             outdated = mart.read_near(touched, groups).join(touched, list(groups), "left_semi")
             mart.commit(snapshot_diff(outdated, current, groups), batch)
 
-    mart.ensure(Declaration(aggregated(table.read()).schema, groups))
-    drain(table.feed().change_stream().select(columns(groups)), checkpoint, apply)
+    mart.ensure(Declaration(group_figures(table.read(), groups, figures).schema, groups))
+    drain(table.feed().from_version(first_version).change_stream().select(columns(groups)), checkpoint, apply)
     return mart
 
 

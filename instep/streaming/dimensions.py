@@ -48,7 +48,7 @@ class DimensionStream:
         events = self.rule.events(self.source.change_stream())
         if not self.dimension.exists():
             self.dimension.ensure(self._declaration())
-        drain(events, self.checkpoint, self._apply)
+        drain(events, self.source.checkpoint_in(self.checkpoint), self._apply)
         return self.dimension
 
     @property
@@ -69,7 +69,8 @@ class DimensionStream:
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
         arrived = self._log.append(events, batch)
-        if self.dimension.is_blank():
+        # A dimension without rows may still have logged deletes, so only the log's first batch stands alone.
+        if self._log.table.version_of(batch.writer) == 0 and self.dimension.is_blank():
             self._replace(self.dimension.read(), self.rule.versions_of(arrived), batch)
         elif not self.dimension.has_written(batch):
             self._revise(arrived, batch)

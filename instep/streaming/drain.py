@@ -5,10 +5,14 @@ import logging
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from instep.functions.changes import COMMIT_TIMESTAMP
 from instep.operators.frames import has_rows
 from instep.sources import storage
+from instep.sources.journal import Journal
 from instep.sources.versions import Batch
 
 logger = logging.getLogger(__name__)
@@ -16,7 +20,7 @@ logger = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, Batch], object]
 
 
-def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, name: str | None = None) -> None:
+def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, name: str | None = None) -> StreamingQuery:
     """Hand every non-empty batch that the checkpoint has not seen to ``handle``, then stop.
 
     After a crash Spark delivers the last batch again, under the same ``Batch``. Handlers pass it on to
@@ -28,7 +32,7 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, name: str |
         try:
             if has_rows(rows):
                 logger.info("Applying batch %d of %s", number, checkpoint)
-                handle(rows, Batch(_stream_id(rows, checkpoint), number))
+                handle(rows, Batch(stream_id(rows.sparkSession, checkpoint), number))
         except Exception as failure:
             failures.append(failure)
             raise
@@ -43,8 +47,23 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, name: str |
         raise
     finally:
         query.stop()
+    return query
 
 
-def _stream_id(rows: DataFrame, checkpoint: str) -> str:
+def drain_in_order(feed: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
+    """``drain`` for a handler that lets the later batch win, with a warning for each batch that goes back in time."""
+    ends = (F.expr(f"string({end}({COMMIT_TIMESTAMP})) AS {end}") for end in ("min", "max"))
+    query = drain(feed.observe("commits", *ends), checkpoint, handle)
+    journal = Journal(feed.sparkSession, f"{checkpoint}/order")
+    for progress in query.recentProgress:
+        if (commits := progress.observedMetrics.get("commits")) and commits["max"]:
+            reached = journal.last().get("reached", "")
+            if commits["min"] < reached:
+                problem = "Batch %d of %s goes back from %s to %s, so old changes may have replaced newer rows"
+                logger.warning(problem, progress.batchId, checkpoint, reached, commits["min"])
+            journal.add({"reached": max(reached, commits["max"])})
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark keeps in a checkpoint. Unlike its path, it changes when the checkpoint is made anew."""
-    return json.loads(storage.read_text(rows.sparkSession, f"{checkpoint}/metadata"))["id"]
+    return json.loads(storage.read_text(spark, f"{checkpoint}/metadata"))["id"]

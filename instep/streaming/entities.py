@@ -53,13 +53,15 @@ class JoinedEntity:
         """Apply the parents' unread changes."""
         self._create()
         feed = self.parents.select(*self.on, *self.parent_values.values(), self.flag)
-        drain(feed.change_stream().filter(is_change()), f"{self.checkpoints}/parents", self._apply_parents)
+        checkpoint = feed.checkpoint_in(f"{self.checkpoints}/parents")
+        drain(feed.change_stream().filter(is_change()), checkpoint, self._apply_parents)
 
     def follow_children(self) -> None:
         """Apply the children's unread changes."""
         self._create()
         feed = self.children.select(*self.keys, *self.values, self.flag)
-        drain(feed.change_stream().filter(is_change()), f"{self.checkpoints}/children", self._apply_children)
+        checkpoint = feed.checkpoint_in(f"{self.checkpoints}/children")
+        drain(feed.change_stream().filter(is_change()), checkpoint, self._apply_children)
 
     @property
     def _live_parents(self) -> KeyedTable:

@@ -2,20 +2,57 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from instep.functions.changes import is_change
 from instep.operators.diff import snapshot_diff
 from instep.sources import storage
 from instep.sources.catalogs import RawTable
 from instep.sources.feeds import Source
+from instep.sources.journal import Journal
 from instep.sources.tables import KeyedTable
-from instep.streaming.drain import BatchHandler, drain
+from instep.streaming.drain import BatchHandler, drain_in_order
 
 logger = logging.getLogger(__name__)
 
+NO_RECOVERY, RESYNC, MISSING_FEED = "none", "resync", "missing_feed"
+
+# The error classes by which the Delta Lake format reports the same two accidents to a running stream.
+FORMAT_ERRORS = {"DIFFERENT_DELTA_TABLE_READ_BY_STREAMING_SOURCE": RESYNC, "DELTA_MISSING_CHANGE_DATA": MISSING_FEED}
+
+Purge = Callable[[DataFrame], object]
+
+
+class Resumption(NamedTuple):
+    """The feed to read for a raw table, the checkpoint that belongs to it, and what it took to get there."""
+
+    feed: Source
+    checkpoint: str
+    recovery: str
+
+
+@dataclass(frozen=True)
+class _Position:
+    """What a raw table was when it was last followed.
+
+    Attributes:
+        witness: One file of the feed, and ``stamp`` its size and time. A feed only grows, so these stay.
+        feeds, outages: How often the table was replaced or lost its feed, which numbers the checkpoints.
+        snapshot: While there is no feed, a digest of the files last seen; None while there is one.
+    """
+
+    load: str
+    path: str | None = None
+    witness: str | None = None
+    stamp: str | None = None
+    feeds: int = 0
+    outages: int = 0
+    snapshot: str | None = None
+
 
 def track_snapshots(mirror: KeyedTable, rows: DataFrame, keys: Sequence[str], at: datetime | None = None) -> Source:
     """Give a feed to a table that has none.
@@ -24,34 +61,75 @@ def track_snapshots(mirror: KeyedTable, rows: DataFrame, keys: Sequence[str], at
     differences from the one before. ``at`` says when the snapshot was taken, by default now.
     """
     if mirror.exists():
-        mirror.commit(snapshot_diff(mirror.read(), rows, keys), at=at)
+        mirror.commit(snapshot_diff(mirror.widen(rows.schema).read(), rows, keys), at=at)
     return mirror.load(rows, keys, at).feed()
 
 
-def follow(
-    raw: RawTable, keys: Sequence[str], checkpoints: str, handle: BatchHandler, purge: Callable[[DataFrame], object]
-) -> None:
-    """Drain a raw table's unread changes into ``handle``, first recovering if the table needs it.
+def resume(
+    raw: RawTable, keys: Sequence[str], checkpoints: str, purge: Purge | None, replaced: bool = False
+) -> Resumption:
+    """Find out what became of a raw table since the last run, and prepare to read on.
+
+    * Replaced: the feed lies elsewhere, or has lost a file and yet starts at version 0, or its ``load`` has a new
+      name. It gets a new checkpoint. Keys that vanished will never be announced as deleted, so ``purge`` is given
+      the new rows first, and again if the job stops before the replay can begin. A feed whose oldest commits merely
+      expired is not replaced.
+    * No feed: one is started from the current rows, under a new checkpoint at every outage. If the old feed comes
+      back, its own checkpoint is taken up again.
+    """
+    source, journal = raw.source, Journal(raw.source.spark, f"{checkpoints}/source")
+    noted = journal.last()
+    known = _Position(**noted) if noted else _Position(raw.load)
+    now, recovery = replace(known, load=raw.load), NO_RECOVERY
+    replaced = replaced or raw.load != known.load
+
+    if source.is_feed:
+        is_intact = known.witness is None or storage.stamp_of(source.spark, known.witness) == known.stamp
+        is_other = bool(noted) and not (source.path == known.path and is_intact)
+        replaced = replaced or (is_other and source.opens_with_load())
+        if is_other or known.witness is None:
+            witness = source.first_file()
+            now = replace(now, witness=witness, stamp=witness and storage.stamp_of(source.spark, witness))
+        now = replace(now, path=source.path, snapshot=None, feeds=known.feeds + (replaced or source.path != known.path))
+    elif replaced or known.snapshot is None:
+        logger.warning("%s has no change feed: deriving one from its rows", source.path)
+        now, recovery = replace(now, feeds=known.feeds + replaced, outages=known.outages + 1, snapshot=""), MISSING_FEED
 
-    Every load of the table has its own checkpoint under ``checkpoints``; old ones are left behind.
+    if replaced:
+        logger.warning("%s was reloaded: purging orphans and replaying it", source.path)
+        recovery = RESYNC
+        if purge:
+            purge(raw.rows(keys))
 
-    * Reloaded: there are checkpoints, but none for this load. Keys that vanished with the old load will
-      never be announced as deleted, so ``purge`` is given the new rows before they are replayed. It is
-      called again if the job stops before the replay has begun.
-    * No feed: one is started from the current rows and read under a checkpoint of its own.
+    checkpoint = source.checkpoint_in(f"{checkpoints}/feed-{now.feeds}")
+    if not source.is_feed:
+        checkpoint, files = f"{checkpoints}/outage-{now.outages}", source.digest_of_files()
+        mirror = KeyedTable(source.spark, f"{checkpoint}_mirror")
+        source = mirror.feed() if files and files == now.snapshot else track_snapshots(mirror, source.read(), keys)
+        now = replace(now, snapshot=files)
+    if asdict(now) != noted:
+        journal.add(asdict(now))
+    return Resumption(source, checkpoint, recovery)
 
-    Any other problem is raised.
+
+def follow(raw: RawTable, keys: Sequence[str], checkpoints: str, handle: BatchHandler, purge: Purge) -> Resumption:
+    """``resume`` a raw table and drain its unread row images into ``handle``.
+
+    If the table's format only then reports one of the two accidents, recover and try once more. Any other problem
+    is raised.
     """
-    spark = raw.source.spark
-    load = f"load-{storage.safe_name(raw.load)}"
-    known_loads = list(storage.names_matching(spark, f"{checkpoints}/load-*"))
-    if known_loads and load not in known_loads:
-        logger.warning("%s was reloaded: purging orphans and replaying it", raw.source.path)
-        purge(raw.rows(keys))
-
-    feed, checkpoint = raw.source, f"{checkpoints}/{load}/feed"
-    if not feed.is_feed:
-        logger.warning("%s has no change feed: deriving one from its rows", feed.path)
-        feed = track_snapshots(KeyedTable(spark, f"{checkpoints}/{load}/mirror"), feed.read(), keys)
-        checkpoint = f"{checkpoints}/{load}/derived-feed"
-    drain(feed.change_stream().filter(is_change()), checkpoint, handle)
+
+    def attempt(table: RawTable, replaced: bool = False) -> Resumption:
+        resumed = resume(table, keys, checkpoints, purge, replaced)
+        drain_in_order(resumed.feed.change_stream(), resumed.checkpoint, handle)
+        return resumed
+
+    try:
+        return attempt(raw)
+    except PySparkException as failure:
+        accident = next((accident for name, accident in FORMAT_ERRORS.items() if name in str(failure)), None)
+        if accident == RESYNC:
+            return attempt(raw, replaced=True)
+        if accident == MISSING_FEED and raw.snapshot:
+            return attempt(replace(raw, source=raw.snapshot))
+        raise

@@ -16,7 +16,6 @@ from instep.functions.changes import (
     OPERATION,
     SOURCE,
     SYNCED_AT,
-    is_change,
     is_flagged,
     operation_code,
 )
@@ -31,11 +30,14 @@ from instep.sources.named import MergeTarget
 from instep.sources.storage import cached
 from instep.sources.tables import Table
 from instep.sources.versions import Batch, Declaration
-from instep.streaming.drain import drain
-from instep.streaming.recovery import follow
+from instep.streaming.drain import BatchHandler, drain, drain_in_order
+from instep.streaming.recovery import Resumption, follow
 
 LOADED_AT = "_bronzeUpdateDate"
 
+# The writer of the commits in which a replica drops the keys that vanished with a reload of its source.
+PURGE = "purge"
+
 
 @dataclass(frozen=True)
 class Connector:
@@ -51,14 +53,15 @@ class Replica:
 
     Columns are the source's, in lower case and with keys first, where Parquet readers and people look
     for them. ``_operation`` says how a row last changed and ``_bronzeUpdateDate`` when it was written.
-    Columns that the source gains are added. Batches must come in commit order; see ``LatestState`` for
-    feeds that do not.
+    Columns that the source gains are added, and types that it widens are widened. Batches must come in commit
+    order, and one that does not is logged as a warning; ``repair`` mends what it did, and ``LatestState`` avoids it.
 
     Attributes:
         surrogate: Names an extra bigint key that a row keeps for as long as it lives.
         soft_deletes: If false the connector's flag is ignored, and ``_operation`` is the feed's own label.
         stamps: Constant columns for the rows written, such as the number of a run.
         commit_time: Dates the commits of the table's own feed instead of the clock, for backfills.
+        partition_by: SQL over the key, to partition a new table by instead of what ``KeyedTable`` would choose.
     """
 
     table: MergeTarget
@@ -69,30 +72,36 @@ class Replica:
     connector: Connector = Connector()
     stamps: Mapping[str, object] = field(default_factory=dict)
     commit_time: datetime | None = None
+    partition_by: str | None = None
 
     def __post_init__(self) -> None:
         require_keys(self.keys)
 
     def run(self, feed: Source, checkpoint: str) -> MergeTarget:
         """Apply a feed's unread changes. Input that is not a change feed is rejected."""
-        changes = feed.change_stream().filter(is_change())
-        self.prepare(changes)
-        drain(changes, checkpoint, self.apply)
+        images = feed.change_stream()
+        self.prepare(images)
+        drain_in_order(images, feed.checkpoint_in(checkpoint), self.apply)
         return self.table
 
     def follow(self, raw: RawTable, checkpoints: str) -> MergeTarget:
         """Like ``run``, but recover if the raw table was reloaded or has no feed."""
-        self.prepare(raw.source.template())
-        follow(raw, self.keys, checkpoints, self.apply, lambda rows: self.purge_orphans(rows, purge_for(raw)))
+        self.catch_up(raw, checkpoints)
         return self.table
 
+    def catch_up(self, raw: RawTable, checkpoints: str, handle: BatchHandler | None = None) -> Resumption:
+        """``follow``, telling what it found. A ``handle`` takes the place of ``apply``, which it has to call."""
+        self.prepare(raw.source.template())
+        return follow(raw, self.keys, checkpoints, handle or self.apply, self.purge_orphans)
+
     def prepare(self, like: DataFrame) -> None:
         """Give the table the columns of a raw table or feed, by creating it or by adding those it lacks."""
         schema = self._bronze_columns(like, F.lit("")).schema
         if self.table.exists():
             self.table.widen(schema)
         else:
-            self.table.ensure(Declaration.numbered(schema, [key.lower() for key in self.keys], self.surrogate))
+            keys = [key.lower() for key in self.keys]
+            self.table.ensure(Declaration.numbered(schema, keys, self.surrogate, partition_by=self.partition_by))
 
     def apply(self, changes: DataFrame, *batches: Batch, within: str = "true") -> MergeTarget:
         """Merge a stretch of the feed: each key's newest change deletes, replaces or adds its row.
@@ -110,12 +119,12 @@ class Replica:
         rows = self._bronze_columns(newest, operation)
         return self.table.merge(rows, spec, *batches, within=within, at=self.commit_time, like=changes)
 
-    def purge_orphans(self, raw_rows: DataFrame, *batches: Batch, within: str = "true") -> None:
+    def purge_orphans(self, raw_rows: DataFrame, within: str = "true") -> None:
         """Delete the rows ``t``, among those that satisfy ``within``, whose key the raw table no longer has."""
         own_rows = self.table.read().alias("t").filter(within)
         own_keys, raw_keys = (rows.select(columns(self.keys)) for rows in (own_rows, raw_rows))
         orphans = own_keys.join(raw_keys, list(self.keys), "left_anti")
-        self.table.merge(orphans, Merge("delete", self.keys), *batches, within=within, at=self.commit_time)
+        self.table.merge(orphans, Merge("delete", self.keys), Batch.now(PURGE), within=within, at=self.commit_time)
 
     def repair(self, raw_rows: DataFrame, *batches: Batch) -> MergeTarget:
         """Make the table equal to the raw table's current rows by writing only those that differ.
@@ -146,11 +155,6 @@ class Replica:
         return rows.withColumns(added).selectExpr(*[f"{name} AS {name}" for name in layout])
 
 
-def purge_for(raw: RawTable) -> Batch:
-    """Marks the commit in which a replica dropped the keys that vanished with this load of its source."""
-    return Batch(f"purge for load {raw.load}", 0)
-
-
 def ingest_appends(source: Source, table: Table, checkpoint: str, origin: str) -> Table:
     """Copy an append-only source's unread rows exactly once, tagged with their origin and load time."""
 

@@ -101,7 +101,7 @@ class SilverStream(FeedJob):
         """Apply all unread changes and return the target."""
         changes = self._stream().filter(is_change())
         self.target.ensure(self.declared)
-        drain(changes, self.checkpoint, self._apply, self.name)
+        drain(changes, self.source.checkpoint_in(self.checkpoint), self._apply, self.name)
         return self.target
 
     def _apply(self, changes: DataFrame, batch: Batch) -> None:
@@ -166,7 +166,8 @@ class ImageStream(FeedJob):
             self.postimages.ensure(self.postimage.declared)
         if self.preimage:
             self.preimages.ensure(self.preimage.declared)
-        drain(images if self.preimage else images.filter(is_change()), self.checkpoint, self._apply, self.name)
+        wanted = images if self.preimage else images.filter(is_change())
+        drain(wanted, self.source.checkpoint_in(self.checkpoint), self._apply, self.name)
         return self
 
     def _apply(self, images: DataFrame, batch: Batch) -> None:

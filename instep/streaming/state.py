@@ -61,7 +61,7 @@ class LatestState:
 
         changes = self.source.select(*self.keys, *self.values, self.flag).change_stream().filter(is_change())
         self.table.ensure(Declaration(self._rows(changes).schema, self.keys))
-        drain(changes, self.checkpoint, apply)
+        drain(changes, self.source.checkpoint_in(self.checkpoint), apply)
         return self.table
 
     def _rows(self, changes: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Every bookkeeping job against independent SQL, on three sets of tables.
 
 * landed: the sample data. A job that keeps tables runs twice in one folder and must not change its result.
-* odd: awkward rows, without broadcasts or cross joins, and with the busier keys treated as hot.
+* odd: awkward rows, without broadcasts or cross joins, and with the busier keys treated as hot and all tables as large.
 * empty: no rows at all.
 """
 
-import os
+import math
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby, pairwise
@@ -20,6 +20,7 @@ from instep.bookkeeping.gold import histories, risk
 from instep.bookkeeping.jobs import all_jobs, keeps_tables
 from instep.bookkeeping.statements import stated_result
 from instep.operators import skew
+from instep.sources import tables, versions
 from tests.bookkeeping.compare import bag, stated_rows
 from tests.bookkeeping.odd_books import write_odd_books
 from tests.support import NO_BROADCASTS
@@ -32,9 +33,9 @@ def of_jobs(*jobs):
 
 
 @pytest.fixture(scope="module")
-def data_dirs(tmp_path_factory):
+def data_dirs(tmp_path_factory, sample_root):
     return {
-        "landed": f"{os.environ['TEST_DATA_DIR']}/sf0.001",
+        "landed": f"{sample_root}/sf0.001",
         "odd": write_odd_books(tmp_path_factory.mktemp("odd"), seed=7),
         "empty": write_odd_books(tmp_path_factory.mktemp("empty"), seed=8, scale=0),
     }
@@ -56,8 +57,16 @@ def running(request, spark, data_dirs, tmp_path_factory):
             return first
         return job(shuffling if data == "odd" else spark, data_dirs[data]).toArrow().to_pylist()
 
+    def size_by_session(rows):
+        return math.inf if rows.sparkSession.conf.get("spark.sql.crossJoin.enabled") == "false" else 0
+
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with patch.multiple(skew, HOT_ROWS=12, LANES_PER_PARTITION=100), ThreadPoolExecutor(6) as pool:
+    with (
+        patch.multiple(skew, HOT_ROWS=12, LANES_PER_PARTITION=100),
+        patch.object(versions, "estimated_bytes", size_by_session),
+        patch.object(tables, "MINOR_SHARE", math.inf),
+        ThreadPoolExecutor(6) as pool,
+    ):
         yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

@@ -11,13 +11,15 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from instep.bookkeeping.audit import monitors
-from instep.bookkeeping.bronze import replicas, tenants
+from instep.bookkeeping.audit import checks, monitors
+from instep.bookkeeping.books import INVOICE_COLUMNS, Books, tenant_source
+from instep.bookkeeping.bronze import recovery, replicas, tenants
 from instep.bookkeeping.gold import histories, marts
-from instep.bookkeeping.silver import entities, streams
+from instep.bookkeeping.silver import entities, staging, streams
 from instep.plans.backfill import periods
 from tests.bookkeeping.compare import bag, stated_rows
 from tests.bookkeeping.odd_books import write_odd_books
+from tests.support import rows_of
 
 
 def in_commit_order(feed: pa.Table) -> list[pa.Table]:
@@ -26,6 +28,12 @@ def in_commit_order(feed: pa.Table) -> list[pa.Table]:
     return [feed.filter((time >= (run.since or datetime.min)) & (time < (run.before or datetime.max))) for run in runs]
 
 
+def with_a_late_june(feed: pa.Table) -> list[pa.Table]:
+    """For jobs that report on each of their own runs, the last of which stays open."""
+    is_late = pc.field("_commit_timestamp") >= datetime(2024, 6, 1)
+    return [feed.filter(~is_late), feed.filter(is_late)]
+
+
 def in_any_order(feed: pa.Table) -> list[pa.Table]:
     return [feed.take(list(range(start, len(feed), 3))) for start in range(3)]
 
@@ -40,6 +48,15 @@ SPLITS = {
     streams.silver_stream_satellite: in_commit_order,
     streams.silver_stream_stage: in_commit_order,
     streams.stream_postimage_stage: in_commit_order,
+    streams.silver_renamed_entity: in_commit_order,
+    replicas.replicate_composite_key: in_commit_order,
+    tenants.unify_add_source: in_commit_order,
+    marts.stream_refresh_mart: in_commit_order,
+    checks.reconcile_checksums: in_commit_order,
+    replicas.surrogate_keys_stable: with_a_late_june,
+    streams.silver_entity_multi_source: with_a_late_june,
+    marts.rebuild_from_bronze: with_a_late_june,
+    replicas.stream_replicate_unordered: in_any_order,
     entities.silver_vault_hub: in_any_order,
     entities.silver_vault_link: in_any_order,
     histories.gold_scd2_stream: in_any_order,
@@ -57,6 +74,16 @@ SPLITS = {
 NUMBERED = {
     tenants.unify_direct: ("voucher_id_cloud", "unify_staged"),
     histories.gold_scd2_stream: ("sk", "person_versions"),
+    replicas.surrogate_keys_stable: ("unit_guid_cloud", "units_after_each_run"),
+}
+
+# Jobs whose results record when they ran: the source table that they follow, and the columns that must be current.
+TIMED = {
+    histories.raw_to_gold: ("person", ["person_id", "surname AS last_name", "NULL AS end_run"]),
+    histories.gold_inferred_members: ("person", ["person_id", "surname"]),
+    staging.enrich_from_stage: ("invoice", ["invoice_id", "amount"]),
+    staging.enrich_from_stage_unified: ("voucher", ["_source", "voucher_id", "amount"]),
+    staging.silver_entity_cycle: ("invoice", ["invoice_id", "amount"]),
 }
 
 
@@ -66,17 +93,22 @@ def whole(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def running(request, spark, whole, tmp_path_factory):
+def root(tmp_path_factory):
+    return tmp_path_factory.mktemp("restarts")
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, whole, root):
     """The selected tests' jobs, side by side, each with a folder of its own in which its feeds land."""
-    root = tmp_path_factory.mktemp("restarts")
 
     def run(job: Callable) -> list[dict]:
         landed = shutil.copytree(whole, root / job.__name__, ignore=shutil.ignore_patterns("*_feed.parquet"))
-        feeds = {feed.name: SPLITS[job](pq.read_table(feed)) for feed in Path(whole).glob("*_feed.parquet")}
-        for delivery in range(3):
-            for name, parts in feeds.items():
+        split = SPLITS.get(job, with_a_late_june)
+        feeds = {feed.name: split(pq.read_table(feed)) for feed in Path(whole).glob("*_feed.parquet")}
+        for delivery, parts in enumerate(zip(*feeds.values(), strict=True)):
+            for name, part in zip(feeds, parts, strict=True):
                 (landed / name).mkdir(exist_ok=True)
-                pq.write_table(parts[delivery], landed / name / f"{delivery}.parquet")
+                pq.write_table(part, landed / name / f"{delivery}.parquet")
             result = job(spark, str(landed), f"{landed}/out")
         return result.toArrow().to_pylist()
 
@@ -87,10 +119,32 @@ def running(request, spark, whole, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", SPLITS, ids=lambda job: job.__name__)
-def test_three_deliveries_give_the_result_of_one(job, running, whole):
+def test_several_deliveries_give_the_result_of_one(job, running, whole):
     number, statement = NUMBERED.get(job, (None, None))
     result = running[job].result()
     assert result
     assert bag(result, without=number) == bag(stated_rows(whole, job, statement))
     if number:
-        assert len({row[number] for row in result}) == len(result)
+        assert len({(row[number], row.get("run_no")) for row in result}) == len(result)
+
+
+@pytest.mark.parametrize("job", TIMED, ids=lambda job: job.__name__)
+def test_commits_that_land_after_a_full_run_are_applied(spark, job, running, whole):
+    (table, shown), books = TIMED[job], Books(spark, whole)
+    late = books.live(table).filter("_commit_timestamp >= '2024-06-01'")
+    if table == "voucher":
+        late = late.withColumn("_source", tenant_source())
+    else:
+        late = late.join(books.live("person").filter("is_active"), "person_id", "left_semi")
+    expected = late.selectExpr(*shown)
+    found = {tuple(row[name] for name in expected.columns) for row in running[job].result()}
+    assert set() < set(rows_of(expected)) <= found
+
+
+@pytest.mark.parametrize("job", [recovery.repair_drifted_rows])
+def test_drift_that_comes_after_a_repair_is_repaired_too(spark, job, running, whole, root):
+    assert running[job].result()
+    books = Books(spark, whole, f"{root}/{job.__name__}/out")
+    reloaded = books.read("invoice_reload").filter("_deleted IS NOT TRUE")
+    replica = replicas.invoice_replica(books).table
+    assert rows_of(replica.read(), *INVOICE_COLUMNS) == rows_of(reloaded, *INVOICE_COLUMNS)

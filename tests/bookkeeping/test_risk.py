@@ -5,7 +5,8 @@ from datetime import date, timedelta
 
 import numpy as np
 
-from instep.bookkeeping.gold.risk import score_lateness
+from instep.bookkeeping.gold.risk import late_payment_risk, score_lateness
+from tests.bookkeeping.compare import stated_rows
 
 COLUMNS = "invoice_id bigint, installment_no bigint, amount double, pay_method string, due_on date, paid_on date"
 DUE = date(2024, 1, 15)
@@ -48,3 +49,11 @@ def test_unseen_methods_and_missing_values_get_a_risk(space):
     always_late = space.frame(COLUMNS, *[(key, key, 10.0 * key, "card", DUE, date(2024, 2, 1)) for key in (1, 2, 3)])
     upcoming = space.frame(COLUMNS, (9, 0, None, "barter", DUE, None), (9, 1, 0.0, None, DUE, None))
     assert [0.5 < row.risk < 1 for row in score_lateness(always_late, upcoming).collect()] == [True, True]
+
+
+def test_model_matches_the_method_alone_on_the_sample_installments(spark, sample_root):
+    risks = {row[:2]: row.risk for row in late_payment_risk(spark, f"{sample_root}/sf0.1").collect()}
+    outcomes = stated_rows(f"{sample_root}/sf0.1", late_payment_risk, "payment_outcomes")
+    paid = [row for row in outcomes if row["late"] is not None]
+    late, scores = [row["late"] for row in paid], [risks[row["invoice_id"], row["installment_no"]] for row in paid]
+    assert area_under_curve(scores, late) >= area_under_curve([row["method_share"] for row in paid], late) - 0.01

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, settings
 
 from instep.operators import skew
 from instep.session import build_session
-from instep.sources import versions
+from instep.sources import tables, versions
 from tests.support import NO_BROADCASTS, Workspace, class_folder, configured
 
 # Every example runs Spark jobs, so there are few of them and they are the same in every run.
@@ -27,6 +27,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def sample_root():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder of the sample tables")
+
+
 @pytest.fixture
 def space(spark, tmp_path):
     return Workspace(spark, str(tmp_path))
@@ -38,7 +43,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 3)
     monkeypatch.setattr(skew, "LANES_PER_PARTITION", 100)
     monkeypatch.setattr(versions, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(versions, "MINOR_SHARE", math.inf)
+    monkeypatch.setattr(tables, "MINOR_SHARE", math.inf)
     with configured(spark, NO_BROADCASTS):
         yield
 

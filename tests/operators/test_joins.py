@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from instep.operators import joins, skew
-from instep.operators.joins import key_filter, lookup, without_keys
+from instep.operators.joins import key_filter, lookup
 from instep.operators.skew import HotKeys
 from tests.support import NO_BROADCASTS, configured, plan_of, rows_of
 
@@ -32,6 +32,7 @@ def test_no_row_depends_on_which_keys_are_taken_for_hot(children, parents, as_if
         assert rows_of(lookup(children, parents, ["parent"], ["id"], like=like)) == expected
     wider = parents.withColumn("parent", F.col("parent").cast("long"))
     assert rows_of(lookup(children, wider, ["parent"], ["id"])) == expected
+    assert joins.LANE in plan_of(lookup(children, wider, ["parent"], ["id"]))
 
 
 def test_small_parents_are_broadcast_without_any_salting(children, parents, monkeypatch):
@@ -60,7 +61,7 @@ def test_a_busy_key_is_not_hot_among_enough_other_rows(spark, monkeypatch):
         assert not HotKeys.of(many, ["parent"])
 
 
-def test_keys_that_match_in_any_case_are_neither_salted_nor_sieved(space, as_if_large):
+def test_keys_that_match_in_any_case_are_neither_salted_nor_narrowed(space, as_if_large):
     any_case = {"name": F.collate("name", "UTF8_LCASE")}
     rows = space.frame("id int, name string", *[(key, "a") for key in range(9)]).withColumns(any_case)
     parents = space.frame("name string", ("A",)).withColumns(any_case)
@@ -74,18 +75,8 @@ def test_key_filter_keeps_every_match_and_pushes_its_range_to_the_scan(space):
     assert rows_of(narrowed) == [(3,), (5,)]
 
 
-@pytest.mark.parametrize(("words", "most_strangers"), [(1, 0.9), (2048, 0.02)], ids=["overfull", "five_keys_per_word"])
-def test_a_sieve_of_any_size_loses_no_match(spark, monkeypatch, words, most_strangers):
-    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
-    large = spark.range(100_000).selectExpr("concat('key ', id) AS name", "id % 10 = 0 AS wanted")
-    narrowed = key_filter(large.filter("wanted"), ["name"])(large)
-    wanted, strangers = narrowed.selectExpr("count_if(wanted)", "count_if(NOT wanted)").first()
-    assert wanted == 10_000
-    assert strangers <= most_strangers * 100_000
-
-
-def test_too_many_keys_for_a_sieve_narrow_by_their_range_alone(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_SIEVED_KEYS", 2)
+def test_too_many_keys_to_broadcast_narrow_by_their_range_alone(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
     narrowed = key_filter(spark.range(2, 7, 2), ["id"])(spark.range(9))
     assert "Broadcast" not in plan_of(narrowed)
     assert rows_of(narrowed) == rows_of(spark.range(2, 7))
@@ -94,11 +85,3 @@ def test_too_many_keys_for_a_sieve_narrow_by_their_range_alone(spark, monkeypatc
 def test_key_filter_leaves_alone_a_frame_whose_keys_have_another_type(space):
     large = space.frame("id string", ("03",), ("4",))
     assert key_filter(space.frame("id bigint", (3,)), ["id"])(large) is large
-
-
-@pytest.mark.parametrize("words", [1, 1024])
-def test_without_keys_gives_the_rows_of_an_anti_join(children, parents, monkeypatch, as_if_large, words):
-    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
-    kept = without_keys(children, parents.select("parent"))
-    assert "__word" in plan_of(kept)
-    assert rows_of(kept, "id") == rows_of(children.join(parents, "parent", "left_anti"), "id")

@@ -93,14 +93,40 @@ def test_result_and_images_agree_with_sql_on_rows_full_of_nulls(space, kind):
         ("t.id = s.id AND t.v > s.v", {"id": "id"}, False),
         ("t.id = s.id AND t.id = s.id2", {"id": "id2"}, False),
         ("t.n BETWEEN 1 AND t.id = s.id", {}, False),
+        ("NOT t.id = s.id", {}, False),
+        ("t.`a b` = s.`c.d` AND t.v = ' OR '", {"a b": "c.d"}, False),
     ],
 )
-def test_only_equalities_that_every_match_needs_count_as_equated(on, equated, nothing_else):
+def test_only_equalities_that_every_match_needs_count_as_equated(spark, on, equated, nothing_else):
     spec = Merge("update", on)
     assert (spec.equated, spec.only_equates) == (equated, nothing_else)
 
 
-@pytest.mark.parametrize("on", [{"parent": "id"}, "t.parent = s.id AND t.id < 99"], ids=["columns", "condition"])
+def test_conditions_and_values_may_be_columns(space, as_if_large):
+    children = space.frame("id int, parent int, v string", *[(key, 7, "old") for key in range(20)])
+    on, value = (F.col("t.id") >= 0) & (F.col("s.id") == F.col("t.parent")), F.concat(F.upper("s.v"), F.lit("'s"))
+    spec = Merge("delete_update", on, {"v": value}, delete_if=F.col("t.id").isin(0, 1), where=F.col("t.id") < 3)
+    merged = merge(children, space.frame("id int, v string", (7, "new")), spec, ID)
+    assert LANE in plan_of(merged)
+    assert rows_of(merged) == [(2, 7, "NEW's"), *[(key, 7, "old") for key in range(3, 20)]]
+
+
+def test_a_condition_without_any_equality_is_warned_of(spark, caplog):
+    Merge("update", "t.id > s.id")
+    assert "equates no columns" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "on",
+    [
+        {"parent": "id"},
+        "t.parent = s.id AND t.id < 99",
+        "(t.parent = s.id)",
+        "t.`parent` = `s`.`id`",
+        "t.id >= 0 AND t.parent = s.id",
+        "t.parent = s.id AND (t.id < 99 OR s.v = '')",
+    ],
+)
 def test_a_hot_parent_is_spread_although_the_source_names_and_types_it_otherwise(space, as_if_large, on):
     children = space.frame("id int, parent int, v string", *[(key, 7, "old") for key in range(20)], (20, None, "old"))
     parents = space.frame("id bigint, v string", (7, "new"), (7 + 2**32, "never"), (None, "never"))

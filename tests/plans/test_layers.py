@@ -1,4 +1,4 @@
-from instep import Layers, RawTable
+from instep import Layers, Merge, RawTable, RuledMart
 from instep.functions.changes import INSERT, POSTIMAGE
 from instep.plans.vault import load_hub
 from tests.support import change, despite_crashes, hour, rows_of
@@ -28,3 +28,18 @@ def test_hub_loads_may_overlap_and_come_in_any_order(space):
     load_hub(space.keyed(), space.frame(columns, (1, "shop", hour(5)), (None, "shop", hour(0))), ["id"])
     hub = load_hub(space.keyed(), space.frame(columns, (1, "shop", hour(5)), (1, "web", hour(2))), ["id"])
     assert rows_of(hub.read()) == [(1, hour(2), "web", 2)]
+
+
+def test_a_rebuild_that_stops_anywhere_is_finished_and_loading_then_goes_on(space):
+    bronze = space.keyed("bronze").load(space.frame("id int, n int", (1, 1), (2, 2), (3, 3)), ["id"])
+    layers = {name: space.keyed(name) for name in ("bronze", "silver", "gold")}
+    shape = {"entity": {"odd": "id % 2", "n": "n"}, "groups": ["odd"], "figures": {"total": "sum(n)"}}
+    mart = RuledMart(checkpoints=space.checkpoint, **layers, **shape)
+    assert rows_of(mart.run("n > 1").read()) == [(0, 2), (1, 3)]
+
+    assert despite_crashes(mart.run, "n != 2") >= 4
+    assert (rows_of(mart.gold.read()), bronze.version) == ([(1, 4)], 0)
+    bronze.merge(space.frame("id int, n int", (2, 5), (3, 2)), Merge("update", ["id"]))
+    rebuilt = mart.silver.version
+    assert rows_of(mart.run("n != 2").read()) == [(0, 5), (1, 1)]
+    assert mart.silver.version == rebuilt + 1

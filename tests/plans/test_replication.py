@@ -1,10 +1,11 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from instep import Replication
-from instep.functions.changes import INSERT, POSTIMAGE
+from instep import Replication, Source
+from instep.functions.changes import DELETE, INSERT, POSTIMAGE
 from tests.support import change, rows_of
 
 
@@ -48,3 +49,15 @@ def test_a_run_without_counts_still_replicates(space, shop):
     report = Replication(**shop, count_rows=False).replicate_schema("south")
     assert rows_of(report, "qtd_raw", "qtd_bronze", "replicated") == [(None, None, True)]
     assert shop["bronze"].table("south", "item").read().count() == 1
+
+
+def test_counts_follow_the_batches_and_never_read_the_history_again(space, shop):
+    def figures():
+        report = Replication(**shop).replicate_schema("south")
+        return rows_of(report, "qtd_raw", "qtd_bronze", "last_version", "changed_keys")
+
+    space.land(*[change(key, "a", INSERT, 0) for key in range(4)], folder="raw/south/item")
+    with patch.object(Source, "read", side_effect=AssertionError):
+        assert figures() + figures() == [(4, 4, 0, 4), (4, 4, 0, 0)]
+        space.land(change(0, "a", DELETE, 1), change(1, "b", POSTIMAGE, 2, flag=None), folder="raw/south/item")
+        assert figures() == [(2, 3, 2, 2)]

@@ -1,11 +1,14 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from instep import ConfigurationError, Table, Unification
+from instep import ConfigurationError, Merge, RawTable, Replica, Table, Unification
 from instep.functions.changes import DELETE, INSERT
-from instep.plans.unification import MODES
-from tests.support import change, despite_crashes, rows_of
+from instep.plans.unification import MODES, UnifiedTable
+from instep.sources import tables
+from instep.streaming.tenants import TenantSplitter
+from tests.support import change, despite_crashes, plan_of, rows_of
 
 
 @pytest.mark.parametrize("mode", MODES)
@@ -23,7 +26,6 @@ def test_tenants_share_ids_and_are_changed_and_reloaded_on_their_own(space, shop
     assert unified() == [("raw.north", 2), ("raw.south", 1), ("raw.south", 2)]
 
     space.land(change(3, "c", INSERT, 0), folder="raw/south/item", mode="overwrite")
-    Path(space.root, "raw/south/item/_load").write_text("second")
     assert unified() == [("raw.north", 2), ("raw.south", 3)]
 
     report = shop["bronze"].report("unified_shop_item").read()
@@ -36,3 +38,21 @@ def test_tenants_share_ids_and_are_changed_and_reloaded_on_their_own(space, shop
 def test_an_unknown_mode_or_a_table_without_key_is_rejected(shop, table, mode):
     with pytest.raises(ConfigurationError):
         Unification(**shop).unify("shop", table, mode)
+
+
+def test_a_shared_feed_is_split_once_and_each_tenant_touches_only_its_partitions(space):
+    def tenants(feed):
+        return {name: RawTable(feed.for_tenant("name", name)) for name in "ab"}
+
+    unified = UnifiedTable(Replica(space.keyed(), ["_source", "id"]), space.checkpoint)
+    first = tenants(space.land(change(1, "a", INSERT, 0), change(1, "b", INSERT, 0)))
+    own_files = TenantSplitter(f"{space.root}/split").own_files(first["a"]).source
+    assert "PartitionFilters: [isnotnull(name" in plan_of(own_files.read())
+    unified.merge_directly(first)
+    space.keyed().merge(space.frame("_source string, id bigint", ("c", 1)), Merge("update_insert", ["_source", "id"]))
+
+    with patch.object(tables, "merge_images", wraps=tables.merge_images) as merging:
+        unified.merge_directly(tenants(space.land(change(2, "a", INSERT, 0), mode="overwrite")))
+    assert rows_of(space.keyed().read(), "_source", "id") == [("a", 2), ("c", 1)]
+    assert sorted(call.args[2].kind for call in merging.call_args_list) == ["delete", "delete", "delete_update_insert"]
+    assert all("PartitionFilters: [(coalesce(_partition" in plan_of(call.args[0]) for call in merging.call_args_list)

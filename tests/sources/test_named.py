@@ -185,6 +185,22 @@ def test_a_dimension_takes_changes_in_any_order_and_every_batch_twice(space, sch
     assert rows_of(dimension.read().drop("sk")) == history(changes)
 
 
+def test_a_delete_that_reaches_an_empty_dimension_first_still_ends_the_version(space, schema):
+    changes = [change(1, "a", DELETE, 2), change(1, "a", INSERT, 1)]
+    dimension, rule = NamedTable(space.spark, f"{schema}.t"), Versioning(ID, ["name"])
+    for one in changes:
+        DimensionStream(source=space.land(one), checkpoint=space.checkpoint, dimension=dimension, rule=rule).run()
+    assert rows_of(dimension.read()) == history(changes)
+
+
+def test_a_table_that_refuses_to_give_a_feed_is_replicated_from_its_rows(space, catalog, schema):
+    loaded(f"{schema}.item", space.frame(f"{ROWS}, _deleted boolean", (1, "a", False), (2, "b", True)))
+    raw = RawCatalog.in_catalog(catalog, feed_options={"readChangeFeed": "true"}).locate(schema.split(".")[1], "item")
+    replica = Replica(space.keyed(), ID)
+    assert replica.catch_up(raw, space.checkpoint).recovery == "missing_feed"
+    assert rows_of(replica.table.read(), "id", "name") == [(1, "a")]
+
+
 def test_image_stages_are_named_after_their_target(space, schema):
     ImageStream(
         source=space.land(change(1, "a", DELETE, 1)),

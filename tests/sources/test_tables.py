@@ -1,16 +1,16 @@
 import random
-import shutil
+from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from instep import Batch, ConcurrentWrite, ConfigurationError, Declaration, Merge, MissingTable, Replica
+from instep import Batch, ConfigurationError, Declaration, Merge, MissingTable, PlainTable, Replica
 from instep.functions.changes import INSERT
 from instep.operators.changes import live_rows
 from instep.sources import storage, tables, versions
-from tests.support import Crash, change, hour, rows_of
+from tests.support import Crash, change, hour, plan_of, rows_of
 
 ID, ROWS = ["id"], "id int, v string"
 APPLY = Merge.of_changes(ID, "s.v IS NULL")
@@ -21,10 +21,11 @@ def table(space):
     return space.keyed().load(space.frame(ROWS, (1, "a"), (2, "b")), ID)
 
 
-def test_a_plain_table_can_be_overwritten_from_itself_and_keeps_its_versions(space):
+def test_a_plain_table_can_be_overwritten_from_itself(space):
     table = space.table().overwrite(space.frame(ROWS, (1, "a")))
-    table.overwrite(table.read().selectExpr("id + 1 AS id"))
-    assert (rows_of(table.read(version=0)), rows_of(table.read())) == ([(1, "a")], [(2,)])
+    before = table.read()
+    table.overwrite(before.selectExpr("id + 1 AS id"))
+    assert (rows_of(before), rows_of(table.read())) == ([(1, "a")], [(2,)])
 
 
 def test_a_batch_is_appended_once_and_may_bring_a_column(space):
@@ -34,15 +35,51 @@ def test_a_batch_is_appended_once_and_may_bring_a_column(space):
     assert rows_of(table.read()) == [(1, None), (2, "b")]
 
 
-def test_rows_and_feed_follow_a_dict_through_merges_and_compactions(space, table, monkeypatch, at_any_size):
-    monkeypatch.setattr(tables, "MIN_CHANGE_SETS", 3)
-    dice, model = random.Random(1), {1: "a", 2: "b"}
+def test_rows_and_feed_follow_a_dict_through_merges_that_fill_and_empty_partitions(space, at_any_size):
+    table = space.keyed().ensure(Declaration(ROWS, ID, partition_by="id DIV 2"))
+    dice, model = random.Random(1), {}
     for _ in range(5):
         changes = {key: dice.choice(["x", "y", None]) for key in dice.sample(range(9), 5)}
         model = {key: value for key, value in (model | changes).items() if value}
         assert rows_of(table.merge(space.frame(ROWS, *changes.items()), APPLY).read()) == sorted(model.items())
     assert rows_of(live_rows(table.feed().read(), ID, flag=None), "id", "v") == sorted(model.items())
-    assert [int(Path(folder).name) for folder in table.unused_folders()] == [0, 1, 2, 3]
+
+
+def test_a_merge_reads_and_rewrites_only_the_partitions_of_its_keys(space, as_if_large):
+    old, recent = 1, tables.KEYS_PER_STRETCH + 1
+    table = space.keyed().load(space.frame(ROWS, (old, "a"), (recent, "b")), ID)
+    before = set(table.read().inputFiles())
+    with patch.object(tables, "merge_images", wraps=tables.merge_images) as merging:
+        table.merge(space.frame(ROWS, (recent, "c")), APPLY)
+    assert "PartitionFilters: [(coalesce(_partition" in plan_of(merging.call_args.args[0])
+    assert {Path(file).parent.name for file in before & set(table.read().inputFiles())} == {"_partition=0"}
+    assert rows_of(table.read()) == [(old, "a"), (recent, "c")]
+
+
+def test_any_text_can_name_a_partition(space):
+    rows = [(name, 1) for name in ("", "a}b{c,*", "é/ %41", "007")]
+    table = space.keyed().load(space.frame("_source string, n int", *rows), ["_source"])
+    table.merge(table.read(), Merge("update", ["_source"], {"n": "2"}))
+    assert rows_of(table.read()) == sorted((name, 2) for name, _ in rows)
+    assert table.feed().read().count() == 3 * len(rows)
+
+
+def test_types_are_widened_for_the_rows_so_far_or_the_change_is_refused(space):
+    narrow = space.frame("id int, a decimal(6,2), b array<float>", (1, Decimal("1.25"), [0.5]))
+    wide = space.frame("id bigint, a decimal(20,4), b array<double>", (2**40, Decimal("1.2345"), [0.1]))
+    table = space.keyed().load(narrow, ID).widen(wide.schema).merge(wide, Merge("update_insert", ID))
+    assert rows_of(table.widen(narrow.schema).read()) == rows_of(narrow) + rows_of(wide)
+    with pytest.raises(ConfigurationError, match="a changed from decimal"):
+        table.widen(space.frame("a string").schema)
+
+
+def test_a_plain_table_is_read_by_its_name_and_its_path_without_the_library(space):
+    table = PlainTable(space.spark, f"{space.root}/report", "default.plain_report")
+    table.overwrite(space.frame(ROWS, (1, "a"))).overwrite(space.frame(ROWS, (2, "b")))
+    space.spark.sql("DROP TABLE plain_report")
+    table.append(space.frame(ROWS, (3, "c")))
+    by_name, by_path = space.spark.table("plain_report"), space.spark.read.parquet(table.path)
+    assert rows_of(by_name) == rows_of(by_path) == [(2, "b"), (3, "c")]
 
 
 def test_a_merge_writes_only_what_it_changes_and_a_replay_nothing(space, table):
@@ -87,12 +124,12 @@ def test_the_slower_of_two_writers_fails_and_loses_nothing_of_the_other(space, t
             table.merge(space.frame(ROWS, (3, "fast")), APPLY)
         return publish(*arguments)
 
-    with patch.object(storage, "publish", overtaken), pytest.raises(ConcurrentWrite):
+    with patch.object(storage, "publish", overtaken), pytest.raises(FileExistsError):
         table.merge(space.frame(ROWS, (3, "slow")), APPLY)
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "fast")]
 
 
-def test_numbers_survive_updates_and_restores_and_are_never_reused(space):
+def test_numbers_survive_updates_and_are_never_reused(space):
     table = space.keyed().ensure(Declaration(f"no bigint, {ROWS}", ID, identity="no"))
 
     def numbers_after(*changes):
@@ -101,19 +138,12 @@ def test_numbers_survive_updates_and_restores_and_are_never_reused(space):
     first = numbers_after((1, "a"), (2, "b"))
     assert numbers_after((1, "changed"), (2, None)) == {1: first[1]}
     assert numbers_after((2, "back"))[2] > max(first.values())
-    assert dict(rows_of(table.restore(1).read(), "id", "no")) == first
     with pytest.raises(ConfigurationError):
         table.merge(table.read(), APPLY)
 
 
-def test_a_restore_empties_columns_that_were_added_since(space, table):
-    table.merge(space.frame(f"{ROWS}, extra int", (1, "a", 5), (3, "c", 6)), APPLY)
-    assert rows_of(table.restore(0).read()) == [(1, "a", None), (2, "b", None)]
-
-
 def test_a_table_may_keep_the_commit_version_of_its_source(space):
     table = space.keyed().load(space.frame("id int, _commit_version bigint", (1, 77)), ID)
-    table.compact()
     assert rows_of(table.read()) == [(1, 77)]
     assert rows_of(table.feed().read(), "_upstream_version", "_commit_version") == [(77, 0)]
 
@@ -124,7 +154,6 @@ def test_the_commit_version_of_a_source_may_be_part_of_the_key(space, at_any_siz
     for changes in ([(1, 7, "A"), (1, 9, "c")], [(1, 8, None), (1, 10, "d")]):
         table.merge(space.frame(columns, *changes), Merge.of_changes(keys, "s.v IS NULL"))
     assert rows_of(table.read()) == [(1, 7, "A"), (1, 9, "c"), (1, 10, "d")]
-    assert rows_of(table.restore(0).read()) == [(1, 7, "a"), (1, 8, "b")]
 
 
 def test_deletes_committed_to_an_empty_table_leave_no_row(space):
@@ -137,26 +166,6 @@ def test_a_commit_is_never_dated_before_the_one_it_follows(space, table):
     assert rows_of(live_rows(table.feed().read(), ID, flag=None), "id", "v") == [(1, "later"), (2, "b")]
 
 
-def test_a_new_reader_starts_from_a_snapshot_after_older_folders_are_gone(space, table):
-    snapshot = table.merge(space.frame(ROWS, (1, None), (3, "c")), APPLY).compact()
-    for wrong in (snapshot - 1, snapshot + 1):
-        with pytest.raises(ConfigurationError):
-            table.feed(wrong)
-    copy = Replica(space.keyed("copy"), ID, soft_deletes=False)
-    for changes in ([(2, "B")], [(3, None), (4, "d")]):
-        for folder in table.unused_folders():
-            shutil.rmtree(folder)
-        table.merge(space.frame(ROWS, *changes), APPLY)
-        assert rows_of(copy.run(table.feed(snapshot), space.checkpoint).read(), "id", "v") == rows_of(table.read())
-        table.compact()
-
-
-def test_a_version_that_only_added_a_column_is_no_snapshot(space, table):
-    table.widen(space.frame("extra int").schema)
-    with pytest.raises(ConfigurationError):
-        table.feed(snapshot=table.version)
-
-
 def test_readers_of_the_feed_drop_the_key_that_a_row_gave_up(space, table):
     table.merge(space.frame(ROWS, (2, "a"), (3, "b")), Merge("update", ["v"]))
     assert rows_of(table.read()) == [(2, "a"), (3, "b")]

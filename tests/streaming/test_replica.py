@@ -1,9 +1,13 @@
 from dataclasses import replace
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from instep import ConfigurationError, Connector, NotAFeed, RawTable, Replica
 from instep.functions.changes import DELETE, INSERT, POSTIMAGE
+from instep.streaming.recovery import FORMAT_ERRORS, MISSING_FEED, NO_RECOVERY, RESYNC
 from tests.support import FEED, change, despite_crashes, hour, in_commit_order, live, random_feed, rows_of
 
 SNAPSHOT = "id bigint, name string, _deleted boolean"
@@ -88,3 +92,60 @@ def test_a_repair_publishes_only_the_rows_that_differ(space, replica, at_any_siz
     assert rows_of(replica.table.read(), "id", "name") == [(1, "old"), (2, None), (5, "new")]
     published = replica.table.feed().from_version(2).read().filter("_change_type != 'update_preimage'")
     assert rows_of(published, "id", "_change_type") == [(2, POSTIMAGE), (3, DELETE), (4, DELETE), (5, INSERT)]
+
+
+def test_every_reload_in_place_is_noticed_without_a_marker(space, replica, three_rows):
+    for key in (4, 5):
+        raw = RawTable(space.land(change(key, "new", INSERT, 0), mode="overwrite"))
+        assert [replica.catch_up(raw, space.checkpoint).recovery for _ in range(2)] == [RESYNC, NO_RECOVERY]
+        assert rows_of(replica.table.read(), "id") == [(key,)]
+    assert not list(Path(space.checkpoint).glob("*mirror"))
+
+
+def test_a_feed_whose_oldest_files_expired_is_not_taken_for_a_reload(space, replica, three_rows):
+    (expired,) = Path(space.root, "feed").glob("*.parquet")
+    raw = RawTable(space.land(change(4, "new", INSERT, 1)))
+    expired.unlink()
+    assert replica.catch_up(raw, space.checkpoint).recovery == NO_RECOVERY
+    assert replica.table.read().count() == 4
+
+
+def test_a_second_outage_ends_with_the_values_of_its_snapshot(space, replica, three_rows):
+    snapshot = RawTable(space.land((1, "a", False), folder="snapshot", columns=SNAPSHOT))
+    feed = RawTable(space.land(change(1, "b", POSTIMAGE, 1)))
+    for raw, recovery, name in [(snapshot, MISSING_FEED, "a"), (feed, NO_RECOVERY, "b"), (snapshot, MISSING_FEED, "a")]:
+        assert replica.catch_up(raw, space.checkpoint).recovery == recovery
+        assert rows_of(replica.table.read(), "id", "name") == [(1, name), (2, "old"), (3, "old")]
+    settled = replica.table.version
+    assert replica.follow(snapshot, space.checkpoint).version == settled
+
+
+@pytest.mark.parametrize("error", [*FORMAT_ERRORS, "ANOTHER_ERROR"])
+def test_an_accident_that_only_the_running_stream_reports_is_recovered_from_once(space, replica, three_rows, error):
+    snapshot = space.land((1, "new", False), folder="snapshot", columns=SNAPSHOT)
+    raw, errors = RawTable(space.land(change(1, "new", POSTIMAGE, 1)), snapshot=snapshot), [error]
+
+    def handle(images, batch):
+        if errors:
+            raise PySparkException(errors.pop())
+        replica.apply(images, batch)
+
+    if error in FORMAT_ERRORS:
+        assert replica.catch_up(raw, space.checkpoint, handle).recovery == FORMAT_ERRORS[error]
+        assert rows_of(replica.table.read(), "id", "name")[0] == (1, "new")
+    else:
+        with pytest.raises(PySparkException, match=error):
+            replica.catch_up(raw, space.checkpoint, handle)
+
+
+def test_a_reload_with_a_wider_decimal_is_not_rounded(space, replica):
+    for kind, amount in (("decimal(18,2)", "1.20"), ("decimal(20,4)", "1.2345")):
+        columns = FEED.replace("name string", f"name {kind}")
+        feed = space.land(change(1, Decimal(amount), INSERT, 0), columns=columns, mode="overwrite")
+        assert rows_of(replica.follow(RawTable(feed), space.checkpoint).read(), "name") == [(Decimal(amount),)]
+
+
+def test_a_batch_that_goes_back_in_time_is_warned_of(space, replica, caplog):
+    for version, is_late in ((2, False), (2, False), (3, False), (1, True)):
+        replica.run(space.land(change(1, "a", INSERT, version)), space.checkpoint)
+        assert ("goes back from 2024-01-01 03:00:00" in caplog.text) == is_late

@@ -153,12 +153,12 @@ def despite_crashes(job: Callable, *arguments: object) -> int:
     """Run a job that dies right after each of its first two writes to any table, restarting it until it ends."""
     publish, crashes = storage.publish, Counter()
 
-    def publish_and_die(spark: SparkSession, draft: str, path: str) -> bool:
-        published, table = publish(spark, draft, path), path.rpartition("/")[0]
+    def publish_and_die(spark: SparkSession, draft: str, path: str) -> None:
+        publish(spark, draft, path)
+        table = path.rpartition("/")[0]
         if crashes[table] < 2:
             crashes[table] += 1
             raise Crash(path)
-        return published
 
     with patch.object(storage, "publish", publish_and_die):
         while True:

@@ -52,7 +52,8 @@ def test_reports_are_collected_once_for_each_time(space, bronze_options):
     main(["unify", *bronze_options, "--product=ledger", "--table=invoice"])
     for day in ("2999-01-01", "2999-01-01", "2999-01-02"):
         main(["collect-reports", f"area={space.root}/bronze", f"--history={space.table().path}", f"--at={day}"])
-    assert rows_of(space.table().read(), "nome_catalog", "nome_table", "qtd_bronze") == [("area", "invoice", 3)] * 2
+    history = space.spark.read.parquet(space.table().path)
+    assert rows_of(history, "nome_catalog", "nome_table", "qtd_bronze") == [("area", "invoice", 3)] * 2
 
 
 def test_a_replica_is_repaired_from_a_snapshot(space, bronze_options):
@@ -63,21 +64,19 @@ def test_a_replica_is_repaired_from_a_snapshot(space, bronze_options):
     assert rows_of(persons.read(), "person_id", "surname") == [(8, "Oak")]
 
 
-def test_history_shows_what_the_latest_commits_changed(space, capsys):
-    table = space.keyed().load(space.frame("id int", (1,), (2,)), ["id"])
-    table.commit(space.frame("id int, _change_type string", (1, DELETE)))
-    main(["history", table.path])
-    lines = [line.replace(" ", "").split("|") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
-    assert [(line[1], *line[3:6]) for line in lines[1:]] == [("1", "0", "0", "1"), ("0", "2", "0", "0")]
-
-
-def test_a_table_is_restored_and_compacted(space, capsys):
-    table = space.keyed().load(space.frame("id int", (1,)), ["id"])
-    table.commit(space.frame("id int, _change_type string", (1, DELETE)))
-    main(["restore", table.path, "0"])
-    main(["compact", table.path])
-    assert rows_of(table.read()) == [(1,)]
-    assert [int(Path(folder).name) for folder in capsys.readouterr().out.split()] == [0, 1, 2]
+def test_a_newly_landed_table_is_found_without_a_listing_and_reported_by_name(space, bronze_options):
+    options = [option for option in bronze_options if not option.startswith("--listing")]
+    space.spark.sql(f"CREATE SCHEMA cli_audit LOCATION '{space.root}/audit'")
+    named = ["--report-schema=cli_audit", f"--history={space.root}/history", "--history-table=cli_audit.history"]
+    main(["replicate", *options, *named])
+    space.land(("ledger", "dbo", "item", "id", 1, "int", "PK", None, None), folder="dictionary", columns=DICTIONARY)
+    for table in ("item", "connector_log"):
+        space.land(change(1, "a", INSERT, 0), folder=f"raw/ledger_dbo/{table}")
+    main(["replicate", *options, *named])
+    history = rows_of(space.spark.table("cli_audit.history"), "run_no", "nome_table", "qtd_bronze", "changed_keys")
+    assert history[2:] == [(2, "invoice", 3, 0), (2, "item", 1, 1), (2, "person", 1, 0)]
+    assert history[:2] == [(1, "invoice", 3, 3), (1, "person", 1, 1)]
+    assert space.spark.table("cli_audit.catalog_raw").count() == 3
 
 
 def test_every_bookkeeping_job_is_listed_with_its_purpose(capsys):
