@@ -1,7 +1,7 @@
 import pytest
 
 from instep.operators.diff import drifted_keys, net_changes, range_checksums, row_drift, snapshot_diff
-from tests.support import FEED, hour, live, random_feed, rows_of
+from tests.support import FEED, hour, live, plan_of, random_feed, rows_of
 
 ID, COLUMNS = ["id"], "id int, a string, b string"
 
@@ -49,12 +49,20 @@ def test_nested_values_are_compared_too(old, new):
 
 
 def test_checksums_notice_a_value_that_moved_to_another_column(old, new):
-    expected = [(-10, 1, 1, True), (10, 1, 1, False), (20, 0, 1, False), (30, 1, 0, False), (40, 1, 1, False)]
-    assert rows_of(range_checksums(new, old, "id", ["a", "b"], width=10)) == expected
+    expected = [(-1, 1, 1, True), (8, 1, 1, False), (17, 0, 1, False), (26, 1, 0, False), (35, 1, 1, False)]
+    assert rows_of(range_checksums(new, old, "id", ["a", "b"], ranges=5)) == expected
+
+
+def test_only_checksums_are_shuffled_and_their_number_does_not_grow(spark):
+    rows = spark.range(10_000).selectExpr("id", "string(id) AS a")
+    checksums = range_checksums(rows, rows, "id", ["a"], ranges=7)
+    (shuffled,) = plan_of(checksums).split("Exchange")[1:]
+    assert "partial_sum" in shuffled.splitlines()[1]
+    assert checksums.filter("in_step").count() == 7
 
 
 def test_checksums_notice_a_row_that_only_one_side_has_twice(old):
-    assert not range_checksums(old.union(old), old.limit(0), "id", ["a"], width=10).filter("in_step").count()
+    assert not range_checksums(old.union(old), old.limit(0), "id", ["a"], ranges=5).filter("in_step").count()
 
 
 def test_net_changes_lead_from_one_state_to_the_other(space):
