@@ -168,7 +168,7 @@ def edit_components(
     """For each row its key and ``component_id``, the least key that a chain of near copies reaches.
 
     Texts are near copies if their fingerprints agree in a whole ``band`` of samples and their edit distance is at most
-    ``max_percent`` of the longer. So no link is false, and a true one is missed the less often the more walks there are.
+    ``max_percent`` of the longer. So no link is false, and more walks miss fewer of the true ones.
     Equal texts always link, null counting as empty, and a repeated row is one more copy. A null key has a null
     component. Further columns are ignored, and an empty table gives an empty one.
     """
@@ -183,10 +183,14 @@ def edit_components(
     nodes = store(described.dropna().groupBy("digest", "size", "print").agg(F.min("id").alias("node")))
     starts = range(1, 2 * embedding.walks * embedding.samples, 2 * band)
     bands = F.array([F.xxhash64(F.lit(start), F.substring("print", start, 2 * band)) for start in starts])
-    contents = texts.toDF("node", "content").join(broadcast_if_small(nodes).select("node"), "node", "left_semi")
+    filed = in_groups(nodes.withColumns({"tokens": bands, "skipped": F.lit(0)}))
+    # Only the texts that share a band with another are kept at hand for verification.
+    postings = filed.select("node", F.explode("tokens").alias("token"))
+    shared = store(postings.groupBy("token").count().filter("count > 1"))
+    wanted = broadcast_if_small(store(postings.join(shared, "token").select("node").distinct()))
     join = GroupedJoin(
-        filed=in_groups(nodes.withColumns({"tokens": bands, "skipped": F.lit(0)})),
-        contents=contents,
+        filed=store(filed.join(wanted, "node", "left_semi")),
+        contents=store(texts.toDF("node", "content").join(wanted, "node", "left_semi").distinct()),
         may_link=f"100L * abs(a.size - b.size) <= {max_percent}L * greatest(a.size, b.size)",
         is_link=F.arrow_udf(are_near, "boolean")("a", "b"),
     )

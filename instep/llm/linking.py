@@ -62,8 +62,8 @@ class GroupedJoin:
         """Candidate pairs of groups in different components. Those of a token's largest one never meet each other."""
         postings = _postings(placed.select(*_FILING).distinct())
         shares = postings.groupBy("token", "group.leader").count()
-        largest = shares.groupBy("token").agg(F.expr("max(struct(count, leader)).leader AS major"), F.count("*"))
-        contested = store(postings.join(store(largest.filter("`count(1)` > 1").select("token", "major")), "token"))
+        major = F.expr("IF(count(*) > 1, max(struct(count, leader)).leader, NULL) AS major")
+        contested = store(postings.join(store(shares.groupBy("token").agg(major).dropna()), "token"))
         outsiders = contested.filter("group.leader != major")
         pairs = _side(contested, "a").join(_side(outsiders, "b"), "token").filter(self.may_link)
         apart = pairs.filter("a.group.leader = a.major OR a.group.leader < b.group.leader")
@@ -86,9 +86,8 @@ def in_groups(nodes: DataFrame) -> DataFrame:
 
 def with_components(members: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace ``node`` by the ``component_id`` that it belongs to."""
-    return members.join(leaders, "node", "left").withColumn("component_id", F.coalesce("leader", "node")).drop(
-        "leader", "node"
-    )
+    led = members.join(leaders, "node", "left")
+    return led.withColumn("component_id", F.coalesce("leader", "node")).drop("leader", "node")
 
 
 def _postings(groups: DataFrame) -> DataFrame:

@@ -223,7 +223,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, keys: Sequence[str] = ("do
 
 def assemble(packed: DataFrame) -> DataFrame:
     """One row for each sequence of packed pieces: its ``ids``, and the ``offsets`` that attention must not cross."""
-    sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+    sequences = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, ids))) AS parts"))
     return sequences.selectExpr(
         "sequence_id", "aggregate(parts.ids, X'', (head, tail) -> head || tail) AS ids", "parts.offset AS offsets"
     )

@@ -39,7 +39,8 @@ def test_likeness_falls_as_the_edits_grow(space):
     texts = [prose(dice, 300) for _ in range(30)]
     rows = [(name, text, change(text)) for name, change in changes.items() for text in texts] + [("same", None, "")]
     alike = likeness(spark, fingerprint(spark, "one"), fingerprint(spark, "other"))
-    means = dict(space.frame("change string, one string, other string", *rows).groupBy("change").agg(F.avg(alike)).collect())
+    pairs = space.frame("change string, one string, other string", *rows)
+    means = dict(pairs.groupBy("change").agg(F.avg(alike)).collect())
     assert means["same"] == 1 > means["typo"] > 0.9 > 0.75 > means["tail"] > 0.6 > 0.25 > means["other"]
 
 

@@ -72,8 +72,9 @@ def test_a_large_family_is_connected_with_a_linear_number_of_comparisons(space):
 
 def test_one_row_of_each_component_stays_and_all_that_cannot_link(space):
     text = prose(random.Random(6), 200)
-    rows = [(4, f"{text} more"), (3, text), (3, text), (9, text.upper()), (None, text), (5, None), (5, None), (7, "own")]
-    assert rows_of(keep_one_of_each(space.frame(DOCS, *rows))) == [(None, text), (3, text), (5, None), (5, None), (7, "own")]
+    kept = [(None, text), (3, text), (5, None), (5, None), (7, "own")]
+    copies = [(4, f"{text} more"), (3, text), (9, text.upper())]
+    assert rows_of(keep_one_of_each(space.frame(DOCS, *copies, *kept))) == kept
 
 
 def test_a_similarity_that_links_everything_is_rejected():

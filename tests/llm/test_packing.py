@@ -49,7 +49,7 @@ def test_the_histogram_packs_as_the_pieces_would_one_by_one(seed):
     lengths = dice.choices([dice.randint(1, capacity) for _ in range(dice.randint(1, 40))], k=dice.randrange(200))
     loads = Counter()
     for run in lay_out(Counter(lengths), capacity):
-        loads.update(dict.fromkeys(range(run.first_sequence, run.first_sequence + run.sequences), run.each * run.length))
+        loads.update({run.first_sequence + place: run.each * run.length for place in range(run.sequences)})
     assert sorted(loads.values()) == loads_piece_by_piece(lengths, capacity)
 
 

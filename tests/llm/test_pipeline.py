@@ -1,8 +1,9 @@
 """The pipeline and the queries on the sample corpus."""
 
 import hashlib
-import os
+import re
 import zlib
+from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -11,6 +12,7 @@ import corpus_pipeline
 from instep.llm import queries
 from instep.llm.bpe import packed_ids
 from instep.sources.storage import materialize
+from tests.bookkeeping.compare import bag, stated_rows
 from tests.llm.corpus import least_reachable
 from tests.llm.test_jaccard import all_links, shingles
 from tests.llm.test_packing import ended_ids, gapless_loads
@@ -20,8 +22,8 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 
 
 @pytest.fixture(scope="module")
-def samples():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples(sample_root):
+    return f"{sample_root}/sf0.001"
 
 
 def test_each_stage_does_its_part_on_what_the_one_before_kept(space, samples):
@@ -41,7 +43,8 @@ def test_each_stage_does_its_part_on_what_the_one_before_kept(space, samples):
 
     keys = sorted(kept["language"].keys() - {None})
     links = all_links([shingles(kept["language"][key], 5) for key in keys], 80)
-    assert kept["near_duplicates"].keys() == {None, *(keys[least] for least in least_reachable(range(len(keys)), links))}
+    leaders = {keys[least] for least in least_reachable(range(len(keys)), links)}
+    assert kept["near_duplicates"].keys() == {None, *leaders}
 
     assert any(map(plain_spans, kept["near_duplicates"].values()))
     assert not any(map(plain_spans, kept["personal_data"].values()))
@@ -60,6 +63,11 @@ def test_no_documents_give_no_sequences(space):
     assert corpus_pipeline.run(space.spark, space.root).collect() == []
 
 
+def test_components_are_those_that_their_statement_gives(spark, samples):
+    found = queries.jaccard_components(spark, samples).toArrow().to_pylist()
+    assert bag(found) == bag(stated_rows(samples, queries.jaccard_components))
+
+
 def test_held_out_documents_get_their_language(spark, samples):
     rows = queries.language_predictions(spark, samples).join(queries.documents(spark, samples), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
@@ -72,3 +80,13 @@ def test_digests_are_those_of_the_spans_and_the_text(spark, samples):
         spans = ",".join(f"{kind}:{start}:{end}" for start, end, kind in plain_spans(row.text))
         assert (row.base_sha256, row.n_ip) == (hashlib.sha256(spans.encode()).hexdigest(), spans.count("ip:"))
         assert row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
+
+
+def test_the_examples_in_the_readme_run(space, samples):
+    for table in ("documents.parquet", "embeddings.parquet"):
+        Path(space.root, table).symlink_to(f"{samples}/{table}")
+    blocks = re.findall(r"```python\n(.*?)```", Path(queries.__file__).with_name("README.md").read_text(), re.DOTALL)
+    script = "\n".join(blocks).replace("/lake", space.root).replace("/vocabularies/", queries.tokenizer_file(""))
+    exec(script, names := {"spark": space.spark})
+    assert space.spark.read.parquet(f"{space.root}/sequences").count() > 20
+    assert names["nearest"].count() == 10 * names["vectors"].filter("vec_id % 100 = 0").count()

@@ -40,7 +40,8 @@ def test_counts_equal_those_of_a_full_unigram_segmentation(space):
     pieces = [(source.id_to_piece(piece), source.get_score(piece)) for piece in range(len(source))]
     full = Tokenizer(models.Unigram(pieces, source.unk_id(), byte_fallback=True))
     # That library would take the spelling of a control piece in a text for the piece.
-    texts = [text for text in ODD_TEXTS if "<" not in (text or "")] + scrambles(2, 2000) + [prose(random.Random(2), 9000)]
+    texts = [text for text in ODD_TEXTS if "<" not in (text or "")]
+    texts += [*scrambles(2, 2000), prose(random.Random(2), 9000)]
     expected = [len(full.encode(source.normalize(text or ""))) for text in texts]
     assert expected[:2] == [0, 0]
     assert in_id_order(count_tokens(numbered(space, texts), UnigramCounter(model)), "n_tokens") == expected
