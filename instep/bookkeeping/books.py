@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.changes import DELETED_FLAG
 from instep.operators.changes import live_rows
-from instep.plans.backfill import Period
+from instep.plans.backfill import ALL_TIME, Period
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
 from instep.sources.feeds import Source
 from instep.sources.plain import PlainTable
@@ -137,11 +137,11 @@ class Books:
         """The silver invoice table, which starts as a copy of the hand-corrected one."""
         return self.keyed("silver/invoice").load(self.read("invoice_target"), KEYS["invoice"])
 
-    def changes(self, table: str, *values: str) -> Source:
-        """The keys, flags and these values of a source table's feed."""
-        return self.source(f"{table}_feed").select(*KEYS[table], *values, DELETED_FLAG)
+    def changes(self, table: str, *values: str, run: Period = ALL_TIME) -> Source:
+        """The keys, flags and these values of a source table's feed, as far as they fall in a run."""
+        return run.of(self.source(f"{table}_feed")).select(*KEYS[table], *values, DELETED_FLAG)
 
-    def parents(self, job: str, table: str, *values: str, run: Period = Period(1, None, None)) -> KeyedTable:
+    def parents(self, job: str, table: str, *values: str, run: Period = ALL_TIME) -> KeyedTable:
         """Bring a job's narrow replica of a parent table up to the end of a run."""
         replica = Replica(self.keyed(f"silver/{job}_{table}s"), KEYS[table])
-        return replica.run(run.of(self.changes(table, *values)), self.checkpoint(f"{job}_{table}s"))
+        return replica.run(self.changes(table, *values, run=run), self.checkpoint(f"{job}_{table}s"))

@@ -112,7 +112,7 @@ def gold_inferred_members(spark: SparkSession, data_dir: str, out: str | None =
     books = Books(spark, data_dir, out)
     dimension = MemberDimension(books.keyed("gold/person_members"), PERSON, surrogate="person_key")
     for run in periods(APRIL):
-        persons, invoices = run.of(books.changes("person", "surname")), run.of(books.changes("invoice", *PERSON))
+        persons, invoices = books.changes("person", "surname", run=run), books.changes("invoice", *PERSON, run=run)
         dimension.follow(persons, ["surname"], invoices, books.checkpoint("person_members"))
     return dimension.table.read()
 

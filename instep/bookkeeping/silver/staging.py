@@ -60,7 +60,7 @@ def _resolve_in_runs(
     for run in periods(APRIL):
         this_run = {"run_no": str(run.number)}
         staging = SilverStream(
-            source=run.of(books.changes(table, "person_id", "amount")),
+            source=books.changes(table, "person_id", "amount", run=run),
             checkpoint=books.checkpoint(f"{name}_pending"),
             keys=key,
             derive={**derive, "label": stage_operation()},
@@ -107,7 +107,7 @@ def _invoice_cycle(books: Books, run: Period) -> EntityCycle:
 
     def stream(table: str, *values: str, **settings) -> SilverStream:
         return SilverStream(
-            source=run.of(books.changes(table, *values)),
+            source=books.changes(table, *values, run=run),
             checkpoint=books.checkpoint(f"{name}_from_{table}"),
             keys=KEYS[table],
             derive={"gone": is_removal(), "label": stage_operation()},

@@ -73,9 +73,9 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
     tracked, most = math.ceil(16 / share), math.ceil(2 / share)
     sketch = F.expr(f"approx_top_k_accumulate({quoted(name)}, {tracked}) AS sketch")
     lanes = _in_lanes(rows.filter(column(name).isNotNull())).agg(F.count("*").alias("rows"), sketch)
-    summary = lanes.selectExpr(
-        "sum(rows) AS total_rows", f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS top"
-    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS top")
+    # Spark cannot combine no sketches at all, and is not asked to if there is no group.
+    summary = lanes.groupBy(F.lit("all")).agg(F.sum("rows").alias("total_rows"), top)
     return (
         summary.select("total_rows", F.inline("top"))
         .filter(F.col("count") >= 0.75 * share * F.col("total_rows"))

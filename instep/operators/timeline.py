@@ -4,6 +4,7 @@ A plain window sorts all rows of a key together, which stalls on a key that chan
 such a history is cut into slices of time. Each slice is handled alone, and only the rows at its edges
 meet the key's other slices. No window is larger than one slice of one key, or two rows per slice. Slices
 are narrow where the rows crowd and wide where they are sparse, so neither a burst nor a long tail fills a task.
+Where many rows share one time, they are cut further by the first of the columns that break their tie.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +13,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType
 
 from instep.functions.columns import column, columns, none_null
 from instep.functions.times import HOUR, ticks
@@ -25,9 +27,6 @@ _AT, _IS_PROBE, _TIE, _EVENT = "__at", "__is_probe", "__tie", "__event"
 # A fitted timeline has this many stretches of about equally many rows, each cut evenly into slices.
 STRETCHES = 64
 
-# Null times need a slice with a number too, since null marks the window in which the edges of all slices meet.
-_TIMELESS = -(2**63)
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -44,6 +43,7 @@ class Timeline:
     backward: bool = False
     slice_width: int = HOUR
     quantiles: Sequence[float] = ()
+    tie_quantiles: Sequence[float] = ()
 
     def apply(self, rows: DataFrame, work: Callable[[DataFrame, "Timeline"], DataFrame]) -> DataFrame:
         """Run ``work``, which treats each key on its own, with a timeline that slices only the hot keys.
@@ -55,8 +55,8 @@ class Timeline:
     def fitted(self, rows: DataFrame) -> "Timeline":
         """The same order with slices that hold about equally many of these rows, from one pass over their times."""
         shares = [step / STRETCHES for step in range(STRETCHES + 1)]
-        quantiles = rows.select(F.percentile_approx(self._instant(rows), shares)).first()[0]
-        return replace(self, quantiles=sorted(set(quantiles or ())))
+        times, ties = rows.select([F.percentile_approx(place, shares) for place in self._places(rows)]).first()
+        return replace(self, quantiles=sorted(set(times or ())), tie_quantiles=sorted(set(ties or ())))
 
     @property
     def unsliced(self) -> "Timeline":
@@ -90,16 +90,24 @@ class Timeline:
         order = [time.desc_nulls_first() if self.backward else time, *columns(self.ties)]
         return Window.partitionBy(*columns(self.keys), *parts).orderBy(*order)
 
-    def _instant(self, rows: DataFrame) -> Column:
-        return ticks(rows, self.time, "decimal(38,6)").cast("double")
+    def _places(self, rows: DataFrame) -> tuple[Column, Column]:
+        """A row's time and its first tie as numbers; the latter is null unless it is a time or a number."""
+        ordinal = {own.name for own in rows.schema if isinstance(own.dataType, DatetimeType | NumericType)}
+        ties = ordinal.intersection(self.ties[:1])
+        time, *tie = (ticks(rows, name, "decimal(38,6)").cast("double") for name in (self.time, *ties))
+        return time, tie[0] if tie else F.lit(None).cast("double")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        number = F.coalesce(self._slice_number(lanes_available(rows) // STRETCHES + 1), F.lit(_TIMELESS))
-        return rows.withColumn(_INSTANT, self._instant(rows)).withColumn(_SLICE, number).drop(_INSTANT)
+        (instant, tie), number = self._places(rows), self._slice_number(lanes_available(rows) // STRETCHES + 1)
+        # A time that many rows share is one of the quantiles, and so lies at the very start of a slice.
+        is_crowded = F.col(_INSTANT).isNull() | F.col(_INSTANT).isin(*self.quantiles)
+        among_equals = F.size(F.filter(F.lit([*self.tie_quantiles]).cast("array<double>"), lambda cut: cut <= tie))
+        part = F.struct(number, F.when(is_crowded, F.struct(column(self.time), among_equals)))
+        return rows.withColumn(_INSTANT, instant).withColumn(_SLICE, part).drop(_INSTANT)
 
     def _slice_number(self, cuts: int) -> Column:
         if len(self.quantiles) < 2:
-            return F.floor(F.col(_INSTANT) / self.slice_width)
+            return F.floor((F.col(_INSTANT) - sum(self.quantiles)) / self.slice_width)
         # A stretch also numbers what lies before its start and what lies after its end.
         slices = {
             end: f"{place * (cuts + 2)} + width_bucket({_INSTANT}, {start!r}D, {end!r}D, {cuts})"

@@ -28,6 +28,9 @@ class Period(NamedTuple):
         return feed.committed(self.since, self.before)
 
 
+ALL_TIME = Period(1, None, None)
+
+
 def periods(*cuts: datetime) -> list[Period]:
     """All of time, cut at these moments."""
     return [Period(number, *ends) for number, ends in enumerate(pairwise([None, *sorted(cuts), None]), 1)]

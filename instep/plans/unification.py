@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,7 +14,7 @@ from instep.functions.changes import DELETED_FLAG, SOURCE, is_change, is_clear
 from instep.functions.columns import column, literal
 from instep.operators.dictionary import SURROGATE_SUFFIX, sources_of, table_keys
 from instep.operators.frames import literal_rows, union_all
-from instep.plans.parallel import PARALLEL_JOBS, in_parallel
+from instep.plans.parallel import PARALLEL_JOBS, in_parallel, side_by_side
 from instep.sources.catalogs import Catalog, RawCatalog, RawTable
 from instep.sources.named import MergeTarget
 from instep.sources.storage import safe_name
@@ -166,9 +167,11 @@ class Unification:
             raise ConfigurationError(f"Unknown mode {mode!r}; choose one of {', '.join(MODES)}")
         schema = schema or product
         checkpoints = "/".join([self.checkpoints, "job-unified", *map(safe_name, (schema, table))])
-        unified = UnifiedTable(self._replica(product, table, mode, schema), checkpoints, self.jobs)
+        listed = sources_of(self.raw.listing(None), self.raw.tags, self.raw.name, product, table)
+        describe = partial(self._replica, product, table, mode, schema)
+        replica, tenants = side_by_side(self.bronze.spark, describe, lambda: sorted(listed.collect()))
+        unified = UnifiedTable(replica, checkpoints, self.jobs)
 
-        tenants = sorted(sources_of(self.raw.listing(None), self.raw.tags, self.raw.name, product, table).collect())
         sources = {name: raw for name, tenant, _ in tenants if (raw := self.raw.locate(tenant, table))}
         if mode == STAGED:
             unified.merge_staged(sources, self.bronze.stage_folder(schema, table))

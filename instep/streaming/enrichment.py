@@ -43,7 +43,8 @@ class LookupStep:
 class SqlStep:
     """Any query over the rows, which it calls ``view``, and over ``tables`` under their names.
 
-    The names exist only inside the query, so jobs that run side by side can use the same ones.
+    The names exist only inside the query, so jobs that run side by side can use the same ones. Each is a plain
+    scan, so adaptive execution splits a hot key in a direct join of two of them.
     """
 
     query: str

@@ -38,3 +38,11 @@ def test_slices_give_the_result_of_one_window_also_with_null_times(spark, times,
     timeline = Timeline(["key"], "at", ["id"], backward)
     middle = rows.filter(f"id BETWEEN 200 AND {ROWS - 200}")
     assert worked(rows, timeline.fitted(middle)) == worked(rows, timeline) == worked(rows, timeline.unsliced)
+
+
+@pytest.mark.parametrize("times", ["7", "CASE id DIV 1000 WHEN 0 THEN NULL WHEN 1 THEN 2500 ELSE id END"])
+def test_rows_that_share_one_time_are_sliced_by_their_tie(spark, times):
+    rows, timeline = spark.range(ROWS).selectExpr("id", "1 AS key", f"{times} AS at"), Timeline(["key"], "at", ["id"])
+    fitted = timeline.fitted(rows)
+    assert fitted._sliced(rows).groupBy("__slice").count().agg(F.max("count")).first()[0] < ROWS / 30
+    assert worked(rows, fitted) == worked(rows, timeline.unsliced)
