@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from instep.functions.columns import column
 from instep.llm.arrays import Ragged, scramble
 from instep.llm.linking import GroupedJoin, in_groups, with_components
-from instep.llm.runtime import broadcast_if_small, in_portions, portions, ship_package, store, whole_text
+from instep.llm.runtime import broadcast_if_small, portions, ship_package, store, whole_text
 from instep.llm.words import as_list, code_points
 
 # The coins repeat after this many steps, and a walk stays on one character for at most this many.
@@ -141,7 +141,14 @@ def fingerprint(spark: SparkSession, text: str, embedding: EditEmbedding = EditE
 
     It depends on nothing but the text, so equal texts and repeated rows have equal fingerprints.
     """
-    return in_portions(spark, embedding.fingerprints, "string", _PORTION_BYTES)(whole_text(text))
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(embedding)
+
+    # Fingerprints are small enough to return for a whole batch, which lets several columns share one worker.
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([shared.value.fingerprints(texts[part]) for part in portions(texts, _PORTION_BYTES)])
+
+    return F.arrow_udf(fingerprints, "string")(whole_text(text))
 
 
 def likeness(spark: SparkSession, one: Column | str, other: Column | str) -> Column:

@@ -21,7 +21,7 @@ from instep.sources.storage import materialize, scratch_folder, write_bytes
 PORTION_BYTES = 2 << 20
 
 # For work with smaller arrays that gains from seeing more at once.
-LARGE_PORTION_BYTES = 8 << 20
+LARGE_PORTION_BYTES = 4 << 20
 
 # The largest stored table of keys that is sent to every executor to spare the texts a shuffle.
 BROADCAST_BYTES = 8 << 20
@@ -54,6 +54,9 @@ def portions(strings: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slic
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, "right")))
         yield slice(start, stop)
         start = stop
+    # Workers outlive their tasks, and would otherwise hold on to the most memory that any of them took.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def whole_text(name: str) -> Column:
@@ -72,8 +75,10 @@ def in_portions(
     ship_package(spark)
     shared = spark.sparkContext.broadcast(compute)
 
-    def apply(strings: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(strings[portion]) for portion in portions(strings, max_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for strings in batches:
+            for portion in portions(strings, max_bytes):
+                yield shared.value(strings[portion])
 
     apply.__name__ = getattr(compute, "__name__", apply.__name__)
     return F.arrow_udf(apply, result)

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from instep.llm.arrays import Ragged, tally, window_hashes
-from instep.llm.runtime import portions
+from instep.llm.runtime import in_portions, portions
 from instep.llm.words import WordMemo, Words
 
 
@@ -41,3 +41,10 @@ def test_a_full_memo_forgets_but_stays_right():
     for words in ("ab", "ba", "bcde", "ea"):
         assert memo(pa.array(list(words))).to_pylist() == list(words.upper())
     assert asked == list("abcdee")
+
+
+def test_results_stay_with_their_rows_when_two_columns_are_portioned_differently(spark):
+    rows = spark.range(300).selectExpr("repeat('a', int(id % 7)) AS a", "repeat('b', int(id % 31)) AS b")
+    length = in_portions(spark, pc.utf8_length, "int", max_bytes=40)
+    measured = rows.select("a", "b", length("a"), length("b")).collect()
+    assert [(len(a), len(b)) for a, b, *_ in measured] == [row[2:] for row in measured]
