@@ -3,9 +3,8 @@
 ``job`` names one of ``JOBS``. The other settings are that job's attributes, with paths in place of tables
 and SQL text in place of columns. ``${name}`` in any text is filled in from the caller's variables.
 ``source`` is the path of a keyed table or of Parquet input, or a catalog's ``table`` with reader ``options``.
-``select`` prunes its columns, ``first_version`` skips its earlier commits, and ``snapshot`` opens a keyed
-table's feed with the rows of a compaction. Any other table may be a catalog's ``table`` too, with the attributes
-of a ``NamedTable``.
+``select`` prunes its columns, and ``first_version`` skips its earlier commits. Any other table may be a catalog's
+``table`` too, with the attributes of a ``NamedTable``.
 """
 
 import re
@@ -72,11 +71,11 @@ def _filled(setting: Any, variables: Mapping[str, str]) -> Any:
 
 def _source(spark: SparkSession, settings: dict[str, Any]) -> Source:
     """The input that ``source`` describes; takes out the settings that narrow it."""
-    given, snapshot = settings["source"], settings.pop("snapshot", None)
+    given = settings["source"]
     if isinstance(given, Mapping):
         source = NamedSource(spark, given["table"], options=given.get("options", {}))
     elif (table := KeyedTable(spark, given)).exists():
-        source = table.feed(snapshot)
+        source = table.feed()
     else:
         source = Source(spark, given)
     if "first_version" in settings:

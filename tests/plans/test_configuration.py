@@ -2,7 +2,6 @@
 
 import pytest
 
-from instep import Merge
 from instep.functions.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE
 from instep.plans.configuration import configured_job
 from tests.support import change, rows_of
@@ -53,12 +52,6 @@ def test_a_feed_is_read_from_a_first_version(space, run):
     assert rows_of(run(f'job = "silver_stream" {PLACES} first_version = 1 {NAMES}').read()) == [(2, "b")]
 
 
-def test_a_snapshot_leaves_out_the_rows_that_were_deleted_before_it(space, run):
-    source = space.keyed("feed").load(space.frame("id bigint, name string", (1, "a"), (2, "b")), ID)
-    snapshot = source.merge(space.frame("id bigint", (1,)), Merge("delete", ID)).compact()
-    assert rows_of(run(f'job = "silver_stream" {PLACES} snapshot = {snapshot} {NAMES}').read()) == [(2, "b")]
-
-
 def test_a_query_joins_the_batch_to_named_tables(space, run):
     space.land(change(1, "a", INSERT, 0))
     space.keyed("labels").load(space.frame("code string, label string", ("a", "Apple")), ["code"])
