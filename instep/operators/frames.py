@@ -11,6 +11,9 @@ from instep.functions.columns import listed, require_keys
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Spark puts input of unknown size at exabytes. An estimate beyond this says nothing.
+UNKNOWN_BYTES = 1 << 53
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that sorts first for each key; ``order`` lists the terms of a SQL ORDER BY.
@@ -58,6 +61,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of what a frame reads, leaving out any input whose size Spark does not know."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
+    return sum(size for size in sizes if size < UNKNOWN_BYTES)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of a frame's size is within the session's limit for broadcasting it."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

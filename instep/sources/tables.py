@@ -14,7 +14,7 @@ from instep.errors import ConfigurationError
 from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, POSTIMAGE, SOURCE
 from instep.functions.columns import columns, none_null, quoted, require_keys
 from instep.functions.times import moment, utc_now
-from instep.operators.frames import estimated_bytes
+from instep.operators.frames import UNKNOWN_BYTES, estimated_bytes
 from instep.operators.joins import as_keys_of, key_filter
 from instep.operators.merge import Merge, merge_images
 from instep.operators.numbering import with_unused_numbers
@@ -31,9 +31,6 @@ MAX_KEY_PARTITIONS = 512
 # Changes that weigh more than this share of a table, such as a replay, touch too much of it to be worth avoiding.
 MINOR_SHARE = 0.25
 
-# Spark puts input of unknown size at exabytes. An estimate beyond this says nothing about a batch.
-UNKNOWN_BYTES = 1 << 53
-
 # A table may keep its source's commit columns. In its own feed they make way for those of its own commits.
 UPSTREAM_NAMES = {COMMIT_VERSION: "_upstream_version", COMMIT_TIMESTAMP: "_upstream_timestamp"}
 
