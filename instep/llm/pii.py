@@ -92,13 +92,13 @@ _MENTION_TYPE = pa.struct(
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """For up to ``rounds`` turns, trust the patterns with ``min_support`` known instances and ``min_confidence``.
+    """For up to so many ``turns``, trust the patterns with ``min_support`` known instances and ``min_confidence``.
 
     A pattern's confidence is the sum of its distinct instances' scores over one more than their number. A seed
     scores 1 and any other instance as its best trusted pattern, so trust fades with the distance from the seeds.
     """
 
-    rounds: int = 3
+    turns: int = 3
     min_support: int = 4
     min_confidence: float = 0.7
 
@@ -109,7 +109,7 @@ class Bootstrap:
         count = known.count()
         # Decimals add up alike in any order, so a pattern on the threshold falls the same way in every run.
         confidence = F.expr("double(sum(CAST(score AS decimal(7, 6)))) / (count(*) + 1) AS confidence")
-        for _ in range(self.rounds):
+        for _ in range(self.turns):
             scored = edges.join(known, "instance", "left").groupBy("pattern")
             patterns = scored.agg(confidence, F.count("score").alias("support"))
             trusted = patterns.filter(f"support >= {self.min_support} AND confidence >= {self.min_confidence}")

@@ -31,8 +31,8 @@ _SIGNAL_STEPS = 12
 # Shares of fewer words than this say little, so their features count for less and the score stays near the prior.
 _ENOUGH_WORDS = 16
 
-_ROUNDS_OF_EM, _IMAGINED_DOCUMENTS, _LEAST_OBJECTION = 200, 5, 0.1
-_ROUNDS_OF_DESCENT, _MOMENTUM, _WEIGHT_DECAY = 80, 0.9, 1e-5
+_EM_STEPS, _IMAGINED_DOCUMENTS, _LEAST_OBJECTION = 200, 5, 0.1
+_DESCENT_STEPS, _MOMENTUM, _WEIGHT_DECAY = 80, 0.9, 1e-5
 
 
 class Labeller(NamedTuple):
@@ -145,7 +145,7 @@ class LabelModel:
         def rate(hits: np.ndarray, chances: np.ndarray, believed: np.ndarray) -> np.ndarray:
             return (hits + _IMAGINED_DOCUMENTS * believed) / (chances + _IMAGINED_DOCUMENTS)
 
-        for _ in range(_ROUNDS_OF_EM):
+        for _ in range(_EM_STEPS):
             members = model._memberships(says_good, says_bad).T * counts
             objects = rate(members @ says_bad, members @ (says_good | says_bad), belief.objects)
             objects[1:] = np.maximum(objects[1:], _LEAST_OBJECTION)
@@ -217,7 +217,7 @@ def _descend(labels: LabelModel, examples: pa.Table) -> QualityModel:
     rows = Ragged.of_bytes(examples["buckets"].combine_chunks(), "<i2")
     values = Ragged.of_bytes(examples["values"].combine_chunks(), "<f4").values
     buckets, velocity = rows.values.astype(np.intp), 0.0
-    for _ in range(_ROUNDS_OF_DESCENT):
+    for _ in range(_DESCENT_STEPS):
         errors = (_logistic(bias + rows.sum(weights[buckets] * values)) - targets) / len(targets)
         gradient = np.bincount(buckets, np.repeat(errors, rows.lengths) * values, len(weights))
         velocity = _MOMENTUM * velocity - gradient - _WEIGHT_DECAY * weights

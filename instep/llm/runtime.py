@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.functions.columns import column
-from instep.operators.frames import estimated_bytes
+from instep.operators.frames import estimated_bytes, input_bytes
 from instep.sources.storage import materialize, scratch_folder, write_bytes
 
 # Working arrays are some twenty times the text they come from, so a task takes this much text at a time.
@@ -115,7 +115,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_BYTES else stored
 
 
-def partitions_for(stored: DataFrame, bytes_each: int) -> int:
-    """The session's number of shuffle partitions, or more if a stored table needs that to stay within a size."""
-    configured = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, math.ceil(estimated_bytes(stored) / bytes_each))
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """The session's number of shuffle partitions, or more if the files behind a frame need that to be within a size."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(input_bytes(rows) / bytes_each))

@@ -71,7 +71,7 @@ class WordMemo:
     def __call__(self, distinct: pa.Array) -> pa.Array:
         while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
             self._words, self._results = self._words[: len(self._words) // 2], self._results[: len(self._words) // 2]
-        # Asking this way round builds the hash table on the smaller side.
+        # Looking the known words up among the new ones builds the hash table on the smaller side.
         asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked >= 0)
         places = np.full(len(distinct), -1)

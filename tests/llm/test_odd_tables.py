@@ -66,3 +66,8 @@ def test_every_row_has_a_result(docs, name):
 def test_dropping_copies_keeps_the_columns(docs):
     kept = keep_one_of_each(docs)
     assert (kept.columns, kept.count()) == (docs.columns, len(ROWS) - 1)
+
+
+def test_input_whose_size_spark_does_not_know_is_joined_too(spark):
+    docs = spark.createDataFrame([(1, "the same words"), (2, "The same words")], "doc_id int, text string")
+    assert sorted(JaccardJoin(docs.coalesce(1)).components().collect()) == [(1, 1, 1), (2, 1, 1)]
