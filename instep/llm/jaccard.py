@@ -105,7 +105,7 @@ class JaccardJoin:
         self._join = self._prefix_join(texts)
 
     def components(self) -> DataFrame:
-        """For each row its key, ``n_shingles`` and ``component_id``: the least key that links reach, its own included."""
+        """For each row its key, ``n_shingles`` and ``component_id``: the least of its own and all reached keys."""
         labels = store(with_components(self._nodes.select("digest", "node"), self._join.leaders()))
         return self._labelled(labels, "component_id")
 
@@ -126,9 +126,10 @@ class JaccardJoin:
         passes = Passes()
         survey = passes.save(texts.mapInArrow(partial(_survey, self._similarity, buckets), _SURVEY))
         marks = survey.filter("bucket IS NOT NULL").select("bucket", "marks", "holders")
-        met = marks.repartitionById(buckets, "bucket").mapInArrow(_count_met, "holder long, met long")
-        docs = survey.filter("bucket IS NULL").join(store(met.groupBy("holder").sum("met")), "holder", "left")
-        shared = "n_shingles - alone + zeroifnull(`sum(met)`)"
+        met = marks.repartitionById(buckets, "bucket").mapInArrow(partial(_met, buckets), "bucket int, holders binary")
+        counts = met.repartitionById(buckets, "bucket").mapInArrow(_counted, "holder long, met long")
+        docs = survey.filter("bucket IS NULL").join(store(counts), "holder", "left")
+        shared = "n_shingles - alone + zeroifnull(met)"
         may_link = f"100 * ({shared}) >= {self._similarity.percent} * n_shingles AS may_link"
         return passes.save(docs.selectExpr("id", "digest", "n_shingles", may_link))
 
@@ -216,16 +217,26 @@ def _survey_rows(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch({name: given.get(name, absent) for name in schema.names}).cast(schema)
 
 
-def _count_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count for each holder the marks in one bucket that another holder made too.
+def _met(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The holder of every mark in one bucket that another holder made too, packed for the bucket that counts it.
 
-    Marks that agree by chance, or a set that is in several portions, only make the count too high, which is safe.
+    Marks that agree by chance, or a set that is in several portions, only make a count too high, which is safe.
     """
     if batches := list(batches):
-        marks = np.concatenate([Ragged.of_bytes(batch["marks"], "<u4").values for batch in batches])
-        holders = np.concatenate([Ragged.of_bytes(batch["holders"], "<i8").values for batch in batches])
+        marks, holders = _unpacked(batches, "marks", "<u4"), _unpacked(batches, "holders", "<i8")
         order = np.argsort(marks)
         runs = Ragged(holders[order], np.append(np.flatnonzero(run_starts(marks[order])), len(order)))
         is_mixed = runs.sum(runs.values != np.repeat(runs.values[runs.offsets[:-1]], runs.lengths)) > 0
-        met = np.unique(runs.values[np.repeat(is_mixed, runs.lengths)], return_counts=True)
-        yield pa.record_batch(list(met), ["holder", "met"])
+        met = runs.values[np.repeat(is_mixed, runs.lengths)]
+        filled, lengths = np.unique(met % buckets, return_counts=True)
+        packed = Ragged.of_lengths(met[np.lexsort([met, met % buckets])], lengths).as_binaries()
+        yield pa.record_batch({"bucket": filled.astype(np.int32), "holders": packed})
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        yield pa.record_batch([*np.unique(_unpacked(batches, "holders", "<i8"), return_counts=True)], ["holder", "met"])
+
+
+def _unpacked(batches: list[pa.RecordBatch], name: str, dtype: str) -> np.ndarray:
+    return np.concatenate([Ragged.of_bytes(batch[name], dtype).values for batch in batches])
