@@ -44,9 +44,9 @@ _BYTES_PER_BUCKET = 16 << 20
 # The holder of a shingle that is already known to have several.
 _SEVERAL = 0
 
-# A survey has one row for each document, and for each portion of them one row for each bucket of their shingles.
-_SURVEY = "id long, digest binary, holder long, n_shingles long, alone long, bucket int, marks binary, holders binary"
-_SURVEY_TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+# A census has one row for each document, and for each portion of them one row for each bucket of their shingles.
+_CENSUS = "id long, digest binary, holder long, n_shingles long, alone long, bucket int, marks binary, holders binary"
+_CENSUS_TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class Similarity:
 
 
 class JaccardJoin:
-    """The join of a table's whole texts, of any length, with each other. Making one surveys the table.
+    """The join of a table's whole texts, of any length, with each other. Making one reads the table.
 
     A text that is null or has no word has an empty set and links with nothing, and so does a row with a null key.
     A pair exactly at the threshold links. Keys are integers; a repeated row is one more copy, and different texts
@@ -97,7 +97,7 @@ class JaccardJoin:
         ship_package(docs.sparkSession)
         self._key, self._similarity = key, similarity
         texts = docs.select(column(key).cast("long").alias("id"), whole_text(text).alias("text"))
-        self._docs = self._surveyed(texts, partitions_for(docs, _BYTES_PER_BUCKET))
+        self._docs = self._screened(texts, partitions_for(docs, _BYTES_PER_BUCKET))
         # Documents with equal sets are one node from here on.
         classes = self._docs.filter("n_shingles > 0 AND id IS NOT NULL").groupBy("digest")
         nodes = classes.agg(F.expr("min(id) node"), F.expr("bool_and(may_link) may_link"), F.expr("count(*) copies"))
@@ -121,14 +121,14 @@ class JaccardJoin:
         label = F.when(F.col("id").isNotNull(), F.coalesce(name, "id")).alias(name)
         return self._docs.join(labels, "digest", "left").select(F.col("id").alias(self._key), "n_shingles", label)
 
-    def _surveyed(self, texts: DataFrame, buckets: int) -> DataFrame:
+    def _screened(self, texts: DataFrame, buckets: int) -> DataFrame:
         """Each document's digest and size, and whether it ``may_link`` for all the shingles that are its alone."""
         passes = Passes()
-        survey = passes.save(texts.mapInArrow(partial(_survey, self._similarity, buckets), _SURVEY))
-        marks = survey.filter("bucket IS NOT NULL").select("bucket", "marks", "holders")
+        census = passes.save(texts.mapInArrow(partial(_census, self._similarity, buckets), _CENSUS))
+        marks = census.filter("bucket IS NOT NULL").select("bucket", "marks", "holders")
         met = marks.repartitionById(buckets, "bucket").mapInArrow(partial(_met, buckets), "bucket int, holders binary")
         counts = met.repartitionById(buckets, "bucket").mapInArrow(_counted, "holder long, met long")
-        docs = survey.filter("bucket IS NULL").join(store(counts), "holder", "left")
+        docs = census.filter("bucket IS NULL").join(store(counts), "holder", "left")
         shared = "n_shingles - alone + zeroifnull(met)"
         may_link = f"100 * ({shared}) >= {self._similarity.percent} * n_shingles AS may_link"
         return passes.save(docs.selectExpr("id", "digest", "n_shingles", may_link))
@@ -179,7 +179,7 @@ def keep_one_of_each(
     return kept.union(first_per_key(docs.join(repeated, is_listed, "left_semi"), [key], [quoted(text)]))
 
 
-def _survey(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _census(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Describe each document, and mark each sampled shingle of a portion once in its bucket, however common it is."""
     # The sample is half as large again as a prefix, so that it settles most documents.
     sampled_below = np.uint64(min(2**64 - 1, 2**64 * 3 * (100 - similarity.percent) // 200))
@@ -197,22 +197,22 @@ def _survey(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBat
             starts = np.flatnonzero(run_starts(shingles))
             shingles, owners, is_alone = shingles[starts], owners[starts], np.diff(starts, append=len(order)) == 1
             alone = np.bincount(owners[is_alone], minlength=len(sets))[firsts[first_of]]
-            yield _survey_rows(
+            yield _census_rows(
                 id=batch["id"][portion], digest=digests, holder=holders, n_shingles=sets.lengths, alone=alone
             )
             # In the order of their documents, the holders in a bucket compress well.
             homes = ((shingles >> 32) % buckets).astype(np.int64)
             order = np.argsort(homes * len(sets) + owners)
             filled, lengths = np.unique(homes, return_counts=True)
-            yield _survey_rows(
+            yield _census_rows(
                 bucket=filled,
                 marks=Ragged.of_lengths(shingles[order].astype("<u4"), lengths).as_binaries(),
                 holders=Ragged.of_lengths(np.where(is_alone, holders[owners], _SEVERAL)[order], lengths).as_binaries(),
             )
 
 
-def _survey_rows(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
-    schema = pa.schema([(name, _SURVEY_TYPES[kind]) for name, kind in map(str.split, _SURVEY.split(","))])
+def _census_rows(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
+    schema = pa.schema([(name, _CENSUS_TYPES[kind]) for name, kind in map(str.split, _CENSUS.split(","))])
     absent = pa.nulls(len(next(iter(given.values()))))
     return pa.record_batch({name: given.get(name, absent) for name in schema.names}).cast(schema)
 

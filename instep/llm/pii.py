@@ -156,10 +156,13 @@ def _patterns(text: str, start: int, end: int) -> set[str]:
     before = _CONTEXT_WORD.findall(text[max(0, start - _CONTEXT_CHARACTERS) : start].rpartition("\n")[2].lower())
     after = _CONTEXT_WORD.findall(text[end : end + _CONTEXT_CHARACTERS].partition("\n")[0].lower())
     contexts = [(before[-left:] if left else [], after[:right]) for left, right in _WINDOWS]
+    # A longer lead-in may also speak for identifiers of another shape than its seeds.
+    slots = f"<{_family(text[start:end])}>", "<any>"
     return {
-        " ".join([*left, f"<{_family(text[start:end])}>", *right])
+        " ".join([*left, slot, *right])
         for left, right in contexts
         if sum(len(word) for word in left + right if word.isalpha()) >= _CONTEXT_LETTERS
+        for slot in (slots if len(left) > 1 else slots[:1])
     }
 
 
