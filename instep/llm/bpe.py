@@ -6,6 +6,7 @@ disk. Nothing is shuffled: each task encodes the rows that it reads.
 
 import base64
 import string
+import sys
 from collections.abc import Mapping, Sequence
 from functools import cache, cached_property
 from itertools import chain
@@ -16,19 +17,23 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from instep.errors import ConfigurationError
 from instep.functions.columns import column
 from instep.llm.arrays import Ragged, struct_of
 from instep.llm.pair_merges import PairMerger
 from instep.llm.runtime import LARGE_PORTION_BYTES, in_portions, whole_text, with_fields
-from instep.llm.words import WordMemo, Words, as_list, byte_pairs
+from instep.llm.words import WordMemo, Words, as_list, byte_pairs, code_points
 
 # The pattern that byte-level vocabularies of the GPT-2 kind split text with. Merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID_TYPE, ID_BYTES = "<u4", 4
 
+# A code point that no version of Unicode will assign.
+_UNASSIGNED = 0xFDD0
+
 _ENDS_IN_SPACE, _ASCII_SPACE_FOLLOWS, _LETTER_THEN_MARK, _LINE_OPENS = 1, 2, 4, 8
 
 
@@ -69,6 +74,28 @@ def _pair_traits() -> np.ndarray:
     return traits
 
 
+@cache
+def _too_new() -> np.ndarray:
+    """For every code point, whether ``regex`` knows it as a letter or digit and the tokenizer libraries do not yet."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = "".join(regex.findall(r"[\p{L}\p{N}]+", everything))
+    newer = normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known)
+    is_too_new = np.zeros(sys.maxunicode + 1, bool)
+    is_too_new[list(map(ord, newer))] = True
+    return is_too_new
+
+
+def split_texts(texts: pa.Array, pattern: regex.Pattern) -> list[list[str]]:
+    """The matches in each text. Characters that are too new for the tokenizer libraries count as unassigned."""
+    strings, points = as_list(texts), code_points(texts)
+    found, is_too_new = list(map(pattern.findall, strings)), _too_new()[points.values]
+    for row in np.flatnonzero(points.sum(is_too_new)):
+        own = slice(*points.offsets[row : row + 2])
+        masked = np.where(is_too_new[own], _UNASSIGNED, points.values[own]).astype("<u4").tobytes().decode("utf-32-le")
+        found[row] = [strings[row][match.start() : match.end()] for match in pattern.finditer(masked)]
+    return found
+
+
 class BytePairCodec:
     """Encodes as tiktoken does without special tokens: a token's rank is both its id and its turn to merge."""
 
@@ -109,7 +136,7 @@ class BytePairCodec:
         return struct_of(ids=ids, decoded=self.decode(ids))
 
     def _encode_afresh(self, texts: pa.Array) -> pa.Array:
-        found = list(map(self._pattern.findall, as_list(texts)))
+        found = split_texts(texts, self._pattern)
         matches = pa.array(chain.from_iterable(found), pa.large_string()).dictionary_encode()
         codes = Ragged.of_lengths(matches.indices.to_numpy(), np.fromiter(map(len, found), np.int64))
         return codes.concatenate(self._merger.merge_all(matches.dictionary)).as_binaries()

@@ -49,3 +49,13 @@ def test_what_cannot_be_coded_is_rejected():
         BytePairCodec({b"a": 0})
     with pytest.raises(ValueError, match="not in the vocabulary"):
         BytePairCodec(BYTES).decode(pa.array([packed_ids([256])]))
+
+
+def test_every_character_is_split_off_where_tiktoken_does():
+    # Any byte merges with a following "a", "1" or "!", but only within one match.
+    pairs = [bytes([byte]) + mark for byte in range(256) for mark in (b"a", b"1", b"!")]
+    ranks = BYTES | {pair: 256 + place for place, pair in enumerate(pairs)}
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{one}a{one}1{one}!" for one in characters[start::500]) for start in range(500)]
+    ids = BytePairCodec(ranks).encode(pa.array(texts)).to_pylist()
+    assert sum(own != expected for own, expected in zip(ids, by_tiktoken(ranks, texts), strict=True)) == 0
