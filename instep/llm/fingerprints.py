@@ -30,6 +30,9 @@ _SYMBOLS, _TILE = 256, 16
 # All texts of a portion walk in step, so a portion costs as many numpy calls as its longest text has characters.
 _PORTION_BYTES = 24 << 20
 
+# Verification compares about this many characters in one step, however repetitive the texts are.
+_COMPARED_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class EditEmbedding:
@@ -119,21 +122,42 @@ def _tiled(texts: pa.Array) -> np.ndarray:
     return symbols.reshape(-1, _TILE)
 
 
-def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance, with a column of its table kept as the bits of two numbers (Myers, 1999)."""
-    characters = np.frombuffer(one.encode("utf-32-le"), "<u4")
-    masks = {
-        character: int.from_bytes(np.packbits(characters == ord(character), bitorder="little"), "little")
-        for character in set(other)
-    }
-    full = rises = (1 << len(one)) - 1
-    falls = 0
-    for character in other:
-        free = masks[character] | falls
-        level = ((free & rises) + rises ^ rises) | free
-        gains, losses = (falls | full ^ (level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (losses | full ^ (level | gains)) & full, gains & level & full
-    return len(other) + rises.bit_count() - falls.bit_count()
+def within_edits(one: str, other: str, limit: int) -> bool:
+    """Whether the Levenshtein distance is at most ``limit``.
+
+    For each number of edits it keeps only how far every diagonal of the table gets (Ukkonen, 1985). So near copies
+    take about one pass and the square of their distance, rather than the square of their length.
+    """
+    goal = len(other) - len(one)
+    # Each text ends in a number of its own that is no character, at which every slide stops.
+    left = np.append(np.frombuffer(one.encode("utf-32-le"), "<i4"), np.int32(-1))
+    right = np.append(np.frombuffer(other.encode("utf-32-le"), "<i4"), np.int32(-2))
+    diagonals, rows, unreached = np.zeros(1, np.int64), np.zeros(1, np.int64), [-2, -2]
+    for spare in range(limit, -1, -1):
+        hopeful = (diagonals >= max(goal - spare, -len(one))) & (diagonals <= min(goal + spare, len(other)))
+        if not hopeful.any():
+            break
+        diagonals = diagonals[hopeful]
+        rows = np.minimum(rows[hopeful], np.minimum(len(one), len(other) - diagonals))
+        _slide(left, right, diagonals, rows)
+        if len(one) in rows[diagonals == goal]:
+            return True
+        around = np.concatenate([unreached, rows, unreached])
+        rows = np.maximum(around[:-2], np.maximum(around[1:-1], around[2:]) + 1)
+        diagonals = np.arange(diagonals[0] - 1, diagonals[-1] + 2)
+    return False
+
+
+def _slide(left: np.ndarray, right: np.ndarray, diagonals: np.ndarray, rows: np.ndarray) -> None:
+    """Advance the row of each diagonal to where the texts next differ, looking ever further ahead."""
+    sliding, width = np.flatnonzero(left[rows] == right[rows + diagonals]), 1
+    while len(sliding):
+        width = min(8 * width, 1 + _COMPARED_AT_ONCE // len(sliding))
+        ahead = rows[sliding, None] + np.arange(width)
+        differs = left.take(ahead, mode="clip") != right.take(ahead + diagonals[sliding, None], mode="clip")
+        stops = differs.any(axis=1)
+        rows[sliding] += np.where(stops, differs.argmax(axis=1), width)
+        sliding = sliding[~stops]
 
 
 def fingerprint(spark: SparkSession, text: str, embedding: EditEmbedding = EditEmbedding()) -> Column:
@@ -182,7 +206,7 @@ def edit_components(
 
     def are_near(ones: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(as_list(ones), as_list(others), strict=True)
-        return pa.array([100 * edit_distance(*pair) <= max_percent * max(map(len, pair)) for pair in pairs], pa.bool_())
+        return pa.array([within_edits(*pair, max_percent * max(map(len, pair)) // 100) for pair in pairs], pa.bool_())
 
     texts = docs.select(column(key).alias("id"), whole_text(text).alias("text"))
     prints = fingerprint(docs.sparkSession, "text", embedding).alias("print")

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from instep.llm.arrays import scramble
-from instep.llm.fingerprints import EditEmbedding, edit_components, edit_distance, fingerprint, likeness
+from instep.llm.fingerprints import EditEmbedding, edit_components, fingerprint, likeness, within_edits
 from tests.llm.corpus import ODD_TEXTS, edited, in_id_order, numbered, prose, scrambles
 
 
@@ -50,9 +50,21 @@ def test_the_likeness_to_no_fingerprint_is_null(space):
 
 
 def test_edit_distance_equals_that_of_spark(space):
-    pairs = list(zip(scrambles(5, 400), scrambles(6, 400), strict=True))
+    dice = random.Random(5)
+    pairs = [*zip(scrambles(5, 400), scrambles(6, 400), strict=True), ("", ""), ("ab" * 300, "ba" * 310)]
+    pairs += [(text := prose(dice, 80), edited(dice, text, edits)) for edits in range(20)]
+    pairs += [tuple("".join(dice.choices("ab", k=dice.randrange(12))) for _ in range(2)) for _ in range(400)]
     measured = space.frame("a string, b string", *pairs).selectExpr("a", "b", "levenshtein(a, b)").collect()
-    assert all(edit_distance(a, b) == distance for a, b, distance in measured)
+    for a, b, distance in measured:
+        assert [within_edits(a, b, distance + extra) for extra in (-1, 0, 1, 30)] == [False, True, True, True]
+
+
+def test_texts_of_a_million_characters_are_verified_to_the_last_edit():
+    text = prose(random.Random(6), 200_000)
+    marked = "#".join(text[start : start + 5000] for start in range(0, len(text), 5000))
+    added = marked.count("#")
+    assert within_edits(text + "x", marked + "y", added + 1)
+    assert not within_edits(text + "x", marked + "y", added)
 
 
 def test_near_copies_are_clustered_and_a_shared_band_alone_is_not_enough(space):
