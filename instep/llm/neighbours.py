@@ -41,6 +41,20 @@ class Pivots:
     directions: np.ndarray
     depth: int
 
+    @classmethod
+    def among(cls, vectors: np.ndarray, count: int, depth: int) -> "Pivots":
+        """Choose up to ``count``, each at the widest angle from those before it (Gonzalez, 1985).
+
+        A random choice would spend so many on a large family of near copies that those fill the whole order of any
+        vector near it, which then tells nothing else about that vector.
+        """
+        directions, closeness, chosen = _directions(vectors), np.full(len(vectors), -np.inf), []
+        for _ in range(min(count, len(vectors))):
+            chosen.append(closeness.argmin())
+            np.maximum(closeness, directions @ directions[chosen[-1]], out=closeness)
+            closeness[chosen[-1]] = np.inf
+        return cls(directions[sorted(chosen)], min(depth, len(chosen)))
+
     @property
     def weights(self) -> np.ndarray:
         """The weight of each place."""
@@ -109,8 +123,9 @@ class PermutationIndex:
         max_pivots: int = 2048,
         depth: int = 128,
         shard_rows: int = 8192,
+        max_sample: int = 8192,
     ) -> "PermutationIndex":
-        """Index every row. The pivots are the ``max_pivots`` distinct vectors with the least hashes.
+        """Index every row. The pivots are chosen among the ``max_sample`` distinct vectors with the least hashes.
 
         Vectors that are null or zero, hold a null or non-finite number, or are not of the commonest length take no
         part, and neither do null keys. A repeated key counts once, with its least vector. Further columns are
@@ -121,8 +136,8 @@ class PermutationIndex:
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         dimension, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.filter(F.size("vector") == dimension)
-        sample = usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(max_pivots).toArrow()
-        pivots = Pivots(_directions(_matrix(sample, dimension)), min(depth, len(sample)))
+        sample = usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(max_sample).toArrow()
+        pivots = Pivots.among(_matrix(sample, dimension), max_pivots, depth)
         shared = rows.sparkSession.sparkContext.broadcast(pivots)
 
         def post(shard: pa.Table) -> pa.Table:

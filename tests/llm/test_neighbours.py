@@ -28,7 +28,17 @@ def a_third_copies(dice):
     return vectors
 
 
-@pytest.mark.parametrize("make", [uniform, of_many_lengths, clustered_off_centre, a_third_copies])
+def a_third_near_copies(dice):
+    return a_third_copies(dice) + 0.002 * dice.normal(size=(3000, 64))
+
+
+def test_a_family_of_near_copies_gets_one_pivot():
+    vectors = a_third_near_copies(np.random.default_rng(3))
+    directions = Pivots.among(vectors, count=1000, depth=64).directions
+    assert (len(directions), sum(directions @ vectors[0] > 0.99)) == (1000, 1)
+
+
+@pytest.mark.parametrize("make", [uniform, of_many_lengths, clustered_off_centre, a_third_copies, a_third_near_copies])
 def test_nine_in_ten_of_the_true_neighbours_are_found(space, make):
     vectors = make(np.random.default_rng(1))
     rows = space.frame(VECTORS, *enumerate(vectors.tolist()))
