@@ -7,6 +7,7 @@ a batch is taken apart and scored only once.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,9 +72,19 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The most probable language of each text, and its posterior probability."""
-        names = pa.array([*self.languages, UNDETERMINED])
         if not self.languages:
             return struct_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
+        best, posterior, _ = self._weighed(texts)
+        return struct_of(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=posterior)
+
+    def accepts(self, wanted: Sequence[str], min_score: float, texts: pa.Array) -> pa.Array:
+        """Whether each text is in a wanted language with at least this posterior, and is not foreign to the model."""
+        best, posterior, is_foreign = self._weighed(texts)
+        is_wanted = np.array([language in wanted for language in [*self.languages, UNDETERMINED]])
+        return pa.array(is_wanted[best] & (posterior >= min_score) & ~is_foreign)
+
+    def _weighed(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's best language by number, its posterior, and whether random n-grams explain the text better."""
         words = Words.between_spaces(texts)
         by_length = list(self.grams.of(words.distinct))
         joint = np.tile(self.log_priors, (len(texts), 1))
@@ -81,12 +92,14 @@ class LanguageModel:
             by_word = sum(grams.sum(weights[grams.values]) for grams in by_length)
             joint[:, language] += words.codes.sum(by_word[words.codes.values])
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        n_grams = words.codes.sum(sum(grams.lengths for grams in by_length)[words.codes.values])
+        is_foreign = (joint - self.log_priors).max(axis=1) < n_grams * np.log(0.5**self.grams.bits)
 
         characters = code_points(words.distinct)
         letters = characters.sum(character_kinds()[characters.values] <= UPPER)
         has_letter = words.codes.sum(letters[words.codes.values]) > 0
         best = np.where(has_letter, joint.argmax(axis=1), len(self.languages))
-        return struct_of(lang_pred=names.take(best), score=posterior * has_letter)
+        return best, posterior * has_letter, is_foreign
 
 
 def train_language_model(
@@ -146,10 +159,11 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that are in a ``wanted`` language with at least ``min_score``.
 
+    A score only compares the model's languages with each other, and can be high for a text in none of them. So a text
+    also goes if none explains it better than n-grams drawn at random, as happens with a script that was never learned.
     By default any language of the model is wanted. One that knows none has no ground to reject a row.
     """
     if not model.languages:
         return docs
-    guess = in_portions(docs.sparkSession, model.predict, _PREDICTION)(whole_text(text))
-    is_wanted = guess["lang_pred"].isin(list(model.languages if wanted is None else wanted))
-    return docs.filter(is_wanted & (guess["score"] >= min_score))
+    accepts = partial(model.accepts, list(model.languages if wanted is None else wanted), min_score)
+    return docs.filter(in_portions(docs.sparkSession, accepts, "boolean")(whole_text(text)))

@@ -33,6 +33,14 @@ def test_held_out_texts_get_their_language(space):
     assert keep_languages(docs, model, wanted=["de"]).count() == guesses.count("de")
 
 
+def test_texts_in_a_script_that_was_never_learned_go_however_sure_their_score(space):
+    model, dice = train_language_model(space.frame(LABELLED, *samples(1, 60, 80))), random.Random(4)
+    foreign = ["Это совсем другой язык. " * 5, "これは別の言語です。" * 5, "Αυτή είναι άλλη γλώσσα. " * 5]
+    docs = numbered(space, [*foreign, prose(dice, 40), f"{prose(dice, 40, 'de')} Это цитата."])
+    assert min(in_id_order(identify_languages(docs, model), "score")) > 0.9
+    assert in_id_order(keep_languages(docs, model), "doc_id") == [3, 4]
+
+
 def test_scores_are_the_posteriors_of_plain_naive_bayes(space):
     training, texts = [("The cat sat.", "en"), ("a hat", "en"), ("Der Bär, ü", "de")], ["at", "er t", "Ä-a 7"]
     model = train_language_model(space.frame(LABELLED, *training), grams=CharacterGrams(bits=22), smoothing=0.5)
