@@ -86,7 +86,8 @@ def score_lateness(history: DataFrame, upcoming: DataFrame) -> DataFrame:
 
     overall = (late + 1) / (size + 2)
     share = (F.sum("late") + PRIOR_WEIGHT * overall) / (F.count("*") + PRIOR_WEIGHT)
-    methods = paid.groupBy("method").agg(_log_odds(share).alias("base"))
+    # Once stored, the methods have a known size, so a few of them are broadcast and no installment is shuffled.
+    methods = materialize(paid.groupBy("method").agg(_log_odds(share).alias("base")))
     features = {
         name: _standardized(value, mean, deviation)
         for (name, value), (mean, deviation) in zip(logs.items(), moments, strict=True)

@@ -51,6 +51,12 @@ def test_unseen_methods_and_missing_values_get_a_risk(space):
     assert [0.5 < row.risk < 1 for row in score_lateness(always_late, upcoming).collect()] == [True, True]
 
 
+def test_scoring_does_not_shuffle_installments_by_their_few_methods(space):
+    past, upcoming = (space.frame(COLUMNS, *installments(seed, 200, 0)) for seed in (1, 2))
+    plan = score_lateness(past, upcoming)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_model_matches_the_method_alone_on_the_sample_installments(spark, sample_root):
     risks = {row[:2]: row.risk for row in late_payment_risk(spark, f"{sample_root}/sf0.1").collect()}
     outcomes = stated_rows(f"{sample_root}/sf0.1", late_payment_risk, "payment_outcomes")
