@@ -4,10 +4,14 @@ A walk along a text writes down the character that it stands on, and moves on if
 character and the number of the step, says so. All texts use the same coins, so two walks that an edit has put out of
 step soon fall back into it (Chakraborty, Goldenberg and Koucký, 2016). A fingerprint is a sample of bits from several
 such walks. Equal bands of it make candidates, which the true edit distance verifies (Zhang and Zhang, 2017).
+
+Scattered edits keep walks over a whole text out of step for long stretches. So further bands are made of short chunks
+that their content selects (Broder, 1997), where an edit spoils only the chunks that it lies in.
 """
 
+import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.functions.columns import column
-from instep.llm.arrays import Ragged, scramble
+from instep.llm.arrays import Ragged, run_starts, scramble, window_hashes
 from instep.llm.linking import GroupedJoin, in_groups, with_components
-from instep.llm.runtime import broadcast_if_small, portions, ship_package, store, whole_text
-from instep.llm.words import as_list, code_points
+from instep.llm.runtime import broadcast_if_small, in_portions, portions, ship_package, store, whole_text
+from instep.llm.words import code_points
 
 # The coins repeat after this many steps, and a walk stays on one character for at most this many.
 _PERIOD, _LONGEST_STAY = 512, 24
@@ -33,6 +37,22 @@ _PORTION_BYTES = 24 << 20
 # Verification compares about this many characters in one step, however repetitive the texts are.
 _COMPARED_AT_ONCE = 1 << 18
 
+# Pairs with about this much text on each side share the numpy calls that verify them.
+_VERIFIED_BYTES = 256 << 10
+
+# For texts from one length up to another, the percentage of chunks that the allowed edits may spoil. Longer texts need
+# wider chunks to be told from unrelated ones, and more bands to make up for those.
+_SCALES = ((0, 128, 20), (128, 1024, 30), (1024, 8192, 40), (8192, math.inf, 50))
+
+# A band takes a chunk from each of this many parts of a text, so a shared passage alone seldom makes a candidate.
+_PARTS = 4
+
+# The chance that no band survives evenly spread edits. A short text's few edits fall unevenly, hence the least number.
+_MISS, _FEWEST_BANDS = 0.01, 96
+
+# Every band passes over all chunks of a portion, which should therefore fit the processor's cache.
+_CHUNKED_BYTES = 256 << 10
+
 
 @dataclass(frozen=True)
 class EditEmbedding:
@@ -122,30 +142,106 @@ def _tiled(texts: pa.Array) -> np.ndarray:
     return symbols.reshape(-1, _TILE)
 
 
+def chunk_bands(texts: pa.Array, max_percent: int) -> pa.Array:
+    """The bands of each text, of which two texts within ``max_percent`` of edits very likely share one.
+
+    The width of the chunks and the number of bands follow from ``max_percent``, so that this holds at any length.
+    """
+    lengths, percent = pc.utf8_length(texts).to_numpy().astype(np.int64), max(1, max_percent)
+    owners, bands = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for shortest, longest, spoiled in _SCALES:
+        # A pair meets on the scale of its longer text, so a text just short of a scale takes part in it too.
+        rows = np.flatnonzero((100 * lengths >= (100 - max_percent) * shortest) & (lengths < longest))
+        if not len(rows):
+            continue
+        if width := spoiled // percent:
+            intact = 1 - width * percent / 100
+            agreeing = (intact / (2 - intact)) ** _PARTS
+            count = max(_FEWEST_BANDS, math.ceil(math.log(_MISS, 1 - agreeing)))
+            found = _least_chunks(_chunks(texts.take(rows), width), count)
+        else:
+            # So many edits may spoil chunks of any width, and every pair is a candidate.
+            found = np.full((len(rows), 1), shortest, np.uint64)
+        owners.append(np.repeat(rows, found.shape[1]))
+        bands.append(found.ravel())
+    owners = np.concatenate(owners)
+    by_text = np.concatenate(bands)[np.argsort(owners, kind="stable")].view(np.int64)
+    return Ragged.of_lengths(by_text, np.bincount(owners, minlength=len(texts))).as_lists()
+
+
+def _chunks(texts: pa.Array, width: int) -> Ragged:
+    """For each part of each text, a hash of every run of ``width`` characters. Repeats of a run hash differently."""
+    # With margins, the ends of a text lie in as many chunks as its middle, and no part is empty.
+    margin = " " * (width + _PARTS)
+    runs = window_hashes(code_points(pc.binary_join_element_wise(margin, texts.cast(pa.string()), margin, "")), width)
+    sizes = np.diff(runs.lengths[:, None] * np.arange(_PARTS + 1) // _PARTS).ravel()
+    parts = Ragged.of_lengths(runs.values.astype(np.uint32), sizes)
+    ordered, places = np.sort(parts.owners << 32 | parts.values), np.arange(len(parts.values))
+    repeats = places - np.maximum.accumulate(places * run_starts(ordered))
+    return Ragged(scramble(repeats << 32 | ordered.astype(np.uint32)).astype(np.uint32), parts.offsets)
+
+
+def _least_chunks(chunks: Ragged, count: int) -> np.ndarray:
+    """For each text and each of ``count`` random orders of all chunks, a hash of the first chunk of every part."""
+    orders = scramble(np.arange(count)).astype(np.uint32) | 1
+    least = np.stack([np.minimum.reduceat(chunks.values * order, chunks.offsets[:-1]) for order in orders], axis=1)
+    bands = scramble(orders)
+    for part in range(_PARTS):
+        bands = scramble(bands ^ least[part::_PARTS])
+    return bands
+
+
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``.
 
     For each number of edits it keeps only how far every diagonal of the table gets (Ukkonen, 1985). So near copies
     take about one pass and the square of their distance, rather than the square of their length.
     """
-    goal = len(other) - len(one)
-    # Each text ends in a number of its own that is no character, at which every slide stops.
-    left = np.append(np.frombuffer(one.encode("utf-32-le"), "<i4"), np.int32(-1))
-    right = np.append(np.frombuffer(other.encode("utf-32-le"), "<i4"), np.int32(-2))
-    diagonals, rows, unreached = np.zeros(1, np.int64), np.zeros(1, np.int64), [-2, -2]
-    for spare in range(limit, -1, -1):
-        hopeful = (diagonals >= max(goal - spare, -len(one))) & (diagonals <= min(goal + spare, len(other)))
-        if not hopeful.any():
+    return bool(_each_within_edits(pa.array([one]), pa.array([other]), np.array([limit]))[0])
+
+
+def within_percent(ones: pa.Array, others: pa.Array, max_percent: int) -> pa.Array:
+    """Whether each pair is ``within_edits`` of ``max_percent`` of its longer text. Pairs of like length go in step."""
+    longer = np.maximum(pc.utf8_length(ones).to_numpy(), pc.utf8_length(others).to_numpy()).astype(np.int64)
+    order, near = np.argsort(longer), np.zeros(len(longer), bool)
+    for part in portions(ones.take(order), _VERIFIED_BYTES):
+        pairs = order[part]
+        near[pairs] = _each_within_edits(ones.take(pairs), others.take(pairs), max_percent * longer[pairs] // 100)
+    return pa.array(near)
+
+
+def _each_within_edits(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:
+    # Each text ends in a number of its side that is no character, at which every slide stops.
+    (left, starts, heights), (right, other_starts, widths) = _ended(ones, -1), _ended(others, -2)
+    goals, shifts = widths - heights, other_starts - starts
+    near, pairs = np.zeros(len(limits), bool), np.flatnonzero(abs(goals) <= limits)[:, None]
+    diagonals, rows = np.zeros(1, np.int64), np.zeros(pairs.shape, np.int64)
+    for edits in range(limits.max() + 1):
+        spare = np.where(near[pairs], -1, limits[pairs] - edits)
+        hopeful = diagonals >= np.maximum(goals[pairs] - spare, -heights[pairs])
+        hopeful &= diagonals <= np.minimum(goals[pairs] + spare, widths[pairs])
+        if not (undecided := hopeful.any(axis=1)).any():
             break
-        diagonals = diagonals[hopeful]
-        rows = np.minimum(rows[hopeful], np.minimum(len(one), len(other) - diagonals))
-        _slide(left, right, diagonals, rows)
-        if len(one) in rows[diagonals == goal]:
-            return True
-        around = np.concatenate([unreached, rows, unreached])
-        rows = np.maximum(around[:-2], np.maximum(around[1:-1], around[2:]) + 1)
+        first, last = np.flatnonzero(hopeful.any(axis=0))[[0, -1]]
+        kept = undecided, slice(first, last + 1)
+        pairs, diagonals, hopeful = pairs[undecided], diagonals[first : last + 1], hopeful[kept]
+        rows = np.minimum(rows[kept], np.minimum(heights[pairs], widths[pairs] - diagonals))
+        reached = (rows + starts[pairs])[hopeful]
+        _slide(left, right, (diagonals + shifts[pairs])[hopeful], reached)
+        around = np.full((len(pairs), len(diagonals) + 4), -2)
+        around[:, 2:-2][hopeful] = reached
+        around -= starts[pairs]
+        near[pairs[:, 0]] = ((around[:, 2:-2] == heights[pairs]) & (diagonals == goals[pairs])).any(axis=1)
+        rows = np.maximum(around[:, :-2], np.maximum(around[:, 1:-1], around[:, 2:]) + 1)
         diagonals = np.arange(diagonals[0] - 1, diagonals[-1] + 2)
-    return False
+    return near
+
+
+def _ended(texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All characters with ``end`` after each text, where each text starts among them, and its length."""
+    characters = code_points(texts)
+    values = np.insert(characters.values.view("<i4"), characters.offsets[1:], end)
+    return values, characters.offsets[:-1] + np.arange(len(texts)), characters.lengths
 
 
 def _slide(left: np.ndarray, right: np.ndarray, diagonals: np.ndarray, rows: np.ndarray) -> None:
@@ -198,23 +294,26 @@ def edit_components(
 ) -> DataFrame:
     """For each row its key and ``component_id``, the least key that a chain of near copies reaches.
 
-    Texts are near copies if their fingerprints agree in a whole ``band`` of samples and their edit distance is at most
-    ``max_percent`` of the longer. So no link is false, and more walks miss fewer of the true ones.
+    Texts are near copies if their edit distance is at most ``max_percent`` of the longer. It is computed for those that
+    share one of their ``chunk_bands``, or whose fingerprints agree in a whole ``band`` of samples. So no link is false,
+    and a true one is seldom missed unless its edits leave hardly a chunk intact in a whole quarter of the text.
     Equal texts always link, null counting as empty, and a repeated row is one more copy. A null key has a null
     component. Further columns are ignored, and an empty table gives an empty one.
     """
 
     def are_near(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(as_list(ones), as_list(others), strict=True)
-        return pa.array([within_edits(*pair, max_percent * max(map(len, pair)) // 100) for pair in pairs], pa.bool_())
+        return within_percent(ones, others, max_percent)
 
     texts = docs.select(column(key).alias("id"), whole_text(text).alias("text"))
     prints = fingerprint(docs.sparkSession, "text", embedding).alias("print")
-    described = store(texts.select("id", F.expr("unhex(md5(text)) digest"), F.expr("length(text) size"), prints))
-    nodes = store(described.dropna().groupBy("digest", "size", "print").agg(F.min("id").alias("node")))
+    banding = partial(chunk_bands, max_percent=max_percent)
+    chunked = in_portions(docs.sparkSession, banding, "array<long>", _CHUNKED_BYTES)
+    measures = F.expr("unhex(md5(text)) digest"), F.expr("length(text) size"), prints, chunked("text").alias("chunked")
+    described = store(texts.select("id", *measures))
+    nodes = store(described.dropna().groupBy("digest", "size", "print", "chunked").agg(F.min("id").alias("node")))
     starts = range(1, 2 * embedding.walks * embedding.samples, 2 * band)
     bands = F.array([F.xxhash64(F.lit(start), F.substring("print", start, 2 * band)) for start in starts])
-    filed = in_groups(nodes.withColumns({"tokens": bands, "skipped": F.lit(0)}))
+    filed = in_groups(nodes.withColumns({"tokens": F.concat(bands, "chunked"), "skipped": F.lit(0)}))
     # Only the texts that share a band with another are kept at hand for verification.
     postings = filed.select("node", F.explode("tokens").alias("token"))
     shared = store(postings.groupBy("token").count().filter("count > 1"))

@@ -84,7 +84,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the documents whose fingerprints share a band and whose texts differ by at most 5% of edits."""
+    """Cluster the documents that share a band of fingerprints or chunks and differ by at most 5% of edits."""
     return edit_components(documents(spark, data_dir))
 
 

@@ -45,6 +45,15 @@ def edited(dice: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def mistyped(dice: random.Random, text: str, places: Iterable[int]) -> str:
+    """The text with a character deleted, replaced or inserted at each of the places."""
+    characters = list(text)
+    for place in places:
+        typo = dice.choice([letter for letter in "aehinorst " if letter != text[place]])
+        characters[place] = dice.choice(["", typo, typo + text[place]])
+    return "".join(characters)
+
+
 def scrambles(seed: int, count: int) -> list[str]:
     """Short random strings of the characters that splitting rules care about."""
     dice = random.Random(seed)

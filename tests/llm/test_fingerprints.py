@@ -3,11 +3,12 @@ from statistics import mean
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from instep.llm.arrays import scramble
-from instep.llm.fingerprints import EditEmbedding, edit_components, fingerprint, likeness, within_edits
-from tests.llm.corpus import ODD_TEXTS, edited, in_id_order, numbered, prose, scrambles
+from instep.llm.fingerprints import EditEmbedding, edit_components, fingerprint, likeness, within_edits, within_percent
+from tests.llm.corpus import ODD_TEXTS, edited, in_id_order, mistyped, numbered, prose, scrambles
 
 
 def step_by_step(embedding, text):
@@ -57,6 +58,10 @@ def test_edit_distance_equals_that_of_spark(space):
     measured = space.frame("a string, b string", *pairs).selectExpr("a", "b", "levenshtein(a, b)").collect()
     for a, b, distance in measured:
         assert [within_edits(a, b, distance + extra) for extra in (-1, 0, 1, 30)] == [False, True, True, True]
+    ones, others, _ = map(pa.array, zip(*measured, strict=True))
+    for percent in (0, 5, 50, 80):
+        expected = [100 * distance <= percent * max(len(a), len(b)) for a, b, distance in measured]
+        assert within_percent(ones, others, percent).to_pylist() == expected
 
 
 def test_texts_of_a_million_characters_are_verified_to_the_last_edit():
@@ -75,3 +80,20 @@ def test_near_copies_are_clustered_and_a_shared_band_alone_is_not_enough(space):
     found = in_id_order(edit_components(docs), "component_id")
     assert found[:40] + found[80:] == [*range(40), *range(80, 120), 120, 120, 0]
     assert mean(component == key for key, component in enumerate(found[40:80])) >= 0.95
+
+
+@pytest.mark.parametrize(
+    ("percent", "lengths"), [(5, [20, 60, 128, 1024, 5000, 8192, 20_000, 100_000]), (15, [300, 3000]), (30, [100])]
+)
+def test_copies_with_edits_all_over_are_clustered_at_any_length(space, percent, lengths):
+    # The texts and their typos are made up for the test.
+    dice = random.Random(3)
+    bases = [prose(dice, length)[:length] for length in lengths for _ in range(2)] + ["to and fro " * 300]
+    scattered = [mistyped(dice, text, dice.sample(range(len(text)), len(text) * percent // 100)) for text in bases[::2]]
+    regular = [
+        mistyped(dice, text, np.linspace(0, len(text) - 1, len(text) * percent // 100, dtype=int))
+        for text in bases[1::2]
+    ]
+    found = in_id_order(edit_components(numbered(space, bases + scattered + regular), percent), "component_id")
+    keys = list(range(len(bases)))
+    assert found == keys + keys[::2] + keys[1::2]
