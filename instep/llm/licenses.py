@@ -35,12 +35,16 @@ Pair = tuple[int, int]
 
 
 class Template(NamedTuple):
-    """The ``words`` of one notice of a licence. All of those that it ``requires`` must be aligned."""
+    """The ``words`` of one notice of a licence. All of those that it ``requires`` must be aligned.
+
+    Its ``fillers`` count neither in the template nor in a text that has all its other words.
+    """
 
     license: str
     terms: str
     words: Sequence[str]
     requires: frozenset[str]
+    fillers: frozenset[str] = frozenset()
 
 
 def _normal(word: str) -> str:
@@ -56,14 +60,17 @@ def read_templates(path: str | None = None) -> list[Template]:
     """The templates in a TOML file, by default the library's own ``licenses.toml``, which shows the form."""
     source = Path(path) if path else files(__package__) / "licenses.toml"
     content, templates = tomllib.loads(source.read_text(encoding="utf-8")), []
+    fillers = frozenset(words_of(content.get("fillers", "")))
     for name, entry in content["licenses"].items():
         phrased = [
-            (phrase["text"].format(alias), phrase["requires"].format(alias))
+            (phrase["text"].format(alias), phrase["requires"].format(alias), fillers)
             for phrase in content.get("phrases", [])
             for alias in entry.get("names", [])
         ]
-        for text, required in phrased + [(notice["text"], notice["requires"]) for notice in entry.get("notices", [])]:
-            template = Template(name, entry["terms"], words_of(text), frozenset(words_of(required)))
+        written = [(notice["text"], notice["requires"], frozenset()) for notice in entry.get("notices", [])]
+        for text, required, optional in phrased + written:
+            requires = frozenset(words_of(required))
+            template = Template(name, entry["terms"], words_of(text), requires, optional - requires)
             if not template.requires or not template.requires.issubset(template.words):
                 raise ConfigurationError(f"A notice of {name} must require some words, and only its own")
             templates.append(template)
@@ -84,6 +91,13 @@ def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
     return rising[::-1]
 
 
+def _all_places(words: Sequence[str]) -> dict[str, list[int]]:
+    places = defaultdict(list)
+    for place, word in enumerate(words):
+        places[word].append(place)
+    return places
+
+
 def _unique_places(words: Sequence[str], places: range) -> dict[str, int]:
     found = {}
     for place in places:
@@ -134,15 +148,15 @@ class LicenseScanner:
     def findings(self, text: str) -> list[tuple]:
         """The start, end, licence, terms and coverage of each notice.
 
-        Of notices that overlap, the one with the most aligned words net of missing ones wins, and then the one
-        whose template comes first.
+        Of notices that overlap, the one with the most aligned words net of missing ones wins, then one that
+        is found with its fillers counted, and then the one whose template comes first.
         """
         matches = list(_WORD.finditer(text))
-        words, places = [_normal(match[0]) for match in matches], defaultdict(list)
-        for place, word in enumerate(words):
-            places[word].append(place)
+        words = [_normal(match[0]) for match in matches]
+        places = _all_places(words)
         present = [template for template in self.templates if template.requires <= places.keys()]
         notices = [(template, aligned) for template in present for aligned in self._notices(words, places, template)]
+        notices += self._notices_without_fillers(words, present)
         found, is_taken = [], bytearray(len(words))
         for template, aligned in sorted(notices, key=lambda notice: len(notice[0].words) - 2 * len(notice[1])):
             first, last = aligned[0], aligned[-1]
@@ -152,6 +166,18 @@ class LicenseScanner:
                 found.append((matches[first].start(), matches[last].end(), template.license, template.terms, coverage))
         return sorted(found)
 
+    def _notices_without_fillers(self, words: list[str], templates: list[Template]) -> Iterator[tuple]:
+        """Each template less its fillers, with the places in the text of each occurrence of all that remains."""
+        for fillers in dict.fromkeys(template.fillers for template in templates if template.fillers):
+            kept = [place for place, word in enumerate(words) if word not in fillers]
+            remaining = [words[place] for place in kept]
+            places = _all_places(remaining)
+            for template in (template for template in templates if template.fillers == fillers):
+                bare = template._replace(words=[word for word in template.words if word not in fillers])
+                for aligned in self._notices(remaining, places, bare):
+                    if len(aligned) == len(bare.words):
+                        yield bare, [kept[place] for place in aligned]
+
     def _notices(self, words: list[str], places: Mapping[str, list[int]], template: Template) -> Iterator[list[int]]:
         """The aligned places in the text for each occurrence of a template."""
         cue = min(sorted(template.requires), key=lambda word: len(places[word]))

@@ -48,6 +48,26 @@ def test_a_reworded_notice_has_less_coverage():
     assert (name, coverage) == ("ISC", 30 / 34)
 
 
+@pytest.mark.parametrize(
+    ("notice", "name", "terms"),
+    [
+        ("Licensed under the terms of the MIT License", "MIT", "permissive"),
+        ("Distributed under CC BY-NC 4.0", "CC-BY-NC-4.0", "restricted"),
+        ("Released under the terms and conditions of the CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0", "restricted"),
+        ("Distributed under the GPLv3", "GPL-3.0", "copyleft"),
+    ],
+)
+def test_a_short_notice_may_add_or_omit_filler_words(notice, name, terms):
+    head = "The end of the tale. "
+    assert SCANNER.findings(f"{head}{notice}. {head}") == [(len(head), len(head + notice), name, terms, 1.0)]
+
+
+def test_filler_words_make_no_notice_of_talk():
+    assert SCANNER.findings("All of the rights of the reserved seats are theirs.") == []
+    assert SCANNER.findings("They released the terms of the MIT License.") == []
+    assert SCANNER.findings("They released the terms of the GNU General Public License, version 3.") == []
+
+
 def test_notices_are_told_from_talk_and_counted_each_time(space):
     cases = {
         "Das ist mit einer License released, under uns gesagt.": [],
