@@ -12,7 +12,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -92,13 +92,14 @@ _MENTION_TYPE = pa.struct(
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """For up to so many ``turns``, trust the patterns with ``min_support`` known instances and ``min_confidence``.
+    """Trust the patterns with ``min_support`` known instances and ``min_confidence``, until a turn finds nothing new.
 
     A pattern's confidence is the sum of its distinct instances' scores over one more than their number. A seed
     scores 1 and any other instance as its best trusted pattern, so trust fades with the distance from the seeds.
+    The number of ``turns`` is limited only if one is given.
     """
 
-    turns: int = 3
+    turns: int | None = None
     min_support: int = 4
     min_confidence: float = 0.7
 
@@ -109,7 +110,7 @@ class Bootstrap:
         count = known.count()
         # Decimals add up alike in any order, so a pattern on the threshold falls the same way in every run.
         confidence = F.expr("double(sum(CAST(score AS decimal(7, 6)))) / (count(*) + 1) AS confidence")
-        for _ in range(self.turns):
+        for _ in repeat(None) if self.turns is None else range(self.turns):
             scored = edges.join(known, "instance", "left").groupBy("pattern")
             patterns = scored.agg(confidence, F.count("score").alias("support"))
             trusted = patterns.filter(f"support >= {self.min_support} AND confidence >= {self.min_confidence}")
