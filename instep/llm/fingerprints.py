@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from instep.functions.columns import column
 from instep.llm.arrays import Ragged, run_starts, scramble, window_hashes
-from instep.llm.linking import GroupedJoin, in_groups, with_components
+from instep.llm.blocks import BlockJoin
+from instep.llm.edit_sweeps import WORD, as_symbols, fewest_edits, sweep
+from instep.llm.linking import with_components
 from instep.llm.runtime import broadcast_if_small, in_portions, portions, ship_package, store, whole_text
 from instep.llm.words import code_points
 
@@ -40,6 +42,15 @@ _COMPARED_AT_ONCE = 1 << 18
 # Pairs with about this much text on each side share the numpy calls that verify them.
 _VERIFIED_BYTES = 256 << 10
 
+# A sweep's columns have about this many words, to fit the processor's cache, and its table of symbols at most so many.
+_SWEPT_WORDS, _TABLE_WORDS = 1 << 13, 1 << 22
+
+# A column of a sweep, and each word in it, take about as long as following single diagonals through this many cells.
+_CELLS_PER_COLUMN, _CELLS_PER_WORD = 800, 0.25
+
+# The runs that bound a distance from below are so wide that the allowed edits may spoil this percentage of them.
+_SPOILED_RUNS = 40
+
 # For texts from one length up to another, the percentage of chunks that the allowed edits may spoil. Longer texts need
 # wider chunks to be told from unrelated ones, and more bands to make up for those.
 _SCALES = ((0, 128, 20), (128, 1024, 30), (1024, 8192, 40), (8192, math.inf, 50))
@@ -201,13 +212,43 @@ def within_edits(one: str, other: str, limit: int) -> bool:
 
 
 def within_percent(ones: pa.Array, others: pa.Array, max_percent: int) -> pa.Array:
-    """Whether each pair is ``within_edits`` of ``max_percent`` of its longer text. Pairs of like length go in step."""
-    longer = np.maximum(pc.utf8_length(ones).to_numpy(), pc.utf8_length(others).to_numpy()).astype(np.int64)
-    order, near = np.argsort(longer), np.zeros(len(longer), bool)
-    for part in portions(ones.take(order), _VERIFIED_BYTES):
-        pairs = order[part]
-        near[pairs] = _each_within_edits(ones.take(pairs), others.take(pairs), max_percent * longer[pairs] // 100)
-    return pa.array(near)
+    """Whether each pair is ``within_edits`` of ``max_percent`` of its longer text."""
+    texts, rows = pa.concat_arrays([side.cast(pa.large_string()) for side in (ones, others)]), np.arange(len(ones))
+    return pa.array(near_pairs(texts, rows, rows + len(ones), max_percent))
+
+
+def near_pairs(texts: pa.Array, ones: np.ndarray, others: np.ndarray, max_percent: int) -> np.ndarray:
+    """``within_percent`` for pairs of positions in ``texts``.
+
+    Lower bounds settle most distant pairs. The others go in step with those of like length and difference in length:
+    many are swept together, while few or very close ones are quicker followed along their diagonals.
+    """
+    symbols, alphabet = as_symbols(code_points(texts))
+    heights, widths = symbols.lengths[ones], symbols.lengths[others]
+    goals, longer, near = heights - widths, np.maximum(heights, widths), np.zeros(len(ones), bool)
+    limits, fewest = max_percent * longer // 100, abs(goals)
+    hopeful = np.flatnonzero(fewest <= limits)
+    needed = 2 ** np.ceil(np.log2(limits[hopeful] // WORD + 1)).astype(np.int64)
+
+    def verify(pairs: np.ndarray) -> None:
+        followed = (np.minimum(limits[pairs], 2 * fewest[pairs]) ** 2 + longer[pairs]).sum()
+        if followed > longer[pairs].max() * (_CELLS_PER_COLUMN + _CELLS_PER_WORD * limits[pairs].sum() / WORD):
+            near[pairs] = sweep(symbols, alphabet, ones[pairs], others[pairs], limits[pairs])
+            return
+        for part in portions(texts.take(ones[pairs]), _VERIFIED_BYTES):
+            few = pairs[part]
+            near[few] = _each_within_edits(texts.take(ones[few]), texts.take(others[few]), limits[few])
+
+    for words in np.unique(needed):
+        alike = hopeful[needed == words]
+        fewest[alike] = fewest_edits(symbols, ones[alike], others[alike], max(1, _SPOILED_RUNS // max(1, max_percent)))
+        alike, most = alike[fewest[alike] <= limits[alike]], max(1, _SWEPT_WORDS // words)
+        if (tabled := max(1, _TABLE_WORDS // (words * alphabet))) < len(np.unique(ones[alike])):
+            most = min(most, tabled)
+        if len(alike):
+            for batch in np.array_split(alike[np.argsort(goals[alike], kind="stable")], -(-len(alike) // most)):
+                verify(batch)
+    return near
 
 
 def _each_within_edits(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:
@@ -300,30 +341,19 @@ def edit_components(
     Equal texts always link, null counting as empty, and a repeated row is one more copy. A null key has a null
     component. Further columns are ignored, and an empty table gives an empty one.
     """
-
-    def are_near(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return within_percent(ones, others, max_percent)
-
     texts = docs.select(column(key).alias("id"), whole_text(text).alias("text"))
     prints = fingerprint(docs.sparkSession, "text", embedding).alias("print")
     banding = partial(chunk_bands, max_percent=max_percent)
     chunked = in_portions(docs.sparkSession, banding, "array<long>", _CHUNKED_BYTES)
     measures = F.expr("unhex(md5(text)) digest"), F.expr("length(text) size"), prints, chunked("text").alias("chunked")
     described = store(texts.select("id", *measures))
-    nodes = store(described.dropna().groupBy("digest", "size", "print", "chunked").agg(F.min("id").alias("node")))
+    nodes = store(described.dropna(subset="id").groupBy("digest").agg(F.min("id").alias("node")))
     starts = range(1, 2 * embedding.walks * embedding.samples, 2 * band)
     bands = F.array([F.xxhash64(F.lit(start), F.substring("print", start, 2 * band)) for start in starts])
-    filed = in_groups(nodes.withColumns({"tokens": F.concat(bands, "chunked"), "skipped": F.lit(0)}))
-    # Only the texts that share a band with another are kept at hand for verification.
-    postings = filed.select("node", F.explode("tokens").alias("token"))
-    shared = store(postings.groupBy("token").count().filter("count > 1"))
-    wanted = broadcast_if_small(store(postings.join(shared, "token").select("node").distinct()))
-    join = GroupedJoin(
-        filed=store(filed.join(wanted, "node", "left_semi")),
-        contents=store(texts.toDF("node", "content").join(wanted, "node", "left_semi").distinct()),
-        may_link=f"100L * abs(a.size - b.size) <= {max_percent}L * greatest(a.size, b.size)",
-        is_link=F.arrow_udf(are_near, "boolean")("a", "b"),
-    )
-    labels = store(with_components(nodes.select("digest", "node"), join.leaders()))
+    firsts = described.withColumnRenamed("id", "node").join(broadcast_if_small(nodes), ["digest", "node"], "left_semi")
+    postings = firsts.select("node", "size", F.explode(F.concat(bands, "chunked")).alias("token"))
+    are_near = partial(near_pairs, max_percent=max_percent)
+    join = BlockJoin.of(postings, texts.toDF("node", "content"), max_percent, are_near)
+    labels = store(with_components(nodes, join.leaders()))
     component = F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")
     return described.join(labels, "digest", "left").select(F.col("id").alias(key), component)

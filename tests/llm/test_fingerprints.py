@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from instep.llm import runtime
 from instep.llm.arrays import scramble
 from instep.llm.fingerprints import EditEmbedding, edit_components, fingerprint, likeness, within_edits, within_percent
 from tests.llm.corpus import ODD_TEXTS, edited, in_id_order, mistyped, numbered, prose, scrambles
@@ -97,3 +98,19 @@ def test_copies_with_edits_all_over_are_clustered_at_any_length(space, percent,
     found = in_id_order(edit_components(numbered(space, bases + scattered + regular), percent), "component_id")
     keys = list(range(len(bases)))
     assert found == keys + keys[::2] + keys[1::2]
+
+
+def test_texts_that_are_alike_but_not_near_make_no_table_of_their_pairs(space, monkeypatch):
+    # A form letter, made up for the test, with a field of its own in each copy. Only the last copy is near another.
+    dice, stored, materialize = random.Random(7), [], runtime.materialize
+    form = prose(dice, 200)[:460]
+    letters = [form + "".join(dice.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=40)) for _ in range(600)]
+
+    def counting(rows):
+        stored.append((table := materialize(rows)).count())
+        return table
+
+    monkeypatch.setattr(runtime, "materialize", counting)
+    found = in_id_order(edit_components(numbered(space, [*letters, letters[300][:-9]])), "component_id")
+    assert found == [*range(600), 300]
+    assert max(stored) < 20 * len(letters)
