@@ -132,6 +132,7 @@ def _invoice_cycle(books: Books, run: Period) -> EntityCycle:
                 _flagged,
             ),
             merge=_into_target(INVOICE, own | copied("surname", "unit_title")),
+            keeps_rows=True,
         ),
     )
 

@@ -12,6 +12,20 @@ def as_sql(value: Expression) -> str:
     return value if isinstance(value, str) else SparkSession.active()._jsparkSession.expression(value._jc).sql()
 
 
+def _parsed(condition: str):
+    return SparkSession.active()._jsparkSession.sessionState().sqlParser().parseExpression(condition)
+
+
+def _children(node) -> list:
+    found = node.children()
+    return [found.apply(place) for place in range(found.size())]
+
+
+def _name_parts(node) -> tuple[str, str]:
+    is_name = node.nodeName() == "UnresolvedAttribute" and node.nameParts().size() == 2
+    return (node.nameParts().head().lower(), node.nameParts().last()) if is_name else ("", "")
+
+
 @lru_cache(maxsize=1024)
 def equalities(condition: str, left: str, right: str) -> tuple[tuple[str, str] | None, ...]:
     """For each term that a condition joins by AND, the column of the side ``left`` and that of ``right`` it equates.
@@ -19,19 +33,23 @@ def equalities(condition: str, left: str, right: str) -> tuple[tuple[str, str] |
     A term that is anything else gives None.
     """
 
-    def children(node) -> list:
-        found = node.children()
-        return [found.apply(place) for place in range(found.size())]
-
-    def name_parts(node) -> tuple[str, str]:
-        is_name = node.nodeName() == "UnresolvedAttribute" and node.nameParts().size() == 2
-        return (node.nameParts().head().lower(), node.nameParts().last()) if is_name else ("", "")
-
     def terms(node) -> list[tuple[str, str] | None]:
         operator = node.prettyName().strip("`").lower()
         if operator == "and":
-            return [term for child in children(node) for term in terms(child)]
-        sides = dict(map(name_parts, children(node))) if operator in ("equalto", "=") else {}
+            return [term for child in _children(node) for term in terms(child)]
+        sides = dict(map(_name_parts, _children(node))) if operator in ("equalto", "=") else {}
         return [(sides[left], sides[right]) if sides.keys() == {left, right} else None]
 
-    return tuple(terms(SparkSession.active()._jsparkSession.sessionState().sqlParser().parseExpression(condition)))
+    return tuple(terms(_parsed(condition)))
+
+
+@lru_cache(maxsize=1024)
+def reads_only(condition: str, side: str) -> bool:
+    """Whether a condition is sure to need nothing but constants and the columns of one side."""
+
+    def is_own(node) -> bool:
+        if children := _children(node):
+            return all(map(is_own, children))
+        return node.nodeName() == "Literal" or _name_parts(node)[0] == side
+
+    return is_own(_parsed(condition))

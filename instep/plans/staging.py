@@ -32,6 +32,8 @@ class StagedJoin:
         flag: A boolean column of the join that says whether the parent was found. A row leaves the stage
             if it is true, or if it is false on a delete, which needs no parent. With None, every row
             that the join returns leaves the stage.
+        keeps_rows: Promises that the join returns every staged row once, with its own columns unchanged, as left
+            lookups by a parent's key do. The rows that go on waiting are then taken from the join's result.
     """
 
     stage: MergeTarget
@@ -40,6 +42,7 @@ class StagedJoin:
     merge: Merge
     declared: Declaration | None = None
     flag: str | None = "flag"
+    keeps_rows: bool = False
 
     def run(self) -> MergeTarget:
         """Resolve whatever can be resolved now and return the target."""
@@ -48,7 +51,9 @@ class StagedJoin:
             with closing(Passes()) as scratch:
                 joined = scratch.save(self.join(self.stage.read()))
                 self.target.merge(joined, self.merge, like=joined)
-                self.stage.discard(joined.filter(self._is_resolved()))
+                resolved = self._is_resolved()
+                waiting = joined.filter(~resolved.eqNullSafe(True)) if self.keeps_rows else None
+                self.stage.discard(joined.filter(resolved), rest=waiting)
         return self.target
 
     def _is_resolved(self) -> Column:

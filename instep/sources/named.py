@@ -116,8 +116,8 @@ class NamedTable:
         table.spark.sql(f"MERGE INTO {unformatted(self.path)} t USING {{rows}} s {unformatted(clauses)}", rows=source)
         return self
 
-    def discard(self, done: DataFrame) -> None:
-        """Delete the rows with the keys of ``done``."""
+    def discard(self, done: DataFrame, rest: DataFrame | None = None) -> None:
+        """Delete the rows with the keys of ``done``. A table format has no use for the ``rest``."""
         spec = Merge("delete", self.keys)
         self.merge(done.select(columns(self.keys)), spec)
 

@@ -149,15 +149,19 @@ class KeyedTable(VersionedTable):
         folder = f"{self.path}/{folder_name(self.version_of(batch.writer))}/changes"
         return self.spark.read.schema(_stored_schema(self._existing())).parquet(folder).drop(PARTITION)
 
-    def discard(self, done: DataFrame) -> None:
+    def discard(self, done: DataFrame, rest: DataFrame | None = None) -> None:
         """Drop the rows with the keys of ``done`` by writing out the rest, and tell the feed nothing.
 
-        This is for stages, where most rows leave soon after they come and nobody follows the feed.
+        This is for stages, where most rows leave soon after they come and nobody follows the feed. A caller who
+        has the ``rest`` at hand spares reading the table and joining it to ``done``.
         """
         state, draft = self._existing(), self._draft()
-        gone = done.select(columns(state.keys)).withColumnsRenamed(UPSTREAM_NAMES)
-        rest = self._partitions(state, state.rows).join(gone, gone.columns, "left_anti")
-        self._publish(draft, replace(state, rows=self._write(rest, state, draft, "rows")))
+        if rest is None:
+            gone = done.select(columns(state.keys)).withColumnsRenamed(UPSTREAM_NAMES)
+            kept = self._partitions(state, state.rows).join(gone, gone.columns, "left_anti")
+        else:
+            kept = _as_stored(rest.select(columns(state.schema.names)).withColumn(CHANGE_TYPE, F.lit(INSERT)), state)
+        self._publish(draft, replace(state, rows=self._write(kept, state, draft, "rows")))
 
     def _first_state(self, declared: Declaration) -> State:
         require_keys(declared.keys)

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -33,10 +32,12 @@ class LookupStep:
         require_keys(self.on)
         require_keys(self.spread_by)
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
+    def __call__(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Join the rows. ``like`` is the same rows before other joins, whose keys are cheaper to read."""
+        keys = like if like is not None and set(self.on) <= set(like.columns) else rows
         # The table can be narrowed only by columns that it has under the names in ``on``.
-        parents = self.table.read_near(rows, self.on) if set(self.on) <= set(self.select) else self.table.read()
-        return lookup(rows, parents.selectExpr(*self.select), self.on, self.spread_by, self.how)
+        parents = self.table.read_near(keys, self.on) if set(self.on) <= set(self.select) else self.table.read()
+        return lookup(rows, parents.selectExpr(*self.select), self.on, self.spread_by, self.how, like=keys)
 
 
 @dataclass(frozen=True)
@@ -67,5 +68,18 @@ class SqlStep:
 
 
 def in_sequence(*steps: Transform) -> Transform:
-    """One step that runs these in order."""
-    return lambda rows: reduce(DataFrame.transform, steps, rows)
+    """One step that runs these in order.
+
+    A left lookup keeps every row, so the next lookup examines its keys without running that join again.
+    """
+
+    def run(rows: DataFrame) -> DataFrame:
+        unjoined = rows
+        for step in steps:
+            is_lookup = isinstance(step, LookupStep)
+            rows = step(rows, like=unjoined) if is_lookup else rows.transform(step)
+            if not (is_lookup and step.how == "left"):
+                unjoined = rows
+        return rows
+
+    return run

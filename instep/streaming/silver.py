@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from instep.errors import ConfigurationError
 from instep.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, OPERATION, is_change
 from instep.functions.columns import Expression, expression, require_keys
+from instep.functions.conditions import reads_only
 from instep.operators.changes import newest_changes, retracted_values
 from instep.operators.frames import Transform, has_rows
 from instep.operators.merge import Match, Merge
@@ -35,6 +36,19 @@ class Cascade:
     on: Match
     delete_if: str | None = None
 
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        """Carry a batch's deletes on to the stage.
+
+        Where ``delete_if`` allows, they are picked out and cached first. Spark then plans with their real size, and
+        if they are few, the stage is neither sampled for hot keys nor shuffled. If there are none, it is not read.
+        """
+        purge = Merge("delete", self.on, delete_if=self.delete_if)
+        if purge.delete_if and reads_only(purge.delete_if, "s"):
+            rows = rows.alias("s").filter(purge.delete_if)
+        with cached(rows):
+            if has_rows(rows):
+                self.stage.merge(rows, purge, batch)
+
 
 @dataclass(frozen=True, kw_only=True)
 class FeedJob:
@@ -111,8 +125,7 @@ class SilverStream(FeedJob):
             spec = self.merge if self.enrich else self.merge.for_source_keyed_by(self.keys)
             self.target.merge(rows, spec, batch, at=self.commit_time, like=changes)
             if self.cascade and self.cascade.stage.exists():
-                purge = Merge("delete", self.cascade.on, delete_if=self.cascade.delete_if)
-                self.cascade.stage.merge(rows, purge, batch)
+                self.cascade.apply(rows, batch)
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,12 @@
+from unittest.mock import patch
+
+import pytest
 from pyspark.sql import functions as F
 
-from instep import Declaration, Merge, StagedJoin
+from instep import Declaration, LookupStep, Merge, StagedJoin
 from instep.plans.members import MemberDimension
 from instep.plans.staging import route
-from tests.support import despite_crashes, rows_of
+from tests.support import despite_crashes, plan_of, rows_of
 
 ID = ["id"]
 
@@ -16,11 +19,12 @@ def staged_join(space, stage, join, **settings):
     return StagedJoin(stage=stage, target=space.keyed(), declared=declared, join=join, merge=merge, **settings)
 
 
-def test_a_row_leaves_the_stage_when_it_is_resolved_or_a_delete_that_needs_no_parent(space):
+@pytest.mark.parametrize("keeps_rows", [False, True])
+def test_a_row_leaves_the_stage_when_it_is_resolved_or_a_delete_that_needs_no_parent(space, keeps_rows):
     cases = [(True, "insert"), (True, "delete"), (False, "delete"), (False, "insert"), (None, "delete")]
     rows = space.frame("id int, flag boolean, _operation string", *[(key, *case) for key, case in enumerate(cases)])
     stage = space.keyed("stage").load(rows, ID)
-    assert rows_of(staged_join(space, stage, lambda staged: staged).run().read()) == [(0,)]
+    assert rows_of(staged_join(space, stage, lambda staged: staged, keeps_rows=keeps_rows).run().read()) == [(0,)]
     assert rows_of(stage.read(), "id") == [(3,), (4,)]
 
 
@@ -37,6 +41,27 @@ def test_rows_wait_for_a_late_parent_and_move_once_despite_crashes(space):
     assert resolve(20) == ([(1,), (2,)], [])
 
 
+def test_rows_that_a_join_keeps_go_on_waiting_without_a_second_read_of_the_stage(space, at_any_size):
+    late, orphan = (2, 20, "insert"), (3, None, "insert")
+    rows = space.frame("id int, parent int, _operation string", (0, 10, "insert"), (1, 10, "insert"), late, orphan)
+    stage = space.keyed("stage").ensure(Declaration(rows.schema, ID, partition_by="id % 2"))
+    stage.merge(rows, Merge("update_insert", ID))
+
+    def resolve(parent):
+        parents = space.keyed(f"parent_{parent}").load(space.frame("parent int", (parent,)), ["parent"])
+        join = LookupStep(parents, ["parent", "true AS flag"], ["parent"], ID)
+        with patch.object(stage, "_write", wraps=stage._write) as writing:
+            despite_crashes(staged_join(space, stage, join, keeps_rows=True).run)
+        assert plan_of(writing.call_args.args[0]).count("FileScan") == 1
+        return rows_of(space.keyed().read()), rows_of(stage.read())
+
+    assert resolve(10) == ([(0,), (1,)], [late, orphan])
+    assert resolve(20) == ([(0,), (1,), (2,)], [orphan])
+    stage.merge(space.frame("id int, parent int", (3, 30)), Merge("update", ID))
+    assert resolve(30) == ([(0,), (1,), (2,), (3,)], [])
+    assert stage.is_blank()
+
+
 def test_a_row_whose_test_is_null_is_held_back(space):
     good, bad = space.table("good"), space.table("bad")
     route(space.frame("n int", (1,), (-1,), (None,)), F.col("n") > 0, good, bad)

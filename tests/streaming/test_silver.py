@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -14,8 +16,20 @@ from instep import (
     SqlStep,
 )
 from instep.functions.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE
+from instep.operators.skew import HotKeys
+from instep.streaming.enrichment import in_sequence
 from instep.streaming.entities import JoinedEntity
-from tests.support import FEED, change, despite_crashes, in_commit_order, live, plan_of, random_feed, rows_of
+from tests.support import (
+    FEED,
+    change,
+    configured,
+    despite_crashes,
+    in_commit_order,
+    live,
+    plan_of,
+    random_feed,
+    rows_of,
+)
 
 ID = ["id"]
 NAMES = Declaration("id bigint, name string", ID)
@@ -48,6 +62,52 @@ def test_deletes_cascade_to_the_stage_even_after_a_stop_between_the_two_writes(s
     assert (rows_of(target.read()), rows_of(stage.read())) == ([(5, 2, "new")], [(5, 2, "old")])
 
 
+@pytest.mark.parametrize(
+    ("delete_if", "left"),
+    [
+        ("s.name = 'gone'", [2, 3, 4]),
+        ("s.name != 'gone'", [0, 1, 3, 4]),
+        ("s.name = 'never'", [0, 1, 2, 3, 4]),
+        ("s.name = 'gone' AND t.child > 0", [0, 2, 3, 4]),
+        ("s.name = 'gone' OR child = 3", [2, 4]),
+        (None, [4]),
+    ],
+)
+def test_a_cascade_deletes_the_matched_rows_for_which_its_condition_is_true(space, delete_if, left):
+    stage = space.keyed("stage").load(space.frame("child int, id bigint", *enumerate([1, 1, 2, 3, None])), ["child"])
+    changes = [change(key, name, INSERT, 1) for key, name in [(1, "gone"), (2, "kept"), (3, None), (None, "gone")]]
+    stream(space, *changes * 2, merge=Merge("update", ID, ["name"]), cascade=Cascade(stage, ID, delete_if)).run()
+    assert [child for child, _ in rows_of(stage.read())] == left
+
+
+def test_a_few_deletes_in_a_large_batch_reach_the_stage_without_a_search_for_hot_keys(spark, space):
+    stage = space.keyed("stage").load(spark.range(2000).selectExpr("id AS child", "id"), ["child"])
+    changes = [change(key, "a", INSERT if key else DELETE, 1) for key in range(2000)]
+    job = stream(space, *changes, cascade=Cascade(stage, ID, "s._operation = 'delete'"))
+    with (
+        configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 200}),
+        patch.object(HotKeys, "of", wraps=HotKeys.of) as sampling,
+    ):
+        job.run()
+    assert not sampling.called
+    assert rows_of(stage.read(), "id") == [(key,) for key in range(1, 2000)]
+
+
+def test_a_lookup_examines_its_keys_without_repeating_the_left_lookups_before_it(space, as_if_large):
+    def step(on, value, *rows):
+        table = space.keyed(value).load(space.frame(f"{on} int, {value} int", *rows), [on])
+        return LookupStep(table, [on, value], [on], ID)
+
+    rows = space.frame("id int, a int, b int", *[(key, 1, 2) for key in range(9)], (9, None, 2), (9, 7, None))
+    steps = step("a", "c", (1, 3)), step("b", "d", (2, 4)), step("c", "e", (3, 5))
+    with patch.object(HotKeys, "of", wraps=HotKeys.of) as sampling:
+        joined = in_sequence(*steps)(rows)
+    # Only the last lookup's key comes from a parent.
+    assert ["Join" in plan_of(call.args[0]) for call in sampling.call_args_list] == [False, False, True]
+    unmatched = [(9, None, None, None), (9, None, 4, None)]
+    assert rows_of(joined, "id", "c", "d", "e") == [(key, 3, 4, 5) for key in range(9)] + unmatched
+
+
 @pytest.mark.parametrize("kind", ["lookup", "sql"])
 def test_changes_are_enriched_before_the_merge(space, kind):
     labels = space.keyed("labels").load(space.frame("code string, label string", ("a", "{Apple}")), ["code"])
