referential_integrity: count children and find parents in one shuffle

Symptom: Auditing foreign keys shuffled more bytes than the feeds hold.
Evidence: On 0.07 GB it wrote and read 95 MB of shuffle. Keys were shuffled once to count their children (19 MB) and again for a window that found their parent (12 MB).
Fix: foreign_key_health groups by parent key once, with a count for each foreign key beside the parent's state. Counts are still summed before the shuffle, so a hot parent sends one row per task. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 293 s, shuffle 1.06 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 1214 -> 907 s, shuffle 7.09 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 400 -> 329 s, shuffle 0.99 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -124,12 +124,12 @@ class ForeignKey(NamedTuple):
         return f"{self.child}.{self.column}"
 
 
-def _mention(parent: str, key_column: str, relation: str | None) -> Column:
-    """A key of a parent table, as a foreign key points to it or, without a relation, as the parent has it."""
+def _mention(parent: int, key_column: str, place: int | None) -> Column:
+    """A key of a numbered parent, as the foreign key in one of its places has it or, without a place, as its own."""
     return F.struct(
         F.lit(parent).alias("parent"),
         column(key_column).cast("string").alias("key"),
-        F.lit(relation).cast("string").alias("relation"),
+        F.lit(place).cast("int").alias("place"),
     )
 
 
@@ -139,20 +139,34 @@ def foreign_key_health(
     """For each foreign key, how many live children point to nothing or to a live, deleted or unknown parent.
 
     Each feed is read once. Its rows become mentions of keys, as a parent's own or as a child's pointer,
-    and these are counted per key before they meet, so a parent with many children costs no more.
+    and these are counted per key before they meet, so a parent with many children costs no more. A key has one
+    row, with a count for each foreign key to its table, so one shuffle adds up the children and finds their parent.
     """
+    tables = list(dict.fromkeys(table for link in foreign_keys for table in (link.child, link.parent)))
+    # Foreign keys are numbered per parent, so that a key carries no counts for other tables.
+    places = {link: [own for own in foreign_keys if own.parent == link.parent].index(link) for link in foreign_keys}
 
     def mentions(table: str) -> DataFrame:
-        made = [_mention(link.parent, link.column, link.name) for link in foreign_keys if link.child == table]
+        pointers = [link for link in foreign_keys if link.child == table]
+        made = [_mention(tables.index(link.parent), link.column, places[link]) for link in pointers]
         if any(link.parent == table for link in foreign_keys):
             (own_key,) = keys[table]
-            made.append(_mention(table, own_key, None))
+            made.append(_mention(tables.index(table), own_key, None))
         rows = known_keys(feeds[table], keys[table]).select(F.inline(F.array(*made)), IS_LIVE)
-        return rows.filter(f"{IS_LIVE} OR relation IS NULL")
-
-    tables = dict.fromkeys(table for link in foreign_keys for table in (link.child, link.parent))
-    counted = union_all(map(mentions, tables)).groupBy("parent", "key", "relation", IS_LIVE).count()
-    parent_is_live = F.max(F.when(F.col("relation").isNull(), F.col(IS_LIVE))).over(Window.partitionBy("parent", "key"))
+        return rows.filter(f"{IS_LIVE} OR place IS NULL")
+
+    def children(link: ForeignKey) -> Column:
+        return F.when(F.col("parent") == tables.index(link.parent), F.col(f"count_{places[link]}")).alias(link.name)
+
+    parent_is_live = F.max(F.when(F.col("place").isNull(), F.col(IS_LIVE)))
+    counts = [F.count_if(F.col("place") == place).alias(f"count_{place}") for place in set(places.values())]
+    counted = (
+        union_all(map(mentions, tables))
+        .groupBy("parent", "key")
+        .agg(parent_is_live.alias("found"), *counts)
+        .unpivot(["key", "found"], list(map(children, places)), "relation", "count")
+        .filter("count > 0")
+    )
     every_relation = literal_rows(counted.sparkSession, [[link.name] for link in foreign_keys], "relation string")
     classes = {
         "child_rows": "true",
@@ -162,7 +176,7 @@ def foreign_key_health(
         "parent_unknown": "key IS NOT NULL AND found IS NULL",
     }
     return (
-        union_all([counted.withColumn("found", parent_is_live).filter("relation IS NOT NULL"), every_relation])
+        union_all([counted, every_relation])
         .groupBy("relation")
         .agg(*[total(F.when(F.expr(test), F.col("count"))).alias(name) for name, test in classes.items()])
     )
